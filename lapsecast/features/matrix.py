@@ -65,10 +65,16 @@ def _with_calendars(raw: RawData, latest: datetime, window_days: int | None) ->
     return raw.students.join(study_calendars(raw.streaks, until=latest + timedelta(window_days or 0)), "user_id", "left")
 
 
-def feature_matrix(raw: RawData, cutoff: datetime, window_days: int | None = None) -> DataFrame:
-    """user_id and the 32 features from activity strictly before `cutoff`; with `window_days`, also the label."""
+def feature_matrix(
+    raw: RawData, cutoff: datetime, window_days: int | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """user_id and the 32 features from activity strictly before `cutoff`.
+
+    With `window_days` the label is added too. `keep` names roster columns to carry along.
+    """
     spine = at_cutoff(_with_calendars(raw, cutoff, window_days), cutoff)
-    return _assemble(raw, spine, ["user_id"], lambda rows, measures: totals_before(rows, measures, cutoff), window_days)
+    keys = ["user_id", *keep]
+    return _assemble(raw, spine, keys, lambda rows, measures: totals_before(rows, measures, cutoff), window_days)
 
 
 def feature_matrices(raw: RawData, cutoffs: Sequence[datetime], window_days: int | None = None) -> DataFrame:

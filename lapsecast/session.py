@@ -70,11 +70,11 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialized(frame: DataFrame) -> DataFrame:
+def materialized(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `frame` once into Parquet in the shared folder, so that the planner knows its true size."""
     spark = frame.sparkSession
     path = scratch_folder(spark, "table")
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -83,3 +83,8 @@ def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Itera
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """`in_parallel` for different jobs that take no argument."""
+    return in_parallel(spark, lambda job: job(), jobs)

@@ -51,9 +51,9 @@ class WordStates:
         states = words.where(F.col("vocabulary_id").isNotNull()).select(*self._table.columns)
         self._table.upsert(latest_per_key(states, self.KEYS, self.PRECEDENCE), batch_id)
 
-    def read(self) -> DataFrame:
-        """The current state of every pair."""
-        return self._table.read()
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current state of every pair, or of those of the distinct users in `only`."""
+        return self._table.read(only)
 
 
 class ListeningHistory:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lapsecast.operators.ordering import latest_per_key
+from lapsecast.operators.skew import lookup_join
 from lapsecast.operators.small import local_frame
 from lapsecast.storage.snapshots import Snapshot, SnapshotFolder
 
@@ -104,10 +105,12 @@ class KeyedTable:
             rows = self._winners(self._log.read(self._since_rewrite(batches)).unionByName(rows))
         self._log.append(rows, f"{number:010d}-{batch_id or uuid.uuid4().hex}")
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Filters and semi-joins on the keys are applied before the merge."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The table as it is now. `only`, distinct values of some key columns, picks rows before they are merged."""
         batches = self._since_rewrite(self._log.batches.all())
         rows = self._log.read(batches)
+        if only is not None:
+            rows = lookup_join(rows, only, only.columns, "left_semi").select(*rows.columns)
         return (self._winners(rows) if len(batches) > 1 else rows).drop("upsert_no")
 
     @staticmethod
