@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import ClassificationModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ class FittedModel:
         return self.pipeline.transform(matrix).select(*matrix.columns, probability)
 
     @property
-    def classifier(self):
+    def classifier(self) -> ClassificationModel:
         """The pipeline's last stage."""
         return self.pipeline.stages[-1]
 
@@ -76,4 +78,15 @@ def fit(
         F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES),
         F.when(F.col(LABEL) == 1, dropout_weight).otherwise(active_weight).alias("weight"),
     )
-    return FittedModel(PipelineModel([*transformers, estimator.fit(checkpointed(vectors))]), tuple(features))
+    classifier = estimator.fit(checkpointed(vectors))
+    _forget_training_summary(rows.sparkSession, classifier)
+    return FittedModel(PipelineModel([*transformers, classifier]), tuple(features))
+
+
+def _forget_training_summary(spark: SparkSession, classifier: ClassificationModel) -> None:
+    """The summary holds the session and would travel with the model to every scoring task.
+
+    Spark 4.1 cannot serialise a session that has observed metrics, and has no public way to drop the summary.
+    """
+    if isinstance(classifier, HasTrainingSummary):
+        classifier._java_obj.setSummary(spark._jvm.scala.Option.empty())
