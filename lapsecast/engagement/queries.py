@@ -34,7 +34,7 @@ def streak_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_engagement_panel(spark: SparkSession, data_dir: str, now: datetime = NOW, days: int = 30) -> DataFrame:
     """Each student's trailing activity, trend and streak on every morning of the last month, to see who is fading."""
     users, streaks = read_tables(spark, data_dir, "dim_users", "study_streaks")
-    return engagement_panel(student_accounts(users), streaks, [days_before(now, back) for back in range(days)])
+    return engagement_panel(student_accounts(users), streaks, days_before(now, days - 1).date(), now.date())
 
 
 def cutoff_candidates(

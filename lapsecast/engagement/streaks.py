@@ -1,13 +1,12 @@
 """Runs of study days, the silences between them, and engagement day by day."""
 
-from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsecast.features.activity import TRAILING_WINDOWS, study_calendars, with_activity_features
-from lapsecast.features.matrix import at_cutoffs
+from lapsecast.features.activity import TRAILING_WINDOWS, study_calendars
+from lapsecast.functions.numbers import ratio
 from lapsecast.functions.times import day_number_of
 from lapsecast.operators.calendars import with_runs
 
@@ -46,13 +45,36 @@ def with_silences(calendars: DataFrame, now: datetime, window_days: int) -> Data
     return with_runs(past, "past").withColumn("silences", F.expr(long_ones)).drop("past", "runs")
 
 
-def engagement_panel(students: DataFrame, streaks: DataFrame, mornings: Sequence[datetime]) -> DataFrame:
-    """Each student's trailing active days, trend and streak on each of the mornings, idle ones included."""
-    profiles = students.join(study_calendars(streaks, until=max(mornings)), "user_id", "left")
-    return with_activity_features(at_cutoffs(profiles, mornings)).select(
-        F.to_date("cutoff").alias("as_of_date"),
-        "user_id",
-        *[f"active_days_last_{n}" for n in TRAILING_WINDOWS],
-        "activity_trend",
-        "current_streak",
+def engagement_panel(students: DataFrame, streaks: DataFrame, first: date, last: date) -> DataFrame:
+    """Each student's trailing active days, trend and streak on every morning from `first` to `last`.
+
+    A calendar is read once per 32 mornings, into one 64-bit mask of those days and the month before them, newest
+    in the lowest bit. Each morning then takes a shift and a few bit counts instead of a pass over the calendar.
+    """
+    start, stop, lookback = day_number_of(first), day_number_of(last), max(TRAILING_WINDOWS)
+    profiles = students.join(with_runs(study_calendars(streaks)), "user_id", "left")
+    stretches = (
+        profiles.selectExpr("*", f"explode(sequence({start}, {stop}, 32)) AS opening")
+        .selectExpr("*", f"opening - {lookback} AS oldest", f"least(opening + 31, {stop}) AS closing")
+        .selectExpr(
+            "* EXCEPT (days, runs)",
+            """aggregate(coalesce(days, array()), 0L, (mask, day) ->
+                   IF(day BETWEEN oldest AND closing, mask | shiftleft(1L, closing - day), mask)) AS mask""",
+            """aggregate(runs, 0, (length, run) ->
+                   IF(run.first_day < oldest AND run.last_day >= oldest, oldest - run.first_day, length)) AS carried""",
+        )
+    )
+    trailing = [f"bigint(bit_count(past & {2**n - 1}L)) AS active_days_last_{n}" for n in TRAILING_WINDOWS]
+    return (
+        stretches.selectExpr("*", "explode(sequence(opening, closing)) AS today")
+        .selectExpr("*", "date_from_unix_date(today) AS as_of_date", "shiftright(mask, closing - today + 1) AS past")
+        .where("account_created < CAST(as_of_date AS timestamp_ntz)")
+        .selectExpr("*", *trailing, "bit_count(past & ~(past + 1)) AS unbroken")
+        .select(
+            "as_of_date",
+            "user_id",
+            *[f"active_days_last_{n}" for n in TRAILING_WINDOWS],
+            ratio("active_days_last_7", "active_days_last_30").alias("activity_trend"),
+            F.expr("bigint(unbroken + IF(unbroken = today - oldest, carried, 0)) AS current_streak"),
+        )
     )

@@ -6,13 +6,13 @@ midnight it is the first day of the label window.
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsecast.features.catalogue import NEVER_ACTIVE
+from lapsecast.features.catalogue import LABEL, NEVER_ACTIVE
 from lapsecast.functions.numbers import ratio
 from lapsecast.functions.times import day_number, last_day_before
-from lapsecast.operators.calendars import calendars, is_silent, with_runs
+from lapsecast.operators.calendars import calendars, days_until_active, with_runs
 
 TRAILING_WINDOWS = (7, 14, 30)
 
@@ -55,6 +55,7 @@ def with_activity_features(frame: DataFrame) -> DataFrame:
     )
 
 
-def dropout_label(window_days: Column | int) -> Column:
-    """1 if the calendar `days` has no day whose midnight lies in the window that starts at `cutoff`, else 0."""
-    return is_silent(F.col("days"), last_day_before(F.col("cutoff")) + 1, window_days).cast("int")
+def with_dropout_label(frame: DataFrame, window_days: int) -> DataFrame:
+    """Add the label: 1 if no midnight of the calendar `days` lies in the window that starts at `cutoff`, else 0."""
+    silent = days_until_active("first_day", window_days).isNull().cast("int")
+    return frame.withColumn("first_day", last_day_before(F.col("cutoff")) + 1).withColumn(LABEL, silent).drop("first_day")

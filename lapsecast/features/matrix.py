@@ -6,17 +6,19 @@ Feature groups that a caller doesn't select are pruned from the plan.
 
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsecast.features.account import with_account_features
-from lapsecast.features.activity import dropout_label, study_calendars, with_activity_features
+from lapsecast.features.activity import study_calendars, with_activity_features, with_dropout_label
 from lapsecast.features.catalogue import FEATURE_TYPES, FEATURES, LABEL
 from lapsecast.features.practice import PRACTICE_GROUPS, PracticeGroup
 from lapsecast.functions.times import instant, instants
 from lapsecast.operators.point_in_time import Measures, totals_before, totals_before_each, totals_before_probes
 from lapsecast.operators.skew import lookup_join
+from lapsecast.session import side_by_side
 from lapsecast.sources.datasets import ContentTotals, RawData, cohort
 
 
@@ -31,16 +33,20 @@ def at_cutoffs(students: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
     return each.where("account_created < cutoff")
 
 
-def with_practice_features(
-    spine: DataFrame, group: PracticeGroup, totals: DataFrame, content: ContentTotals | None = None
-) -> DataFrame:
-    """Join a group's features, derived from the `totals` of its measures, to `spine`; idle students get zeros."""
+def practice_features(group: PracticeGroup, totals: DataFrame, content: ContentTotals | None = None) -> DataFrame:
+    """A group's features from the `totals` of its measures, for the students who have any."""
     keys = [column for column in ("user_id", "cutoff") if column in totals.columns]
-    if content:
-        totals = totals.selectExpr("*", *[f"{count:d}L AS {name}" for name, count in content._asdict().items()])
-    features = totals.selectExpr(*keys, *[f"{definition} AS {name}" for name, definition in group.features.items()])
-    filled = {name: F.expr(f"{FEATURE_TYPES[name]}(coalesce({name}, 0))") for name in group.features}
-    return spine.join(features, keys, "left").withColumns(filled)
+    counts = content._asdict() if content else {}
+    return totals.selectExpr(*keys, *[f"{sql.format(**counts)} AS {name}" for name, sql in group.features.items()])
+
+
+def joined_to(spine: DataFrame, groups: Sequence[DataFrame], columns: Sequence[str]) -> DataFrame:
+    """The given columns of `spine` and its `practice_features`; a feature that is missing or undefined is 0."""
+    for features in groups:
+        spine = spine.join(features, [name for name in features.columns if name not in FEATURE_TYPES], "left")
+    return spine.selectExpr(
+        *[f"{FEATURE_TYPES[name]}(coalesce({name}, 0)) AS {name}" if name in FEATURE_TYPES else name for name in columns]
+    )
 
 
 def _assemble(
@@ -51,14 +57,18 @@ def _assemble(
     window_days: int | None,
 ) -> DataFrame:
     """All features for `spine`, roster rows with a `cutoff` and a calendar `days`."""
-    label = [] if window_days is None else [LABEL]
-    matrix = with_activity_features(with_account_features(spine))
-    if label:
-        matrix = matrix.withColumn(LABEL, dropout_label(window_days))
-    for group in PRACTICE_GROUPS.values():
-        totals = totals_of(raw.activity[group.dataset], group.measures)
-        matrix = with_practice_features(matrix, group, totals, raw.content)
-    return matrix.selectExpr(*keys, *FEATURES, *label)
+
+    def from_spine() -> DataFrame:
+        described = with_activity_features(with_account_features(spine))
+        return described if window_days is None else with_dropout_label(described, window_days)
+
+    def from_practice(group: PracticeGroup) -> DataFrame:
+        return practice_features(group, totals_of(raw.activity[group.dataset], group.measures), raw.content)
+
+    # Planning a group may search its dataset for hot keys, so the groups are planned at the same time.
+    planners = [partial(from_practice, group) for group in PRACTICE_GROUPS.values()]
+    described, *groups = side_by_side(spine.sparkSession, from_spine, *planners)
+    return joined_to(described, groups, [*keys, *FEATURES, *([] if window_days is None else [LABEL])])
 
 
 def _with_calendars(raw: RawData, latest: datetime, window_days: int | None) -> DataFrame:
@@ -97,4 +107,4 @@ def labels(students: DataFrame, streaks: DataFrame, cutoffs: Sequence[datetime],
     """(cutoff, user_id, label) alone, reading only the study days inside the label windows."""
     calendars = study_calendars(streaks, since=min(cutoffs), until=max(cutoffs) + timedelta(window_days))
     spine = at_cutoffs(students.join(calendars, "user_id", "left"), cutoffs)
-    return spine.select("cutoff", "user_id", dropout_label(window_days).alias(LABEL))
+    return with_dropout_label(spine, window_days).select("cutoff", "user_id", LABEL)

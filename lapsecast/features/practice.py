@@ -1,7 +1,7 @@
 """The features of the four kinds of practice: quizzes, vocabulary, writing and listening.
 
-Each group says what to measure in its dataset and derives its features from those measures in SQL, where the
-content totals are in scope too. Repeated rows count each time. A feature that comes out null is 0.
+Each group says what to measure in its dataset and derives its features from those measures in SQL, with the
+content totals in braces. Repeated rows count each time. A feature that comes out null is 0.
 """
 
 from collections.abc import Mapping
@@ -62,7 +62,7 @@ PRACTICE_GROUPS = {
             "words_learning": "learning",
             "mastery_rate": "IF(attempted > 0, mastered / attempted, 0)",
             "avg_accuracy": "IF(answers > 0, right_answers / answers, 0)",
-            "vocab_coverage": "attempted / greatest(total_vocabulary, 1)",
+            "vocab_coverage": "attempted / greatest({total_vocabulary}, 1)",
         },
     ),
     "writing": PracticeGroup(
@@ -79,7 +79,7 @@ PRACTICE_GROUPS = {
         Measures(key="user_id", time="listened_at", distinct={"recordings": "audio_id"}),
         {
             "audio_listened_count": "recordings",
-            "audio_completion_rate": "recordings / greatest(total_audio, 1)",
+            "audio_completion_rate": "recordings / greatest({total_audio}, 1)",
         },
     ),
 }

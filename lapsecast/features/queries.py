@@ -9,7 +9,7 @@ from lapsecast.dates import CUTOFF, LABEL_WINDOW_DAYS, NOW, days_before, run_sta
 from lapsecast.features.account import with_account_features
 from lapsecast.features.activity import study_calendars, with_activity_features
 from lapsecast.features.catalogue import FEATURE_GROUPS, FEATURES
-from lapsecast.features.matrix import at_cutoff, feature_matrix, labels, with_practice_features
+from lapsecast.features.matrix import at_cutoff, feature_matrix, joined_to, labels, practice_features
 from lapsecast.features.practice import PRACTICE_GROUPS
 from lapsecast.features.profiles import leakage_audit, percentiles_by_label
 from lapsecast.features.store import FeatureHistory, RefreshableMatrix, read_features, write_features
@@ -37,8 +37,8 @@ def _practice_features(
     group = PRACTICE_GROUPS[name]
     source = ACTIVITY[group.dataset]
     users, rows = read_tables(spark, data_dir, "dim_users", source.table)
-    spine = at_cutoff(student_accounts(users), cutoff).select("user_id")
-    return with_practice_features(spine, group, totals_before(source.shape(rows), group.measures, cutoff), content)
+    features = practice_features(group, totals_before(source.shape(rows), group.measures, cutoff), content)
+    return joined_to(at_cutoff(student_accounts(users), cutoff), [features], ["user_id", *group.features])
 
 
 def quiz_features(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:

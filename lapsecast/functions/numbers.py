@@ -24,16 +24,18 @@ def flag(condition: Column) -> Column:
 
 
 def rounded(value: Column | str, places: int) -> Column:
-    """Round a double as Python's `round` does, by its exact binary value.
+    """Round a double to at most 11 places as Python's `round` does: by its exact binary value, true halves to even.
 
-    Scaling and `rint` settle everything but apparent halves; only those take the slow exact way.
+    Spark's own rounding goes through decimal text, which is slow and disagrees on values such as 0.265.
     """
     value = as_column(value)
     scale = 10.0**places
     scaled = value * scale
-    nearest = F.rint(scaled)
-    exact = F.call_function("format_number", value, F.lit("0." + "0" * places)).cast("double")
-    return F.when(F.abs(scaled - nearest) == 0.5, exact).otherwise(nearest / scale)
+    # Scaling can turn a near-half into a half. Dekker's split recovers the product's error, whose sign then decides.
+    stretched = value * (2.0**27 + 1)
+    high = stretched - (stretched - value)
+    error = (high * scale - scaled) + (value - high) * scale
+    return F.rint(scaled + F.when(F.abs(scaled - F.rint(scaled)) == 0.5, F.signum(error) / 4).otherwise(0.0)) / scale
 
 
 def comparable(value: Column | str) -> Column:

@@ -28,11 +28,6 @@ def instants(values: Iterable[datetime]) -> Column:
     return F.array(*map(instant, values))
 
 
-def days(count: int) -> Column:
-    """An interval of `count` times 24 hours."""
-    return F.expr(f"INTERVAL {count:d} DAYS")
-
-
 def midnight(time: Column) -> Column:
     """The midnight that starts the day of a date or time."""
     return time.cast("date").cast("timestamp_ntz")

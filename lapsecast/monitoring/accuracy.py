@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lapsecast.functions.literals import constant
 from lapsecast.functions.times import week_start
-from lapsecast.monitoring.outcomes import OUTCOME, dropped_out, is_matured, matured, with_study_days
+from lapsecast.monitoring.outcomes import OUTCOME, is_matured, matured, with_return_wait
 from lapsecast.operators.classification import CELLS, classification_metrics, confusion_counts, score_counts, with_ratios
 from lapsecast.operators.ordering import latest_per_key
 from lapsecast.operators.reshape import union_all
@@ -64,11 +64,12 @@ def sweep_thresholds(
     """
     reached = " ".join(f"WHEN dropout_probability >= {percent / 100!r}D THEN {percent}" for percent in sorted(percents)[::-1])
     judged = (
-        with_study_days(matured(log, now, min(windows)), streaks)
+        with_return_wait(matured(log, now, min(windows)), streaks, max(windows))
         .withColumn("window_days", F.explode(F.array(*[F.when(is_matured(now, window), window) for window in windows])))
         .where(F.col("window_days").isNotNull())
     )
-    counts = score_counts(judged, ["window_days"], F.expr(f"CASE {reached} ELSE -1 END"), dropped_out(F.col("window_days")))
+    dropped_out = F.expr("IF(wait < window_days, 0, 1)")
+    counts = score_counts(judged, ["window_days"], F.expr(f"CASE {reached} ELSE -1 END"), dropped_out)
     every_window = local_frame(log.sparkSession, [{"window_days": window} for window in windows], "window_days int")
     sums = [(">=", "positives"), (">=", "negatives"), ("<", "positives"), ("<", "negatives")]
     cells = (

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lapsecast.features.activity import study_calendars
 from lapsecast.features.catalogue import NEVER_ACTIVE
 from lapsecast.functions.times import day_number, instant, last_day_before
-from lapsecast.operators.calendars import is_silent
+from lapsecast.operators.calendars import days_until_active
 from lapsecast.operators.skew import lookup_join
 
 OUTCOME = "actual_dropout"
@@ -35,14 +35,16 @@ def with_study_days(log: DataFrame, streaks: DataFrame) -> DataFrame:
     return lookup_join(log, study_calendars(streaks), ["user_id"])
 
 
-def dropped_out(window_days: Column | int) -> Column:
-    """1 if the calendar has no day in the window that starts on the logging day, which counts whole, else 0."""
-    return is_silent(F.col("days"), day_number(F.col("logged_at")), window_days).cast("int")
+def with_return_wait(log: DataFrame, streaks: DataFrame, window_days: int) -> DataFrame:
+    """Add `wait`: the days from the logging day, which counts whole, to the first study day in the window, or null."""
+    dated = with_study_days(log, streaks).withColumn("log_day", day_number(F.col("logged_at")))
+    return dated.withColumn("wait", days_until_active("log_day", window_days)).drop("days", "log_day")
 
 
 def outcomes(log: DataFrame, streaks: DataFrame, now: datetime, window_days: int) -> DataFrame:
     """Every matured log row, repeated servings included, with `actual_dropout`."""
-    return with_study_days(matured(log, now, window_days), streaks).withColumn(OUTCOME, dropped_out(window_days)).drop("days")
+    waited = with_return_wait(matured(log, now, window_days), streaks, window_days)
+    return waited.selectExpr("* EXCEPT (wait)", f"int(wait IS NULL) AS {OUTCOME}")
 
 
 def recency_audit(log: DataFrame, streaks: DataFrame) -> DataFrame:

@@ -50,6 +50,11 @@ def _outcomes(spark: SparkSession, data_dir: str, now: datetime) -> DataFrame:
     return outcomes(*_log_and_streaks(spark, data_dir), now, LABEL_WINDOW_DAYS)
 
 
+def matured_predictions(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """The logged predictions that are old enough to have an outcome."""
+    return matured(read_table(spark, data_dir, "prediction_log"), now, LABEL_WINDOW_DAYS)
+
+
 def prediction_outcomes(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Each logged prediction that is old enough, with what the student really did in the following week."""
     logged = ("log_id", "user_id", "logged_at", "dropout_probability", "risk_level", "model_version")

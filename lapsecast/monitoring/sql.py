@@ -35,6 +35,8 @@ GROUP BY {keys}
 _RATIOS = 'accuracy, "precision", recall, f1'
 _ALL_TOGETHER = _metrics(f"SELECT *, true AS everyone FROM ({_outcomes()})", "everyone")
 
+MATURED_PREDICTIONS = "SELECT * FROM prediction_log WHERE logged_at < '2025-06-23'"
+
 PREDICTION_OUTCOMES = f"""
 SELECT log_id, user_id, logged_at, dropout_probability, risk_level, model_version, actual_dropout FROM ({_outcomes()})
 """

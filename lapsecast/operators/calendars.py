@@ -22,18 +22,11 @@ def with_runs(frame: DataFrame, days: str = "days") -> DataFrame:
     runs = f"""transform(
         slice(_breaks, 2, size(_breaks) - 1),
         (stop, i) -> named_struct('first_day', {days}[_breaks[i]], 'last_day', {days}[stop - 1]))"""
-    return frame.withColumn("_breaks", F.expr(breaks)).withColumn("runs", F.expr(runs)).drop("_breaks")
+    return frame.selectExpr("*", f"{breaks} AS _breaks").selectExpr("* EXCEPT (_breaks)", f"{runs} AS runs")
 
 
-def _span(first_day: Column, length: Column | int) -> Column:
-    return F.sequence(first_day, first_day + (length - 1), F.lit(1))
-
-
-def is_silent(days: Column, first_day: Column, length: Column | int) -> Column:
-    """Whether none of the `length` days from `first_day` is in the calendar; true without a calendar."""
-    return ~F.arrays_overlap(days, _span(first_day, length)).eqNullSafe(True)
-
-
-def first_active_day(days: Column, first_day: Column, length: int) -> Column:
-    """The earliest of the `length` days from `first_day` that is in the calendar, or null."""
-    return F.array_min(F.array_intersect(days, _span(first_day, length)))
+def days_until_active(first_day: str, length: int, days: str = "days") -> Column:
+    """How many days after the column `first_day` the calendar next has a day; null if none of `length` days is in it."""
+    # One primitive search per day stays in generated code, which a lambda over the calendar would not.
+    tests = " ".join(f"WHEN array_contains({days}, {first_day} + {wait}) THEN {wait}" for wait in range(length))
+    return F.expr(f"CASE {tests} END")

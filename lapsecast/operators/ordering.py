@@ -37,9 +37,8 @@ def running_sums(
     """Add, under each name in `amounts`, its sum over the key's rows up to and including this one.
 
     `block` splits a key into stretches and must never fall along `order`. Each stretch is summed by its own
-    task, and only one subtotal per stretch is put in order. Keys known to be small may have a null block; None
-    says that all are. With `totals`, rows that have a block also get the key's whole sum as `<name>_total`.
-    Keys must not be null.
+    task, and only one subtotal per stretch is put in order; None says that no key needs splitting. With a block
+    and `totals`, rows also get the key's whole sum as `<name>_total`. Keys and blocks must not be null.
     """
 
     def summed(rows: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -57,7 +56,6 @@ def running_sums(
     carried = (
         blocked.groupBy(*stretch)
         .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-        .where(F.col("_block").isNotNull())
         .select(
             *stretch,
             *[F.sum(name).over(earlier).alias(f"_{name}_carried") for name in amounts],
@@ -88,7 +86,8 @@ def numbered(frame: DataFrame, name: str, start: int = 1) -> tuple[DataFrame, in
 
 def ranked(frame: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> tuple[DataFrame, int]:
     """Number all rows along `order`, which must leave no ties, by a range-partitioned sort; also count them."""
-    return numbered(frame.repartitionByRange(*order).sortWithinPartitions(*order), name, start)
+    # Choosing the ranges reads the input once more, which must not mean computing it once more.
+    return numbered(checkpointed(frame).repartitionByRange(*order).sortWithinPartitions(*order), name, start)
 
 
 def top_per_group(

@@ -12,10 +12,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsecast.functions.times import days, instant, instants, minute_number
+from lapsecast.functions.times import instant, instants, minute_number
 from lapsecast.operators.ordering import running_sums
 from lapsecast.operators.reshape import union_all
 from lapsecast.operators.skew import hot_key_filter
+from lapsecast.session import checkpointed
 
 # A slope smaller than this is arithmetic noise on a flat series.
 FLAT_SLOPE = 1e-12
@@ -62,22 +63,20 @@ def _measured_rows(events: DataFrame, measures: Measures) -> DataFrame:
     return events.selectExpr(measures.key, *[f"{source} AS `{name}`" for name, source in inputs.items()])
 
 
-def _split_hot_keys(rows: DataFrame, is_hot: Column | None) -> tuple[DataFrame, Column | None]:
-    """Merge the exact copies among hot keys' rows, and give the expression that deals the rest into minutes."""
-    if is_hot is None:
-        return rows, None
+def _without_copies(rows: DataFrame) -> DataFrame:
+    """Merge equal rows, which no split by time can part, into one that counts its `copies`."""
     identity = [column for column in rows.columns if column != "copies"]
-    merged = rows.where(is_hot).groupBy(*identity).agg(F.sum("copies").alias("copies"))
-    return rows.where(~is_hot).unionByName(merged), F.when(is_hot, minute_number(F.col("at")))
+    return rows.groupBy(*identity).agg(F.sum("copies").alias("copies"))
 
 
-def _additive_amounts(rows: DataFrame, measures: Measures, block: Column | None) -> tuple[DataFrame, dict[str, str]]:
-    """What each row adds to every later cut-off. Places count from the first row, so no cut-off moves them."""
-    amounts = {name: f"{name} * copies" for name in measures.sums}
-    if not measures.series:
-        return rows, amounts
-    places = {"upto": F.expr(_SERIES_AMOUNTS["series_count"])}
-    return running_sums(rows, [measures.key], ["at", "tie_break"], places, block), amounts | _SERIES_AMOUNTS
+def _amounts(measures: Measures) -> dict[str, str]:
+    """What each row adds to every later cut-off."""
+    return {name: f"{name} * copies" for name in measures.sums} | (_SERIES_AMOUNTS if measures.series else {})
+
+
+def _with_places(rows: DataFrame, key: str, order: Sequence[Column | str], block: Column | None) -> DataFrame:
+    """Add `upto`. Places count from the key's first value, so no cut-off moves them."""
+    return running_sums(rows, [key], order, {"upto": F.expr(_SERIES_AMOUNTS["series_count"])}, block)
 
 
 def _with_series_statistics(totals: DataFrame, measures: Measures) -> DataFrame:
@@ -85,21 +84,27 @@ def _with_series_statistics(totals: DataFrame, measures: Measures) -> DataFrame:
         return totals
     spread = "series_count * (pow(series_count, 2) - 1) / 12"
     slope = f"try_divide(series_moment - series_sum * (series_count - 1) / 2, {spread})"
-    statistics = {
-        "series_mean": F.expr("try_divide(series_sum, series_count)"),
-        "series_slope": F.expr(f"IF(abs({slope}) < {FLAT_SLOPE}, 0, {slope})"),
-    }
-    return totals.withColumns(statistics).drop("series_sum", "series_moment")
+    statistics = [
+        "try_divide(series_sum, series_count) AS series_mean",
+        f"IF(abs({slope}) < {FLAT_SLOPE}, 0, {slope}) AS series_slope",
+    ]
+    return totals.selectExpr("* EXCEPT (series_sum, series_moment)", *statistics)
 
 
 def _grouped_totals(
     events: DataFrame, measures: Measures, latest: datetime, cutoff: Column, keys: Sequence[str]
 ) -> DataFrame:
     rows = _measured_rows(events.where(F.col(measures.time) < instant(latest)), measures)
-    rows, block = _split_hot_keys(rows, hot_key_filter(rows, [measures.key]) if measures.series else None)
-    rows, amounts = _additive_amounts(rows, measures, block)
+    if measures.series:
+        key, order = measures.key, ["at", "tie_break"]
+        is_hot = hot_key_filter(rows, [key])
+        if is_hot is None:
+            rows = _with_places(rows, key, order, None)
+        else:
+            hot = _with_places(_without_copies(rows.where(is_hot)), key, order, minute_number(F.col("at")))
+            rows = _with_places(rows.where(~is_hot), key, order, None).unionByName(hot)
     aggregates = (
-        [f"sum({amount}) AS {name}" for name, amount in amounts.items()]
+        [f"sum({amount}) AS {name}" for name, amount in _amounts(measures).items()]
         + [f"sum(IF(at >= cutoff - INTERVAL {n} DAYS, copies, 0)) AS {name}" for name, n in measures.recent.items()]
         + [f"bigint(size(collect_set({name}))) AS {name}" for name in measures.distinct]
     )
@@ -118,30 +123,47 @@ def totals_before_each(events: DataFrame, measures: Measures, cutoffs: Sequence[
     return _grouped_totals(events, measures, max(cutoffs), each, [measures.key, "cutoff"])
 
 
+def _totals_at_marks(rows: DataFrame, marks: DataFrame, measures: Measures, block: Column | None) -> DataFrame:
+    """Sort the `marks` in among the rows, ahead of rows at the same time, and give each the running totals there."""
+    key = measures.key
+    firsts = [
+        rows.where(F.col(name).isNotNull()).groupBy(key, name).agg(F.min("at").alias("at")).withColumn(name, F.lit(1))
+        for name in measures.distinct
+    ]
+    timeline = union_all([marks, rows.drop(*measures.distinct), *firsts])
+    order = ["at", F.asc_nulls_last("days_back")]
+    if measures.series:
+        order.append("tie_break")
+        timeline = _with_places(timeline, key, order, block)
+    if block is not None:
+        timeline = checkpointed(timeline)
+    amounts = _amounts(measures) | {name: name for name in measures.distinct} | {"n_rows": "copies"}
+    totals = running_sums(timeline, [key], order, {name: F.expr(amount) for name, amount in amounts.items()}, block)
+    return totals.where("days_back IS NOT NULL").selectExpr(key, "cutoff", "days_back", *amounts)
+
+
 def totals_before_probes(events: DataFrame, measures: Measures, probes: DataFrame) -> DataFrame:
     """One row per row of `probes`, a table of distinct (key, cutoff) pairs of any size.
 
-    Every measure becomes a stream of changes: a row adds to the sums when it happens, leaves a recent count when
-    it ages out, and adds to a distinct count if it is the first with its value. Probes are sorted in among the
-    changes and read the running totals, so the work is rows plus probes, not rows times probes.
+    Every measure is a running total: a distinct count grows at each value's first row, and a recent count is the
+    difference between two readings of the row count. So the work is rows plus probes, not rows times probes.
     """
     key = measures.key
     rows = _measured_rows(events.where(F.col(measures.time).isNotNull()), measures)
-    asked = probes.selectExpr(key, "cutoff AS at", "true AS is_probe")
-    rows, block = _split_hot_keys(rows, hot_key_filter(union_all([rows, asked]), [key]))
-    placed, amounts = _additive_amounts(rows, measures, block)
-    amounts |= dict.fromkeys(measures.recent, "copies")
-
-    changes = [asked]
-    if amounts:
-        changes.append(placed.selectExpr(key, "at", *[f"{amount} AS {name}" for name, amount in amounts.items()]))
-    for name, length in measures.recent.items():
-        changes.append(rows.select(key, (F.col("at") + days(length)).alias("at"), F.expr(f"-copies AS {name}")))
-    for name in measures.distinct:
-        firsts = rows.where(F.col(name).isNotNull()).groupBy(key, name).agg(F.min("at").alias("at"))
-        changes.append(firsts.selectExpr(key, "at", f"1L AS {name}"))
-
-    outputs = [*amounts, *measures.distinct]
-    probes_first = ["at", F.desc_nulls_last("is_probe")]
-    totals = running_sums(union_all(changes), [key], probes_first, {name: name for name in outputs}, block)
-    return _with_series_statistics(totals.where("is_probe").selectExpr(key, "at AS cutoff", *outputs), measures)
+    readings = ", ".join(map(str, {0, *measures.recent.values()}))
+    marks = probes.selectExpr(key, "cutoff", f"explode(array({readings})) AS days_back").selectExpr(
+        "*", "cutoff - days_back * INTERVAL 1 DAY AS at"
+    )
+    is_hot = hot_key_filter(rows.select(key).union(marks.select(key)), [key])
+    if is_hot is None:
+        totals = _totals_at_marks(rows, marks, measures, None)
+    else:
+        minutes = minute_number(F.col("at"))
+        hot = _totals_at_marks(_without_copies(rows.where(is_hot)), marks.where(is_hot), measures, minutes)
+        totals = _totals_at_marks(rows.where(~is_hot), marks.where(~is_hot), measures, None).unionByName(hot)
+    at_cutoff = [f"max(IF(days_back = 0, {name}, NULL)) AS {name}" for name in [*_amounts(measures), *measures.distinct]]
+    differences = [
+        f"sum(CASE days_back WHEN 0 THEN n_rows WHEN {n} THEN -n_rows END) AS {name}"
+        for name, n in measures.recent.items()
+    ]
+    return _with_series_statistics(totals.groupBy(key, "cutoff").agg(*map(F.expr, at_cutoff + differences)), measures)

@@ -14,6 +14,8 @@ MAX_HOT_KEYS = 1_000
 # An input of fewer bytes than one hot key would fill at this width is not worth searching.
 _BYTES_PER_ROW = 64
 
+_SMALLEST_SCAN_SPLIT = 4 * 2**20
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """The planner's size estimate, which comes from file sizes and runs no job."""
@@ -25,6 +27,12 @@ def _is_broadcast_by_planner(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= limit
 
 
+def spread_over_cores(frame: DataFrame, key: str) -> DataFrame:
+    """Deal a small input to all cores before costly per-row work; a larger one is split well enough by its scan."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores, key) if estimated_bytes(frame) < cores * _SMALLEST_SCAN_SPLIT else frame
+
+
 def hot_key_filter(frame: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition, never null, that picks the rows of hot keys; None when there are none.
 

@@ -10,6 +10,7 @@ from lapsecast.models.learners import BoostedTrees, Learner
 from lapsecast.models.registry import NoModelError, Registry, ServingModel, load_champion
 from lapsecast.models.training import TrainingRun, train
 from lapsecast.scoring.predictions import publish_predictions
+from lapsecast.session import side_by_side
 from lapsecast.sources.datasets import extract
 from lapsecast.sources.raw_snapshots import read_raw, write_raw
 from lapsecast.sources.warehouse import Warehouse
@@ -53,7 +54,8 @@ def serving_model(warehouse: Warehouse, workspace: Workspace) -> ServingModel:
 
 def refresh(warehouse: Warehouse, workspace: Workspace, now: datetime) -> Snapshot:
     """Score and explain every student straight from the warehouse, and publish the records."""
-    return publish_predictions(extract(warehouse), serving_model(warehouse, workspace), now, workspace.predictions)
+    raw, serving = side_by_side(workspace.spark, lambda: extract(warehouse), lambda: serving_model(warehouse, workspace))
+    return publish_predictions(raw, serving, now, workspace.predictions)
 
 
 def run_daily(

@@ -1,17 +1,10 @@
 """What the daily job publishes when it doesn't train, stated independently in DuckDB's SQL."""
 
-from lapsecast.scoring.sql import CHAMPION_SCORES, CURRENT_MATRIX, RECOMMENDATIONS, RISK_FACTORS
+from lapsecast.scoring.sql import PREDICTION_RECORDS
 
 PUBLISHED_PREDICTIONS = f"""
-SELECT user_id, user_name AS name, email, dropout_probability, s.risk_level, risk_rank,
-       coalesce(top_factors, []) AS top_factors, days_since_last_activity, total_quizzes, words_mastered,
-       current_streak, has_subscription = 1 AS has_subscription, recommendation,
-       count(*) OVER () AS total_students, TIMESTAMP '2025-06-30' AS generated_at
-FROM ({CHAMPION_SCORES}) s
-JOIN dim_users USING (user_id)
-JOIN ({CURRENT_MATRIX}) USING (user_id)
-JOIN ({RECOMMENDATIONS}) USING (user_id)
-LEFT JOIN (
-    SELECT user_id, list(feature ORDER BY factor_rank) AS top_factors FROM ({RISK_FACTORS}) WHERE is_top GROUP BY user_id
-) USING (user_id)
+SELECT user_id, name, email, dropout_probability, risk_level, risk_rank, factor_feature AS top_factors,
+       days_since_last_activity, total_quizzes, words_mastered, current_streak, has_subscription, recommendation,
+       total_students, generated_at
+FROM ({PREDICTION_RECORDS})
 """

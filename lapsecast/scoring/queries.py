@@ -18,14 +18,20 @@ from lapsecast.scoring.explain import (
     with_recommendation,
     with_risk_factors,
 )
+from lapsecast.scoring.predictions import predict_all
 from lapsecast.scoring.shadow import compare_with_champion
+from lapsecast.session import side_by_side
 from lapsecast.sources.datasets import extract_folder
 from lapsecast.sources.warehouse import read_table
 
 
 def _matrix_and_champion(spark: SparkSession, data_dir: str, now: datetime) -> tuple[DataFrame, ServingModel]:
-    champion = load_champion(read_table(spark, data_dir, "model_versions"))
-    return feature_matrix(extract_folder(spark, data_dir), now), champion
+    matrix, champion = side_by_side(
+        spark,
+        lambda: feature_matrix(extract_folder(spark, data_dir), now),
+        lambda: load_champion(read_table(spark, data_dir, "model_versions")),
+    )
+    return matrix, champion
 
 
 def champion_scores(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
@@ -72,6 +78,15 @@ def recommendations(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
     return with_recommendation(explained).select("user_id", "risk_level", "top_factor", "advice", "urgent", "recommendation")
 
 
+def prediction_records(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Every student's whole record, unpublished, with each field of their top factors as a list of its own."""
+    champion = load_champion(read_table(spark, data_dir, "model_versions"))
+    records = predict_all(extract_folder(spark, data_dir), champion.model, now)
+    factor_fields = records.schema["top_risk_factors"].dataType.elementType.names
+    lists = [f"top_risk_factors.{name} AS factor_{name}" for name in factor_fields]
+    return records.selectExpr("* EXCEPT (top_risk_factors)", *lists)
+
+
 def shadow_scores_by_version(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Every registered model's view of today's students, compared with the champion's."""
     matrix = feature_matrix(extract_folder(spark, data_dir), now)

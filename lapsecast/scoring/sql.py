@@ -92,6 +92,28 @@ SELECT advised.*, if(urgent, {_text(URGENT_PREFIX)}, '') || sentence AS recommen
 FROM advised JOIN sentences USING (advice)
 """
 
+PREDICTION_RECORDS = f"""
+WITH top AS (
+    SELECT user_id, list(feature ORDER BY factor_rank) AS features,
+           list(printf('%.2f', value)::DOUBLE ORDER BY factor_rank) AS amounts,
+           list(threshold ORDER BY factor_rank) AS thresholds, list(severity ORDER BY factor_rank) AS severities,
+           list(message ORDER BY factor_rank) AS messages
+    FROM ({RISK_FACTORS}) JOIN ({FACTOR_MESSAGES}) USING (user_id, factor_rank, feature)
+    GROUP BY user_id
+)
+SELECT user_id, user_name AS name, email, dropout_probability, s.risk_level, risk_rank, days_since_last_activity,
+       total_quizzes, words_mastered, current_streak, has_subscription = 1 AS has_subscription, recommendation,
+       count(*) OVER () AS total_students, TIMESTAMP '2025-06-30' AS generated_at,
+       coalesce(features, []) AS factor_feature, coalesce(amounts, []) AS factor_value,
+       coalesce(thresholds, []) AS factor_threshold, coalesce(severities, []) AS factor_severity,
+       coalesce(messages, []) AS factor_message
+FROM ({CHAMPION_SCORES}) s
+JOIN dim_users USING (user_id)
+JOIN ({CURRENT_MATRIX}) USING (user_id)
+JOIN ({RECOMMENDATIONS}) USING (user_id)
+LEFT JOIN top USING (user_id)
+"""
+
 VERSIONS_AGAINST_CHAMPION = f"""
 WITH scores AS MATERIALIZED (
     SELECT version, version = (SELECT version FROM ({CHAMPION})) AS is_champion, user_id, p, risk_level

@@ -21,6 +21,7 @@ from lapsecast.serving.requests import (
     PREDICTION_ENDPOINTS,
     answer_lookups,
     answer_pages,
+    answer_summaries,
     page_overviews,
     route_lookups,
 )
@@ -73,6 +74,12 @@ def prediction_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_overviews(answer_pages(requests, usable_records(snapshots), RunTimeline.of(snapshots)))
 
 
+def summary_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request for the overview, answered from the run that was current."""
+    requests, snapshots = read_tables(spark, data_dir, "api_requests", "prediction_snapshots")
+    return answer_summaries(requests, run_summaries(snapshots).drop("is_latest"), RunTimeline.of(snapshots))
+
+
 def student_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every single-student request, answered from the run that was current."""
     requests, snapshots = read_tables(spark, data_dir, "api_requests", "prediction_snapshots")

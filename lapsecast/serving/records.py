@@ -5,10 +5,16 @@ number into text or text into a number. A bad record never fails a job.
 """
 
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsecast.functions.times import instant
+from lapsecast.operators.reshape import union_all
+from lapsecast.operators.skew import spread_over_cores
+from lapsecast.operators.small import local_frame
+from lapsecast.sources.schemas import TABLE_SCHEMAS
 from lapsecast.storage.snapshots import SnapshotFolder
 
 FACTOR_FIELDS = {"feature": "string", "value": "double", "threshold": "double", "severity": "double", "message": "string"}
@@ -28,20 +34,34 @@ RECORD_FIELDS = {
     "recommendation": "string",
 }
 
-_VARIANT_TYPES = {"string": "^STRING", "boolean": "^BOOLEAN", "bigint": "^BIGINT", "double": "^(BIGINT|DECIMAL|DOUBLE)"}
+# How the names of the variant types begin that each declared type accepts; a fraction is a decimal or a double.
+_VARIANT_TYPES = {"string": "'STR'", "boolean": "'BOO'", "bigint": "'BIG'", "double": "'BIG', 'DEC', 'DOU'"}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
 
-def _typed(value: Column, declared: str | dict) -> Column:
-    """A variant as the declared type; null when it is absent, null or of another JSON type."""
+def published_records(folder: SnapshotFolder, since: str = "") -> DataFrame:
+    """The runs that the daily job published from the stamp `since` on, in the shape of `prediction_snapshots`."""
+    runs = [
+        folder.spark.read.text(snapshot.path).select(
+            F.lit(snapshot.name).alias("run_stamp"),
+            instant(datetime.fromisoformat(snapshot.manifest["generated_at"])).alias("written_at"),
+            F.get_json_object("value", "$.user_id").cast("long").alias("user_id"),
+            F.col("value").alias("record_json"),
+        )
+        for snapshot in folder.all()
+        if snapshot.name >= since
+    ]
+    return union_all([local_frame(folder.spark, [], TABLE_SCHEMAS["prediction_snapshots"]), *runs])
+
+
+def _typed(value: str, declared: str | dict) -> str:
+    """SQL for a variant as the declared type; null when it is absent, null or of another JSON type."""
     if isinstance(declared, str):
-        return F.when(F.schema_of_variant(value).rlike(_VARIANT_TYPES[declared]), value.try_cast(declared))
-    return F.transform(
-        value.try_cast("array<variant>"),
-        lambda entry: F.struct(
-            *[_typed(F.try_variant_get(entry, f"$.{name}", "variant"), kind).alias(name) for name, kind in declared.items()]
-        ),
-    )
+        accepted = f"left(schema_of_variant({value}), 3) IN ({_VARIANT_TYPES[declared]})"
+        return f"IF({accepted}, try_cast({value} AS {declared}), NULL)"
+    entries = f"try_cast({value} AS array<struct<{', '.join(f'{name} variant' for name in declared)}>>)"
+    fields = ", ".join(f"{_typed(f'entry.{name}', kind)} AS {name}" for name, kind in declared.items())
+    return f"transform({entries}, entry -> struct({fields}))"
 
 
 def parse_records(
@@ -53,12 +73,13 @@ def parse_records(
     envelope = F.concat(F.lit('{"records":['), "record_json", F.lit('],"closed":true}'))
     schema = f"records array<struct<{', '.join(f'{name} variant' for name in fields)}>>, closed boolean, damage string"
     # As a generator the parse runs once; as a plain column it would be repeated inside every filter on a field.
-    opened = snapshots.select("*", F.inline(F.array(F.from_json(envelope, schema, _STRICT_JSON))))
-    record = F.col("record")
+    parsed = F.inline(F.array(F.from_json(envelope, schema, _STRICT_JSON)))
+    typed = [f"{_typed(f'record.{name}', declared[name])} AS {name}" for name in fields]
     return (
-        opened.withColumn("record", F.expr("IF(closed AND damage IS NULL AND size(records) = 1, records[0], NULL)"))
-        .withColumns({"readable": record.isNotNull()} | {name: _typed(record[name], declared[name]) for name in fields})
-        .drop("records", "closed", "damage", "record")
+        spread_over_cores(snapshots, "user_id")
+        .select("*", parsed)
+        .selectExpr("*", "IF(closed AND damage IS NULL AND size(records) = 1, records[0], NULL) AS record")
+        .selectExpr("* EXCEPT (records, closed, damage, record)", "record IS NOT NULL AS readable", *typed)
     )
 
 

@@ -62,6 +62,12 @@ def answer_pages(requests: DataFrame, records: DataFrame, timeline: RunTimeline)
     return answered.select("request_id", "requested_at", "outcome", "run_stamp", page.alias("page"))
 
 
+def answer_summaries(requests: DataFrame, summaries: DataFrame, timeline: RunTimeline) -> DataFrame:
+    """Every overview request with its outcome and, for 'cache', the row of `summaries` for the run that it saw."""
+    routed = _routed(requests, timeline, [SUMMARY_ENDPOINT], F.lit(False)).select("request_id", "outcome", "run_stamp")
+    return lookup_join(routed, summaries, ["run_stamp"]).select(*routed.columns, *summaries.drop("run_stamp").columns)
+
+
 def page_overviews(pages: DataFrame) -> DataFrame:
     """Answered pages reduced to their students' ids and their own band counts."""
     listed = pages.selectExpr("*", "page.user_id AS user_ids", "page.risk_level AS levels")

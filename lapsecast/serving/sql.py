@@ -151,6 +151,12 @@ FROM ({_PAGE_ENTRIES})
 GROUP BY request_id, outcome, run_stamp
 """
 
+SUMMARY_ANSWERS = f"""
+SELECT request_id, if(reason = 'cache', 'cache', 'live') AS outcome, s.* EXCLUDE (is_latest)
+FROM ({_routed("FROM api_requests WHERE endpoint = '/summary'")}) q
+LEFT JOIN ({RUN_SUMMARIES}) s ON reason = 'cache' AND s.run_stamp = q.run_stamp
+"""
+
 _LIVE_LOOKUPS = f"""
 SELECT request_id, user_id, requested_at AS cutoff
 FROM api_requests WHERE request_id IN (SELECT request_id FROM ({LOOKUP_ANSWERS}) WHERE outcome = 'live')

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from lapsecast.functions.times import instant
 from lapsecast.operators.ordering import latest_per_key
 from lapsecast.operators.skew import lookup_join
-from lapsecast.session import materialized
+from lapsecast.session import in_parallel, materialized, side_by_side
 from lapsecast.sources.warehouse import Warehouse
 
 
@@ -122,10 +123,13 @@ def activity_dataset(warehouse: Warehouse, name: str) -> DataFrame:
 
 def extract(warehouse: Warehouse) -> RawData:
     """The raw data as lazy views of the warehouse; only the content totals are computed here."""
-    tables = ["dim_users", "subscriptions", "course_content", *[source.table for source in ACTIVITY.values()]]
-    users, subscriptions, content, *_ = warehouse.open_all(tables)
-    activity = {name: activity_dataset(warehouse, name) for name in ACTIVITY}
-    return RawData(students=roster(users, subscriptions), content=content_totals(content), **activity)
+    students, content, activity = side_by_side(
+        warehouse.spark,
+        lambda: roster(*warehouse.open_all(["dim_users", "subscriptions"])),
+        lambda: content_totals(warehouse["course_content"]),
+        lambda: in_parallel(warehouse.spark, partial(activity_dataset, warehouse), ACTIVITY),
+    )
+    return RawData(students=students, content=content, **dict(zip(ACTIVITY, activity)))
 
 
 def extract_folder(spark: SparkSession, folder: str) -> RawData:

@@ -11,6 +11,7 @@ from lapsecast.session import scratch_folder
 from lapsecast.sources.datasets import (
     ACTIVITY,
     activity_dataset,
+    cohort,
     count_content,
     extract_folder,
     roster,
@@ -28,6 +29,36 @@ def student_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return roster(*read_tables(spark, data_dir, "dim_users", "subscriptions"))
 
 
+def eligible_cohort(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+    """The students whom a model trained at the cut-off may learn from: those who had an account by then."""
+    return cohort(student_accounts(read_table(spark, data_dir, "dim_users")), cutoff)
+
+
+def scan_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study days as feature jobs read them."""
+    return activity_dataset(Warehouse.in_folder(spark, data_dir), "streaks")
+
+
+def scan_quizzes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quiz attempts as feature jobs read them."""
+    return activity_dataset(Warehouse.in_folder(spark, data_dir), "quizzes")
+
+
+def scan_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word states as feature jobs read them."""
+    return activity_dataset(Warehouse.in_folder(spark, data_dir), "words")
+
+
+def scan_writing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The writing submissions as feature jobs read them: without their texts."""
+    return activity_dataset(Warehouse.in_folder(spark, data_dir), "writing")
+
+
+def scan_audio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listening rows as feature jobs read them: only recordings heard to the end."""
+    return activity_dataset(Warehouse.in_folder(spark, data_dir), "audio")
+
+
 def content_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words, recordings, prompts and sections on offer: the denominators of the coverage features."""
     return count_content(read_table(spark, data_dir, "course_content"))

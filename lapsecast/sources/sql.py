@@ -13,6 +13,18 @@ LEFT JOIN (
 WHERE u.role = 'student'
 """
 
+ELIGIBLE_STUDENTS = """
+SELECT user_id, user_name AS name, email, created_at AS account_created, trial_ends_at
+FROM dim_users
+WHERE role = 'student' AND created_at < '2025-06-22'
+"""
+
+STREAKS_DATASET = "SELECT * FROM study_streaks"
+QUIZZES_DATASET = "SELECT * RENAME (quiz_mode AS mode) FROM quiz_attempts"
+WORDS_DATASET = "SELECT * FROM word_progress"
+WRITING_DATASET = "SELECT * EXCLUDE (original_text) FROM writing_submissions"
+AUDIO_DATASET = "SELECT * FROM audio_progress WHERE listened"
+
 CONTENT_COUNTS = """
 SELECT count(*) FILTER (kind = 'vocabulary') AS total_vocabulary, count(*) FILTER (kind = 'audio') AS total_audio,
        count(*) FILTER (kind = 'prompt') AS total_prompts, count(*) FILTER (kind = 'section') AS total_sections

@@ -7,13 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsecast.dates import LABEL_WINDOW_DAYS
-from lapsecast.features.activity import study_calendars
-from lapsecast.functions.times import day_number
-from lapsecast.monitoring.outcomes import is_matured
-from lapsecast.operators.calendars import first_active_day
+from lapsecast.monitoring.outcomes import is_matured, with_return_wait
 from lapsecast.operators.ordering import latest_per_key
 from lapsecast.operators.reshape import union_all
-from lapsecast.operators.skew import lookup_join
 from lapsecast.serving.freshness import MAX_AGE_MINUTES, RunTimeline
 from lapsecast.serving.log import PredictionLog
 from lapsecast.serving.records import usable_records
@@ -106,9 +102,8 @@ class OutcomeSettling(StreamJob):
 
     def _matched(self, predictions: DataFrame, days: DataFrame) -> DataFrame:
         served = predictions.where("kind = 'prediction'").select("log_id", "user_id", "logged_at")
-        first = first_active_day(F.col("days"), day_number(F.col("logged_at")), self.window_days)
-        return (
-            lookup_join(served, study_calendars(days.where("kind = 'day'")), ["user_id"])
-            .select(*served.columns, F.date_from_unix_date(first).alias("first_active_date"))
-            .withColumn("outcome", F.expr("IF(first_active_date IS NULL, 'dropout', 'active')"))
+        return with_return_wait(served, days.where("kind = 'day'"), self.window_days).selectExpr(
+            *served.columns,
+            "date_add(to_date(logged_at), wait) AS first_active_date",
+            "IF(wait IS NULL, 'dropout', 'active') AS outcome",
         )

@@ -61,6 +61,11 @@ def study_days(user_id, *days_before_cutoff):
     ]
 
 
+def model_version(version, **columns):
+    required = {"model_version": f"v{version}", "run_id": str(version), "registered_at": CUTOFF}
+    return {"version": version, **required, "intercept": 0.0, "stumps": [], "importances": []} | columns
+
+
 def records(frame):
     return [row.asDict(recursive=True) for row in frame.collect()]
 
