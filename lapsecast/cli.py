@@ -17,10 +17,11 @@ from lapsecast.models.training import train
 from lapsecast.monitoring.accuracy import DECISION_THRESHOLD
 from lapsecast.monitoring.checks import check_accuracy, check_drift
 from lapsecast.monitoring.drift import P_VALUE_THRESHOLD
-from lapsecast.plans.daily import refresh, run_daily
+from lapsecast.plans.daily import refresh, run_daily, serving_model
 from lapsecast.plans.stages import StageParams, extract_stage, features_stage, rebuild, train_stage
 from lapsecast.scoring.bands import band_counts
 from lapsecast.scoring.predictions import read_predictions
+from lapsecast.serving.records import published_records
 from lapsecast.session import get_spark
 from lapsecast.sources.datasets import extract
 from lapsecast.sources.raw_snapshots import describe_raw, read_raw, write_raw
@@ -28,10 +29,29 @@ from lapsecast.sources.validation import validate_sources
 from lapsecast.sources.warehouse import Warehouse
 from lapsecast.storage.snapshots import Snapshot
 from lapsecast.storage.workspace import Workspace
+from lapsecast.streaming.practice import QuizWindows, WordMastery
+from lapsecast.streaming.scores import LiveScores
+from lapsecast.streaming.servings import LogLanding, LookupAnswering, OutcomeSettling
+from lapsecast.streaming.study_days import ActivityFeatures, DailyActiveUsers, SilenceAlerts
 
 # Every report that a command prints is an aggregate with fewer rows than this.
 _REPORT_ROWS = 100
 
+# How to make each streaming job from its folder, now, the warehouse and the workspace.
+_STREAM_JOBS = {
+    "daily_active_users": lambda root, now, tables, work: DailyActiveUsers(work.spark, root),
+    "activity_features": lambda root, now, tables, work: ActivityFeatures(work.spark, root, now),
+    "silence_alerts": lambda root, now, tables, work: SilenceAlerts(work.spark, root, now),
+    "quiz_windows": lambda root, now, tables, work: QuizWindows(work.spark, root),
+    "word_mastery": lambda root, now, tables, work: WordMastery(work.spark, root),
+    "prediction_log": lambda root, now, tables, work: LogLanding(work.spark, root),
+    "prediction_outcomes": lambda root, now, tables, work: OutcomeSettling(work.spark, root, now),
+    "live_scores": lambda root, now, tables, work: LiveScores(tables, root, serving_model(tables, work), now),
+    "student_lookups": lambda root, now, tables, work: LookupAnswering(
+        work.spark, root, lambda: published_records(work.predictions)
+    ),
+}
+
 
 def _show(report: DataFrame) -> None:
     report.show(_REPORT_ROWS, truncate=False)
@@ -142,6 +162,13 @@ def _accuracy(args: argparse.Namespace, warehouse: Warehouse, workspace: Workspa
         _show(report)
 
 
+def _stream(args: argparse.Namespace, warehouse: Warehouse, workspace: Workspace) -> None:
+    """Bring a streaming job's result up to date with the files that have arrived, and stop."""
+    job = _STREAM_JOBS[args.job](workspace.path(f"streams/{args.job}"), args.now, warehouse, workspace)
+    job.catch_up(*job.streams_in(args.inbox))
+    print(f"{job.root} holds {job.result().count()} rows")
+
+
 def _utc(text: str) -> datetime:
     time = datetime.fromisoformat(text)
     return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
@@ -185,7 +212,11 @@ def build_parser() -> argparse.ArgumentParser:
             _option("stage", choices=["extract", "features", "train", "all"]),
             _option("--params", help="JSON file with cutoff_offset_days, window_days and model"),
         ],
-        _backfill: [_option("--first-cutoff", type=_utc, required=True), _option("--weeks", type=int, default=8), window],
+        _backfill: [
+            _option("--first-cutoff", type=_utc, required=True),
+            _option("--weeks", type=int, default=8),
+            window,
+        ],
         _compare: [snapshot, *model],
         _backtest: [
             _option("--train-offset-days", type=int, default=TRAIN_OFFSET_DAYS),
@@ -205,6 +236,10 @@ def build_parser() -> argparse.ArgumentParser:
             window,
             unrecorded,
         ],
+        _stream: [
+            _option("job", choices=_STREAM_JOBS),
+            _option("--inbox", required=True, help="folder with one subfolder of arriving Parquet files per table"),
+        ],
     }
     parser = argparse.ArgumentParser(prog="lapsecast", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")

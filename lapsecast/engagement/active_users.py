@@ -30,5 +30,7 @@ def trailing_user_estimates(streaks: DataFrame, windows: Sequence[int] = (1, 7,
     )
     by_day = Window.orderBy(F.unix_date("activity_date"))
     merged = F.theta_union_agg("sketch", SKETCH_BITS)
-    estimates = [F.theta_sketch_estimate(merged.over(by_day.rangeBetween(1 - n, 0))).alias(f"users_{n}d") for n in windows]
+    estimates = [
+        F.theta_sketch_estimate(merged.over(by_day.rangeBetween(1 - n, 0))).alias(f"users_{n}d") for n in windows
+    ]
     return daily.select("activity_date", "n_rows", *estimates)

@@ -81,10 +81,11 @@ def rate_cutoffs(students: DataFrame, streaks: DataFrame, first: date, last: dat
 def label_corrections(
     students: DataFrame, streaks: DataFrame, first: date, weeks: int, waits: Sequence[int], window_days: int
 ) -> DataFrame:
-    """Per weekly cut-off and wait: the students who looked like dropouts only because a study day was not loaded yet."""
+    """Per weekly cut-off and wait: the students who looked like dropouts only because a day was not loaded yet."""
     origin = day_number_of(first)
     # `week` numbers the cut-offs from 0; a student counts from the first that follows their sign-up.
-    joining = _first_cutoffs(students).selectExpr("user_id", f"greatest(ceil((eligible_from - {origin}) / 7), 0) AS joins")
+    first_week = f"greatest(ceil((eligible_from - {origin}) / 7), 0)"
+    joining = _first_cutoffs(students).selectExpr("user_id", f"{first_week} AS joins")
     in_windows = (
         streaks.where(F.col("activity_date").between(first, first + timedelta(7 * (weeks - 1) + window_days - 1)))
         .withColumn("elapsed", day_number(F.col("activity_date")) - origin)
@@ -105,7 +106,11 @@ def label_corrections(
         union_all([active, joining.selectExpr("joins AS week", "true AS joined"), every_week])
         .where(F.col("week") < weeks)
         .groupBy("week")
-        .agg(F.count("joined").alias("joined"), F.count("delay").alias("active"), F.expr(f"map({still_unknown}) AS late"))
+        .agg(
+            F.count("joined").alias("joined"),
+            F.count("delay").alias("active"),
+            F.expr(f"map({still_unknown}) AS late"),
+        )
         .withColumn("n_students", F.sum("joined").over(Window.orderBy("week")))
         .selectExpr("*", "explode(late) AS (wait_days, n_changed)")
     )

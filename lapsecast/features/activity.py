@@ -58,4 +58,5 @@ def with_activity_features(frame: DataFrame) -> DataFrame:
 def with_dropout_label(frame: DataFrame, window_days: int) -> DataFrame:
     """Add the label: 1 if no midnight of the calendar `days` lies in the window that starts at `cutoff`, else 0."""
     silent = days_until_active("first_day", window_days).isNull().cast("int")
-    return frame.withColumn("first_day", last_day_before(F.col("cutoff")) + 1).withColumn(LABEL, silent).drop("first_day")
+    windowed = frame.withColumn("first_day", last_day_before(F.col("cutoff")) + 1)
+    return windowed.withColumn(LABEL, silent).drop("first_day")

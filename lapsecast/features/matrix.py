@@ -44,9 +44,8 @@ def joined_to(spine: DataFrame, groups: Sequence[DataFrame], columns: Sequence[s
     """The given columns of `spine` and its `practice_features`; a feature that is missing or undefined is 0."""
     for features in groups:
         spine = spine.join(features, [name for name in features.columns if name not in FEATURE_TYPES], "left")
-    return spine.selectExpr(
-        *[f"{FEATURE_TYPES[name]}(coalesce({name}, 0)) AS {name}" if name in FEATURE_TYPES else name for name in columns]
-    )
+    filled = {name: f"{data_type}(coalesce({name}, 0)) AS {name}" for name, data_type in FEATURE_TYPES.items()}
+    return spine.selectExpr(*[filled.get(name, name) for name in columns])
 
 
 def _assemble(
@@ -72,7 +71,8 @@ def _assemble(
 
 
 def _with_calendars(raw: RawData, latest: datetime, window_days: int | None) -> DataFrame:
-    return raw.students.join(study_calendars(raw.streaks, until=latest + timedelta(window_days or 0)), "user_id", "left")
+    calendars = study_calendars(raw.streaks, until=latest + timedelta(window_days or 0))
+    return raw.students.join(calendars, "user_id", "left")
 
 
 def feature_matrix(

@@ -15,8 +15,9 @@ from lapsecast.operators.reshape import long_form
 def feature_ranges(matrix: DataFrame) -> DataFrame:
     """One row per feature: its position, least, greatest and mean value, and population deviation."""
     described = ", ".join(
-        f"""struct('{name}' AS feature, {position} AS position, count(*) AS n_students, double(min({name})) AS min_value,
-                   double(max({name})) AS max_value, avg({name}) AS mean_value, stddev_pop({name}) AS std_value)"""
+        f"""struct('{name}' AS feature, {position} AS position, count(*) AS n_students,
+                   double(min({name})) AS min_value, double(max({name})) AS max_value,
+                   avg({name}) AS mean_value, stddev_pop({name}) AS std_value)"""
         for name, position in POSITION_OF.items()
     )
     return matrix.selectExpr(f"array({described}) AS features").selectExpr("inline(features)")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 _EPOCH = datetime(1970, 1, 1)
 
 # A date, or a date and time with an optional zone of at most 18 hours.
-_ISO_FORMS = r"\A\d{4}-\d\d-\d\d(T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))?)?\z"
+_ISO_FORMS = r"\A(?!0000)\d{4}-\d\d-\d\d(T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))?)?\z"
 
 
 def instant(value: datetime) -> Column:
@@ -86,7 +86,7 @@ def without_zone(zoned: Column) -> Column:
 def parse_iso_utc(text: Column) -> Column:
     """ISO 8601 text as UTC: a date, or a date and time followed by nothing, `Z` or an offset. Else null."""
     local = F.substring(text, 1, 19).try_cast("timestamp_ntz")
-    minutes = F.substring(text, 21, 2).cast("int") * 60 + F.substring(text, 24, 2).cast("int")
+    minutes = F.substring(text, 21, 2).try_cast("int") * 60 + F.substring(text, 24, 2).try_cast("int")
     sign = F.substring(text, 20, 1)
     offset = F.when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0)
     return F.when(text.rlike(_ISO_FORMS), local - offset * F.expr("INTERVAL 1 MINUTE"))

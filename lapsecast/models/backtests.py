@@ -77,9 +77,11 @@ def backtest(
     }
     params = {"train_cutoff": cutoffs[0], "test_cutoff": cutoffs[1], "window_days": window_days, **populations}
     on_later_week = {f"holdout_{metric}": holdout[metric] for metric in METRICS}
-    workspace.runs.record("temporal_backtest", learner_params(learner, profile) | params, validation.summary | on_later_week)
+    metrics = validation.summary | on_later_week
+    workspace.runs.record("temporal_backtest", learner_params(learner, profile) | params, metrics)
 
-    shared = populations | {cell: holdout[cell] for cell in CELLS} | {"verdict": verdict(validation.mean("f1") - holdout["f1"])}
+    shared = populations | {cell: holdout[cell] for cell in CELLS}
+    shared["verdict"] = verdict(validation.mean("f1") - holdout["f1"])
     rows = [
         shared
         | {"metric": metric, "cv_mean": validation.mean(metric), "cv_std": validation.std(metric)}
@@ -92,7 +94,11 @@ def backtest(
 
 
 def walk_forward(
-    raw: RawData, learner: Learner, test_cutoffs: Sequence[datetime], now: datetime, window_days: int = LABEL_WINDOW_DAYS
+    raw: RawData,
+    learner: Learner,
+    test_cutoffs: Sequence[datetime],
+    now: datetime,
+    window_days: int = LABEL_WINDOW_DAYS,
 ) -> DataFrame:
     """At each midnight test cut-off, a model 'retrained' one label window earlier against the first one, 'frozen'."""
     spark = raw.students.sparkSession

@@ -16,8 +16,8 @@ from lapsecast.models.learners import Learner, TrainingProfile
 from lapsecast.session import checkpointed
 from lapsecast.storage.files import Files
 
-# Fitting makes hundreds of passes, so a task must have enough rows to be worth starting, and few enough to cache.
-MIN_ROWS_PER_TASK = 25_000
+# Fitting makes hundreds of passes, so a task needs few enough rows to cache, and enough to be worth starting; each
+# learner says how many that takes.
 MAX_ROWS_PER_TASK = 1_000_000
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -71,13 +71,15 @@ def fit(
     *transformers, estimator = learner.stages(features, profile)
     active_weight, dropout_weight = learner.class_weights(profile)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(profile.n_students / MAX_ROWS_PER_TASK), min(profile.n_students // MIN_ROWS_PER_TASK, cores), 1)
+    worthwhile = min(profile.n_students // learner.min_rows_per_task, cores)
+    tasks = max(worthwhile, math.ceil(profile.n_students / MAX_ROWS_PER_TASK), 1)
     dealt = rows.repartition(tasks, "user_id").sortWithinPartitions("user_id")
     vectors = PipelineModel(transformers).transform(dealt).select(
         "features",
         F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES),
         F.when(F.col(LABEL) == 1, dropout_weight).otherwise(active_weight).alias("weight"),
     )
+    estimator.setWeightCol("weight").setProbabilityCol("class_probabilities")
     classifier = estimator.fit(checkpointed(vectors))
     _forget_training_summary(rows.sparkSession, classifier)
     return FittedModel(PipelineModel([*transformers, classifier]), tuple(features))

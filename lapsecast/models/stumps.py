@@ -36,7 +36,7 @@ class StumpModel:
 
     @classmethod
     def from_version(cls, version: Mapping) -> "StumpModel":
-        """From a registry row. Stumps with a null or an unknown feature are dropped; a feature's first importance counts."""
+        """From a registry row. Stumps with a null or an unknown feature add nothing; the first importance counts."""
         entries = [Stump(**entry) for entry in version["stumps"] if entry and None not in entry.values()]
         listed = [entry for entry in reversed(version["importances"]) if entry]
         importances = {entry["feature"]: entry["importance"] or 0.0 for entry in listed}

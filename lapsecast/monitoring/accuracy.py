@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lapsecast.functions.literals import constant
 from lapsecast.functions.times import week_start
 from lapsecast.monitoring.outcomes import OUTCOME, is_matured, matured, with_return_wait
-from lapsecast.operators.classification import CELLS, classification_metrics, confusion_counts, score_counts, with_ratios
+from lapsecast.operators.classification import classification_metrics, confusion_counts, score_counts, with_ratios
 from lapsecast.operators.ordering import latest_per_key
 from lapsecast.operators.reshape import union_all
 from lapsecast.operators.small import local_frame
@@ -49,7 +49,8 @@ def outcome_rates_by_band(outcomes: DataFrame) -> DataFrame:
 
 def weekly_views(log: DataFrame) -> DataFrame:
     """Log rows by `week_start` on two bases: every 'serving', and only the last of each 'student' in the week."""
-    dated = log.select("log_id", "logged_at", "user_id", "dropout_probability", week_start(F.col("logged_at")).alias("week_start"))
+    week = week_start(F.col("logged_at")).alias("week_start")
+    dated = log.select(week, "log_id", "logged_at", "user_id", "dropout_probability")
     last = latest_per_key(dated, ["week_start", "user_id"], ["logged_at", "log_id"])
     return union_all([dated.withColumn("basis", F.lit("serving")), last.withColumn("basis", F.lit("student"))])
 
@@ -62,7 +63,8 @@ def sweep_thresholds(
     A prediction is counted once per window, under the highest threshold that it reaches; the lower thresholds are
     then summed from those few counts.
     """
-    reached = " ".join(f"WHEN dropout_probability >= {percent / 100!r}D THEN {percent}" for percent in sorted(percents)[::-1])
+    highest_first = sorted(percents, reverse=True)
+    reached = " ".join(f"WHEN dropout_probability >= {percent / 100!r}D THEN {percent}" for percent in highest_first)
     judged = (
         with_return_wait(matured(log, now, min(windows)), streaks, max(windows))
         .withColumn("window_days", F.explode(F.array(*[F.when(is_matured(now, window), window) for window in windows])))
@@ -71,12 +73,16 @@ def sweep_thresholds(
     dropped_out = F.expr("IF(wait < window_days, 0, 1)")
     counts = score_counts(judged, ["window_days"], F.expr(f"CASE {reached} ELSE -1 END"), dropped_out)
     every_window = local_frame(log.sparkSession, [{"window_days": window} for window in windows], "window_days int")
-    sums = [(">=", "positives"), (">=", "negatives"), ("<", "positives"), ("<", "negatives")]
     cells = (
         union_all([counts, every_window])
         .withColumn("threshold_pct", F.explode(constant(list(percents), "array<int>")))
         .groupBy("window_days", "threshold_pct")
-        .agg(*[F.expr(f"sum(IF(score {side} threshold_pct, {rows}, 0)) AS {cell}") for cell, (side, rows) in zip(CELLS, sums)])
+        .agg(
+            F.expr("sum(IF(score >= threshold_pct, positives, 0)) AS tp"),
+            F.expr("sum(IF(score >= threshold_pct, negatives, 0)) AS fp"),
+            F.expr("sum(IF(score < threshold_pct, positives, 0)) AS fn"),
+            F.expr("sum(IF(score < threshold_pct, negatives, 0)) AS tn"),
+        )
     )
     best_first = Window.partitionBy("window_days").orderBy(F.desc("f1"), "threshold_pct")
     return with_ratios(cells).withColumn("is_best", F.row_number().over(best_first) == 1)

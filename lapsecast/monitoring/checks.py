@@ -1,6 +1,7 @@
 """The two scheduled checks on a serving model. Each stores its report and records a run."""
 
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from lapsecast.monitoring.accuracy import DECISION_THRESHOLD, RATES, accuracy_by
 from lapsecast.monitoring.drift import P_VALUE_THRESHOLD, drift_summary, feature_drift
 from lapsecast.monitoring.outcomes import OUTCOME, outcomes
 from lapsecast.operators.classification import METRICS
-from lapsecast.session import in_parallel, materialized
+from lapsecast.session import materialized, side_by_side
 from lapsecast.sources.datasets import RawData
 from lapsecast.storage.runs import RunHistory
 from lapsecast.storage.workspace import Workspace
@@ -65,7 +66,8 @@ def record_accuracy(overall: DataFrame, runs: RunHistory, now: datetime, window_
     measured = overall.first()
     if measured:
         params = {"now": now, "window_days": window_days, "threshold": threshold}
-        runs.record("real_world_accuracy", params, {name: measured[name] for name in ("n_predictions", *RATES, *METRICS)})
+        metrics = {name: measured[name] for name in ("n_predictions", *RATES, *METRICS)}
+        runs.record("real_world_accuracy", params, metrics)
 
 
 def check_accuracy(
@@ -87,7 +89,8 @@ def check_accuracy(
         "by_band": outcome_rates_by_band(settled),
     }
     with workspace.reports("accuracy").publishing(run_stamp(now)) as draft:
-        stored = in_parallel(workspace.spark, lambda name: _stored_as_json(reports[name], f"{draft.path}/{name}"), reports)
+        writes = [partial(_stored_as_json, report, f"{draft.path}/{name}") for name, report in reports.items()]
+        stored = side_by_side(workspace.spark, *writes)
     check = AccuracyCheck(*stored)
     if record:
         record_accuracy(check.overall, workspace.runs, now, window_days, threshold)

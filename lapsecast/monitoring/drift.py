@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lapsecast.features.catalogue import FEATURES
 from lapsecast.features.profiles import feature_quantiles
 from lapsecast.functions.literals import constant
-from lapsecast.functions.numbers import COMPARISON_PLACES
+from lapsecast.functions.numbers import COMPARISON_PLACES, comparable
 from lapsecast.functions.significance import chi_square_p_value, yates_chi_square
 from lapsecast.functions.times import instant, instants, week_start
 from lapsecast.operators.ordering import latest_per_key
@@ -65,6 +65,7 @@ def sketched_drift(matrices: DataFrame, baseline: datetime, later: Sequence[date
     summary = F.struct("n_students", "mean", "quantiles")
     paired = (
         feature_quantiles(matrices, "cutoff", midpoints, SUMMARY_ACCURACY)
+        .withColumn("quantiles", F.transform("quantiles", comparable))
         .withColumn("compared_at", F.explode(F.when(is_baseline, instants(later)).otherwise(F.array("cutoff"))))
         .groupBy("feature", F.to_date("compared_at").alias("cutoff_date"))
         .agg(F.max(F.when(is_baseline, summary)).alias("ref"), F.max(F.when(~is_baseline, summary)).alias("cur"))
@@ -72,9 +73,6 @@ def sketched_drift(matrices: DataFrame, baseline: datetime, later: Sequence[date
     widest_gap = """array_max(transform(
         array_union(ref.quantiles, cur.quantiles),
         level -> abs(size(filter(ref.quantiles, q -> q <= level)) - size(filter(cur.quantiles, q -> q <= level)))))"""
-    comparable = "transform({0}.quantiles, q -> bround(q, {1}))"
-    for side in ("ref", "cur"):
-        paired = paired.withColumn(side, F.col(side).withField("quantiles", F.expr(comparable.format(side, COMPARISON_PLACES))))
     return paired.selectExpr(
         "feature",
         "cutoff_date",
@@ -92,10 +90,13 @@ def _in_own_and_next_week(rows: DataFrame) -> DataFrame:
     return doubled.withColumn("week_start", F.expr("IF(is_current, week_start, date_add(week_start, 7))"))
 
 
-def weekly_distribution_drift(log: DataFrame, measures: Sequence[str], threshold: float = P_VALUE_THRESHOLD) -> DataFrame:
+def weekly_distribution_drift(
+    log: DataFrame, measures: Sequence[str], threshold: float = P_VALUE_THRESHOLD
+) -> DataFrame:
     """A Kolmogorov-Smirnov test of each numeric log column in each week against the calendar week before."""
-    values = long_form(log.withColumn("week_start", week_start(F.col("logged_at"))), ["week_start"], measures, "measure")
-    compared = compare_samples(_in_own_and_next_week(values), ["measure", "week_start"]).where("n_ref > 0 AND n_cur > 0")
+    dated = log.withColumn("week_start", week_start(F.col("logged_at")))
+    samples = _in_own_and_next_week(long_form(dated, ["week_start"], measures, "measure"))
+    compared = compare_samples(samples, ["measure", "week_start"]).where("n_ref > 0 AND n_cur > 0")
     tested = with_distance_test(compared).withColumn("drifted", F.col("p_value") < threshold)
     return tested.select("measure", "week_start", "n_ref", "n_cur", *REPORT_COLUMNS[2:])
 
@@ -103,7 +104,11 @@ def weekly_distribution_drift(log: DataFrame, measures: Sequence[str], threshold
 def weekly_share_drift(log: DataFrame, flag: str, threshold: float = P_VALUE_THRESHOLD) -> DataFrame:
     """A chi-square test of the share of users with a flag, by their last word in each week, against the week before."""
     known = log.where(F.col(flag).isNotNull()).select(
-        week_start(F.col("logged_at")).alias("week_start"), "user_id", "logged_at", "log_id", F.col(flag).alias("is_set")
+        week_start(F.col("logged_at")).alias("week_start"),
+        "user_id",
+        "logged_at",
+        "log_id",
+        F.col(flag).alias("is_set"),
     )
     cells = {
         "ref_true": "NOT is_current AND is_set",

@@ -53,7 +53,8 @@ def recency_audit(log: DataFrame, streaks: DataFrame) -> DataFrame:
     compared = (
         with_study_days(log.withColumn("last_day", last_day_before(logged_at)), streaks)
         .withColumn("idle", day_number(logged_at) - F.expr("array_max(filter(days, day -> day <= last_day))"))
-        .selectExpr("model_version", "source", "days_since_last_activity AS reported", f"coalesce(idle, {NEVER_ACTIVE}) AS truth")
+        .withColumn("truth", F.expr(f"coalesce(idle, {NEVER_ACTIVE})"))
+        .withColumnRenamed("days_since_last_activity", "reported")
     )
     return compared.groupBy("model_version", "source").agg(
         F.count("*").alias("n_predictions"),

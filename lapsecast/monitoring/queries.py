@@ -156,7 +156,9 @@ def _drift_since_training(spark: SparkSession, data_dir: str, now: datetime, thr
     return check_drift(raw, workspace, now, threshold).report
 
 
-def drift_report(spark: SparkSession, data_dir: str, now: datetime = NOW, threshold: float = P_VALUE_THRESHOLD) -> DataFrame:
+def drift_report(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, threshold: float = P_VALUE_THRESHOLD
+) -> DataFrame:
     """Each feature tested for drift between the training snapshot and today's students."""
     return _drift_since_training(spark, data_dir, now, threshold).select(*REPORT_COLUMNS)
 

@@ -33,7 +33,7 @@ def roc_points(outcomes: DataFrame) -> DataFrame:
 
 
 def decile_lift(outcomes: DataFrame) -> DataFrame:
-    """Ten equal groups by falling probability, ties split by log_id: their outcomes, lift and share of dropouts caught."""
+    """Ten equal groups by falling probability, ties split by log_id: their outcomes, lift and dropouts caught."""
     order = [F.desc("dropout_probability"), F.asc("log_id")]
     in_order, total = ranked(outcomes.select("log_id", "dropout_probability", OUTCOME), order, "place", start=0)
     deciles = in_order.groupBy(F.expr(f"int(10 * place div {max(total, 1)}) + 1 AS decile")).agg(

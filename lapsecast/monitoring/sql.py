@@ -206,7 +206,8 @@ DRIFT_SUMMARY = f"""
 SELECT threshold_pct, max(n_ref) AS n_ref_rows, max(n_cur) AS n_cur_rows,
        count(*) FILTER (p_value < threshold_pct / 100) AS n_drifted, n_drifted / 32 AS drift_rate,
        min(p_value) AS min_p_value, max(abs(mean_delta_pct)) AS max_abs_delta_pct,
-       coalesce(list(feature ORDER BY printf('%.8e', p_value)::DOUBLE, feature) FILTER (p_value < threshold_pct / 100), [])
+       coalesce(list(feature ORDER BY printf('%.8e', p_value)::DOUBLE, feature)
+                FILTER (p_value < threshold_pct / 100), [])
            AS drifted_features,
        n_drifted > 0 AS retrain
 FROM (SELECT *, unnest([1, 5]) AS threshold_pct FROM ({_TESTED_FEATURES}))

@@ -26,7 +26,7 @@ def with_runs(frame: DataFrame, days: str = "days") -> DataFrame:
 
 
 def days_until_active(first_day: str, length: int, days: str = "days") -> Column:
-    """How many days after the column `first_day` the calendar next has a day; null if none of `length` days is in it."""
+    """The days from the column `first_day` to the calendar's next day; null if none of `length` days is in it."""
     # One primitive search per day stays in generated code, which a lambda over the calendar would not.
     tests = " ".join(f"WHEN array_contains({days}, {first_day} + {wait}) THEN {wait}" for wait in range(length))
     return F.expr(f"CASE {tests} END")

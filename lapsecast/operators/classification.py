@@ -105,6 +105,9 @@ def per_class_report(cells: DataFrame, negative: str, positive: str) -> DataFram
     """From one row of confusion counts: precision, recall, F1 and support per class, with macro and weighted means."""
     as_positive = F.stack(F.lit(2), F.lit(negative), *reversed(CELLS), F.lit(positive), *CELLS).alias("class", *CELLS)
     classes = with_ratios(cells.select(as_positive)).withColumn("support", F.expr("tp + fn"))
-    weighted = classes.selectExpr("*", "stack(3, class, 1L, 'macro_avg', 1L, 'weighted_avg', support) AS (label, weight)")
-    means = [ratio(F.expr(f"sum({name} * weight)"), F.sum("weight")).alias(name) for name in ("precision", "recall", "f1")]
+    rows_and_weights = "stack(3, class, 1L, 'macro_avg', 1L, 'weighted_avg', support) AS (label, weight)"
+    weighted = classes.selectExpr("*", rows_and_weights)
+    means = [
+        ratio(F.expr(f"sum({name} * weight)"), F.sum("weight")).alias(name) for name in ("precision", "recall", "f1")
+    ]
     return weighted.groupBy("label").agg(*means, F.sum("support").alias("support"))

@@ -161,7 +161,8 @@ def totals_before_probes(events: DataFrame, measures: Measures, probes: DataFram
         minutes = minute_number(F.col("at"))
         hot = _totals_at_marks(_without_copies(rows.where(is_hot)), marks.where(is_hot), measures, minutes)
         totals = _totals_at_marks(rows.where(~is_hot), marks.where(~is_hot), measures, None).unionByName(hot)
-    at_cutoff = [f"max(IF(days_back = 0, {name}, NULL)) AS {name}" for name in [*_amounts(measures), *measures.distinct]]
+    cumulative = [*_amounts(measures), *measures.distinct]
+    at_cutoff = [f"max(IF(days_back = 0, {name}, NULL)) AS {name}" for name in cumulative]
     differences = [
         f"sum(CASE days_back WHEN 0 THEN n_rows WHEN {n} THEN -n_rows END) AS {name}"
         for name, n in measures.recent.items()

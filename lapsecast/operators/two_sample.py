@@ -30,12 +30,13 @@ def compare_samples(samples: DataFrame, keys: Sequence[str], places: int | None
     )
     amounts = {"ref_upto": "ref", "cur_upto": "cur"}
     steps = running_sums(checkpointed(counts), keys, ["level"], amounts, value_block(F.col("level")), totals=True)
+    gap = "try_divide(ref_upto, ref_upto_total) - try_divide(cur_upto, cur_upto_total)"
     summary = {
         "n_ref": "sum(ref)",
         "n_cur": "sum(cur)",
         "ref_mean": "try_divide(sum(ref_sum), sum(ref))",
         "cur_mean": "try_divide(sum(cur_sum), sum(cur))",
-        "distance": "coalesce(max(abs(try_divide(ref_upto, ref_upto_total) - try_divide(cur_upto, cur_upto_total))), 0)",
+        "distance": f"coalesce(max(abs({gap})), 0)",
         "is_binary": "bool_and(ref = 0 OR level IN (0, 1))",
         "ref_zeros": "sum(IF(level = 0, ref, 0))",
         "ref_ones": "sum(IF(level = 1, ref, 0))",

@@ -54,7 +54,8 @@ def serving_model(warehouse: Warehouse, workspace: Workspace) -> ServingModel:
 
 def refresh(warehouse: Warehouse, workspace: Workspace, now: datetime) -> Snapshot:
     """Score and explain every student straight from the warehouse, and publish the records."""
-    raw, serving = side_by_side(workspace.spark, lambda: extract(warehouse), lambda: serving_model(warehouse, workspace))
+    spark = workspace.spark
+    raw, serving = side_by_side(spark, lambda: extract(warehouse), lambda: serving_model(warehouse, workspace))
     return publish_predictions(raw, serving, now, workspace.predictions)
 
 

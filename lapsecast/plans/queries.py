@@ -54,7 +54,9 @@ def _describe(result: StageResult) -> dict:
     }
 
 
-def staged_rebuild(spark: SparkSession, data_dir: str, now: datetime = NOW, params: StageParams = StageParams()) -> DataFrame:
+def staged_rebuild(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, params: StageParams = StageParams()
+) -> DataFrame:
     """What each stage does in four rebuilds: one that stops early, two whole ones, and one with a longer label."""
     warehouse, workspace = Warehouse.in_folder(spark, data_dir), Workspace.scratch(spark)
     longer_label = replace(params, window_days=LABEL_WINDOW_DAYS)

@@ -27,7 +27,8 @@ def with_risk_factors(matrix: DataFrame, importances: Mapping[str, float], rules
         rule = table[index]
         excess = value - rule["threshold"]
         severity = F.abs(excess) / F.greatest(rule["threshold"], F.lit(1.0)) * rule["importance"]
-        factor = F.struct((-rounded(severity, SEVERITY_PLACES)).alias("mildness"), index.alias("rule"), value.alias("value"))
+        mildness = -rounded(severity, SEVERITY_PLACES)
+        factor = F.struct(mildness.alias("mildness"), index.alias("rule"), value.alias("value"))
         return F.when(F.when(rule["unhealthy"] == "above", excess > 0).otherwise(excess < 0), factor)
 
     def described(factor: Column) -> Column:

@@ -75,7 +75,8 @@ def recommendations(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
     """The action that an admin should take for each student, from the risk band and the strongest factor."""
     matrix, champion = _matrix_and_champion(spark, data_dir, now)
     explained = with_risk_factors(with_risk(matrix, champion.model), champion.model.importances)
-    return with_recommendation(explained).select("user_id", "risk_level", "top_factor", "advice", "urgent", "recommendation")
+    advised = with_recommendation(explained)
+    return advised.select("user_id", "risk_level", "top_factor", "advice", "urgent", "recommendation")
 
 
 def prediction_records(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:

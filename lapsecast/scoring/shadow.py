@@ -27,7 +27,11 @@ def _stump_probabilities(models: Sequence[StumpModel]) -> Column:
     applied to whole Arrow batches instead.
     """
     intercepts = np.array([model.intercept for model in models])
-    stumps = [(row, FEATURES.index(stump.feature), *stump[1:]) for row, model in enumerate(models) for stump in model.stumps]
+    stumps = [
+        (row, FEATURES.index(feature), split, below, above)
+        for row, model in enumerate(models)
+        for feature, split, below, above in model.stumps
+    ]
 
     @F.arrow_udf("array<double>")
     def probabilities(*columns: pa.Array) -> pa.Array:

@@ -44,7 +44,10 @@ def run_summaries(snapshots: DataFrame, n_factors: int = 10) -> DataFrame:
     by_run = (
         by_factor.withColumn("place", place)
         .groupBy("run_stamp")
-        .agg(*[F.sum(name).alias(name) for name in [*record_totals, "probability_sum"]], F.expr(f"sort_array({listed}) AS top"))
+        .agg(
+            *[F.sum(name).alias(name) for name in [*record_totals, "probability_sum"]],
+            F.expr(f"sort_array({listed}) AS top"),
+        )
     )
     return by_run.select(
         "run_stamp",
@@ -78,11 +81,13 @@ def band_transitions(snapshots: DataFrame) -> DataFrame:
         for stamp in (previous, current)
     ]
     schema = "source_stamp string, previous_stamp string, run_stamp string, is_later boolean"
+    # Two rows per run, and `published_runs` bounds the runs.
+    pairs = F.broadcast(local_frame(snapshots.sparkSession, sides, schema))
     level = F.when(F.col("risk_level").isin(*RISK_LEVELS), F.col("risk_level")).otherwise("other")
     moves = (
         usable_records(snapshots)
         .select(F.col("run_stamp").alias("source_stamp"), "user_id", "dropout_probability", level.alias("level"))
-        .join(local_frame(snapshots.sparkSession, sides, schema), "source_stamp")
+        .join(pairs, "source_stamp")
         .groupBy("run_stamp", "previous_stamp", "user_id")
         .agg(
             F.expr("coalesce(max(level) FILTER (WHERE NOT is_later), 'absent') AS from_level"),

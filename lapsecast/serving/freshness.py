@@ -88,7 +88,8 @@ class RunTimeline:
             .when(too_old | (self.max_age_minutes <= 0), "stale")
             .otherwise("cache")
         )
-        seen = requests.join(local_frame(requests.sparkSession, spans, schema), in_force, "left")
+        # `MAX_RUNS` and the calendar bound this table, and broadcasting it keeps a busy day's requests apart.
+        seen = requests.join(F.broadcast(local_frame(requests.sparkSession, spans, schema)), in_force, "left")
         return seen.withColumn("reason", reason).drop("day", "replaced_at")
 
 

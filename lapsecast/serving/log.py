@@ -33,7 +33,8 @@ class PredictionLog:
         if rows.isEmpty():
             return
         checked = {
-            name: F.coalesce(name, F.raise_error(f"The prediction log refuses a null {name}")) for name in REQUIRED_COLUMNS
+            name: F.coalesce(name, F.raise_error(f"The prediction log refuses a null {name}"))
+            for name in REQUIRED_COLUMNS
         }
         dated = rows.withColumns(checked).withColumn("log_date", F.to_date("logged_at"))
         self._table.append(dated, batch_id, {"last_log_id": F.max("log_id")})

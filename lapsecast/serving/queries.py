@@ -89,7 +89,8 @@ def student_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_student_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookups that no fresh run could answer, each scored with the features at the instant of its request."""
-    requests, snapshots, versions = read_tables(spark, data_dir, "api_requests", "prediction_snapshots", "model_versions")
+    names = ("api_requests", "prediction_snapshots", "model_versions")
+    requests, snapshots, versions = read_tables(spark, data_dir, *names)
     live = route_lookups(requests, RunTimeline.of(snapshots)).where("outcome = 'live'")
     return score_lookups(live, extract_folder(spark, data_dir), load_champion(versions).model)
 
@@ -101,7 +102,7 @@ def fresh_predictions(
     max_age_minutes: int = MAX_AGE_MINUTES,
     force_rescore: bool = False,
 ) -> DataFrame:
-    """Everyone's prediction at each of `times`: from the newest run while it is fresh, by rescoring once it is stale."""
+    """Everyone's prediction at each of `times`: from the newest run while it is fresh, else by rescoring."""
     snapshots, versions = read_tables(spark, data_dir, "prediction_snapshots", "model_versions")
     timeline = RunTimeline.of(snapshots, max_age_minutes)
 
@@ -118,7 +119,8 @@ def prediction_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     log = PredictionLog(spark, scratch_folder(spark, "prediction-log"))
     log.land(history)
     last_old_id = log.last_log_id()
-    log.append(cached_servings(requests, snapshots, RunTimeline.of(snapshots), champion_version(versions)["model_version"]))
+    serving = champion_version(versions)["model_version"]
+    log.append(cached_servings(requests, snapshots, RunTimeline.of(snapshots), serving))
     return (
         log.read()
         .groupBy("log_date", "endpoint", "model_version")

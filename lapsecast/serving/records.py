@@ -17,7 +17,13 @@ from lapsecast.operators.small import local_frame
 from lapsecast.sources.schemas import TABLE_SCHEMAS
 from lapsecast.storage.snapshots import SnapshotFolder
 
-FACTOR_FIELDS = {"feature": "string", "value": "double", "threshold": "double", "severity": "double", "message": "string"}
+FACTOR_FIELDS = {
+    "feature": "string",
+    "value": "double",
+    "threshold": "double",
+    "severity": "double",
+    "message": "string",
+}
 
 # A dict stands for an array of objects with those fields.
 RECORD_FIELDS = {
@@ -95,7 +101,7 @@ def usable_records(snapshots: DataFrame, *fields: str, factor_fields: Iterable[s
 
 
 def validate_records(snapshots: DataFrame) -> DataFrame:
-    """Every row with its `problem`: 'unreadable', 'bad_field' or null. Sound rows get their fields, the others keep their text."""
+    """Every row with its `problem`: 'unreadable', 'bad_field' or null. Sound rows get fields, the others keep text."""
     any_factor_field_null = " OR ".join(f"factor.{name} IS NULL" for name in FACTOR_FIELDS)
     any_field_null = " OR ".join(f"{name} IS NULL" for name in RECORD_FIELDS)
     problem = f"""CASE WHEN NOT readable THEN 'unreadable'

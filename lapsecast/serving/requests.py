@@ -21,7 +21,7 @@ MAX_PAGE_SIZE = 500
 
 
 def _routed(requests: DataFrame, timeline: RunTimeline, endpoints: Sequence[str], invalid: Column) -> DataFrame:
-    """The requests to `endpoints` with their `outcome`: 'invalid', 'live' or 'cache'. Only the last keep a run_stamp."""
+    """The requests to `endpoints` with an `outcome`: 'invalid', 'live' or 'cache'. Only the last keep a run_stamp."""
     outcome = F.when(invalid, "invalid").when(F.col("reason") != "cache", "live").otherwise("cache")
     routed = timeline.route(requests.where(F.col("endpoint").isin(*endpoints))).withColumn("outcome", outcome)
     return routed.withColumn("run_stamp", F.expr("IF(outcome = 'cache', run_stamp, NULL)"))
@@ -45,7 +45,8 @@ def _longest_pages(records: DataFrame) -> DataFrame:
     fields = [column for column in records.columns if column != "run_stamp"]
     listed = records.withColumn("level", F.expr("explode(array_distinct(array('', risk_level)))"))
     top = top_per_group(listed, ["run_stamp", "level"], riskiest_first(), MAX_PAGE_SIZE, "user_id", "place")
-    return top.groupBy("run_stamp", "level").agg(F.sort_array(F.collect_list(F.struct("place", *fields))).alias("entries"))
+    entries = F.sort_array(F.collect_list(F.struct("place", *fields)))
+    return top.groupBy("run_stamp", "level").agg(entries.alias("entries"))
 
 
 def answer_pages(requests: DataFrame, records: DataFrame, timeline: RunTimeline) -> DataFrame:

@@ -59,7 +59,8 @@ WITH records AS ({PARSED_RECORDS}), mentions AS (
           FROM records WHERE usable AND risk_level IN ('high', 'medium'))
 ), common AS (
     SELECT run_stamp, list(feature ORDER BY n DESC, met)[:10] AS features, list(n ORDER BY n DESC, met)[:10] AS counts
-    FROM (SELECT run_stamp, feature, count(*) AS n, min(met) AS met FROM mentions WHERE feature IS NOT NULL GROUP BY ALL)
+    FROM (SELECT run_stamp, feature, count(*) AS n, min(met) AS met
+          FROM mentions WHERE feature IS NOT NULL GROUP BY ALL)
     GROUP BY run_stamp
 )
 SELECT run_stamp, run_stamp = (SELECT max(run_stamp) FROM records) AS is_latest,

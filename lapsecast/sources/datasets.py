@@ -26,7 +26,9 @@ class ActivitySource(NamedTuple):
 
 ACTIVITY = {
     "streaks": ActivitySource("study_streaks", "activity_date"),
-    "quizzes": ActivitySource("quiz_attempts", "completed_at", lambda rows: rows.withColumnRenamed("quiz_mode", "mode")),
+    "quizzes": ActivitySource(
+        "quiz_attempts", "completed_at", lambda rows: rows.withColumnRenamed("quiz_mode", "mode")
+    ),
     "words": ActivitySource("word_progress", "last_seen"),
     "writing": ActivitySource("writing_submissions", "submitted_at", lambda rows: rows.drop("original_text")),
     "audio": ActivitySource("audio_progress", "listened_at", lambda rows: rows.where("listened")),

@@ -80,7 +80,8 @@ def point_in_time_activity(spark: SparkSession, data_dir: str, cutoff: datetime
     """What a model may see of each student's activity at the cut-off, and what is held back."""
     warehouse = Warehouse.in_folder(spark, data_dir)
     users, *_ = warehouse.open_all(["dim_users", *[source.table for source in ACTIVITY.values()]])
-    return visibility_at(student_accounts(users), {name: activity_dataset(warehouse, name) for name in ACTIVITY}, cutoff)
+    activity = {name: activity_dataset(warehouse, name) for name in ACTIVITY}
+    return visibility_at(student_accounts(users), activity, cutoff)
 
 
 def normalize_request_times(spark: SparkSession, data_dir: str) -> DataFrame:

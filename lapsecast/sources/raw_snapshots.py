@@ -40,7 +40,8 @@ def read_raw(spark: SparkSession, snapshot: Snapshot) -> RawData:
         name: spark.read.schema(stored["schema"]).parquet(f"{snapshot.path}/{name}.parquet")
         for name, stored in snapshot.manifest["datasets"].items()
     }
-    return RawData(content=ContentTotals(**snapshot.files.read_json(f"{snapshot.path}/content_counts.json")), **datasets)
+    content = ContentTotals(**snapshot.files.read_json(f"{snapshot.path}/content_counts.json"))
+    return RawData(content=content, **datasets)
 
 
 def describe_raw(raw: RawData) -> DataFrame:

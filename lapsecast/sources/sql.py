@@ -97,7 +97,8 @@ SOURCE_FAULT_COUNTS = "\nUNION ALL\n".join(
         for rule, condition in (faults | {"unknown_user": _UNKNOWN_USER}).items()
     ]
     + [
-        f"""SELECT '{table}', 'repeated_row', count(*), count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}))
+        f"""SELECT '{table}', 'repeated_row', count(*),
+                   count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}))
             FROM {table}"""
         for table in _FAULTS
     ]

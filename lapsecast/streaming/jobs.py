@@ -22,8 +22,12 @@ def read_stream(spark: SparkSession, table: str, folder: str, **limit: str | int
 
 
 class StreamJob(ABC):
-    """A job that keeps a result under `root` current, and resumes from the checkpoint there after any stop."""
+    """A job that keeps a result under `root` current, and resumes from the checkpoint there after any stop.
 
+    It takes one stream for each of the tables in `sources`, in that order.
+    """
+
+    sources: tuple[str, ...]
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, root: str):
@@ -42,6 +46,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
+    def streams_in(self, inbox: str) -> list[DataFrame]:
+        """The job's sources as the Parquet files that arrive in `<inbox>/<table>`."""
+        return [read_stream(self.spark, table, f"{inbox}/{table}") for table in self.sources]
+
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         """The job, ready for a trigger and `start()`."""
         return (

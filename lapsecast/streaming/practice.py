@@ -14,6 +14,7 @@ from lapsecast.streaming.jobs import AggregateJob, StreamJob
 class QuizWindows(AggregateJob):
     """Each user's quiz effort and mean score in two-week windows that start every Monday; an attempt counts once."""
 
+    sources = ("quiz_attempts",)
     schema = "user_id bigint, window_start timestamp_ntz, n_quizzes bigint, n_scored bigint, avg_score_fraction double"
     keys = ["user_id", "window_start"]
 
@@ -41,7 +42,9 @@ class WordMastery(StreamJob):
     stored table, and the totals of the users whom a batch touched are taken again from that.
     """
 
-    schema = "user_id bigint, n_words bigint, n_mastered bigint, n_learning bigint, mastery_rate double, accuracy double"
+    sources = ("word_progress",)
+    schema = """user_id bigint, n_words bigint, n_mastered bigint, n_learning bigint,
+                mastery_rate double, accuracy double"""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)

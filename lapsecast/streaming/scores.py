@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,8 +13,9 @@ from lapsecast.operators.reshape import union_all
 from lapsecast.operators.small import local_frame
 from lapsecast.scoring.bands import with_risk
 from lapsecast.scoring.predictions import HEADLINE_FEATURES
-from lapsecast.sources.datasets import ACTIVITY, ContentTotals, RawData, cohort
+from lapsecast.sources.datasets import ACTIVITY, RawData, cohort, content_totals, roster
 from lapsecast.sources.schemas import TABLE_SCHEMAS
+from lapsecast.sources.warehouse import Warehouse
 from lapsecast.storage.tables import AppendTable, KeyedTable
 from lapsecast.streaming.jobs import StreamJob
 
@@ -28,36 +29,34 @@ def _as_one_table(tables: list[DataFrame]) -> DataFrame:
 
 
 class LiveScores(StreamJob):
-    """Rescores, after each batch, the students that it touched. Takes the five activity streams in the order of `ACTIVITY`.
+    """Rescores, after each batch of the five activity streams, the students that it touched.
 
     A late quiz shifts the positions of all later ones, so a student's features are rebuilt from their stored rows,
     by the same code as in batch jobs.
     """
 
+    sources = tuple(source.table for source in ACTIVITY.values())
     columns = ("user_id", "dropout_probability", "risk_level", *HEADLINE_FEATURES)
     schema = f"""user_id bigint, dropout_probability double, risk_level string,
                  {", ".join(f"{name} bigint" for name in HEADLINE_FEATURES)}, basis string"""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        students: DataFrame,
-        content: ContentTotals,
-        serving: ServingModel,
-        cutoff: datetime,
-    ):
+    def __init__(self, warehouse: Warehouse, root: str, serving: ServingModel, cutoff: datetime):
+        """Accounts, subscriptions and content come from `warehouse`, as they are when the job starts."""
+        spark = warehouse.spark
         super().__init__(spark, root)
-        self.students, self.content, self.model, self.cutoff = students, content, serving.model, cutoff
+        users, subscriptions, content = warehouse.open_all(["dim_users", "subscriptions", "course_content"])
+        self.students = roster(users, subscriptions)
+        self.content = content_totals(content)
+        self.model = serving.model
+        self.cutoff = cutoff
         self.basis = f"{serving.model_version} at {cutoff}"
-        empty = [local_frame(spark, [], TABLE_SCHEMAS[source.table]) for source in ACTIVITY.values()]
+        empty = [local_frame(spark, [], TABLE_SCHEMAS[table]) for table in self.sources]
         self.history = AppendTable(spark, f"{self.root}/history", _as_one_table(empty).schema.toNullable(), "dataset")
         self.scores = KeyedTable(spark, f"{self.root}/result", self.schema, ["user_id"])
 
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         """First scores the students who have no score from this model at this cut-off: at the first start, everyone."""
-        current = self.scores.read().where(F.col("basis") == self.basis)
-        unscored = cohort(self.students, self.cutoff).join(current, "user_id", "left_anti")
+        unscored = cohort(self.students, self.cutoff).join(self.result(), "user_id", "left_anti")
         if not unscored.isEmpty():
             self._rescore(unscored, None)
         return super().writer(*streams)
@@ -70,7 +69,7 @@ class LiveScores(StreamJob):
         self._rescore(touched_users(self._raw(self.history.read([landed])).activity, self.cutoff), batch_id)
 
     def result(self) -> DataFrame:
-        return self.scores.read().select(*self.columns)
+        return self.scores.read().where(F.col("basis") == self.basis).select(*self.columns)
 
     def _raw(self, rows: DataFrame) -> RawData:
         activity = {name: rows.where(F.col("dataset") == name) for name in ACTIVITY}

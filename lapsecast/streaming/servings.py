@@ -21,6 +21,8 @@ from lapsecast.streaming.jobs import StreamJob
 class LogLanding(StreamJob):
     """Lands served predictions, unchanged and exactly once, in a prediction log stored by date."""
 
+    sources = ("prediction_log",)
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.log = PredictionLog(spark, f"{self.root}/log")
@@ -38,6 +40,7 @@ class LookupAnswering(StreamJob):
     `snapshots` is asked anew for every batch, so that runs published in the meantime are seen.
     """
 
+    sources = ("api_requests",)
     schema = """request_id bigint, logged_at timestamp_ntz, user_id bigint, run_stamp string,
                 dropout_probability double, risk_level string"""
 
@@ -67,6 +70,7 @@ class OutcomeSettling(StreamJob):
     days. The table keeps each prediction's earliest match, so a late day corrects an earlier outcome.
     """
 
+    sources = ("prediction_log", "study_streaks")
     arrivals_schema = "log_id bigint, user_id bigint, logged_at timestamp_ntz, activity_date date, kind string"
     schema = "log_id bigint, user_id bigint, logged_at timestamp_ntz, first_active_date date, outcome string"
     earliest_match = "-unix_date(first_active_date)"

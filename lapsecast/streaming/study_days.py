@@ -1,5 +1,6 @@
 """Jobs on the stream of study days. A user's state is their calendar, so a late day simply takes its place in it."""
 
+from abc import abstractmethod
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ ON_TIME_HOURS = 48
 class DailyActiveUsers(AggregateJob):
     """Distinct users per day, and how many of them were reported late."""
 
+    sources = ("study_streaks",)
     schema = "activity_date date, n_users bigint, n_on_time bigint, n_late bigint"
     keys = ["activity_date"]
 
@@ -26,9 +28,10 @@ class DailyActiveUsers(AggregateJob):
         # A row states that a user was active and perhaps also that they were on time. Counting each statement
         # once needs no retraction when the punctual row is the second to arrive.
         on_time = F.col("loaded_at") <= midnight(F.col("activity_date")) + F.expr(f"INTERVAL {ON_TIME_HOURS} HOURS")
+        statements = F.array_distinct(F.array(F.lit(False), on_time))
         return (
             streaks.where(F.col("activity_date").isNotNull())
-            .select("activity_date", "user_id", F.explode(F.array_distinct(F.array(F.lit(False), on_time))).alias("on_time"))
+            .select("activity_date", "user_id", F.explode(statements).alias("on_time"))
             .dropDuplicates()
             .groupBy("activity_date")
             .agg(F.count_if(~F.col("on_time")).alias("n_users"), F.count_if("on_time").alias("n_on_time"))
@@ -36,53 +39,59 @@ class DailyActiveUsers(AggregateJob):
         )
 
 
-class ActivityFeatures(AggregateJob):
-    """The nine activity features at `cutoff` of every user who studied before it.
+class CalendarJob(AggregateJob):
+    """Stores, per user, their calendar and what follows from it at `cutoff`.
 
-    The calendar is stored beside them, so `as_of` gives the features at any other instant without a replay.
+    Silence sends no rows. So when the job is restarted with a later cut-off, the rows of users who haven't been
+    heard from are brought up to date from their stored calendars as they are read.
     """
 
-    features = FEATURE_GROUPS["activity"]
-    schema = ", ".join(["user_id bigint", "days array<int>", *[f"{name} {kind}" for name, kind in features.items()]])
+    sources = ("study_streaks",)
+    calendar_schema = "user_id bigint, days array<int>, cutoff timestamp_ntz"
     keys = ["user_id"]
 
     def __init__(self, spark: SparkSession, root: str, cutoff: datetime):
         super().__init__(spark, root)
         self.cutoff = cutoff
 
+    @abstractmethod
+    def derive(self, calendars: DataFrame) -> DataFrame:
+        """Add the job's own columns to (user_id, days, cutoff)."""
+
     def transform(self, streaks: DataFrame) -> DataFrame:
-        return with_activity_features(study_calendars(streaks).withColumn("cutoff", instant(self.cutoff)))
+        return self.derive(study_calendars(streaks).withColumn("cutoff", instant(self.cutoff)))
 
-    def result(self) -> DataFrame:
-        return self._of_active_users(self.table.read())
+    def current_rows(self) -> DataFrame:
+        """Every user's stored row, as of the job's cut-off."""
+        stored, cutoff = self.table.read(), instant(self.cutoff)
+        outdated = stored.where(F.col("cutoff") != cutoff).select("user_id", "days", cutoff.alias("cutoff"))
+        return stored.where(F.col("cutoff") == cutoff).unionByName(self.derive(outdated))
+
+
+class ActivityFeatures(CalendarJob):
+    """The nine activity features of every user who studied before the cut-off."""
+
+    features = FEATURE_GROUPS["activity"]
+    schema = ", ".join([CalendarJob.calendar_schema, *[f"{name} {kind}" for name, kind in features.items()]])
 
-    def as_of(self, cutoff: datetime) -> DataFrame:
-        """The features at another cut-off."""
-        calendars = self.table.read().select("user_id", "days", instant(cutoff).alias("cutoff"))
-        return self._of_active_users(with_activity_features(calendars))
+    def derive(self, calendars: DataFrame) -> DataFrame:
+        return with_activity_features(calendars)
 
-    def _of_active_users(self, rows: DataFrame) -> DataFrame:
-        return rows.where("total_active_days > 0").select("user_id", *self.features)
+    def result(self) -> DataFrame:
+        return self.current_rows().where("total_active_days > 0").select("user_id", *self.features)
 
 
-class SilenceAlerts(AggregateJob):
+class SilenceAlerts(CalendarJob):
     """An alert for every long silence. A user's alerts are replaced together, which closes and withdraws them too."""
 
-    schema = f"user_id bigint, days array<int>, silences array<{SILENCE_TYPE}>"
-    keys = ["user_id"]
+    schema = f"{CalendarJob.calendar_schema}, silences array<{SILENCE_TYPE}>"
 
-    def __init__(self, spark: SparkSession, root: str, now: datetime, window_days: int = LABEL_WINDOW_DAYS):
-        super().__init__(spark, root)
-        self.now = now
+    def __init__(self, spark: SparkSession, root: str, cutoff: datetime, window_days: int = LABEL_WINDOW_DAYS):
+        super().__init__(spark, root, cutoff)
         self.window_days = window_days
 
-    def transform(self, streaks: DataFrame) -> DataFrame:
-        return with_silences(study_calendars(streaks), self.now, self.window_days)
+    def derive(self, calendars: DataFrame) -> DataFrame:
+        return with_silences(calendars, self.cutoff, self.window_days)
 
     def result(self) -> DataFrame:
-        return self.table.read().select("user_id", F.inline("silences"))
-
-    def as_of(self, now: datetime) -> DataFrame:
-        """The alerts on another morning. Silence sends no rows, so this is how time passing raises new ones."""
-        calendars = self.table.read().select("user_id", "days")
-        return with_silences(calendars, now, self.window_days).select("user_id", F.inline("silences"))
+        return self.current_rows().select("user_id", F.inline("silences"))

@@ -10,11 +10,6 @@ def auc(scores, labels):
     return (np.sign(differences).mean() + 1) / 2
 
 
-def distribution_distance(first, second):
-    levels = np.union1d(first, second)[:, None]
-    return np.abs((np.asarray(first) <= levels).mean(axis=1) - (np.asarray(second) <= levels).mean(axis=1)).max()
-
-
 def penalised_logistic(design, labels, weights, penalties):
     """The exact minimiser of the weighted log loss plus half the penalised squares, and that objective."""
     coefficients = np.zeros(design.shape[1])

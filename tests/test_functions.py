@@ -61,7 +61,7 @@ def test_only_the_listed_iso_forms_are_parsed(spark):
         None, "", "junk", "2025-02-30", "2025-13-01", "2025-06-26T24:00:00", "2025-06-26T10:00:60", " 2025-06-26",
         "2025-06-26\n", "2025-06-26t10:00:00", "2025-06-26 10:00:00", "2025-06-26T10:00", "2025-06-26T10:00:00.5",
         "2025-06-26T10:00:00z", "2025-06-26T10:00:00+18:01", "2025-06-26T10:00:00+0200", "2025-06-26T10:00:00+ab:cd",
-        "2025-06-26Z", "٢٠٢٥-٠٦-٢٦",
+        "2025-06-26Z", "0000-01-01", "٢٠٢٥-٠٦-٢٦",
     ]
     parsed = evaluate(spark, "text string", [(text,) for text in [*accepted, *refused]], times.parse_iso_utc)
     assert parsed == [*accepted.values(), *[None] * len(refused)]

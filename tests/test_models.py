@@ -96,7 +96,8 @@ def test_training_leaves_its_reports_and_one_run_however_often_it_is_started(wor
     assert [row["label"] for row in reports["class_report"]] == ["active", "dropout", "macro_avg", "weighted_avg"]
     recorded = by_key(workspace.runs.read().where("purpose = 'training'"), "metric")["cv_f1_mean"]
     assert (recorded["run_id"], recorded["value"]) == (reports["metrics"]["run_id"], reports["metrics"]["cv_f1_mean"])
-    assert recorded["params"]["n_dropouts"] == str(matrix[LABEL].sum()) and set(asdict(FEW_TREES)) < set(recorded["params"])
+    assert recorded["params"]["n_dropouts"] == str(matrix[LABEL].sum())
+    assert set(asdict(FEW_TREES)) < set(recorded["params"])
 
 
 def test_training_refuses_open_windows_and_one_class(spark, workspace):

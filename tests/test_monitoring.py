@@ -73,7 +73,8 @@ def test_the_drift_check_needs_a_baseline(spark):
 
 def test_rankings_without_dropouts_or_without_rows(spark):
     none_left = spark.range(3).selectExpr("id AS log_id", "0.5D AS dropout_probability", "0 AS actual_dropout")
-    assert decile_lift(none_left).select("decile", "lift", "captured_share").collect() == [(n, None, None) for n in (1, 4, 7)]
+    deciles = decile_lift(none_left).select("decile", "lift", "captured_share")
+    assert deciles.collect() == [(decile, None, None) for decile in (1, 4, 7)]
     assert roc_points(none_left).collect() == [(0.5, 0, 3, None, 1.0, 0.0, None)]
     assert decile_lift(none_left.limit(0)).isEmpty() and roc_points(none_left.limit(0)).isEmpty()
 
@@ -97,7 +98,7 @@ def assert_is_the_exact_line(row, probabilities, labels):
 def test_calibration_lines_are_the_exact_minimisers(spark, medium_dir):
     lines = by_key(queries.calibration_by_version(spark, medium_dir), "model_version")
     for version, rows in sql_frame(sql.PREDICTION_OUTCOMES, medium_dir).groupby("model_version"):
-        assert_is_the_exact_line(lines[version], rows["dropout_probability"].to_numpy(), rows["actual_dropout"].to_numpy())
+        assert_is_the_exact_line(lines[version], rows["dropout_probability"].values, rows["actual_dropout"].values)
 
 
 def test_calibration_copes_with_certainty_and_one_class(spark):
@@ -135,8 +136,9 @@ def test_active_user_estimates_are_exact_for_small_crowds(spark, awkward_dir):
 
 
 def test_active_user_estimates_are_close_for_large_crowds_and_ignore_repeats(spark):
-    days = spark.range(400_000).selectExpr("id AS user_id", "date_add(DATE '2025-01-01', int(id % 10)) AS activity_date")
-    once, twice = (trailing_user_estimates(rows).drop("n_rows").collect() for rows in (days, days.union(days).repartition(3)))
+    days = spark.range(400_000).selectExpr("id AS user_id", "DATE '2025-01-01' + int(id % 10) AS activity_date")
+    repeated = days.union(days).repartition(3)
+    once, twice = (trailing_user_estimates(rows).drop("n_rows").collect() for rows in (days, repeated))
     assert once == twice
     for day, row in enumerate(once, start=1):
         assert list(row[1:]) == pytest.approx([40_000 * min(day, window) for window in (1, 7, 30)], rel=0.03)

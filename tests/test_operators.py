@@ -6,7 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lapsecast.operators.classification import classification_metrics, confusion_counts, confusion_rows, per_class_report
+from lapsecast.operators.classification import (
+    classification_metrics,
+    confusion_counts,
+    confusion_rows,
+    per_class_report,
+)
 from lapsecast.operators.folds import with_stratified_folds
 from lapsecast.operators.ordering import latest_per_key, ranked, running_sums, top_per_group, value_block
 from lapsecast.operators.point_in_time import Measures, Series, totals_before_each, totals_before_probes
@@ -143,7 +148,8 @@ def test_point_in_time_totals_match_brute_force(spark, request, events, split, o
 
 def test_auc_is_exact_with_ties_and_null_with_one_class(spark):
     draw = random.Random(4)
-    mixed = [(draw.choice([0.5, round(draw.random(), 2), 0.3 + draw.random() / 1e4]), draw.randrange(2)) for _ in range(400)]
+    scores = [draw.choice([0.5, round(draw.random(), 2), 0.3 + draw.random() / 1e4]) for _ in range(400)]
+    mixed = [(score, draw.randrange(2)) for score in scores]
     groups = {"mixed": mixed, "small": [(0.1, 0), (0.5, 0), (0.5, 1), (0.9, 1)], "one_class": [(0.2, 0), (0.4, 0)]}
     rows = [{"name": name, "p": p, "y": y} for name, pairs in groups.items() for p, y in pairs]
     frame = local_frame(spark, rows, "name string, p double, y int")

@@ -30,9 +30,11 @@ def plan_of(frame):
 
 
 @pytest.mark.parametrize("query", ROW_SIZED, ids=lambda query: query.__name__)
-def test_no_step_needs_one_task_all_pairs_python_or_a_broadcast(spark, small_dir, query):
+def test_no_step_needs_one_task_all_pairs_python_or_a_growing_broadcast(spark, small_dir, query):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert not re.findall("SinglePartition|CartesianProduct|Broadcast|Python|InPandas", plan_of(query(spark, small_dir)))
+        plan = plan_of(query(spark, small_dir))
+    assert not re.findall("SinglePartition|CartesianProduct|NestedLoop|Python|InPandas", plan)
+    assert all("LocalTableScan" in child for child in re.findall(r"BroadcastExchange.*\n(.*)", plan))
 
 
 def test_the_matrix_reads_and_shuffles_each_table_once_with_the_cutoff_pushed_down(spark, small_dir):

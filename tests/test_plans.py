@@ -80,7 +80,7 @@ def test_the_daily_job_rates_the_long_silent_above_the_active(spark, small_dir):
 
 def test_stages_run_only_when_their_output_is_missing_or_their_parameters_changed(spark, small_dir):
     rows = records(staged_rebuild(spark, small_dir, params=StageParams(model=FEW_TREES)))
-    executed = [[row["stage"] for row in rows if row["run_no"] == run_no and row["executed"]] for run_no in (1, 2, 3, 4)]
+    executed = [[row["stage"] for row in rows if row["run_no"] == run and row["executed"]] for run in (1, 2, 3, 4)]
     assert executed == [["extract", "features"], ["extract", "train"], ["extract"], ["extract", "features"]]
     first, second = (row["cv_f1_mean"] for row in rows if row["stage"] == "train")
     assert len(rows) == 10 and first == second > 0
@@ -104,10 +104,16 @@ def test_the_features_stage_follows_content_and_ignores_half_written_output(spar
     assert features_stage(workspace, longer, NOW).executed
 
 
-def test_the_command_line_chains_features_drift_and_publication(spark, medium_dir, tmp_path, capsys):
+@pytest.fixture
+def run(spark, medium_dir, tmp_path):
     def run(*command):
-        return main([*command, "--tables", medium_dir, "--workspace", str(tmp_path), "--now", "2025-06-30T02:00+02:00"], spark)
+        places = ["--tables", medium_dir, "--workspace", str(tmp_path)]
+        return main([*command, *places, "--now", "2025-06-30T02:00+02:00"], spark)
 
+    return run
+
+
+def test_the_command_line_chains_features_drift_and_publication(spark, run, tmp_path, capsys):
     assert run("features") == 0
     assert run("drift", "--fail-on-drift") == 1
     assert run("drift", "--fail-on-drift", "--threshold", "0", "--no-record") == 0
@@ -115,4 +121,9 @@ def test_the_command_line_chains_features_drift_and_publication(spark, medium_di
     assert "account_age_days" in capsys.readouterr().out
     workspace = Workspace(spark, str(tmp_path))
     assert by_key(workspace.runs.read(), "metric")["n_drifted"]["params"]["baseline"] == "20250630_000000"
-    assert workspace.predictions.get().name == "20250630_000000"
+
+    riskiest = read_predictions(spark, workspace.predictions.get("20250630_000000")).first()["user_id"]
+    request = {"request_id": 1, "requested_at": NOW, "endpoint": "/predict/dropout-risk", "user_id": riskiest}
+    table(spark, "api_requests", [request]).write.parquet(f"{tmp_path}/inbox/api_requests")
+    assert run("stream", "student_lookups", "--inbox", f"{tmp_path}/inbox") == 0
+    assert "holds 1 rows" in capsys.readouterr().out

@@ -27,7 +27,8 @@ def students_with(spark, *changes):
 )
 def test_the_band_is_set_before_rounding(spark, probability, shown, level):
     model = StumpModel(math.log(probability / (1 - probability)), (), {})
-    assert with_risk(students_with(spark, {}), model).select("dropout_probability", "risk_level").first() == (shown, level)
+    scored = with_risk(students_with(spark, {}), model).first()
+    assert (scored["dropout_probability"], scored["risk_level"]) == (shown, level)
 
 
 def test_broken_stumps_add_nothing_and_a_value_at_the_split_is_above(spark):
@@ -81,7 +82,7 @@ def test_advice_follows_the_band_and_then_the_top_factor(spark):
 
 
 def test_every_text_is_its_own():
-    texts = [*GENERAL_ADVICE.values(), *[rule.message for rule in RULES], *[rule.advice for rule in RULES if rule.advice]]
+    texts = [*GENERAL_ADVICE.values(), *[text for rule in RULES for text in (rule.message, rule.advice) if text]]
     assert len(set(texts)) == len(texts) == 3 + 13 + 10
 
 

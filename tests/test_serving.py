@@ -37,7 +37,8 @@ def published(spark, *runs):
 
 
 def requests(spark, endpoint, *arguments):
-    rows = [{"request_id": n, "endpoint": endpoint, "requested_at": WRITTEN} | given for n, given in enumerate(arguments)]
+    usual = {"endpoint": endpoint, "requested_at": WRITTEN}
+    rows = [usual | {"request_id": number} | given for number, given in enumerate(arguments)]
     return table(spark, "api_requests", rows)
 
 
@@ -82,7 +83,8 @@ def test_a_repeated_key_inside_a_factor_does_not_fail_the_job(spark):
 def test_broken_records_are_stored_apart_with_their_text(spark, tmp_path):
     folder = SnapshotFolder(spark, str(tmp_path), "check")
     store_validated(published(spark, [text(), "{"]), folder, "today")
-    sound, broken = (spark.read.parquet(f"{folder.get().path}/status={s}/run_stamp=r0") for s in ("sound", "quarantined"))
+    path = folder.get().path
+    sound, broken = (spark.read.parquet(f"{path}/status={status}/run_stamp=r0") for status in ("sound", "quarantined"))
     assert sound.select("total_quizzes", "record_json").collect() == [(2, None)]
     assert broken.select("problem", "record_json").collect() == [("unreadable", "{")]
 
@@ -139,9 +141,11 @@ def test_pages_are_filtered_ranked_cut_and_counted(spark):
 
 def test_equally_common_factors_go_by_first_appearance(spark):
     def with_factors(probability, *features, **changes):
-        return text(dropout_probability=probability, top_risk_factors=[{"feature": name} for name in features], **changes)
+        factors = [{"feature": name} for name in features]
+        return text(dropout_probability=probability, top_risk_factors=factors, **changes)
 
-    run = [with_factors(0.5, "a", "z"), with_factors(0.6, "y", None, "b", "z"), with_factors(0.1, "c", risk_level="low")]
+    low = with_factors(0.1, "c", risk_level="low")
+    run = [with_factors(0.5, "a", "z"), with_factors(0.6, "y", None, "b", "z"), low]
     first, second = records(run_summaries(published(spark, run, ["{"])).orderBy("run_stamp"))
     assert (first["top_factors"], first["top_factor_counts"]) == (["z", "y", "b", "a"], [2, 1, 1, 1])
     assert (first["total_students"], first["avg_dropout_probability"], first["is_latest"]) == (3, 0.4, False)
@@ -150,7 +154,8 @@ def test_equally_common_factors_go_by_first_appearance(spark):
 
 def test_the_dashboard_is_empty_before_the_first_run(spark):
     nothing = published(spark)
-    assert all(view.isEmpty() for view in (run_summaries(nothing), riskiest_per_band(nothing, 5), band_transitions(nothing)))
+    views = run_summaries(nothing), riskiest_per_band(nothing, 5), band_transitions(nothing)
+    assert all(view.isEmpty() for view in views)
 
 
 def test_a_rescore_can_be_forced(spark):

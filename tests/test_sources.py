@@ -106,7 +106,8 @@ def test_an_older_word_state_never_wins(spark, tmp_path):
 
 def test_the_watermark_is_stored_and_its_losses_are_counted(spark, tmp_path):
     listens = [(june(2), june(2, 1)), (june(1), june(4)), (june(2), june(4)), (None, june(4)), (june(4), june(5))]
-    audio = table(spark, "audio_progress", [{"user_id": 1, "listened_at": at, "loaded_at": load} for at, load in listens])
+    rows = [{"user_id": 1, "listened_at": listened_at, "loaded_at": loaded_at} for listened_at, loaded_at in listens]
+    audio = table(spark, "audio_progress", rows)
     for load_at in (june(1), june(3), june(3), june(5), june(6)):
         ListeningHistory(spark, str(tmp_path)).load(audio, load_at)
     target = ListeningHistory(spark, str(tmp_path))

@@ -5,13 +5,11 @@ from pyspark.errors import StreamingQueryException
 
 from lapsecast.models.registry import ServingModel
 from lapsecast.models.stumps import Stump, StumpModel
-from lapsecast.sources.datasets import ACTIVITY
-from lapsecast.streaming.jobs import read_stream
 from lapsecast.streaming.practice import QuizWindows, WordMastery
 from lapsecast.streaming.scores import LiveScores
 from lapsecast.streaming.servings import LogLanding, LookupAnswering, OutcomeSettling
 from lapsecast.streaming.study_days import ActivityFeatures, DailyActiveUsers, SilenceAlerts
-from tests.support import CUTOFF, raw_of, session_settings, student, study_days, table
+from tests.support import CUTOFF, session_settings, student, study_days, table, warehouse_of
 
 
 @pytest.fixture
@@ -26,7 +24,7 @@ def deliver(spark, tmp_path):
     def deliver(job, **tables):
         for name, rows in tables.items():
             table(spark, name, rows).coalesce(1).write.parquet(f"{tmp_path}/{name}", mode="append")
-        job.catch_up(*[read_stream(spark, name, f"{tmp_path}/{name}") for name in tables])
+        job.catch_up(*job.streams_in(str(tmp_path)))
         return job.result()
 
     with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
@@ -68,7 +66,8 @@ def test_a_late_day_mends_a_streak(spark, root, deliver):
     before = deliver(job, study_streaks=study_days(1, 1, 3, 4) + study_days(2, 0))
     assert rows_of(before, "user_id", "current_streak", "longest_streak") == [(1, 1, 2)]
     assert rows_of(deliver(job, study_streaks=study_days(1, 2, 3)), "current_streak", "total_active_days") == [(4, 4)]
-    assert rows_of(job.as_of(CUTOFF + timedelta(1)), "user_id", "current_streak") == [(1, 0), (2, 1)]
+    tomorrow = ActivityFeatures(spark, root, CUTOFF + timedelta(1))
+    assert rows_of(tomorrow.result(), "user_id", "current_streak") == [(1, 0), (2, 1)]
 
 
 def test_an_alert_is_raised_closed_and_withdrawn(spark, root, deliver):
@@ -78,7 +77,8 @@ def test_an_alert_is_raised_closed_and_withdrawn(spark, root, deliver):
     assert rows_of(deliver(job, study_streaks=opening), *alert) == [(date(2025, 6, 18), None, 11)]
     assert rows_of(deliver(job, study_streaks=study_days(1, 2)), *alert) == [(date(2025, 6, 18), date(2025, 6, 20), 9)]
     assert deliver(job, study_streaks=study_days(1, 5)).isEmpty()
-    assert rows_of(job.as_of(CUTOFF + timedelta(1)), "user_id", "silent_days") == [(2, 7)]
+    tomorrow = deliver(SilenceAlerts(spark, root, CUTOFF + timedelta(1)), study_streaks=study_days(3, 9))
+    assert rows_of(tomorrow, "user_id", "silent_days") == [(2, 7), (3, 9)]
 
 
 def test_an_attempt_counts_once_in_each_of_its_two_windows(spark, root, deliver):
@@ -99,7 +99,8 @@ def test_a_replaced_word_state_stops_counting(spark, root, deliver):
         return {"user_id": 1, "vocabulary_id": word, "status": status, "last_seen": CUTOFF - timedelta(age)}
 
     with pytest.raises(StreamingQueryException):
-        deliver(dying_after_its_write(WordMastery(spark, root)), word_progress=[state(1, "learning", 5), state(2, "new", 1)])
+        first = [state(1, "learning", 5), state(2, "new", 1)]
+        deliver(dying_after_its_write(WordMastery(spark, root)), word_progress=first)
     totals = deliver(WordMastery(spark, root), word_progress=[state(1, "mastered", 2), state(2, "learning", 9)])
     assert totals.collect() == [(1, 2, 1, 0, 0.5, 0.0)]
 
@@ -135,12 +136,12 @@ def test_lookups_see_a_run_that_is_published_while_the_job_is_up(spark, root, de
 
 
 def test_live_scores_cover_everyone_and_rewrite_only_the_touched(spark, root, deliver):
-    raw = raw_of(spark, dim_users=[student(1), student(2)])
+    warehouse = warehouse_of(spark, dim_users=[student(1), student(2)])
     serving = ServingModel("v1", StumpModel(0.0, (Stump("days_since_last_activity", 7.0, -2.0, 2.0),), {}))
-    quiet = {source.table: [] for source in ACTIVITY.values()}
+    quiet = dict.fromkeys(LiveScores.sources, [])
 
     def scores_at(cutoff, **arrivals):
-        job = LiveScores(spark, root, raw.students, raw.content, serving, cutoff)
+        job = LiveScores(warehouse, root, serving, cutoff)
         return rows_of(deliver(job, **quiet | arrivals), "user_id", "days_since_last_activity", "risk_level")
 
     assert scores_at(CUTOFF, study_streaks=study_days(1, 6) + study_days(9, 1)) == [(1, 6, "low"), (2, 999, "high")]
