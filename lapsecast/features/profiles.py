@@ -28,15 +28,13 @@ def feature_quantiles(matrix: DataFrame, by: str, fractions: Sequence[float], ac
 
     Quantiles come from mergeable sketches; each is a value that occurs, within n / `accuracy` of its rank.
     """
-    return (
-        long_form(matrix, [by], FEATURES, "feature")
-        .groupBy(by, "feature")
-        .agg(
-            F.count("*").alias("n_students"),
-            F.avg("value").alias("mean"),
-            F.percentile_approx("value", constant(list(fractions), "array<double>"), accuracy).alias("quantiles"),
-        )
+    points = f"array({', '.join(f'{fraction!r}D' for fraction in fractions)})"
+    sketches = ", ".join(
+        f"""struct('{name}' AS feature, count(*) AS n_students, avg({name}) AS mean,
+                   percentile_approx(double({name}), {points}, {accuracy:d}) AS quantiles)"""
+        for name in FEATURES
     )
+    return matrix.groupBy(by).agg(F.expr(f"array({sketches}) AS features")).select(by, F.inline("features"))
 
 
 def percentiles_by_label(matrix: DataFrame, percentiles: Sequence[int]) -> DataFrame:

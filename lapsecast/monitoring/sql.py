@@ -71,12 +71,12 @@ WITH classes AS (
            coalesce(2 * "precision" * recall / nullif("precision" + recall, 0), 0) AS f1, support
     FROM (SELECT unnest(['active', 'dropout']) AS label, unnest([tn, tp]) AS hits,
                  unnest([tn + fn, tp + fp]) AS named, unnest([tn + fp, tp + fn]) AS support
-          FROM ({_ALL_TOGETHER}))
+          FROM (SELECT coalesce(max(COLUMNS('^(tp|fp|fn|tn)$')), 0) AS '\\1' FROM ({_ALL_TOGETHER})))
 )
 FROM classes
 UNION ALL SELECT 'macro_avg', avg("precision"), avg(recall), avg(f1), sum(support)::BIGINT FROM classes
-UNION ALL SELECT 'weighted_avg', weighted_avg("precision", support), weighted_avg(recall, support),
-                 weighted_avg(f1, support), sum(support)::BIGINT FROM classes
+UNION ALL SELECT 'weighted_avg', sum(COLUMNS('precision|recall|f1') * support) / greatest(sum(support), 1),
+                 sum(support)::BIGINT FROM classes
 """
 
 ROC_POINTS = f"""
@@ -98,9 +98,11 @@ def _at_thresholds(percents_by_window: dict[int, list[int]]) -> str:
 
 
 THRESHOLD_SWEEP = f"""
-SELECT window_days, threshold_pct, tp, fp, fn, tn, {_RATIOS},
-       row_number() OVER (PARTITION BY window_days ORDER BY f1 DESC, threshold_pct) = 1 AS is_best
-FROM ({_at_thresholds(dict.fromkeys((3, 7, 14), list(range(5, 100, 5))))})
+SELECT *, row_number() OVER (PARTITION BY window_days ORDER BY f1 DESC, threshold_pct) = 1 AS is_best
+FROM (SELECT window_days, threshold_pct, coalesce(COLUMNS('^(tp|fp|fn|tn|accuracy|precision|recall|f1)$'), 0) AS '\\1'
+      FROM (SELECT unnest([3, 7, 14]) AS window_days, range::INT AS threshold_pct FROM range(5, 100, 5))
+      LEFT JOIN ({_at_thresholds(dict.fromkeys((3, 7, 14), list(range(5, 100, 5))))})
+      USING (window_days, threshold_pct))
 """
 
 ACCURACY_RUN_METRICS = f"""

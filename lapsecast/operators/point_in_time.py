@@ -7,7 +7,7 @@ join, and the rows of hot keys are put in order minute by minute, in separate ta
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,36 +91,58 @@ def _with_series_statistics(totals: DataFrame, measures: Measures) -> DataFrame:
     return totals.selectExpr("* EXCEPT (series_sum, series_moment)", *statistics)
 
 
-def _grouped_totals(
-    events: DataFrame, measures: Measures, latest: datetime, cutoff: Column, keys: Sequence[str]
-) -> DataFrame:
-    rows = _measured_rows(events.where(F.col(measures.time) < instant(latest)), measures)
-    if measures.series:
-        key, order = measures.key, ["at", "tie_break"]
-        is_hot = hot_key_filter(rows, [key])
-        if is_hot is None:
-            rows = _with_places(rows, key, order, None)
-        else:
-            hot = _with_places(_without_copies(rows.where(is_hot)), key, order, minute_number(F.col("at")))
-            rows = _with_places(rows.where(~is_hot), key, order, None).unionByName(hot)
-    aggregates = (
-        [f"sum({amount}) AS {name}" for name, amount in _amounts(measures).items()]
-        + [f"sum(IF(at >= cutoff - INTERVAL {n} DAYS, copies, 0)) AS {name}" for name, n in measures.recent.items()]
-        + [f"bigint(size(collect_set({name}))) AS {name}" for name in measures.distinct]
-    )
-    seen = rows.withColumn("cutoff", cutoff).where("at < cutoff")
-    return _with_series_statistics(seen.groupBy(*keys).agg(*map(F.expr, aggregates)), measures)
+def _rows_before(events: DataFrame, measures: Measures, cutoff: datetime) -> DataFrame:
+    """The measured rows before `cutoff`, with their places if there is a series."""
+    rows = _measured_rows(events.where(F.col(measures.time) < instant(cutoff)), measures)
+    if not measures.series:
+        return rows
+    key, order = measures.key, ["at", "tie_break"]
+    is_hot = hot_key_filter(rows, [key])
+    if is_hot is None:
+        return _with_places(rows, key, order, None)
+    hot = _with_places(_without_copies(rows.where(is_hot)), key, order, minute_number(F.col("at")))
+    return _with_places(rows.where(~is_hot), key, order, None).unionByName(hot)
+
+
+def _sums(measures: Measures) -> list[str]:
+    return [f"sum({amount}) AS {name}" for name, amount in _amounts(measures).items()]
+
+
+def _recent_counts(measures: Measures) -> list[str]:
+    return [f"sum(IF(at >= cutoff - INTERVAL {n} DAYS, copies, 0)) AS {name}" for name, n in measures.recent.items()]
 
 
 def totals_before(events: DataFrame, measures: Measures, cutoff: datetime) -> DataFrame:
     """One row per key that has rows before `cutoff`."""
-    return _grouped_totals(events, measures, cutoff, instant(cutoff), [measures.key])
+    rows = _rows_before(events, measures, cutoff).withColumn("cutoff", instant(cutoff))
+    distinct = [f"size(collect_set({name})) AS {name}" for name in measures.distinct]
+    totals = rows.groupBy(measures.key).agg(*map(F.expr, _sums(measures) + _recent_counts(measures) + distinct))
+    return _with_series_statistics(totals, measures)
 
 
 def totals_before_each(events: DataFrame, measures: Measures, cutoffs: Sequence[datetime]) -> DataFrame:
-    """One row per key and `cutoff` for a short list of cut-offs, from one scan and at most one sort."""
-    each = F.explode(instants(sorted(set(cutoffs))))
-    return _grouped_totals(events, measures, max(cutoffs), each, [measures.key, "cutoff"])
+    """One row per key and `cutoff` for a short list of cut-offs.
+
+    The cut-offs and the starts of their recent windows divide time into periods whose rows all count alike. Each
+    key's periods are summed first, and only those sums are repeated for the cut-offs that see them.
+    """
+    edges = {cutoff - timedelta(back) for cutoff in cutoffs for back in (0, *measures.recent.values())}
+    starts = [f"TIMESTAMP_NTZ '{edge}'" for edge in sorted(edges, reverse=True)]
+    cases = " ".join(f"WHEN at >= {start} THEN {start}" for start in starts)
+    period = F.expr(f"CASE {cases} ELSE {starts[-1]} - INTERVAL 1 DAY END")
+    sets = [f"collect_set({name}) AS {name}" for name in measures.distinct]
+    sums = [f"sum({name}) AS {name}" for name in _amounts(measures)]
+    distinct = [f"size(array_distinct(flatten(collect_list({name})))) AS {name}" for name in measures.distinct]
+    totals = (
+        _rows_before(events, measures, max(cutoffs))
+        .groupBy(measures.key, period.alias("at"))
+        .agg(F.sum("copies").alias("copies"), *map(F.expr, _sums(measures) + sets))
+        .withColumn("cutoff", F.explode(instants(sorted(set(cutoffs)))))
+        .where("at < cutoff")
+        .groupBy(measures.key, "cutoff")
+        .agg(*map(F.expr, sums + _recent_counts(measures) + distinct))
+    )
+    return _with_series_statistics(totals, measures)
 
 
 def _totals_at_marks(rows: DataFrame, marks: DataFrame, measures: Measures, block: Column | None) -> DataFrame:

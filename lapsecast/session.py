@@ -1,6 +1,5 @@
 """Starting Spark, finding the cluster's shared folder, and running independent jobs side by side."""
 
-import re
 import tempfile
 import threading
 import uuid
@@ -51,7 +50,7 @@ def shared_folder(spark: SparkSession) -> str:
         in_use = context.getCheckpointDir()
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
         if not folder:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not context.master.startswith("local"):
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
             folder = _private_folder().name
         if not in_use:

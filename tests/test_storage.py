@@ -22,7 +22,7 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     assert checkpointed(spark.range(3)).count() == 3 and named in spark.sparkContext.getCheckpointDir()
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://https://host"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
