@@ -4,7 +4,7 @@ Every dataset is reduced to one row per student and cut-off before it is joined,
 Feature groups that a caller doesn't select are pruned from the plan.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -48,21 +48,25 @@ def joined_to(spine: DataFrame, groups: Sequence[DataFrame], columns: Sequence[s
     return spine.selectExpr(*[filled.get(name, name) for name in columns])
 
 
-def _assemble(
-    raw: RawData,
+def assemble(
     spine: DataFrame,
     keys: Sequence[str],
     totals_of: Callable[[DataFrame, Measures], DataFrame],
-    window_days: int | None,
+    datasets: Mapping[str, DataFrame],
+    content: ContentTotals,
+    window_days: int | None = None,
 ) -> DataFrame:
-    """All features for `spine`, roster rows with a `cutoff` and a calendar `days`."""
+    """`keys` and all features for `spine`, roster rows with a `cutoff` and a calendar `days`.
+
+    `totals_of` evaluates a group's measures on its entry in `datasets`. With `window_days` the label is added.
+    """
 
     def from_spine() -> DataFrame:
         described = with_activity_features(with_account_features(spine))
         return described if window_days is None else with_dropout_label(described, window_days)
 
     def from_practice(group: PracticeGroup) -> DataFrame:
-        return practice_features(group, totals_of(raw.activity[group.dataset], group.measures), raw.content)
+        return practice_features(group, totals_of(datasets[group.dataset], group.measures), content)
 
     # Planning a group may search its dataset for hot keys, so the groups are planned at the same time.
     planners = [partial(from_practice, group) for group in PRACTICE_GROUPS.values()]
@@ -83,15 +87,15 @@ def feature_matrix(
     With `window_days` the label is added too. `keep` names roster columns to carry along.
     """
     spine = at_cutoff(_with_calendars(raw, cutoff, window_days), cutoff)
-    keys = ["user_id", *keep]
-    return _assemble(raw, spine, keys, lambda rows, measures: totals_before(rows, measures, cutoff), window_days)
+    totals_of = partial(totals_before, cutoff=cutoff)
+    return assemble(spine, ["user_id", *keep], totals_of, raw.activity, raw.content, window_days)
 
 
 def feature_matrices(raw: RawData, cutoffs: Sequence[datetime], window_days: int | None = None) -> DataFrame:
     """The matrices of several cut-offs, told apart by `cutoff`, from one pass over each dataset."""
     spine = at_cutoffs(_with_calendars(raw, max(cutoffs), window_days), cutoffs)
-    keys = ["cutoff", "user_id"]
-    return _assemble(raw, spine, keys, lambda rows, measures: totals_before_each(rows, measures, cutoffs), window_days)
+    totals_of = partial(totals_before_each, cutoffs=cutoffs)
+    return assemble(spine, ["cutoff", "user_id"], totals_of, raw.activity, raw.content, window_days)
 
 
 def features_as_of(raw: RawData, probes: DataFrame) -> DataFrame:
@@ -99,8 +103,8 @@ def features_as_of(raw: RawData, probes: DataFrame) -> DataFrame:
     raw = raw.for_users(probes)
     profiles = raw.students.join(study_calendars(raw.streaks), "user_id", "left")
     spine = lookup_join(probes, profiles, ["user_id"], "inner").where("account_created < cutoff")
-    keys = ["cutoff", "user_id"]
-    return _assemble(raw, spine, keys, lambda rows, measures: totals_before_probes(rows, measures, probes), None)
+    totals_of = partial(totals_before_probes, probes=probes)
+    return assemble(spine, ["cutoff", "user_id"], totals_of, raw.activity, raw.content)
 
 
 def labels(students: DataFrame, streaks: DataFrame, cutoffs: Sequence[datetime], window_days: int) -> DataFrame:

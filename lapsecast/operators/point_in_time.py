@@ -1,8 +1,9 @@
 """Per-key aggregates of timed rows as they stood strictly before a cut-off.
 
-One description, `Measures`, is evaluated either at cut-offs shared by all keys, as a grouped aggregate, or at
-each key's own cut-offs, as running totals. Neither pairs a key's rows with each other or with its cut-offs by a
-join, and the rows of hot keys are put in order minute by minute, in separate tasks.
+One description, `Measures`, is evaluated in three ways: at cut-offs shared by all keys, as a grouped aggregate; at
+each key's own cut-offs, as running totals; and batch by batch, as stored summaries. None pairs a key's rows with
+each other or with its cut-offs by a join, and the rows of hot keys are put in order minute by minute, in separate
+tasks.
 """
 
 from collections.abc import Mapping, Sequence
@@ -27,6 +28,7 @@ _SERIES_AMOUNTS = {
     "series_sum": "value * copies",
     "series_moment": "value * copies * (upto - (copies + 1) / 2)",
 }
+_PLACES = {"upto": _SERIES_AMOUNTS["series_count"]}
 
 
 @dataclass(frozen=True)
@@ -56,11 +58,11 @@ class Measures:
     series: Series | None = None
 
 
-def _measured_rows(events: DataFrame, measures: Measures) -> DataFrame:
+def _measured_rows(events: DataFrame, measures: Measures, *extra: str) -> DataFrame:
     inputs = {"at": measures.time, **measures.sums, **measures.distinct, "copies": "1L"}
     if measures.series:
         inputs |= {"value": f"double({measures.series.value})", "tie_break": measures.series.tie_break}
-    return events.selectExpr(measures.key, *[f"{source} AS `{name}`" for name, source in inputs.items()])
+    return events.selectExpr(measures.key, *extra, *[f"{source} AS `{name}`" for name, source in inputs.items()])
 
 
 def _without_copies(rows: DataFrame) -> DataFrame:
@@ -74,9 +76,15 @@ def _amounts(measures: Measures) -> dict[str, str]:
     return {name: f"{name} * copies" for name in measures.sums} | (_SERIES_AMOUNTS if measures.series else {})
 
 
-def _with_places(rows: DataFrame, key: str, order: Sequence[Column | str], block: Column | None) -> DataFrame:
-    """Add `upto`. Places count from the key's first value, so no cut-off moves them."""
-    return running_sums(rows, [key], order, {"upto": F.expr(_SERIES_AMOUNTS["series_count"])}, block)
+def _with_places(rows: DataFrame, key: str, counters: Mapping[str, str] = _PLACES) -> DataFrame:
+    """Add running `counters` in series order. Places count from the key's first value, so no cut-off moves them."""
+    order = ["at", "tie_break"]
+    amounts = {name: F.expr(amount) for name, amount in counters.items()}
+    is_hot = hot_key_filter(rows, [key])
+    if is_hot is None:
+        return running_sums(rows, [key], order, amounts, None)
+    hot = running_sums(_without_copies(rows.where(is_hot)), [key], order, amounts, minute_number(F.col("at")))
+    return running_sums(rows.where(~is_hot), [key], order, amounts, None).unionByName(hot)
 
 
 def _with_series_statistics(totals: DataFrame, measures: Measures) -> DataFrame:
@@ -94,22 +102,23 @@ def _with_series_statistics(totals: DataFrame, measures: Measures) -> DataFrame:
 def _rows_before(events: DataFrame, measures: Measures, cutoff: datetime) -> DataFrame:
     """The measured rows before `cutoff`, with their places if there is a series."""
     rows = _measured_rows(events.where(F.col(measures.time) < instant(cutoff)), measures)
-    if not measures.series:
-        return rows
-    key, order = measures.key, ["at", "tie_break"]
-    is_hot = hot_key_filter(rows, [key])
-    if is_hot is None:
-        return _with_places(rows, key, order, None)
-    hot = _with_places(_without_copies(rows.where(is_hot)), key, order, minute_number(F.col("at")))
-    return _with_places(rows.where(~is_hot), key, order, None).unionByName(hot)
+    return _with_places(rows, measures.key) if measures.series else rows
 
 
 def _sums(measures: Measures) -> list[str]:
     return [f"sum({amount}) AS {name}" for name, amount in _amounts(measures).items()]
 
 
+def _sets(measures: Measures) -> list[str]:
+    return [f"collect_set({name}) AS {name}" for name in measures.distinct]
+
+
+def _is_recent(days: int) -> str:
+    return f"at >= cutoff - INTERVAL {days:d} DAYS"
+
+
 def _recent_counts(measures: Measures) -> list[str]:
-    return [f"sum(IF(at >= cutoff - INTERVAL {n} DAYS, copies, 0)) AS {name}" for name, n in measures.recent.items()]
+    return [f"sum(IF({_is_recent(days)}, copies, 0)) AS {name}" for name, days in measures.recent.items()]
 
 
 def totals_before(events: DataFrame, measures: Measures, cutoff: datetime) -> DataFrame:
@@ -130,13 +139,12 @@ def totals_before_each(events: DataFrame, measures: Measures, cutoffs: Sequence[
     starts = [f"TIMESTAMP_NTZ '{edge}'" for edge in sorted(edges, reverse=True)]
     cases = " ".join(f"WHEN at >= {start} THEN {start}" for start in starts)
     period = F.expr(f"CASE {cases} ELSE {starts[-1]} - INTERVAL 1 DAY END")
-    sets = [f"collect_set({name}) AS {name}" for name in measures.distinct]
     sums = [f"sum({name}) AS {name}" for name in _amounts(measures)]
     distinct = [f"size(array_distinct(flatten(collect_list({name})))) AS {name}" for name in measures.distinct]
     totals = (
         _rows_before(events, measures, max(cutoffs))
         .groupBy(measures.key, period.alias("at"))
-        .agg(F.sum("copies").alias("copies"), *map(F.expr, _sums(measures) + sets))
+        .agg(F.sum("copies").alias("copies"), *map(F.expr, _sums(measures) + _sets(measures)))
         .withColumn("cutoff", F.explode(instants(sorted(set(cutoffs)))))
         .where("at < cutoff")
         .groupBy(measures.key, "cutoff")
@@ -156,7 +164,7 @@ def _totals_at_marks(rows: DataFrame, marks: DataFrame, measures: Measures, bloc
     order = ["at", F.asc_nulls_last("days_back")]
     if measures.series:
         order.append("tie_break")
-        timeline = _with_places(timeline, key, order, block)
+        timeline = running_sums(timeline, [key], order, {"upto": F.expr(_PLACES["upto"])}, block)
     if block is not None:
         timeline = checkpointed(timeline)
     amounts = _amounts(measures) | {name: name for name in measures.distinct} | {"n_rows": "copies"}
@@ -190,3 +198,43 @@ def totals_before_probes(events: DataFrame, measures: Measures, probes: DataFram
         for name, n in measures.recent.items()
     ]
     return _with_series_statistics(totals.groupBy(key, "cutoff").agg(*map(F.expr, at_cutoff + differences)), measures)
+
+
+def summary_changes(arrivals: DataFrame, earlier: DataFrame, measures: Measures, cutoff: datetime) -> DataFrame:
+    """Per key, what the rows in `arrivals` add to the summary of those that came before them.
+
+    A late value takes a place in the middle of its series and pushes the later ones back. So `earlier` must hold all
+    previous rows from some instant on that no arrival precedes; older ones are not needed.
+    """
+    timely = F.col(measures.time) < instant(cutoff)
+    rows = _measured_rows(arrivals.where(timely), measures, "true AS is_new")
+    amounts = {name: f"IF(is_new, {amount}, NULL)" for name, amount in _amounts(measures).items()}
+    amounts |= {name: f"IF(is_new AND {_is_recent(days)}, copies, 0)" for name, days in measures.recent.items()}
+    if measures.series:
+        count, moment = _SERIES_AMOUNTS["series_count"], _SERIES_AMOUNTS["series_moment"]
+        rows = rows.unionByName(_measured_rows(earlier.where(timely), measures, "false AS is_new"))
+        rows = _with_places(rows, measures.key, _PLACES | {"pushed_back": f"IF(is_new, {count}, 0)"})
+        amounts["series_moment"] = f"IF(is_new, {moment}, value * copies * pushed_back)"
+        amounts["series_overlap"] = f"IF(is_new, 0, {count})"
+    sums = [f"sum({amount}) AS {name}" for name, amount in amounts.items()]
+    return rows.withColumn("cutoff", instant(cutoff)).groupBy(measures.key).agg(*map(F.expr, sums + _sets(measures)))
+
+
+def merged_summaries(stored: DataFrame, changes: DataFrame, measures: Measures) -> DataFrame:
+    """The `stored` summaries after their `summary_changes`. A summary's size doesn't depend on its number of rows."""
+    merges = {name: f"sum({name})" for name in [*_amounts(measures), *measures.recent]}
+    merges |= {name: f"array_distinct(flatten(collect_list({name})))" for name in measures.distinct}
+    if measures.series:
+        # The changes counted places from the first row they were shown; the stored values before that come first.
+        unseen = "sum(IF(series_overlap IS NULL, series_count, -series_overlap))"
+        added = "sum(series_sum) FILTER (WHERE series_overlap IS NOT NULL)"
+        merges["series_moment"] += f" + coalesce({unseen} * {added}, 0)"
+    merged = [F.expr(f"{merge} AS {name}") for name, merge in merges.items()]
+    return union_all([stored, changes]).groupBy(measures.key).agg(*merged)
+
+
+def totals_of_summaries(summaries: DataFrame, measures: Measures) -> DataFrame:
+    """What `totals_before` gives for all the rows that went into `summaries`."""
+    sizes = [f"array_size({name}) AS {name}" for name in measures.distinct]
+    totals = summaries.selectExpr(measures.key, *_amounts(measures), *measures.recent, *sizes)
+    return _with_series_statistics(totals, measures)

@@ -90,9 +90,9 @@ class KeyedTable:
         self.precedence = list(precedence)
         self._log = AppendTable(spark, root, StructType([*schema.fields, StructField("upsert_no", LongType())]))
 
-    def has_batch(self, batch_id: str) -> bool:
-        """Whether an upsert with this id has finished."""
-        return self._log.batches.find(f"{'?' * 10}-{batch_id}") is not None
+    def batch_ids(self) -> list[str]:
+        """The ids of the finished upserts, in the order in which they were made."""
+        return [batch.name.partition("-")[2] for batch in self._log.batches.all()]
 
     def upsert(self, rows: DataFrame, batch_id: str | None = None) -> None:
         """Insert or update by key from `rows`, which hold each key once; a known `batch_id` is skipped."""

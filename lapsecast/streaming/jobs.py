@@ -76,7 +76,7 @@ class AggregateJob(StreamJob):
         self.table = KeyedTable(spark, f"{self.root}/result", self.schema, self.keys)
 
     def store(self, batch: DataFrame, batch_id: str) -> None:
-        if self.table.has_batch(batch_id):
+        if batch_id in self.table.batch_ids():
             # The rows are stored, but Spark commits its own state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:

@@ -1,38 +1,39 @@
 """Keeping every student's risk score current as activity arrives, in place of a full daily rerun."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lapsecast.features.matrix import feature_matrix
+from lapsecast.dates import run_stamp
 from lapsecast.features.store import touched_users
+from lapsecast.features.summaries import MEASURES, by_dataset, matrix_from_summaries, updated_summaries
+from lapsecast.functions.times import instant
 from lapsecast.models.registry import ServingModel
 from lapsecast.operators.reshape import union_all
+from lapsecast.operators.skew import lookup_join
 from lapsecast.operators.small import local_frame
 from lapsecast.scoring.bands import with_risk
 from lapsecast.scoring.predictions import HEADLINE_FEATURES
-from lapsecast.sources.datasets import ACTIVITY, RawData, cohort, content_totals, roster
+from lapsecast.session import materialized
+from lapsecast.sources.datasets import ACTIVITY, cohort, content_totals, roster
 from lapsecast.sources.schemas import TABLE_SCHEMAS
 from lapsecast.sources.warehouse import Warehouse
+from lapsecast.storage.snapshots import Snapshot
 from lapsecast.storage.tables import AppendTable, KeyedTable
 from lapsecast.streaming.jobs import StreamJob
 
-
-def _as_one_table(tables: list[DataFrame]) -> DataFrame:
-    """The five activity tables, in the order of `ACTIVITY`, shaped into datasets and stacked with their names."""
-    return union_all(
-        source.shape(rows).withColumn("dataset", F.lit(name))
-        for (name, source), rows in zip(ACTIVITY.items(), tables, strict=True)
-    )
+# The datasets with a score trend, in which a late row shifts the places of those that came before it.
+_ORDERED = {name: measures.time for name, measures in MEASURES.items() if measures.series}
 
 
 class LiveScores(StreamJob):
     """Rescores, after each batch of the five activity streams, the students that it touched.
 
-    A late quiz shifts the positions of all later ones, so a student's features are rebuilt from their stored rows,
-    by the same code as in batch jobs.
+    A batch is landed in a history and merged into its users' summaries, from which they are scored. The history is
+    read back only as far as the batch's earliest quiz or text, and whole only after a restart with a new cut-off.
     """
 
     sources = tuple(source.table for source in ACTIVITY.values())
@@ -45,36 +46,63 @@ class LiveScores(StreamJob):
         spark = warehouse.spark
         super().__init__(spark, root)
         users, subscriptions, content = warehouse.open_all(["dim_users", "subscriptions", "course_content"])
-        self.students = roster(users, subscriptions)
+        self.students = cohort(roster(users, subscriptions), cutoff)
         self.content = content_totals(content)
         self.model = serving.model
         self.cutoff = cutoff
         self.basis = f"{serving.model_version} at {cutoff}"
-        empty = [local_frame(spark, [], TABLE_SCHEMAS[table]) for table in self.sources]
-        self.history = AppendTable(spark, f"{self.root}/history", _as_one_table(empty).schema.toNullable(), "dataset")
+
+        no_rows = self.transform(*[local_frame(spark, [], TABLE_SCHEMAS[table]) for table in self.sources])
+        nothing = by_dataset(no_rows)
+        summary_schema = updated_summaries(no_rows.select("user_id", "dataset"), nothing, nothing, cutoff).schema
+        summary_root = f"{self.root}/summaries/{run_stamp(cutoff)}"
+        self.history = AppendTable(spark, f"{self.root}/history", no_rows.schema.toNullable(), "dataset")
+        self.summaries = KeyedTable(spark, summary_root, summary_schema.toNullable(), ["user_id", "dataset"])
         self.scores = KeyedTable(spark, f"{self.root}/result", self.schema, ["user_id"])
 
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         """First scores the students who have no score from this model at this cut-off: at the first start, everyone."""
-        unscored = cohort(self.students, self.cutoff).join(self.result(), "user_id", "left_anti")
+        self._take_in_landed_batches()
+        unscored = materialized(self.students.select("user_id").join(self.result(), "user_id", "left_anti"))
         if not unscored.isEmpty():
-            self._rescore(unscored, None)
+            self._score(unscored, self.summaries.read(only=unscored))
         return super().writer(*streams)
 
     def transform(self, *streams: DataFrame) -> DataFrame:
-        return _as_one_table(list(streams))
+        return union_all(
+            source.shape(rows).withColumn("dataset", F.lit(name))
+            for (name, source), rows in zip(ACTIVITY.items(), streams, strict=True)
+        )
 
     def store(self, batch: DataFrame, batch_id: str) -> None:
-        landed = self.history.append(batch, batch_id)
-        self._rescore(touched_users(self._raw(self.history.read([landed])).activity, self.cutoff), batch_id)
+        self.history.append(batch, batch_id, {name: F.min(time) for name, time in _ORDERED.items()})
+        self._take_in_landed_batches()
 
     def result(self) -> DataFrame:
         return self.scores.read().where(F.col("basis") == self.basis).select(*self.columns)
 
-    def _raw(self, rows: DataFrame) -> RawData:
-        activity = {name: rows.where(F.col("dataset") == name) for name in ACTIVITY}
-        return RawData(students=self.students, content=self.content, **activity)
-
-    def _rescore(self, users: DataFrame, batch_id: str | None) -> None:
-        matrix = feature_matrix(self._raw(self.history.read()).for_users(users), self.cutoff)
-        self.scores.upsert(with_risk(matrix, self.model).withColumn("basis", F.lit(self.basis)), batch_id)
+    def _take_in_landed_batches(self) -> None:
+        last_merged = max(self.summaries.batch_ids(), default="")
+        landed = self.history.batches.all()
+        pending = [batch for batch in landed if batch.name > last_merged]
+        if not pending:
+            return
+        arrivals = by_dataset(self.history.read(pending))
+        touched = materialized(touched_users(arrivals, self.cutoff).distinct())
+        earlier = by_dataset(self.history.read(landed[: -len(pending)]))
+        for name, time in _ORDERED.items():
+            overlapping = earlier[name].where(F.col(time) >= instant(self._earliest(pending, name)))
+            earlier[name] = lookup_join(overlapping, touched, ["user_id"], "left_semi")
+        summaries = materialized(updated_summaries(self.summaries.read(only=touched), arrivals, earlier, self.cutoff))
+        # The summaries go last: they mark the batches as done, and until then everything here can be repeated.
+        self._score(touched, summaries)
+        self.summaries.upsert(summaries, pending[-1].name)
+
+    def _earliest(self, batches: Sequence[Snapshot], dataset: str) -> datetime:
+        times = [batch.manifest[dataset] for batch in batches]
+        return min((datetime.fromisoformat(time) for time in times if time), default=self.cutoff)
+
+    def _score(self, users: DataFrame, summaries: DataFrame) -> None:
+        students = self.students.join(users, "user_id", "left_semi")
+        matrix = matrix_from_summaries(students, summaries, self.content, self.cutoff)
+        self.scores.upsert(with_risk(matrix, self.model).withColumn("basis", F.lit(self.basis)))

@@ -14,10 +14,19 @@ from lapsecast.operators.classification import (
 )
 from lapsecast.operators.folds import with_stratified_folds
 from lapsecast.operators.ordering import latest_per_key, ranked, running_sums, top_per_group, value_block
-from lapsecast.operators.point_in_time import Measures, Series, totals_before_each, totals_before_probes
+from lapsecast.operators.point_in_time import (
+    Measures,
+    Series,
+    merged_summaries,
+    summary_changes,
+    totals_before_each,
+    totals_before_probes,
+    totals_of_summaries,
+)
 from lapsecast.operators.skew import hot_key_filter, lookup_join
 from lapsecast.operators.small import collect_bounded, local_frame
 from lapsecast.operators.two_sample import compare_samples, with_fitting_test
+from lapsecast.session import checkpointed
 from tests import brute_force
 from tests.support import CUTOFF, assert_same_rows, by_key, records, session_settings
 
@@ -94,6 +103,7 @@ def test_a_bounded_collect_fails_rather_than_truncates(spark):
         collect_bounded(spark.range(3), 2, "rows")
 
 
+EVENT_SCHEMA = "id int, key int, time timestamp_ntz, y int, kind string"
 MEASURES = Measures("key", "time", {"total": "y"}, {"recent": 2}, {"kinds": "kind"}, Series("y", "id"))
 OUTPUTS = ("total", "recent", "kinds", "series_count", "series_mean", "series_slope")
 PROBE_TIMES = [CUTOFF + timedelta(hours=hours) for hours in (-1, 0, 6, 48, 54, 400)]
@@ -134,7 +144,7 @@ def brute_force_totals(events, key, cutoff):
 def test_point_in_time_totals_match_brute_force(spark, request, events, split, own_cutoffs):
     if split:
         request.getfixturevalue("as_if_large")
-    frame = local_frame(spark, events, "id int, key int, time timestamp_ntz, y int, kind string")
+    frame = local_frame(spark, events, EVENT_SCHEMA)
     pairs = [{"key": key, "cutoff": cutoff} for key in {-1, *[row["key"] for row in events]} for cutoff in PROBE_TIMES]
     if own_cutoffs:
         totals = totals_before_probes(frame, MEASURES, local_frame(spark, pairs, "key int, cutoff timestamp_ntz"))
@@ -146,6 +156,22 @@ def test_point_in_time_totals_match_brute_force(spark, request, events, split, o
         assert [row.get(name) or 0 for name in OUTPUTS] == pytest.approx(brute_force_totals(events, **pair), abs=1e-9)
 
 
+def test_summaries_of_late_batches_match_brute_force(spark, events, as_if_large):
+    draw, cutoff = random.Random(5), CUTOFF + timedelta(hours=80)
+    arriving = sorted(events, key=lambda row: (row["time"] or cutoff) + timedelta(hours=draw.uniform(0, 30)))
+    summaries = local_frame(spark, [], "key int")
+    for start in range(0, len(arriving), 75):
+        batch = arriving[start : start + 75]
+        since = min(row["time"] for row in batch if row["time"])
+        overlap = [row for row in arriving[:start] if row["time"] and row["time"] >= since]
+        new, earlier = (local_frame(spark, rows, EVENT_SCHEMA) for rows in (batch, overlap))
+        summaries = checkpointed(merged_summaries(summaries, summary_changes(new, earlier, MEASURES, cutoff), MEASURES))
+    totals = by_key(totals_of_summaries(summaries, MEASURES), "key")
+    for key in {row["key"] for row in events}:
+        actual = [totals.get(key, {}).get(name) or 0 for name in OUTPUTS]
+        assert actual == pytest.approx(brute_force_totals(events, key, cutoff), abs=1e-9)
+
+
 def test_auc_is_exact_with_ties_and_null_with_one_class(spark):
     draw = random.Random(4)
     scores = [draw.choice([0.5, round(draw.random(), 2), 0.3 + draw.random() / 1e4]) for _ in range(400)]

@@ -97,7 +97,7 @@ def test_upserts_survive_rewrites_retries_and_failures(spark, tmp_path, monkeypa
     with pytest.raises(Exception, match="lost"):
         table.upsert(failing_midway(spark), "failed")
     assert dict(table.read().collect()) == expected
-    assert table.has_batch("turn0") and not table.has_batch("failed")
+    assert table.batch_ids() == [f"turn{turn}" for turn in range(5)]
     assert len({path.split("/")[-3] for path in table.read().inputFiles()}) == 2
 
 
