@@ -26,6 +26,14 @@ def value_block(value: Column) -> Column:
     return steps(value) + steps(value - 1)
 
 
+def with_range_blocks(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Cut rows into ordered blocks of about equal size, whatever their distribution.
+
+    The cuts come from a sample, so the result is checkpointed: every reader must see the same ones.
+    """
+    return checkpointed(frame.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
+
+
 def running_sums(
     frame: DataFrame,
     keys: Sequence[str],

@@ -2,8 +2,7 @@
 
 One description, `Measures`, is evaluated in three ways: at cut-offs shared by all keys, as a grouped aggregate; at
 each key's own cut-offs, as running totals; and batch by batch, as stored summaries. None pairs a key's rows with
-each other or with its cut-offs by a join, and the rows of hot keys are put in order minute by minute, in separate
-tasks.
+each other or with its cut-offs by a join, and the rows of a hot key are put in order by many tasks.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsecast.functions.times import instant, instants, minute_number
-from lapsecast.operators.ordering import running_sums
+from lapsecast.operators.ordering import running_sums, with_range_blocks
 from lapsecast.operators.reshape import union_all
 from lapsecast.operators.skew import hot_key_filter
 from lapsecast.session import checkpointed
@@ -65,10 +64,18 @@ def _measured_rows(events: DataFrame, measures: Measures, *extra: str) -> DataFr
     return events.selectExpr(measures.key, *extra, *[f"{source} AS `{name}`" for name, source in inputs.items()])
 
 
-def _without_copies(rows: DataFrame) -> DataFrame:
-    """Merge equal rows, which no split by time can part, into one that counts its `copies`."""
-    identity = [column for column in rows.columns if column != "copies"]
-    return rows.groupBy(*identity).agg(F.sum("copies").alias("copies"))
+def _in_blocks(hot: DataFrame, key: str, order: Sequence[Column | str]) -> tuple[DataFrame, Column]:
+    """The rows of hot keys, and an expression that cuts them along `order` into blocks that one task can sort.
+
+    Minutes usually do. If a single minute is hot too, exact copies, which nothing can part, are merged into one row
+    that counts them, and the rest is cut by range.
+    """
+    minute = minute_number(F.col("at"))
+    if hot_key_filter(hot.withColumn("minute", minute), [key, "minute"]) is None:
+        return hot, minute
+    identity = [column for column in hot.columns if column != "copies"]
+    merged = hot.groupBy(*identity).agg(F.sum("copies").alias("copies"))
+    return with_range_blocks(merged, [key, *order], "range_block"), F.col("range_block")
 
 
 def _amounts(measures: Measures) -> dict[str, str]:
@@ -83,8 +90,8 @@ def _with_places(rows: DataFrame, key: str, counters: Mapping[str, str] = _PLACE
     is_hot = hot_key_filter(rows, [key])
     if is_hot is None:
         return running_sums(rows, [key], order, amounts, None)
-    hot = running_sums(_without_copies(rows.where(is_hot)), [key], order, amounts, minute_number(F.col("at")))
-    return running_sums(rows.where(~is_hot), [key], order, amounts, None).unionByName(hot)
+    parts = [(rows.where(~is_hot), None), _in_blocks(rows.where(is_hot), key, order)]
+    return union_all(running_sums(part, [key], order, amounts, block) for part, block in parts)
 
 
 def _with_series_statistics(totals: DataFrame, measures: Measures) -> DataFrame:
@@ -153,21 +160,22 @@ def totals_before_each(events: DataFrame, measures: Measures, cutoffs: Sequence[
     return _with_series_statistics(totals, measures)
 
 
-def _totals_at_marks(rows: DataFrame, marks: DataFrame, measures: Measures, block: Column | None) -> DataFrame:
+def _totals_at_marks(rows: DataFrame, marks: DataFrame, measures: Measures, hot: bool) -> DataFrame:
     """Sort the `marks` in among the rows, ahead of rows at the same time, and give each the running totals there."""
     key = measures.key
     firsts = [
-        rows.where(F.col(name).isNotNull()).groupBy(key, name).agg(F.min("at").alias("at")).withColumn(name, F.lit(1))
+        rows.where(F.col(name).isNotNull())
+        .groupBy(key, name)
+        .agg(F.min("at").alias("at"))
+        .selectExpr(key, "at", f"1 AS {name}", "1L AS copies")
         for name in measures.distinct
     ]
-    timeline = union_all([marks, rows.drop(*measures.distinct), *firsts])
-    order = ["at", F.asc_nulls_last("days_back")]
+    timeline = union_all([marks, rows.drop(*measures.distinct).withColumn("n_rows", F.lit(1)), *firsts])
+    order = ["at", F.asc_nulls_last("days_back"), *(["tie_break"] if measures.series else [])]
+    timeline, block = _in_blocks(checkpointed(timeline), key, order) if hot else (timeline, None)
     if measures.series:
-        order.append("tie_break")
         timeline = running_sums(timeline, [key], order, {"upto": F.expr(_PLACES["upto"])}, block)
-    if block is not None:
-        timeline = checkpointed(timeline)
-    amounts = _amounts(measures) | {name: name for name in measures.distinct} | {"n_rows": "copies"}
+    amounts = _amounts(measures) | {name: f"{name} * copies" for name in [*measures.distinct, "n_rows"]}
     totals = running_sums(timeline, [key], order, {name: F.expr(amount) for name, amount in amounts.items()}, block)
     return totals.where("days_back IS NOT NULL").selectExpr(key, "cutoff", "days_back", *amounts)
 
@@ -185,12 +193,8 @@ def totals_before_probes(events: DataFrame, measures: Measures, probes: DataFram
         "*", "cutoff - days_back * INTERVAL 1 DAY AS at"
     )
     is_hot = hot_key_filter(rows.select(key).union(marks.select(key)), [key])
-    if is_hot is None:
-        totals = _totals_at_marks(rows, marks, measures, None)
-    else:
-        minutes = minute_number(F.col("at"))
-        hot = _totals_at_marks(_without_copies(rows.where(is_hot)), marks.where(is_hot), measures, minutes)
-        totals = _totals_at_marks(rows.where(~is_hot), marks.where(~is_hot), measures, None).unionByName(hot)
+    parts = [(F.lit(True), False)] if is_hot is None else [(~is_hot, False), (is_hot, True)]
+    totals = union_all(_totals_at_marks(rows.where(part), marks.where(part), measures, hot) for part, hot in parts)
     cumulative = [*_amounts(measures), *measures.distinct]
     at_cutoff = [f"max(IF(days_back = 0, {name}, NULL)) AS {name}" for name in cumulative]
     differences = [

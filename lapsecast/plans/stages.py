@@ -50,7 +50,7 @@ def _outputs(workspace: Workspace) -> SnapshotFolder:
 
 def extract_stage(warehouse: Warehouse, workspace: Workspace) -> StageResult:
     """Always runs, since only reading the warehouse tells whether it changed."""
-    return StageResult(write_raw(extract(warehouse), _outputs(workspace), "extract"), executed=True)
+    return StageResult(write_raw(extract(warehouse), _outputs(workspace), "extract", with_digests=True), executed=True)
 
 
 def features_stage(workspace: Workspace, params: StageParams, now: datetime) -> StageResult:

@@ -15,17 +15,17 @@ from lapsecast.storage.tables import write_measured
 TIME_COLUMNS = {"students": "account_created", **{name: source.time for name, source in ACTIVITY.items()}}
 
 
-def write_raw(raw: RawData, folder: SnapshotFolder, name: str) -> Snapshot:
+def write_raw(raw: RawData, folder: SnapshotFolder, name: str, with_digests: bool = False) -> Snapshot:
     """Publish six Parquet datasets and the content totals as JSON. Dates are stored as their midnights.
 
-    The manifest gives each dataset's schema, row count and content digest.
+    The manifest gives each dataset's schema and row count and, on request, a digest of its content.
     """
     datasets = raw.datasets | {"streaks": raw.streaks.withColumn("activity_date", midnight(F.col("activity_date")))}
     draft = folder.begin(name)
 
     def write(dataset: str) -> dict:
         rows = datasets[dataset]
-        measures = {"n_rows": F.count("*"), "digest": content_digest(rows)}
+        measures = {"n_rows": F.count("*")} | ({"digest": content_digest(rows)} if with_digests else {})
         return {"schema": rows.schema.toDDL(), **write_measured(rows, f"{draft.path}/{dataset}.parquet", measures)}
 
     written = dict(zip(datasets, in_parallel(folder.spark, write, datasets)))

@@ -14,6 +14,7 @@ from lapsecast.serving.freshness import MAX_AGE_MINUTES, RunTimeline
 from lapsecast.serving.log import PredictionLog
 from lapsecast.serving.records import usable_records
 from lapsecast.serving.requests import answer_lookups
+from lapsecast.session import materialized
 from lapsecast.storage.tables import AppendTable, KeyedTable
 from lapsecast.streaming.jobs import StreamJob
 
@@ -37,7 +38,8 @@ class LogLanding(StreamJob):
 class LookupAnswering(StreamJob):
     """Answers single-student requests from the published runs, and logs each prediction served exactly once.
 
-    `snapshots` is asked anew for every batch, so that runs published in the meantime are seen.
+    `snapshots` is asked anew for every batch, so that runs published in the meantime are seen. Only the records
+    that the batch can ask for are parsed.
     """
 
     sources = ("api_requests",)
@@ -56,7 +58,9 @@ class LookupAnswering(StreamJob):
         snapshots = self.snapshots()
         timeline = RunTimeline.of(snapshots, self.max_age_minutes)
         in_force = timeline.stamps_between(*batch.agg(F.min("requested_at"), F.max("requested_at")).first())
-        answered = answer_lookups(batch, usable_records(snapshots.where(F.col("run_stamp").isin(in_force))), timeline)
+        asked_for = materialized(batch.select("user_id").distinct())
+        wanted = snapshots.where(F.col("run_stamp").isin(in_force)).join(asked_for, "user_id", "left_semi")
+        answered = answer_lookups(batch, usable_records(wanted), timeline)
         self.served.append(answered.where("outcome = 'found'").withColumnRenamed("requested_at", "logged_at"), batch_id)
 
     def result(self) -> DataFrame:

@@ -23,7 +23,7 @@ from lapsecast.operators.point_in_time import (
     totals_before_probes,
     totals_of_summaries,
 )
-from lapsecast.operators.skew import hot_key_filter, lookup_join
+from lapsecast.operators.skew import HOT_KEY_ROWS_SETTING, hot_key_filter, lookup_join
 from lapsecast.operators.small import collect_bounded, local_frame
 from lapsecast.operators.two_sample import compare_samples, with_fitting_test
 from lapsecast.session import checkpointed
@@ -139,11 +139,16 @@ def brute_force_totals(events, key, cutoff):
     ]
 
 
-@pytest.mark.parametrize("split", [False, True], ids=["whole_keys", "split_keys"])
+@pytest.fixture(params=[10**6, 150, 3], ids=["whole_keys", "split_by_minute", "split_by_range"])
+def each_way_of_splitting(spark, request, monkeypatch):
+    monkeypatch.setattr("lapsecast.operators.skew._BYTES_PER_ROW", 0)
+    settings = {HOT_KEY_ROWS_SETTING: str(request.param), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        yield
+
+
 @pytest.mark.parametrize("own_cutoffs", [False, True], ids=["shared_cutoffs", "own_cutoffs"])
-def test_point_in_time_totals_match_brute_force(spark, request, events, split, own_cutoffs):
-    if split:
-        request.getfixturevalue("as_if_large")
+def test_point_in_time_totals_match_brute_force(spark, events, each_way_of_splitting, own_cutoffs):
     frame = local_frame(spark, events, EVENT_SCHEMA)
     pairs = [{"key": key, "cutoff": cutoff} for key in {-1, *[row["key"] for row in events]} for cutoff in PROBE_TIMES]
     if own_cutoffs:

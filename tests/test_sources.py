@@ -65,7 +65,7 @@ def test_a_raw_snapshot_keeps_empty_datasets_and_is_the_same_on_a_rerun(spark, t
     content = [{"content_id": 1, "kind": "audio"}, {"content_id": 2, "kind": "Audio"}]
     raw = raw_of(spark, dim_users=[student(1)], study_streaks=study_days(9, 1, 1), course_content=content)
     folder = SnapshotFolder(spark, str(tmp_path))
-    first, second = (write_raw(raw, folder, "run") for _ in range(2))
+    first, second = (write_raw(raw, folder, "run", with_digests=True) for _ in range(2))
     assert first.manifest == second.manifest and folder.all() == [second]
     stored = read_raw(spark, second)
     assert stored.content == ContentTotals(0, 1, 0, 0)
