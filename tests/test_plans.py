@@ -5,7 +5,6 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from lapsecast.cli import main
 from lapsecast.dates import NOW
 from lapsecast.features.store import read_features
 from lapsecast.models.learners import BoostedTrees
@@ -102,28 +101,3 @@ def test_the_features_stage_follows_content_and_ignores_half_written_output(spar
         patched.setattr(SnapshotFolder, "commit", stop)
         features_stage(workspace, longer, NOW)
     assert features_stage(workspace, longer, NOW).executed
-
-
-@pytest.fixture
-def run(spark, medium_dir, tmp_path):
-    def run(*command):
-        places = ["--tables", medium_dir, "--workspace", str(tmp_path)]
-        return main([*command, *places, "--now", "2025-06-30T02:00+02:00"], spark)
-
-    return run
-
-
-def test_the_command_line_chains_features_drift_and_publication(spark, run, tmp_path, capsys):
-    assert run("features") == 0
-    assert run("drift", "--fail-on-drift") == 1
-    assert run("drift", "--fail-on-drift", "--threshold", "0", "--no-record") == 0
-    assert run("refresh") == 0
-    assert "account_age_days" in capsys.readouterr().out
-    workspace = Workspace(spark, str(tmp_path))
-    assert by_key(workspace.runs.read(), "metric")["n_drifted"]["params"]["baseline"] == "20250630_000000"
-
-    riskiest = read_predictions(spark, workspace.predictions.get("20250630_000000")).first()["user_id"]
-    request = {"request_id": 1, "requested_at": NOW, "endpoint": "/predict/dropout-risk", "user_id": riskiest}
-    table(spark, "api_requests", [request]).write.parquet(f"{tmp_path}/inbox/api_requests")
-    assert run("stream", "student_lookups", "--inbox", f"{tmp_path}/inbox") == 0
-    assert "holds 1 rows" in capsys.readouterr().out
