@@ -23,6 +23,9 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression costs more than most small queries do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The feature plans are wide. These let their generated classes be compiled once and not for every job.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _folder_lock = threading.Lock()
