@@ -36,11 +36,11 @@ def with_silences(calendars: DataFrame, now: datetime, window_days: int) -> Data
     """Add `silences`: each pause of at least `window_days` whole days, ended or still going on at `now`."""
     today = day_number_of(now)
     past = calendars.withColumn("past", F.expr(f"filter(days, day -> day < {today})"))
-    pauses = f"""transform(runs, (run, i) -> named_struct(
+    pauses = f"""zip_with(runs, slice(runs, 2, size(runs)), (run, following) -> named_struct(
         'last_active_date', date_from_unix_date(run.last_day),
         'alert_date', date_from_unix_date(run.last_day + {window_days + 1}),
-        'returned_on', date_from_unix_date(get(runs, i + 1).first_day),
-        'silent_days', coalesce(get(runs, i + 1).first_day, {today}) - run.last_day - 1))"""
+        'returned_on', date_from_unix_date(following.first_day),
+        'silent_days', coalesce(following.first_day, {today}) - run.last_day - 1))"""
     long_ones = f"filter({pauses}, pause -> pause.silent_days >= {window_days})"
     return with_runs(past, "past").withColumn("silences", F.expr(long_ones)).drop("past", "runs")
 

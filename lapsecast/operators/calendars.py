@@ -18,11 +18,12 @@ def calendars(rows: DataFrame, key: str, date: str) -> DataFrame:
 
 def with_runs(frame: DataFrame, days: str = "days") -> DataFrame:
     """Add `runs`: the first and last day of each stretch of consecutive numbers in the calendar `days`."""
-    breaks = f"filter(sequence(0, size({days})), i -> NOT get({days}, i) - get({days}, i - 1) <=> 1)"
-    runs = f"""transform(
-        slice(_breaks, 2, size(_breaks) - 1),
-        (stop, i) -> named_struct('first_day', {days}[_breaks[i]], 'last_day', {days}[stop - 1]))"""
-    return frame.selectExpr("*", f"{breaks} AS _breaks").selectExpr("* EXCEPT (_breaks)", f"{runs} AS runs")
+    # No lambda here may name an array. A pushed-down filter would put the array's definition in its place, to be
+    # computed again for every element.
+    firsts = f"array_except({days}, transform({days}, day -> day + 1))"
+    lasts = f"array_except({days}, transform({days}, day -> day - 1))"
+    runs = f"zip_with({firsts}, {lasts}, (a, b) -> named_struct('first_day', a, 'last_day', b))"
+    return frame.withColumn("runs", F.expr(runs))
 
 
 def days_until_active(first_day: str, length: int, days: str = "days") -> Column:

@@ -127,6 +127,7 @@ _NEVER_NULL = {
     "importances",
 }
 _ACTIVITY_TABLES = {"study_streaks", "quiz_attempts", "word_progress", "writing_submissions", "audio_progress"}
+_IDENTIFIED_BY = {"quiz_attempts": "attempt_id", "writing_submissions": "submission_id"}
 
 
 def write_awkward_tables(source, target: Path):
@@ -136,6 +137,9 @@ def write_awkward_tables(source, target: Path):
     hot_user = users["user_id"][0]
     for name in TABLE_SCHEMAS:
         rows = pq.read_table(f"{source}/{name}.parquet")
+        if name in _IDENTIFIED_BY:
+            # Rows that share an id must stay exact copies, so they are repeated only after the changes.
+            rows = rows.take(np.unique(rows[_IDENTIFIED_BY[name]], return_index=True)[1])
         spared = pc.equal(rows["user_id"], hot_user).to_numpy() if name == "dim_users" else np.False_
         for index, column in enumerate(rows.column_names):
             if column not in _NEVER_NULL:

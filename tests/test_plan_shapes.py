@@ -1,15 +1,19 @@
 """What the plans must look like for the jobs to scale."""
 
 import re
+import time
 
 import pytest
 
 from lapsecast.engagement import queries as engagement
+from lapsecast.engagement.streaks import with_silences
 from lapsecast.features import queries as features
+from lapsecast.features.activity import study_calendars, with_activity_features
+from lapsecast.functions.times import instant
 from lapsecast.monitoring import queries as monitoring
 from lapsecast.scoring import queries as scoring
 from lapsecast.serving import queries as serving
-from tests.support import session_settings
+from tests.support import CUTOFF, session_settings, study_days, table
 
 ROW_SIZED = [
     features.training_matrix,
@@ -49,3 +53,13 @@ def test_the_matrix_reads_and_shuffles_each_table_once_with_the_cutoff_pushed_do
 def test_unselected_feature_groups_are_not_computed(spark, small_dir):
     plan = plan_of(features.training_matrix(spark, small_dir).select("user_id", "current_streak"))
     assert plan.count("FileScan") == 2
+
+
+def test_filters_on_what_a_long_calendar_gives_stay_cheap(spark):
+    """Pushing a filter down inlines column definitions, which takes hours here if one lands inside a lambda."""
+    calendars = study_calendars(table(spark, "study_streaks", study_days(1, *range(20, 8000, 2))))
+    started = time.monotonic()
+    described = with_activity_features(calendars.withColumn("cutoff", instant(CUTOFF)))
+    assert described.where("longest_streak = 1 AND current_streak = 0").count() == 1
+    assert with_silences(calendars, CUTOFF, 7).selectExpr("inline(silences)").count() == 1
+    assert time.monotonic() - started < 60
