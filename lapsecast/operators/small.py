@@ -4,9 +4,12 @@ from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MAX_BROADCAST_ROWS = 500_000
+
 
 def local_frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType | str) -> DataFrame:
     """A table from dicts. It travels as Arrow, so reading it needs no Python worker and Spark knows its size."""
@@ -21,3 +24,8 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[dict]:
     if len(rows) > limit:
         raise ValueError(f"Expected at most {limit} {what}")
     return [row.asDict(recursive=True) for row in rows]
+
+
+def broadcast_if_few(table: DataFrame) -> DataFrame:
+    """Count a stored table of short rows, and mark it for broadcasting if they are few; else joins shuffle it."""
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table

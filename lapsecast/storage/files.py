@@ -18,11 +18,11 @@ class Files:
         matches = self._system.globStatus(self._path(pattern)) or []
         return sorted(match.getPath().toString() for match in matches)
 
-    def create(self, path: str, text: str = "") -> None:
+    def create(self, path: str, content: str | bytes = "") -> None:
         """Write a new file; an existing one is an error."""
         stream = self._system.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
 
