@@ -1,6 +1,5 @@
 """Fitting a learner, and the fitted model: scoring with it, saving it and loading it."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,10 +15,6 @@ from lapsecast.models.learners import Learner, TrainingProfile
 from lapsecast.session import checkpointed
 from lapsecast.storage.files import Files
 
-# Fitting makes hundreds of passes, so a task needs few enough rows to cache, and enough to be worth starting; each
-# learner says how many that takes.
-MAX_ROWS_PER_TASK = 1_000_000
-
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -64,16 +59,14 @@ def fit(
 ) -> FittedModel:
     """Fit on labelled rows, with class weights and scaling from those rows alone.
 
-    The vectors are dealt to tasks by user and checkpointed. So row sampling, and with it the model, doesn't depend
-    on how the input was partitioned, and a lost executor rereads its rows instead of rebuilding the features.
+    The vectors are dealt to the learner's tasks by user and checkpointed. So row sampling, and with it the model,
+    depends neither on how the input was partitioned nor on the number of cores, and a lost executor rereads its
+    rows instead of rebuilding the features.
     """
     profile = profile or TrainingProfile.of(rows, features if learner.standardizes else ())
     *transformers, estimator = learner.stages(features, profile)
     active_weight, dropout_weight = learner.class_weights(profile)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(profile.n_students // learner.min_rows_per_task, cores)
-    tasks = max(worthwhile, math.ceil(profile.n_students / MAX_ROWS_PER_TASK), 1)
-    dealt = rows.repartition(tasks, "user_id").sortWithinPartitions("user_id")
+    dealt = rows.repartition(learner.tasks(profile), "user_id").sortWithinPartitions("user_id")
     vectors = PipelineModel(transformers).transform(dealt).select(
         "features",
         F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES),

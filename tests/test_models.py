@@ -2,6 +2,8 @@
 pins the real ones."""
 
 import json
+import subprocess
+import sys
 from collections import Counter
 from dataclasses import asdict
 from datetime import timedelta
@@ -27,6 +29,7 @@ from lapsecast.sources.datasets import extract_folder
 from lapsecast.storage.snapshots import NoSnapshotError
 from lapsecast.storage.workspace import Workspace
 from tests import brute_force
+from tests.seeded_fits import seeded_probabilities
 from tests.support import CUTOFF, by_key, model_version, raw_of, records, run_sql, student, table
 
 FEW_TREES = BoostedTrees(trees=4, depth=3)
@@ -88,6 +91,14 @@ def test_a_reloaded_model_scores_like_one_fitted_on_shuffled_rows(spark, workspa
     assert all(0 <= probability <= 1 for probability in scores[0].values())
 
 
+def test_seeded_tree_models_over_several_tasks_do_not_depend_on_the_cores(spark, tmp_path):
+    cores = 2 if spark.sparkContext.defaultParallelism == 1 else 1
+    command = [sys.executable, "-m", "tests.seeded_fits", str(cores), str(tmp_path)]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=600)
+    elsewhere = json.loads((tmp_path / "probabilities.json").read_text())
+    assert seeded_probabilities(spark) == pytest.approx(elsewhere, abs=1e-12) and len(set(elsewhere)) > 20
+
+
 def test_training_leaves_its_reports_and_one_run_however_often_it_is_started(workspace, training, matrix):
     assert train(workspace.features.get(), FEW_TREES, NOW, workspace.models, "run", workspace.runs) == training
     reports = {path.stem: json.loads(path.read_text()) for path in Path(training.snapshot.path).glob("[a-z]*.json")}
@@ -165,6 +176,14 @@ def test_a_comparison_names_the_first_of_the_best_and_needs_a_snapshot(spark, wo
         compare_learners(Workspace.scratch(spark))
 
 
+def test_the_ready_made_comparison_covers_all_three_learners(spark, small_dir):
+    learners = Logistic(), RandomForest(trees=5, depth=3), BoostedTrees(trees=2, depth=2)
+    rows = records(queries.compare_models(spark, small_dir, learners=learners))
+    assert [row["model"] for row in rows] == ["logistic", "forest", "boosted"]
+    assert [row for row in rows if row["is_best"]] == [max(rows, key=lambda row: row["f1"])]
+    assert all(len(row["fold_f1"]) == 5 and row["roc_auc"] > 0.55 for row in rows)
+
+
 def test_the_backtest_scores_the_following_week(spark, medium_dir):
     rows = by_key(queries.temporal_backtest(spark, medium_dir, learner=FEW_TREES), "metric")
     earlier, later, f1 = matrix_by_sql(medium_dir, "2025-06-09"), matrix_by_sql(medium_dir, "2025-06-16"), rows["f1"]
