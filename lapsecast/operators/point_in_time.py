@@ -9,13 +9,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsecast.functions.times import instant, instants, minute_number
 from lapsecast.operators.ordering import running_sums, with_range_blocks
 from lapsecast.operators.reshape import union_all
-from lapsecast.operators.skew import hot_key_filter
+from lapsecast.operators.skew import HotKeys, find_hot_keys
 from lapsecast.session import checkpointed
 
 # A slope smaller than this is arithmetic noise on a flat series.
@@ -28,6 +28,7 @@ _SERIES_AMOUNTS = {
     "series_moment": "value * copies * (upto - (copies + 1) / 2)",
 }
 _PLACES = {"upto": _SERIES_AMOUNTS["series_count"]}
+_SERIES_ORDER = ("at", "tie_break")
 
 
 @dataclass(frozen=True)
@@ -64,18 +65,29 @@ def _measured_rows(events: DataFrame, measures: Measures, *extra: str) -> DataFr
     return events.selectExpr(measures.key, *extra, *[f"{source} AS `{name}`" for name, source in inputs.items()])
 
 
-def _in_blocks(hot: DataFrame, key: str, order: Sequence[Column | str]) -> tuple[DataFrame, Column]:
+def _minute() -> Column:
+    return minute_number(F.col("at"))
+
+
+def _in_blocks(rows: DataFrame, hot: HotKeys, order: Sequence[Column | str]) -> tuple[DataFrame, Column]:
     """The rows of hot keys, and an expression that cuts them along `order` into blocks that one task can sort.
 
-    Minutes usually do. If a single minute is hot too, exact copies, which nothing can part, are merged into one row
-    that counts them, and the rest is cut by range.
+    Minutes usually do. If a single minute is crowded too, exact copies, which nothing can part, are merged into one
+    row that counts them, and the rest is cut by range.
     """
-    minute = minute_number(F.col("at"))
-    if hot_key_filter(hot.withColumn("minute", minute), [key, "minute"]) is None:
-        return hot, minute
-    identity = [column for column in hot.columns if column != "copies"]
-    merged = hot.groupBy(*identity).agg(F.sum("copies").alias("copies"))
-    return with_range_blocks(merged, [key, *order], "range_block"), F.col("range_block")
+    if not hot.crowded:
+        return rows, _minute()
+    identity = [column for column in rows.columns if column != "copies"]
+    merged = rows.groupBy(*identity).agg(F.sum("copies").alias("copies"))
+    return with_range_blocks(merged, [*hot.keys, *order], "block"), F.col("block")
+
+
+def with_series_blocks(rows: DataFrame, hot: HotKeys) -> DataFrame:
+    """The rows of all keys with a `block`; an ordinary key has only one."""
+    if not hot.crowded:
+        return hot.with_column(rows, "block", _minute())
+    ordinary, heavy = hot.split(rows)
+    return ordinary.withColumn("block", F.lit(0)).unionByName(_in_blocks(heavy, hot, _SERIES_ORDER)[0])
 
 
 def _amounts(measures: Measures) -> dict[str, str]:
@@ -83,15 +95,14 @@ def _amounts(measures: Measures) -> dict[str, str]:
     return {name: f"{name} * copies" for name in measures.sums} | (_SERIES_AMOUNTS if measures.series else {})
 
 
-def _with_places(rows: DataFrame, key: str, counters: Mapping[str, str] = _PLACES) -> DataFrame:
-    """Add running `counters` in series order. Places count from the key's first value, so no cut-off moves them."""
-    order = ["at", "tie_break"]
+def _with_places(rows: DataFrame, key: str, counters: Mapping[str, str]) -> DataFrame:
+    """Add running `counters` in series order to every row."""
     amounts = {name: F.expr(amount) for name, amount in counters.items()}
-    is_hot = hot_key_filter(rows, [key])
-    if is_hot is None:
-        return running_sums(rows, [key], order, amounts, None)
-    parts = [(rows.where(~is_hot), None), _in_blocks(rows.where(is_hot), key, order)]
-    return union_all(running_sums(part, [key], order, amounts, block) for part, block in parts)
+    parts = [(rows, None)]
+    if hot := find_hot_keys(rows, [key], _minute()):
+        ordinary, heavy = hot.split(rows)
+        parts = [(ordinary, None), _in_blocks(heavy, hot, _SERIES_ORDER)]
+    return union_all(running_sums(part, [key], _SERIES_ORDER, amounts, block) for part, block in parts)
 
 
 def _with_series_statistics(totals: DataFrame, measures: Measures) -> DataFrame:
@@ -106,14 +117,52 @@ def _with_series_statistics(totals: DataFrame, measures: Measures) -> DataFrame:
     return totals.selectExpr("* EXCEPT (series_sum, series_moment)", *statistics)
 
 
-def _rows_before(events: DataFrame, measures: Measures, cutoff: datetime) -> DataFrame:
-    """The measured rows before `cutoff`, with their places if there is a series."""
-    rows = _measured_rows(events.where(F.col(measures.time) < instant(cutoff)), measures)
-    return _with_places(rows, measures.key) if measures.series else rows
+def _period(measures: Measures, cutoffs: Sequence[datetime]) -> Column:
+    """The start of a row's period. Cut-offs and their recent windows divide time into periods that count alike."""
+    edges = {cutoff - timedelta(back) for cutoff in cutoffs for back in (0, *measures.recent.values())}
+    starts = [f"TIMESTAMP_NTZ '{edge}'" for edge in sorted(edges, reverse=True)]
+    cases = " ".join(f"WHEN at >= {start} THEN {start}" for start in starts)
+    return F.expr(f"CASE {cases} ELSE {starts[-1]} - INTERVAL 1 DAY END").alias("at")
+
+
+def _with_amounts(rows: DataFrame, measures: Measures, group: Sequence[str]) -> DataFrame:
+    """Put in each row's `_amounts`. Places count from the first value of its `group`, so no cut-off moves them."""
+    if measures.series:
+        rows = running_sums(rows, group, _SERIES_ORDER, {"upto": F.expr(_PLACES["upto"])}, None)
+    return rows.withColumns({name: F.expr(amount) for name, amount in _amounts(measures).items()})
+
+
+def _subtotals(amounts: DataFrame, measures: Measures, *group: Column | str) -> DataFrame:
+    return amounts.groupBy(*group).agg(F.sum("copies").alias("copies"), *map(F.expr, _sums(measures) + _sets(measures)))
+
+
+def _amounts_before(events: DataFrame, measures: Measures, cutoffs: Sequence[datetime]) -> DataFrame:
+    """Rows whose `_amounts`, `copies` and distinct values add up to each key's measures at the cut-offs.
+
+    A slope needs no place for each row of a hot key. Every block is reduced to its count, its sum and its own
+    moment, and the values in the blocks before it then raise that moment by their number times its sum.
+    """
+    key = measures.key
+    rows = _measured_rows(events.where(F.col(measures.time) < instant(max(cutoffs))), measures)
+    hot = find_hot_keys(rows, [key], _minute()) if measures.series else None
+    if hot is None:
+        return _with_amounts(rows, measures, [key])
+
+    within_blocks = _with_amounts(with_series_blocks(rows, hot), measures, [key, "block"])
+    earlier = Window.partitionBy(key).orderBy("block").rangeBetween(Window.unboundedPreceding, -1)
+    moment = F.col("series_moment") + F.coalesce(F.sum("series_count").over(earlier), F.lit(0)) * F.col("series_sum")
+    blocks = _subtotals(within_blocks, measures, key, "block", _period(measures, cutoffs))
+    blocks = blocks.withColumn("series_moment", moment)
+    if not measures.distinct:
+        return blocks
+    # The blocks' sets are laid out as rows again, so that merging them never holds more than their union.
+    spread = blocks.select("*", F.posexplode_outer(F.arrays_zip(*measures.distinct)).alias("place", "codes"))
+    once = [f"IF(place > 0, NULL, {name}) AS {name}" for name in ("copies", *_amounts(measures))]
+    return spread.selectExpr(key, "at", "codes.*", *once)
 
 
 def _sums(measures: Measures) -> list[str]:
-    return [f"sum({amount}) AS {name}" for name, amount in _amounts(measures).items()]
+    return [f"sum({name}) AS {name}" for name in _amounts(measures)]
 
 
 def _sets(measures: Measures) -> list[str]:
@@ -130,7 +179,7 @@ def _recent_counts(measures: Measures) -> list[str]:
 
 def totals_before(events: DataFrame, measures: Measures, cutoff: datetime) -> DataFrame:
     """One row per key that has rows before `cutoff`."""
-    rows = _rows_before(events, measures, cutoff).withColumn("cutoff", instant(cutoff))
+    rows = _amounts_before(events, measures, [cutoff]).withColumn("cutoff", instant(cutoff))
     distinct = [f"size(collect_set({name})) AS {name}" for name in measures.distinct]
     totals = rows.groupBy(measures.key).agg(*map(F.expr, _sums(measures) + _recent_counts(measures) + distinct))
     return _with_series_statistics(totals, measures)
@@ -139,28 +188,20 @@ def totals_before(events: DataFrame, measures: Measures, cutoff: datetime) -> Da
 def totals_before_each(events: DataFrame, measures: Measures, cutoffs: Sequence[datetime]) -> DataFrame:
     """One row per key and `cutoff` for a short list of cut-offs.
 
-    The cut-offs and the starts of their recent windows divide time into periods whose rows all count alike. Each
-    key's periods are summed first, and only those sums are repeated for the cut-offs that see them.
+    Each key's periods are summed first, and only those sums are repeated for the cut-offs that see them.
     """
-    edges = {cutoff - timedelta(back) for cutoff in cutoffs for back in (0, *measures.recent.values())}
-    starts = [f"TIMESTAMP_NTZ '{edge}'" for edge in sorted(edges, reverse=True)]
-    cases = " ".join(f"WHEN at >= {start} THEN {start}" for start in starts)
-    period = F.expr(f"CASE {cases} ELSE {starts[-1]} - INTERVAL 1 DAY END")
-    sums = [f"sum({name}) AS {name}" for name in _amounts(measures)]
     distinct = [f"size(array_distinct(flatten(collect_list({name})))) AS {name}" for name in measures.distinct]
     totals = (
-        _rows_before(events, measures, max(cutoffs))
-        .groupBy(measures.key, period.alias("at"))
-        .agg(F.sum("copies").alias("copies"), *map(F.expr, _sums(measures) + _sets(measures)))
+        _subtotals(_amounts_before(events, measures, cutoffs), measures, measures.key, _period(measures, cutoffs))
         .withColumn("cutoff", F.explode(instants(sorted(set(cutoffs)))))
         .where("at < cutoff")
         .groupBy(measures.key, "cutoff")
-        .agg(*map(F.expr, sums + _recent_counts(measures) + distinct))
+        .agg(*map(F.expr, _sums(measures) + _recent_counts(measures) + distinct))
     )
     return _with_series_statistics(totals, measures)
 
 
-def _totals_at_marks(rows: DataFrame, marks: DataFrame, measures: Measures, hot: bool) -> DataFrame:
+def _totals_at_marks(rows: DataFrame, marks: DataFrame, measures: Measures, hot: HotKeys | None) -> DataFrame:
     """Sort the `marks` in among the rows, ahead of rows at the same time, and give each the running totals there."""
     key = measures.key
     firsts = [
@@ -172,7 +213,7 @@ def _totals_at_marks(rows: DataFrame, marks: DataFrame, measures: Measures, hot:
     ]
     timeline = union_all([marks, rows.drop(*measures.distinct).withColumn("n_rows", F.lit(1)), *firsts])
     order = ["at", F.asc_nulls_last("days_back"), *(["tie_break"] if measures.series else [])]
-    timeline, block = _in_blocks(checkpointed(timeline), key, order) if hot else (timeline, None)
+    timeline, block = _in_blocks(checkpointed(timeline), hot, order) if hot else (timeline, None)
     if measures.series:
         timeline = running_sums(timeline, [key], order, {"upto": F.expr(_PLACES["upto"])}, block)
     amounts = _amounts(measures) | {name: f"{name} * copies" for name in [*measures.distinct, "n_rows"]}
@@ -192,9 +233,9 @@ def totals_before_probes(events: DataFrame, measures: Measures, probes: DataFram
     marks = probes.selectExpr(key, "cutoff", f"explode(array({readings})) AS days_back").selectExpr(
         "*", "cutoff - days_back * INTERVAL 1 DAY AS at"
     )
-    is_hot = hot_key_filter(rows.select(key).union(marks.select(key)), [key])
-    parts = [(F.lit(True), False)] if is_hot is None else [(~is_hot, False), (is_hot, True)]
-    totals = union_all(_totals_at_marks(rows.where(part), marks.where(part), measures, hot) for part, hot in parts)
+    hot = find_hot_keys(rows.select(key, "at").union(marks.select(key, "at")), [key], _minute())
+    parts = zip(hot.split(rows), hot.split(marks), (None, hot)) if hot else [(rows, marks, None)]
+    totals = union_all(_totals_at_marks(own_rows, own_marks, measures, heat) for own_rows, own_marks, heat in parts)
     cumulative = [*_amounts(measures), *measures.distinct]
     at_cutoff = [f"max(IF(days_back = 0, {name}, NULL)) AS {name}" for name in cumulative]
     differences = [

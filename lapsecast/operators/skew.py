@@ -1,18 +1,19 @@
 """Finding the keys that hold too many rows for one task, and joining without piling those rows up."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsecast.operators.small import local_frame
+from lapsecast.session import materialized
+
 HOT_KEY_ROWS_SETTING = "spark.lapsecast.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-# A key outside the largest thousand holds under a thousandth of the rows and is processed like any other.
-MAX_HOT_KEYS = 1_000
-
-# An input of fewer bytes than one hot key would fill at this width is not worth searching.
-_BYTES_PER_ROW = 64
+# More hot keys than this are stored and joined by a shuffle, whose large partitions adaptive execution splits.
+MAX_BROADCAST_KEYS = 100_000
 
 _SMALLEST_SCAN_SPLIT = 4 * 2**20
 
@@ -33,37 +34,64 @@ def spread_over_cores(frame: DataFrame, key: str) -> DataFrame:
     return frame.repartition(cores, key) if estimated_bytes(frame) < cores * _SMALLEST_SCAN_SPLIT else frame
 
 
-def hot_key_filter(frame: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition, never null, that picks the rows of hot keys; None when there are none.
+@dataclass(frozen=True)
+class HotKeys:
+    """All values of `keys` that hold too many rows, null among them; `crowded` if even one part of one does."""
+
+    keys: Sequence[str]
+    table: DataFrame
+    crowded: bool
+
+    def _joined(self, frame: DataFrame, how: str) -> DataFrame:
+        return frame.join(self.table, [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys], how)
+
+    def split(self, frame: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of hot ones."""
+        return self._joined(frame, "left_anti"), self._joined(frame, "left_semi")
 
-    A key is hot when it has more rows than `spark.lapsecast.hotKeyRows`. Finding them takes one pre-aggregated
-    count over the key columns. The answer only steers how work is split, never what it returns.
+    def with_column(self, frame: DataFrame, name: str, if_hot: Column) -> DataFrame:
+        """Add a column that is 0 for ordinary keys."""
+        value = F.when(F.col("_crowded").isNotNull(), if_hot).otherwise(0)
+        return self._joined(frame, "left").withColumn(name, value).drop(*self.table.columns)
+
+
+def find_hot_keys(frame: DataFrame, keys: Sequence[str], part: Column | None = None) -> HotKeys | None:
+    """The keys with more rows than `spark.lapsecast.hotKeyRows`, if there are any.
+
+    Finding them takes one pre-aggregated count, which reads only the keys and the expression by which the caller
+    would `part` them. The answer only steers how work is split, never what it returns.
     """
     hot_rows = int(frame.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    if estimated_bytes(frame) < hot_rows * _BYTES_PER_ROW:
-        return None
-    key = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
-    counts = frame.groupBy(key.alias("key")).count().where(F.col("count") > hot_rows)
-    hot = [row["key"] for row in counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
-    if not hot:
+    parts = frame.groupBy(*keys, *([] if part is None else [part])).agg(F.count("*").alias("_rows"))
+    hot = (
+        parts.groupBy(*[F.col(key).alias(f"_hot_{key}") for key in keys])
+        .agg(F.sum("_rows").alias("_total"), (F.max("_rows") > hot_rows).alias("_crowded"))
+        .where(F.col("_total") > hot_rows)
+        .drop("_total")
+    )
+    few = [row.asDict() for row in hot.limit(MAX_BROADCAST_KEYS + 1).collect()]
+    if not few:
         return None
-    listed = key.isNotNull() & key.isin([value for value in hot if value is not None])
-    return listed | key.isNull() if None in hot else listed
+    if len(few) > MAX_BROADCAST_KEYS:
+        stored = materialized(hot)
+        return HotKeys(keys, stored, not stored.where("_crowded").isEmpty())
+    listed = F.broadcast(local_frame(frame.sparkSession, few, hot.schema))
+    return HotKeys(keys, listed, any(row["_crowded"] for row in few))
 
 
 def lookup_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `facts`, whose keys may be skewed, to a `table` with at most one row per key.
+    """Join `facts`, whose keys may be skewed, to a `table` with one row, or a few, per key.
 
     A table under the session's broadcast limit is left to the planner. Beyond it, the facts of each hot key are
-    salted by the partition they come from, which also parts exact copies, and the table's one row for that key
-    is repeated for every salt. Adaptive execution cannot do this when the table is itself an aggregate.
+    salted by the partition they come from, which also parts exact copies, and the table's rows for that key are
+    repeated for every salt. Adaptive execution cannot do this when the table is itself an aggregate.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the table's repeated rows")
-    is_hot = None if _is_broadcast_by_planner(table) else hot_key_filter(facts, on)
-    if is_hot is None:
+    hot = None if _is_broadcast_by_planner(table) else find_hot_keys(facts, on)
+    if hot is None:
         return facts.join(table, list(on), how)
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = facts.withColumn("_salt", F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    salts = F.lit(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    salted = hot.with_column(facts, "_salt", F.pmod(F.spark_partition_id(), salts))
+    repeated = hot.with_column(table, "_salt", salts - 1).withColumn("_salt", F.explode(F.sequence(F.lit(0), "_salt")))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lapsecast.operators import point_in_time
 from lapsecast.operators.classification import (
     classification_metrics,
     confusion_counts,
@@ -13,17 +14,19 @@ from lapsecast.operators.classification import (
     per_class_report,
 )
 from lapsecast.operators.folds import with_stratified_folds
+from lapsecast.operators.intervals import nodes_above, nodes_within
 from lapsecast.operators.ordering import latest_per_key, ranked, running_sums, top_per_group, value_block
 from lapsecast.operators.point_in_time import (
     Measures,
     Series,
     merged_summaries,
     summary_changes,
+    totals_before,
     totals_before_each,
     totals_before_probes,
     totals_of_summaries,
 )
-from lapsecast.operators.skew import HOT_KEY_ROWS_SETTING, hot_key_filter, lookup_join
+from lapsecast.operators.skew import HOT_KEY_ROWS_SETTING, find_hot_keys, lookup_join
 from lapsecast.operators.small import collect_bounded, local_frame
 from lapsecast.operators.two_sample import compare_samples, with_fitting_test
 from lapsecast.session import checkpointed
@@ -42,10 +45,19 @@ def skewed(spark):
 
 
 def test_hot_keys_are_found_including_null(skewed, as_if_large):
-    is_hot = hot_key_filter(skewed, ["key"])
-    assert {row["key"] for row in skewed.where(is_hot).collect()} == {7, None}
-    assert skewed.where(is_hot).count() + skewed.where(~is_hot).count() == 3000
-    assert hot_key_filter(skewed, ["id"]) is None
+    ordinary, hot = find_hot_keys(skewed, ["key"]).split(skewed)
+    assert {row["key"] for row in hot.collect()} == {7, None}
+    assert ordinary.count() + hot.count() == 3000
+    assert find_hot_keys(skewed, ["id"]) is None
+
+
+@pytest.mark.parametrize("max_broadcast_keys", [10**5, 10], ids=["broadcast", "stored"])
+def test_every_hot_key_is_split_however_many_there_are(spark, as_if_large, monkeypatch, max_broadcast_keys):
+    monkeypatch.setattr("lapsecast.operators.skew.MAX_BROADCAST_KEYS", max_broadcast_keys)
+    facts = spark.range(10_003).selectExpr("int(id div 4) AS key", "id")
+    assert [part.count() for part in find_hot_keys(facts, ["key"]).split(facts)] == [3, 10_000]
+    table = spark.range(0, 2_600, 2).selectExpr("id AS key", "-id AS value")
+    assert_same_rows(lookup_join(facts, table, ["key"]).collect(), facts.join(table, "key", "left").collect())
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -140,8 +152,7 @@ def brute_force_totals(events, key, cutoff):
 
 
 @pytest.fixture(params=[10**6, 150, 3], ids=["whole_keys", "split_by_minute", "split_by_range"])
-def each_way_of_splitting(spark, request, monkeypatch):
-    monkeypatch.setattr("lapsecast.operators.skew._BYTES_PER_ROW", 0)
+def each_way_of_splitting(spark, request):
     settings = {HOT_KEY_ROWS_SETTING: str(request.param), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with session_settings(spark, settings):
         yield
@@ -161,6 +172,37 @@ def test_point_in_time_totals_match_brute_force(spark, events, each_way_of_split
         assert [row.get(name) or 0 for name in OUTPUTS] == pytest.approx(brute_force_totals(events, **pair), abs=1e-9)
 
 
+def test_millions_of_copies_and_a_crowded_instant_are_sorted_by_no_one_task(spark, tmp_path, monkeypatch):
+    """With default settings, and a file that the copies compress to next to nothing."""
+    distinct, total = 100_000, 3_000_000
+    rows = spark.range(total).selectExpr(f"least(id, {distinct}) AS id", "0 AS key", "'a' AS kind")
+    rows.selectExpr("*", "TIMESTAMP_NTZ '2025-06-01 09:41:07.5' AS time", "id % 7 AS y").write.parquet(f"{tmp_path}/t")
+    largest_sorts = []
+
+    def watched_running_sums(frame, keys, *rest):
+        largest_sorts.append(frame.groupBy(*keys).count().agg(F.max("count")).first()[0])
+        return running_sums(frame, keys, *rest)
+
+    monkeypatch.setattr(point_in_time, "running_sums", watched_running_sums)
+    totals = totals_before(spark.read.parquet(f"{tmp_path}/t"), MEASURES, CUTOFF).first()
+    slope = np.polyfit(np.arange(total), np.minimum(np.arange(total), distinct) % 7, 1)[0]
+    assert (totals["series_count"], totals["series_slope"]) == (total, pytest.approx(slope, rel=1e-6))
+    # Adaptive execution leaves the one megabyte of distinct rows together; without it they are cut by range.
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        totals_before(spark.read.parquet(f"{tmp_path}/t"), MEASURES, CUTOFF)
+    assert largest_sorts[0] <= distinct + 1 and largest_sorts[1] < distinct / 4
+
+
+def test_an_interval_and_a_position_share_one_node_only_if_it_covers_it(spark):
+    positions = 11
+    pairs = [{"first": first, "end": end} for end in range(positions + 1) for first in range(end + 1)]
+    intervals = local_frame(spark, pairs, "first long, end long").select("*", nodes_within("first", "end", positions))
+    above = dict(spark.range(positions).select("id", nodes_above("id", positions)).collect())
+    for first, end, nodes in intervals.collect():
+        shared = [sum(node in above[position] for node in nodes) for position in range(positions)]
+        assert shared == [first <= position < end for position in range(positions)]
+
+
 def test_summaries_of_late_batches_match_brute_force(spark, events, as_if_large):
     draw, cutoff = random.Random(5), CUTOFF + timedelta(hours=80)
     arriving = sorted(events, key=lambda row: (row["time"] or cutoff) + timedelta(hours=draw.uniform(0, 30)))
