@@ -1,10 +1,12 @@
 """Starting Spark, finding the cluster's shared folder, and running independent jobs side by side."""
 
+import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from typing import TypeVar
 
@@ -26,8 +28,17 @@ SESSION_DEFAULTS = {
     # The feature plans are wide. These let their generated classes be compiled once and not for every job.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams keep their state for ever, so it belongs on disk, and a batch should upload only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A local property, which the threads of `in_parallel` inherit.
+_SCRATCH_SCOPE = "lapsecast.scratchScope"
+
 _folder_lock = threading.Lock()
 
 
@@ -53,7 +64,7 @@ def shared_folder(spark: SparkSession) -> str:
         in_use = context.getCheckpointDir()
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
         if not folder:
-            if not context.master.startswith("local"):
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
             folder = _private_folder().name
         if not in_use:
@@ -63,7 +74,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    parent = spark.sparkContext.getLocalProperty(_SCRATCH_SCOPE) or shared_folder(spark)
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give the block a new folder for its scratch tables, and remove that folder, and nothing else, at its end."""
+    context = spark.sparkContext
+    outer, folder = context.getLocalProperty(_SCRATCH_SCOPE), scratch_folder(spark, "scope")
+    context.setLocalProperty(_SCRATCH_SCOPE, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_SCOPE, outer)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ class WordStates:
     PRECEDENCE = ["last_seen", "attempts", "loaded_at", "correct_attempts", "status"]
 
     def __init__(self, spark: SparkSession, root: str):
-        self._table = KeyedTable(spark, root, self.SCHEMA, self.KEYS, self.PRECEDENCE)
+        self._table = KeyedTable(spark, root, self.SCHEMA, self.KEYS, self.PRECEDENCE, bucket_by="user_id")
 
     def merge(self, words: DataFrame, batch_id: str | None = None) -> None:
         """Insert new pairs and update known ones; a state older than the stored one never wins."""
@@ -68,7 +68,7 @@ class ListeningHistory:
 
     def watermark(self) -> datetime | None:
         """The greatest stored `listened_at`, from the manifest of the last load that appended anything."""
-        marks = (batch.manifest["newest"] for batch in reversed(self._table.batches.all()))
+        marks = (batch.manifest["newest"] for batch in self._table.batches.newest_first())
         return next((datetime.fromisoformat(mark) for mark in marks if mark), None)
 
     def load(self, audio: DataFrame, load_at: datetime) -> None:

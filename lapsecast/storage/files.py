@@ -10,13 +10,18 @@ class Files:
     """The Hadoop file system that holds `root`."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def glob(self, pattern: str) -> list[str]:
         """The paths that match, sorted."""
-        matches = self._system.globStatus(self._path(pattern)) or []
-        return sorted(match.getPath().toString() for match in matches)
+        matches = self._system.globStatus(self._path(pattern))
+        if not matches:
+            return []
+        # Joined in the JVM, a listing takes one call and not two for each entry.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        return sorted(getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0"))
 
     def create(self, path: str, content: str | bytes = "") -> None:
         """Write a new file; an existing one is an error."""

@@ -28,14 +28,16 @@ class RunHistory:
     def record(
         self, purpose: str, params: Mapping[str, object], metrics: Mapping[str, float | None], run_id: str | None = None
     ) -> str:
-        """Append a run's defined metrics and return its id. An id that is already recorded adds nothing."""
-        run_id = run_id or run_id_for(purpose, params)
+        """Append a run's defined metrics and return its id. An id that is already recorded adds nothing.
+
+        By default the id is a digest of the parameters and of what was measured, less its last noisy digits. So a
+        retry adds no run, and a rerun that finds something else in changed data does.
+        """
+        defined = {name: float(value) for name, value in metrics.items() if value is not None and not math.isnan(value)}
+        findings = {name: f"{value:.9g}" for name, value in defined.items()}
+        run_id = run_id or run_id_for(purpose, {"params": dict(params), "findings": findings})
         run = {"run_id": run_id, "purpose": purpose, "params": {name: str(value) for name, value in params.items()}}
-        rows = [
-            run | {"metric": metric, "value": float(value)}
-            for metric, value in metrics.items()
-            if value is not None and not math.isnan(value)
-        ]
+        rows = [run | {"metric": metric, "value": value} for metric, value in defined.items()]
         self._table.append(local_frame(self._table.spark, rows, self._table.schema).coalesce(1), run_id)
         return run_id
 

@@ -91,10 +91,14 @@ class SnapshotFolder:
         """Every complete snapshot, by name."""
         return self._complete("*")
 
+    def newest_first(self) -> Iterator[Snapshot]:
+        """The complete snapshots from the greatest name down. One listing names them, and each is opened on demand."""
+        for folder in reversed(self.files.glob(f"{self.root}/{self.label}=*")):
+            yield from self._complete(folder.rpartition("=")[2])
+
     def find(self, name: str | None = None) -> Snapshot | None:
         """The complete snapshot `name`, or by default that with the greatest name; None without one."""
-        found = self._complete(name or "*")
-        return found[-1] if found else None
+        return next(reversed(self._complete(name)) if name else self.newest_first(), None)
 
     def get(self, name: str | None = None) -> Snapshot:
         """As `find`, but a missing snapshot is an error."""

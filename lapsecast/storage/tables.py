@@ -5,16 +5,22 @@ recognised and skipped. That gives restarted jobs and streams exactly-once write
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lapsecast.operators.ordering import latest_per_key
 from lapsecast.operators.skew import lookup_join
 from lapsecast.operators.small import local_frame
-from lapsecast.storage.snapshots import Snapshot, SnapshotFolder
+from lapsecast.storage.snapshots import Draft, Snapshot, SnapshotFolder
+
+# Read when a bucketed table gets its first rows, and fixed from then on.
+BUCKETS_SETTING = "spark.lapsecast.tableBuckets"
+DEFAULT_BUCKETS = 32
 
 
 def write_measured(
@@ -48,30 +54,103 @@ class AppendTable:
         notes: Mapping[str, object] | None = None,
     ) -> Snapshot:
         """Add `rows` as one batch, unless `batch_id` is there already; `measures` and `notes` go in its manifest."""
-        stored = self.batches.find(batch_id) if batch_id else None
-        if stored:
+        if stored := self.find(batch_id):
             return stored
-        draft = self.batches.begin(batch_id or uuid.uuid4().hex)
-        rows = rows.select(*self.schema.names).to(self.schema)
-        draft.manifest = {**(notes or {}), **write_measured(rows, draft.path, measures or {}, self.partition_by)}
+        draft = self.draft(rows, batch_id or uuid.uuid4().hex, measures or {})
+        draft.manifest |= notes or {}
         return self.batches.commit(draft)
 
-    def read(self, batches: Sequence[Snapshot] | None = None) -> DataFrame:
-        """The rows of the given batches, by default of all that are complete now; later appends don't show."""
+    def find(self, batch_id: str | None) -> Snapshot | None:
+        """The complete batch of this id."""
+        return self.batches.find(batch_id) if batch_id else None
+
+    def draft(self, rows: DataFrame, batch_id: str, measures: Mapping[str, Column]) -> Draft:
+        """Write a batch that nobody sees until it is committed."""
+        draft = self.batches.begin(batch_id)
+        rows = rows.select(*self.schema.names).to(self.schema)
+        draft.manifest = write_measured(rows, draft.path, measures, self.partition_by)
+        return draft
+
+    def read(self, batches: Sequence[Snapshot] | None = None, where: Column | None = None) -> DataFrame:
+        """The rows of the given batches, by default of all that are complete now; later appends don't show.
+
+        A condition `where` may also name the `batch`.
+        """
         paths = [batch.path for batch in (self.batches.all() if batches is None else batches)]
         if not paths:
             return local_frame(self.spark, [], self.schema)
         folders = [StructField("batch", StringType()), StructField("attempt", StringType())]
         reader = self.spark.read.schema(StructType(self.schema.fields + folders)).option("basePath", self.batches.root)
-        return reader.parquet(*paths).select(*self.schema.names)
+        return reader.parquet(*paths).where(F.lit(True) if where is None else where).select(*self.schema.names)
+
+
+def _comparable(value: int | date) -> int | str:
+    """A number, date or time as manifests hold it; the order stays the same."""
+    return value.isoformat() if isinstance(value, date) else value
+
+
+class Journal(AppendTable):
+    """An append-only table whose batches are numbered, so that nobody need open the old ones.
+
+    Each manifest carries the `high_water` of every one of the `marks`: its greatest value in any batch so far.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType | str,
+        partition_by: str | None = None,
+        marks: Mapping[str, Column] | None = None,
+    ):
+        super().__init__(spark, root, schema, partition_by)
+        self._marks = marks or {}
+
+    @staticmethod
+    def id_of(batch: Snapshot) -> str:
+        """The id that a batch was appended under."""
+        return batch.name.partition("-")[2]
+
+    def find(self, batch_id: str | None) -> Snapshot | None:
+        return super().find(batch_id and f"{'?' * 10}-{batch_id}")
+
+    def state(self) -> dict:
+        """The newest manifest."""
+        newest = self.batches.find()
+        return newest.manifest if newest else {"n_batches": 0, "high_water": {}}
+
+    def high_water(self) -> dict[str, int | str]:
+        """The greatest value so far of each mark that has had one."""
+        return self.state()["high_water"]
+
+    def draft(self, rows: DataFrame, batch_id: str, measures: Mapping[str, Column]) -> Draft:
+        before = self.state()
+        tops = {f"greatest_{name}": F.max(mark) for name, mark in self._marks.items()}
+        draft = super().draft(rows, f"{before['n_batches']:010d}-{batch_id}", {**measures, **tops})
+        high_water = dict(before["high_water"])
+        for name in self._marks:
+            if (top := _comparable(draft.manifest.pop(f"greatest_{name}"))) is not None:
+                high_water[name] = max(top, high_water.get(name, top))
+        draft.manifest |= {"n_batches": before["n_batches"] + 1, "high_water": high_water}
+        return draft
+
+    def reaching(self, mark: str, value: int | date | None) -> list[Snapshot]:
+        """The batches since `mark` first reached `value`. No older one has such a row, and none reaches null."""
+
+        def has_reached(batch: Snapshot) -> bool:
+            top = batch.manifest["high_water"].get(mark)
+            return None not in (top, value) and top >= _comparable(value)
+
+        return list(takewhile(has_reached, self.batches.newest_first()))
 
 
 class KeyedTable:
     """A table with one row per key.
 
     An upsert writes only the rows it is given, and reading picks each key's winner: the greatest along the
-    SQL expressions in `precedence`, then the last written. Every `REWRITE_EVERY`th upsert writes the whole
-    table, so a read never merges more batches than that.
+    SQL expressions in `precedence`, then the last written. With `bucket_by`, one of the keys, rows are stored by
+    its hash, and reading some of its values opens only their buckets. A bucket that `REWRITE_EVERY` batches have
+    written to is written whole with the next upsert. The newest manifest lists the batches that are still in use.
     """
 
     REWRITE_EVERY = 16
@@ -83,42 +162,70 @@ class KeyedTable:
         schema: StructType | str,
         keys: Sequence[str],
         precedence: Sequence[str] = (),
+        bucket_by: str | None = None,
     ):
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.columns = schema.names
         self.keys = list(keys)
         self.precedence = list(precedence)
-        self._log = AppendTable(spark, root, StructType([*schema.fields, StructField("upsert_no", LongType())]))
+        self.bucket_by = bucket_by
+        stored = StructType(list(schema.fields)).add("upsert_no", "long").add("bucket", "integer")
+        self._log = Journal(spark, root, stored, "bucket" if bucket_by else None)
 
-    def batch_ids(self) -> list[str]:
-        """The ids of the finished upserts, in the order in which they were made."""
-        return [batch.name.partition("-")[2] for batch in self._log.batches.all()]
+    def holds(self, batch_id: str | None) -> bool:
+        """Whether an upsert of this id was finished."""
+        return self._log.find(batch_id) is not None
+
+    def last_batch_id(self) -> str | None:
+        """The id of the last finished upsert."""
+        newest = self._log.batches.find()
+        return Journal.id_of(newest) if newest else None
 
     def upsert(self, rows: DataFrame, batch_id: str | None = None) -> None:
         """Insert or update by key from `rows`, which hold each key once; a known `batch_id` is skipped."""
-        batches = self._log.batches.all()
-        if any(batch.name.partition("-")[2] == batch_id for batch in batches):
+        if self.holds(batch_id):
             return
-        number = self._number(batches[-1]) + 1 if batches else 0
-        rows = rows.select(*self.columns, F.lit(number).cast("long").alias("upsert_no"))
-        if batches and number % self.REWRITE_EVERY == 0:
-            rows = self._winners(self._log.read(self._since_rewrite(batches)).unionByName(rows))
-        self._log.append(rows, f"{number:010d}-{batch_id or uuid.uuid4().hex}")
+        state = self._log.state()
+        in_use = self._batches_in_use(state)
+        number = F.lit(state["n_batches"]).cast("long")
+        rows = rows.select(*self.columns, number.alias("upsert_no"), self._bucket(len(in_use)))
+        full = [bucket for bucket, names in enumerate(in_use) if len(names) >= self.REWRITE_EVERY]
+        if full:
+            rows = self._winners(self._stored(in_use, full).unionByName(rows))
+        draft = self._log.draft(rows, batch_id or uuid.uuid4().hex, {})
+
+        folders = self._log.batches.files.glob(f"{draft.path}/bucket=*")
+        for bucket in [int(folder.rpartition("=")[2]) for folder in folders] if self.bucket_by else [0]:
+            in_use[bucket] = [draft.name] if bucket in full else [*in_use[bucket], draft.name]
+        draft.manifest["in_use"] = in_use
+        self._log.batches.commit(draft)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The table as it is now. `only`, distinct values of some key columns, picks rows before they are merged."""
-        batches = self._since_rewrite(self._log.batches.all())
-        rows = self._log.read(batches)
+        in_use = self._batches_in_use(self._log.state())
+        buckets = range(len(in_use))
+        if only is not None and self.bucket_by in only.columns:
+            buckets = [row["bucket"] for row in only.select(self._bucket(len(in_use))).distinct().collect()]
+        rows = self._stored(in_use, buckets)
         if only is not None:
-            rows = lookup_join(rows, only, only.columns, "left_semi").select(*rows.columns)
-        return (self._winners(rows) if len(batches) > 1 else rows).drop("upsert_no")
-
-    @staticmethod
-    def _number(batch: Snapshot) -> int:
-        return int(batch.name.partition("-")[0])
-
-    def _since_rewrite(self, batches: list[Snapshot]) -> list[Snapshot]:
-        return batches[-1 - self._number(batches[-1]) % self.REWRITE_EVERY :] if batches else []
+            rows = lookup_join(rows, only, only.columns, "left_semi")
+        is_merged = all(len(in_use[bucket]) <= 1 for bucket in buckets)
+        return (rows if is_merged else self._winners(rows)).select(*self.columns)
+
+    def _batches_in_use(self, state: Mapping) -> list[list[str]]:
+        """For each bucket, the names of the batches that hold its rows."""
+        buckets = int(self._log.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))) if self.bucket_by else 1
+        return list(state.get("in_use", [[]] * buckets))
+
+    def _bucket(self, buckets: int) -> Column:
+        spread = F.xxhash64(F.col(self.bucket_by).cast("string")) if self.bucket_by else F.lit(0)
+        return F.pmod(spread, F.lit(buckets)).cast("int").alias("bucket")
+
+    def _stored(self, in_use: list[list[str]], buckets: Iterable[int]) -> DataFrame:
+        parts = [(name, bucket) for bucket in buckets for name in in_use[bucket]]
+        batches = [self._log.batches.get(name) for name in sorted({name for name, _ in parts})]
+        wanted = F.concat_ws("/", "batch", "bucket").isin([f"{name}/{bucket}" for name, bucket in parts])
+        return self._log.read(batches, wanted if self.bucket_by else None)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, [*map(F.expr, self.precedence), "upsert_no"])

@@ -43,6 +43,11 @@ class Workspace:
         """Published prediction records, by run stamp."""
         return SnapshotFolder(self.spark, self.path("predictions"))
 
+    @property
+    def answers(self) -> SnapshotFolder:
+        """Answered requests, in numbered batches."""
+        return SnapshotFolder(self.spark, self.path("answers"), "batch")
+
     @property
     def runs(self) -> RunHistory:
         """Parameters and metrics of every run."""

@@ -9,6 +9,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from lapsecast.session import scratch_scope
 from lapsecast.sources.schemas import TABLE_SCHEMAS
 from lapsecast.storage.tables import KeyedTable
 
@@ -52,11 +53,16 @@ class StreamJob(ABC):
 
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         """The job, ready for a trigger and `start()`."""
+
+        def take(batch: DataFrame, number: int) -> None:
+            with scratch_scope(self.spark):
+                self.store(batch, f"stream{number:010d}")
+
         return (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/checkpoint")
-            .foreachBatch(lambda batch, number: self.store(batch, f"stream{number:010d}"))
+            .foreachBatch(take)
         )
 
     def catch_up(self, *streams: DataFrame) -> None:
@@ -76,7 +82,7 @@ class AggregateJob(StreamJob):
         self.table = KeyedTable(spark, f"{self.root}/result", self.schema, self.keys)
 
     def store(self, batch: DataFrame, batch_id: str) -> None:
-        if batch_id in self.table.batch_ids():
+        if self.table.holds(batch_id):
             # The rows are stored, but Spark commits its own state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:

@@ -49,7 +49,7 @@ class WordMastery(StreamJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.states = WordStates(spark, f"{self.root}/states")
-        self.totals = KeyedTable(spark, f"{self.root}/result", self.schema, ["user_id"])
+        self.totals = KeyedTable(spark, f"{self.root}/result", self.schema, ["user_id"], bucket_by="user_id")
 
     def store(self, batch: DataFrame, batch_id: str) -> None:
         self.states.merge(batch, batch_id)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +18,12 @@ from lapsecast.operators.skew import lookup_join
 from lapsecast.operators.small import local_frame
 from lapsecast.scoring.bands import with_risk
 from lapsecast.scoring.predictions import HEADLINE_FEATURES
-from lapsecast.session import materialized
+from lapsecast.session import materialized, scratch_scope
 from lapsecast.sources.datasets import ACTIVITY, cohort, content_totals, roster
 from lapsecast.sources.schemas import TABLE_SCHEMAS
 from lapsecast.sources.warehouse import Warehouse
-from lapsecast.storage.snapshots import Snapshot
-from lapsecast.storage.tables import AppendTable, KeyedTable
+from lapsecast.storage.snapshots import Snapshot, SnapshotFolder
+from lapsecast.storage.tables import Journal, KeyedTable
 from lapsecast.streaming.jobs import StreamJob
 
 # The datasets with a score trend, in which a late row shifts the places of those that came before it.
@@ -56,16 +57,30 @@ class LiveScores(StreamJob):
         nothing = by_dataset(no_rows)
         summary_schema = updated_summaries(no_rows.select("user_id", "dataset"), nothing, nothing, cutoff).schema
         summary_root = f"{self.root}/summaries/{run_stamp(cutoff)}"
-        self.history = AppendTable(spark, f"{self.root}/history", no_rows.schema.toNullable(), "dataset")
-        self.summaries = KeyedTable(spark, summary_root, summary_schema.toNullable(), ["user_id", "dataset"])
-        self.scores = KeyedTable(spark, f"{self.root}/result", self.schema, ["user_id"])
+        times = {name: F.col(time) for name, time in _ORDERED.items()}
+        self.history = Journal(spark, f"{self.root}/history", no_rows.schema.toNullable(), "dataset", times)
+        summary_keys = ["user_id", "dataset"]
+        self.summaries = KeyedTable(spark, summary_root, summary_schema.toNullable(), summary_keys, bucket_by="user_id")
+        self.scores = KeyedTable(spark, f"{self.root}/result", self.schema, ["user_id"], bucket_by="user_id")
+
+    @classmethod
+    def resume(
+        cls, warehouse: Warehouse, root: str, serving: ServingModel, now: datetime, move_cutoff: bool = False
+    ) -> "LiveScores":
+        """The job at its stored cut-off. That is `now` at the first start, and later only with `move_cutoff`."""
+        settings = SnapshotFolder(warehouse.spark, f"{root}/settings", "name")
+        if move_cutoff or not settings.find():
+            with settings.publishing("cutoff") as draft:
+                draft.manifest["cutoff"] = now
+        return cls(warehouse, root, serving, datetime.fromisoformat(settings.get().manifest["cutoff"]))
 
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         """First scores the students who have no score from this model at this cut-off: at the first start, everyone."""
-        self._take_in_landed_batches()
-        unscored = materialized(self.students.select("user_id").join(self.result(), "user_id", "left_anti"))
-        if not unscored.isEmpty():
-            self._score(unscored, self.summaries.read(only=unscored))
+        with scratch_scope(self.spark):
+            self._take_in_landed_batches()
+            unscored = materialized(self.students.select("user_id").join(self.result(), "user_id", "left_anti"))
+            if not unscored.isEmpty():
+                self._score(unscored, self.summaries.read(only=unscored))
         return super().writer(*streams)
 
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -82,21 +97,22 @@ class LiveScores(StreamJob):
         return self.scores.read().where(F.col("basis") == self.basis).select(*self.columns)
 
     def _take_in_landed_batches(self) -> None:
-        last_merged = max(self.summaries.batch_ids(), default="")
-        landed = self.history.batches.all()
-        pending = [batch for batch in landed if batch.name > last_merged]
+        last_merged = self.summaries.last_batch_id() or ""
+        pending = list(takewhile(lambda batch: batch.name > last_merged, self.history.batches.newest_first()))
         if not pending:
             return
         arrivals = by_dataset(self.history.read(pending))
         touched = materialized(touched_users(arrivals, self.cutoff).distinct())
-        earlier = by_dataset(self.history.read(landed[: -len(pending)]))
+        earlier = by_dataset(self.history.read([]))
         for name, time in _ORDERED.items():
-            overlapping = earlier[name].where(F.col(time) >= instant(self._earliest(pending, name)))
+            since = self._earliest(pending, name)
+            merged = [batch for batch in self.history.reaching(name, since) if batch not in pending]
+            overlapping = by_dataset(self.history.read(merged))[name].where(F.col(time) >= instant(since))
             earlier[name] = lookup_join(overlapping, touched, ["user_id"], "left_semi")
         summaries = materialized(updated_summaries(self.summaries.read(only=touched), arrivals, earlier, self.cutoff))
         # The summaries go last: they mark the batches as done, and until then everything here can be repeated.
         self._score(touched, summaries)
-        self.summaries.upsert(summaries, pending[-1].name)
+        self.summaries.upsert(summaries, pending[0].name)
 
     def _earliest(self, batches: Sequence[Snapshot], dataset: str) -> datetime:
         times = [batch.manifest[dataset] for batch in batches]

@@ -1,14 +1,15 @@
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from lapsecast.session import checkpointed, in_parallel, scratch_folder, shared_folder
+from lapsecast.session import checkpointed, in_parallel, materialized, scratch_folder, scratch_scope, shared_folder
 from lapsecast.storage.fingerprints import content_digest
 from lapsecast.storage.runs import RunHistory
 from lapsecast.storage.snapshots import NoSnapshotError, SnapshotFolder
-from lapsecast.storage.tables import AppendTable, KeyedTable
+from lapsecast.storage.tables import AppendTable, Journal, KeyedTable
 from tests.support import by_key
 
 
@@ -22,13 +23,22 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     assert checkpointed(spark.range(3)).count() == 3 and named in spark.sparkContext.getCheckpointDir()
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://https://host"])
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://https://host", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    shared, before = Path(shared_folder(spark)), materialized(spark.range(2))
+    entries = set(shared.iterdir())
+    with scratch_scope(spark):
+        assert in_parallel(spark, lambda size: materialized(spark.range(size)).count(), [1, 3]) == [1, 3]
+    assert set(shared.iterdir()) == entries and before.count() == 2
+    assert Path(scratch_folder(spark, "later")).parent == shared
+
+
 def test_parallel_jobs_keep_their_order_and_their_errors(spark):
     assert in_parallel(spark, lambda size: spark.range(size).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
@@ -97,18 +107,39 @@ def test_upserts_survive_rewrites_retries_and_failures(spark, tmp_path, monkeypa
     with pytest.raises(Exception, match="lost"):
         table.upsert(failing_midway(spark), "failed")
     assert dict(table.read().collect()) == expected
-    assert table.batch_ids() == [f"turn{turn}" for turn in range(5)]
+    assert all(table.holds(f"turn{turn}") for turn in range(5))
+    assert (table.last_batch_id(), table.holds("failed")) == ("turn4", False)
     assert len({path.split("/")[-3] for path in table.read().inputFiles()}) == 2
 
 
-def test_the_run_history_keeps_defined_metrics_once(spark, tmp_path):
+def test_buckets_are_rewritten_one_by_one_as_they_fill(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "REWRITE_EVERY", 2)
+    table = KeyedTable(spark, str(tmp_path), "key bigint, value bigint", ["key"], bucket_by="key")
+    table.upsert(spark.range(100).selectExpr("id AS key", "0L AS value"))
+    for turn in range(1, 4):
+        table.upsert(spark.range(7, 8).selectExpr("id AS key", f"{turn}L AS value"))
+        assert sorted(table.read().collect()) == [(key, turn * (key == 7)) for key in range(100)]
+        assert len(list(tmp_path.glob(f"batch={turn:010d}-*/*/bucket=*"))) == 1
+    assert sorted(table.read(only=spark.range(7, 9).selectExpr("int(id) AS key")).collect()) == [(7, 3), (8, 0)]
+
+
+def test_a_journal_opens_only_the_batches_since_a_mark_was_reached(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path), "id bigint", marks={"id": F.col("id")})
+    for batch_id, end in (("z", 5), ("y", 20), ("x", 3), ("w", 0), ("y", 99)):
+        journal.append(spark.range(end), batch_id)
+    assert journal.high_water() == {"id": 19}
+    assert [[*map(Journal.id_of, journal.reaching("id", value))] for value in (5, 20)] == [["w", "x", "y"], []]
+
+
+def test_the_run_history_adds_a_changed_result_but_no_retry(spark, tmp_path):
     runs = RunHistory(spark, str(tmp_path))
     assert runs.read().isEmpty()
     first = runs.record("check", {"days": 7}, {"f1": 0.5, "auc": None, "odd": float("nan")})
-    assert runs.record("check", {"days": 7}, {"f1": 0.9}) == first
-    second = runs.record("check", {"days": 14}, {"f1": 0.7})
+    assert runs.record("check", {"days": 7}, {"f1": 0.5 + 1e-15}) == first
+    assert runs.record("check", {"days": 7}, {"f1": 0.1}, run_id=first) == first
+    second, third = runs.record("check", {"days": 14}, {"f1": 0.5}), runs.record("check", {"days": 7}, {"f1": 0.9})
     recorded = {run_id: (row["params"], row["value"]) for run_id, row in by_key(runs.read(), "run_id").items()}
-    assert recorded == {first: ({"days": "7"}, 0.5), second: ({"days": "14"}, 0.7)}
+    assert recorded == {first: ({"days": "7"}, 0.5), second: ({"days": "14"}, 0.5), third: ({"days": "7"}, 0.9)}
 
 
 def test_a_digest_sees_content_but_not_order(spark):
