@@ -98,13 +98,15 @@ def feature_matrices(raw: RawData, cutoffs: Sequence[datetime], window_days: int
     return assemble(spine, ["cutoff", "user_id"], totals_of, raw.activity, raw.content, window_days)
 
 
-def features_as_of(raw: RawData, probes: DataFrame) -> DataFrame:
-    """The features for distinct (user_id, cutoff) pairs; pairs whose user wasn't a student by then get no row."""
-    raw = raw.for_users(probes)
+def features_as_of(raw: RawData, probes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The features for distinct (user_id, cutoff) pairs; pairs whose user wasn't a student by then get no row.
+
+    `keep` names columns of the pairs or of the roster to carry along. For few students, pass `raw.for_users`.
+    """
     profiles = raw.students.join(study_calendars(raw.streaks), "user_id", "left")
     spine = lookup_join(probes, profiles, ["user_id"], "inner").where("account_created < cutoff")
     totals_of = partial(totals_before_probes, probes=probes)
-    return assemble(spine, ["cutoff", "user_id"], totals_of, raw.activity, raw.content)
+    return assemble(spine, ["cutoff", "user_id", *keep], totals_of, raw.activity, raw.content)
 
 
 def labels(students: DataFrame, streaks: DataFrame, cutoffs: Sequence[datetime], window_days: int) -> DataFrame:

@@ -19,6 +19,7 @@ from lapsecast.storage.snapshots import Snapshot, SnapshotFolder
 
 # The features that are shown beside a score.
 HEADLINE_FEATURES = ("days_since_last_activity", "total_quizzes", "words_mastered", "current_streak")
+CONTACT = ("name", "email")
 
 PREDICTION_SCHEMA = """
     user_id bigint, name string, email string, dropout_probability double, risk_level string, risk_rank bigint,
@@ -29,31 +30,41 @@ PREDICTION_SCHEMA = """
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false", "mode": "FAILFAST"}
 
 
-def predict_all(raw: RawData, model: Model, now: datetime) -> DataFrame:
-    """One record per student, in `PREDICTION_SCHEMA`, from the features as of `now`."""
+def with_explanation(scored: DataFrame, model: Model) -> DataFrame:
+    """Turn scored features into the fields of a record: add top_risk_factors and the recommendation."""
+    finishing = {"top_risk_factors": published_factors(), "has_subscription": F.col("has_subscription") == 1}
+    return with_recommendation(with_risk_factors(scored, model.importances)).withColumns(finishing)
+
+
+def records_of(matrix: DataFrame, model: Model, now: datetime) -> DataFrame:
+    """One record in `PREDICTION_SCHEMA` per row of the feature matrix at `now`, which keeps the `CONTACT` columns."""
     explaining = dict.fromkeys([*HEADLINE_FEATURES, "has_subscription", *[rule.feature for rule in RULES]])
-    scored = with_risk(feature_matrix(raw, now, keep=["name", "email"]), model)
-    narrow = scored.selectExpr("user_id", "name", "email", "dropout_probability", "risk_level", *explaining)
+    narrow = with_risk(matrix, model).selectExpr("user_id", *CONTACT, "dropout_probability", "risk_level", *explaining)
     # The texts are built after the sort, so that it moves numbers and not sentences.
     in_order, total = ranked(narrow, riskiest_first(), "risk_rank")
-    finishing = {
-        "top_risk_factors": published_factors(),
-        "has_subscription": F.col("has_subscription") == 1,
-        "total_students": F.lit(total).cast("long"),
-        "generated_at": instant(now),
-    }
-    records = with_recommendation(with_risk_factors(in_order, model.importances)).withColumns(finishing)
+    envelope = {"total_students": F.lit(total).cast("long"), "generated_at": instant(now)}
+    records = with_explanation(in_order, model).withColumns(envelope)
     return records.selectExpr(*StructType.fromDDL(PREDICTION_SCHEMA).names)
 
 
-def publish_predictions(raw: RawData, serving: ServingModel, now: datetime, folder: SnapshotFolder) -> Snapshot:
-    """Score everyone and publish the records as JSON lines under the stamp of `now`, riskiest first."""
+def predict_all(raw: RawData, model: Model, now: datetime) -> DataFrame:
+    """One record per student, in `PREDICTION_SCHEMA`, from the features as of `now`."""
+    return records_of(feature_matrix(raw, now, keep=CONTACT), model, now)
+
+
+def publish_records(records: DataFrame, model_version: str, now: datetime, folder: SnapshotFolder) -> Snapshot:
+    """Publish records as JSON lines under the stamp of `now`."""
     draft = folder.begin(run_stamp(now))
-    predict_all(raw, serving.model, now).write.options(**_JSON_OPTIONS).json(draft.path)
-    draft.manifest = {"generated_at": now, "model_version": serving.model_version}
+    records.write.options(**_JSON_OPTIONS).json(draft.path)
+    draft.manifest = {"generated_at": now, "model_version": model_version}
     return folder.commit(draft)
 
 
+def publish_predictions(raw: RawData, serving: ServingModel, now: datetime, folder: SnapshotFolder) -> Snapshot:
+    """Score everyone and publish the records, riskiest first."""
+    return publish_records(predict_all(raw, serving.model, now), serving.model_version, now, folder)
+
+
 def read_predictions(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """The records of a published snapshot."""
     return spark.read.schema(PREDICTION_SCHEMA).options(**_JSON_OPTIONS).json(snapshot.path)

@@ -34,7 +34,10 @@ SELECT user_id, dropout_probability, risk_level,
 FROM ({scores_for(CURRENT_MATRIX)})
 """
 
-RISK_FACTORS = f"""
+
+def factors_for(matrix: str, version: str = CHAMPION) -> str:
+    """The broken rules of each cutoff and user_id of a matrix query, weighed by one model version's importances."""
+    return f"""
 WITH limits(rule_no, feature, direction, threshold) AS (VALUES
     (1, 'days_since_last_activity', 1, 3::DOUBLE), (2, 'active_days_last_7', -1, 3), (3, 'active_days_last_14', -1, 5),
     (4, 'current_streak', -1, 3), (5, 'avg_gap_between_sessions', 1, 3), (6, 'activity_trend', -1, 0.3),
@@ -43,77 +46,89 @@ WITH limits(rule_no, feature, direction, threshold) AS (VALUES
     (13, 'has_subscription', -1, 1)
 ), weights AS (
     SELECT DISTINCT ON (entry.feature) entry.feature, entry.importance
-    FROM (SELECT unnest(importances) AS entry, generate_subscripts(importances, 1) AS place FROM ({CHAMPION}))
+    FROM (SELECT unnest(importances) AS entry, generate_subscripts(importances, 1) AS place FROM ({version}))
     ORDER BY entry.feature, place
 ), broken AS (
-    SELECT user_id, feature, value, threshold, rule_no,
+    SELECT cutoff, user_id, feature, value, threshold, rule_no,
            printf('%.4f', abs(value - threshold) / greatest(threshold, 1) * coalesce(importance, 0))::DOUBLE AS severity
-    FROM (SELECT * REPLACE (printf('%.9f', value)::DOUBLE AS value) FROM ({feature_values(CURRENT_MATRIX, "user_id")}))
+    FROM (SELECT * REPLACE (printf('%.9f', value)::DOUBLE AS value) FROM ({feature_values(matrix, "cutoff, user_id")}))
     JOIN limits USING (feature) LEFT JOIN weights USING (feature)
     WHERE sign(value - threshold) = direction
 )
 SELECT * EXCLUDE (rule_no),
-       (row_number() OVER (PARTITION BY user_id ORDER BY severity DESC, rule_no))::INT AS factor_rank,
+       (row_number() OVER (PARTITION BY cutoff, user_id ORDER BY severity DESC, rule_no))::INT AS factor_rank,
        factor_rank <= 5 AS is_top
 FROM broken
 """
 
-FACTOR_MESSAGES = f"""
+
+def _messages_for(matrix: str) -> str:
+    return f"""
 WITH templates(feature, template) AS (
     VALUES {", ".join(f"('{rule.feature}', {_text(rule.message)})" for rule in RULES)}
 ), scaled AS (
     SELECT *, round(value * 1e9)::HUGEINT AS billionths,
            if(feature = 'avg_gap_between_sessions', 100000000, 10000000) AS unit,
            billionths // unit + (2 * (billionths % unit) + billionths // unit % 2 > unit)::INT AS units
-    FROM ({RISK_FACTORS}) WHERE is_top
+    FROM ({factors_for(matrix)}) WHERE is_top
 )
-SELECT user_id, factor_rank, feature,
-       CASE WHEN feature IN ('activity_trend', 'avg_quiz_score_pct', 'mastery_rate') THEN units || '%'
-            WHEN feature = 'avg_gap_between_sessions' THEN (units // 10) || '.' || (units % 10)
-            WHEN feature NOT IN ('is_trial_expired', 'has_subscription') THEN value::BIGINT::VARCHAR END AS shown,
+SELECT *, CASE WHEN feature IN ('activity_trend', 'avg_quiz_score_pct', 'mastery_rate') THEN units || '%'
+               WHEN feature = 'avg_gap_between_sessions' THEN (units // 10) || '.' || (units % 10)
+               WHEN feature NOT IN ('is_trial_expired', 'has_subscription') THEN value::BIGINT::VARCHAR END AS shown,
        replace(template, '{{}}', coalesce(shown, '')) AS message
 FROM scaled JOIN templates USING (feature)
 """
 
-_SENTENCES = GENERAL_ADVICE | {rule.feature: rule.advice for rule in RULES}
 
-RECOMMENDATIONS = f"""
+def _advice_for(matrix: str) -> str:
+    sentences = GENERAL_ADVICE | {rule.feature: rule.advice for rule in RULES}
+    return f"""
 WITH sentences(advice, sentence) AS (
-    VALUES {", ".join(f"('{advice}', {_text(sentence)})" for advice, sentence in _SENTENCES.items())}
+    VALUES {", ".join(f"('{advice}', {_text(sentence)})" for advice, sentence in sentences.items())}
 ), advised AS (
-    SELECT user_id, risk_level, feature AS top_factor,
+    SELECT cutoff, user_id, risk_level, feature AS top_factor,
            CASE WHEN risk_level = 'low' THEN 'engaged' WHEN feature IS NULL THEN 'monitor'
                 WHEN feature IN ('active_days_last_14', 'mastery_rate', 'total_writing_submissions') THEN 'generic'
                 ELSE feature END AS advice,
            risk_level = 'high' AND feature IS NOT NULL AS urgent
-    FROM ({CHAMPION_SCORES}) LEFT JOIN (FROM ({RISK_FACTORS}) WHERE factor_rank = 1) USING (user_id)
+    FROM ({scores_for(matrix)}) LEFT JOIN (FROM ({factors_for(matrix)}) WHERE factor_rank = 1) USING (cutoff, user_id)
 )
 SELECT advised.*, if(urgent, {_text(URGENT_PREFIX)}, '') || sentence AS recommendation
 FROM advised JOIN sentences USING (advice)
 """
 
-PREDICTION_RECORDS = f"""
-WITH top AS (
-    SELECT user_id, list(feature ORDER BY factor_rank) AS features,
+
+def records_for(matrix: str) -> str:
+    """The whole record of each row of a matrix query, generated at its cut-off."""
+    return f"""
+WITH known AS MATERIALIZED ({matrix}), top AS (
+    SELECT cutoff, user_id, list(feature ORDER BY factor_rank) AS features,
            list(printf('%.2f', value)::DOUBLE ORDER BY factor_rank) AS amounts,
            list(threshold ORDER BY factor_rank) AS thresholds, list(severity ORDER BY factor_rank) AS severities,
            list(message ORDER BY factor_rank) AS messages
-    FROM ({RISK_FACTORS}) JOIN ({FACTOR_MESSAGES}) USING (user_id, factor_rank, feature)
-    GROUP BY user_id
+    FROM ({_messages_for("FROM known")})
+    GROUP BY cutoff, user_id
 )
-SELECT user_id, user_name AS name, email, dropout_probability, s.risk_level, risk_rank, days_since_last_activity,
-       total_quizzes, words_mastered, current_streak, has_subscription = 1 AS has_subscription, recommendation,
-       count(*) OVER () AS total_students, TIMESTAMP '2025-06-30' AS generated_at,
+SELECT user_id, user_name AS name, email, dropout_probability, s.risk_level,
+       row_number() OVER (PARTITION BY cutoff ORDER BY dropout_probability DESC, user_id) AS risk_rank,
+       days_since_last_activity, total_quizzes, words_mastered, current_streak,
+       has_subscription = 1 AS has_subscription, recommendation,
+       count(*) OVER (PARTITION BY cutoff) AS total_students, cutoff AS generated_at,
        coalesce(features, []) AS factor_feature, coalesce(amounts, []) AS factor_value,
        coalesce(thresholds, []) AS factor_threshold, coalesce(severities, []) AS factor_severity,
        coalesce(messages, []) AS factor_message
-FROM ({CHAMPION_SCORES}) s
+FROM ({scores_for("FROM known")}) s
 JOIN dim_users USING (user_id)
-JOIN ({CURRENT_MATRIX}) USING (user_id)
-JOIN ({RECOMMENDATIONS}) USING (user_id)
-LEFT JOIN top USING (user_id)
+JOIN ({_advice_for("FROM known")}) USING (cutoff, user_id)
+LEFT JOIN top USING (cutoff, user_id)
 """
 
+
+RISK_FACTORS = f"SELECT * EXCLUDE (cutoff) FROM ({factors_for(CURRENT_MATRIX)})"
+FACTOR_MESSAGES = f"SELECT user_id, factor_rank, feature, shown, message FROM ({_messages_for(CURRENT_MATRIX)})"
+RECOMMENDATIONS = f"SELECT * EXCLUDE (cutoff) FROM ({_advice_for(CURRENT_MATRIX)})"
+PREDICTION_RECORDS = records_for(CURRENT_MATRIX)
+
 VERSIONS_AGAINST_CHAMPION = f"""
 WITH scores AS MATERIALIZED (
     SELECT version, version = (SELECT version FROM ({CHAMPION})) AS is_champion, user_id, p, risk_level

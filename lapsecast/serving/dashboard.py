@@ -1,6 +1,6 @@
 """The dashboard's views of the published runs."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsecast.functions.numbers import ratio, rounded
@@ -10,55 +10,77 @@ from lapsecast.scoring.bands import PROBABILITY_PLACES, RISK_LEVELS, riskiest_fi
 from lapsecast.serving.freshness import published_runs
 from lapsecast.serving.records import is_usable, parse_records, usable_records
 
+COMMON_FACTORS = 10
+
+# Each record is counted in the tally of its first factor, or in that of no factor.
+_RECORD_COUNTS = {
+    "total_students": "count_if(leads AND usable)",
+    "n_unusable": "count_if(leads AND NOT usable)",
+    **{f"{level}_risk_count": f"count_if(leads AND usable AND risk_level = '{level}')" for level in RISK_LEVELS},
+}
+
 
 def _latest_stamp(snapshots: DataFrame) -> str | None:
     return snapshots.select("run_stamp").distinct().agg(F.max("run_stamp")).first()[0]
 
 
-def run_summaries(snapshots: DataFrame, n_factors: int = 10) -> DataFrame:
-    """Per run: students per band, the mean probability, and the most common factors of high and medium risks.
+def _sums(*more: str) -> list[Column]:
+    return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*_RECORD_COUNTS, "probability_sum", *more)]
 
-    Equally common factors are listed in the order in which a reader of the ranked records meets them. Records are
-    parsed once: each is counted along with its first factor, or alone if it has none.
-    """
-    parsed = parse_records(snapshots, ["dropout_probability", "risk_level", "top_risk_factors"], ["feature"])
-    counted_factors = "IF(usable AND risk_level IN ('high', 'medium'), top_risk_factors.feature, NULL)"
-    entries = (
-        parsed.withColumn("usable", is_usable())
-        .selectExpr("*", f"posexplode_outer({counted_factors}) AS (place, feature)")
-        .withColumn("leads", F.expr("coalesce(place, 0) = 0"))
-    )
-    record_totals = {
-        "total_students": "count_if(leads AND usable)",
-        "n_unusable": "count_if(leads AND NOT usable)",
-        **{f"{level}_risk_count": f"count_if(leads AND usable AND risk_level = '{level}')" for level in RISK_LEVELS},
-    }
-    by_factor = entries.groupBy("run_stamp", "feature").agg(
-        *[F.expr(f"{total} AS {name}") for name, total in record_totals.items()],
-        F.expr("sum(dropout_probability) FILTER (WHERE leads AND usable) AS probability_sum"),
-        F.count("feature").alias("mentions"),
-        F.expr("min(struct(-dropout_probability, user_id, place)) AS first_met"),
-    )
-    place = F.row_number().over(Window.partitionBy("run_stamp").orderBy(F.desc("mentions"), "first_met"))
-    listed = f"collect_list(struct(place, feature, mentions)) FILTER (WHERE place <= {n_factors:d} AND mentions > 0)"
-    by_run = (
-        by_factor.withColumn("place", place)
-        .groupBy("run_stamp")
+
+def factor_tallies(records: DataFrame, group: str) -> DataFrame:
+    """Per `group` and feature, what a summary needs of records that say if they are `usable` and list `factors`."""
+    counted_factors = "IF(usable AND risk_level IN ('high', 'medium'), factors, NULL)"
+    entries = records.selectExpr("*", f"posexplode_outer({counted_factors}) AS (place, feature)")
+    return (
+        entries.withColumn("leads", F.expr("coalesce(place, 0) = 0"))
+        .groupBy(group, "feature")
         .agg(
-            *[F.sum(name).alias(name) for name in [*record_totals, "probability_sum"]],
-            F.expr(f"sort_array({listed}) AS top"),
+            *[F.expr(f"{count} AS {name}") for name, count in _RECORD_COUNTS.items()],
+            F.expr("sum(dropout_probability) FILTER (WHERE leads AND usable) AS probability_sum"),
+            F.count("feature").alias("mentions"),
+            F.expr("min(struct(-dropout_probability, user_id, place)) AS first_met"),
         )
     )
-    return by_run.select(
-        "run_stamp",
-        (F.col("run_stamp") == _latest_stamp(snapshots)).alias("is_latest"),
-        *record_totals,
-        rounded(ratio("probability_sum", "total_students"), PROBABILITY_PLACES).alias("avg_dropout_probability"),
+
+
+def merged_tallies(tallies: DataFrame, group: str) -> DataFrame:
+    """The `factor_tallies` of each `group`, from those of its disjoint parts."""
+    return tallies.groupBy(group, "feature").agg(*_sums("mentions"), F.min("first_met").alias("first_met"))
+
+
+def summaries_of(tallies: DataFrame, group: str, mean_probability: Column) -> DataFrame:
+    """Per `group`: students per band, the mean probability, and the most common factors of high and medium risks.
+
+    Equally common factors are listed in the order in which a reader of the ranked records meets them.
+    """
+    place = F.row_number().over(Window.partitionBy(group).orderBy(F.desc("mentions"), "first_met"))
+    listed = f"collect_list(struct(place, feature, mentions)) FILTER (WHERE place <= {COMMON_FACTORS} AND mentions > 0)"
+    totals = tallies.withColumn("place", place).groupBy(group).agg(*_sums(), F.expr(f"sort_array({listed}) AS top"))
+    return totals.select(
+        group,
+        *_RECORD_COUNTS,
+        mean_probability.alias("avg_dropout_probability"),
         F.col("top.feature").alias("top_factors"),
         F.col("top.mentions").alias("top_factor_counts"),
     )
 
 
+def summaries_by_run(snapshots: DataFrame) -> DataFrame:
+    """The summary of each published run, from one parse of its records."""
+    parsed = parse_records(snapshots, ["dropout_probability", "risk_level", "top_risk_factors"], ["feature"])
+    records = parsed.withColumns({"usable": is_usable(), "factors": F.col("top_risk_factors.feature")})
+    mean = rounded(ratio("probability_sum", "total_students"), PROBABILITY_PLACES)
+    return summaries_of(factor_tallies(records, "run_stamp"), "run_stamp", mean)
+
+
+def run_summaries(snapshots: DataFrame) -> DataFrame:
+    """`summaries_by_run`, with the latest run marked."""
+    summaries = summaries_by_run(snapshots)
+    is_latest = (F.col("run_stamp") == _latest_stamp(snapshots)).alias("is_latest")
+    return summaries.select("run_stamp", is_latest, *summaries.columns[1:])
+
+
 def riskiest_per_band(snapshots: DataFrame, size: int) -> DataFrame:
     """The `size` riskiest students of each band in the latest run, with the message of their top factor."""
     latest = snapshots.where(F.col("run_stamp") == _latest_stamp(snapshots))

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsecast.functions.times import day_number, day_number_of, elapsed_seconds, hour_start
+from lapsecast.functions.times import day_number, day_number_of, elapsed_seconds, hour_start, instant
 from lapsecast.operators.small import collect_bounded, local_frame
 
 MAX_AGE_MINUTES = 1440
@@ -24,9 +24,14 @@ class Run(NamedTuple):
     run_stamp: str
 
 
-def published_runs(snapshots: DataFrame) -> list[Run]:
-    """Every run with the time of its last write."""
+def published_runs(snapshots: DataFrame, span: tuple[datetime, datetime] | None = None) -> list[Run]:
+    """Every run with the time of its last write, or only those that can be current within a `span` of time."""
     times = snapshots.groupBy("run_stamp").agg(F.max("written_at").alias("run_time"))
+    if span:
+        # The runs written before the span make one group, of which only the greatest stamp matters.
+        first, last = map(instant, span)
+        rivals = times.where(F.col("run_time") <= last).groupBy(F.greatest("run_time", first))
+        times = rivals.agg(F.max(F.struct("run_stamp", "run_time")).alias("run")).select("run.*")
     return [Run(**run) for run in collect_bounded(times, MAX_RUNS, "published runs")]
 
 
@@ -56,10 +61,8 @@ class RunTimeline:
         run = self._runs[written - 1]
         return run.run_stamp if now - run.run_time <= timedelta(minutes=self.max_age_minutes) else None
 
-    def stamps_between(self, first: datetime | None, last: datetime | None) -> list[str]:
-        """The runs that are current at some instant from `first` to `last`; none for an empty span."""
-        if first is None or last is None:
-            return []
+    def stamps_between(self, first: datetime, last: datetime) -> list[str]:
+        """The runs that are current at some instant from `first` to `last`."""
         return [run.run_stamp for run in self._runs[max(self._written_by(first) - 1, 0) : self._written_by(last)]]
 
     def _written_by(self, now: datetime) -> int:

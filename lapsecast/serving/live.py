@@ -7,25 +7,76 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsecast.features.matrix import features_as_of
+from lapsecast.features.spans import feature_spans
 from lapsecast.functions.times import instant
 from lapsecast.models.registry import Model
+from lapsecast.operators.intervals import nodes_above, nodes_within
+from lapsecast.operators.ordering import ranked
 from lapsecast.operators.skew import lookup_join
-from lapsecast.scoring.bands import with_risk
-from lapsecast.scoring.predictions import HEADLINE_FEATURES
+from lapsecast.scoring.bands import PROBABILITY_PLACES, with_risk
+from lapsecast.scoring.explain import top_factors, with_risk_factors
+from lapsecast.scoring.predictions import CONTACT, with_explanation
+from lapsecast.serving.dashboard import factor_tallies, merged_tallies, summaries_of
 from lapsecast.serving.freshness import RunTimeline
-from lapsecast.serving.records import usable_records
+from lapsecast.serving.log import LOGGED_FIELDS
+from lapsecast.serving.records import RECORD_FIELDS, usable_records
+from lapsecast.serving.requests import longest_pages
 from lapsecast.session import materialized
 from lapsecast.sources.datasets import RawData
 
 
 def score_lookups(lookups: DataFrame, raw: RawData, model: Model) -> DataFrame:
-    """Score each (request_id, user_id, requested_at) with the student's features at the instant of the request."""
-    asked = lookups.selectExpr("request_id", "user_id", "requested_at AS cutoff")
+    """Each (request_id, user_id, requested_at) with whether the student is `found`, and their whole record as of
+    the instant of the request."""
+    asked = lookups.selectExpr("request_id", "user_id", "requested_at", "requested_at AS cutoff")
     probes = materialized(asked.select("user_id", "cutoff").distinct())
-    scores = with_risk(features_as_of(raw, probes), model)
+    records = with_explanation(with_risk(features_as_of(raw.for_users(probes), probes, CONTACT), model), model)
     found = F.col("risk_level").isNotNull().alias("found")
-    answered = lookup_join(asked, scores, ["user_id", "cutoff"])
-    return answered.select("request_id", "user_id", found, "dropout_probability", "risk_level", *HEADLINE_FEATURES)
+    answered = lookup_join(asked, records, ["user_id", "cutoff"])
+    return answered.select("request_id", "requested_at", "user_id", found, *RECORD_FIELDS)
+
+
+class Rescoring:
+    """Every student's score at the instant of each of the `requests`, for pages and summaries.
+
+    A student is scored once per span of instants in which their features stand still. Spans are ranked and summed
+    per node of a tree over the instants, and a request merges the few nodes above it. So the work grows with the
+    students' changes plus the requests, times a logarithm, and not with students times requests.
+    """
+
+    def __init__(self, requests: DataFrame, raw: RawData, model: Model):
+        instants = requests.select(F.col("requested_at").alias("cutoff")).distinct()
+        numbered, self._count = ranked(instants, ["cutoff"], "cutoff_no", start=0)
+        self._cutoffs = materialized(numbered)
+        explained = with_risk_factors(with_risk(feature_spans(raw, self._cutoffs), model), model.importances)
+        shown = {"has_subscription": F.col("has_subscription") == 1, "factors": top_factors()["feature"]}
+        spans = explained.withColumns(shown).select("first_no", "end_no", "user_id", *LOGGED_FIELDS, "factors")
+        node = F.explode(nodes_within("first_no", "end_no", self._count))
+        self._scores = materialized(spans).withColumn("node", node).drop("first_no", "end_no")
+
+    def _under_nodes(self, requests: DataFrame) -> DataFrame:
+        numbered = lookup_join(requests, self._cutoffs.withColumnRenamed("cutoff", "requested_at"), ["requested_at"])
+        return numbered.withColumn("node", F.explode(nodes_above("cutoff_no", self._count)))
+
+    def pages(self, routed: DataFrame) -> DataFrame:
+        """request_id, requested_at and the `page` of each routed page request."""
+        tops = materialized(longest_pages(self._scores.drop("factors"), "node"))
+        page = F.expr("slice(sort_array(flatten(collect_list(slice(entries, 1, size)))), 1, size) AS page")
+        parts = lookup_join(self._under_nodes(routed), tops, ["node", "level"])
+        return parts.groupBy("request_id", "requested_at", "size").agg(page).drop("size")
+
+    def summaries(self, routed: DataFrame) -> DataFrame:
+        """request_id, requested_at and the summary of each routed overview request."""
+        # In whole units of the last decimal place the mean is exact, and an exact half goes to the even neighbour.
+        unit = 10**PROBABILITY_PLACES
+        in_units = self._scores.withColumn("dropout_probability", F.expr(f"bigint(rint(dropout_probability * {unit}))"))
+        whole, rest = (f"(probability_sum {operator} greatest(total_students, 1))" for operator in ("div", "%"))
+        mean = F.expr(f"({whole} + int(2 * {rest} + {whole} % 2 > total_students)) / {unit}")
+
+        per_node = materialized(factor_tallies(in_units.withColumn("usable", F.lit(True)), "node"))
+        asked = self._under_nodes(routed).select(F.struct("request_id", "requested_at").alias("request"), "node")
+        tallies = merged_tallies(lookup_join(asked, per_node, ["node"]), "request")
+        return summaries_of(tallies, "request", mean).select("request.*", "*").drop("request")
 
 
 def serve_everyone(

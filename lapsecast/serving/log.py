@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsecast.operators.ordering import numbered
-from lapsecast.operators.reshape import union_all
-from lapsecast.serving.freshness import RunTimeline
-from lapsecast.serving.records import usable_records
-from lapsecast.serving.requests import LOOKUP_ENDPOINT, PAGE_ENDPOINT, answer_lookups, answer_pages
-from lapsecast.session import materialized
+from lapsecast.serving.requests import LOOKUP_ENDPOINT, PAGE_ENDPOINT
 from lapsecast.sources.schemas import TABLE_SCHEMAS
-from lapsecast.storage.tables import AppendTable
+from lapsecast.storage.tables import Journal
 
+# What the log keeps of a record.
+LOGGED_FIELDS = ("dropout_probability", "risk_level", "days_since_last_activity", "has_subscription")
 REQUIRED_COLUMNS = (
     "log_id", "logged_at", "user_id", "dropout_probability", "risk_level", "model_version", "source", "endpoint",
 )
@@ -21,12 +19,16 @@ class PredictionLog:
     """An append-only table stored by log date. It comes into being with its first batch."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._table = AppendTable(spark, root, f"{TABLE_SCHEMAS['prediction_log']}, log_date date", "log_date")
+        schema = f"{TABLE_SCHEMAS['prediction_log']}, log_date date"
+        self._table = Journal(spark, root, schema, "log_date", marks={"log_id": F.col("log_id")})
 
     def last_log_id(self) -> int:
-        """The greatest id in use, from the batches' manifests; 0 for an empty log."""
-        greatest = [batch.manifest["last_log_id"] for batch in self._table.batches.all()]
-        return max((log_id for log_id in greatest if log_id is not None), default=0)
+        """The greatest id in use, from the newest batch's manifest; 0 for an empty log."""
+        return self._table.high_water().get("log_id", 0)
+
+    def holds(self, batch_id: str | None) -> bool:
+        """Whether a batch of this id was logged."""
+        return self._table.find(batch_id) is not None
 
     def land(self, rows: DataFrame, batch_id: str | None = None) -> None:
         """Append rows that have their log_id already. A null in a required column fails the whole batch."""
@@ -37,10 +39,12 @@ class PredictionLog:
             for name in REQUIRED_COLUMNS
         }
         dated = rows.withColumns(checked).withColumn("log_date", F.to_date("logged_at"))
-        self._table.append(dated, batch_id, {"last_log_id": F.max("log_id")})
+        self._table.append(dated, batch_id)
 
     def append(self, servings: DataFrame, batch_id: str | None = None) -> None:
         """Append servings under new ids. An unknown recency is logged as 0 and an unknown subscription as false."""
+        if self.holds(batch_id):
+            return
         filled = servings.fillna({"days_since_last_activity": 0, "has_subscription": False})
         rows, _ = numbered(filled, "log_id", start=self.last_log_id() + 1)
         self.land(rows, batch_id)
@@ -50,21 +54,12 @@ class PredictionLog:
         return self._table.read()
 
 
-def cached_servings(requests: DataFrame, snapshots: DataFrame, timeline: RunTimeline, model_version: str) -> DataFrame:
-    """One row for `PredictionLog.append` per student that a lookup or a page served from a published run."""
-    records = materialized(usable_records(snapshots, "days_since_last_activity", "has_subscription"))
-    looked_up = answer_lookups(requests, records, timeline).where("outcome = 'found'")
-    paged = answer_pages(requests, records, timeline).select("requested_at", F.inline("page"))
-    served = union_all(
-        [looked_up.withColumn("endpoint", F.lit(LOOKUP_ENDPOINT)), paged.withColumn("endpoint", F.lit(PAGE_ENDPOINT))]
-    )
-    return served.select(
-        F.col("requested_at").alias("logged_at"),
-        *records.drop("run_stamp").columns,
-        F.lit(model_version).alias("model_version"),
-        F.lit("cache").alias("source"),
-        "endpoint",
-    )
+def servings_of(lookups: DataFrame, pages: DataFrame) -> DataFrame:
+    """One row for `PredictionLog.append` per student in answered lookups and pages that name their source and model."""
+    served = F.col("requested_at").alias("logged_at"), "user_id", *LOGGED_FIELDS, "model_version", "source"
+    looked_up = lookups.where("risk_level IS NOT NULL").select(*served, F.lit(LOOKUP_ENDPOINT).alias("endpoint"))
+    paged = pages.select("requested_at", "model_version", "source", F.inline("page"))
+    return looked_up.union(paged.select(*served, F.lit(PAGE_ENDPOINT)))
 
 
 def daily_band_volumes(log: DataFrame) -> DataFrame:

@@ -11,21 +11,27 @@ from lapsecast.features.matrix import feature_matrix
 from lapsecast.models.registry import champion_version, load_champion
 from lapsecast.operators.reshape import union_all
 from lapsecast.scoring.bands import with_risk
-from lapsecast.serving.dashboard import band_transitions, riskiest_per_band, run_summaries
-from lapsecast.serving.freshness import MAX_AGE_MINUTES, RunTimeline, hourly_routes
-from lapsecast.serving.live import score_lookups, serve_everyone
-from lapsecast.serving.log import PredictionLog, cached_servings
+from lapsecast.scoring.predictions import HEADLINE_FEATURES
+from lapsecast.serving.dashboard import band_transitions, riskiest_per_band, run_summaries, summaries_by_run
+from lapsecast.serving.desk import CacheDesk, LiveDesk
+from lapsecast.serving.freshness import MAX_AGE_MINUTES, RunTimeline, hourly_routes, published_runs
+from lapsecast.serving.live import serve_everyone
+from lapsecast.serving.log import LOGGED_FIELDS, PredictionLog, servings_of
+from lapsecast.serving.published import PublishedRuns
 from lapsecast.serving.records import store_validated, usable_records
 from lapsecast.serving.requests import (
     DEFAULT_PAGE_SIZE,
+    LOOKUP_ENDPOINTS,
+    PAGE_ENDPOINT,
     PREDICTION_ENDPOINTS,
+    SUMMARY_ENDPOINT,
     answer_lookups,
     answer_pages,
     answer_summaries,
+    page_counts,
     page_overviews,
-    route_lookups,
 )
-from lapsecast.session import scratch_folder
+from lapsecast.session import scratch_folder, side_by_side
 from lapsecast.sources.datasets import extract_folder
 from lapsecast.sources.warehouse import read_table, read_tables
 from lapsecast.storage.snapshots import SnapshotFolder
@@ -61,38 +67,84 @@ def risk_band_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return band_transitions(read_table(spark, data_dir, "prediction_snapshots"))
 
 
+def _asked(spark: SparkSession, data_dir: str, *endpoints: str, **options) -> tuple[DataFrame, PublishedRuns]:
+    requests, snapshots = read_tables(spark, data_dir, "api_requests", "prediction_snapshots")
+    asked = requests.where(F.col("endpoint").isin(*endpoints))
+    return asked, PublishedRuns.in_table(snapshots, asked, **options)
+
+
+def _live_desk(spark: SparkSession, data_dir: str, *endpoints: str) -> LiveDesk:
+    (requests, published), raw, champion = side_by_side(
+        spark,
+        lambda: _asked(spark, data_dir, *endpoints),
+        lambda: extract_folder(spark, data_dir),
+        lambda: load_champion(read_table(spark, data_dir, "model_versions")),
+    )
+    return LiveDesk(requests, published, raw, champion)
+
+
 def snapshot_freshness(spark: SparkSession, data_dir: str, max_age_minutes: int = MAX_AGE_MINUTES) -> DataFrame:
     """Per hour, how many requests a fresh run answered, and why the others needed a rescore."""
-    requests, snapshots = read_tables(spark, data_dir, "api_requests", "prediction_snapshots")
-    timeline = RunTimeline.of(snapshots, max_age_minutes)
-    return hourly_routes(timeline.route(requests.where(F.col("endpoint").isin(*PREDICTION_ENDPOINTS))))
+    requests, published = _asked(spark, data_dir, *PREDICTION_ENDPOINTS, max_age_minutes=max_age_minutes)
+    return hourly_routes(published.timeline.route(requests))
 
 
 def prediction_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request for a ranked page, answered from the run that was current, with the page's own band counts."""
-    requests, snapshots = read_tables(spark, data_dir, "api_requests", "prediction_snapshots")
-    return page_overviews(answer_pages(requests, usable_records(snapshots), RunTimeline.of(snapshots)))
+    requests, published = _asked(spark, data_dir, PAGE_ENDPOINT)
+    return page_overviews(answer_pages(requests, usable_records(published.snapshots), published.timeline))
 
 
 def summary_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request for the overview, answered from the run that was current."""
-    requests, snapshots = read_tables(spark, data_dir, "api_requests", "prediction_snapshots")
-    return answer_summaries(requests, run_summaries(snapshots).drop("is_latest"), RunTimeline.of(snapshots))
+    requests, published = _asked(spark, data_dir, SUMMARY_ENDPOINT)
+    return answer_summaries(requests, summaries_by_run(published.snapshots), published.timeline).drop("requested_at")
 
 
 def student_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every single-student request, answered from the run that was current."""
-    requests, snapshots = read_tables(spark, data_dir, "api_requests", "prediction_snapshots")
-    answered = answer_lookups(requests, usable_records(snapshots), RunTimeline.of(snapshots))
+    requests, published = _asked(spark, data_dir, *LOOKUP_ENDPOINTS)
+    answered = answer_lookups(requests, usable_records(published.of_users_in(requests)), published.timeline)
     return answered.select("request_id", "user_id", "outcome", "run_stamp", "dropout_probability", "risk_level")
 
 
 def live_student_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookups that no fresh run could answer, each scored with the features at the instant of its request."""
-    names = ("api_requests", "prediction_snapshots", "model_versions")
-    requests, snapshots, versions = read_tables(spark, data_dir, *names)
-    live = route_lookups(requests, RunTimeline.of(snapshots)).where("outcome = 'live'")
-    return score_lookups(live, extract_folder(spark, data_dir), load_champion(versions).model)
+    answered = _live_desk(spark, data_dir, *LOOKUP_ENDPOINTS).lookups()
+    return answered.select("request_id", "user_id", "found", "dropout_probability", "risk_level", *HEADLINE_FEATURES)
+
+
+def student_lookup_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every single-student request with the whole record, cached or live; each field of its factors is a list."""
+    live = _live_desk(spark, data_dir, *LOOKUP_ENDPOINTS)
+    return union_all([CacheDesk(live.requests, live.published).lookups(), live.lookups()]).selectExpr(
+        *("request_id", "user_id", "source", "found", "name", "email", "dropout_probability", "risk_level"),
+        "top_risk_factors.feature AS top_factors",
+        "top_risk_factors.value AS factor_values",
+        "top_risk_factors.threshold AS factor_thresholds",
+        "top_risk_factors.severity AS factor_severities",
+        "top_risk_factors.message AS factor_messages",
+        *(*HEADLINE_FEATURES, "has_subscription", "recommendation"),
+    )
+
+
+def live_prediction_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages that no fresh run could answer, each ranking all students as of the instant of its request."""
+    pages = _live_desk(spark, data_dir, PAGE_ENDPOINT).pages()
+    return pages.select(
+        "request_id",
+        F.col("requested_at").alias("cutoff_at"),
+        "model_version",
+        F.col("page.user_id").alias("user_ids"),
+        F.col("page.dropout_probability").alias("probabilities"),
+        *page_counts(),
+    )
+
+
+def live_summary_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overviews that no fresh run could answer, each of all students as of the instant of its request."""
+    summaries = _live_desk(spark, data_dir, SUMMARY_ENDPOINT).summaries()
+    return summaries.withColumnRenamed("requested_at", "cutoff_at").drop("n_unusable", "source", "model_version")
 
 
 def fresh_predictions(
@@ -104,7 +156,7 @@ def fresh_predictions(
 ) -> DataFrame:
     """Everyone's prediction at each of `times`: from the newest run while it is fresh, else by rescoring."""
     snapshots, versions = read_tables(spark, data_dir, "prediction_snapshots", "model_versions")
-    timeline = RunTimeline.of(snapshots, max_age_minutes)
+    timeline = RunTimeline(published_runs(snapshots, (min(times), max(times))), max_age_minutes)
 
     def rescore(now: datetime) -> DataFrame:
         return with_risk(feature_matrix(extract_folder(spark, data_dir), now), load_champion(versions).model)
@@ -112,24 +164,37 @@ def fresh_predictions(
     return union_all(serve_everyone(snapshots, timeline, rescore, now, force_rescore) for now in times)
 
 
-def prediction_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log everything that published runs served, after the existing log, and sum up per day, endpoint and model."""
-    names = ("prediction_log", "api_requests", "prediction_snapshots", "model_versions")
-    history, requests, snapshots, versions = read_tables(spark, data_dir, *names)
+def _logged(spark: SparkSession, data_dir: str, servings: DataFrame, *keys: str) -> DataFrame:
+    """Append the servings to a copy of the existing log, and sum the whole log up."""
     log = PredictionLog(spark, scratch_folder(spark, "prediction-log"))
-    log.land(history)
+    log.land(read_table(spark, data_dir, "prediction_log"))
     last_old_id = log.last_log_id()
-    serving = champion_version(versions)["model_version"]
-    log.append(cached_servings(requests, snapshots, RunTimeline.of(snapshots), serving))
+    log.append(servings)
     return (
         log.read()
-        .groupBy("log_date", "endpoint", "model_version")
+        .groupBy(*keys)
         .agg(
             F.count("*").alias("n_rows"),
             F.count_if(F.col("log_id") > last_old_id).alias("n_new"),
             F.count_distinct("user_id").alias("n_users"),
+            F.count_if(F.col("risk_level") == "high").alias("n_high"),
             F.avg("dropout_probability").alias("mean_probability"),
             F.sum(F.coalesce("days_since_last_activity", F.lit(0))).alias("sum_idle_days"),
             F.count_if("has_subscription").alias("n_subscribed"),
         )
     )
+
+
+def prediction_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log everything that published runs served, after the existing log, and sum up per day, endpoint and model."""
+    champion = champion_version(read_table(spark, data_dir, "model_versions"))["model_version"]
+    desk = CacheDesk(*_asked(spark, data_dir, PAGE_ENDPOINT, *LOOKUP_ENDPOINTS, model_version=champion))
+    servings = servings_of(desk.lookups(LOGGED_FIELDS), desk.pages())
+    return _logged(spark, data_dir, servings, "log_date", "endpoint", "model_version").drop("n_high")
+
+
+def live_prediction_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log everything that rescores served, after the existing log, and sum up per day, source, endpoint and model."""
+    desk = _live_desk(spark, data_dir, PAGE_ENDPOINT, *LOOKUP_ENDPOINTS)
+    servings = servings_of(*side_by_side(spark, desk.lookups, desk.pages))
+    return _logged(spark, data_dir, servings, "log_date", "source", "endpoint", "model_version")

@@ -1,20 +1,17 @@
 """Reading published prediction records, which may be cut off, incomplete or mistyped.
 
-Fields are parsed as variants and their JSON types are checked, since Spark's typed parser would quietly turn a
-number into text or text into a number. A bad record never fails a job.
+Spark's typed parser would quietly turn a number into text, and loses its place after some type errors. So a space is
+put after every opening quote, and all fields are read as text: a JSON string then begins with that space, and any
+other value is its JSON. Reading cannot fail on a value, so whether a record is readable never depends on the fields
+that are asked for, and a bad record never fails a job.
 """
 
 from collections.abc import Iterable
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsecast.functions.times import instant
-from lapsecast.operators.reshape import union_all
 from lapsecast.operators.skew import spread_over_cores
-from lapsecast.operators.small import local_frame
-from lapsecast.sources.schemas import TABLE_SCHEMAS
 from lapsecast.storage.snapshots import SnapshotFolder
 
 FACTOR_FIELDS = {
@@ -40,52 +37,63 @@ RECORD_FIELDS = {
     "recommendation": "string",
 }
 
-# How the names of the variant types begin that each declared type accepts; a fraction is a decimal or a double.
-_VARIANT_TYPES = {"string": "'STR'", "boolean": "'BOO'", "bigint": "'BIG'", "double": "'BIG', 'DEC', 'DOU'"}
+# SQL that says whether a value, read as text, has the JSON type that a declared type asks for.
+_HAS_TYPE = {
+    "string": "startswith({0}, ' ')",
+    "boolean": "{0} IN ('true', 'false')",
+    "bigint": "{0} RLIKE '^-?[0-9]+$'",
+    "double": "left({0}, 1) NOT IN (' ', 't', 'f', '[', '{{')",
+    "array": "startswith({0}, '[')",
+}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
 
-def published_records(folder: SnapshotFolder, since: str = "") -> DataFrame:
-    """The runs that the daily job published from the stamp `since` on, in the shape of `prediction_snapshots`."""
-    runs = [
-        folder.spark.read.text(snapshot.path).select(
-            F.lit(snapshot.name).alias("run_stamp"),
-            instant(datetime.fromisoformat(snapshot.manifest["generated_at"])).alias("written_at"),
-            F.get_json_object("value", "$.user_id").cast("long").alias("user_id"),
-            F.col("value").alias("record_json"),
-        )
-        for snapshot in folder.all()
-        if snapshot.name >= since
-    ]
-    return union_all([local_frame(folder.spark, [], TABLE_SCHEMAS["prediction_snapshots"]), *runs])
+def _as_texts(names: Iterable[str]) -> str:
+    """The schema that reads these fields as text. Their names are strings too, and so begin with a space."""
+    return ", ".join(f"` {name}` string" for name in names)
+
+
+def _has_type(value: str, declared: str | dict) -> str:
+    return _HAS_TYPE[declared if isinstance(declared, str) else "array"].format(value)
 
 
 def _typed(value: str, declared: str | dict) -> str:
-    """SQL for a variant as the declared type; null when it is absent, null or of another JSON type."""
-    if isinstance(declared, str):
-        accepted = f"left(schema_of_variant({value}), 3) IN ({_VARIANT_TYPES[declared]})"
-        return f"IF({accepted}, try_cast({value} AS {declared}), NULL)"
-    entries = f"try_cast({value} AS array<struct<{', '.join(f'{name} variant' for name in declared)}>>)"
-    fields = ", ".join(f"{_typed(f'entry.{name}', kind)} AS {name}" for name, kind in declared.items())
-    return f"transform({entries}, entry -> struct({fields}))"
+    """SQL for a value as the declared type; null when it is absent, null, of another JSON type, or does not fit."""
+    if isinstance(declared, dict):
+        read = f"entry -> IF(startswith(entry, '{{'), from_json(entry, '{_as_texts(declared)}'), NULL)"
+        fields = ", ".join(f"{_typed(f'entry.` {name}`', kind)} AS {name}" for name, kind in declared.items())
+        converted = f"transform(transform(from_json({value}, 'array<string>'), {read}), entry -> struct({fields}))"
+    else:
+        converted = f"substring({value}, 2)" if declared == "string" else f"try_cast({value} AS {declared})"
+    return f"IF({_has_type(value, declared)}, {converted}, NULL)"
 
 
 def parse_records(
     snapshots: DataFrame, fields: Iterable[str] = RECORD_FIELDS, factor_fields: Iterable[str] = FACTOR_FIELDS
 ) -> DataFrame:
-    """Add `readable`, whether record_json is exactly one well-formed JSON object, and the given fields of it."""
+    """Add the given fields of record_json, whether it is `readable` as exactly one well-formed JSON object, and
+    whether it is `well_typed`: all those fields have their JSON type. Of a repeated key the last value counts."""
     declared = RECORD_FIELDS | {"top_risk_factors": {name: FACTOR_FIELDS[name] for name in factor_fields}}
-    # The parser stops after the first value. Inside an envelope, whatever trails the record is an error too.
-    envelope = F.concat(F.lit('{"records":['), "record_json", F.lit('],"closed":true}'))
-    schema = f"records array<struct<{', '.join(f'{name} variant' for name in fields)}>>, closed boolean, damage string"
+    # After a closing quote a space does no harm; only escaped quotes must go without.
+    spaced = F.replace(F.replace("record_json", F.lit('"'), F.lit('" ')), F.lit('\\" '), F.lit('\\"'))
+    # The parser stops after the first value, so the record is put in a list before an end mark. No record can forge
+    # the envelope's names, which lack the space. So it is exactly one value if the mark is second in the list.
+    envelope = F.concat(F.lit('{"listed":['), spaced, F.lit(',{"ends":true}]}'))
+    schema = f"listed array<struct<ends boolean, {_as_texts(fields)}>>, damage string"
     # As a generator the parse runs once; as a plain column it would be repeated inside every filter on a field.
     parsed = F.inline(F.array(F.from_json(envelope, schema, _STRICT_JSON)))
-    typed = [f"{_typed(f'record.{name}', declared[name])} AS {name}" for name in fields]
+    values = {name: f"record.` {name}`" for name in fields}
+    well_typed = " AND ".join(_has_type(value, declared[name]) for name, value in values.items())
     return (
         spread_over_cores(snapshots, "user_id")
         .select("*", parsed)
-        .selectExpr("*", "IF(closed AND damage IS NULL AND size(records) = 1, records[0], NULL) AS record")
-        .selectExpr("* EXCEPT (records, closed, damage, record)", "record IS NOT NULL AS readable", *typed)
+        .selectExpr("*", "IF(damage IS NULL AND get(listed, 1).ends, listed[0], NULL) AS record")
+        .selectExpr(
+            "* EXCEPT (listed, damage, record)",
+            "record IS NOT NULL AS readable",
+            f"coalesce({well_typed}, false) AS well_typed",
+            *[f"{_typed(value, declared[name])} AS {name}" for name, value in values.items()],
+        )
     )
 
 
@@ -96,16 +104,15 @@ def is_usable() -> Column:
 
 def usable_records(snapshots: DataFrame, *fields: str, factor_fields: Iterable[str] = FACTOR_FIELDS) -> DataFrame:
     """run_stamp, user_id, dropout_probability, risk_level and the given fields of the records that can be served."""
-    fields = ["dropout_probability", "risk_level", *fields]
+    fields = dict.fromkeys(["dropout_probability", "risk_level", *fields])
     return parse_records(snapshots, fields, factor_fields).where(is_usable()).select("run_stamp", "user_id", *fields)
 
 
 def validate_records(snapshots: DataFrame) -> DataFrame:
     """Every row with its `problem`: 'unreadable', 'bad_field' or null. Sound rows get fields, the others keep text."""
     any_factor_field_null = " OR ".join(f"factor.{name} IS NULL" for name in FACTOR_FIELDS)
-    any_field_null = " OR ".join(f"{name} IS NULL" for name in RECORD_FIELDS)
     problem = f"""CASE WHEN NOT readable THEN 'unreadable'
-                       WHEN {any_field_null} OR exists(top_risk_factors, factor -> {any_factor_field_null})
+                       WHEN NOT well_typed OR exists(top_risk_factors, factor -> {any_factor_field_null})
                        THEN 'bad_field' END"""
     return (
         parse_records(snapshots)

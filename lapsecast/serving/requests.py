@@ -40,13 +40,21 @@ def answer_lookups(requests: DataFrame, records: DataFrame, timeline: RunTimelin
     return answered.withColumn("outcome", F.expr(settled))
 
 
-def _longest_pages(records: DataFrame) -> DataFrame:
-    """(run_stamp, level, entries): the longest page of each level of each run; the empty level stands for all."""
-    fields = [column for column in records.columns if column != "run_stamp"]
+def route_pages(requests: DataFrame, timeline: RunTimeline) -> DataFrame:
+    """The page requests, each with its outcome so far, its run, its `size` and its `level`, which is empty for all."""
+    size = F.coalesce("page_limit", F.lit(DEFAULT_PAGE_SIZE))
+    routed = _routed(requests, timeline, [PAGE_ENDPOINT], ~size.between(1, MAX_PAGE_SIZE))
+    wanted = F.coalesce("risk_level", F.lit("")).alias("level"), size.try_cast("int").alias("size")
+    return routed.select("request_id", "requested_at", "outcome", "run_stamp", *wanted)
+
+
+def longest_pages(records: DataFrame, group: str) -> DataFrame:
+    """(`group`, level, entries): the longest page of each level of each group. Entries sort riskiest first."""
+    others = [column for column in records.columns if column not in (group, "user_id")]
     listed = records.withColumn("level", F.expr("explode(array_distinct(array('', risk_level)))"))
-    top = top_per_group(listed, ["run_stamp", "level"], riskiest_first(), MAX_PAGE_SIZE, "user_id", "place")
-    entries = F.sort_array(F.collect_list(F.struct("place", *fields)))
-    return top.groupBy("run_stamp", "level").agg(entries.alias("entries"))
+    top = top_per_group(listed, [group, "level"], riskiest_first(), MAX_PAGE_SIZE, "user_id", "place")
+    entry = F.struct((-F.col("dropout_probability")).alias("safety"), "user_id", *others)
+    return top.groupBy(group, "level").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
 
 
 def answer_pages(requests: DataFrame, records: DataFrame, timeline: RunTimeline) -> DataFrame:
@@ -54,27 +62,31 @@ def answer_pages(requests: DataFrame, records: DataFrame, timeline: RunTimeline)
 
     Each page is the head of one of a few lists, so the records are ranked once however many requests there are.
     """
-    size = F.coalesce("page_limit", F.lit(DEFAULT_PAGE_SIZE))
-    routed = _routed(requests, timeline, [PAGE_ENDPOINT], ~size.between(1, MAX_PAGE_SIZE)).selectExpr(
-        "request_id", "requested_at", "outcome", "run_stamp", "coalesce(risk_level, '') AS level", "page_limit"
-    )
-    page = F.when(F.col("outcome") == "cache", F.slice(F.expr("coalesce(entries, array())"), 1, size.cast("int")))
-    answered = lookup_join(routed, _longest_pages(records), ["run_stamp", "level"])
-    return answered.select("request_id", "requested_at", "outcome", "run_stamp", page.alias("page"))
+    answered = lookup_join(route_pages(requests, timeline), longest_pages(records, "run_stamp"), ["run_stamp", "level"])
+    page = "IF(outcome = 'cache', slice(coalesce(entries, array()), 1, size), NULL) AS page"
+    return answered.selectExpr("request_id", "requested_at", "outcome", "run_stamp", page)
+
+
+def route_summaries(requests: DataFrame, timeline: RunTimeline) -> DataFrame:
+    """The overview requests, each with its outcome and the run that is to answer it."""
+    routed = _routed(requests, timeline, [SUMMARY_ENDPOINT], F.lit(False))
+    return routed.select("request_id", "requested_at", "outcome", "run_stamp")
 
 
 def answer_summaries(requests: DataFrame, summaries: DataFrame, timeline: RunTimeline) -> DataFrame:
     """Every overview request with its outcome and, for 'cache', the row of `summaries` for the run that it saw."""
-    routed = _routed(requests, timeline, [SUMMARY_ENDPOINT], F.lit(False)).select("request_id", "outcome", "run_stamp")
+    routed = route_summaries(requests, timeline)
     return lookup_join(routed, summaries, ["run_stamp"]).select(*routed.columns, *summaries.drop("run_stamp").columns)
 
 
+def page_counts() -> list[Column]:
+    """How many students a `page` holds, in all and in each band."""
+    levels = F.col("page.risk_level")
+    total = F.array_size(levels).cast("long")
+    bands = [(total - F.array_size(F.array_remove(levels, band))).alias(f"{band}_risk_count") for band in RISK_LEVELS]
+    return [total.alias("total_students"), *bands]
+
+
 def page_overviews(pages: DataFrame) -> DataFrame:
     """Answered pages reduced to their students' ids and their own band counts."""
-    listed = pages.selectExpr("*", "page.user_id AS user_ids", "page.risk_level AS levels")
-    counts = [
-        f"bigint(array_size(levels) - array_size(array_remove(levels, '{level}'))) AS {level}_risk_count"
-        for level in RISK_LEVELS
-    ]
-    total = "bigint(array_size(levels)) AS total_students"
-    return listed.selectExpr("request_id", "outcome", "run_stamp", "user_ids", total, *counts)
+    return pages.select("request_id", "outcome", "run_stamp", F.col("page.user_id").alias("user_ids"), *page_counts())

@@ -2,7 +2,7 @@
 
 from lapsecast.features.sql import matrix_at, matrix_for
 from lapsecast.models.sql import CHAMPION
-from lapsecast.scoring.sql import scores_for
+from lapsecast.scoring.sql import factors_for, records_for, scores_for
 
 _JSON_TYPES = {
     "VARCHAR": ["VARCHAR"],
@@ -163,11 +163,86 @@ SELECT request_id, user_id, requested_at AS cutoff
 FROM api_requests WHERE request_id IN (SELECT request_id FROM ({LOOKUP_ANSWERS}) WHERE outcome = 'live')
 """
 
+_LOOKUP_MATRIX = matrix_for(f"SELECT DISTINCT user_id, cutoff FROM ({_LIVE_LOOKUPS})")
+
 LIVE_LOOKUP_SCORES = f"""
 SELECT request_id, user_id, risk_level IS NOT NULL AS found, dropout_probability, risk_level,
        days_since_last_activity, total_quizzes, words_mastered, current_streak
-FROM ({_LIVE_LOOKUPS})
-LEFT JOIN ({scores_for(matrix_for(f"SELECT DISTINCT user_id, cutoff FROM ({_LIVE_LOOKUPS})"))}) USING (user_id, cutoff)
+FROM ({_LIVE_LOOKUPS}) LEFT JOIN ({scores_for(_LOOKUP_MATRIX)}) USING (user_id, cutoff)
+"""
+
+
+def _factor_list(name: str, sql_type: str) -> str:
+    return f"list_transform(factors, lambda f: {_field(name, sql_type, 'f')})"
+
+
+_FIGURES = "days_since_last_activity, total_quizzes, words_mastered, current_streak, has_subscription, recommendation"
+
+LOOKUP_RECORDS = f"""
+SELECT request_id, user_id, if(outcome = 'invalid', NULL, 'cache') AS source, outcome = 'found' AS found,
+       name, email, r.dropout_probability, r.risk_level,
+       {_factor_list("feature", "VARCHAR")} AS top_factors, {_factor_list("value", "DOUBLE")} AS factor_values,
+       {_factor_list("threshold", "DOUBLE")} AS factor_thresholds,
+       {_factor_list("severity", "DOUBLE")} AS factor_severities,
+       {_factor_list("message", "VARCHAR")} AS factor_messages, {_FIGURES}
+FROM ({LOOKUP_ANSWERS}) LEFT JOIN ({USABLE_RECORDS}) r USING (run_stamp, user_id) WHERE outcome != 'live'
+UNION ALL
+SELECT request_id, q.user_id, 'live', risk_level IS NOT NULL, name, email, dropout_probability, risk_level,
+       factor_feature, factor_value, factor_threshold, factor_severity, factor_message, {_FIGURES}
+FROM ({_LIVE_LOOKUPS}) q LEFT JOIN ({records_for(_LOOKUP_MATRIX)}) r ON r.user_id = q.user_id AND generated_at = cutoff
+"""
+
+
+def _live_requests(condition: str) -> str:
+    routed = _routed(f"FROM api_requests WHERE {condition}")
+    return f"SELECT *, requested_at AS cutoff FROM ({routed}) WHERE reason != 'cache'"
+
+
+def _everyone_at(requests: str) -> str:
+    return matrix_for(f"SELECT DISTINCT u.user_id, cutoff FROM ({requests}), dim_users u")
+
+
+_LIVE_PAGES = _live_requests("endpoint = '/predictions' AND coalesce(page_limit, 100) BETWEEN 1 AND 500")
+
+_LIVE_PAGE_ENTRIES = f"""
+SELECT request_id, s.*,
+       row_number() OVER (PARTITION BY request_id ORDER BY dropout_probability DESC, s.user_id) AS place
+FROM ({_LIVE_PAGES}) q
+JOIN ({scores_for(_everyone_at(_LIVE_PAGES))}) s
+    ON s.cutoff = q.cutoff AND coalesce(q.risk_level, '') IN ('', s.risk_level)
+QUALIFY place <= coalesce(page_limit, 100)
+"""
+
+LIVE_PAGE_ANSWERS = f"""
+SELECT request_id, q.cutoff AS cutoff_at, (SELECT model_version FROM ({CHAMPION})) AS model_version,
+       coalesce(list(e.user_id ORDER BY place) FILTER (place > 0), []) AS user_ids,
+       coalesce(list(dropout_probability ORDER BY place) FILTER (place > 0), []) AS probabilities,
+       count(place) AS total_students, count(*) FILTER (e.risk_level = 'high') AS high_risk_count,
+       count(*) FILTER (e.risk_level = 'medium') AS medium_risk_count,
+       count(*) FILTER (e.risk_level = 'low') AS low_risk_count
+FROM ({_LIVE_PAGES}) q LEFT JOIN ({_LIVE_PAGE_ENTRIES}) e USING (request_id)
+GROUP BY request_id, q.cutoff
+"""
+
+_LIVE_SUMMARIES = _live_requests("endpoint = '/summary'")
+
+LIVE_SUMMARY_ANSWERS = f"""
+WITH known AS MATERIALIZED ({_everyone_at(_LIVE_SUMMARIES)}), scores AS ({scores_for("FROM known")}), mentions AS (
+    SELECT cutoff, feature, row_number() OVER (ORDER BY dropout_probability DESC, user_id, factor_rank) AS met
+    FROM scores JOIN ({factors_for("FROM known")}) USING (cutoff, user_id) WHERE is_top AND risk_level != 'low'
+), common AS (
+    SELECT cutoff, list(feature ORDER BY n DESC, met)[:10] AS features, list(n ORDER BY n DESC, met)[:10] AS counts
+    FROM (SELECT cutoff, feature, count(*) AS n, min(met) AS met FROM mentions GROUP BY ALL)
+    GROUP BY cutoff
+)
+SELECT request_id, cutoff AS cutoff_at, count(s.user_id) AS total_students,
+       count(*) FILTER (s.risk_level = 'high') AS high_risk_count,
+       count(*) FILTER (s.risk_level = 'medium') AS medium_risk_count,
+       count(*) FILTER (s.risk_level = 'low') AS low_risk_count,
+       coalesce(round_even(avg(round(dropout_probability * 10000)), 0) / 10000, 0) AS avg_dropout_probability,
+       coalesce(any_value(features), []) AS top_factors, coalesce(any_value(counts), []) AS top_factor_counts
+FROM ({_LIVE_SUMMARIES}) LEFT JOIN scores s USING (cutoff) LEFT JOIN common USING (cutoff)
+GROUP BY request_id, cutoff
 """
 
 _TWO_INSTANTS = ("2025-06-30 00:00:00", "2025-06-30 12:00:00")
@@ -181,23 +256,43 @@ SELECT requested_at, user_id, 'live', NULL, dropout_probability, risk_level
 FROM servings JOIN ({scores_for(matrix_at(*_TWO_INSTANTS))}) ON cutoff = requested_at WHERE reason != 'cache'
 """
 
-LOG_AFTER_SERVING = f"""
-WITH served AS (
-    SELECT requested_at AS logged_at, '/predictions' AS endpoint, user_id, dropout_probability,
-           days_since_last_activity, has_subscription
-    FROM ({_PAGE_ENTRIES}) WHERE user_id IS NOT NULL
-    UNION ALL
-    SELECT requested_at, '/predictions/{{user_id}}', r.user_id, r.dropout_probability,
-           days_since_last_activity, has_subscription
-    FROM ({LOOKUP_ANSWERS}) JOIN ({USABLE_RECORDS}) r USING (run_stamp, user_id) JOIN api_requests USING (request_id)
-), log AS (
-    FROM prediction_log
-    UNION ALL BY NAME SELECT *, (SELECT model_version FROM ({CHAMPION})) AS model_version FROM served
-)
-SELECT logged_at::DATE AS log_date, endpoint, model_version, count(*) AS n_rows, count(*) - count(log_id) AS n_new,
-       count(DISTINCT user_id) AS n_users, avg(dropout_probability) AS mean_probability,
+CACHED_SERVINGS = f"""
+SELECT requested_at AS logged_at, 'cache' AS source, '/predictions' AS endpoint, user_id, dropout_probability,
+       risk_level, days_since_last_activity, has_subscription
+FROM ({_PAGE_ENTRIES}) WHERE user_id IS NOT NULL
+UNION ALL
+SELECT requested_at, 'cache', '/predictions/{{user_id}}', r.user_id, r.dropout_probability,
+       r.risk_level, days_since_last_activity, has_subscription
+FROM ({LOOKUP_ANSWERS}) JOIN ({USABLE_RECORDS}) r USING (run_stamp, user_id) JOIN api_requests USING (request_id)
+"""
+
+LIVE_SERVINGS = f"""
+SELECT cutoff AS logged_at, 'live' AS source, endpoint, user_id, dropout_probability,
+       risk_level, days_since_last_activity, has_subscription = 1 AS has_subscription
+FROM (SELECT *, '/predictions' AS endpoint FROM ({_LIVE_PAGE_ENTRIES})
+      UNION ALL BY NAME
+      SELECT *, '/predictions/{{user_id}}' AS endpoint
+      FROM ({_LIVE_LOOKUPS}) JOIN ({scores_for(_LOOKUP_MATRIX)}) USING (user_id, cutoff))
+"""
+
+
+def log_with(servings: str) -> str:
+    """The existing log and the rows of a query of servings, which have the champion's version and no log_id."""
+    added = f"SELECT *, (SELECT model_version FROM ({CHAMPION})) AS model_version FROM ({servings})"
+    return f"FROM prediction_log UNION ALL BY NAME {added}"
+
+
+def _log_volumes(servings: str, keys: str) -> str:
+    return f"""
+SELECT logged_at::DATE AS log_date, {keys}, count(*) AS n_rows, count(*) - count(log_id) AS n_new,
+       count(DISTINCT user_id) AS n_users, count(*) FILTER (risk_level = 'high') AS n_high,
+       avg(dropout_probability) AS mean_probability,
        coalesce(sum(days_since_last_activity), 0)::BIGINT AS sum_idle_days,
        count(*) FILTER (has_subscription) AS n_subscribed
-FROM log
+FROM ({log_with(servings)})
 GROUP BY ALL
 """
+
+
+LOG_AFTER_SERVING = f"SELECT * EXCLUDE (n_high) FROM ({_log_volumes(CACHED_SERVINGS, 'endpoint, model_version')})"
+LOG_AFTER_RESCORING = _log_volumes(LIVE_SERVINGS, "source, endpoint, model_version")

@@ -1,7 +1,6 @@
 """Jobs on the streams of requests and of served predictions."""
 
-from collections.abc import Callable
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +9,11 @@ from lapsecast.dates import LABEL_WINDOW_DAYS
 from lapsecast.monitoring.outcomes import is_matured, with_return_wait
 from lapsecast.operators.ordering import latest_per_key
 from lapsecast.operators.reshape import union_all
-from lapsecast.serving.freshness import MAX_AGE_MINUTES, RunTimeline
-from lapsecast.serving.log import PredictionLog
+from lapsecast.serving.log import LOGGED_FIELDS, PredictionLog
+from lapsecast.serving.published import RunSource
 from lapsecast.serving.records import usable_records
-from lapsecast.serving.requests import answer_lookups
-from lapsecast.session import materialized
-from lapsecast.storage.tables import AppendTable, KeyedTable
+from lapsecast.serving.requests import LOOKUP_ENDPOINT, answer_lookups
+from lapsecast.storage.tables import AppendTable, Journal, KeyedTable
 from lapsecast.streaming.jobs import StreamJob
 
 
@@ -38,33 +36,34 @@ class LogLanding(StreamJob):
 class LookupAnswering(StreamJob):
     """Answers single-student requests from the published runs, and logs each prediction served exactly once.
 
-    `snapshots` is asked anew for every batch, so that runs published in the meantime are seen. Only the records
-    that the batch can ask for are parsed.
+    `runs` is asked anew for every batch, so that runs published in the meantime are seen. Only the records that the
+    batch can ask for are parsed. Servings also go to the `audit_log`, if there is one, to be measured later.
     """
 
     sources = ("api_requests",)
-    schema = """request_id bigint, logged_at timestamp_ntz, user_id bigint, run_stamp string,
-                dropout_probability double, risk_level string"""
+    columns = ("request_id", "logged_at", "user_id", "run_stamp", "dropout_probability", "risk_level")
+    schema = """request_id bigint, logged_at timestamp_ntz, user_id bigint, run_stamp string, model_version string,
+                dropout_probability double, risk_level string, days_since_last_activity bigint,
+                has_subscription boolean"""
 
-    def __init__(
-        self, spark: SparkSession, root: str, snapshots: Callable[[], DataFrame], max_age_minutes: int = MAX_AGE_MINUTES
-    ):
+    def __init__(self, spark: SparkSession, root: str, runs: RunSource, audit_log: PredictionLog | None = None):
         super().__init__(spark, root)
-        self.snapshots = snapshots
-        self.max_age_minutes = max_age_minutes
+        self.runs = runs
+        self.audit_log = audit_log
         self.served = AppendTable(spark, f"{self.root}/served", self.schema)
 
     def store(self, batch: DataFrame, batch_id: str) -> None:
-        snapshots = self.snapshots()
-        timeline = RunTimeline.of(snapshots, self.max_age_minutes)
-        in_force = timeline.stamps_between(*batch.agg(F.min("requested_at"), F.max("requested_at")).first())
-        asked_for = materialized(batch.select("user_id").distinct())
-        wanted = snapshots.where(F.col("run_stamp").isin(in_force)).join(asked_for, "user_id", "left_semi")
-        answered = answer_lookups(batch, usable_records(wanted), timeline)
-        self.served.append(answered.where("outcome = 'found'").withColumnRenamed("requested_at", "logged_at"), batch_id)
+        published = self.runs(batch)
+        records = usable_records(published.of_users_in(batch), *LOGGED_FIELDS)
+        found = answer_lookups(batch, records, published.timeline).where("outcome = 'found'")
+        provenance = {"logged_at": F.col("requested_at"), "model_version": published.model_version()}
+        stored = self.served.append(found.withColumns(provenance), batch_id)
+        if self.audit_log:
+            route = {"source": F.lit("cache"), "endpoint": F.lit(LOOKUP_ENDPOINT)}
+            self.audit_log.append(self.served.read([stored]).withColumns(route), batch_id)
 
     def result(self) -> DataFrame:
-        return self.served.read()
+        return self.served.read().select(*self.columns)
 
 
 class OutcomeSettling(StreamJob):
@@ -83,7 +82,8 @@ class OutcomeSettling(StreamJob):
         super().__init__(spark, root)
         self.now = now
         self.window_days = window_days
-        self.arrivals = AppendTable(spark, f"{self.root}/arrivals", self.arrivals_schema, "kind")
+        self._dates = {"prediction": F.to_date("logged_at"), "day": F.col("activity_date")}
+        self.arrivals = Journal(spark, f"{self.root}/arrivals", self.arrivals_schema, "kind", self._dates)
         self.outcomes = KeyedTable(spark, f"{self.root}/result", self.schema, ["log_id"], [self.earliest_match])
 
     def transform(self, log: DataFrame, streaks: DataFrame) -> DataFrame:
@@ -92,15 +92,12 @@ class OutcomeSettling(StreamJob):
         return union_all([predictions, days])
 
     def store(self, batch: DataFrame, batch_id: str) -> None:
-        earliest = {"prediction": F.min(F.to_date("logged_at")), "day": F.min("activity_date")}
-        landed = self.arrivals.append(batch, batch_id, earliest)
-        new, known = self.arrivals.read([landed]), self.arrivals.read()
-        # History from before the batch's earliest row cannot match it, and is skipped at the scan.
-        since = {kind: F.lit(day).cast("date") for kind, day in landed.manifest.items()}
-        for_new_predictions = self._matched(new, known.where(F.col("activity_date") >= since["prediction"]))
-        reached = F.col("logged_at") >= F.date_sub(since["day"], self.window_days).cast("timestamp_ntz")
-        for_new_days = self._matched(known.where(reached), new).where("outcome = 'active'")
-        changes = union_all([for_new_predictions, for_new_days])
+        landed = self.arrivals.append(batch, batch_id, {kind: F.min(day) for kind, day in self._dates.items()})
+        first = {kind: date.fromisoformat(landed.manifest[kind] or str(date.max)) for kind in self._dates}
+        new = self.arrivals.read([landed])
+        for_new_predictions = self._matched(new, self._since("day", first["prediction"]))
+        for_new_days = self._matched(self._since("prediction", first["day"] - timedelta(self.window_days)), new)
+        changes = union_all([for_new_predictions, for_new_days.where("outcome = 'active'")])
         self.outcomes.upsert(latest_per_key(changes, ["log_id"], [F.expr(self.earliest_match)]), batch_id)
 
     def result(self) -> DataFrame:
@@ -108,6 +105,10 @@ class OutcomeSettling(StreamJob):
         settled = F.when(is_matured(self.now, self.window_days), F.col("outcome")).otherwise("pending")
         return self.outcomes.read().select("log_id", "user_id", "first_active_date", settled.alias("outcome"))
 
+    def _since(self, kind: str, day: date) -> DataFrame:
+        """Older history cannot match the batch, and the batches that hold nothing newer are not even opened."""
+        return self.arrivals.read(self.arrivals.reaching(kind, day)).where(self._dates[kind] >= day)
+
     def _matched(self, predictions: DataFrame, days: DataFrame) -> DataFrame:
         served = predictions.where("kind = 'prediction'").select("log_id", "user_id", "logged_at")
         return with_return_wait(served, days.where("kind = 'day'"), self.window_days).selectExpr(

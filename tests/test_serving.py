@@ -4,14 +4,18 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from lapsecast.models.registry import ServingModel
+from lapsecast.models.stumps import Stump, StumpModel
 from lapsecast.serving.dashboard import band_transitions, riskiest_per_band, run_summaries
+from lapsecast.serving.desk import LiveDesk
 from lapsecast.serving.freshness import Run, RunTimeline
 from lapsecast.serving.live import serve_everyone
 from lapsecast.serving.log import PredictionLog
+from lapsecast.serving.published import PublishedRuns
 from lapsecast.serving.records import store_validated, usable_records, validate_records
 from lapsecast.serving.requests import LOOKUP_ENDPOINT, answer_lookups, answer_pages, page_overviews
 from lapsecast.storage.snapshots import SnapshotFolder
-from tests.support import by_key, records, table
+from tests.support import by_key, raw_of, records, student, table
 
 WRITTEN = datetime(2025, 6, 26, 10)
 FACTOR = {"feature": "a", "value": 1, "threshold": 0.5, "severity": 1e-05, "message": "m"}
@@ -53,10 +57,15 @@ RECORDS_BY_PROBLEM = {
         f" \n{text()} ",
         text(top_risk_factors=[], dropout_probability=1),
         text(extra={"risk_level": 1}, damage="x", closed=False, top_risk_factors=[FACTOR | {"Value": "x"}]),
+        text().replace('"value": 1', '"value": 1, "z": 1, "z": 2'),
+        text(total_quizzes=2**70, ends=True, listed=[]),
     ],
     "unreadable": [
         None, "", "null", "7", '"text"', f"[{text()}]", text()[:-1], text()[:130], text() + "}", text() + " junk",
         f"{text()},{text()}", text().replace('"', "'"), text(dropout_probability=float("nan")),
+        text() + '],"x":[1', text() + '],"closed":true} junk', text() + ',{"ends":true}]} junk', text() + ",",
+        f'{text()}],"listed":[{text()}', text() + ',{"a":"', text(extra="\t").replace("\\t", "\t"),
+        text(extra=[float("inf")]), text(extra=1).replace("1}", "01}"), text(extra="\n").replace("\\n", "\\q"),
     ],
     "bad_field": [
         "{}", text(name=None), text(name=7), text(dropout_probability="0.5"), text(total_quizzes=2.5),
@@ -64,6 +73,8 @@ RECORDS_BY_PROBLEM = {
         text(top_risk_factors=FACTOR), text(top_risk_factors="[]"), text(top_risk_factors=[FACTOR, None]),
         text(top_risk_factors=[FACTOR, "a"]), text(top_risk_factors=[FACTOR | {"value": "1"}]),
         text(top_risk_factors=[FACTOR | {"message": None}]), text().replace("severity", "Severity"),
+        text().replace('"name": ""', '"name": [{"z": 1, "z": 2, "risk_level": 3}]'), text(total_quizzes="2"),
+        text(has_subscription="true"), text(top_risk_factors=[json.dumps(FACTOR)]), text().replace("name", " name"),
     ],
 }
 
@@ -75,9 +86,63 @@ def test_records_are_judged_by_strict_json_and_json_types(spark):
     assert {name: judged[0][name] for name in RECORD} == RECORD
 
 
-def test_a_repeated_key_inside_a_factor_does_not_fail_the_job(spark):
+def test_of_a_repeated_key_the_last_value_counts(spark):
     repeated = text().replace('"value": 1', '"value": 1, "value": 2')
-    assert validate_records(published(spark, [repeated])).first()["user_id"] == 0
+    row = validate_records(published(spark, [repeated])).first()
+    assert (row["problem"], row["top_risk_factors"][0]["value"]) == (None, 2)
+
+
+def test_quotes_spaces_and_escapes_in_texts_come_through(spark):
+    names = ['" a" ', ' \\" b\\', "\\", "7", "{}", "é\n🦜"]
+    texts = [text(name=name, top_risk_factors=[FACTOR | {"message": name}]) for name in names]
+    rows = validate_records(published(spark, [*texts, texts[0].replace('\\"', "\\u0022")])).orderBy("user_id").collect()
+    assert [(row["name"], row["top_risk_factors"][0]["message"]) for row in rows] == [(n, n) for n in (*names, names[0])]
+
+
+def test_the_summary_the_pages_and_the_lookups_agree_on_who_is_usable(spark):
+    texts = [record for listed in RECORDS_BY_PROBLEM.values() for record in listed]
+    lacking = ("{}", text(dropout_probability="0.5"), *RECORDS_BY_PROBLEM["unreadable"])
+    usable = [user for user, record in enumerate(texts) if record not in lacking]
+    snapshots = published(spark, texts)
+    timeline = RunTimeline.of(snapshots)
+    everyone = requests(spark, LOOKUP_ENDPOINT, *[{"user_id": user} for user in range(len(texts))])
+    found = answer_lookups(everyone, usable_records(snapshots, *RECORD), timeline).where("outcome = 'found'")
+    page = page_overviews(answer_pages(requests(spark, "/predictions", {}), usable_records(snapshots), timeline))
+    assert sorted(by_key(found, "user_id")) == sorted(page.first()["user_ids"]) == usable
+    assert sorted(by_key(riskiest_per_band(snapshots, 100), "user_id")) == usable
+    assert run_summaries(snapshots).first()["total_students"] == len(usable)
+
+
+def test_only_the_runs_within_reach_of_the_requests_are_opened(spark, monkeypatch):
+    monkeypatch.setattr("lapsecast.serving.freshness.MAX_RUNS", 2)
+    snapshots = published(spark, *[[text()]] * 6)
+    asked = requests(spark, "/summary", *[{"requested_at": WRITTEN + timedelta(days)} for days in (5, 7)])
+    assert sorted(by_key(PublishedRuns.in_table(snapshots, asked).snapshots, "run_stamp")) == ["r2", "r3"]
+    assert PublishedRuns.in_table(snapshots, asked.limit(0)).snapshots.isEmpty()
+
+
+def test_live_pages_and_summaries_see_each_request_s_own_instant(spark):
+    """The run is fresh until 10:00. Student 1 takes a quiz at noon, and student 3 signs up an hour later."""
+    noon, tick, hour = datetime(2025, 6, 27, 12), timedelta(microseconds=1), timedelta(hours=1)
+    quiz = {"attempt_id": 1, "user_id": 1, "score": 9, "total_questions": 10, "completed_at": noon}
+    raw = raw_of(spark, dim_users=[student(1), student(2), student(3, created_at=noon + hour)], quiz_attempts=[quiz])
+    model = StumpModel(0.0, (Stump("total_quizzes", 1.0, 2.0, -1.0),), {"total_quizzes": 1.0})
+    times = [noon - 3 * hour, noon, noon + tick, noon + hour, noon + hour + tick]
+    arguments = [{"requested_at": time} for time in times] + [{"requested_at": times[0], "fresh": True}]
+    arguments += [arguments[4] | {"risk_level": "medium"}, arguments[4] | {"page_limit": 2}]
+    arguments += [{"requested_at": datetime(2020, 1, 1)}]
+    asked = requests(spark, "/predictions", *arguments).union(requests(spark, "/summary", *arguments))
+    desk = LiveDesk(asked, PublishedRuns.in_table(published(spark, [text()]), asked), raw, ServingModel("v1", model))
+
+    pages = dict(desk.pages().select("request_id", "page.user_id").collect())
+    assert pages == {1: [1, 2], 2: [2, 1], 3: [2, 1], 4: [2, 3, 1], 5: [1, 2], 6: [], 7: [2, 3], 8: []}
+    summaries = by_key(desk.summaries(), "request_id")
+    figures = ("total_students", "high_risk_count", "low_risk_count", "avg_dropout_probability")
+    # The probabilities are 0.8808 and 0.2689, whose mean is exactly half way between two roundings.
+    expected = {1: [2, 2, 0, 0.8808], 2: [2, 1, 1, 0.5748], 4: [3, 2, 1, 0.6768], 8: [0, 0, 0, 0]}
+    assert {number: [summaries[number][name] for name in figures] for number in expected} == expected
+    assert summaries[4]["top_factors"][:2] == ["total_quizzes", "days_since_last_activity"]
+    assert (summaries[4]["top_factor_counts"], summaries[8]["top_factors"], set(summaries)) == ([2] * 5, [], set(pages))
 
 
 def test_broken_records_are_stored_apart_with_their_text(spark, tmp_path):

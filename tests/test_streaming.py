@@ -1,10 +1,14 @@
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from lapsecast.models.registry import ServingModel
 from lapsecast.models.stumps import Stump, StumpModel
+from lapsecast.serving.log import PredictionLog
+from lapsecast.serving.published import PublishedRuns
+from lapsecast.session import shared_folder
 from lapsecast.streaming.practice import QuizWindows, WordMastery
 from lapsecast.streaming.scores import LiveScores
 from lapsecast.streaming.servings import LogLanding, LookupAnswering, OutcomeSettling
@@ -59,6 +63,7 @@ def test_a_user_counts_once_a_day_and_on_time_if_any_report_was(spark, root, del
         deliver(dying_after_its_write(DailyActiveUsers(spark, root)), study_streaks=late)
     punctual = [late[0] | {"loaded_at": CUTOFF - timedelta(1)}]
     assert deliver(DailyActiveUsers(spark, root), study_streaks=punctual).collect() == [(date(2025, 6, 19), 2, 1, 1)]
+    assert "RocksDBStateStoreProvider" in Path(root, "checkpoint/offsets/0").read_text()
 
 
 def test_a_late_day_mends_a_streak(spark, root, deliver):
@@ -105,6 +110,19 @@ def test_a_replaced_word_state_stops_counting(spark, root, deliver):
     assert totals.collect() == [(1, 2, 1, 0, 0.5, 0.0)]
 
 
+def test_a_one_user_batch_reads_one_bucket_and_leaves_no_scratch_table(spark, root, deliver):
+    job, shared = WordMastery(spark, root), Path(shared_folder(spark))
+    deliver(job, word_progress=[{"user_id": user, "vocabulary_id": 1} for user in range(50)])
+    bucket = spark.read.parquet(f"{root}/states").where("user_id = 7").first()["bucket"]
+    others = [path for path in Path(root).glob("states/*/*/*/*.parquet") if path.parent.name != f"bucket={bucket}"]
+    for path in others:
+        path.write_text("damaged on purpose, so that reading this file would fail")
+    entries = set(shared.iterdir())
+    totals = deliver(job, word_progress=[{"user_id": 7, "vocabulary_id": 2}])
+    assert rows_of(totals, "user_id", "n_words") == [(user, 1 + (user == 7)) for user in range(50)]
+    assert len(others) > 10 and set(shared.iterdir()) == entries
+
+
 def test_a_replayed_batch_is_logged_once(spark, root, deliver):
     with pytest.raises(StreamingQueryException):
         deliver(dying_after_its_write(LogLanding(spark, root)), prediction_log=[served(1, 9), served(2, 9)])
@@ -125,14 +143,17 @@ def test_outcomes_settle_whichever_stream_is_ahead(spark, root, deliver):
 
 
 def test_lookups_see_a_run_that_is_published_while_the_job_is_up(spark, root, deliver):
-    runs = []
-    job = LookupAnswering(spark, root, lambda: table(spark, "prediction_snapshots", runs))
+    runs, log = [], PredictionLog(spark, f"{root}-log")
+    job = LookupAnswering(
+        spark, root, lambda asked: PublishedRuns.in_table(table(spark, "prediction_snapshots", runs), asked, "v1"), log
+    )
     request = {"request_id": 1, "requested_at": CUTOFF, "endpoint": "/predict/dropout-risk", "user_id": 1}
     assert deliver(job, api_requests=[request]).isEmpty()
     record = '{"dropout_probability": 0.9, "risk_level": "high"}'
     runs.append({"run_stamp": "r", "written_at": CUTOFF, "user_id": 1, "record_json": record})
     later = [request | {"request_id": 2}, request | {"request_id": 3, "user_id": 2}]
     assert deliver(job, api_requests=later).collect() == [(2, CUTOFF, 1, "r", 0.9, "high")]
+    assert rows_of(log.read(), "log_id", "user_id", "model_version", "source") == [(1, 1, "v1", "cache")]
 
 
 def test_live_scores_cover_everyone_and_rewrite_only_the_touched(spark, root, deliver):
@@ -147,3 +168,10 @@ def test_live_scores_cover_everyone_and_rewrite_only_the_touched(spark, root, de
     assert scores_at(CUTOFF, study_streaks=study_days(1, 6) + study_days(9, 1)) == [(1, 6, "low"), (2, 999, "high")]
     assert rows_of(spark.read.parquet(f"{root}/result"), "upsert_no", "user_id") == [(0, 1), (0, 2), (1, 1)]
     assert scores_at(CUTOFF + timedelta(1)) == [(1, 7, "high"), (2, 999, "high")]
+
+
+def test_live_scores_keep_their_cutoff_until_it_is_moved(spark, root):
+    warehouse, serving = warehouse_of(spark), ServingModel("v1", StumpModel(0.0, (), {}))
+    starts = [(0, False), (1, False), (2, True), (3, False)]
+    jobs = [LiveScores.resume(warehouse, root, serving, CUTOFF + timedelta(days), move) for days, move in starts]
+    assert [(job.cutoff - CUTOFF).days for job in jobs] == [0, 0, 2, 2]
