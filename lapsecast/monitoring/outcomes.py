@@ -30,14 +30,18 @@ def matured(log: DataFrame, now: datetime, window_days: int) -> DataFrame:
     return log.where(is_matured(now, window_days))
 
 
-def with_study_days(log: DataFrame, streaks: DataFrame) -> DataFrame:
-    """Log rows with their user's calendar `days`, null for a user who never studied."""
-    return lookup_join(log, study_calendars(streaks), ["user_id"])
+def _logged_between(log: DataFrame) -> tuple[datetime | None, datetime | None]:
+    return tuple(log.agg(F.min("logged_at"), F.max("logged_at")).first())
 
 
 def with_return_wait(log: DataFrame, streaks: DataFrame, window_days: int) -> DataFrame:
-    """Add `wait`: the days from the logging day, which counts whole, to the first study day in the window, or null."""
-    dated = with_study_days(log, streaks).withColumn("log_day", day_number(F.col("logged_at")))
+    """Add `wait`: the days from the logging day, which counts whole, to the first study day in the window, or null.
+
+    Only the study days from the first prediction to the end of the last one's window are read.
+    """
+    first, last = _logged_between(log)
+    calendars = study_calendars(streaks, first, last and last + timedelta(window_days - 1))
+    dated = lookup_join(log, calendars, ["user_id"]).withColumn("log_day", day_number(F.col("logged_at")))
     return dated.withColumn("wait", days_until_active("log_day", window_days)).drop("days", "log_day")
 
 
@@ -51,7 +55,7 @@ def recency_audit(log: DataFrame, streaks: DataFrame) -> DataFrame:
     """Per model and source: how the recency that was reported compares with the truth at that moment."""
     logged_at = F.col("logged_at")
     compared = (
-        with_study_days(log.withColumn("last_day", last_day_before(logged_at)), streaks)
+        lookup_join(log.withColumn("last_day", last_day_before(logged_at)), study_calendars(streaks), ["user_id"])
         .withColumn("idle", day_number(logged_at) - F.expr("array_max(filter(days, day -> day <= last_day))"))
         .withColumn("truth", F.expr(f"coalesce(idle, {NEVER_ACTIVE})"))
         .withColumnRenamed("days_since_last_activity", "reported")

@@ -28,6 +28,7 @@ from lapsecast.monitoring.drift import (
     weekly_distribution_drift,
     weekly_share_drift,
 )
+from lapsecast.monitoring.lead_times import lead_times
 from lapsecast.monitoring.outcomes import OUTCOME, matured, outcomes, recency_audit
 from lapsecast.monitoring.ranking import decile_lift, roc_points, rolling_auc
 from lapsecast.operators.classification import CELLS, METRICS, confusion_rows, per_class_report
@@ -133,6 +134,11 @@ def logged_recency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return recency_audit(*_log_and_streaks(spark, data_dir))
 
 
+def warning_lead_times(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """For every silence of a week or more, whether the service warned before it, during it, late or never."""
+    return lead_times(*_log_and_streaks(spark, data_dir), now, LABEL_WINDOW_DAYS)
+
+
 def run_metrics_append(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The run history after one accuracy run per tracked setting and a retry of the last."""
     log, streaks = _log_and_streaks(spark, data_dir)

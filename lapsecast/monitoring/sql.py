@@ -3,18 +3,19 @@
 from lapsecast.features.sql import feature_values, matrix_at
 
 
-def _outcomes(window_days: int = 7) -> str:
+def outcomes_of(window_days: int = 7, log: str = "FROM prediction_log") -> str:
+    """The matured rows of a log query with actual_dropout."""
     return f"""
 SELECT *, (NOT EXISTS (
     FROM study_streaks s
     WHERE s.user_id = l.user_id AND activity_date >= logged_at::DATE AND activity_date < logged_at::DATE + {window_days}
 ))::INT AS actual_dropout
-FROM prediction_log l
+FROM ({log}) l
 WHERE logged_at < TIMESTAMP '2025-06-30' - INTERVAL {window_days} DAY
 """
 
 
-def _metrics(outcomes: str, keys: str, threshold: str = "0.5") -> str:
+def metrics_of(outcomes: str, keys: str, threshold: str = "0.5") -> str:
     """Counts, rates and ratios per group, with the area under the curve from the sum of the dropouts' ranks."""
     return f"""
 SELECT {keys}, count(*) AS n_predictions, count(DISTINCT model_version) AS n_model_versions,
@@ -33,12 +34,12 @@ GROUP BY {keys}
 
 
 _RATIOS = 'accuracy, "precision", recall, f1'
-_ALL_TOGETHER = _metrics(f"SELECT *, true AS everyone FROM ({_outcomes()})", "everyone")
+_ALL_TOGETHER = metrics_of(f"SELECT *, true AS everyone FROM ({outcomes_of()})", "everyone")
 
 MATURED_PREDICTIONS = "SELECT * FROM prediction_log WHERE logged_at < '2025-06-23'"
 
 PREDICTION_OUTCOMES = f"""
-SELECT log_id, user_id, logged_at, dropout_probability, risk_level, model_version, actual_dropout FROM ({_outcomes()})
+SELECT log_id, user_id, logged_at, dropout_probability, risk_level, model_version, actual_dropout FROM ({outcomes_of()})
 """
 
 REALIZED_ACCURACY = f"SELECT * EXCLUDE (everyone) FROM ({_ALL_TOGETHER})"
@@ -46,7 +47,7 @@ REALIZED_ACCURACY = f"SELECT * EXCLUDE (everyone) FROM ({_ALL_TOGETHER})"
 ACCURACY_BY_VERSION = f"""
 SELECT model_version, n_predictions, actual_dropout_rate, predicted_dropout_rate, {_RATIOS}, roc_auc, cv_f1_mean,
        f1 - cv_f1_mean AS f1_gap
-FROM ({_metrics(_outcomes(), "model_version")})
+FROM ({metrics_of(outcomes_of(), "model_version")})
 LEFT JOIN (SELECT DISTINCT ON (model_version) * FROM model_versions ORDER BY version DESC) USING (model_version)
 """
 
@@ -54,7 +55,7 @@ OUTCOME_RATES_BY_BAND = f"""
 SELECT risk_level, count(*) AS n_predictions, count(DISTINCT user_id) AS n_users,
        count(*) FILTER (actual_dropout = 1) AS n_dropouts, n_dropouts / n_predictions AS actual_dropout_rate,
        avg(dropout_probability) AS mean_probability
-FROM ({_outcomes()})
+FROM ({outcomes_of()})
 GROUP BY risk_level
 """
 
@@ -62,7 +63,7 @@ CONFUSION_BY_SOURCE = f"""
 SELECT *, n_predictions / greatest(sum(n_predictions) OVER (PARTITION BY source, actual), 1) AS share_of_actual
 FROM (SELECT source, unnest([1, 0, 1, 0]) AS actual, unnest([1, 1, 0, 0]) AS predicted,
              unnest([tp, fp, fn, tn]) AS n_predictions
-      FROM ({_metrics(_outcomes(), "source")}))
+      FROM ({metrics_of(outcomes_of(), "source")}))
 """
 
 CLASS_REPORT = f"""
@@ -84,17 +85,17 @@ SELECT DISTINCT dropout_probability AS threshold,
        (sum(actual_dropout) OVER from_the_top)::BIGINT AS tp, (sum(1 - actual_dropout) OVER from_the_top)::BIGINT AS fp,
        tp / nullif(sum(actual_dropout) OVER (), 0) AS tpr, fp / nullif(sum(1 - actual_dropout) OVER (), 0) AS fpr,
        tp / (tp + fp) AS "precision", (SELECT roc_auc FROM ({_ALL_TOGETHER})) AS roc_auc
-FROM ({_outcomes()})
+FROM ({outcomes_of()})
 WINDOW from_the_top AS (ORDER BY dropout_probability DESC)
 """
 
 
 def _at_thresholds(percents_by_window: dict[int, list[int]]) -> str:
     trials = " UNION ALL ".join(
-        f"SELECT *, {window} AS window_days, unnest({percents}) AS threshold_pct FROM ({_outcomes(window)})"
+        f"SELECT *, {window} AS window_days, unnest({percents}) AS threshold_pct FROM ({outcomes_of(window)})"
         for window, percents in percents_by_window.items()
     )
-    return _metrics(trials, "window_days, threshold_pct", "threshold_pct / 100")
+    return metrics_of(trials, "window_days, threshold_pct", "threshold_pct / 100")
 
 
 THRESHOLD_SWEEP = f"""
@@ -112,15 +113,15 @@ FROM (UNPIVOT ({_at_thresholds({7: [50, 70], 14: [50]})})
 """
 
 _WEEKLY_VIEWS = f"""
-SELECT *, date_trunc('week', logged_at)::DATE AS week_start, 'serving' AS basis FROM ({_outcomes()})
+SELECT *, date_trunc('week', logged_at)::DATE AS week_start, 'serving' AS basis FROM ({outcomes_of()})
 UNION ALL
-SELECT *, date_trunc('week', logged_at)::DATE AS week_start, 'student' FROM ({_outcomes()})
+SELECT *, date_trunc('week', logged_at)::DATE AS week_start, 'student' FROM ({outcomes_of()})
 QUALIFY row_number() OVER (PARTITION BY week_start, user_id ORDER BY logged_at DESC, log_id DESC) = 1
 """
 
 WEEKLY_ACCURACY = f"""
 SELECT week_start, basis, n_predictions, actual_dropout_rate, {_RATIOS}, roc_auc
-FROM ({_metrics(_WEEKLY_VIEWS, "week_start, basis")})
+FROM ({metrics_of(_WEEKLY_VIEWS, "week_start, basis")})
 """
 
 DECILE_LIFT = f"""
@@ -130,7 +131,7 @@ WITH deciles AS (
            n_dropouts / n_predictions AS actual_dropout_rate
     FROM (SELECT *, 10 * (row_number() OVER (ORDER BY dropout_probability DESC, log_id) - 1) // count(*) OVER () + 1
                     AS decile
-          FROM ({_outcomes()}))
+          FROM ({outcomes_of()}))
     GROUP BY decile
 )
 SELECT *, actual_dropout_rate / nullif(sum(n_dropouts) OVER () / sum(n_predictions) OVER (), 0) AS lift,
@@ -248,3 +249,20 @@ WITH weeks AS (
 )
 SELECT *, {_CHI_SQUARE_TAIL} AS p_value, p_value < 0.01 AS drifted FROM pairs
 """
+
+WARNING_LEAD_TIMES = """
+WITH lapses AS (
+    SELECT user_id, day AS last_active_date, lead(day) OVER (PARTITION BY user_id ORDER BY day) AS returned_on
+    FROM (SELECT DISTINCT user_id, activity_date AS day FROM study_streaks WHERE activity_date < '2025-06-30')
+    QUALIFY coalesce(returned_on, DATE '2025-06-30') - day > 7
+)
+SELECT s.*, count(log_id) AS n_served, count(*) FILTER (risk_level = 'high') AS n_warnings,
+       min(logged_at) FILTER (risk_level = 'high') AS first_warned_at,
+       (last_active_date + 1 - first_warned_at::DATE)::INT AS lead_days,
+       CASE WHEN n_served = 0 THEN 'unserved' WHEN n_warnings = 0 THEN 'missed' WHEN lead_days > 0 THEN 'early'
+            WHEN lead_days > -7 THEN 'in_window' ELSE 'late' END AS timing
+FROM lapses s
+LEFT JOIN prediction_log l ON l.user_id = s.user_id AND logged_at::DATE >= last_active_date - 6
+                          AND logged_at::DATE < coalesce(returned_on, DATE '2025-06-30')
+GROUP BY s.user_id, last_active_date, returned_on
+"""

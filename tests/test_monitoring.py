@@ -14,6 +14,7 @@ from lapsecast.monitoring import queries, sql
 from lapsecast.monitoring.accuracy import sweep_thresholds
 from lapsecast.monitoring.calibration import calibration_lines
 from lapsecast.monitoring.checks import check_accuracy, check_drift
+from lapsecast.monitoring.lead_times import lead_times
 from lapsecast.monitoring.outcomes import outcomes, recency_audit
 from lapsecast.monitoring.ranking import decile_lift, roc_points, rolling_auc
 from lapsecast.storage.snapshots import NoSnapshotError
@@ -162,3 +163,22 @@ def test_sketched_drift_is_within_its_error(spark, medium_dir):
     for feature, day, *sizes_and_means, distance in exact:
         row = list(estimates[feature, day].values())
         assert row[2:-1] == pytest.approx(sizes_and_means) and row[-1] == pytest.approx(distance, abs=0.014)
+
+
+def test_a_rerun_after_a_late_study_day_is_recorded_and_a_retry_is_not(spark):
+    log, workspace = log_of(spark, {"logged_at": CUTOFF}), Workspace.scratch(spark)
+    for days in ([], study_days(1, -1), study_days(1, -1)):
+        check_accuracy(log, table(spark, "study_streaks", days), workspace, NOW)
+    assert sorted(row["value"] for row in workspace.runs.read().where("metric = 'f1'").collect()) == [0, 1]
+
+
+def test_warnings_are_timed_from_the_first_silent_day(spark):
+    """Everyone last studied on 2 June, and user 1 came back on the 12th."""
+    served = {1: (6, 12), 2: (5, 26), 3: (5, 27), 4: (6, 3), 5: (6, 9), 6: (6, 10)}
+    warned = [{"user_id": user, "logged_at": datetime(2025, *day), "risk_level": "high"} for user, day in served.items()]
+    log = log_of(spark, *warned, {"user_id": 1, "logged_at": datetime(2025, 6, 11, 23)})
+    days = [day for user in served for day in study_days(user, 20, 20)] + study_days(1, 10)
+    lapses = lead_times(log, table(spark, "study_streaks", days), datetime(2025, 6, 14), 7)
+    assert lapses.orderBy("user_id").select("lead_days", "timing").collect() == [
+        (None, "missed"), (None, "unserved"), (7, "early"), (0, "in_window"), (-6, "in_window"), (-7, "late"),
+    ]
