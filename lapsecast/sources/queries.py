@@ -18,6 +18,7 @@ from lapsecast.sources.datasets import (
     student_accounts,
 )
 from lapsecast.sources.loads import ListeningHistory, StudyDays, WordStates
+from lapsecast.sources.purge import purge_deleted_accounts
 from lapsecast.sources.raw_snapshots import describe_raw, read_raw, write_raw
 from lapsecast.sources.validation import validate_sources, visibility_at
 from lapsecast.sources.warehouse import Warehouse, read_table, read_tables
@@ -125,3 +126,8 @@ def audio_watermark_load(spark: SparkSession, data_dir: str, now: datetime = NOW
     for load_at in weekly(days_before(now, 21), 4):
         target.load(audio, load_at)
     return target.loss_report(audio)
+
+
+def deleted_account_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the nine personal tables without the rows of deleted accounts, and account for every row removed."""
+    return purge_deleted_accounts(Warehouse.in_folder(spark, data_dir), scratch_folder(spark, "purged"))

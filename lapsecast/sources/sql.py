@@ -165,3 +165,16 @@ SELECT load_at, n_appended, n_listened, (sum(n_appended) OVER so_far)::BIGINT AS
 FROM counted
 WINDOW so_far AS (ORDER BY load_at)
 """
+
+PURGE_COUNTS = " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS table_name, count(*) AS n_before, count(*) FILTER (gone) AS n_removed,
+       count(DISTINCT user_id) FILTER (gone) AS n_users_removed, count(*) FILTER (NOT gone) AS n_after,
+       count(DISTINCT user_id) FILTER (NOT gone) AS n_users_after
+FROM (SELECT user_id, user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM dim_users) AS gone FROM {name})
+"""
+    for name in (
+        *("subscriptions", "study_streaks", "quiz_attempts", "word_progress", "writing_submissions", "audio_progress"),
+        *("prediction_log", "prediction_snapshots", "api_requests"),
+    )
+)

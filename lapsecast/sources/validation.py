@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from lapsecast.functions.times import instant
 from lapsecast.operators.reshape import union_all
 from lapsecast.operators.skew import lookup_join
-from lapsecast.operators.small import local_frame
-from lapsecast.session import in_parallel
+from lapsecast.operators.small import broadcast_if_few, local_frame
+from lapsecast.session import in_parallel, materialized
 from lapsecast.sources.datasets import ACTIVITY, cohort
 from lapsecast.sources.warehouse import Warehouse
 from lapsecast.storage.snapshots import SnapshotFolder
@@ -19,11 +19,12 @@ from lapsecast.storage.tables import write_measured
 
 
 class TableChecks(NamedTuple):
-    """SQL conditions that mark a table's faulty rows, and its column that must name known content."""
+    """SQL conditions that mark a table's faulty rows, its column that must name known content, and its long one."""
 
     null_time: str
     content_column: str | None = None
     out_of_range: str | None = None
+    long_text: str | None = None
 
 
 CHECKS = {
@@ -34,7 +35,9 @@ CHECKS = {
     "word_progress": TableChecks(
         "last_seen IS NULL", "vocabulary_id", "attempts < 0 OR correct_attempts < 0 OR correct_attempts > attempts"
     ),
-    "writing_submissions": TableChecks("submitted_at IS NULL", "prompt_id", "score NOT BETWEEN 1 AND 10"),
+    "writing_submissions": TableChecks(
+        "submitted_at IS NULL", "prompt_id", "score NOT BETWEEN 1 AND 10", long_text="original_text"
+    ),
     "audio_progress": TableChecks("listened AND listened_at IS NULL", "audio_id"),
 }
 
@@ -50,8 +53,7 @@ def _rules(checks: TableChecks) -> dict[str, str]:
     return {rule: condition for rule, condition in conditions.items() if condition}
 
 
-def failing_rows(rows: DataFrame, checks: TableChecks, users: DataFrame, content: DataFrame) -> DataFrame:
-    """Each distinct row that breaks a rule, with its number of `copies` and the list of its broken `rules`."""
+def _judged(rows: DataFrame, checks: TableChecks, users: DataFrame, content: DataFrame) -> DataFrame:
     looked_up = rows
     if checks.content_column:
         known = content.selectExpr(f"content_id AS {checks.content_column}", "true AS known_content")
@@ -66,6 +68,22 @@ def failing_rows(rows: DataFrame, checks: TableChecks, users: DataFrame, content
     )
 
 
+def failing_rows(rows: DataFrame, checks: TableChecks, users: DataFrame, content: DataFrame) -> DataFrame:
+    """Each distinct row that breaks a rule, with its number of `copies` and the list of its broken `rules`.
+
+    A digest stands in for a long text while rows are joined and counted. Only the failing rows' texts are fetched,
+    and the others are not shuffled unless the failing ones are too many to broadcast.
+    """
+    text = checks.long_text
+    if not text:
+        return _judged(rows, checks, users, content)
+    digested = rows.withColumn("digest", F.unhex(F.sha2(text, 256)))
+    failing = materialized(_judged(digested.drop(text), checks, users, content))
+    wanted = broadcast_if_few(failing.select("digest").distinct())
+    texts = digested.select("digest", text).join(wanted, "digest", "left_semi").distinct()
+    return lookup_join(failing, texts, ["digest"]).select(*rows.columns, "copies", "rules")
+
+
 def validate_sources(warehouse: Warehouse, quarantine: SnapshotFolder, name: str) -> DataFrame:
     """Publish every table's failing rows under `name`, and return how many rows break each rule."""
     users, content, *_ = warehouse.open_all(["dim_users", "course_content", *CHECKS])

@@ -11,8 +11,11 @@ from lapsecast.features import queries as features
 from lapsecast.features.activity import study_calendars, with_activity_features
 from lapsecast.functions.times import instant
 from lapsecast.monitoring import queries as monitoring
+from lapsecast.operators.skew import HOT_KEY_ROWS_SETTING
 from lapsecast.scoring import queries as scoring
 from lapsecast.serving import queries as serving
+from lapsecast.sources.validation import CHECKS, failing_rows
+from lapsecast.sources.warehouse import read_tables
 from tests.support import CUTOFF, session_settings, study_days, table
 
 ROW_SIZED = [
@@ -23,7 +26,9 @@ ROW_SIZED = [
     serving.student_lookups,
     serving.prediction_pages,
     serving.live_student_lookups,
+    serving.student_lookup_records,
     monitoring.prediction_outcomes,
+    monitoring.warning_lead_times,
     monitoring.weekly_accuracy,
 ]
 
@@ -50,6 +55,40 @@ def test_the_matrix_reads_and_shuffles_each_table_once_with_the_cutoff_pushed_do
     assert not re.findall("original_text|performance_tier|loaded_at|email", plan)
 
 
+def scans_of(plan, table):
+    return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
+
+
+def test_score_trends_take_one_scan_with_a_hot_key_too(spark, medium_dir):
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "500", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(features.quiz_features(spark, medium_dir))
+    assert "_hot_user_id" in plan and "Union" not in plan and len(scans_of(plan, "quiz_attempts")) == 1
+
+
+@pytest.mark.parametrize("query", [serving.student_lookups, serving.prediction_pages, serving.summary_requests])
+def test_requests_read_only_the_runs_that_they_can_see(spark, medium_dir, query):
+    (scan,) = scans_of(plan_of(query(spark, medium_dir)), "prediction_snapshots")
+    assert "In(run_stamp, [2025" in scan
+
+
+def test_lookups_parse_only_the_students_asked_for(spark, small_dir):
+    below_the_parse = plan_of(serving.student_lookups(spark, small_dir)).partition("from_json")[2]
+    assert "LeftSemi" in below_the_parse and scans_of(below_the_parse, "prediction_snapshots")
+
+
+def test_outcomes_read_only_the_study_days_in_their_windows(spark, small_dir):
+    (scan,) = scans_of(plan_of(monitoring.prediction_outcomes(spark, small_dir)), "study_streaks")
+    assert "GreaterThanOrEqual(activity_date,2025-04" in scan and "LessThan(activity_date,2025-06" in scan
+
+
+def test_validation_drops_the_texts_of_sound_rows_before_any_shuffle(spark, small_dir):
+    rows, *known = read_tables(spark, small_dir, "writing_submissions", "dim_users", "course_content")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(failing_rows(rows, CHECKS["writing_submissions"], *known))
+    (scan,) = scans_of(plan, "writing_submissions")
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan.partition(scan)[0].rpartition("Exchange")[2])
+
+
 def test_unselected_feature_groups_are_not_computed(spark, small_dir):
     plan = plan_of(features.training_matrix(spark, small_dir).select("user_id", "current_streak"))
     assert plan.count("FileScan") == 2

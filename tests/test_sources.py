@@ -1,12 +1,14 @@
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameReader
 
 from lapsecast.sources.datasets import ContentTotals, extract
 from lapsecast.sources.loads import ListeningHistory, StudyDays, WordStates
+from lapsecast.sources.purge import purge_deleted_accounts, purged_warehouse
 from lapsecast.sources.raw_snapshots import describe_raw, read_raw, write_raw
-from lapsecast.sources.validation import validate_sources
+from lapsecast.sources.validation import CHECKS, failing_rows, validate_sources
 from lapsecast.sources.warehouse import Warehouse, conform
 from lapsecast.storage.snapshots import SnapshotFolder
 from tests.support import CUTOFF, by_key, raw_of, records, student, study_days, table, warehouse_of
@@ -114,3 +116,32 @@ def test_the_watermark_is_stored_and_its_losses_are_counted(spark, tmp_path):
     report = target.loss_report(audio).select("n_appended", "n_target", "watermark", "n_undated", "n_missed")
     assert report.collect() == [(0, 0, None, 0, 0), (1, 1, june(2), 0, 0), (1, 2, june(4), 1, 2), (0, 2, june(4), 1, 2)]
     assert target.read().count() == 2
+
+
+def test_quarantined_submissions_get_their_texts_back(spark):
+    sound = {"submission_id": 1, "user_id": 1, "original_text": "same", "score": 5, "submitted_at": CUTOFF}
+    faulty = [sound | {"score": 0}, sound | {"score": 0, "original_text": None}, *[sound | {"original_text": "b"}] * 2]
+    warehouse = warehouse_of(spark, dim_users=[student(1)], writing_submissions=[sound, *faulty])
+    rows, *known = warehouse.open_all(["writing_submissions", "dim_users", "course_content"])
+    failing = by_key(failing_rows(rows, CHECKS["writing_submissions"], *known), "original_text")
+    rules = {text: row["rules"] for text, row in failing.items()}
+    assert rules == {"same": ["out_of_range"], None: ["out_of_range"], "b": ["repeated_row"]}
+
+
+def test_a_stopped_purge_can_be_repeated_and_leaves_no_deleted_user_in_any_file(spark, tmp_path, monkeypatch):
+    requests = [{"request_id": number, "user_id": user} for number, user in enumerate((1, 2, None))]
+    source = warehouse_of(
+        spark, dim_users=[{"user_id": 1}], study_streaks=study_days(1, 1, 1) + study_days(2, 1, 1), api_requests=requests
+    )
+    root, commit = f"{tmp_path}/first", SnapshotFolder.commit
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(SnapshotFolder, "commit", lambda at, draft: 1 / 0 if "api" in draft.name else commit(at, draft))
+        purge_deleted_accounts(source, root)
+    assert [purged_warehouse(source, root)[name].count() for name in ("study_streaks", "api_requests")] == [2, 3]
+
+    report = by_key(purge_deleted_accounts(source, root), "table_name")
+    assert [[*report[name].values()][1:] for name in ("study_streaks", "api_requests")] == [[4, 2, 1, 2, 1], [3, 1, 1, 2, 1]]
+    stored = {user for path in tmp_path.rglob("*.parquet") for user in pq.ParquetFile(path).read()["user_id"].to_pylist()}
+    assert stored == {1, None}
+    again = purge_deleted_accounts(purged_warehouse(source, root), f"{tmp_path}/second")
+    assert again.count() == 9 and again.where("n_removed > 0 OR n_before != n_after").isEmpty()
