@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,13 +18,17 @@ from lapsecast.models.training import train
 from lapsecast.monitoring.accuracy import DECISION_THRESHOLD
 from lapsecast.monitoring.checks import check_accuracy, check_drift
 from lapsecast.monitoring.drift import P_VALUE_THRESHOLD
+from lapsecast.operators.reshape import union_all
 from lapsecast.plans.daily import refresh, run_daily, serving_model
+from lapsecast.plans.rollback import roll_back
+from lapsecast.plans.serve import KINDS, log_of, read_answers, serve
 from lapsecast.plans.stages import StageParams, extract_stage, features_stage, rebuild, train_stage
 from lapsecast.scoring.bands import band_counts
 from lapsecast.scoring.predictions import read_predictions
-from lapsecast.serving.records import published_records
-from lapsecast.session import get_spark
+from lapsecast.serving.published import PublishedRuns
+from lapsecast.session import get_spark, scratch_scope
 from lapsecast.sources.datasets import extract
+from lapsecast.sources.purge import purge_deleted_accounts
 from lapsecast.sources.raw_snapshots import describe_raw, read_raw, write_raw
 from lapsecast.sources.validation import validate_sources
 from lapsecast.sources.warehouse import Warehouse
@@ -34,27 +39,27 @@ from lapsecast.streaming.scores import LiveScores
 from lapsecast.streaming.servings import LogLanding, LookupAnswering, OutcomeSettling
 from lapsecast.streaming.study_days import ActivityFeatures, DailyActiveUsers, SilenceAlerts
 
-# Every report that a command prints is an aggregate with fewer rows than this.
-_REPORT_ROWS = 100
-
-# How to make each streaming job from its folder, now, the warehouse and the workspace.
+# How to make each streaming job from its folder, the options, the warehouse and the workspace.
 _STREAM_JOBS = {
-    "daily_active_users": lambda root, now, tables, work: DailyActiveUsers(work.spark, root),
-    "activity_features": lambda root, now, tables, work: ActivityFeatures(work.spark, root, now),
-    "silence_alerts": lambda root, now, tables, work: SilenceAlerts(work.spark, root, now),
-    "quiz_windows": lambda root, now, tables, work: QuizWindows(work.spark, root),
-    "word_mastery": lambda root, now, tables, work: WordMastery(work.spark, root),
-    "prediction_log": lambda root, now, tables, work: LogLanding(work.spark, root),
-    "prediction_outcomes": lambda root, now, tables, work: OutcomeSettling(work.spark, root, now),
-    "live_scores": lambda root, now, tables, work: LiveScores(tables, root, serving_model(tables, work), now),
-    "student_lookups": lambda root, now, tables, work: LookupAnswering(
-        work.spark, root, lambda: published_records(work.predictions)
+    "daily_active_users": lambda root, args, tables, work: DailyActiveUsers(work.spark, root),
+    "activity_features": lambda root, args, tables, work: ActivityFeatures(work.spark, root, args.now),
+    "silence_alerts": lambda root, args, tables, work: SilenceAlerts(work.spark, root, args.now),
+    "quiz_windows": lambda root, args, tables, work: QuizWindows(work.spark, root),
+    "word_mastery": lambda root, args, tables, work: WordMastery(work.spark, root),
+    "prediction_log": lambda root, args, tables, work: LogLanding(work.spark, root),
+    "prediction_outcomes": lambda root, args, tables, work: OutcomeSettling(work.spark, root, args.now),
+    "live_scores": lambda root, args, tables, work: LiveScores.resume(
+        tables, root, serving_model(tables, work), args.now, args.move_cutoff
+    ),
+    "student_lookups": lambda root, args, tables, work: LookupAnswering(
+        work.spark, root, partial(PublishedRuns.in_folder, work.predictions), log_of(work)
     ),
 }
 
 
 def _show(report: DataFrame) -> None:
-    report.show(_REPORT_ROWS, truncate=False)
+    """Print all rows; every report is an aggregate."""
+    report.show(report.count(), truncate=False)
 
 
 def _show_published(workspace: Workspace, snapshot: Snapshot) -> None:
@@ -78,6 +83,25 @@ def _refresh(args: argparse.Namespace, warehouse: Warehouse, workspace: Workspac
     _show_published(workspace, refresh(warehouse, workspace, args.now))
 
 
+def _rollback(args: argparse.Namespace, warehouse: Warehouse, workspace: Workspace) -> None:
+    """Make an earlier run's model the champion again, and publish everyone's prediction with it."""
+    _show_published(workspace, roll_back(warehouse, workspace, args.run_id, args.now).predictions)
+
+
+def _serve(args: argparse.Namespace, warehouse: Warehouse, workspace: Workspace) -> None:
+    """Answer the new requests from the published runs or by rescoring, and log every prediction served."""
+    batch = serve(warehouse, workspace, since=args.since)
+    print(f"Stored the answers in {batch.path}" if batch else "No request is waiting")
+    if batch:
+        answers = [read_answers(workspace, batch, kind).selectExpr(f"'{kind}' AS kind", "source") for kind in KINDS]
+        _show(union_all(answers).groupBy("kind", "source").count().orderBy("kind", "source"))
+
+
+def _purge(args: argparse.Namespace, warehouse: Warehouse, workspace: Workspace) -> None:
+    """Store copies of the source tables without the rows of deleted accounts."""
+    _show(purge_deleted_accounts(warehouse, workspace.path(f"purged/{run_stamp(args.now)}")))
+
+
 def _extract(args: argparse.Namespace, warehouse: Warehouse, workspace: Workspace) -> None:
     """Freeze the source data under the run stamp."""
     _show(describe_raw(read_raw(workspace.spark, write_raw(extract(warehouse), workspace.raw, run_stamp(args.now)))))
@@ -155,8 +179,9 @@ def _drift(args: argparse.Namespace, warehouse: Warehouse, workspace: Workspace)
 
 
 def _accuracy(args: argparse.Namespace, warehouse: Warehouse, workspace: Workspace) -> None:
-    """Measure how right the logged predictions turned out."""
-    log, streaks = warehouse.open_all(["prediction_log", "study_streaks"])
+    """Measure how right the predictions turned out that the warehouse's log and the workspace's hold."""
+    history, streaks = warehouse.open_all(["prediction_log", "study_streaks"])
+    log = history.unionByName(log_of(workspace).read().drop("log_date"))
     settings = args.now, args.window_days, args.threshold
     for report in check_accuracy(log, streaks, workspace, *settings, record=not args.no_record):
         _show(report)
@@ -164,7 +189,7 @@ def _accuracy(args: argparse.Namespace, warehouse: Warehouse, workspace: Workspa
 
 def _stream(args: argparse.Namespace, warehouse: Warehouse, workspace: Workspace) -> None:
     """Bring a streaming job's result up to date with the files that have arrived, and stop."""
-    job = _STREAM_JOBS[args.job](workspace.path(f"streams/{args.job}"), args.now, warehouse, workspace)
+    job = _STREAM_JOBS[args.job](workspace.path(f"streams/{args.job}"), args, warehouse, workspace)
     job.catch_up(*job.streams_in(args.inbox))
     print(f"{job.root} holds {job.result().count()} rows")
 
@@ -204,6 +229,9 @@ def build_parser() -> argparse.ArgumentParser:
             *model,
         ],
         _refresh: [],
+        _rollback: [_option("run_id", help="the training run whose model is to serve again")],
+        _serve: [_option("--since", type=_utc, default=datetime.min, help="leave older requests and answers unread")],
+        _purge: [],
         _extract: [],
         _validate: [],
         _features: [cutoff, window, stamp],
@@ -239,6 +267,7 @@ def build_parser() -> argparse.ArgumentParser:
         _stream: [
             _option("job", choices=_STREAM_JOBS),
             _option("--inbox", required=True, help="folder with one subfolder of arriving Parquet files per table"),
+            _option("--move-cutoff", action="store_true", help="move the stored cut-off of live_scores to --now"),
         ],
     }
     parser = argparse.ArgumentParser(prog="lapsecast", description=__doc__)
@@ -257,4 +286,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("lapsecast").setLevel(logging.INFO)
     spark = spark or get_spark()
     warehouse = Warehouse.in_folder(spark, args.tables) if args.tables else Warehouse.in_catalog(spark, args.database)
-    return args.command(args, warehouse.without(*args.absent), Workspace(spark, args.workspace)) or 0
+    with scratch_scope(spark):
+        return args.command(args, warehouse.without(*args.absent), Workspace(spark, args.workspace)) or 0

@@ -4,11 +4,13 @@ from collections.abc import Mapping
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lapsecast.functions.times import instant
 from lapsecast.models.fitted import FittedModel
 from lapsecast.models.stumps import StumpModel
+from lapsecast.operators.reshape import union_all
 from lapsecast.operators.small import local_frame
 from lapsecast.sources.schemas import TABLE_SCHEMAS
 from lapsecast.storage.snapshots import SnapshotFolder
@@ -17,8 +19,8 @@ Model = FittedModel | StumpModel
 
 MODEL_NAME = "dropout"
 
-# A version holds its model inline as stumps, or names the folder of a saved pipeline.
-VERSION_SCHEMA = f"{TABLE_SCHEMAS['model_versions']}, model_path string"
+# A version holds its model inline as stumps, or names the folder of a saved pipeline. A rollback names its origin.
+VERSION_SCHEMA = f"{TABLE_SCHEMAS['model_versions']}, model_path string, restored_version bigint"
 REGISTRY_SCHEMA = f"{VERSION_SCHEMA}, incumbent_version bigint, incumbent_f1 double, promoted boolean, stage string"
 
 
@@ -36,17 +38,23 @@ class ServingModel(NamedTuple):
 def with_promotions(versions: DataFrame) -> DataFrame:
     """Add each version's incumbent at the time, whether it was `promoted`, and its `stage` today.
 
-    A version takes over when there is no incumbent, the incumbent has no F1, or its own is strictly greater. The
-    incumbent's F1 is therefore always the best so far, which a window can give. It sees one row per trained model.
+    A version takes over when it is a rollback, there is no incumbent, the incumbent has no F1, or its own is
+    strictly greater. The incumbent's F1 is therefore the best since the last rollback, which windows can give. They
+    see one row per trained model.
     """
     in_order = Window.orderBy("version")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     last_promoted = F.max(F.expr("IF(promoted, version, NULL)"))
     stage = F.when(F.col("version") == last_promoted.over(whole), "Production").when(F.col("promoted"), "Archived")
+    wins = "restored_version IS NOT NULL OR incumbent_f1 IS NULL OR coalesce(cv_f1_mean > incumbent_f1, false)"
     return (
-        versions.withColumn("incumbent_f1", F.max("cv_f1_mean").over(earlier))
-        .withColumn("promoted", F.expr("incumbent_f1 IS NULL OR coalesce(cv_f1_mean > incumbent_f1, false)"))
+        union_all([local_frame(versions.sparkSession, [], VERSION_SCHEMA), versions])
+        .withColumn("rollbacks", F.count("restored_version").over(in_order))
+        .withColumn("best_f1", F.max("cv_f1_mean").over(in_order.partitionBy("rollbacks")))
+        .withColumn("incumbent_f1", F.lag("best_f1").over(in_order))
+        .withColumn("promoted", F.expr(wins))
+        .drop("rollbacks", "best_f1")
         .withColumns({"incumbent_version": last_promoted.over(earlier), "stage": stage.otherwise("None")})
     )
 
@@ -61,14 +69,18 @@ def champion_version(versions: DataFrame) -> dict:
     return best.asDict(recursive=True)
 
 
-def load_champion(versions: DataFrame) -> ServingModel:
-    """The champion's model, ready to score."""
-    version = champion_version(versions)
+def load_version(spark: SparkSession, version: Mapping) -> ServingModel:
+    """The model of a registry row, ready to score."""
     path = version.get("model_path")
-    model = FittedModel.load(versions.sparkSession, path) if path else StumpModel.from_version(version)
+    model = FittedModel.load(spark, path) if path else StumpModel.from_version(version)
     return ServingModel(version["model_version"], model)
 
 
+def load_champion(versions: DataFrame) -> ServingModel:
+    """The champion's model, ready to score."""
+    return load_version(versions.sparkSession, champion_version(versions))
+
+
 class Registry:
     """A stored registry. Each change publishes it whole, so readers always find exactly one champion."""
 
@@ -92,30 +104,47 @@ class Registry:
     def start_from(self, versions: DataFrame) -> None:
         """Take over a table of inline model versions, unless the registry exists already."""
         if not self.exists():
-            self._publish(versions.withColumn("model_path", F.lit(None).cast("string")))
+            self._publish(versions)
 
     def register(
         self, run_id: str, model_path: str, cv_f1_mean: float, importances: Mapping[str, float], now: datetime
     ) -> dict:
         """Add a run's model as the next version, promote it if it wins, and return its row; once per run."""
+        entry = {
+            "run_id": run_id,
+            "cv_f1_mean": cv_f1_mean,
+            "intercept": 0.0,
+            "stumps": [],
+            "importances": [{"feature": name, "importance": share} for name, share in importances.items()],
+            "model_path": model_path,
+        }
+        return self.newest((F.col("run_id") == run_id) & F.isnull("restored_version")) or self._add(entry, now)
+
+    def restore(self, run_id: str, now: datetime, version: int | None = None) -> dict:
+        """Register a run's model again, promote it whatever its F1, and return its row.
+
+        `version` chooses if the run has several. Asking again for the same rollback at the same `now` adds nothing.
+        """
+        of_run = F.col("run_id") == run_id
+        origin = self.newest(of_run if version is None else of_run & (F.col("version") == version))
+        if origin is None:
+            raise NoModelError(f"The registry holds no model of run {run_id}")
+        repeated = of_run & F.expr("stage = 'Production' AND restored_version IS NOT NULL")
+        done = self.newest(repeated & (F.col("registered_at") == instant(now)))
+        return done or self._add(origin | {"restored_version": origin["version"]}, now)
+
+    def newest(self, where: Column | str = "true") -> dict | None:
+        """The greatest version that meets a condition."""
+        row = self.read().where(where).orderBy(F.desc("version")).first()
+        return row.asDict(recursive=True) if row else None
+
+    def _add(self, entry: dict, now: datetime) -> dict:
         versions = self.read()
-        newest, known = versions.agg(F.max("version"), F.bool_or(F.col("run_id") == run_id)).first()
-        if not known:
-            version = (newest or 0) + 1
-            entry = {
-                "version": version,
-                "model_version": f"{MODEL_NAME} v{version}",
-                "run_id": run_id,
-                "registered_at": now,
-                "cv_f1_mean": cv_f1_mean,
-                "intercept": 0.0,
-                "stumps": [],
-                "importances": [{"feature": name, "importance": share} for name, share in importances.items()],
-                "model_path": model_path,
-            }
-            added = local_frame(self.spark, [entry], VERSION_SCHEMA)
-            self._publish(versions.select(*added.columns).unionByName(added))
-        return self.read().where(F.col("run_id") == run_id).first().asDict(recursive=True)
+        number = (versions.agg(F.max("version")).first()[0] or 0) + 1
+        naming = {"version": number, "model_version": f"{MODEL_NAME} v{number}", "registered_at": now}
+        added = local_frame(self.spark, [entry | naming], VERSION_SCHEMA)
+        self._publish(versions.select(*added.columns).unionByName(added))
+        return self.newest()
 
     def _publish(self, versions: DataFrame) -> None:
         with self._states.publishing(self._NAME) as draft:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from lapsecast.dates import LABEL_WINDOW_DAYS, require_closed_window, run_stamp, training_cutoff
-from lapsecast.features.store import write_features
+from lapsecast.features.store import cutoff_of, write_features
 from lapsecast.models.learners import BoostedTrees, Learner
 from lapsecast.models.registry import NoModelError, Registry, ServingModel, load_champion
 from lapsecast.models.training import TrainingRun, train
@@ -71,8 +71,8 @@ def run_daily(
 ) -> DailyRun:
     """Extract, build features, train, promote the better model, then score and publish, all under the stamp of `now`.
 
-    To restart a stopped run, call this again with the same `now`. It keeps the extract and the model that were
-    finished, and neither records the run nor registers its model twice.
+    To restart a stopped run, call this again with the same `now`. It keeps the extract, the matrix and the
+    model that were finished, and neither records the run nor registers its model twice.
     """
     stamp = run_stamp(now)
     cutoff = cutoff or training_cutoff(now, window_days)
@@ -80,7 +80,10 @@ def run_daily(
 
     extracted = workspace.raw.find(stamp) or write_raw(extract(warehouse), workspace.raw, stamp)
     raw = read_raw(workspace.spark, extracted)
-    features = write_features(raw, cutoff, window_days, workspace.features, stamp)
+    features = workspace.features.find(stamp)
+    made_from = features and (features.manifest.get("extract"), cutoff_of(features), features.manifest["window_days"])
+    if made_from != (extracted.path, cutoff, window_days):
+        features = write_features(raw, cutoff, window_days, workspace.features, stamp, {"extract": extracted.path})
 
     training = version = None
     if not skip_training:

@@ -2,17 +2,27 @@
 
 from dataclasses import asdict, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsecast.dates import LABEL_WINDOW_DAYS, NOW
 from lapsecast.models.learners import BoostedTrees, Learner
+from lapsecast.models.registry import champion_version
 from lapsecast.models.training import TrainingRun
+from lapsecast.monitoring.accuracy import DECISION_THRESHOLD, accuracy_by
+from lapsecast.monitoring.checks import record_accuracy
+from lapsecast.monitoring.outcomes import OUTCOME, is_matured, outcomes
+from lapsecast.operators.classification import CELLS, METRICS
 from lapsecast.operators.small import local_frame
-from lapsecast.plans.daily import refresh, run_daily
+from lapsecast.plans.daily import refresh, registry_of, run_daily
+from lapsecast.plans.rollback import roll_back
+from lapsecast.plans.serve import log_of, serve
 from lapsecast.plans.stages import StageParams, StageResult, rebuild
 from lapsecast.scoring.predictions import read_predictions
+from lapsecast.serving.published import PublishedRuns
+from lapsecast.session import materialized
 from lapsecast.sources.warehouse import Warehouse
 from lapsecast.storage.files import Files
 from lapsecast.storage.workspace import Workspace
@@ -43,6 +53,48 @@ def retrain_and_score(
     )
 
 
+def rollback_and_rescore(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Go back to the previous champion: every student's newly published score beside that of the replaced model."""
+    warehouse, workspace = Warehouse.in_folder(spark, data_dir), Workspace.scratch(spark)
+    registry = registry_of(workspace)
+    registry.start_from(warehouse["model_versions"])
+    wanted = registry.newest("stage = 'Archived'") or champion_version(registry.read())
+    added, _, comparison = roll_back(warehouse, workspace, wanted["run_id"], now, wanted["version"])
+    numbers = {"replaced": added["incumbent_version"], "restored": added["restored_version"], "new": added["version"]}
+    return comparison.select(
+        *("user_id", "dropout_probability", "risk_level", "risk_rank"),
+        F.col("top_risk_factors.feature").alias("top_factors"),
+        *("previous_probability", "previous_level"),
+        *[F.lit(number).cast("long").alias(f"{role}_version") for role, number in numbers.items()],
+    )
+
+
+def serve_and_measure(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, window_days: int = 3, threshold: float = DECISION_THRESHOLD
+) -> DataFrame:
+    """The whole loop: answer every request, log the servings after the existing log, and measure that log by model
+    and source against what the students then did."""
+    warehouse, workspace = Warehouse.in_folder(spark, data_dir), Workspace.scratch(spark)
+    log, keys = log_of(workspace), ["model_version", "source"]
+    log.land(warehouse["prediction_log"])
+    last_old_id = log.last_log_id()
+    champion = champion_version(warehouse["model_versions"])["model_version"]
+    runs = partial(PublishedRuns.in_table, warehouse["prediction_snapshots"], model_version=champion)
+    serve(warehouse, workspace, runs)
+
+    logged = log.read()
+    known = outcomes(logged, warehouse["study_streaks"], now, window_days)
+    settled = materialized(known.select(*keys, "dropout_probability", OUTCOME))
+    record_accuracy(accuracy_by(settled, [], threshold), workspace.runs, now, window_days, threshold)
+    volumes = logged.groupBy(*keys).agg(
+        F.count("*").alias("n_logged"),
+        F.count_if(F.col("log_id") > last_old_id).alias("n_new"),
+        F.count_if(is_matured(now, window_days)).alias("n_matured"),
+    )
+    measured = volumes.join(accuracy_by(settled, keys, threshold).select(*keys, *CELLS, *METRICS), keys, "left")
+    return measured.fillna(0, [name for name in (*CELLS, *METRICS) if name != "roc_auc"])
+
+
 def _describe(result: StageResult) -> dict:
     stage, facts = result.output.name, result.output.manifest
     return {

@@ -1,6 +1,9 @@
-"""What the daily job publishes when it doesn't train, stated independently in DuckDB's SQL."""
+"""What the jobs that fit no model return, stated independently in DuckDB's SQL."""
 
-from lapsecast.scoring.sql import PREDICTION_RECORDS
+from lapsecast.models.sql import PROMOTION_HISTORY
+from lapsecast.monitoring.sql import metrics_of, outcomes_of
+from lapsecast.scoring.sql import CURRENT_MATRIX, PREDICTION_RECORDS, factors_for, scores_for
+from lapsecast.serving.sql import CACHED_SERVINGS, LIVE_SERVINGS, log_with
 
 PUBLISHED_PREDICTIONS = f"""
 SELECT user_id, name, email, dropout_probability, risk_level, risk_rank, factor_feature AS top_factors,
@@ -8,3 +11,34 @@ SELECT user_id, name, email, dropout_probability, risk_level, risk_rank, factor_
        total_students, generated_at
 FROM ({PREDICTION_RECORDS})
 """
+
+SCORES_AFTER_ROLLBACK = f"""
+WITH known AS MATERIALIZED ({CURRENT_MATRIX}), stages AS MATERIALIZED (
+    SELECT model_versions.*, stage FROM model_versions JOIN ({PROMOTION_HISTORY}) USING (version) WHERE promoted
+), replaced AS (
+    FROM stages WHERE stage = 'Production'
+), restored AS (
+    FROM stages ORDER BY stage = 'Archived' DESC, version DESC LIMIT 1
+), top AS (
+    SELECT user_id, list(feature ORDER BY factor_rank) AS features
+    FROM ({factors_for("FROM known", "FROM restored")}) WHERE is_top GROUP BY user_id
+)
+SELECT user_id, n.dropout_probability, n.risk_level,
+       row_number() OVER (ORDER BY n.dropout_probability DESC, user_id) AS risk_rank,
+       coalesce(features, []) AS top_factors, o.dropout_probability AS previous_probability,
+       o.risk_level AS previous_level, o.version AS replaced_version, n.version AS restored_version,
+       (SELECT max(version) + 1 FROM model_versions) AS new_version
+FROM ({scores_for("FROM known", "FROM restored")}) n
+JOIN ({scores_for("FROM known", "FROM replaced")}) o USING (user_id)
+LEFT JOIN top USING (user_id)
+"""
+
+ACCURACY_AFTER_SERVING = f"""
+WITH whole_log AS MATERIALIZED ({log_with(f"{CACHED_SERVINGS} UNION ALL {LIVE_SERVINGS}")}), volumes AS (
+    SELECT model_version, source, count(*) AS n_logged, count(*) - count(log_id) AS n_new FROM whole_log GROUP BY ALL
+)
+SELECT volumes.*, coalesce(n_predictions, 0) AS n_matured,
+       coalesce(COLUMNS('^(tp|fp|fn|tn|accuracy|precision|recall|f1)$'), 0) AS '\\1', roc_auc
+FROM volumes
+LEFT JOIN ({metrics_of(outcomes_of(3, "FROM whole_log"), "model_version, source")}) USING (model_version, source)
+"""

@@ -1,6 +1,6 @@
 """Scoring with every registered model, to see what a promotion or a rollback would change."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +13,11 @@ from lapsecast.models.fitted import FittedModel
 from lapsecast.models.registry import champion_version
 from lapsecast.models.stumps import StumpModel
 from lapsecast.operators.reshape import union_all
-from lapsecast.operators.small import collect_bounded
 from lapsecast.scoring.bands import band_counts, risk_level
+from lapsecast.session import materialized
 
-# All models travel with each task. To compare a longer history, pass it in parts that include the champion.
-MAX_VERSIONS = 5_000
+# The models of a pass travel with each of its tasks.
+VERSIONS_PER_PASS = 500
 
 
 def _stump_probabilities(models: Sequence[StumpModel]) -> Column:
@@ -45,10 +45,16 @@ def _stump_probabilities(models: Sequence[StumpModel]) -> Column:
     return probabilities(*FEATURES)
 
 
-def compare_with_champion(matrix: DataFrame, versions: DataFrame) -> DataFrame:
-    """Per version: its band counts and mean probability, and how far it departs from the champion, in one pass."""
-    champion = champion_version(versions)["version"]
-    listed = collect_bounded(versions, MAX_VERSIONS, "model versions")
+def _in_passes(versions: DataFrame) -> Iterator[list[dict]]:
+    remaining = versions
+    while rows := remaining.orderBy("version").limit(VERSIONS_PER_PASS).collect():
+        yield [row.asDict(recursive=True) for row in rows]
+        remaining = versions.where(F.col("version") > rows[-1]["version"])
+
+
+def _beside_champion(matrix: DataFrame, versions: Sequence[dict], champion: dict) -> DataFrame:
+    """(version, probability, serving) for every student and version, where `serving` is the champion's probability."""
+    listed = {version["version"]: version for version in (*versions, champion)}.values()
     inline = [version for version in listed if not version.get("model_path")]
     saved = [version for version in listed if version.get("model_path")]
     numbers = [version["version"] for version in inline + saved]
@@ -58,19 +64,26 @@ def compare_with_champion(matrix: DataFrame, versions: DataFrame) -> DataFrame:
         scored = FittedModel.load(matrix.sparkSession, version["model_path"]).score(scored)
         scored = scored.withColumn("all", F.array_append("all", F.col("probability"))).drop("probability")
 
-    pairs = scored.selectExpr(f"all[{numbers.index(champion)}] AS serving", "posexplode(all) AS (index, probability)")
-    banded = pairs.withColumns(
-        {
-            "version": constant(numbers, "array<bigint>")[F.col("index")],
-            "risk_level": risk_level(F.col("probability")),
-            "serving_level": risk_level(F.col("serving")),
-        }
-    )
+    serving = f"all[{numbers.index(champion['version'])}] AS serving"
+    pairs = scored.selectExpr(serving, "posexplode(all) AS (index, probability)")
+    numbered = pairs.withColumn("version", constant(numbers, "array<bigint>")[F.col("index")])
+    return numbered.where(F.col("version").between(versions[0]["version"], versions[-1]["version"]))
+
+
+def compare_with_champion(matrix: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per version: its band counts and mean probability, and how far it departs from the champion.
+
+    The matrix is read once for every `VERSIONS_PER_PASS` versions.
+    """
+    champion, passes = champion_version(versions), list(_in_passes(versions))
+    matrix = materialized(matrix) if len(passes) > 1 else matrix
+    levels = {"risk_level": risk_level(F.col("probability")), "serving_level": risk_level(F.col("serving"))}
+    banded = union_all(_beside_champion(matrix, part, champion) for part in passes).withColumns(levels)
     return (
         union_all([banded, versions.select("version")])
         .groupBy("version")
         .agg(
-            (F.col("version") == champion).alias("is_champion"),
+            (F.col("version") == champion["version"]).alias("is_champion"),
             *band_counts(),
             F.avg("probability").alias("mean_probability"),
             F.expr("count_if(risk_level != serving_level) AS n_band_changed"),

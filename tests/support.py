@@ -81,8 +81,8 @@ def by_key(frame, *keys):
 def run_sql(sql, folder):
     """The column names, Spark type names and rows of a DuckDB query over the tables in `folder`."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         result = connection.sql(sql)
         return result.columns, [_spark_type(str(sql_type)) for sql_type in result.types], result.fetchall()
 

@@ -1,13 +1,16 @@
 import json
+from datetime import timedelta
 
 import pytest
 
 from lapsecast.cli import main
 from lapsecast.dates import NOW
+from lapsecast.plans.serve import log_of
 from lapsecast.scoring.predictions import read_predictions
+from lapsecast.sources.schemas import TABLE_SCHEMAS
 from lapsecast.storage.snapshots import NoSnapshotError
 from lapsecast.storage.workspace import Workspace
-from tests.support import by_key, table
+from tests.support import CUTOFF, by_key, model_version, student, study_days, table
 
 ONE_SMALL_TREE = ("--trees", "1", "--depth", "2")
 
@@ -37,10 +40,37 @@ def test_the_command_line_chains_features_drift_and_publication(spark, run, tmp_
     assert "holds 1 rows" in capsys.readouterr().out
 
 
+def test_what_is_served_from_cache_and_live_is_measured_under_its_own_model(spark, tmp_path, capsys):
+    asked = [("/predictions", None, 1), ("/predictions", None, 30), ("/predict/dropout-risk", 2, 31), ("/summary", None, 32)]
+    older = {"logged_at": CUTOFF, "user_id": 9, "dropout_probability": 0.5, "risk_level": "medium"}
+    tables = {
+        "dim_users": [student(1), student(2)],
+        "study_streaks": study_days(1, -2),
+        "model_versions": [model_version(1, intercept=-2.0), model_version(2, cv_f1_mean=0.9, intercept=2.0)],
+        "prediction_log": [older | {"log_id": number, "model_version": f"older {number}"} for number in range(120)],
+        "api_requests": [
+            {"request_id": hours, "endpoint": endpoint, "user_id": user, "requested_at": CUTOFF + timedelta(hours=hours)}
+            for endpoint, user, hours in asked
+        ],
+    }
+    for name, rows in tables.items():
+        table(spark, name, rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    places = ["--tables", str(tmp_path), "--workspace", f"{tmp_path}/work", "--absent", *TABLE_SCHEMAS.keys() - tables]
+    for days, command in enumerate((["refresh"], ["rollback", "1"], ["serve"], ["accuracy"])):
+        assert main([*command, "--now", str(CUTOFF + timedelta(4 * days)), *places], spark) == 0
+
+    logged = log_of(Workspace(spark, f"{tmp_path}/work")).read().groupBy("source", "model_version", "risk_level").count()
+    assert sorted(logged.collect()) == [("cache", "v2", "high", 2), ("live", "dropout v3", "low", 3)]
+    printed = [[cell.strip() for cell in line.split("|")[1:3]] for line in capsys.readouterr().out.splitlines()]
+    assert all(row in printed for row in (["v2", "2"], ["dropout v3", "3"], ["summaries", "live"]))
+    assert all([f"older {number}", "1"] in printed for number in range(120))
+
+
 @pytest.mark.parametrize(
     ("command", "printed"),
     [
         (["extract"], "quizzes"),
+        (["purge"], "n_users_removed"),
         (["validate"], "unknown_content"),
         (["backfill", "--first-cutoff", "2025-06-02", "--weeks", "2"], "Built 2 of 2"),
         (["accuracy", "--window-days", "14", "--threshold", "0.7"], "local-file"),

@@ -9,7 +9,7 @@ from lapsecast.dates import NOW
 from lapsecast.features.store import read_features
 from lapsecast.models.learners import BoostedTrees
 from lapsecast.models.registry import NoModelError
-from lapsecast.plans import daily
+from lapsecast.plans import daily, rollback, serve
 from lapsecast.plans.queries import retrain_and_score, staged_rebuild
 from lapsecast.plans.stages import StageParams, extract_stage, features_stage
 from lapsecast.scoring.predictions import read_predictions
@@ -17,7 +17,7 @@ from lapsecast.scoring.shadow import compare_with_champion
 from lapsecast.sources.warehouse import Warehouse
 from lapsecast.storage.snapshots import SnapshotFolder
 from lapsecast.storage.workspace import Workspace
-from tests.support import by_key, model_version, records, table
+from tests.support import assert_same_rows, by_key, model_version, records, student, table, warehouse_of
 
 # Spark spends a fixed time on each tree, and these tests are about the steps around the model.
 FEW_TREES = BoostedTrees(trees=2, depth=2)
@@ -38,8 +38,10 @@ def test_a_restarted_daily_run_registers_and_publishes_once(spark, small_dir, mo
         patched.setattr(daily, "publish_predictions", stop)
         daily.run_daily(warehouse, workspace, NOW, learner=FEW_TREES)
     assert workspace.predictions.find() is None
+    finished_matrix = workspace.features.get()
 
     run = daily.run_daily(warehouse, workspace, NOW, learner=FEW_TREES)
+    assert run.features == finished_matrix
     registry = daily.registry_of(workspace).read()
     assert dict(registry.select("version", "stage").collect()) == {4: "Archived", 5: "Production"}
     assert by_key(workspace.runs.read(), "metric")["cv_f1_mean"]["value"] == run.version["cv_f1_mean"]
@@ -49,6 +51,47 @@ def test_a_restarted_daily_run_registers_and_publishes_once(spark, small_dir, mo
 
     shadow = by_key(compare_with_champion(read_features(spark, run.features), registry), "version")
     assert (shadow[5]["is_champion"], shadow[5]["n_band_changed"], shadow[4]["mean_probability"]) == (True, 0, 0.5)
+    monkeypatch.setattr("lapsecast.scoring.shadow.VERSIONS_PER_PASS", 1)
+    in_passes = compare_with_champion(read_features(spark, run.features), registry)
+    assert_same_rows(in_passes.collect(), [tuple(row.values()) for row in shadow.values()])
+
+    shorter = daily.run_daily(warehouse, workspace, NOW, window_days=3, skip_training=True)
+    assert shorter.features.manifest["window_days"] == 3
+
+
+def test_a_rollback_serves_whatever_its_f1_and_is_registered_once(spark, small_dir, monkeypatch):
+    versions = model_version(1, cv_f1_mean=0.5, intercept=-2.0), model_version(2, cv_f1_mean=0.9, intercept=2.0)
+    warehouse, workspace = with_versions(spark, small_dir, *versions), Workspace.scratch(spark)
+    registry = daily.registry_of(workspace)
+    with pytest.raises(NoModelError, match="unknown"):
+        rollback.roll_back(warehouse, workspace, "unknown", NOW)
+    assert not registry.exists()
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(rollback, "extract", stop)
+        rollback.roll_back(warehouse, workspace, "1", NOW)
+
+    comparison = rollback.roll_back(warehouse, workspace, "1", NOW).comparison
+    assert comparison.select("previous_level", "risk_level").distinct().collect() == [("high", "low")]
+    assert dict(registry.read().select("version", "stage").collect()) == {1: "Archived", 2: "Archived", 3: "Production"}
+    assert daily.serving_model(warehouse, workspace).model.intercept == -2
+    challenger = registry.register("next", "somewhere", 0.6, {}, NOW)
+    assert (challenger["incumbent_version"], challenger["incumbent_f1"], challenger["stage"]) == (3, 0.5, "Production")
+
+
+def test_a_restarted_serving_job_answers_and_logs_each_request_once(spark, monkeypatch):
+    def warehouse_with(*request_ids):
+        asked = {"requested_at": NOW, "endpoint": "/predict/dropout-risk", "user_id": 1}
+        requests = [asked | {"request_id": request_id} for request_id in request_ids]
+        return warehouse_of(spark, dim_users=[student(1)], model_versions=[model_version(1)], api_requests=requests)
+
+    workspace = Workspace.scratch(spark)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(serve, "servings_of", stop)
+        serve.serve(warehouse_with(5), workspace)
+    assert serve.serve(warehouse_with(5), workspace) is None
+    late = serve.serve(warehouse_with(4, 5), workspace)
+    assert list(by_key(serve.read_answers(workspace, late, "lookups"), "request_id")) == [4]
+    assert sorted(serve.log_of(workspace).read().select("log_id", "source").collect()) == [(1, "live"), (2, "live")]
 
 
 def test_a_better_incumbent_keeps_serving(spark, small_dir):
