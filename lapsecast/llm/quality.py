@@ -68,12 +68,15 @@ def passage_bags(words: Words, vocabulary: HashSet) -> Bags:
     texts, count = owners_of(offsets), int(offsets[-1])
     firsts = words.firsts[texts] + ranges(0, per_text) * words.counts[texts] // per_text[texts]
     word_offsets = np.append(firsts, len(words))
-    byte_offsets = np.append(words.starts[firsts], len(words.data))
-    passages, n_words, n_bytes = owners_of(word_offsets), np.diff(word_offsets), np.diff(byte_offsets)
+    passages, n_words = owners_of(word_offsets), np.diff(word_offsets)
 
-    classes = _CLASS_OF_BYTE.take(words.data[byte_offsets[0] :])
-    characters = _histograms(owners_of(byte_offsets), classes, count, len(_CLASS_NAMES)) / n_bytes[:, None]
+    # The bytes are cut into the passages and the white space around them, which takes the even rows.
+    edges = np.stack([words.starts[firsts], words.ends[word_offsets[1:] - 1]], axis=1)
+    stretches = owners_of(np.concatenate([[0], edges.ravel(), [len(words.data)]]))
+    classes = _histograms(stretches, _CLASS_OF_BYTE.take(words.data), 2 * count + 1, len(_CLASS_NAMES))
+    characters = classes[1::2] / np.diff(edges)
     *_, (_, triples) = words.window_hashes(3)
+    triples = np.where(words.remaining < 3, words.remaining.view(np.uint64), triples)
     marked = [~opens_run(words.hashes, words.owners), words.lengths == 1, words.lengths > 20]
     tallies = [
         np.ones(count),
