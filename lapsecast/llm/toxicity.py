@@ -29,7 +29,11 @@ _ENDS_SENTENCE = bytes(byte in b".!?\n" for byte in range(256))
 # A cue is tried if so many toxic documents have it, at so many times the share of the clean ones.
 _LEAST_TOXIC_DOCUMENTS, _LEAST_LIFT = 2, 3
 
-_STEPS, _RATE, _PENALTY = 300, 0.3, 0.3
+_STEPS, _RATE = 300, 0.3
+
+# A toxic text has several cues, and a sparse model would keep just one of them. So the L1 penalty fades for cues
+# whose log-likelihood ratio is beyond doubt, and each step overlooks a share of the sentences.
+_PENALTY, _BEYOND_DOUBT, _DROPOUT = 0.3, 6, 0.25
 
 
 def _cues(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -71,6 +75,11 @@ class Evidence(NamedTuple):
         sentences = np.searchsorted(sentence_offsets, at_words, "right") - 1
         return cls(words.owners[sentence_offsets[:-1]], sentences, np.concatenate([cues for _, _, cues in found]))
 
+    def without(self, overlooked: np.ndarray) -> "Evidence":
+        """The evidence without the cues of the marked sentences."""
+        kept = ~overlooked[self.sentences]
+        return Evidence(self.owners, self.sentences[kept], self.cues[kept])
+
 
 class NoisyOr:
     """The model, applied to the evidence in `count` texts. The leak is the log-odds of a text without sentences."""
@@ -118,8 +127,8 @@ class ToxicityModel:
         return structs(score=model.scores, offending=lists_by_owner(evidence.owners[guilty], len(texts), located))
 
 
-def _promising_cues(sample: DataFrame, n_toxic: int, n_clean: int) -> HashSet:
-    """The cues whose documents are most surely more often toxic than others, by a likelihood ratio."""
+def _promising_cues(sample: DataFrame, n_toxic: int, n_clean: int) -> tuple[HashSet, np.ndarray]:
+    """The cues whose documents are most surely more often toxic than others, and their log-likelihood ratios."""
     listed = with_kernel_columns(sample, _distinct_cues, "cues array<long>")
     counts = listed.select("label", F.explode("cues").alias("cue")).groupBy("cue")
     toxic, total = F.col("toxic"), F.col("total")
@@ -128,10 +137,13 @@ def _promising_cues(sample: DataFrame, n_toxic: int, n_clean: int) -> HashSet:
     best = (
         counts.agg(F.sum("label").alias("toxic"), F.count("*").alias("total"))
         .where((toxic >= _LEAST_TOXIC_DOCUMENTS) & (toxic * n_clean >= _LEAST_LIFT * clean * n_toxic))
-        .orderBy(surprise.desc(), "cue")
+        .select("cue", surprise.alias("surprise"))
+        .orderBy(F.desc("surprise"), "cue")
         .limit(MAX_CUES)
+        .toArrow()
     )
-    return HashSet(np.sort(best.toArrow()["cue"].to_numpy().view(np.uint64)))
+    hashes, order = np.unique(best["cue"].to_numpy().view(np.uint64), return_index=True)
+    return HashSet(hashes), best["surprise"].to_numpy()[order]
 
 
 def _sample_evidence(texts: pa.Array, cues: HashSet) -> Evidence:
@@ -144,24 +156,27 @@ def _sample_evidence(texts: pa.Array, cues: HashSet) -> Evidence:
     return Evidence(*map(np.concatenate, zip(*parts)))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", bound: SampleBound = SAMPLE) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, label: str = "toxic", bound: SampleBound = SAMPLE, seed: int = 0
+) -> ToxicityModel:
     """Learn from a sample, within `bound`, of the documents whose `doc_id` has a label of 1 (toxic) or 0.
 
     `labelled_sample` says how it is drawn and what becomes of odd rows. Only texts are inputs. Cues can only add
-    to a sentence's score, and an L1 penalty keeps those that are needed. Without toxic examples, nothing is toxic.
+    to a sentence's score, and an L1 penalty removes chance ones. Without toxic examples, nothing is toxic.
     """
     sample = labelled_sample(docs, labels, label, bound)
     texts, targets, weights = fetch_sample(sample)
-    cues = _promising_cues(sample, int(targets.sum()), int((1 - targets).sum()))
-    evidence = _sample_evidence(texts, cues)
+    cues, surprises = _promising_cues(sample, int(targets.sum()), int((1 - targets).sum()))
+    evidence, penalties = _sample_evidence(texts, cues), _PENALTY * sigmoid(_BEYOND_DOUBT - surprises)
 
     parameters = {"cues": np.ones(len(cues.hashes)), "bias": np.array([-8.0]), "leak": np.array([-5.0])}
-    optimiser = Adam(parameters, memory=0.9)
+    optimiser, random = Adam(parameters, memory=0.9), np.random.default_rng(seed)
     for step in range(_STEPS):
-        gradients = NoisyOr(parameters, evidence, len(targets)).gradients(targets, weights)
+        seen = evidence.without(random.random(len(evidence.owners)) < _DROPOUT)
+        gradients = NoisyOr(parameters, seen, len(targets)).gradients(targets, weights)
         # The bias is also held down by the belief in one clean text of a hundred thousand sentences without cues.
         gradients["bias"] += 1e5 * sigmoid(parameters["bias"])
-        optimiser.step(gradients | {"cues": gradients["cues"] + _PENALTY}, _RATE * (1 - step / _STEPS))
+        optimiser.step(gradients | {"cues": gradients["cues"] + penalties}, _RATE * (1 - step / _STEPS))
         np.maximum(parameters["cues"], 0, out=parameters["cues"])
     needed = parameters["cues"] > 0
     return ToxicityModel(HashSet(cues.hashes[needed]), parameters | {"cues": parameters["cues"][needed]})
