@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapsecast.llm.arrays import opens_run
-from lapsecast.session import scratch_folder
+from lapsecast.session import shared_folder
 from lapsecast.storage.files import Files
 
 # Kernels hold some tens of bytes per byte of text, and at this size most of that stays in the processor's cache.
@@ -41,7 +41,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for name, source in _sources(resources.files("lapsecast"), "lapsecast"):
             archive.writestr(name, source)
-    path = f"{scratch_folder(spark, 'lapsecast')}.zip"
+    path = f"{shared_folder(spark)}/lapsecast-{uuid.uuid4().hex}.zip"
     Files(spark, path).create(path, content.getvalue())
     spark.sparkContext.addPyFile(path)
 
