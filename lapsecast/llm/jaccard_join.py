@@ -7,13 +7,15 @@
    nodes are gathered in blocks, so that a text travels once per block that it has survivors in, not once per pair.
 4. Tasks report each node's number of links and a spanning forest, from which the classes follow.
 
-Large buckets and blocks are cut into tiles, never capped. A group of n mutual near copies does take n * n / 2
-comparisons, as an exact count of its links must, but those are spread over tasks and none becomes a row.
+Large buckets and blocks are cut into tiles, never capped. Jaccard distance is a metric, so in a crowd of near copies
+all texts within half the allowed distance of its most central one are linked with each other. Such a core is found in
+linear time, and its members are never compared. The looser members of a crowd do take a comparison per pair, as an
+exact count of their links must, but those are spread over tasks and none becomes a row.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -60,8 +62,10 @@ def _prune_buckets(tiles: Tiles, similarity: Similarity) -> Iterator[pa.RecordBa
     signatures = tiles.rows["signature"].flatten().to_numpy().reshape(len(tiles.rows), -1)
     bands = np.ascontiguousarray(signatures.T)
     blocks, block_of = np.unique(tiles.column("block"), return_inverse=True)
-    for pairs in tiles.pairs():
-        left, right = similarity.plausible(signatures, *_first_meetings(bands, tiles.column("band"), *pairs))
+    band, core = tiles.column("band"), tiles.column("core")
+    for left, right in tiles.pairs():
+        undecided = core[left] != core[right]
+        left, right = similarity.plausible(signatures, *_first_meetings(bands, band, left[undecided], right[undecided]))
         visits = np.sort(np.concatenate([left * len(blocks) + block_of[right], right * len(blocks) + block_of[left]]))
         rows, others = np.divmod(visits[opens_run(visits)], len(blocks))
         yield pa.record_batch({"node": tiles.column("node")[rows], "other": blocks[others]})
@@ -94,6 +98,13 @@ def _count_links(tiles: Tiles, similarity: Similarity) -> Iterator[pa.RecordBatc
     yield pa.record_batch({"node": nodes, "other": others, "links": links}).filter(links > 0)
 
 
+def _near_centre(tiles: Tiles, similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """Each `node` within half the allowed distance of its tile's first node, which names their `core`."""
+    for rows, centre, member, jaccard in _verified(tiles, similarity):
+        nodes, is_near = tiles.column("node")[rows], jaccard > (1 + similarity.threshold) / 2
+        yield pa.record_batch({"node": nodes[member[is_near]], "core": nodes[centre[is_near]]})
+
+
 def _list_links(tiles: Tiles, similarity: Similarity) -> Iterator[pa.RecordBatch]:
     for rows, left, right, jaccard in _verified(tiles, similarity):
         ids = tiles.rows["doc_id"][rows]
@@ -101,7 +112,7 @@ def _list_links(tiles: Tiles, similarity: Similarity) -> Iterator[pa.RecordBatch
 
 
 class JaccardJoin:
-    """The join of `docs`, which have `doc_id` and `text`, with themselves. Making one runs the candidate search.
+    """The join of `docs`, which have `doc_id` and `text`, with themselves. Making one finds the candidates.
 
     Two rows are linked if their whole texts are similar, and a class is a connected group of linked rows. Texts
     without words, null ones among them, are copies of one another and of nothing else. Every row is a document,
@@ -116,48 +127,89 @@ class JaccardJoin:
         alike = [F.any_value(name).alias(name) for name in ("size", "signature")]
         nodes = self._sketches.groupBy("digest").agg(F.min("key").alias("key"), F.count("*").alias("copies"), *alike)
         self._nodes = materialized(nodes.withColumn("node", F.monotonically_increasing_id()))
-        self._survivors = materialized(self._prune(materialized(self._candidates())))
+        self._candidates = self._in_blocks(materialized(self._in_buckets()).selectExpr("*", "bigint(NULL) AS core"))
 
-    def _candidates(self) -> DataFrame:
+    def _in_buckets(self) -> DataFrame:
         """The nodes that share a bucket, with those `buckets`, and the least node in any of them as their `leader`."""
         postings = self._nodes.select("node", F.posexplode("signature").alias("band", "value"))
         counted = postings.groupBy("band", "value").agg(F.count("*").alias("nodes"), F.min("node").alias("least"))
         shared = postings.join(broadcast_if_few(materialized(counted.where("nodes > 1"))), ["band", "value"])
-        bucket = F.struct("band", F.ceil(F.col("nodes") / self._part_size.nodes).alias("parts"))
-        per_node = shared.groupBy("node").agg(F.collect_list(bucket).alias("buckets"), F.min("least").alias("leader"))
+        per_node = shared.groupBy("node").agg(
+            F.collect_list(F.struct("band", "value", "nodes")).alias("buckets"),
+            F.min("least").alias("leader"),
+            F.sum("nodes").alias("centrality"),
+        )
         return per_node.join(self._nodes.drop("digest"), "node")
 
+    def _in_blocks(self, candidates: DataFrame) -> DataFrame:
+        """Deal each leader's core, and its other nodes, into a `block` each, or into several if they are a `crowd`."""
+        load = F.greatest(F.count("*") / self._part_size.nodes, F.sum("size") / self._part_size.shingles)
+        centre = F.max_by("node", "centrality").alias("centre")
+        crowd = F.struct(F.ceil(load).alias("blocks"), centre, F.sum("copies").alias("copies")).alias("crowd")
+        grouped = candidates.withColumn("in_core", F.col("core").isNotNull())
+        crowds = materialized(grouped.groupBy("leader", "in_core").agg(crowd).where("crowd.blocks > 1 OR in_core"))
+        block = F.xxhash64("leader", "in_core", F.pmod(F.xxhash64("node"), "crowd.blocks"))
+        return grouped.join(broadcast_if_few(crowds), ["leader", "in_core"], "left").withColumn("block", block)
+
+    def _with_cores(self) -> DataFrame:
+        """The candidates, with those near the centre of their crowd set apart as a `core`."""
+        crowded = self._candidates.where(F.col("crowd").isNotNull())
+        if crowded.isEmpty():
+            return self._candidates
+        # Every node meets the centre in one of the crowd's heats, and the centre goes to all of them.
+        seats = """concat(array(named_struct('heat', pmod(xxhash64(node), crowd.blocks), 'part', 1, 'other', 0)),
+                          transform(IF(node = crowd.centre, sequence(0, crowd.blocks - 1), array()),
+                                    heat -> named_struct('heat', heat, 'part', 0, 'other', 1)))"""
+        members = self._with_texts(crowded.select("key", "node", "leader", "crowd"))
+        seated = members.select("node", "text", "leader", F.inline(F.expr(seats)))
+        cores = materialized(self._map_tiles(seated, ["leader", "heat"], _near_centre, "node long, core long"))
+        return self._in_blocks(self._candidates.drop("core", "crowd").join(broadcast_if_few(cores), "node", "left"))
+
     def _prune(self, candidates: DataFrame) -> DataFrame:
         """The nodes with surviving pairs: their own block as their `part`, and the blocks of their partners."""
-        load = F.greatest(F.count("*") / self._part_size.nodes, F.sum("size") / self._part_size.shingles)
-        crowds = materialized(candidates.groupBy("leader").agg(F.ceil(load).alias("blocks")).where("blocks > 1"))
-        block = F.xxhash64("leader", F.pmod(F.xxhash64("node"), "blocks"))
-        blocked = candidates.join(broadcast_if_few(crowds), "leader", "left").withColumn("block", block)
-
-        members = blocked.select("node", "block", "signature", F.inline("buckets")).select(
-            "node",
-            "block",
-            "signature",
-            "band",
-            F.col("signature")[F.col("band")].alias("value"),
-            F.pmod(F.xxhash64("node"), "parts").alias("part"),
-            F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"),
+        postings = candidates.select("node", "block", "core", "signature", F.inline("buckets"))
+        in_cores = postings.where(F.col("core").isNotNull() & (F.col("nodes") > self._part_size.nodes))
+        shares = in_cores.groupBy("band", "value", "core").count()
+        main_cores = materialized(shares.groupBy("band", "value").agg(F.max(F.struct("count", "core")).alias("main")))
+
+        # A bucket's main core takes its last parts, and those meet only the parts before them.
+        is_main = F.col("core") == F.col("main.core")
+        main_nodes = F.coalesce("main.count", F.lit(0))
+        loose, main = (F.ceil(count / self._part_size.nodes) for count in (F.col("nodes") - main_nodes, main_nodes))
+        draw = F.xxhash64("node")
+        members = (
+            postings.join(broadcast_if_few(main_cores), ["band", "value"], "left")
+            .where(loose > 0)
+            .select(
+                *("node", "block", "signature", "band", "value"),
+                F.coalesce("core", "node").alias("core"),
+                F.when(is_main, loose + F.pmod(draw, main)).otherwise(F.pmod(draw, loose)).alias("part"),
+                F.explode(F.sequence(F.lit(0), loose + F.when(is_main, 0).otherwise(main) - 1)).alias("other"),
+            )
         )
-        work = partial(_prune_buckets, similarity=self._similarity)
-        visits = map_tiles(members, ["band", "value"], work, "node long, other long")
+        visits = self._map_tiles(members, ["band", "value"], _prune_buckets, "node long, other long")
         partners = visits.groupBy("node").agg(F.collect_set("other").alias("others"))
-        return partners.join(blocked.select("node", "key", "copies", F.col("block").alias("part")), "node")
+        return partners.join(candidates.select("node", "key", "copies", F.col("block").alias("part")), "node")
 
-    def _verify(self, work, schema: str) -> DataFrame:
+    def _with_texts(self, nodes: DataFrame) -> DataFrame:
         texts = self._docs.select(_row_key().alias("key"), whole_text().alias("text"))
-        wanted = texts.join(broadcast_if_few(self._survivors.select("key")), "key", "left_semi")
-        members = wanted.dropDuplicates(["key"]).join(self._survivors, "key")
-        members = members.select("node", "key.doc_id", "copies", "text", "part", F.explode("others").alias("other"))
-        return map_tiles(members, [], partial(work, similarity=self._similarity), schema)
+        wanted = texts.join(broadcast_if_few(nodes.select("key")), "key", "left_semi")
+        return wanted.dropDuplicates(["key"]).join(nodes, "key")
+
+    def _map_tiles(self, members: DataFrame, group: list[str], work: Callable, schema: str) -> DataFrame:
+        return map_tiles(members, group, partial(work, similarity=self._similarity), schema)
+
+    def _verify(self, candidates: DataFrame, work: Callable, schema: str) -> DataFrame:
+        survivors = self._with_texts(materialized(self._prune(candidates)))
+        members = survivors.select("node", "key.doc_id", "copies", "text", "part", F.explode("others").alias("other"))
+        return self._map_tiles(members, [], work, schema)
 
+    @cached_property
     def _classified(self) -> DataFrame:
         """Per row: its `key`, the keys that are least among its copies and in its class, and `n_links`."""
-        found = materialized(self._verify(_count_links, "node long, other long, links long"))
+        candidates = self._with_cores()
+        implied = candidates.where("in_core").selectExpr("node", "core", "crowd.copies - copies")
+        found = materialized(self._verify(candidates, _count_links, "node long, other long, links long").union(implied))
         degrees = found.groupBy("node").agg(F.sum("links").alias("links")).join(connected_components(found), "node")
         nodes = self._nodes.select("node", "digest", "key", "copies").join(degrees, "node", "left")
         related = materialized(nodes.where("copies > 1 OR links > 0").withColumn("root", F.coalesce("root", "node")))
@@ -172,7 +224,7 @@ class JaccardJoin:
     def classes(self) -> DataFrame:
         """Per row: `doc_id`, the least id in its class as `class_id`, its number of links `n_links`, and the least
         id with the very same shingles as its `representative_id`."""
-        return self._classified().select(
+        return self._classified.select(
             "key.doc_id",
             F.col("class_key.doc_id").alias("class_id"),
             "n_links",
@@ -185,12 +237,12 @@ class JaccardJoin:
         Unlike `classes`, this grows with the square of a group of near copies.
         """
         id_type = self._docs.schema["doc_id"].dataType.simpleString()
-        return self._verify(_list_links, f"left_id {id_type}, right_id {id_type}, jaccard double")
+        return self._verify(self._candidates, _list_links, f"left_id {id_type}, right_id {id_type}, jaccard double")
 
     def deduplicated(self) -> DataFrame:
         """One row of each class, unchanged: the one with the least id, and a null id only if there is no other."""
         key = spare_name("key")
-        linked = self._classified().where("n_links > 0")
+        linked = self._classified.where("n_links > 0")
         fates = linked.groupBy(F.col("key").alias(key), (F.col("key") == F.col("class_key")).alias("stays")).count()
         surplus = materialized(fates.where("NOT stays OR count > 1"))
         keyed = self._docs.withColumn(key, _row_key())

@@ -69,7 +69,8 @@ class Similarity:
         offsets, shingles = self.shingle_sets(texts)
         filled = np.diff(offsets) > 0
         # Multiplying by an odd number permutes the 32-bit values.
-        multipliers = mix(np.arange(1, self.bands * VALUES_PER_BAND + 1, dtype=np.uint64) * GOLDEN).astype(np.uint32) | 1
+        seeds = np.arange(1, self.bands * VALUES_PER_BAND + 1, dtype=np.uint64)
+        multipliers = mix(seeds * GOLDEN).astype(np.uint32) | 1
         values, starts = shingles.astype(np.uint32), offsets[:-1][filled]
         minima = np.stack([np.minimum.reduceat(values * multiplier, starts) for multiplier in multipliers], axis=1)
         digests = [xxhash.xxh3_128_digest(shingles[start:stop]) for start, stop in pairwise(offsets.tolist())]

@@ -9,6 +9,7 @@ import pytest
 from lapsecast.llm.jaccard_join import JaccardJoin, PartSize
 from lapsecast.llm.minhash import Similarity
 from lapsecast.llm.queries import near_duplicate_classes
+from lapsecast.llm.tiles import map_tiles
 from tests.llm.support import documents, prose
 from tests.support import by_key
 
@@ -70,6 +71,21 @@ def test_another_width_and_threshold(spark, texts):
     assert as_tuples(classes) == brute_force(texts, 2, 0.55)[1]
 
 
+def test_a_crowd_of_close_copies_is_counted_without_comparing_its_members(spark, monkeypatch):
+    template, size, tile_rows = prose("template", 120), 3_000, []
+
+    def watched_map_tiles(members, *rest):
+        tile_rows.append(members.count())
+        return map_tiles(members, *rest)
+
+    monkeypatch.setattr("lapsecast.llm.jaccard_join.map_tiles", watched_map_tiles)
+    texts = [f"{template} {number % (size - 1)}" for number in range(size)] + [f"{template} {prose('tail', 20)}"]
+    classes = JaccardJoin(documents(spark, *texts), part_size=PartSize(nodes=30)).classes()
+    assert classes.groupBy("class_id", "n_links").count().collect() == [(0, size, size + 1)]
+    to_centre, in_buckets, verified = tile_rows
+    assert max(to_centre, in_buckets / Similarity().bands, verified) < 1.1 * size
+
+
 def test_the_given_documents(spark, small_dir):
     texts = pq.read_table(f"{small_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
     assert as_tuples(near_duplicate_classes(spark, small_dir)) == brute_force(texts)[1]
