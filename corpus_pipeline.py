@@ -3,6 +3,9 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of the Parquet tables
 `documents`, `labels` and `benchmark`. The tokenizer is read from `$TOKENIZER_DIR`.
 
+Every stage works on whole texts of any length, returns no rows for none, and carries all columns along, nulls and
+extra ones included. Only the last adds columns, which replace any that have their names.
+
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
 
@@ -17,32 +20,44 @@ from lapsecast.llm.piece_model import tokenizer_file
 from lapsecast.llm.quality import drop_low_quality, fit_quality
 from lapsecast.llm.queries import PIECE_MODEL, read_table
 from lapsecast.llm.secret_scan import redact_secrets
-from lapsecast.session import get_spark, materialized
+from lapsecast.session import get_spark, materialized, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier rejects that was fitted on the folder's labelled documents."""
+    """Drop what scores under a half by a classifier fitted on the folder's labelled documents.
+
+    Null, empty and blank texts go. Repeated rows stay or go together.
+    """
     model = fit_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return drop_low_quality(docs, model)
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the least id."""
+    """Of each group of exact and near copies, keep one row: that with the least id, null ids coming last.
+
+    Repeated rows are copies, and so are all null, empty and blank texts.
+    """
     return JaccardJoin(docs).deduplicated()
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the benchmark, since what surrounds a question often gives its answer away."""
+    """Drop the documents that quote the benchmark, since what surrounds a question often gives its answer away.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret that is not a widely copied example."""
+    """Replace every secret that is not a widely copied example, and mend `n_chars`.
+
+    Every row stays, a null text stays null, and all null sources count as one owner.
+    """
     return redact_secrets(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's token ids, verified and decoded again."""
+    """Add each document's token ids, verified and decoded again. Every row stays; null and empty texts have none."""
     return encode_texts(docs, tokenizer_file(PIECE_MODEL))
 
 
@@ -68,4 +83,6 @@ if __name__ == "__main__":
     parser.add_argument("tables", help="the folder of the input tables")
     parser.add_argument("output", help="a new folder for the encoded documents")
     options = parser.parse_args()
-    run(get_spark(), options.tables).write.parquet(options.output)
+    session = get_spark()
+    with scratch_scope(session):
+        run(session, options.tables).write.parquet(options.output)

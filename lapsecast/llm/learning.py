@@ -1,15 +1,38 @@
-"""What the classifiers share: a bounded sample of the labelled documents, and an optimiser."""
+"""What the classifiers share: a bounded sample of the labelled documents, an optimiser, and a file format."""
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsecast.llm.arrays import HashSet
 from lapsecast.llm.tasks import whole_text
 from lapsecast.operators.small import local_frame
 from lapsecast.session import materialized
+from lapsecast.storage.files import Files
+
+
+@dataclass(frozen=True)
+class TextModel:
+    """A fitted classifier: the hashes of the `terms` that it looks for, and its weights."""
+
+    terms: HashSet
+    parameters: dict[str, np.ndarray]
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new JSON file, on any storage that Spark can reach."""
+        weights = {name: values.tolist() for name, values in self.parameters.items()}
+        Files(spark, path).write_json(path, {"terms": self.terms.hashes.tolist(), "parameters": weights})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that `save` wrote."""
+        stored = Files(spark, path).read_json(path)
+        weights = {name: np.array(values) for name, values in stored["parameters"].items()}
+        return cls(HashSet(np.array(stored["terms"], np.uint64)), weights)
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,6 @@ Each passage is encoded from its characters, its repetitions and its common word
 the document labels alone, weighs the passages, and their weighted mean is scored.
 """
 
-from dataclasses import dataclass
 from itertools import cycle
 from typing import NamedTuple
 
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsecast.llm.arrays import GOLDEN, HashSet, mix, offsets_of, opens_run, owners_of, ranges, structs
-from lapsecast.llm.learning import Adam, SampleBound, fetch_sample, labelled_sample, sigmoid
+from lapsecast.llm.learning import Adam, SampleBound, TextModel, fetch_sample, labelled_sample, sigmoid
 from lapsecast.llm.tasks import slices, spare_name, with_kernel_columns, with_kernel_struct
 from lapsecast.llm.words import NOT_BLANK, Words
 
@@ -140,16 +139,12 @@ class GatedAttention:
         }
 
 
-@dataclass(frozen=True)
-class QualityModel:
-    """The hashes of the common words, and the network's weights. Their size is fixed: some tens of kilobytes."""
-
-    vocabulary: HashSet
-    parameters: dict[str, np.ndarray]
+class QualityModel(TextModel):
+    """Its terms are the common words. Its size is fixed, at some tens of kilobytes."""
 
     def __call__(self, texts: pa.Array) -> pa.StructArray:
         words = Words(texts, NOT_BLANK)
-        bags, filled = passage_bags(words, self.vocabulary), words.counts > 0
+        bags, filled = passage_bags(words, self.terms), words.counts > 0
         offsets = np.unique(bags.offsets)
         network = GatedAttention(self.parameters, bags.features.astype(np.float64), offsets)
         scores = np.zeros(len(texts))

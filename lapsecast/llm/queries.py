@@ -14,6 +14,7 @@ from lapsecast.llm.token_counts import count_tokens
 from lapsecast.llm.toxicity import fit_toxicity, score_toxicity
 from lapsecast.llm.url_filters import ALLOW, BLOCK, judge_urls
 from lapsecast.llm.vector_search import is_finite_vector, top_k
+from lapsecast.operators.skew import spread_over_cores
 from lapsecast.operators.small import local_frame
 from lapsecast.session import scratch_folder
 
@@ -87,10 +88,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _predictions(score_toxicity(docs, model), held_out, "offending")
 
 
+def _texts_to_tokenize(spark: SparkSession, folder: str) -> DataFrame:
+    return spread_over_cores(read_table(spark, folder, "documents").select("doc_id", "text"), "doc_id")
+
+
 def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's token ids, and whether they were verified and decode to its text."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return encode_texts(docs, tokenizer_file(PIECE_MODEL, tokenizer_dir)).drop("text")
+    return encode_texts(_texts_to_tokenize(spark, folder), tokenizer_file(PIECE_MODEL, tokenizer_dir)).drop("text")
 
 
 def document_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:
@@ -111,7 +115,7 @@ def document_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataF
 
 def token_counts(spark: SparkSession, folder: str, limit: int = 4096, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's bytes and tokens, and whether it is too long for a context of `limit` tokens."""
-    counted = count_tokens(read_table(spark, folder, "documents"), tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    counted = count_tokens(_texts_to_tokenize(spark, folder), tokenizer_file(PIECE_MODEL, tokenizer_dir))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 

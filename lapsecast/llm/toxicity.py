@@ -6,7 +6,6 @@ labels puts the blame on the sentences that explain them, which can then be loca
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsecast.llm.arrays import HashSet, lists_by_owner, opens_run, structs
-from lapsecast.llm.learning import Adam, SampleBound, fetch_sample, labelled_sample, sigmoid
+from lapsecast.llm.learning import Adam, SampleBound, TextModel, fetch_sample, labelled_sample, sigmoid
 from lapsecast.llm.spans import replaced
 from lapsecast.llm.tasks import slices, spare_name, with_kernel_columns, with_kernel_struct, with_text
 from lapsecast.llm.words import ALPHANUMERIC, Words
@@ -62,7 +61,7 @@ def _sentence_offsets(words: Words) -> np.ndarray:
 
 
 class Evidence(NamedTuple):
-    """The text that `owns` each sentence, and the `sentence` and the `cue` of every occurrence of a known cue."""
+    """The text of each sentence, and the sentence and the cue of every occurrence of a known cue."""
 
     owners: np.ndarray
     sentences: np.ndarray
@@ -105,17 +104,13 @@ class NoisyOr:
         }
 
 
-@dataclass(frozen=True)
-class ToxicityModel:
-    """The hashes of at most `MAX_CUES` cues, and the noisy-or's weights."""
-
-    cues: HashSet
-    parameters: dict[str, np.ndarray]
+class ToxicityModel(TextModel):
+    """Its terms are the cues, of which there are at most `MAX_CUES`."""
 
     def __call__(self, texts: pa.Array) -> pa.StructArray:
         words = Words(texts, ALPHANUMERIC)
         offsets = _sentence_offsets(words)
-        evidence = Evidence.find(words, offsets, self.cues)
+        evidence = Evidence.find(words, offsets, self.terms)
         model = NoisyOr(self.parameters, evidence, len(texts))
 
         worst = np.zeros(len(texts))

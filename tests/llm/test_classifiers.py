@@ -97,31 +97,39 @@ def test_a_score_depends_on_its_text_alone(quality_model, toxicity_model):
         assert model(texts).to_pylist() == [model(texts[row : row + 1])[0].as_py() for row in range(len(texts))]
 
 
+def test_a_saved_model_scores_the_same(spark, quality_model, toxicity_model, tmp_path):
+    texts = pa.array([insulting(0), MENU])
+    for model in (quality_model, toxicity_model):
+        path = f"{tmp_path}/{type(model).__name__}.json"
+        model.save(spark, path)
+        assert type(model).load(spark, path)(texts) == model(texts)
+
+
 def test_without_labels_nothing_is_rejected(spark):
     docs, labels = documents(spark, prose(1), MENU), frame_of(spark, LABELS, (0, None, None))
     assert {row["score"] for row in score_quality(docs, fit_quality(docs, labels)).collect()} == {0.5}
     assert score_toxicity(docs, fit_toxicity(docs, labels)).where("score > 0.1").isEmpty()
 
 
-@pytest.mark.parametrize(
-    ("query", "label", "folds", "fold", "least_accuracy"),
-    [(queries.quality_scores, "quality", 3, 1, 0.97), (queries.toxicity_scores, "toxic", 5, 0, 0.9)],
-    ids=["quality", "toxicity"],
-)
-class TestOnTheGivenTables:
-    def test_both_labels_are_recognised_in_held_out_documents(self, spark, query, label, folds, fold, least_accuracy):
-        folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-        scores = query(spark, folder).select("doc_id", "held_out", "score", "predicted").toPandas()
-        assert scores["held_out"].tolist() == [zlib.crc32(b"%d" % key) % folds == fold for key in scores["doc_id"]]
-        assert len(scores) == 10_000 and scores["score"].between(0, 1).all()
-        tested = scores[scores["held_out"]].merge(pd.read_parquet(f"{folder}/labels.parquet"))
-        assert (tested["predicted"] == tested[label]).groupby(tested[label]).mean().min() >= least_accuracy
-
-    def test_held_out_labels_change_no_score(self, spark, small_dir, tmp_path, query, label, folds, fold, least_accuracy):
-        held_out = F.expr(f"crc32(string(doc_id)) % {folds} = {fold}")
-        labels = queries.read_table(spark, small_dir, "labels")
-        flipped = F.when(held_out, 1 - F.col(label)).otherwise(F.col(label))
-        labels.withColumn(label, flipped).write.parquet(f"{tmp_path}/labels.parquet")
-        docs = queries.read_table(spark, small_dir, "documents").select("doc_id", "text")
-        docs.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
-        assert by_key(query(spark, str(tmp_path)), "doc_id") == by_key(query(spark, small_dir), "doc_id")
+REPORTS = {"quality": (queries.quality_scores, 3, 1), "toxic": (queries.toxicity_scores, 5, 0)}
+
+
+@pytest.mark.parametrize(("label", "least_accuracy"), [("quality", 0.97), ("toxic", 0.9)])
+def test_both_labels_are_recognised_in_held_out_documents(spark, label, least_accuracy):
+    (query, folds, fold), folder = REPORTS[label], os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    scores = query(spark, folder).select("doc_id", "held_out", "score", "predicted").toPandas()
+    assert scores["held_out"].tolist() == [zlib.crc32(b"%d" % key) % folds == fold for key in scores["doc_id"]]
+    assert len(scores) == 10_000 and scores["score"].between(0, 1).all()
+    tested = scores[scores["held_out"]].merge(pd.read_parquet(f"{folder}/labels.parquet"))
+    assert (tested["predicted"] == tested[label]).groupby(tested[label]).mean().min() >= least_accuracy
+
+
+@pytest.mark.parametrize("label", REPORTS)
+def test_held_out_labels_and_other_columns_change_no_score(spark, small_dir, tmp_path, label):
+    query, folds, fold = REPORTS[label]
+    flipped = F.expr(f"IF(crc32(string(doc_id)) % {folds} = {fold}, 1 - {label}, {label})")
+    labels = queries.read_table(spark, small_dir, "labels")
+    labels.withColumn(label, flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    docs = queries.read_table(spark, small_dir, "documents").select("doc_id", "text")
+    docs.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    assert by_key(query(spark, str(tmp_path)), "doc_id") == by_key(query(spark, small_dir), "doc_id")

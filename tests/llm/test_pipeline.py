@@ -53,7 +53,8 @@ def odd_documents(spark):
 @pytest.mark.parametrize("operator", ONE_ROW_FOR_EACH.values(), ids=ONE_ROW_FOR_EACH)
 def test_an_operator_answers_for_every_odd_row_and_for_no_rows(odd_documents, operator):
     result, nothing = operator(odd_documents), operator(odd_documents.limit(0))
-    assert Counter(row["doc_id"] for row in result.collect()) == Counter(row["doc_id"] for row in odd_documents.collect())
+    answered, given = (Counter(row["doc_id"] for row in rows.collect()) for rows in (result, odd_documents))
+    assert answered == given
     assert nothing.isEmpty() and nothing.dtypes == result.dtypes
 
 
@@ -72,7 +73,8 @@ def test_a_stage_keeps_the_columns_of_odd_rows_and_of_no_rows(spark, small_dir,
 
 def test_each_stage_catches_its_case_and_clean_documents_come_through(spark, medium_dir, tmp_path):
     given = pq.read_table(f"{medium_dir}/documents.parquet").to_pandas()
-    good = given.merge(pq.read_table(f"{medium_dir}/labels.parquet").to_pandas()).query("quality == 1 and n_chars > 2000")
+    labels = pq.read_table(f"{medium_dir}/labels.parquet").to_pandas()
+    good = given.merge(labels).query("quality == 1 and n_chars > 2000")
     wordy = [text for text in dict.fromkeys(good["text"]) if not any(map(str.isdigit, text))]
     clean, quoting, leaking, shouting = (" ".join(text.split()[::-1]) for text in wordy[::10][:4])
     question = pq.read_table(f"{medium_dir}/benchmark.parquet")["text"][0].as_py()

@@ -1,6 +1,7 @@
 import pytest
 
 from lapsecast.llm import queries, sql
+from lapsecast.llm.__main__ import main
 from tests.support import assert_matches_sql
 
 STATED = {
@@ -13,3 +14,8 @@ STATED = {
 @pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, medium_dir, query):
     assert_matches_sql(query(spark, medium_dir), STATED[query], medium_dir)
+
+
+def test_the_command_line_writes_a_report(spark, small_dir, tmp_path):
+    main(["benchmark_overlap", small_dir, f"{tmp_path}/report"], spark)
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/report"), sql.BENCHMARK_OVERLAP, small_dir)

@@ -31,7 +31,8 @@ def plain_spans(text):
 
 
 def test_the_report_equals_plain_regular_expressions(spark, medium_dir, tmp_path):
-    parts = ["Token", "secret", "API_KEY", "ſecret", "=", " = ", ':"', "'", "é🦜 ", "\n", "AKIA", ACCESS_KEY, HEX_KEY, "x"]
+    parts = ["Token", "secret", "API_KEY", "ſecret", "=", " = ", ':"', "'", "é🦜 ", "\n"]
+    parts += ["AKIA", ACCESS_KEY, HEX_KEY, "x"]
     tangled = ["".join(random.Random(seed).choices(parts, k=30)) for seed in range(200)]
     texts = [None, "", *tangled, *pq.read_table(f"{medium_dir}/documents.parquet")["text"].to_pylist()]
     documents(spark, *texts).write.parquet(f"{tmp_path}/documents.parquet")

@@ -24,7 +24,8 @@ def one_jump_hash(key, shards):
 
 def assert_gapless(rows):
     sizes = Counter(row["shard"] for row in rows)
-    assert sorted((row["shard"], row["slot"]) for row in rows) == [(s, n) for s in sorted(sizes) for n in range(sizes[s])]
+    places = sorted((row["shard"], row["slot"]) for row in rows)
+    assert places == [(shard, slot) for shard in sorted(sizes) for slot in range(sizes[shard])]
 
 
 @pytest.mark.parametrize("shards", [1, 24, 10**9])

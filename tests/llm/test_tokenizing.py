@@ -13,8 +13,8 @@ from lapsecast.llm.token_counts import PieceEncoder, TokenCounter, count_tokens,
 from tests.llm.support import documents, frame_of, prose, unigram_model
 from tests.support import by_key
 
-PARTS = ["a", "b", "c", "abc", "the", " ", " ", "  ", " " * 15, "\n", "\t", "\r", "▁", "é", "ﬁ", "Ё", "語", "🦜", "\0"]
-PARTS += ["<s>", "</s>", "<unk>", "<|endoftext|>", "'s", "'", "12", ".", "==", "aaaaaaaa"]
+PARTS = ["a", "b", "c", "abc", "the", " ", " ", "  ", " " * 15, "\n", "\t", "\r", "▁", "é", "ﬁ", "Ё", "語"]
+PARTS += ["🦜", "\0", "<s>", "</s>", "<unk>", "<|endoftext|>", "'s", "'", "12", ".", "==", "aaaaaaaa"]
 TEXT = st.lists(st.sampled_from(PARTS), max_size=60).map("".join)
 
 NFKC = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec()
@@ -47,8 +47,8 @@ def piece_encoder(content):
 
 
 def test_the_parsed_model_is_what_the_library_reads(content, library):
-    pieces = PieceModel.parse(content).pieces
-    assert [piece[:2] for piece in pieces] == [(library.id_to_piece(n), library.get_score(n)) for n in range(len(library))]
+    expected = [(library.id_to_piece(index), library.get_score(index)) for index in range(len(library))]
+    assert [piece[:2] for piece in PieceModel.parse(content).pieces] == expected
     with pytest.raises(ValueError, match="Not a SentencePiece model"):
         PieceModel.parse(content[:-1])
 
@@ -59,7 +59,8 @@ def test_the_parsed_model_is_what_the_library_reads(content, library):
 def test_the_rebuilt_tokenizer_encodes_like_the_library(codec, library, texts):
     for text, row in zip(texts, codec.encode(pa.array(texts)).to_pylist(), strict=True):
         ids = library.encode(text)
-        assert row == {"token_ids": ids, "n_tokens": len(ids), "parity": True, "round_trip": library.decode(ids) == text}
+        comes_back = library.decode(ids) == text
+        assert row == {"token_ids": ids, "n_tokens": len(ids), "parity": True, "round_trip": comes_back}
 
 
 @given(data=st.data())
@@ -128,7 +129,8 @@ def test_counts_do_not_depend_on_the_chunk_size(spark, name):
 
 def test_the_reports_equal_the_library_on_the_given_documents(spark, medium_dir, piece_model):
     library = SentencePieceProcessor(model_file=str(piece_model))
-    encoded, counted = (by_key(query(spark, medium_dir), "doc_id") for query in (queries.encoded_documents, queries.token_counts))
+    encoded = by_key(queries.encoded_documents(spark, medium_dir), "doc_id")
+    counted = by_key(queries.token_counts(spark, medium_dir), "doc_id")
     for doc in pq.read_table(f"{medium_dir}/documents.parquet").to_pylist():
         ids = library.encode(doc["text"])
         assert list(encoded[doc["doc_id"]].values())[1:] == [ids, len(ids), True, True]

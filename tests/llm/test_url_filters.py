@@ -10,7 +10,8 @@ PAGES = "page_id long, url string"
 
 
 def judged(spark, rules, urls, **options):
-    rows = by_key(judge_urls(frame_of(spark, PAGES, *enumerate(urls)), frame_of(spark, RULES, *rules), **options), "page_id")
+    pages = frame_of(spark, PAGES, *enumerate(urls))
+    rows = by_key(judge_urls(pages, frame_of(spark, RULES, *rules), **options), "page_id")
     return [rows[number] for number in range(len(urls))]
 
 

@@ -34,7 +34,8 @@ def test_the_bounds_drop_most_pairs_but_none_that_reaches_the_score():
     blocks = np.array_split(np.arange(32), 8)
     scores = rows[:20] @ rows.T
     needed = np.sort(scores)[:, -10]
-    survivors = surviving_pairs(Columns(np.arange(20), rows[:20], blocks), Columns(np.arange(3000), rows, blocks), needed)
+    queries, candidates = (Columns(np.arange(count), rows[:count], blocks) for count in (20, 3000))
+    survivors = surviving_pairs(queries, candidates, needed)
     assert set(zip(*survivors)) == set(zip(*np.nonzero(scores >= needed[:, None])))
 
 
