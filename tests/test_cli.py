@@ -41,7 +41,8 @@ def test_the_command_line_chains_features_drift_and_publication(spark, run, tmp_
 
 
 def test_what_is_served_from_cache_and_live_is_measured_under_its_own_model(spark, tmp_path, capsys):
-    asked = [("/predictions", None, 1), ("/predictions", None, 30), ("/predict/dropout-risk", 2, 31), ("/summary", None, 32)]
+    asked = [("/predictions", None, 1), ("/predictions", None, 30), ("/predict/dropout-risk", 2, 31)]
+    asked += [("/summary", None, 32)]
     older = {"logged_at": CUTOFF, "user_id": 9, "dropout_probability": 0.5, "risk_level": "medium"}
     tables = {
         "dim_users": [student(1), student(2)],
@@ -49,8 +50,8 @@ def test_what_is_served_from_cache_and_live_is_measured_under_its_own_model(spar
         "model_versions": [model_version(1, intercept=-2.0), model_version(2, cv_f1_mean=0.9, intercept=2.0)],
         "prediction_log": [older | {"log_id": number, "model_version": f"older {number}"} for number in range(120)],
         "api_requests": [
-            {"request_id": hours, "endpoint": endpoint, "user_id": user, "requested_at": CUTOFF + timedelta(hours=hours)}
-            for endpoint, user, hours in asked
+            {"request_id": hour, "endpoint": endpoint, "user_id": user, "requested_at": CUTOFF + timedelta(hours=hour)}
+            for endpoint, user, hour in asked
         ],
     }
     for name, rows in tables.items():
@@ -59,7 +60,8 @@ def test_what_is_served_from_cache_and_live_is_measured_under_its_own_model(spar
     for days, command in enumerate((["refresh"], ["rollback", "1"], ["serve"], ["accuracy"])):
         assert main([*command, "--now", str(CUTOFF + timedelta(4 * days)), *places], spark) == 0
 
-    logged = log_of(Workspace(spark, f"{tmp_path}/work")).read().groupBy("source", "model_version", "risk_level").count()
+    log = log_of(Workspace(spark, f"{tmp_path}/work"))
+    logged = log.read().groupBy("source", "model_version", "risk_level").count()
     assert sorted(logged.collect()) == [("cache", "v2", "high", 2), ("live", "dropout v3", "low", 3)]
     printed = [[cell.strip() for cell in line.split("|")[1:3]] for line in capsys.readouterr().out.splitlines()]
     assert all(row in printed for row in (["v2", "2"], ["dropout v3", "3"], ["summaries", "live"]))

@@ -175,7 +175,7 @@ def test_a_rerun_after_a_late_study_day_is_recorded_and_a_retry_is_not(spark):
 def test_warnings_are_timed_from_the_first_silent_day(spark):
     """Everyone last studied on 2 June, and user 1 came back on the 12th."""
     served = {1: (6, 12), 2: (5, 26), 3: (5, 27), 4: (6, 3), 5: (6, 9), 6: (6, 10)}
-    warned = [{"user_id": user, "logged_at": datetime(2025, *day), "risk_level": "high"} for user, day in served.items()]
+    warned = [{"user_id": user, "logged_at": datetime(2025, *served[user]), "risk_level": "high"} for user in served]
     log = log_of(spark, *warned, {"user_id": 1, "logged_at": datetime(2025, 6, 11, 23)})
     days = [day for user in served for day in study_days(user, 20, 20)] + study_days(1, 10)
     lapses = lead_times(log, table(spark, "study_streaks", days), datetime(2025, 6, 14), 7)

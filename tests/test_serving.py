@@ -96,7 +96,8 @@ def test_quotes_spaces_and_escapes_in_texts_come_through(spark):
     names = ['" a" ', ' \\" b\\', "\\", "7", "{}", "é\n🦜"]
     texts = [text(name=name, top_risk_factors=[FACTOR | {"message": name}]) for name in names]
     rows = validate_records(published(spark, [*texts, texts[0].replace('\\"', "\\u0022")])).orderBy("user_id").collect()
-    assert [(row["name"], row["top_risk_factors"][0]["message"]) for row in rows] == [(n, n) for n in (*names, names[0])]
+    messages = [row["top_risk_factors"][0]["message"] for row in rows]
+    assert [row["name"] for row in rows] == messages == [*names, names[0]]
 
 
 def test_the_summary_the_pages_and_the_lookups_agree_on_who_is_usable(spark):

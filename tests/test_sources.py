@@ -130,9 +130,8 @@ def test_quarantined_submissions_get_their_texts_back(spark):
 
 def test_a_stopped_purge_can_be_repeated_and_leaves_no_deleted_user_in_any_file(spark, tmp_path, monkeypatch):
     requests = [{"request_id": number, "user_id": user} for number, user in enumerate((1, 2, None))]
-    source = warehouse_of(
-        spark, dim_users=[{"user_id": 1}], study_streaks=study_days(1, 1, 1) + study_days(2, 1, 1), api_requests=requests
-    )
+    days = study_days(1, 1, 1) + study_days(2, 1, 1)
+    source = warehouse_of(spark, dim_users=[{"user_id": 1}], study_streaks=days, api_requests=requests)
     root, commit = f"{tmp_path}/first", SnapshotFolder.commit
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
         patched.setattr(SnapshotFolder, "commit", lambda at, draft: 1 / 0 if "api" in draft.name else commit(at, draft))
@@ -140,8 +139,9 @@ def test_a_stopped_purge_can_be_repeated_and_leaves_no_deleted_user_in_any_file(
     assert [purged_warehouse(source, root)[name].count() for name in ("study_streaks", "api_requests")] == [2, 3]
 
     report = by_key(purge_deleted_accounts(source, root), "table_name")
-    assert [[*report[name].values()][1:] for name in ("study_streaks", "api_requests")] == [[4, 2, 1, 2, 1], [3, 1, 1, 2, 1]]
-    stored = {user for path in tmp_path.rglob("*.parquet") for user in pq.ParquetFile(path).read()["user_id"].to_pylist()}
-    assert stored == {1, None}
+    counts = [list(report[name].values())[1:] for name in ("study_streaks", "api_requests")]
+    assert counts == [[4, 2, 1, 2, 1], [3, 1, 1, 2, 1]]
+    files = [pq.ParquetFile(path).read() for path in tmp_path.rglob("*.parquet")]
+    assert {user for rows in files for user in rows["user_id"].to_pylist()} == {1, None}
     again = purge_deleted_accounts(purged_warehouse(source, root), f"{tmp_path}/second")
     assert again.count() == 9 and again.where("n_removed > 0 OR n_before != n_after").isEmpty()
