@@ -26,6 +26,11 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[dict]:
     return [row.asDict(recursive=True) for row in rows]
 
 
+def has_few_rows(table: DataFrame) -> bool:
+    """Count a stored table of short rows: whether it, or any table with no more rows, may be broadcast."""
+    return table.count() <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_few(table: DataFrame) -> DataFrame:
-    """Count a stored table of short rows, and mark it for broadcasting if they are few; else joins shuffle it."""
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+    """The table, marked for broadcasting if it `has_few_rows`; otherwise joins shuffle it."""
+    return F.broadcast(table) if has_few_rows(table) else table

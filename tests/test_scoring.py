@@ -10,7 +10,8 @@ from lapsecast.scoring.bands import with_risk
 from lapsecast.scoring.explain import published_factors, with_recommendation, with_risk_factors
 from lapsecast.scoring.predictions import publish_predictions, read_predictions
 from lapsecast.scoring.rules import GENERAL_ADVICE, RULES, URGENT_PREFIX
-from lapsecast.serving.records import published_records, validate_records
+from lapsecast.serving.published import PublishedRuns
+from lapsecast.serving.records import validate_records
 from lapsecast.storage.snapshots import SnapshotFolder
 from tests.support import CUTOFF, by_key, model_version, raw_of, records, student, table
 
@@ -99,6 +100,7 @@ def test_published_records_survive_the_round_trip_and_can_be_served(spark, tmp_p
     assert {(row["total_students"], row["generated_at"], len(row["top_risk_factors"])) for row in published} == {
         (len(names), CUTOFF, 5)
     }
-    served = by_key(validate_records(published_records(folder)), "user_id")
+    runs = PublishedRuns.in_folder(folder, table(spark, "api_requests", [{"requested_at": CUTOFF}]))
+    served = by_key(validate_records(runs.snapshots), "user_id")
     assert [served[number]["name"] for number in range(len(names))] == names
     assert served[0]["top_risk_factors"] == published[0]["top_risk_factors"]
