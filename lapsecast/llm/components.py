@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsecast.operators.small import broadcast_if_few
+from lapsecast.operators.small import has_few_rows
 from lapsecast.session import materialized
 
 
@@ -20,7 +20,7 @@ def least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarra
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each `node` that is linked to an `other`, with the least node of its component as its `root`.
+    """From links of a `node` with an `other`: the least node of each component as the `root` of all its others.
 
     Every pass points each node at its least neighbour, hangs its other lesser neighbours under that one, and skips
     a generation, so even a long chain takes few passes. Each pass is stored in the shared folder. A node with very
@@ -28,10 +28,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("parent")
     edges = links.where(F.col("node") != F.col("other")).select(*ends)
-    settled = False
+    # A pass turns each edge into one edge, so this count bounds every table below.
+    is_small, settled = has_few_rows(edges), False
     while not settled:
-        least = materialized(edges.groupBy("node").agg(F.min("parent").alias("least")))
-        lookup = broadcast_if_few(least)
+        least = edges.groupBy("node").agg(F.min("parent").alias("least"))
+        lookup = F.broadcast(least) if is_small else materialized(least)
         above = lookup.select(F.col("node").alias("least"), F.col("least").alias("above"))
         steps = edges.join(lookup, "node").join(above, "least", "left")
         is_extra = F.col("parent") != F.col("least")
@@ -43,4 +44,4 @@ def connected_components(links: DataFrame) -> DataFrame:
             )
         )
         settled = edges.where("moved").isEmpty()
-    return least.select(F.explode(F.array("node", "least")).alias("node"), F.col("least").alias("root")).distinct()
+    return edges.groupBy("node").agg(F.min("parent").alias("root"))

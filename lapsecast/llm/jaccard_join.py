@@ -29,6 +29,7 @@ from lapsecast.llm.components import connected_components, least_connected
 from lapsecast.llm.minhash import Similarity, jaccard_matrix
 from lapsecast.llm.tasks import SLICE_SIZE, slices, spare_name, whole_text, with_kernel_columns
 from lapsecast.llm.tiles import Tiles, map_tiles
+from lapsecast.operators.reshape import union_all
 from lapsecast.operators.small import broadcast_if_few
 from lapsecast.session import materialized
 
@@ -89,25 +90,24 @@ def _verified(tiles: Tiles, similarity: Similarity) -> Iterator[tuple[slice, np.
 
 def _count_links(tiles: Tiles, similarity: Similarity) -> Iterator[pa.RecordBatch]:
     """Per tile and `node`: how many documents it `links` with there, and one `other` node that stands for them all."""
-    nodes, copies = tiles.column("node"), tiles.column("copies")
-    links, others = np.zeros(len(nodes), np.int64), nodes.copy()
+    nodes, copies = tiles.rows["node"], tiles.column("copies")
+    links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     for rows, left, right, _ in _verified(tiles, similarity):
         size = rows.stop - rows.start
         links[rows] = np.bincount(left, copies[rows][right], size) + np.bincount(right, copies[rows][left], size)
-        others[rows] = nodes[rows][least_connected(size, left, right)]
-    yield pa.record_batch({"node": nodes, "other": others, "links": links}).filter(links > 0)
+        roots[rows] = rows.start + least_connected(size, left, right)
+    yield pa.record_batch({"node": nodes, "other": nodes.take(roots), "links": links}).filter(links > 0)
 
 
 def _near_centre(tiles: Tiles, similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """Each `node` within half the allowed distance of its tile's first node, which names their `core`."""
-    for rows, centre, member, jaccard in _verified(tiles, similarity):
-        nodes, is_near = tiles.column("node")[rows], jaccard > (1 + similarity.threshold) / 2
-        yield pa.record_batch({"node": nodes[member[is_near]], "core": nodes[centre[is_near]]})
+    """Each `node` within half the allowed distance of its tile's first node."""
+    for rows, _, member, jaccard in _verified(tiles, similarity):
+        yield tiles.rows[rows].select(["node"]).take(member[jaccard > (1 + similarity.threshold) / 2])
 
 
 def _list_links(tiles: Tiles, similarity: Similarity) -> Iterator[pa.RecordBatch]:
     for rows, left, right, jaccard in _verified(tiles, similarity):
-        ids = tiles.rows["doc_id"][rows]
+        ids = tiles.rows["node"][rows].field("doc_id")
         yield pa.record_batch({"left_id": ids.take(left), "right_id": ids.take(right), "jaccard": jaccard})
 
 
@@ -124,10 +124,11 @@ class JaccardJoin:
         keyed = docs.select(_row_key().alias("key"), "text")
         sketches = with_kernel_columns(keyed, similarity.sketch, "digest binary, size long, signature array<long>")
         self._sketches = materialized(sketches.drop("text"))
+        self._key_type = self._sketches.schema["key"].dataType.simpleString()
         alike = [F.any_value(name).alias(name) for name in ("size", "signature")]
         nodes = self._sketches.groupBy("digest").agg(F.min("key").alias("key"), F.count("*").alias("copies"), *alike)
         self._nodes = materialized(nodes.withColumn("node", F.monotonically_increasing_id()))
-        self._candidates = self._in_blocks(materialized(self._in_buckets()).selectExpr("*", "bigint(NULL) AS core"))
+        self._candidates = self._in_blocks(materialized(self._in_buckets()).withColumn("in_core", F.lit(False)))
 
     def _in_buckets(self) -> DataFrame:
         """The nodes that share a bucket, with those `buckets`, and the least node in any of them as their `leader`."""
@@ -142,17 +143,25 @@ class JaccardJoin:
         return per_node.join(self._nodes.drop("digest"), "node")
 
     def _in_blocks(self, candidates: DataFrame) -> DataFrame:
-        """Deal each leader's core, and its other nodes, into a `block` each, or into several if they are a `crowd`."""
+        """Deal each leader's core, and its other nodes, into a `block` each, or into several if they are a `crowd`.
+
+        Only the members of a core have equal values of `core`.
+        """
         load = F.greatest(F.count("*") / self._part_size.nodes, F.sum("size") / self._part_size.shingles)
-        centre = F.max_by("node", "centrality").alias("centre")
-        crowd = F.struct(F.ceil(load).alias("blocks"), centre, F.sum("copies").alias("copies")).alias("crowd")
-        grouped = candidates.withColumn("in_core", F.col("core").isNotNull())
-        crowds = materialized(grouped.groupBy("leader", "in_core").agg(crowd).where("crowd.blocks > 1 OR in_core"))
+        crowd = F.struct(
+            F.ceil(load).alias("blocks"),
+            F.max_by("node", "centrality").alias("centre"),
+            F.min("key").alias("least_key"),
+            F.sum("copies").alias("copies"),
+        )
+        groups = candidates.groupBy("leader", "in_core").agg(crowd.alias("crowd"))
+        crowds = broadcast_if_few(materialized(groups.where("crowd.blocks > 1 OR in_core")))
         block = F.xxhash64("leader", "in_core", F.pmod(F.xxhash64("node"), "crowd.blocks"))
-        return grouped.join(broadcast_if_few(crowds), ["leader", "in_core"], "left").withColumn("block", block)
+        core = F.when(F.col("in_core"), F.col("crowd.centre")).otherwise(F.col("node"))
+        return candidates.join(crowds, ["leader", "in_core"], "left").withColumns({"block": block, "core": core})
 
     def _with_cores(self) -> DataFrame:
-        """The candidates, with those near the centre of their crowd set apart as a `core`."""
+        """The candidates, with those near the centre of their crowd marked as `in_core`."""
         crowded = self._candidates.where(F.col("crowd").isNotNull())
         if crowded.isEmpty():
             return self._candidates
@@ -162,13 +171,15 @@ class JaccardJoin:
                                     heat -> named_struct('heat', heat, 'part', 0, 'other', 1)))"""
         members = self._with_texts(crowded.select("key", "node", "leader", "crowd"))
         seated = members.select("node", "text", "leader", F.inline(F.expr(seats)))
-        cores = materialized(self._map_tiles(seated, ["leader", "heat"], _near_centre, "node long, core long"))
-        return self._in_blocks(self._candidates.drop("core", "crowd").join(broadcast_if_few(cores), "node", "left"))
+        near = materialized(self._map_tiles(seated, ["leader", "heat"], _near_centre, "node long"))
+        marks = broadcast_if_few(near.withColumn("in_core", F.lit(True)))
+        marked = self._candidates.drop("in_core", "crowd").join(marks, "node", "left")
+        return self._in_blocks(marked.fillna({"in_core": False}))
 
     def _prune(self, candidates: DataFrame) -> DataFrame:
         """The nodes with surviving pairs: their own block as their `part`, and the blocks of their partners."""
-        postings = candidates.select("node", "block", "core", "signature", F.inline("buckets"))
-        in_cores = postings.where(F.col("core").isNotNull() & (F.col("nodes") > self._part_size.nodes))
+        postings = candidates.select("node", "block", "core", "in_core", "signature", F.inline("buckets"))
+        in_cores = postings.where(F.col("in_core") & (F.col("nodes") > self._part_size.nodes))
         shares = in_cores.groupBy("band", "value", "core").count()
         main_cores = materialized(shares.groupBy("band", "value").agg(F.max(F.struct("count", "core")).alias("main")))
 
@@ -181,8 +192,7 @@ class JaccardJoin:
             postings.join(broadcast_if_few(main_cores), ["band", "value"], "left")
             .where(loose > 0)
             .select(
-                *("node", "block", "signature", "band", "value"),
-                F.coalesce("core", "node").alias("core"),
+                *("node", "block", "core", "signature", "band", "value"),
                 F.when(is_main, loose + F.pmod(draw, main)).otherwise(F.pmod(draw, loose)).alias("part"),
                 F.explode(F.sequence(F.lit(0), loose + F.when(is_main, 0).otherwise(main) - 1)).alias("other"),
             )
@@ -192,7 +202,8 @@ class JaccardJoin:
         return partners.join(candidates.select("node", "key", "copies", F.col("block").alias("part")), "node")
 
     def _with_texts(self, nodes: DataFrame) -> DataFrame:
-        texts = self._docs.select(_row_key().alias("key"), whole_text().alias("text"))
+        # With the stored key's very type, dropping the repeats and joining share one shuffle.
+        texts = self._docs.select(_row_key().cast(self._key_type).alias("key"), whole_text().alias("text"))
         wanted = texts.join(broadcast_if_few(nodes.select("key")), "key", "left_semi")
         return wanted.dropDuplicates(["key"]).join(nodes, "key")
 
@@ -200,23 +211,24 @@ class JaccardJoin:
         return map_tiles(members, group, partial(work, similarity=self._similarity), schema)
 
     def _verify(self, candidates: DataFrame, work: Callable, schema: str) -> DataFrame:
+        """From here on a node goes by its key, so that the least node of a class is its least id."""
         survivors = self._with_texts(materialized(self._prune(candidates)))
-        members = survivors.select("node", "key.doc_id", "copies", "text", "part", F.explode("others").alias("other"))
+        members = survivors.selectExpr("key AS node", "copies", "text", "part", "explode(others) AS other")
         return self._map_tiles(members, [], work, schema)
 
     @cached_property
     def _classified(self) -> DataFrame:
         """Per row: its `key`, the keys that are least among its copies and in its class, and `n_links`."""
         candidates = self._with_cores()
-        implied = candidates.where("in_core").selectExpr("node", "core", "crowd.copies - copies")
-        found = materialized(self._verify(candidates, _count_links, "node long, other long, links long").union(implied))
-        degrees = found.groupBy("node").agg(F.sum("links").alias("links")).join(connected_components(found), "node")
-        nodes = self._nodes.select("node", "digest", "key", "copies").join(degrees, "node", "left")
-        related = materialized(nodes.where("copies > 1 OR links > 0").withColumn("root", F.coalesce("root", "node")))
-        heads = materialized(related.groupBy("root").agg(F.min("key").alias("class_key")))
-        n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-        per_set = related.join(broadcast_if_few(heads), "root")
-        per_set = materialized(per_set.select("digest", F.col("key").alias("copy_key"), "class_key", n_links))
+        verified = self._verify(candidates, _count_links, f"node {self._key_type}, other {self._key_type}, links long")
+        implied = candidates.where("in_core").selectExpr("key", "crowd.least_key", "crowd.copies - copies")
+        found = materialized(verified.union(implied))
+        facts = union_all([found.drop("other"), connected_components(found)]).withColumnRenamed("node", "key")
+        linked = facts.groupBy("key").agg(F.sum("links").alias("links"), F.min("root").alias("root"))
+        related = self._nodes.join(linked, "key", "left").selectExpr(
+            "digest", "key AS copy_key", "coalesce(root, key) AS class_key", "nvl(links, 0) + copies - 1 AS n_links"
+        )
+        per_set = materialized(related.where("n_links > 0"))
         rows = self._sketches.join(broadcast_if_few(per_set), "digest", "left")
         least = [F.coalesce(name, "key").alias(name) for name in ("copy_key", "class_key")]
         return rows.select("key", *least, F.coalesce("n_links", F.lit(0)).alias("n_links"))

@@ -61,7 +61,8 @@ def test_components_of_a_shuffled_chain_a_star_and_a_pair(spark):
     chain = random.Random(1).sample(range(60), 60)
     links = [*zip(chain, chain[1:]), *[(99, leaf) for leaf in range(60, 99)], (100, 101), (101, 100), (102, 102)]
     expected = {node: 0 if node < 60 else 60 if node < 100 else 100 for node in range(102)}
-    assert dict(connected_components(frame_of(spark, "node long, other long", *links)).collect()) == expected
+    roots = connected_components(frame_of(spark, "node long, other long", *links)).collect()
+    assert sorted(roots) == [(node, root) for node, root in expected.items() if node != root]
     assert least_connected(103, *np.array(links).T).tolist() == [*expected.values(), 102]
 
 
