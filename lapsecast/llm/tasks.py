@@ -23,6 +23,9 @@ from lapsecast.storage.files import Files
 # Kernels hold some tens of bytes per byte of text, and at this size most of that stays in the processor's cache.
 SLICE_SIZE = 2**19
 
+# A batch is held several times over, by the JVM and by Python, and ten thousand documents make a large one.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "6m"
+
 Kernel = Callable[[pa.Array], pa.StructArray]
 
 
@@ -69,10 +72,13 @@ def with_kernel_struct(
 ) -> DataFrame:
     """Add a struct with the fields of `schema`, which `kernel` computes from slices of the texts or of `source`.
 
-    Only that one column goes to Python. The kernel is broadcast, so the caller must have bounded its size.
+    Only that one column goes to Python, and a session without a limit of its own on the bytes of an Arrow batch is
+    given one. The kernel is broadcast, so the caller must have bounded its size.
     """
-    ship_library(frame.sparkSession)
-    shared = frame.sparkSession.sparkContext.broadcast(kernel)
+    spark = frame.sparkSession
+    ship_library(spark)
+    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, _BATCH_BYTES))
+    shared = spark.sparkContext.broadcast(kernel)
 
     @F.arrow_udf(StructType.fromDDL(schema))
     def run_kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
