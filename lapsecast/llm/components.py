@@ -30,9 +30,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where(F.col("node") != F.col("other")).select(*ends)
     # A pass turns each edge into one edge, so this count bounds every table below.
     is_small, settled = has_few_rows(edges), False
+    cores = links.sparkSession.sparkContext.defaultParallelism
     while not settled:
         least = edges.groupBy("node").agg(F.min("parent").alias("least"))
-        lookup = F.broadcast(least) if is_small else materialized(least)
+        lookup = F.broadcast(least.coalesce(cores)) if is_small else materialized(least)
         above = lookup.select(F.col("node").alias("least"), F.col("least").alias("above"))
         steps = edges.join(lookup, "node").join(above, "least", "left")
         is_extra = F.col("parent") != F.col("least")

@@ -13,6 +13,7 @@ linear time, and its members are never compared. The looser members of a crowd d
 exact count of their links must, but those are spread over tasks and none becomes a row.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -30,16 +31,24 @@ from lapsecast.llm.minhash import Similarity, jaccard_matrix
 from lapsecast.llm.tasks import SLICE_SIZE, slices, spare_name, whole_text, with_kernel_columns
 from lapsecast.llm.tiles import Tiles, map_tiles
 from lapsecast.operators.reshape import union_all
-from lapsecast.operators.small import broadcast_if_few
+from lapsecast.operators.small import broadcast_if_few, has_few_rows
 from lapsecast.session import materialized
 
+# The session's shuffle partitions suit the texts. Tables of a few numbers per document need fewer tasks and files.
+_DOCUMENTS_PER_TASK = 20_000
+
 
 @dataclass(frozen=True)
 class PartSize:
-    """About how many nodes, and shingles of theirs, make half a tile. It bounds memory and changes no result."""
+    """About how many nodes, and shingles of theirs, make a block. These sizes bound memory and change no result.
+
+    A text travels once per block of its crowd. Looking for cores takes another scan, so it is done only for crowds
+    of more than `crowd_blocks`.
+    """
 
     nodes: int = 768
     shingles: int = 500_000
+    crowd_blocks: int = 8
 
 
 def _row_key() -> Column:
@@ -116,7 +125,7 @@ class JaccardJoin:
 
     Two rows are linked if their whole texts are similar, and a class is a connected group of linked rows. Texts
     without words, null ones among them, are copies of one another and of nothing else. Every row is a document,
-    also if its id is null or repeated. Other columns are ignored.
+    also if its id is null or repeated. Other columns are ignored. `docs` is read several times.
     """
 
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity(), part_size: PartSize = PartSize()):
@@ -125,16 +134,21 @@ class JaccardJoin:
         sketches = with_kernel_columns(keyed, similarity.sketch, "digest binary, size long, signature array<long>")
         self._sketches = materialized(sketches.drop("text"))
         self._key_type = self._sketches.schema["key"].dataType.simpleString()
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        self._tasks = max(cores, math.ceil(self._sketches.count() / _DOCUMENTS_PER_TASK))
         alike = [F.any_value(name).alias(name) for name in ("size", "signature")]
         nodes = self._sketches.groupBy("digest").agg(F.min("key").alias("key"), F.count("*").alias("copies"), *alike)
-        self._nodes = materialized(nodes.withColumn("node", F.monotonically_increasing_id()))
-        self._candidates = self._in_blocks(materialized(self._in_buckets()).withColumn("in_core", F.lit(False)))
+        self._nodes = self._stored(nodes.withColumn("node", F.monotonically_increasing_id()))
+        self._candidates = self._in_blocks(self._stored(self._in_buckets()).withColumn("in_core", F.lit(False)))
+
+    def _stored(self, table: DataFrame) -> DataFrame:
+        return materialized(table.coalesce(self._tasks))
 
     def _in_buckets(self) -> DataFrame:
         """The nodes that share a bucket, with those `buckets`, and the least node in any of them as their `leader`."""
         postings = self._nodes.select("node", F.posexplode("signature").alias("band", "value"))
         counted = postings.groupBy("band", "value").agg(F.count("*").alias("nodes"), F.min("node").alias("least"))
-        shared = postings.join(broadcast_if_few(materialized(counted.where("nodes > 1"))), ["band", "value"])
+        shared = postings.join(broadcast_if_few(self._stored(counted.where("nodes > 1"))), ["band", "value"])
         per_node = shared.groupBy("node").agg(
             F.collect_list(F.struct("band", "value", "nodes")).alias("buckets"),
             F.min("least").alias("leader"),
@@ -155,14 +169,14 @@ class JaccardJoin:
             F.sum("copies").alias("copies"),
         )
         groups = candidates.groupBy("leader", "in_core").agg(crowd.alias("crowd"))
-        crowds = broadcast_if_few(materialized(groups.where("crowd.blocks > 1 OR in_core")))
+        crowds = broadcast_if_few(self._stored(groups.where("crowd.blocks > 1 OR in_core")))
         block = F.xxhash64("leader", "in_core", F.pmod(F.xxhash64("node"), "crowd.blocks"))
         core = F.when(F.col("in_core"), F.col("crowd.centre")).otherwise(F.col("node"))
         return candidates.join(crowds, ["leader", "in_core"], "left").withColumns({"block": block, "core": core})
 
     def _with_cores(self) -> DataFrame:
         """The candidates, with those near the centre of their crowd marked as `in_core`."""
-        crowded = self._candidates.where(F.col("crowd").isNotNull())
+        crowded = self._candidates.where(F.col("crowd.blocks") > self._part_size.crowd_blocks)
         if crowded.isEmpty():
             return self._candidates
         # Every node meets the centre in one of the crowd's heats, and the centre goes to all of them.
@@ -181,7 +195,7 @@ class JaccardJoin:
         postings = candidates.select("node", "block", "core", "in_core", "signature", F.inline("buckets"))
         in_cores = postings.where(F.col("in_core") & (F.col("nodes") > self._part_size.nodes))
         shares = in_cores.groupBy("band", "value", "core").count()
-        main_cores = materialized(shares.groupBy("band", "value").agg(F.max(F.struct("count", "core")).alias("main")))
+        main_cores = self._stored(shares.groupBy("band", "value").agg(F.max(F.struct("count", "core")).alias("main")))
 
         # A bucket's main core takes its last parts, and those meet only the parts before them.
         is_main = F.col("core") == F.col("main.core")
@@ -204,15 +218,16 @@ class JaccardJoin:
     def _with_texts(self, nodes: DataFrame) -> DataFrame:
         # With the stored key's very type, dropping the repeats and joining share one shuffle.
         texts = self._docs.select(_row_key().cast(self._key_type).alias("key"), whole_text().alias("text"))
-        wanted = texts.join(broadcast_if_few(nodes.select("key")), "key", "left_semi")
-        return wanted.dropDuplicates(["key"]).join(nodes, "key")
+        if has_few_rows(nodes):
+            texts = texts.join(F.broadcast(nodes.select("key")), "key", "left_semi")
+        return texts.dropDuplicates(["key"]).join(nodes, "key")
 
     def _map_tiles(self, members: DataFrame, group: list[str], work: Callable, schema: str) -> DataFrame:
         return map_tiles(members, group, partial(work, similarity=self._similarity), schema)
 
     def _verify(self, candidates: DataFrame, work: Callable, schema: str) -> DataFrame:
         """From here on a node goes by its key, so that the least node of a class is its least id."""
-        survivors = self._with_texts(materialized(self._prune(candidates)))
+        survivors = self._with_texts(self._stored(self._prune(candidates)))
         members = survivors.selectExpr("key AS node", "copies", "text", "part", "explode(others) AS other")
         return self._map_tiles(members, [], work, schema)
 
@@ -228,7 +243,7 @@ class JaccardJoin:
         related = self._nodes.join(linked, "key", "left").selectExpr(
             "digest", "key AS copy_key", "coalesce(root, key) AS class_key", "nvl(links, 0) + copies - 1 AS n_links"
         )
-        per_set = materialized(related.where("n_links > 0"))
+        per_set = self._stored(related.where("n_links > 0"))
         rows = self._sketches.join(broadcast_if_few(per_set), "digest", "left")
         least = [F.coalesce(name, "key").alias(name) for name in ("copy_key", "class_key")]
         return rows.select("key", *least, F.coalesce("n_links", F.lit(0)).alias("n_links"))
@@ -256,7 +271,7 @@ class JaccardJoin:
         key = spare_name("key")
         linked = self._classified.where("n_links > 0")
         fates = linked.groupBy(F.col("key").alias(key), (F.col("key") == F.col("class_key")).alias("stays")).count()
-        surplus = materialized(fates.where("NOT stays OR count > 1"))
+        surplus = self._stored(fates.where("NOT stays OR count > 1"))
         keyed = self._docs.withColumn(key, _row_key())
         kept = keyed.join(broadcast_if_few(surplus.select(key)), key, "left_anti")
         repeated = surplus.where("stays").select(key)

@@ -54,7 +54,7 @@ def texts():
     return random.Random(0).sample(mixed, len(mixed))
 
 
-@pytest.mark.parametrize("part_size", [PartSize(), PartSize(nodes=8, shingles=900)], ids=["whole", "tiled"])
+@pytest.mark.parametrize("part_size", [PartSize(), PartSize(8, 900, crowd_blocks=1)], ids=["whole", "tiled"])
 def test_classes_links_and_pairs_equal_brute_force(spark, texts, part_size, request):
     if part_size.nodes < 60:
         request.getfixturevalue("as_if_huge")
