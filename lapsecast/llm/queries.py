@@ -97,10 +97,11 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | Non
     return encode_texts(_texts_to_tokenize(spark, folder), tokenizer_file(PIECE_MODEL, tokenizer_dir)).drop("text")
 
 
-def document_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:
+def document_shards(spark: SparkSession, folder: str, shards: int = 24, path: str | None = None) -> DataFrame:
     """Write the documents into shards, and report from the files where each one is and where one more shard would
-    put it. `size` counts eight bytes for the id, and `law` says that the key alone decides the shard."""
-    written = ShardSet.write(read_table(spark, folder, "documents"), scratch_folder(spark, "shards"), shards)
+    put it. `size` counts eight bytes for the id, and `law` says that the key alone decides the shard. Without a
+    `path` the shards are scratch data."""
+    written = ShardSet.write(read_table(spark, folder, "documents"), path or scratch_folder(spark, "shards"), shards)
     content = F.coalesce("text", F.lit("")).cast("binary")
     report = written.read().select(
         "doc_id",
