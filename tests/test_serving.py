@@ -146,6 +146,13 @@ def test_live_pages_and_summaries_see_each_request_s_own_instant(spark):
     assert (summaries[4]["top_factor_counts"], summaries[8]["top_factors"], set(summaries)) == ([2] * 5, [], set(pages))
 
 
+def test_live_answers_to_no_requests_are_empty(spark):
+    asked, serving = requests(spark, "/summary"), ServingModel("v1", StumpModel(0.0, (), {}))
+    runs = PublishedRuns.in_table(published(spark), asked)
+    desk = LiveDesk(asked, runs, raw_of(spark, dim_users=[student(1)]), serving)
+    assert desk.pages().isEmpty() and desk.summaries().isEmpty() and desk.lookups().isEmpty()
+
+
 def test_broken_records_are_stored_apart_with_their_text(spark, tmp_path):
     folder = SnapshotFolder(spark, str(tmp_path), "check")
     store_validated(published(spark, [text(), "{"]), folder, "today")
