@@ -23,7 +23,7 @@ from lapsecast.llm.piece_model import MARKER, Kind, Piece, PieceModel
 from lapsecast.llm.tasks import slices, with_kernel_columns
 
 # The larger a batch, the more of its words are repeats.
-_BATCH_BYTES = 8 * 2**20
+_BATCH_BYTES = 4 * 2**20
 _WORDS_PER_LINE = 32
 _SPACE, _MARKER_END = ord(" "), MARKER.encode()[-1]
 

@@ -24,7 +24,7 @@ from lapsecast.storage.files import Files
 SLICE_SIZE = 2**19
 
 # A batch is held several times over, by the JVM and by Python, and ten thousand documents make a large one.
-_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "6m"
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
 
 Kernel = Callable[[pa.Array], pa.StructArray]
 
