@@ -4,6 +4,7 @@ A row's shard follows from its key and the number of shards alone, without a rin
 are appended, rows move only into the new ones, and no more of them than an even split needs.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -53,13 +54,17 @@ def with_shard(rows: DataFrame, shards: int, key: str = "doc_id", name: str = "s
 
 @dataclass(frozen=True)
 class ShardSet:
-    """A folder of shards: Parquet files under `rows/shard=N`, a `manifest` of those files, and `layout.json`."""
+    """A folder of shards: Parquet files under `rows/shard=N`, a `manifest` of those files, and `layout.json`.
+
+    A set that was grown holds only the appended shards, and reads the others from the folder of its `base`.
+    """
 
     spark: SparkSession
     path: str
     shards: int
     key: str
     schema: StructType
+    base: "ShardSet | None" = None
 
     @classmethod
     def write(cls, rows: DataFrame, path: str, shards: int, key: str = "doc_id") -> "ShardSet":
@@ -69,15 +74,19 @@ class ShardSet:
         rows with one key are neighbours in no particular order. A shard is cut by range into as many files as its
         size calls for, so no task holds a whole shard, or all rows of a hot key. A shard without rows has no file.
         """
+        return cls._write(rows, path, shards, key, None)
+
+    @classmethod
+    def _write(cls, rows: DataFrame, path: str, shards: int, key: str, base: "ShardSet | None") -> "ShardSet":
         spark, origin = rows.sparkSession, spare_name("origin")
         placed = with_shard(rows.drop("shard", "slot"), shards, key)
         order = ["shard", _stable_hash(key), key]
         ranged = placed.withColumn(origin, F.spark_partition_id()).repartitionByRange(*order, origin).drop(origin)
         ranged.sortWithinPartitions(*order).write.partitionBy("shard").parquet(f"{path}/rows")
 
-        written = cls(spark, path, shards, key, placed.schema)
+        written = cls(spark, path, shards, key, placed.schema, base)
         written._describe_files().write.parquet(f"{path}/manifest")
-        layout = {"shards": shards, "key": key, "schema": placed.schema.jsonValue()}
+        layout = {"shards": shards, "key": key, "schema": placed.schema.jsonValue(), "base": base and base.path}
         Files(spark, path).write_json(f"{path}/layout.json", layout)
         return written
 
@@ -85,7 +94,8 @@ class ShardSet:
     def open(cls, spark: SparkSession, path: str) -> "ShardSet":
         """A set that was written to its end."""
         layout = Files(spark, path).read_json(f"{path}/layout.json")
-        return cls(spark, path, layout["shards"], layout["key"], StructType.fromJson(layout["schema"]))
+        base = cls.open(spark, layout["base"]) if layout.get("base") else None
+        return cls(spark, path, layout["shards"], layout["key"], StructType.fromJson(layout["schema"]), base)
 
     def _stored(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/rows")
@@ -101,11 +111,10 @@ class ShardSet:
         return files.select("shard", "file", "rows", (through - F.col("rows")).alias("first_slot"))
 
     def manifest(self) -> DataFrame:
-        """Per `shard` and `file`, its number of `rows` and the `first_slot` among them."""
+        """Per `shard` and `file` in this folder, its number of `rows` and the `first_slot` among them."""
         return self.spark.read.parquet(f"{self.path}/manifest")
 
-    def read(self) -> DataFrame:
-        """All rows with their `shard` and their `slot`, which counts from 0 in each shard without gaps."""
+    def _slotted(self) -> DataFrame:
         stored, position, entry = self._stored(), spare_name("position"), spare_name("entry")
         metadata = stored.metadataColumn("_metadata")
         placed = stored.withColumn(position, F.struct(metadata["file_name"], metadata["row_index"]))
@@ -115,8 +124,29 @@ class ShardSet:
         joined = placed.join(entries, (F.col("shard") == listed["shard"]) & (here["file"] == listed["file"]))
         return joined.withColumn("slot", listed["first_slot"] + here["row"]).drop(position, entry)
 
-    def moving_rows(self, shards: int) -> DataFrame:
-        """The rows that would leave their `shard` for an appended `grown_shard` if there were `shards` in all."""
+    def _current(self, rows_in: Callable[["ShardSet"], DataFrame]) -> DataFrame:
+        """The rows in this folder, and those of its base that did not move here."""
+        if self.base is None:
+            return rows_in(self)
+        home = spare_name("home")
+        earlier = with_shard(self.base._current(rows_in), self.shards, self.key, home)
+        return earlier.where(F.col(home) < self.base.shards).drop(home).union(rows_in(self))
+
+    def read(self) -> DataFrame:
+        """All rows with their `shard` and their `slot`, which counts from 0 in each shard; only `grow` leaves gaps."""
+        return self._current(ShardSet._slotted)
+
+    def moving_rows(self, shards: int, name: str = "grown_shard") -> DataFrame:
+        """The rows that would leave their `shard` if there were `shards` in all, with their new one as `name`."""
         if shards < self.shards:
             raise ValueError("Shards can only be appended")
-        return with_shard(self._stored(), shards, self.key, "grown_shard").where(F.col("grown_shard") >= self.shards)
+        return with_shard(self._current(ShardSet._stored), shards, self.key, name).where(F.col(name) >= self.shards)
+
+    def grow(self, path: str, shards: int) -> "ShardSet":
+        """Append shards up to `shards` in all, by shuffling and writing into a new folder only the rows that move.
+
+        All others keep their file, shard and slot, so a reader's position stays valid, and this set remains as it
+        is. The slots that rows have left stay empty until the grown set's rows are given to `write`.
+        """
+        home = spare_name("home")
+        return self._write(self.moving_rows(shards, home).drop(home), path, shards, self.key, self)

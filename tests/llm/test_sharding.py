@@ -7,7 +7,7 @@ import pytest
 
 from lapsecast.llm.arrays import mix
 from lapsecast.llm.queries import document_shards
-from lapsecast.llm.sharding import ShardSet, jump_hash
+from lapsecast.llm.sharding import ShardSet, jump_hash, with_shard
 from tests.llm.support import documents
 from tests.support import by_key, records, session_settings
 
@@ -52,6 +52,22 @@ def test_slots_do_not_depend_on_the_layout_and_only_moving_rows_move(spark, tmp_
     assert dict(reopened.moving_rows(6).select("doc_id", "grown_shard").collect()) == moved
 
 
+def test_growing_writes_only_the_rows_that_move_and_the_others_keep_their_slots(spark, tmp_path):
+    rows = spark.range(600).selectExpr("nullif(id, 7) AS doc_id", "string(id) AS grown_shard")
+    first = ShardSet.write(rows, f"{tmp_path}/four", 4)
+    first.grow(f"{tmp_path}/five", 5).grow(f"{tmp_path}/same", 5).grow(f"{tmp_path}/seven", 7)
+    grown = records(ShardSet.open(spark, f"{tmp_path}/seven").read())
+    before, expected = by_key(first.read(), "doc_id"), by_key(with_shard(rows, 7), "doc_id")
+
+    assert len(grown) == len(before) == 600
+    assert all(row == expected[row["doc_id"]] | {"slot": row["slot"]} for row in grown)
+    assert all(row == before[row["doc_id"]] for row in grown if row["shard"] < 4)
+    assert_gapless([row for row in grown if row["shard"] >= 5])
+    assert len(pq.read_table(f"{tmp_path}/seven/rows")) == sum(row["shard"] >= 5 for row in grown)
+    with pytest.raises(ValueError, match="appended"):
+        first.grow(f"{tmp_path}/three", 3)
+
+
 def test_a_hot_null_key_stays_in_one_shard_but_not_in_one_task(spark, tmp_path, as_if_large):
     rows = spark.range(3_000, numPartitions=10).selectExpr("IF(id % 3 = 0, NULL, id) AS doc_id", "'x' AS slot")
     with session_settings(spark, {"spark.sql.shuffle.partitions": "12"}):
