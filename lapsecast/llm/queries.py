@@ -15,7 +15,6 @@ from lapsecast.llm.toxicity import fit_toxicity, score_toxicity
 from lapsecast.llm.url_filters import ALLOW, BLOCK, judge_urls
 from lapsecast.llm.vector_search import is_finite_vector, top_k
 from lapsecast.operators.skew import spread_over_cores
-from lapsecast.operators.small import local_frame
 from lapsecast.session import scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -28,9 +27,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str, rules: dict[str, str] = URL_RULES) -> DataFrame:
     """Every page's host and path, the longest rule that fits them, and whether the page is allowed or blocked."""
-    listed = [{"rule": rule, "verdict": verdict} for rule, verdict in rules.items()]
-    pages = read_table(spark, folder, "pages").select("page_id", "url")
-    return judge_urls(pages, local_frame(spark, listed, "rule string, verdict string")).drop("url")
+    pairs = F.array(*[F.struct(F.lit(rule), F.lit(verdict)) for rule, verdict in rules.items()])
+    listed = spark.range(1, numPartitions=1).select(F.inline(pairs.cast("array<struct<rule string, verdict string>>")))
+    return judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), listed).drop("url")
 
 
 def nearest_vectors(spark: SparkSession, folder: str, k: int = 10, query_every: int = 100) -> DataFrame:

@@ -9,15 +9,21 @@ its own tokens, and only their regular expressions run, so the work follows the
 """
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from lapsecast.operators.skew import lookup_join
 from lapsecast.session import materialized
 
 ALLOW, BLOCK = "allow", "block"
 
+# About twenty thousand usual rules, each counted with some bytes beyond its text. Their index is a few times larger.
+MAX_BROADCAST_BYTES = 2**20
+_BYTES_PER_RULE = 32
+
 # A token beside a wildcard or at the open end of a path may be part of a longer one in a URL, so it is not literal.
 _TOKEN = "[A-Za-z0-9]+"
 _LITERAL_TOKEN = f"(?<![A-Za-z0-9*]){_TOKEN}(?=[^A-Za-z0-9*])"
@@ -40,8 +46,8 @@ def _as_regex(pattern: Column, wildcard: str) -> Column:
     return F.replace(F.regexp_replace(pattern, r"[\p{Punct}&&[^*]]", r"\\$0"), F.lit("*"), F.lit(wildcard))
 
 
-def index_rules(rules: DataFrame, token_counts: DataFrame) -> DataFrame:
-    """Each distinct rule with its `regex` and the `token` it is filed under, given how many `urls` have a token."""
+def _compiled(rules: DataFrame) -> DataFrame:
+    """Each sound rule with its `regex`, once for every literal `token` that it could be filed under."""
     host = _lower_ascii(F.substring_index("rule", "/", 1))
     path = F.regexp_extract("rule", "(?s)/.*", 0)
     regex = F.concat(
@@ -50,42 +56,97 @@ def index_rules(rules: DataFrame, token_counts: DataFrame) -> DataFrame:
         F.when(path == "", r"(?:/|\z)").otherwise(_as_regex(path, ".*")),
     )
     literals = F.regexp_extract_all(F.concat(host, F.when(path == "", "/").otherwise(path)), F.lit(_LITERAL_TOKEN), 0)
-    choices = rules.where((F.col("rule") != "") & F.col("verdict").isin(ALLOW, BLOCK)).select(
+    return rules.where((F.col("rule") != "") & F.col("verdict").isin(ALLOW, BLOCK)).select(
         "rule", "verdict", regex.alias("regex"), F.explode_outer(literals).alias("token")
     )
+
+
+def index_rules(rules: DataFrame, token_counts: DataFrame) -> DataFrame:
+    """Each distinct rule with its `regex` and the `token` it is filed under, given how many `urls` have a token."""
     rarest = F.min_by("token", F.struct(F.coalesce("urls", F.lit(0)), -F.length("token"), "token"))
     return (
-        choices.join(token_counts, "token", "left")
+        _compiled(rules)
+        .join(token_counts, "token", "left")
         .groupBy("rule", "verdict", "regex")
         .agg(F.coalesce(rarest, F.lit(_ANY_URL)).alias("token"))
     )
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """Add the `host` and `path` of each row's `url`, the `rule` that decides it, and the `verdict`.
+def _url_tokens() -> Column:
+    tokens = F.regexp_extract_all(F.concat("host", "path"), F.lit(_TOKEN), 0)
+    return F.array_append(F.array_distinct(tokens), _ANY_URL)
+
+
+def _counted(tokens: DataFrame) -> DataFrame:
+    return tokens.groupBy("token").agg(F.count("*").alias("urls"))
+
+
+def _claim(entry: Column) -> Column:
+    """Null unless the rule in this entry of the index fits the row's URL. The least claim wins."""
+    rank = F.struct(-F.length(entry["rule"]), entry["verdict"].alias("verdict"), entry["rule"].alias("rule"))
+    return F.when(F.rlike(F.concat("host", "path"), entry["regex"]), rank)
 
-    `rules` has the columns `rule` and `verdict` (allow or block), and may be of any size. The longest fitting rule
-    wins; among equally long ones, one that allows, and then the first in string order. Where none fits, `rule` is
-    null and the verdict is `default`. A URL that is null or lacks `://` has an empty host and path. Rules that are
-    null or empty, or have another verdict, are ignored. Every row stays, repeated ones too, and so does every
-    column but those that bear the four new names.
+
+def _hash_table(index: DataFrame, slots: int) -> Callable[[Column], Column]:
+    """Make a small index a constant of the plan, and give the function that fetches a token's entries from it.
+
+    Spark searches a map from end to end, so the constant is an array with a list of entries in each of its `slots`.
     """
-    located = pages.drop("rule", "verdict").withColumns(host_and_path(F.col("url")))
-    places = materialized(located.select("host", "path").distinct())
-    target = F.concat("host", "path")
-    own_tokens = F.array_append(F.array_distinct(F.regexp_extract_all(target, F.lit(_TOKEN), 0)), _ANY_URL)
-    tokens = places.withColumn("token", F.explode(own_tokens))
 
-    token_counts = materialized(tokens.groupBy("token").agg(F.count("*").alias("urls")))
-    index = materialized(index_rules(rules.select("rule", "verdict"), token_counts))
-    fitting = lookup_join(tokens, index, ["token"], "inner").where(F.rlike(target, F.col("regex")))
-    winner = F.min(F.struct(-F.length("rule"), "verdict", "rule")).alias("winner")
-    decided = fitting.groupBy("host", "path").agg(winner).select("host", "path", "winner.rule", "winner.verdict")
+    def slot_of(token: Column) -> Column:
+        return F.pmod(F.hash(token), F.lit(slots))
+
+    filed = index.groupBy(slot_of(F.col("token")).alias("id")).agg(F.collect_list(F.struct("*")).alias("entries"))
+    every_slot = index.sparkSession.range(slots).join(filed, "id", "left")
+    slot = F.struct("id", F.coalesce("entries", F.array()).alias("entries"))
+    (content,) = every_slot.agg(F.to_json(F.sort_array(F.collect_list(slot))["entries"])).first()
+    table = F.from_json(F.lit(content), ArrayType(ArrayType(index.schema)))
+    return lambda token: F.filter(F.get(table, slot_of(token)), lambda entry: entry["token"] == token)
+
+
+def _winners_in_place(located: DataFrame, rules: DataFrame, n_rules: int) -> DataFrame:
+    """Add the winning claim as `rule`, for rules few enough to go to every task. Only token counts are shuffled."""
+    tokens = located.select(F.explode(_url_tokens()).alias("token"))
+    wanted = tokens.join(F.broadcast(_compiled(rules).select("token")), "token", "left_semi")
+    fetch = _hash_table(index_rules(rules, _counted(wanted)), slots=n_rules + 1)
+    candidates = F.flatten(F.transform(_url_tokens(), fetch))
+    return located.withColumn("rule", F.array_min(F.transform(candidates, _claim)))
 
-    judged = lookup_join(located, materialized(decided), ["host", "path"])
-    return judged.select(located["*"], "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))
 
+def _winners_by_join(located: DataFrame, rules: DataFrame) -> DataFrame:
+    """The same for any number of rules: each distinct URL is judged once, and hot tokens and URLs are salted."""
+    tokens = materialized(located.select("host", "path").distinct()).withColumn("token", F.explode(_url_tokens()))
+    index = materialized(index_rules(rules, materialized(_counted(tokens))))
+    claims = lookup_join(tokens, index, ["token"], "inner").withColumn("rule", _claim(F.struct(*index.columns)))
+    winners = claims.where("rule IS NOT NULL").groupBy("host", "path").agg(F.min("rule").alias("rule"))
+    return lookup_join(located, materialized(winners), ["host", "path"]).select(located["*"], "rule")
 
-def drop_blocked(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
+
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Add the `host` and `path` of each row's `url`, the `rule` that decides it, and the `verdict`.
+
+    `rules` has the columns `rule` and `verdict` (allow or block), and may be of any size. Up to
+    `max_broadcast_bytes` of them, pages are judged where they lie; more are joined, with the same result.
+
+    The longest fitting rule wins; among equally long ones, one that allows, and then the first in string order.
+    Where none fits, `rule` is null and the verdict is `default`. A URL that is null or lacks `://` has an empty host
+    and path. Rules that are null or empty, or have another verdict, are ignored. Every row stays, repeated ones
+    too, and so does every column but those that bear the four new names.
+    """
+    located = pages.drop("rule", "verdict").withColumns(host_and_path(F.col("url")))
+    rules = rules.select("rule", "verdict")
+    n_rules, size = rules.agg(F.count("rule"), F.sum(F.octet_length("rule") + _BYTES_PER_RULE)).first()
+    if (size or 0) <= max_broadcast_bytes:
+        judged = _winners_in_place(located, rules, n_rules)
+    else:
+        judged = _winners_by_join(located, rules)
+    return judged.withColumns({"rule": F.col("rule.rule"), "verdict": F.coalesce("rule.verdict", F.lit(default))})
+
+
+def drop_blocked(
+    pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """The rows that `judge_urls` allows, with the columns that it adds."""
-    return judge_urls(pages, rules, default).where(F.col("verdict") == ALLOW)
+    return judge_urls(pages, rules, default, max_broadcast_bytes).where(F.col("verdict") == ALLOW)

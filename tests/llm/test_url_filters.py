@@ -1,13 +1,17 @@
 import random
 from fnmatch import fnmatchcase
 
-from lapsecast.llm.url_filters import ALLOW, BLOCK, drop_blocked, index_rules, judge_urls
+import pytest
+
+from lapsecast.llm.url_filters import ALLOW, BLOCK, MAX_BROADCAST_BYTES, drop_blocked, index_rules, judge_urls
 from tests.llm.support import frame_of
 from tests.support import by_key
 
 RULES = "rule string, verdict string"
 PAGES = "page_id long, url string"
 
+either_way = pytest.mark.parametrize("bound", [MAX_BROADCAST_BYTES, -1], ids=["in_place", "joined"])
+
 
 def judged(spark, rules, urls, **options):
     pages = frame_of(spark, PAGES, *enumerate(urls))
@@ -15,7 +19,8 @@ def judged(spark, rules, urls, **options):
     return [rows[number] for number in range(len(urls))]
 
 
-def test_hosts_and_paths_are_cut_out_literally(spark):
+@either_way
+def test_hosts_and_paths_are_cut_out_literally(spark, bound):
     expected = {
         "https://WWW.Example.NET/En/a?b=c#d": ("www.example.net", "/En/a"),
         "x://É.net:80?/p": ("É.net:80", ""),
@@ -25,10 +30,12 @@ def test_hosts_and_paths_are_cut_out_literally(spark):
         "": ("", ""),
         None: ("", ""),
     }
-    assert [(row["host"], row["path"]) for row in judged(spark, [], list(expected))] == list(expected.values())
+    rows = judged(spark, [], list(expected), max_broadcast_bytes=bound)
+    assert [(row["host"], row["path"]) for row in rows] == list(expected.values())
 
 
-def test_the_longest_rule_wins_and_then_the_one_that_allows(spark):
+@either_way
+def test_the_longest_rule_wins_and_then_the_one_that_allows(spark, bound):
     rules = [("net/", BLOCK), ("a.net/en/", ALLOW), ("b.net/x", BLOCK), ("net/x.y", ALLOW), ("net/", BLOCK)]
     rules += [(None, BLOCK), ("", BLOCK), ("org/", None), ("org/", "maybe")]
     expected = {
@@ -40,11 +47,12 @@ def test_the_longest_rule_wins_and_then_the_one_that_allows(spark):
         "x://a.org/net/": (None, BLOCK),
         f"x://a.net/{'long/' * 50_000}": ("net/", BLOCK),
     }
-    rows = judged(spark, rules, list(expected), default=BLOCK)
+    rows = judged(spark, rules, list(expected), default=BLOCK, max_broadcast_bytes=bound)
     assert [(row["rule"], row["verdict"]) for row in rows] == list(expected.values())
 
 
-def test_the_index_loses_no_match_that_trying_every_rule_finds(spark, either_size):
+@either_way
+def test_the_index_loses_no_match_that_trying_every_rule_finds(spark, either_size, bound):
     draw = random.Random(3)
 
     def made_up(parts, separator, most):
@@ -53,7 +61,7 @@ def test_the_index_loses_no_match_that_trying_every_rule_finds(spark, either_siz
     plain, wild = ["a", "ab", "b-c", "é"], ["a", "ab", "b-c", "é", "*", "a*", "*c"]
     urls = [f"x://{made_up(plain, '.', 3)}/{made_up(plain, '/', 3)}" for _ in range(300)]
     patterns = [(made_up(wild, ".", 3), f"/{made_up(wild, '/', 3)}") for _ in range(60)] + [("", "/é"), ("ab.é", "")]
-    for row in judged(spark, [(host + path, BLOCK) for host, path in patterns], urls):
+    for row in judged(spark, [(host + path, BLOCK) for host, path in patterns], urls, max_broadcast_bytes=bound):
         fitting = [
             host + path
             for host, path in patterns
@@ -69,12 +77,22 @@ def test_a_rule_is_filed_under_its_rarest_literal_token(spark):
     assert dict(index.select("rule", "token").collect()) == filed
 
 
-def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark):
+def test_pages_meet_thousands_of_rules_without_a_shuffle(spark):
+    rules = spark.range(5_000).selectExpr("concat('site', id, '.com/ads/') AS rule", f"'{BLOCK}' AS verdict")
+    pages = spark.range(8_000).selectExpr("concat('x://www.site', id, '.com/ads/1') AS url", "'<p>' AS html")
+    kept = drop_blocked(pages, rules)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert not any(step in plan for step in ("Exchange", "Join", "from_json"))
+    assert kept.count() == 3_000
+
+
+@either_way
+def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark, bound):
     rows = [(None, "x://a.net/", 1, 2, 3)] * 2 + [(1, "x://a.org/", 1, 2, 3)] * 2
     pages = frame_of(spark, f"{PAGES}, rule int, host int, token int", *rows)
     rules = frame_of(spark, RULES, ("net/", BLOCK))
-    verdicts = judge_urls(pages, rules)
+    verdicts = judge_urls(pages, rules, ALLOW, bound)
     assert sorted(verdicts.select("verdict", "token").collect()) == [(ALLOW, 3)] * 2 + [(BLOCK, 3)] * 2
     assert "Python" not in verdicts._jdf.queryExecution().executedPlan().toString()
-    assert drop_blocked(pages, rules).select("page_id", "host").collect() == [(1, "a.org")] * 2
-    assert judge_urls(pages.limit(0), rules).isEmpty()
+    assert drop_blocked(pages, rules, ALLOW, bound).select("page_id", "host").collect() == [(1, "a.org")] * 2
+    assert judge_urls(pages.limit(0), rules, ALLOW, bound).isEmpty()
