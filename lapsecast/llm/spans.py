@@ -1,8 +1,13 @@
 """Column expressions on arrays of spans, which are structs with a `start` and an exclusive `end`."""
 
+import codecs
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark finds a code point in UTF-8 by walking from the start of the text; in UTF-32 it lies at a known byte.
+_FIXED_WIDTH, _BYTES_PER_POINT = "UTF-32", 4
+
 
 def merged(spans: Column) -> Column:
     """The same positions as sorted spans that neither overlap nor touch."""
@@ -20,11 +25,18 @@ def covered(spans: Column) -> Column:
 
 
 def replaced(text: Column, spans: Column, replacement: str) -> Column:
-    """The text with each stretch of code points that the spans cover exchanged for `replacement`."""
-    cuts = merged(spans)
-    kept = F.zip_with(
-        F.array_prepend(cuts["end"], 0),
-        F.array_append(cuts["start"], F.length(text)),
-        lambda start, end: F.substring(text, start + 1, end - start),
-    )
+    """The text with each stretch of code points that the spans cover exchanged for `replacement`, in linear time."""
+    cuts, valid = merged(spans), F.make_valid_utf8(text)
+    starts, ends = F.array_prepend(cuts["end"], 0), F.array_append(cuts["start"], F.length(valid))
+
+    def pieces_of(encoded: Column) -> Column:
+        def piece(start: Column, end: Column) -> Column:
+            content = F.substring(encoded, start * _BYTES_PER_POINT + 1, (end - start) * _BYTES_PER_POINT)
+            # The decoder swallows a leading byte order mark, which must not be one of the text's own.
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), content), _FIXED_WIDTH)
+
+        return F.zip_with(starts, ends, piece)
+
+    # As the argument of a function, the text is encoded once and not once per piece.
+    kept = F.flatten(F.transform(F.array(F.encode(valid, _FIXED_WIDTH)), pieces_of))
     return F.when(F.size(spans) > 0, F.array_join(kept, replacement)).otherwise(text)

@@ -82,3 +82,11 @@ def test_redaction_replaces_all_but_examples_and_mends_the_lengths(spark):
         None,
     ]
     assert len(rows) == 14 and all(row["n_chars"] == len(row["text"] or "") for row in rows.values())
+
+
+def test_a_long_listing_of_keys_is_redacted_without_touching_what_lies_between(spark):
+    # The checksums are made up for the test.
+    draw, between = random.Random(0), "\ufeff🦜 é\n"
+    listing = between.join(f"{draw.getrandbits(128):032x}" for _ in range(40_000))
+    (row,) = redact_secrets(documents(spark, between + listing), replacement="#").collect()
+    assert row["text"] == f"{between}#" * 40_000
