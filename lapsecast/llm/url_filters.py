@@ -50,10 +50,12 @@ def _compiled(rules: DataFrame) -> DataFrame:
     """Each sound rule with its `regex`, once for every literal `token` that it could be filed under."""
     host = _lower_ascii(F.substring_index("rule", "/", 1))
     path = F.regexp_extract("rule", "(?s)/.*", 0)
+    # A path has an open end, so the first place where each of its parts fits is as good as any, and is never retried.
+    path_regex = F.concat(F.lit("(?>"), _as_regex(path, ")(?>.*?"), F.lit(")"))
     regex = F.concat(
         F.lit("(?s)^"),
         F.when(host == "", "[^/]*").otherwise(F.concat(F.lit(r"(?:[^/]*\.)?"), _as_regex(host, "[^/]*"))),
-        F.when(path == "", r"(?:/|\z)").otherwise(_as_regex(path, ".*")),
+        F.when(path == "", r"(?:/|\z)").otherwise(path_regex),
     )
     literals = F.regexp_extract_all(F.concat(host, F.when(path == "", "/").otherwise(path)), F.lit(_LITERAL_TOKEN), 0)
     return rules.where((F.col("rule") != "") & F.col("verdict").isin(ALLOW, BLOCK)).select(

@@ -70,6 +70,11 @@ def test_the_index_loses_no_match_that_trying_every_rule_finds(spark, either_siz
         assert row["rule"] == min(fitting, key=lambda rule: (-len(rule), rule), default=None)
 
 
+def test_many_wildcards_do_not_backtrack_through_a_long_path(spark):
+    urls = [f"x://a.net/{'ab' * 50_000}{end}" for end in ("", "z")]
+    assert [row["verdict"] for row in judged(spark, [("net/*a*b*a*b*z", BLOCK)], urls)] == [ALLOW, BLOCK]
+
+
 def test_a_rule_is_filed_under_its_rarest_literal_token(spark):
     counts = frame_of(spark, "token string, urls long", ("com", 900), ("shop", 50), ("ads", 5))
     filed = {"shop.com/ads/": "ads", "shop.com/ads": "shop", "ads*.com/": "com", "unseen.com": "unseen", "*/ads*": ""}
