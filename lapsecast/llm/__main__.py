@@ -19,6 +19,9 @@ REPORTS = (
     queries.encoded_documents,
     queries.document_shards,
     queries.nearest_vectors,
+    queries.repeated_strings,
+    queries.token_alignments,
+    queries.vector_codes,
 )
 
 

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from lapsecast.llm.arrays import HashSet, lists_by_owner, opens_run, ranges, structs
 from lapsecast.llm.spans import covered, merged, replaced
-from lapsecast.llm.tasks import spare_name, whole_text, with_kernel_columns, with_kernel_struct, with_text
+from lapsecast.llm.tasks import whole_text, with_kernel_columns, with_kernel_struct, with_text
 from lapsecast.llm.words import ALPHANUMERIC, Words
+from lapsecast.operators.reshape import spare_name
 from lapsecast.operators.skew import lookup_join
 from lapsecast.session import materialized
 

@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from lapsecast.llm.arrays import offsets_of, opens_run
 from lapsecast.llm.components import connected_components, least_connected
 from lapsecast.llm.minhash import Similarity, jaccard_matrix
-from lapsecast.llm.tasks import SLICE_SIZE, slices, spare_name, whole_text, with_kernel_columns
+from lapsecast.llm.tasks import SLICE_SIZE, slices, whole_text, with_kernel_columns
 from lapsecast.llm.tiles import Tiles, map_tiles
-from lapsecast.operators.reshape import union_all
+from lapsecast.operators.reshape import spare_name, union_all
 from lapsecast.operators.small import broadcast_if_few, has_few_rows
 from lapsecast.session import materialized
 

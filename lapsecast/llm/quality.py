@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from lapsecast.llm.arrays import GOLDEN, HashSet, mix, offsets_of, opens_run, owners_of, ranges, structs
 from lapsecast.llm.learning import Adam, SampleBound, TextModel, fetch_sample, labelled_sample, sigmoid
-from lapsecast.llm.tasks import slices, spare_name, with_kernel_columns, with_kernel_struct
+from lapsecast.llm.tasks import slices, with_kernel_columns, with_kernel_struct
 from lapsecast.llm.words import NOT_BLANK, Words
+from lapsecast.operators.reshape import spare_name
 
 SAMPLE = SampleBound(documents=4_000, text_bytes=12 * 2**20)
 PASSAGE_WORDS = 64

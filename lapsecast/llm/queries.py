@@ -1,23 +1,30 @@
 """Ready-made reports on a folder of Parquet tables: `documents`, `labels`, `benchmark`, `pages` and `embeddings`."""
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsecast.llm.alignment import COUNTS, AlignmentIndex
 from lapsecast.llm.decontamination import find_contamination
 from lapsecast.llm.jaccard_join import JaccardJoin
 from lapsecast.llm.piece_codec import encode_texts
 from lapsecast.llm.piece_model import tokenizer_file
 from lapsecast.llm.quality import fit_quality, score_quality
+from lapsecast.llm.repeats import RepeatIndex
 from lapsecast.llm.secret_scan import KNOWN_SHAPES, LIVE, scan_secrets
 from lapsecast.llm.sharding import ShardSet, with_shard
 from lapsecast.llm.token_counts import count_tokens
+from lapsecast.llm.token_groups import TokenizerPair
 from lapsecast.llm.toxicity import fit_toxicity, score_toxicity
 from lapsecast.llm.url_filters import ALLOW, BLOCK, judge_urls
+from lapsecast.llm.vector_codes import ProductQuantizer
 from lapsecast.llm.vector_search import is_finite_vector, top_k
-from lapsecast.operators.skew import spread_over_cores
-from lapsecast.session import scratch_folder
+from lapsecast.operators.skew import lookup_join, spread_over_cores
+from lapsecast.session import materialized, scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_LEVEL_MODEL = "byte_bpe_50k.json"
 URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
 
 
@@ -135,3 +142,38 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near duplicates and its number of links, by five-word shingles and 0.8 or more."""
     return JaccardJoin(read_table(spark, folder, "documents")).classes()
+
+
+def repeated_strings(spark: SparkSession, folder: str, length: int = 100) -> DataFrame:
+    """Per document: its bytes, those that repeat an earlier string of `length`, their runs, and a digest of the rest."""
+    annotated = RepeatIndex(read_table(spark, folder, "documents").select("doc_id", "text"), length).annotated()
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return annotated.select(
+        "doc_id",
+        (F.length("kept") + n_removed).alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def token_alignments(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: its tokens by a byte-level and a SentencePiece tokenizer, their groups and links, how usual those
+    links are in the corpus, and a digest of the groups, which is empty without tokens."""
+    tokenizers = TokenizerPair(*[tokenizer_file(name, tokenizer_dir) for name in (BYTE_LEVEL_MODEL, PIECE_MODEL)])
+    digest = F.expr("IF(groups = '', '', sha2(groups, 256))")
+    scores = AlignmentIndex(_texts_to_tokenize(spark, folder), tokenizers, digest).scores()
+    return scores.select("doc_id", *COUNTS, "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code of 16 bytes, its squared error, that of all vectors with its label, and a digest of the
+    codebooks. Null labels count as one."""
+    quantizer = ProductQuantizer(read_table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    codebooks = quantizer.train()
+    coded = materialized(quantizer.encode(codebooks)).withColumn("label", F.array("label"))
+    per_label = materialized(coded.groupBy("label").agg(F.sum("error").alias("label_error")))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()
+    return lookup_join(coded, per_label, ["label"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lapsecast.llm.tasks import ship_library, spare_name
+from lapsecast.operators.reshape import spare_name
 from lapsecast.operators.small import broadcast_if_few
+from lapsecast.shipping import ship_library
 from lapsecast.storage.files import Files
 
 # The multiplier of the algorithm's 64-bit linear congruential generator.

@@ -64,3 +64,63 @@ SELECT doc_id, len({_WORDS}) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(len
        sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, n_hit > 0 AS contaminated
 FROM documents LEFT JOIN per_document USING (doc_id)
 """
+
+
+REPEATED_STRINGS = """
+WITH texts AS (
+    SELECT doc_id, hex(encode(coalesce(text, ''))) AS digits, strlen(coalesce(text, '')) AS n_bytes FROM documents
+), positions AS (
+    SELECT doc_id, place, encode(digits)[2 * place + 1:2 * place + 200] AS ahead
+    FROM (SELECT doc_id, digits, unnest(range(n_bytes)) AS place FROM texts)
+), judged AS (
+    SELECT doc_id, place, decode(ahead[1:2]) AS byte,
+           octet_length(ahead) = 200 AND row_number() OVER (PARTITION BY ahead ORDER BY doc_id, place) > 1 AS repeats
+    FROM positions
+), covered AS (
+    SELECT *, bool_or(repeats) OVER (so_far ROWS 99 PRECEDING) AS removed,
+           bool_or(repeats) OVER (so_far ROWS BETWEEN 100 PRECEDING AND 1 PRECEDING) AS follows_removed
+    FROM judged WINDOW so_far AS (PARTITION BY doc_id ORDER BY place)
+)
+SELECT doc_id, n_bytes, count(*) FILTER (removed) AS n_removed,
+       count(*) FILTER (removed AND follows_removed IS NOT true) AS n_spans,
+       sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT removed), ''))) AS kept_sha256
+FROM texts LEFT JOIN covered USING (doc_id)
+GROUP BY doc_id, n_bytes
+"""
+
+
+def _nearest_entries(codebooks: str) -> str:
+    return f"""
+SELECT vec_id, part, entry, sum((value - centre) * (value - centre)) AS distance
+FROM components JOIN {codebooks} USING (part, axis) GROUP BY vec_id, part, entry
+QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY distance, entry) = 1
+"""
+
+
+def _moved_entries(codebooks: str) -> str:
+    return f"""
+SELECT part, entry, axis, coalesce(mean, centre) AS centre
+FROM {codebooks} LEFT JOIN (
+    SELECT part, entry, axis, floor(sum(value) / count(*))::BIGINT AS mean
+    FROM ({_nearest_entries(codebooks)}) JOIN components USING (vec_id, part) GROUP BY ALL
+) USING (part, entry, axis)
+"""
+
+
+VECTOR_CODES = f"""
+WITH kept AS (
+    SELECT *, row_number() OVER (ORDER BY vec_id) - 1 AS place
+    FROM embeddings WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), components AS (
+    SELECT vec_id, place, position // width AS part, position % width AS axis, floor(256 * x::DOUBLE)::BIGINT AS value
+    FROM (SELECT *, unnest(embedding) AS x, unnest(range(len(embedding))) AS position, len(embedding) // 16 AS width
+          FROM kept)
+), initial AS (SELECT part, place AS entry, axis, value AS centre FROM components WHERE place < 64
+), once AS ({_moved_entries("initial")}), twice AS ({_moved_entries("once")}), coded AS (
+    SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code, sum(distance)::BIGINT AS error
+    FROM ({_nearest_entries("twice")}) GROUP BY vec_id
+)
+SELECT vec_id, code, error, (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error,
+       (SELECT sha256(string_agg(centre, ',' ORDER BY part, entry, axis)) FROM twice) AS codebooks_sha256
+FROM coded JOIN kept USING (vec_id)
+"""

@@ -1,12 +1,6 @@
 """Running this package's Arrow kernels inside Spark tasks."""
 
-import io
-import uuid
-import zipfile
-from collections.abc import Callable, Iterator
-from functools import cache
-from importlib import resources
-from importlib.resources.abc import Traversable
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -17,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapsecast.llm.arrays import opens_run
-from lapsecast.session import shared_folder
-from lapsecast.storage.files import Files
+from lapsecast.operators.reshape import spare_name
+from lapsecast.shipping import ship_library
 
 # Kernels hold some tens of bytes per byte of text, and at this size most of that stays in the processor's cache.
 SLICE_SIZE = 2**19
@@ -27,31 +21,7 @@ SLICE_SIZE = 2**19
 _BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
 
 Kernel = Callable[[pa.Array], pa.StructArray]
-
-
-def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _sources(entry, f"{prefix}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{prefix}/{entry.name}", entry.read_bytes()
-
-
-@cache
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import the library, which need only be installed where the job is submitted."""
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, source in _sources(resources.files("lapsecast"), "lapsecast"):
-            archive.writestr(name, source)
-    path = f"{shared_folder(spark)}/lapsecast-{uuid.uuid4().hex}.zip"
-    Files(spark, path).create(path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-
-
-def spare_name(purpose: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    return f"_{purpose}_{uuid.uuid4().int % 10**12}"
+BatchWork = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def whole_text() -> Column:
@@ -59,6 +29,11 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
+def row_key() -> Column:
+    """Equal only for repeated documents, nulls included; ordered by id, with null ids last."""
+    return F.struct(F.isnull("doc_id").alias("anonymous"), "doc_id", F.xxhash64(whole_text()).alias("text_hash"))
+
+
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
     """Cut texts or lists into runs of at most `size` bytes or elements beyond their first, never inside one."""
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
@@ -67,6 +42,27 @@ def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
         yield values[start:stop]
 
 
+def row_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches, cut where `slices` cuts one of their columns."""
+    for batch in batches:
+        start = 0
+        for part in slices(batch[column], size):
+            yield batch.slice(start, len(part))
+            start += len(part)
+
+
+def _prepare_session(spark: SparkSession) -> None:
+    ship_library(spark)
+    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, _BATCH_BYTES))
+
+
+def map_batches(frame: DataFrame, work: BatchWork, schema: str) -> DataFrame:
+    """`mapInArrow` for this package's code. `work` is broadcast, so the caller must have bounded its size."""
+    _prepare_session(frame.sparkSession)
+    shared = frame.sparkSession.sparkContext.broadcast(work)
+    return frame.mapInArrow(lambda batches: shared.value(batches), schema)
+
+
 def with_kernel_struct(
     frame: DataFrame, name: str, kernel: Kernel, schema: str, source: Column | None = None, slice_size: int = SLICE_SIZE
 ) -> DataFrame:
@@ -75,10 +71,8 @@ def with_kernel_struct(
     Only that one column goes to Python, and a session without a limit of its own on the bytes of an Arrow batch is
     given one. The kernel is broadcast, so the caller must have bounded its size.
     """
-    spark = frame.sparkSession
-    ship_library(spark)
-    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, _BATCH_BYTES))
-    shared = spark.sparkContext.broadcast(kernel)
+    _prepare_session(frame.sparkSession)
+    shared = frame.sparkSession.sparkContext.broadcast(kernel)
 
     @F.arrow_udf(StructType.fromDDL(schema))
     def run_kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

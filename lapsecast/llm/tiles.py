@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsecast.llm.arrays import opens_run, ranges
-from lapsecast.llm.tasks import ship_library
+from lapsecast.shipping import ship_library
 
 _PAIRS_AT_ONCE = 2**18
 

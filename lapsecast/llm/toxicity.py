@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from lapsecast.llm.arrays import HashSet, lists_by_owner, opens_run, structs
 from lapsecast.llm.learning import Adam, SampleBound, TextModel, fetch_sample, labelled_sample, sigmoid
 from lapsecast.llm.spans import replaced
-from lapsecast.llm.tasks import slices, spare_name, with_kernel_columns, with_kernel_struct, with_text
+from lapsecast.llm.tasks import slices, with_kernel_columns, with_kernel_struct, with_text
 from lapsecast.llm.words import ALPHANUMERIC, Words
+from lapsecast.operators.reshape import spare_name
 
 SAMPLE = SampleBound(documents=8_000, text_bytes=24 * 2**20)
 MAX_CUES = 20_000

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from lapsecast.llm.arrays import opens_run
-from lapsecast.llm.tasks import ship_library
+from lapsecast.shipping import ship_library
 
 QUERIES_PER_TASK = 4096
 CANDIDATES_PER_TASK = 2**20

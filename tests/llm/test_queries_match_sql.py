@@ -8,6 +8,8 @@ STATED = {
     queries.url_verdicts: sql.URL_VERDICTS,
     queries.nearest_vectors: sql.NEAREST_VECTORS,
     queries.benchmark_overlap: sql.BENCHMARK_OVERLAP,
+    queries.repeated_strings: sql.REPEATED_STRINGS,
+    queries.vector_codes: sql.VECTOR_CODES,
 }
 
 
