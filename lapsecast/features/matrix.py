@@ -1,7 +1,8 @@
 """Assembling the feature matrix: at one cut-off, at several, or at each student's own.
 
 Every dataset is reduced to one row per student and cut-off before it is joined, so no join sees a skewed key.
-Feature groups that a caller doesn't select are pruned from the plan.
+Feature groups that a caller doesn't select are pruned from the plan. From a raw snapshot, whose datasets are bucketed
+alike, the matrix of the ordinary students takes no shuffle at all, and planning it runs no job.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -86,16 +87,24 @@ def feature_matrix(
 
     With `window_days` the label is added too. `keep` names roster columns to carry along.
     """
-    spine = at_cutoff(_with_calendars(raw, cutoff, window_days), cutoff)
-    totals_of = partial(totals_before, cutoff=cutoff)
-    return assemble(spine, ["user_id", *keep], totals_of, raw.activity, raw.content, window_days)
+
+    def of_part(part: RawData) -> DataFrame:
+        spine = at_cutoff(_with_calendars(part, cutoff, window_days), cutoff)
+        totals_of = partial(totals_before, cutoff=cutoff, load=part.load)
+        return assemble(spine, ["user_id", *keep], totals_of, part.activity, part.content, window_days)
+
+    return raw.per_part(of_part)
 
 
 def feature_matrices(raw: RawData, cutoffs: Sequence[datetime], window_days: int | None = None) -> DataFrame:
     """The matrices of several cut-offs, told apart by `cutoff`, from one pass over each dataset."""
-    spine = at_cutoffs(_with_calendars(raw, max(cutoffs), window_days), cutoffs)
-    totals_of = partial(totals_before_each, cutoffs=cutoffs)
-    return assemble(spine, ["cutoff", "user_id"], totals_of, raw.activity, raw.content, window_days)
+
+    def of_part(part: RawData) -> DataFrame:
+        spine = at_cutoffs(_with_calendars(part, max(cutoffs), window_days), cutoffs)
+        totals_of = partial(totals_before_each, cutoffs=cutoffs, load=part.load)
+        return assemble(spine, ["cutoff", "user_id"], totals_of, part.activity, part.content, window_days)
+
+    return raw.per_part(of_part)
 
 
 def features_as_of(raw: RawData, probes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

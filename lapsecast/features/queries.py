@@ -17,6 +17,7 @@ from lapsecast.functions.times import instant
 from lapsecast.operators.point_in_time import totals_before
 from lapsecast.session import scratch_folder
 from lapsecast.sources.datasets import ACTIVITY, ContentTotals, content_totals, extract_folder, roster, student_accounts
+from lapsecast.sources.raw_snapshots import read_raw, write_raw
 from lapsecast.sources.warehouse import read_table, read_tables
 from lapsecast.storage.workspace import Workspace
 
@@ -84,6 +85,12 @@ def training_matrix(
     return feature_matrix(extract_folder(spark, data_dir), cutoff, window_days)
 
 
+def bucketed_feature_matrix(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """The labelled matrix as the daily job builds it: from the run's raw snapshot, bucket by bucket."""
+    snapshot = write_raw(extract_folder(spark, data_dir), Workspace.scratch(spark).raw, run_stamp(now))
+    return feature_matrix(read_raw(spark, snapshot), training_cutoff(now), LABEL_WINDOW_DAYS)
+
+
 def feature_snapshot(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The labelled training matrix of a run, as read back from its snapshot."""
     raw, folder = extract_folder(spark, data_dir), Workspace.scratch(spark).features

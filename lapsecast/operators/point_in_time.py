@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lapsecast.functions.times import instant, instants, minute_number
 from lapsecast.operators.ordering import running_sums, with_range_blocks
 from lapsecast.operators.reshape import union_all
-from lapsecast.operators.skew import HotKeys, find_hot_keys
+from lapsecast.operators.skew import HotKeys, KeyLoad, find_hot_keys
 from lapsecast.session import checkpointed
 
 # A slope smaller than this is arithmetic noise on a flat series.
@@ -69,6 +69,11 @@ def _minute() -> Column:
     return minute_number(F.col("at"))
 
 
+def _in_range_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    identity = [column for column in rows.columns if column != "copies"]
+    return with_range_blocks(rows.groupBy(*identity).agg(F.sum("copies").alias("copies")), order, "block")
+
+
 def _in_blocks(rows: DataFrame, hot: HotKeys, order: Sequence[Column | str]) -> tuple[DataFrame, Column]:
     """The rows of hot keys, and an expression that cuts them along `order` into blocks that one task can sort.
 
@@ -77,9 +82,7 @@ def _in_blocks(rows: DataFrame, hot: HotKeys, order: Sequence[Column | str]) ->
     """
     if not hot.crowded:
         return rows, _minute()
-    identity = [column for column in rows.columns if column != "copies"]
-    merged = rows.groupBy(*identity).agg(F.sum("copies").alias("copies"))
-    return with_range_blocks(merged, [*hot.keys, *order], "block"), F.col("block")
+    return _in_range_blocks(rows, [*hot.keys, *order]), F.col("block")
 
 
 def with_series_blocks(rows: DataFrame, hot: HotKeys) -> DataFrame:
@@ -90,6 +93,16 @@ def with_series_blocks(rows: DataFrame, hot: HotKeys) -> DataFrame:
     return ordinary.withColumn("block", F.lit(0)).unionByName(_in_blocks(heavy, hot, _SERIES_ORDER)[0])
 
 
+def _series_in_blocks(rows: DataFrame, key: str, load: KeyLoad) -> DataFrame | None:
+    """The rows with a `block`, unless no key needs splitting. Only an unknown `load` takes a look at the keys."""
+    if load == KeyLoad.UNKNOWN:
+        hot = find_hot_keys(rows, [key], _minute())
+        return with_series_blocks(rows, hot) if hot else None
+    if load == KeyLoad.CROWDED:
+        return _in_range_blocks(rows, [key, *_SERIES_ORDER])
+    return rows.withColumn("block", _minute()) if load == KeyLoad.HOT else None
+
+
 def _amounts(measures: Measures) -> dict[str, str]:
     """What each row adds to every later cut-off."""
     return {name: f"{name} * copies" for name in measures.sums} | (_SERIES_AMOUNTS if measures.series else {})
@@ -136,7 +149,7 @@ def _subtotals(amounts: DataFrame, measures: Measures, *group: Column | str) ->
     return amounts.groupBy(*group).agg(F.sum("copies").alias("copies"), *map(F.expr, _sums(measures) + _sets(measures)))
 
 
-def _amounts_before(events: DataFrame, measures: Measures, cutoffs: Sequence[datetime]) -> DataFrame:
+def _amounts_before(events: DataFrame, measures: Measures, cutoffs: Sequence[datetime], load: KeyLoad) -> DataFrame:
     """Rows whose `_amounts`, `copies` and distinct values add up to each key's measures at the cut-offs.
 
     A slope needs no place for each row of a hot key. Every block is reduced to its count, its sum and its own
@@ -144,11 +157,11 @@ def _amounts_before(events: DataFrame, measures: Measures, cutoffs: Sequence[dat
     """
     key = measures.key
     rows = _measured_rows(events.where(F.col(measures.time) < instant(max(cutoffs))), measures)
-    hot = find_hot_keys(rows, [key], _minute()) if measures.series else None
-    if hot is None:
+    blocked = _series_in_blocks(rows, key, load) if measures.series else None
+    if blocked is None:
         return _with_amounts(rows, measures, [key])
 
-    within_blocks = _with_amounts(with_series_blocks(rows, hot), measures, [key, "block"])
+    within_blocks = _with_amounts(blocked, measures, [key, "block"])
     earlier = Window.partitionBy(key).orderBy("block").rangeBetween(Window.unboundedPreceding, -1)
     moment = F.col("series_moment") + F.coalesce(F.sum("series_count").over(earlier), F.lit(0)) * F.col("series_sum")
     blocks = _subtotals(within_blocks, measures, key, "block", _period(measures, cutoffs))
@@ -177,22 +190,26 @@ def _recent_counts(measures: Measures) -> list[str]:
     return [f"sum(IF({_is_recent(days)}, copies, 0)) AS {name}" for name, days in measures.recent.items()]
 
 
-def totals_before(events: DataFrame, measures: Measures, cutoff: datetime) -> DataFrame:
+def totals_before(
+    events: DataFrame, measures: Measures, cutoff: datetime, load: KeyLoad = KeyLoad.UNKNOWN
+) -> DataFrame:
     """One row per key that has rows before `cutoff`."""
-    rows = _amounts_before(events, measures, [cutoff]).withColumn("cutoff", instant(cutoff))
+    rows = _amounts_before(events, measures, [cutoff], load).withColumn("cutoff", instant(cutoff))
     distinct = [f"size(collect_set({name})) AS {name}" for name in measures.distinct]
     totals = rows.groupBy(measures.key).agg(*map(F.expr, _sums(measures) + _recent_counts(measures) + distinct))
     return _with_series_statistics(totals, measures)
 
 
-def totals_before_each(events: DataFrame, measures: Measures, cutoffs: Sequence[datetime]) -> DataFrame:
+def totals_before_each(
+    events: DataFrame, measures: Measures, cutoffs: Sequence[datetime], load: KeyLoad = KeyLoad.UNKNOWN
+) -> DataFrame:
     """One row per key and `cutoff` for a short list of cut-offs.
 
     Each key's periods are summed first, and only those sums are repeated for the cut-offs that see them.
     """
     distinct = [f"size(array_distinct(flatten(collect_list({name})))) AS {name}" for name in measures.distinct]
     totals = (
-        _subtotals(_amounts_before(events, measures, cutoffs), measures, measures.key, _period(measures, cutoffs))
+        _subtotals(_amounts_before(events, measures, cutoffs, load), measures, measures.key, _period(measures, cutoffs))
         .withColumn("cutoff", F.explode(instants(sorted(set(cutoffs)))))
         .where("at < cutoff")
         .groupBy(measures.key, "cutoff")

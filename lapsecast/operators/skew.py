@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsecast.operators.small import local_frame
+from lapsecast.operators.frequent import FrequentKeys
+from lapsecast.operators.reshape import spare_name
+from lapsecast.operators.small import broadcast_if_few, local_frame
 from lapsecast.session import materialized
 
 HOT_KEY_ROWS_SETTING = "spark.lapsecast.hotKeyRows"
@@ -34,16 +37,33 @@ def spread_over_cores(frame: DataFrame, key: str) -> DataFrame:
     return frame.repartition(cores, key) if estimated_bytes(frame) < cores * _SMALLEST_SCAN_SPLIT else frame
 
 
+class KeyLoad(StrEnum):
+    """What is known beforehand about all the keys of a table, which spares looking for the hot ones."""
+
+    UNKNOWN = "unknown"
+    ORDINARY = "ordinary"
+    HOT = "hot"
+    CROWDED = "crowded"
+
+
 @dataclass(frozen=True)
 class HotKeys:
-    """All values of `keys` that hold too many rows, null among them; `crowded` if even one part of one does."""
+    """All values of `keys` that hold too many rows, null among them; `crowded` if even one part of one does.
+
+    `table` has the keys and then a flag that is never null, all under names that no other table has.
+    """
 
     keys: Sequence[str]
     table: DataFrame
     crowded: bool
 
     def _joined(self, frame: DataFrame, how: str) -> DataFrame:
-        return frame.join(self.table, [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys], how)
+        equal = [F.col(key).eqNullSafe(F.col(name)) for key, name in zip(self.keys, self.table.columns)]
+        return frame.join(self.table, equal, how)
+
+    def union(self, other: "HotKeys") -> "HotKeys":
+        """The values that are hot in either of two tables with the same keys; only fit for `split`."""
+        return HotKeys(self.keys, self.table.union(other.table), self.crowded or other.crowded)
 
     def split(self, frame: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys, and those of hot ones."""
@@ -51,32 +71,65 @@ class HotKeys:
 
     def with_column(self, frame: DataFrame, name: str, if_hot: Column) -> DataFrame:
         """Add a column that is 0 for ordinary keys."""
-        value = F.when(F.col("_crowded").isNotNull(), if_hot).otherwise(0)
+        value = F.when(F.col(self.table.columns[-1]).isNotNull(), if_hot).otherwise(0)
         return self._joined(frame, "left").withColumn(name, value).drop(*self.table.columns)
 
 
-def find_hot_keys(frame: DataFrame, keys: Sequence[str], part: Column | None = None) -> HotKeys | None:
+def _key_number(frame: DataFrame, keys: Sequence[str]) -> Column:
+    """A long that is equal for equal keys: the key itself if it is one, and otherwise a hash."""
+    is_long = len(keys) == 1 and dict(frame.dtypes).get(keys[0]) == "bigint"
+    return F.coalesce(keys[0], F.lit(-(2**63))) if is_long else F.xxhash64(*keys)
+
+
+def sketch_keys(frame: DataFrame, keys: Sequence[str]) -> FrequentKeys:
+    """The summary that `find_hot_keys` starts from. A single key of longs is listed as itself."""
+    return FrequentKeys.of(frame, _key_number(frame, keys))
+
+
+def _suspects(frame: DataFrame, keys: Sequence[str], sketch: FrequentKeys, hot_rows: int) -> DataFrame | None:
+    """The rows of the keys that may be hot, unless none may. Where the sketch is too coarse to tell, all are counted."""
+    number, name = _key_number(frame, keys), spare_name("suspect")
+    if sketch.error > hot_rows:
+        counted = frame.groupBy(number.alias(name)).count()
+        listed = broadcast_if_few(materialized(counted.where(F.col("count") > hot_rows).select(name)))
+    elif numbers := sketch.may_exceed(hot_rows):
+        listed = F.broadcast(local_frame(frame.sparkSession, [{name: value} for value in numbers], f"{name} bigint"))
+    else:
+        return None
+    return frame.join(listed, number == F.col(name), "left_semi")
+
+
+def find_hot_keys(
+    frame: DataFrame, keys: Sequence[str], part: Column | None = None, sketch: FrequentKeys | None = None
+) -> HotKeys | None:
     """The keys with more rows than `spark.lapsecast.hotKeyRows`, if there are any.
 
-    Finding them takes one pre-aggregated count, which reads only the keys and the expression by which the caller
-    would `part` them. The answer only steers how work is split, never what it returns.
+    A `sketch_keys` pass, which a stored `sketch` spares, rules most keys out and usually all. Only the others are
+    counted, also by the expression by which the caller would `part` them. The answer only steers how work is split,
+    never what it returns.
     """
     hot_rows = int(frame.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    parts = frame.groupBy(*keys, *([] if part is None else [part])).agg(F.count("*").alias("_rows"))
+    suspects = _suspects(frame, keys, sketch or sketch_keys(frame, keys), hot_rows)
+    if suspects is None:
+        return None
+    names, crowded = [spare_name(f"hot_{key}") for key in keys], spare_name("crowded")
+    renamed = [F.col(key).alias(name) for key, name in zip(keys, names)]
     hot = (
-        parts.groupBy(*[F.col(key).alias(f"_hot_{key}") for key in keys])
-        .agg(F.sum("_rows").alias("_total"), (F.max("_rows") > hot_rows).alias("_crowded"))
-        .where(F.col("_total") > hot_rows)
-        .drop("_total")
+        suspects.groupBy(*renamed, *([] if part is None else [part]))
+        .count()
+        .groupBy(*names)
+        .agg(F.sum("count").alias("total"), (F.max("count") > hot_rows).alias(crowded))
+        .where(F.col("total") > hot_rows)
+        .drop("total")
     )
     few = [row.asDict() for row in hot.limit(MAX_BROADCAST_KEYS + 1).collect()]
     if not few:
         return None
     if len(few) > MAX_BROADCAST_KEYS:
         stored = materialized(hot)
-        return HotKeys(keys, stored, not stored.where("_crowded").isEmpty())
+        return HotKeys(keys, stored, not stored.where(crowded).isEmpty())
     listed = F.broadcast(local_frame(frame.sparkSession, few, hot.schema))
-    return HotKeys(keys, listed, any(row["_crowded"] for row in few))
+    return HotKeys(keys, listed, any(row[crowded] for row in few))
 
 
 def lookup_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -91,7 +144,7 @@ def lookup_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str
     hot = None if _is_broadcast_by_planner(table) else find_hot_keys(facts, on)
     if hot is None:
         return facts.join(table, list(on), how)
-    salts = F.lit(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    salted = hot.with_column(facts, "_salt", F.pmod(F.spark_partition_id(), salts))
-    repeated = hot.with_column(table, "_salt", salts - 1).withColumn("_salt", F.explode(F.sequence(F.lit(0), "_salt")))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    salt, salts = spare_name("salt"), F.lit(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    salted = hot.with_column(facts, salt, F.pmod(F.spark_partition_id(), salts))
+    repeated = hot.with_column(table, salt, salts - 1).withColumn(salt, F.explode(F.sequence(F.lit(0), salt)))
+    return salted.join(repeated, [*on, salt], how).drop(salt)

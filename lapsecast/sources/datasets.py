@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from lapsecast.functions.times import instant
 from lapsecast.operators.ordering import latest_per_key
-from lapsecast.operators.skew import lookup_join
+from lapsecast.operators.reshape import union_all
+from lapsecast.operators.skew import KeyLoad, lookup_join
 from lapsecast.session import in_parallel, materialized, side_by_side
 from lapsecast.sources.warehouse import Warehouse
 
@@ -53,7 +54,10 @@ class ContentTotals(NamedTuple):
 
 @dataclass(frozen=True)
 class RawData:
-    """Everything that features are built from. Repeated rows, null times and unknown users are all still there."""
+    """Everything that features are built from. Repeated rows, null times and unknown users are all still there.
+
+    A snapshot also gives the same rows as `parts`, each with all the rows of its users and a known `load`.
+    """
 
     students: DataFrame
     streaks: DataFrame
@@ -62,6 +66,8 @@ class RawData:
     writing: DataFrame
     audio: DataFrame
     content: ContentTotals
+    load: KeyLoad = KeyLoad.UNKNOWN
+    parts: tuple["RawData", ...] = ()
 
     @property
     def activity(self) -> dict[str, DataFrame]:
@@ -73,15 +79,20 @@ class RawData:
         """All six datasets by name."""
         return {"students": self.students, **self.activity}
 
+    def per_part(self, per_user: Callable[["RawData"], DataFrame]) -> DataFrame:
+        """The result of a computation in which no user depends on another, with each part planned by itself."""
+        return union_all(map(per_user, self.parts or [self]))
+
     def where_activity(self, condition: Column) -> "RawData":
         """The same students with only the activity rows that meet `condition`."""
-        return replace(self, **{name: rows.where(condition) for name, rows in self.activity.items()})
+        parts = tuple(part.where_activity(condition) for part in self.parts)
+        return replace(self, parts=parts, **{name: rows.where(condition) for name, rows in self.activity.items()})
 
     def for_users(self, users: DataFrame) -> "RawData":
         """Only the rows of the users in `users`, which may name a user many times."""
         wanted = materialized(users.select("user_id").distinct())
         kept = {name: lookup_join(rows, wanted, ["user_id"], "left_semi") for name, rows in self.datasets.items()}
-        return replace(self, **kept)
+        return replace(self, parts=(), **kept)
 
 
 def student_accounts(users: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from lapsecast.sources.datasets import (
 )
 from lapsecast.sources.loads import ListeningHistory, StudyDays, WordStates
 from lapsecast.sources.purge import purge_deleted_accounts
-from lapsecast.sources.raw_snapshots import describe_raw, read_raw, write_raw
+from lapsecast.sources.raw_snapshots import HEAVY_SHARE, describe_raw, heavy_accounts, read_raw, write_raw
 from lapsecast.sources.validation import validate_sources, visibility_at
 from lapsecast.sources.warehouse import Warehouse, read_table, read_tables
 from lapsecast.storage.workspace import Workspace
@@ -71,6 +71,14 @@ def extract_raw_snapshot(spark: SparkSession, data_dir: str, now: datetime = NOW
     return describe_raw(read_raw(spark, snapshot))
 
 
+def approx_heavy_accounts(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, share: float = HEAVY_SHARE
+) -> DataFrame:
+    """The accounts that hold an outsized share of an activity dataset, from the summaries of a run's raw snapshot."""
+    snapshot = write_raw(extract_folder(spark, data_dir), Workspace.scratch(spark).raw, run_stamp(now))
+    return heavy_accounts(spark, snapshot, share)
+
+
 def source_validation(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Quarantine the faulty activity rows and count them per table and rule."""
     quarantine = Workspace.scratch(spark).reports("source_quarantine")

@@ -1,47 +1,123 @@
-"""Freezing the raw data under a run stamp, so that every later step of a run sees the same rows."""
+"""Freezing the raw data under a run stamp, so that every later step of a run sees the same rows.
+
+The snapshot pays for the one shuffle by user that those steps would each repeat. All six datasets are bucketed alike,
+under `users=ordinary`. A user who is hot in any of them would swamp a bucket, so all their rows lie apart, under
+`users=hot`, in files that any number of tasks can read.
+"""
+
+import math
+from collections.abc import Mapping
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsecast.functions.times import midnight
+from lapsecast.functions.times import midnight, minute_number
+from lapsecast.operators.frequent import FrequentKeys
 from lapsecast.operators.reshape import union_all
+from lapsecast.operators.skew import HotKeys, KeyLoad, find_hot_keys, sketch_keys
 from lapsecast.operators.small import local_frame
 from lapsecast.session import in_parallel
 from lapsecast.sources.datasets import ACTIVITY, ContentTotals, RawData
+from lapsecast.storage.buckets import Buckets
 from lapsecast.storage.fingerprints import content_digest
 from lapsecast.storage.snapshots import Snapshot, SnapshotFolder
 from lapsecast.storage.tables import write_measured
 
 TIME_COLUMNS = {"students": "account_created", **{name: source.time for name, source in ACTIVITY.items()}}
 
+# One task builds the features of a bucket, from about this many rows of all datasets together.
+BUCKET_ROWS_SETTING = "spark.lapsecast.bucketRows"
+DEFAULT_BUCKET_ROWS = 4_000_000
+
+HEAVY_SHARE = 0.005
+
+
+def _buckets_for(spark: SparkSession, n_rows: int) -> Buckets:
+    needed = math.ceil(n_rows / int(spark.conf.get(BUCKET_ROWS_SETTING, str(DEFAULT_BUCKET_ROWS))))
+    allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return Buckets("user_id", min(max(needed, spark.sparkContext.defaultParallelism), allowed))
+
+
+def _hot_users(raw: RawData, sketches: Mapping[str, FrequentKeys]) -> HotKeys | None:
+    def hot_in(name: str) -> HotKeys | None:
+        # Study days have no time of day, and are never put in order.
+        minute = None if name == "streaks" else minute_number(F.col(TIME_COLUMNS[name]))
+        return find_hot_keys(raw.activity[name], ["user_id"], minute, sketches[name])
+
+    found = list(filter(None, in_parallel(raw.students.sparkSession, hot_in, ACTIVITY)))
+    return reduce(HotKeys.union, found) if found else None
+
 
 def write_raw(raw: RawData, folder: SnapshotFolder, name: str, with_digests: bool = False) -> Snapshot:
     """Publish six Parquet datasets and the content totals as JSON. Dates are stored as their midnights.
 
-    The manifest gives each dataset's schema and row count and, on request, a digest of its content.
+    The manifest gives the layout, each dataset's schema and row count, a summary of each activity dataset's
+    frequent users and, on request, a digest of each dataset's content.
     """
+    spark = folder.spark
+    sketched = in_parallel(spark, lambda rows: sketch_keys(rows, ["user_id"]), raw.activity.values())
+    sketches = dict(zip(ACTIVITY, sketched))
+    hot, buckets = _hot_users(raw, sketches), _buckets_for(spark, sum(sketch.n_rows for sketch in sketched))
     datasets = raw.datasets | {"streaks": raw.streaks.withColumn("activity_date", midnight(F.col("activity_date")))}
     draft = folder.begin(name)
 
     def write(dataset: str) -> dict:
-        rows = datasets[dataset]
+        rows, path = datasets[dataset], f"{draft.path}/{dataset}.parquet"
         measures = {"n_rows": F.count("*")} | ({"digest": content_digest(rows)} if with_digests else {})
-        return {"schema": rows.schema.toDDL(), **write_measured(rows, f"{draft.path}/{dataset}.parquet", measures)}
+        ordinary, heavy = hot.split(rows) if hot else (rows, None)
+        parts = [buckets.write(ordinary, f"{path}/users=ordinary", measures)]
+        if hot:
+            parts.append(write_measured(heavy, f"{path}/users=hot", measures))
+        totals = {measure: sum(int(part[measure]) for part in parts) for measure in measures}
+        return {"schema": rows.schema.toNullable().toDDL(), **totals}
 
-    written = dict(zip(datasets, in_parallel(folder.spark, write, datasets)))
+    written = dict(zip(datasets, in_parallel(spark, write, datasets)))
     folder.files.write_json(f"{draft.path}/content_counts.json", raw.content._asdict())
-    draft.manifest = {"datasets": written, "content": raw.content._asdict()}
+    draft.manifest = {
+        "datasets": written,
+        "content": raw.content._asdict(),
+        "buckets": buckets.count,
+        "hot_load": hot and (KeyLoad.CROWDED if hot.crowded else KeyLoad.HOT),
+        "frequent_users": {dataset: sketch.to_json() for dataset, sketch in sketches.items()},
+    }
     return folder.commit(draft)
 
 
 def read_raw(spark: SparkSession, snapshot: Snapshot) -> RawData:
-    """The raw data of a snapshot, read with the schemas that it declares."""
-    datasets = {
-        name: spark.read.schema(stored["schema"]).parquet(f"{snapshot.path}/{name}.parquet")
-        for name, stored in snapshot.manifest["datasets"].items()
-    }
+    """The raw data of a snapshot, read with the schemas and the buckets that it declares."""
+    stored, buckets = snapshot.manifest["datasets"], Buckets("user_id", snapshot.manifest["buckets"])
     content = ContentTotals(**snapshot.files.read_json(f"{snapshot.path}/content_counts.json"))
-    return RawData(content=content, **datasets)
+
+    def read_ordinary(name: str) -> DataFrame:
+        return buckets.read(spark, f"{snapshot.path}/{name}.parquet/users=ordinary", stored[name]["schema"])
+
+    def read_hot(name: str) -> DataFrame:
+        return spark.read.schema(stored[name]["schema"]).parquet(f"{snapshot.path}/{name}.parquet/users=hot")
+
+    opened = dict(zip(stored, in_parallel(spark, read_ordinary, stored)))
+    ordinary = RawData(content=content, load=KeyLoad.ORDINARY, **opened)
+    if not snapshot.manifest["hot_load"]:
+        return ordinary
+    hot = replace(ordinary, load=KeyLoad(snapshot.manifest["hot_load"]), **{name: read_hot(name) for name in stored})
+    together = {name: rows.union(hot.datasets[name]) for name, rows in opened.items()}
+    return RawData(content=content, parts=(ordinary, hot), **together)
+
+
+def heavy_accounts(spark: SparkSession, snapshot: Snapshot, share: float = HEAVY_SHARE) -> DataFrame:
+    """Per activity dataset, every account with at least `share` of its `n_rows`, from the manifest alone.
+
+    `estimated_rows` is never too low, and too high by at most one row in 4,096 of the dataset. So an account that
+    falls short of the share by less than that may be listed too.
+    """
+    sketches = {name: FrequentKeys.from_json(stored) for name, stored in snapshot.manifest["frequent_users"].items()}
+    rows = [
+        {"dataset": name, "user_id": user_id, "estimated_rows": estimate, "n_rows": sketch.n_rows}
+        for name, sketch in sketches.items()
+        for user_id, estimate in sketch.may_exceed(max(math.ceil(round(share * sketch.n_rows, 6)) - 1, 0)).items()
+    ]
+    return local_frame(spark, rows, "dataset string, user_id bigint, estimated_rows bigint, n_rows bigint")
 
 
 def describe_raw(raw: RawData) -> DataFrame:

@@ -51,6 +51,12 @@ LEFT JOIN stored USING (dataset)
 GROUP BY dataset
 """
 
+EXACT_ACCOUNT_ROWS = f"""
+SELECT dataset, user_id, count(*) AS account_rows, (sum(count(*)) OVER (PARTITION BY dataset))::BIGINT AS n_rows
+FROM ({TIMED_ACTIVITY})
+GROUP BY dataset, user_id
+"""
+
 VISIBLE_ACTIVITY = f"""
 SELECT user_id, dataset,
        count(*) FILTER (happened < cutoff) AS n_visible,

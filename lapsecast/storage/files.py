@@ -14,6 +14,10 @@ class Files:
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def absolute(self, path: str) -> str:
+        """The path with its file system and from its root."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match, sorted."""
         matches = self._system.globStatus(self._path(pattern))

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,28 +23,75 @@ from lapsecast.storage.snapshots import Draft, Snapshot, SnapshotFolder
 BUCKETS_SETTING = "spark.lapsecast.tableBuckets"
 DEFAULT_BUCKETS = 32
 
+# In a clustered table a read of one key opens one row group, and decodes one page of it.
+ROW_GROUP_ROWS_SETTING = "spark.lapsecast.rowGroupRows"
+DEFAULT_ROW_GROUP_ROWS = 32_768
+_PAGES_PER_ROW_GROUP = 32
+
+
+class Clustering(NamedTuple):
+    """Rows stored in `order` across files and in small row groups, whose ranges then let filters skip most of them.
+
+    Where ranges overlap, as between batches, a Bloom filter on the `sought` column rules out the groups that lack a
+    value. `order` must end in a column that no great number of rows share.
+    """
+
+    order: Sequence[str]
+    sought: str
+
+    def parquet_options(self, spark: SparkSession) -> dict[str, object]:
+        """The writer's options for this layout."""
+        group_rows = int(spark.conf.get(ROW_GROUP_ROWS_SETTING, str(DEFAULT_ROW_GROUP_ROWS)))
+        return {
+            "parquet.block.row.count.limit": group_rows,
+            "parquet.page.row.count.limit": max(group_rows // _PAGES_PER_ROW_GROUP, 1),
+            f"parquet.bloom.filter.enabled#{self.sought}": True,
+            "parquet.bloom.filter.adaptive.enabled": True,
+            "parquet.bloom.filter.max.bytes": max(2 * group_rows, 1024),
+        }
+
 
 def write_measured(
-    rows: DataFrame, path: str, measures: Mapping[str, Column], partition_by: str | None = None
+    rows: DataFrame,
+    path: str,
+    measures: Mapping[str, Column],
+    partition_by: str | None = None,
+    clustering: Clustering | None = None,
 ) -> dict[str, object]:
-    """Write `rows` as Parquet and return aggregates over them, taken on the way and not by a second scan."""
-    observation = Observation()
-    if partition_by:
+    """Write `rows` as Parquet and return aggregates over them, taken on the way and not by a second scan.
+
+    Choosing the ranges of a `clustering` samples the rows, so they should be cheap to read twice.
+    """
+    observation, options = Observation(), {}
+    order = [*filter(None, [partition_by]), *(clustering.order if clustering else ())]
+    if clustering:
+        rows = rows.repartitionByRange(*order)
+    elif partition_by:
         # Gathers each value's rows into few files, yet splits a value that holds too many for one task.
         rows = rows.hint("rebalance", partition_by)
     if measures:
         rows = rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()])
-    rows.write.parquet(path, partitionBy=partition_by)
+    if clustering:
+        rows, options = rows.sortWithinPartitions(*order), clustering.parquet_options(rows.sparkSession)
+    rows.write.options(**options).parquet(path, partitionBy=partition_by)
     return observation.get if measures else {}
 
 
 class AppendTable:
     """A table whose rows never change once written."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType | str, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType | str,
+        partition_by: str | None = None,
+        clustering: Clustering | None = None,
+    ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
+        self.clustering = clustering
         self.batches = SnapshotFolder(spark, root, "batch")
 
     def append(
@@ -68,7 +116,7 @@ class AppendTable:
         """Write a batch that nobody sees until it is committed."""
         draft = self.batches.begin(batch_id)
         rows = rows.select(*self.schema.names).to(self.schema)
-        draft.manifest = write_measured(rows, draft.path, measures, self.partition_by)
+        draft.manifest = write_measured(rows, draft.path, measures, self.partition_by, self.clustering)
         return draft
 
     def read(self, batches: Sequence[Snapshot] | None = None, where: Column | None = None) -> DataFrame:
@@ -102,8 +150,9 @@ class Journal(AppendTable):
         schema: StructType | str,
         partition_by: str | None = None,
         marks: Mapping[str, Column] | None = None,
+        clustering: Clustering | None = None,
     ):
-        super().__init__(spark, root, schema, partition_by)
+        super().__init__(spark, root, schema, partition_by, clustering)
         self._marks = marks or {}
 
     @staticmethod

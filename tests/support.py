@@ -1,6 +1,7 @@
 """Building small tables, and comparing results with SQL."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -36,6 +37,29 @@ def session_settings(spark, settings):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def jobs_started(spark):
+    """Yields a list that holds, once the block has ended, the ids of the Spark jobs that it ran."""
+    context, group, ids = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield ids
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    ids += context.statusTracker().getJobIdsForGroup(group)
+
+
+def rows_decoded(frame):
+    """Run `frame`, and count the rows that its file scans could not skip."""
+    with session_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        run = frame.select("*")
+        run.collect()
+        leaves = run._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(index) for index in range(leaves.size())]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName())
+
+
 def table(spark, name, rows):
     """A source table from dicts; columns left out are null."""
     return local_frame(spark, rows, TABLE_SCHEMAS[name])

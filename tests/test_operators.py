@@ -66,6 +66,12 @@ def test_salting_does_not_change_a_join(spark, skewed, as_if_large, how):
     assert_same_rows(lookup_join(skewed, table, ["key"], how).collect(), skewed.join(table, "key", how).collect())
 
 
+def test_salting_leaves_columns_of_any_name_alone(spark, skewed, as_if_large):
+    facts = skewed.withColumns(dict.fromkeys(["_salt", "_crowded", "_hot_key", "count", "total"], F.col("id")))
+    table = spark.range(0, 3000, 7).selectExpr("id AS key", "-id AS value")
+    assert_same_rows(lookup_join(facts, table, ["key"]).collect(), facts.join(table, "key", "left").collect())
+
+
 def test_salting_spreads_a_hot_key_over_the_tasks(spark, skewed, as_if_large):
     table = spark.range(3000).selectExpr("id + 0 AS key")
     with session_settings(spark, {"spark.sql.shuffle.partitions": "20"}):
