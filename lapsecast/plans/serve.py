@@ -11,7 +11,8 @@ from lapsecast.operators.reshape import union_all
 from lapsecast.plans.daily import serving_model
 from lapsecast.serving.desk import CacheDesk, LiveDesk
 from lapsecast.serving.log import PredictionLog, servings_of
-from lapsecast.serving.published import PublishedRuns, RunSource
+from lapsecast.serving.prepared import PreparedRuns
+from lapsecast.serving.published import Runs, RunSource
 from lapsecast.serving.requests import PREDICTION_ENDPOINTS, route_lookups, route_pages, route_summaries
 from lapsecast.session import materialized, scratch_scope, side_by_side
 from lapsecast.sources.datasets import extract
@@ -32,6 +33,11 @@ def log_of(workspace: Workspace) -> PredictionLog:
     return PredictionLog(workspace.spark, workspace.path("prediction_log"))
 
 
+def runs_of(workspace: Workspace) -> RunSource:
+    """The runs published in this workspace. Each is prepared when it is first needed, if it was not before."""
+    return partial(PreparedRuns.in_folder, workspace.prepared, published=workspace.predictions)
+
+
 def read_answers(workspace: Workspace, batch: Snapshot, kind: str) -> DataFrame:
     """The answers of one of the `KINDS` in a batch."""
     return workspace.spark.read.parquet(f"{batch.path}/{kind}")
@@ -46,7 +52,7 @@ def _unanswered(requests: DataFrame, workspace: Workspace, since: datetime) -> D
     return requests.join(workspace.spark.read.parquet(*earlier).where(in_reach), "request_id", "left_anti")
 
 
-def _answer(requests: DataFrame, published: PublishedRuns, warehouse: Warehouse, workspace: Workspace) -> Snapshot:
+def _answer(requests: DataFrame, published: Runs, warehouse: Warehouse, workspace: Workspace) -> Snapshot:
     cache = CacheDesk(requests, published)
     live = LiveDesk(requests, published, extract(warehouse), serving_model(warehouse, workspace))
     last = workspace.answers.find()
@@ -74,11 +80,11 @@ def serve(
 ) -> Snapshot | None:
     """Answer the warehouse's requests from `since` on that have no answer yet, as one batch; None if there are none.
 
-    `runs` defaults to those published in the workspace. A cached serving is logged under the model that made its
+    `runs` defaults to the workspace's prepared runs. A cached serving is logged under the model that made its
     run, and a live one under the champion. The log is written from the stored answers, so a stopped job can simply
     be started again and logs no serving twice.
     """
-    runs = runs or partial(PublishedRuns.in_folder, workspace.predictions)
+    runs = runs or runs_of(workspace)
     with scratch_scope(workspace.spark):
         if last := workspace.answers.find():
             _log(workspace, last)

@@ -9,28 +9,51 @@ from pyspark.sql import functions as F
 
 from lapsecast.models.registry import ServingModel
 from lapsecast.operators.reshape import union_all
-from lapsecast.serving.dashboard import summaries_by_run
 from lapsecast.serving.live import Rescoring, score_lookups
 from lapsecast.serving.log import LOGGED_FIELDS
-from lapsecast.serving.published import PublishedRuns
-from lapsecast.serving.records import RECORD_FIELDS, usable_records
+from lapsecast.serving.published import Runs
+from lapsecast.serving.records import RECORD_FIELDS
 from lapsecast.serving.requests import (
     answer_lookups,
-    answer_pages,
     answer_summaries,
+    cut_pages,
+    page_counts,
     route_lookups,
     route_pages,
     route_summaries,
 )
 from lapsecast.sources.datasets import RawData
 
+_LISTS = {"user_ids": "user_id", "probabilities": "dropout_probability", "risk_levels": "risk_level", "names": "name"}
+
+
+def cached_answers(requests: DataFrame, runs: Runs) -> DataFrame:
+    """Every lookup, page and summary request as one table: its `kind`, its `outcome`, the run that it saw and what
+    that run answers. Students are given as parallel lists; whatever a kind or an outcome lacks is null."""
+    lookups = answer_lookups(requests, runs.records_for(requests, ["name"]), runs.timeline)
+    pages = cut_pages(requests, runs.page_lists(["name"]), runs.timeline)
+    summaries = answer_summaries(requests, runs.summaries(), runs.timeline).drop("requested_at", "n_unusable")
+
+    def heading(kind: str) -> list:
+        return ["request_id", F.lit(kind).alias("kind"), "outcome", "run_stamp"]
+
+    found = [F.when(F.col("outcome") == "found", F.array(field)).alias(name) for name, field in _LISTS.items()]
+    listed = [F.col("page")[field].alias(name) for name, field in _LISTS.items()]
+    return union_all(
+        [
+            pages.select(*heading("page"), *listed, *page_counts()),
+            lookups.select(*heading("lookup"), *found),
+            summaries.withColumn("kind", F.lit("summary")),
+        ]
+    )
+
 
 @dataclass(frozen=True)
 class CacheDesk:
     """Answers the requests that need no rescore. Each has its `source` and `model_version`, null if it is invalid."""
 
     requests: DataFrame
-    published: PublishedRuns
+    published: Runs
 
     def _signed(self, answers: DataFrame) -> DataFrame:
         source = F.when(F.col("outcome") != "invalid", "cache")
@@ -39,19 +62,17 @@ class CacheDesk:
 
     def lookups(self, fields: Iterable[str] = RECORD_FIELDS) -> DataFrame:
         """Single-student requests, with whether the student is `found` and the given fields of their record."""
-        records = usable_records(self.published.of_users_in(self.requests), *fields)
+        records = self.published.records_for(self.requests, fields)
         answers = answer_lookups(self.requests, records, self.published.timeline)
         return self._signed(answers.withColumn("found", F.col("outcome") == "found"))
 
-    def pages(self) -> DataFrame:
-        """Page requests, with their `page`."""
-        records = usable_records(self.published.snapshots, *LOGGED_FIELDS)
-        return self._signed(answer_pages(self.requests, records, self.published.timeline))
+    def pages(self, fields: Iterable[str] = LOGGED_FIELDS) -> DataFrame:
+        """Page requests, with their `page` of records that have the given fields."""
+        return self._signed(cut_pages(self.requests, self.published.page_lists(fields), self.published.timeline))
 
     def summaries(self) -> DataFrame:
         """Overview requests, with the summary of the run that they saw."""
-        summaries = summaries_by_run(self.published.snapshots)
-        return self._signed(answer_summaries(self.requests, summaries, self.published.timeline))
+        return self._signed(answer_summaries(self.requests, self.published.summaries(), self.published.timeline))
 
 
 @dataclass(frozen=True)
@@ -59,7 +80,7 @@ class LiveDesk:
     """Answers all other requests in the same shapes, from the features at each request's own instant."""
 
     requests: DataFrame
-    published: PublishedRuns
+    published: Runs
     raw: RawData
     serving: ServingModel
 

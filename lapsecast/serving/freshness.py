@@ -5,11 +5,12 @@ from collections.abc import Iterable
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsecast.functions.times import day_number, day_number_of, elapsed_seconds, hour_start, instant
 from lapsecast.operators.small import collect_bounded, local_frame
+from lapsecast.storage.footers import partition_spans
 
 MAX_AGE_MINUTES = 1440
 
@@ -35,6 +36,12 @@ def published_runs(snapshots: DataFrame, span: tuple[datetime, datetime] | None
     return [Run(**run) for run in collect_bounded(times, MAX_RUNS, "published runs")]
 
 
+def runs_from_footers(spark: SparkSession, path: str) -> list[Run] | None:
+    """`published_runs` of a Parquet table partitioned by run_stamp, without reading a record; None for other tables."""
+    spans = partition_spans(spark, path, "run_stamp", "written_at", MAX_RUNS)
+    return spans and [Run(span.last, span.partition) for span in spans]
+
+
 class RunTimeline:
     """At each instant, the current run is the one with the greatest stamp among those already written.
 
@@ -65,6 +72,12 @@ class RunTimeline:
         """The runs that are current at some instant from `first` to `last`."""
         return [run.run_stamp for run in self._runs[max(self._written_by(first) - 1, 0) : self._written_by(last)]]
 
+    def terms(self) -> dict[str, tuple[datetime, datetime | None]]:
+        """Per run that was ever current: the last instant at which it is fresh, and when another took its place."""
+        successors = [*[run.run_time for run in self._runs[1:]], None]
+        age = timedelta(minutes=self.max_age_minutes)
+        return {run.run_stamp: (run.run_time + age, replaced_at) for run, replaced_at in zip(self._runs, successors)}
+
     def _written_by(self, now: datetime) -> int:
         return bisect_right(self._runs, now, key=lambda run: run.run_time)
 
@@ -96,6 +109,21 @@ class RunTimeline:
         return seen.withColumn("reason", reason).drop("day", "replaced_at")
 
 
+def run_catalog(spark: SparkSession, path: str, max_age_minutes: int = MAX_AGE_MINUTES) -> DataFrame:
+    """One row per run of a table partitioned by run_stamp, from the footers alone: its records, when they were
+    written, until when it was fresh and when it was replaced. A run that was never current has neither."""
+    spans = partition_spans(spark, path, "run_stamp", "written_at", MAX_RUNS)
+    if spans is None and not spark.read.schema("run_stamp string").parquet(path).isEmpty():
+        raise ValueError(f"{path} must be partitioned by run_stamp and hold written_at without a zone")
+    terms = RunTimeline([Run(span.last, span.partition) for span in spans or []], max_age_minutes).terms()
+    times = ("first_written_at", "run_time", "fresh_until", "replaced_at")
+    rows = [
+        dict(zip(("run_stamp", "n_records", *times), (*span, *terms.get(span.partition, ())))) for span in spans or []
+    ]
+    schema = ", ".join(["run_stamp string", "n_records bigint", *[f"{name} timestamp_ntz" for name in times]])
+    return local_frame(spark, rows, schema)
+
+
 def hourly_routes(routed: DataFrame) -> DataFrame:
     """Per hour and reason: the routed requests, and the greatest age of the runs they saw."""
     age = elapsed_seconds(F.col("run_time"), F.col("requested_at"))

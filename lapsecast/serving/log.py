@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lapsecast.operators.ordering import numbered
 from lapsecast.serving.requests import LOOKUP_ENDPOINT, PAGE_ENDPOINT
 from lapsecast.sources.schemas import TABLE_SCHEMAS
-from lapsecast.storage.tables import Journal
+from lapsecast.storage.tables import Clustering, Journal
 
 # What the log keeps of a record.
 LOGGED_FIELDS = ("dropout_probability", "risk_level", "days_since_last_activity", "has_subscription")
@@ -14,13 +14,16 @@ REQUIRED_COLUMNS = (
     "log_id", "logged_at", "user_id", "dropout_probability", "risk_level", "model_version", "source", "endpoint",
 )
 
+# A day sees few versions, so a version is one stretch of it, and a user one short stretch per version.
+_BY_VERSION_AND_USER = Clustering(("model_version", "user_id", "log_id"), sought="user_id")
+
 
 class PredictionLog:
-    """An append-only table stored by log date. It comes into being with its first batch."""
+    """An append-only table stored by log date, then by model and user. It comes into being with its first batch."""
 
     def __init__(self, spark: SparkSession, root: str):
         schema = f"{TABLE_SCHEMAS['prediction_log']}, log_date date"
-        self._table = Journal(spark, root, schema, "log_date", marks={"log_id": F.col("log_id")})
+        self._table = Journal(spark, root, schema, "log_date", {"log_id": F.col("log_id")}, _BY_VERSION_AND_USER)
 
     def last_log_id(self) -> int:
         """The greatest id in use, from the newest batch's manifest; 0 for an empty log."""
@@ -53,6 +56,13 @@ class PredictionLog:
         """The whole log, with `log_date`; filters on that column skip the other dates' files."""
         return self._table.read()
 
+    def history(self, user_id: int | None = None, model_version: str | None = None) -> DataFrame:
+        """The rows of one user, of one model version or of both, newest first. Most of the log is skipped unread."""
+        rows = self.read().drop("log_date")
+        for name, wanted in (("user_id", user_id), ("model_version", model_version)):
+            rows = rows if wanted is None else rows.where(F.col(name) == wanted)
+        return rows.orderBy(F.desc("logged_at"), F.desc("log_id"))
+
 
 def servings_of(lookups: DataFrame, pages: DataFrame) -> DataFrame:
     """One row for `PredictionLog.append` per student in answered lookups and pages that name their source and model."""

@@ -1,6 +1,7 @@
 """Opening only those published runs that some requests can see, however long the history is."""
 
-from collections.abc import Callable, Mapping
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -9,26 +10,63 @@ from pyspark.sql import functions as F
 
 from lapsecast.functions.literals import constant
 from lapsecast.operators.small import local_frame
+from lapsecast.serving.dashboard import summaries_by_run
 from lapsecast.serving.freshness import MAX_AGE_MINUTES, Run, RunTimeline, published_runs
-from lapsecast.storage.snapshots import SnapshotFolder
+from lapsecast.serving.records import usable_records
+from lapsecast.serving.requests import longest_pages
+from lapsecast.storage.snapshots import Snapshot, SnapshotFolder
 
 _LINES_SCHEMA = "value string, run_stamp string, attempt string"
 
 
-def _time_span(requests: DataFrame) -> tuple[datetime, datetime]:
+def time_span(requests: DataFrame) -> tuple[datetime, datetime]:
     """The first and the last request's time; without requests, an instant before every run."""
     first, last = requests.agg(F.min("requested_at"), F.max("requested_at")).first()
     return first or datetime.min, last or datetime.min
 
 
+def visible_runs(folder: SnapshotFolder, first: datetime, last: datetime) -> dict[Run, Snapshot]:
+    """The folder's runs that can be current from `first` to `last`. Only the newest manifests are read."""
+    seen = {}
+    for snapshot in folder.newest_first():
+        run = Run(datetime.fromisoformat(snapshot.manifest["generated_at"]), snapshot.name)
+        if run.run_time <= last:
+            seen[run] = snapshot
+        if run.run_time <= first:
+            break
+    return seen
+
+
 @dataclass(frozen=True)
-class PublishedRuns:
-    """Some runs: when each was current, their (run_stamp, user_id, record_json), and the model behind each stamp."""
+class Runs(ABC):
+    """Some runs to answer requests from: when each was current, and the model behind each stamp."""
 
     timeline: RunTimeline
-    snapshots: DataFrame
     model_versions: Mapping[str, str | None]
 
+    @abstractmethod
+    def records_for(self, requests: DataFrame, fields: Iterable[str]) -> DataFrame:
+        """run_stamp, user_id, probability, level and `fields` of the usable records of the students asked for."""
+
+    @abstractmethod
+    def page_lists(self, fields: Iterable[str]) -> DataFrame:
+        """The `longest_pages` of each run_stamp, with `fields` in their entries."""
+
+    @abstractmethod
+    def summaries(self) -> DataFrame:
+        """The summary of each run_stamp."""
+
+    def model_version(self) -> Column:
+        """The model behind a row's `run_stamp`."""
+        return constant(dict(self.model_versions), "map<string, string>")[F.col("run_stamp")]
+
+
+@dataclass(frozen=True)
+class PublishedRuns(Runs):
+    """Runs as they were published, with rows of (run_stamp, user_id, record_json). Every use parses them anew."""
+
+    snapshots: DataFrame
+
     @classmethod
     def in_table(
         cls,
@@ -36,42 +74,44 @@ class PublishedRuns:
         requests: DataFrame,
         model_version: str | None = None,
         max_age_minutes: int = MAX_AGE_MINUTES,
+        runs: Sequence[Run] | None = None,
     ) -> "PublishedRuns":
-        """From a table like `prediction_snapshots`. That names no models, so all runs are put down to one."""
-        span = _time_span(requests)
-        timeline = RunTimeline(published_runs(snapshots, span), max_age_minutes)
+        """From a table like `prediction_snapshots`. That names no models, so all runs are put down to one.
+
+        Its `runs` are found by a scan unless they are given.
+        """
+        span = time_span(requests)
+        timeline = RunTimeline(runs or published_runs(snapshots, span), max_age_minutes)
         stamps = timeline.stamps_between(*span)
-        return cls(timeline, snapshots.where(F.col("run_stamp").isin(stamps)), dict.fromkeys(stamps, model_version))
+        return cls(timeline, dict.fromkeys(stamps, model_version), snapshots.where(F.col("run_stamp").isin(stamps)))
 
     @classmethod
     def in_folder(
         cls, folder: SnapshotFolder, requests: DataFrame, max_age_minutes: int = MAX_AGE_MINUTES
     ) -> "PublishedRuns":
         """From the folder that the daily job publishes to. Times and models come from the newest manifests."""
-        first, last = _time_span(requests)
-        seen = {}
-        for snapshot in folder.newest_first():
-            run = Run(datetime.fromisoformat(snapshot.manifest["generated_at"]), snapshot.name)
-            if run.run_time <= last:
-                seen[run] = snapshot
-            if run.run_time <= first:
-                break
+        seen = visible_runs(folder, *time_span(requests))
         reader = folder.spark.read.schema(_LINES_SCHEMA).option("basePath", folder.root)
         paths = [snapshot.path for snapshot in seen.values()]
         lines = reader.text(paths) if paths else local_frame(folder.spark, [], _LINES_SCHEMA)
         user_id = "try_cast(get_json_object(value, '$.user_id') AS bigint) AS user_id"
         models = {snapshot.name: snapshot.manifest["model_version"] for snapshot in seen.values()}
         snapshots = lines.selectExpr("run_stamp", user_id, "value AS record_json")
-        return cls(RunTimeline(seen, max_age_minutes), snapshots, models)
+        return cls(RunTimeline(seen, max_age_minutes), models, snapshots)
 
     def of_users_in(self, requests: DataFrame) -> DataFrame:
         """The snapshots of only the students whom the requests name, so that no other record need be parsed."""
         return self.snapshots.join(requests.select("user_id").distinct(), "user_id", "left_semi")
 
-    def model_version(self) -> Column:
-        """The model behind a row's `run_stamp`."""
-        return constant(dict(self.model_versions), "map<string, string>")[F.col("run_stamp")]
+    def records_for(self, requests: DataFrame, fields: Iterable[str]) -> DataFrame:
+        return usable_records(self.of_users_in(requests), *fields)
+
+    def page_lists(self, fields: Iterable[str]) -> DataFrame:
+        return longest_pages(usable_records(self.snapshots, *fields), "run_stamp")
+
+    def summaries(self) -> DataFrame:
+        return summaries_by_run(self.snapshots)
 
 
 # Opens the runs that the given requests can see.
-RunSource = Callable[[DataFrame], PublishedRuns]
+RunSource = Callable[[DataFrame], Runs]

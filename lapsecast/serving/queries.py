@@ -10,13 +10,23 @@ from lapsecast.dates import NOW, run_stamp
 from lapsecast.features.matrix import feature_matrix
 from lapsecast.models.registry import champion_version, load_champion
 from lapsecast.operators.reshape import union_all
-from lapsecast.scoring.bands import with_risk
+from lapsecast.scoring.bands import riskiest_first, with_risk
 from lapsecast.scoring.predictions import HEADLINE_FEATURES
 from lapsecast.serving.dashboard import band_transitions, riskiest_per_band, run_summaries, summaries_by_run
-from lapsecast.serving.desk import CacheDesk, LiveDesk
-from lapsecast.serving.freshness import MAX_AGE_MINUTES, RunTimeline, hourly_routes, published_runs
+from lapsecast.serving.desk import CacheDesk, LiveDesk, cached_answers
+from lapsecast.serving.freshness import (
+    MAX_AGE_MINUTES,
+    Run,
+    RunTimeline,
+    hourly_routes,
+    published_runs,
+    run_catalog,
+    runs_from_footers,
+)
+from lapsecast.serving.history import audit_trails
 from lapsecast.serving.live import serve_everyone
 from lapsecast.serving.log import LOGGED_FIELDS, PredictionLog, servings_of
+from lapsecast.serving.prepared import PreparedRuns, prepare_table
 from lapsecast.serving.published import PublishedRuns
 from lapsecast.serving.records import store_validated, usable_records
 from lapsecast.serving.requests import (
@@ -35,6 +45,8 @@ from lapsecast.session import scratch_folder, side_by_side
 from lapsecast.sources.datasets import extract_folder
 from lapsecast.sources.warehouse import read_table, read_tables
 from lapsecast.storage.snapshots import SnapshotFolder
+from lapsecast.storage.tables import write_measured
+from lapsecast.storage.workspace import Workspace
 
 
 def read_prediction_snapshots(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
@@ -67,10 +79,14 @@ def risk_band_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return band_transitions(read_table(spark, data_dir, "prediction_snapshots"))
 
 
+def _listed_runs(spark: SparkSession, data_dir: str) -> list[Run] | None:
+    return runs_from_footers(spark, f"{data_dir}/prediction_snapshots.parquet")
+
+
 def _asked(spark: SparkSession, data_dir: str, *endpoints: str, **options) -> tuple[DataFrame, PublishedRuns]:
     requests, snapshots = read_tables(spark, data_dir, "api_requests", "prediction_snapshots")
     asked = requests.where(F.col("endpoint").isin(*endpoints))
-    return asked, PublishedRuns.in_table(snapshots, asked, **options)
+    return asked, PublishedRuns.in_table(snapshots, asked, runs=_listed_runs(spark, data_dir), **options)
 
 
 def _live_desk(spark: SparkSession, data_dir: str, *endpoints: str) -> LiveDesk:
@@ -108,6 +124,21 @@ def student_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return answered.select("request_id", "user_id", "outcome", "run_stamp", "dropout_probability", "risk_level")
 
 
+def prepared_run_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare each published run once, then answer every lookup, page and summary from the prepared runs alone."""
+    requests, snapshots = read_tables(spark, data_dir, "api_requests", "prediction_snapshots")
+    folder = Workspace.scratch(spark).prepared
+    prepare_table(snapshots, folder, _listed_runs(spark, data_dir))
+    return cached_answers(requests, PreparedRuns.in_folder(folder, requests))
+
+
+def published_run_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the published records by run, and list each run's size, times and term of service from the footers."""
+    archive = scratch_folder(spark, "run-archive")
+    write_measured(read_table(spark, data_dir, "prediction_snapshots"), archive, {}, "run_stamp")
+    return run_catalog(spark, archive)
+
+
 def live_student_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookups that no fresh run could answer, each scored with the features at the instant of its request."""
     answered = _live_desk(spark, data_dir, *LOOKUP_ENDPOINTS).lookups()
@@ -156,7 +187,8 @@ def fresh_predictions(
 ) -> DataFrame:
     """Everyone's prediction at each of `times`: from the newest run while it is fresh, else by rescoring."""
     snapshots, versions = read_tables(spark, data_dir, "prediction_snapshots", "model_versions")
-    timeline = RunTimeline(published_runs(snapshots, (min(times), max(times))), max_age_minutes)
+    runs = _listed_runs(spark, data_dir) or published_runs(snapshots, (min(times), max(times)))
+    timeline = RunTimeline(runs, max_age_minutes)
 
     def rescore(now: datetime) -> DataFrame:
         return with_risk(feature_matrix(extract_folder(spark, data_dir), now), load_champion(versions).model)
@@ -164,10 +196,27 @@ def fresh_predictions(
     return union_all(serve_everyone(snapshots, timeline, rescore, now, force_rescore) for now in times)
 
 
-def _logged(spark: SparkSession, data_dir: str, servings: DataFrame, *keys: str) -> DataFrame:
-    """Append the servings to a copy of the existing log, and sum the whole log up."""
+def _stored_log(spark: SparkSession, data_dir: str) -> PredictionLog:
     log = PredictionLog(spark, scratch_folder(spark, "prediction-log"))
     log.land(read_table(spark, data_dir, "prediction_log"))
+    return log
+
+
+def prediction_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the log for reading by student and by model, and give every row with what came before it for its user."""
+    return audit_trails(_stored_log(spark, data_dir).read().drop("log_date"))
+
+
+def riskiest_student_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All that was ever said about the student who was served with the highest risk on the log's last day."""
+    log = _stored_log(spark, data_dir)
+    riskiest = log.read().orderBy(F.desc("log_date"), *riskiest_first()).select("user_id").first()
+    return log.history(riskiest and riskiest["user_id"])
+
+
+def _logged(spark: SparkSession, data_dir: str, servings: DataFrame, *keys: str) -> DataFrame:
+    """Append the servings to a copy of the existing log, and sum the whole log up."""
+    log = _stored_log(spark, data_dir)
     last_old_id = log.last_log_id()
     log.append(servings)
     return (

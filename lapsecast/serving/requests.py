@@ -62,7 +62,12 @@ def answer_pages(requests: DataFrame, records: DataFrame, timeline: RunTimeline)
 
     Each page is the head of one of a few lists, so the records are ranked once however many requests there are.
     """
-    answered = lookup_join(route_pages(requests, timeline), longest_pages(records, "run_stamp"), ["run_stamp", "level"])
+    return cut_pages(requests, longest_pages(records, "run_stamp"), timeline)
+
+
+def cut_pages(requests: DataFrame, lists: DataFrame, timeline: RunTimeline) -> DataFrame:
+    """`answer_pages` from the `longest_pages` of each run."""
+    answered = lookup_join(route_pages(requests, timeline), lists, ["run_stamp", "level"])
     page = "IF(outcome = 'cache', slice(coalesce(entries, array()), 1, size), NULL) AS page"
     return answered.selectExpr("request_id", "requested_at", "outcome", "run_stamp", page)
 

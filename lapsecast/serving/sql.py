@@ -131,7 +131,7 @@ WHERE endpoint IN ('/predictions/{{user_id}}', '/predict/dropout-risk')
 
 _PAGE_ENTRIES = f"""
 SELECT q.request_id, q.requested_at, q.outcome, CASE WHEN outcome = 'cache' THEN q.run_stamp END AS run_stamp,
-       r.user_id, r.dropout_probability, r.risk_level, r.days_since_last_activity, r.has_subscription,
+       r.user_id, r.dropout_probability, r.risk_level, r.days_since_last_activity, r.has_subscription, r.name,
        row_number() OVER (PARTITION BY request_id ORDER BY r.dropout_probability DESC, r.user_id) AS place
 FROM (SELECT *, CASE WHEN page_limit NOT BETWEEN 1 AND 500 THEN 'invalid' WHEN reason != 'cache' THEN 'live'
                      ELSE 'cache' END AS outcome
@@ -158,6 +158,57 @@ FROM ({_routed("FROM api_requests WHERE endpoint = '/summary'")}) q
 LEFT JOIN ({RUN_SUMMARIES}) s ON reason = 'cache' AND s.run_stamp = q.run_stamp
 """
 
+
+def _page_list(column: str) -> str:
+    return f"if(outcome = 'cache', coalesce(list({column} ORDER BY place) FILTER (user_id IS NOT NULL), []), NULL)"
+
+
+CACHED_ANSWERS = f"""
+SELECT request_id, 'page' AS kind, outcome, run_stamp, user_ids, probabilities, risk_levels, names,
+       total_students, high_risk_count, medium_risk_count, low_risk_count
+FROM ({PAGE_ANSWERS}) JOIN (
+    SELECT request_id, {_page_list("dropout_probability")} AS probabilities, {_page_list("risk_level")} AS risk_levels,
+           {_page_list("name")} AS names
+    FROM ({_PAGE_ENTRIES}) GROUP BY request_id, outcome
+) USING (request_id)
+UNION ALL BY NAME
+SELECT request_id, 'lookup' AS kind, outcome, run_stamp, if(usable, [user_id], NULL) AS user_ids,
+       if(usable, [r.dropout_probability], NULL) AS probabilities, if(usable, [r.risk_level], NULL) AS risk_levels,
+       if(usable, [name], NULL) AS names
+FROM ({LOOKUP_ANSWERS}) LEFT JOIN ({USABLE_RECORDS}) r USING (run_stamp, user_id)
+UNION ALL BY NAME
+SELECT 'summary' AS kind, * EXCLUDE (n_unusable) FROM ({SUMMARY_ANSWERS})
+"""
+
+RUN_CATALOG = """
+WITH runs AS (
+    SELECT run_stamp, count(*) AS n_records, min(written_at) AS first_written_at, max(written_at) AS run_time
+    FROM prediction_snapshots GROUP BY run_stamp
+)
+SELECT * EXCLUDE (outdone), if(outdone <= run_time, NULL, run_time + INTERVAL 1440 MINUTE) AS fresh_until,
+       if(outdone <= run_time, NULL, outdone) AS replaced_at
+FROM (SELECT *, (SELECT min(run_time) FROM runs later WHERE later.run_stamp > runs.run_stamp) AS outdone FROM runs)
+"""
+
+AUDIT_TRAILS = """
+SELECT * EXCLUDE (streak), min(logged_at) OVER (PARTITION BY user_id, risk_level, streak) AS level_since
+FROM (
+    SELECT *, row_number() OVER newest_first AS history_rank,
+           lead(dropout_probability) OVER newest_first AS previous_probability,
+           lead(risk_level) OVER newest_first AS previous_level,
+           lead(model_version) OVER newest_first AS previous_version,
+           row_number() OVER newest_first
+           - row_number() OVER (PARTITION BY user_id, risk_level ORDER BY logged_at DESC, log_id DESC) AS streak
+    FROM prediction_log WINDOW newest_first AS (PARTITION BY user_id ORDER BY logged_at DESC, log_id DESC)
+)
+"""
+
+RISKIEST_STUDENT_HISTORY = """
+SELECT * FROM prediction_log
+WHERE user_id = (
+    SELECT user_id FROM prediction_log ORDER BY logged_at::DATE DESC, dropout_probability DESC, user_id LIMIT 1)
+"""
+
 _LIVE_LOOKUPS = f"""
 SELECT request_id, user_id, requested_at AS cutoff
 FROM api_requests WHERE request_id IN (SELECT request_id FROM ({LOOKUP_ANSWERS}) WHERE outcome = 'live')

@@ -43,6 +43,11 @@ class Workspace:
         """Published prediction records, by run stamp."""
         return SnapshotFolder(self.spark, self.path("predictions"))
 
+    @property
+    def prepared(self) -> SnapshotFolder:
+        """The published runs laid out for serving, by run stamp."""
+        return SnapshotFolder(self.spark, self.path("prepared"))
+
     @property
     def answers(self) -> SnapshotFolder:
         """Answered requests, in numbered batches."""

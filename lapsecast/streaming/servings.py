@@ -11,7 +11,6 @@ from lapsecast.operators.ordering import latest_per_key
 from lapsecast.operators.reshape import union_all
 from lapsecast.serving.log import LOGGED_FIELDS, PredictionLog
 from lapsecast.serving.published import RunSource
-from lapsecast.serving.records import usable_records
 from lapsecast.serving.requests import LOOKUP_ENDPOINT, answer_lookups
 from lapsecast.storage.tables import AppendTable, Journal, KeyedTable
 from lapsecast.streaming.jobs import StreamJob
@@ -37,7 +36,7 @@ class LookupAnswering(StreamJob):
     """Answers single-student requests from the published runs, and logs each prediction served exactly once.
 
     `runs` is asked anew for every batch, so that runs published in the meantime are seen. Only the records that the
-    batch can ask for are parsed. Servings also go to the `audit_log`, if there is one, to be measured later.
+    batch can ask for are read. Servings also go to the `audit_log`, if there is one, to be measured later.
     """
 
     sources = ("api_requests",)
@@ -54,7 +53,7 @@ class LookupAnswering(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: str) -> None:
         published = self.runs(batch)
-        records = usable_records(published.of_users_in(batch), *LOGGED_FIELDS)
+        records = published.records_for(batch, LOGGED_FIELDS)
         found = answer_lookups(batch, records, published.timeline).where("outcome = 'found'")
         provenance = {"logged_at": F.col("requested_at"), "model_version": published.model_version()}
         stored = self.served.append(found.withColumns(provenance), batch_id)
