@@ -12,10 +12,10 @@ from lapsecast.features.matrix import feature_matrices
 from lapsecast.models.fitted import fit
 from lapsecast.models.learners import Learner, TrainingProfile
 from lapsecast.models.training import CELLS_SCHEMA, learner_params
-from lapsecast.models.validation import CrossValidation, held_out_scores, measure, scores_of, with_folds
+from lapsecast.models.validation import CrossValidation, fit_and_hold_out, measure, scores_of, with_folds
 from lapsecast.operators.classification import CELLS, METRICS
 from lapsecast.operators.small import local_frame
-from lapsecast.session import in_parallel, materialized, side_by_side
+from lapsecast.session import in_parallel, materialized
 from lapsecast.sources.datasets import RawData
 from lapsecast.storage.workspace import Workspace
 
@@ -63,10 +63,8 @@ def backtest(
     training, test = map(matrices_for(raw, [cutoffs], window_days, now).get, cutoffs)
     profile = TrainingProfile.of(training).require_both_classes()
 
-    later, held_out = side_by_side(
-        spark, lambda: scores_of(fit(learner, training), test), lambda: held_out_scores(learner, with_folds(training))
-    )
-    holdout, *folds = measure([later, *held_out])
+    model, held_out = fit_and_hold_out(learner, with_folds(training))
+    holdout, *folds = measure([scores_of(model, test), *held_out])
     validation = CrossValidation(folds)
 
     populations = {

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsecast.features.catalogue import FEATURES, LABEL
-from lapsecast.models.learners import Learner, TrainingProfile
-from lapsecast.session import checkpointed
+from lapsecast.models.boosting import boost
+from lapsecast.models.ensemble import TREES_FILE, TreeEnsemble
+from lapsecast.models.learners import Learner, RegularizedBoosting, TrainingProfile
+from lapsecast.session import checkpointed, in_parallel
 from lapsecast.storage.files import Files
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -54,15 +56,32 @@ class FittedModel:
         return cls(PipelineModel.read().session(spark).load(f"{path}/pipeline"), tuple(features))
 
 
+TrainedModel = FittedModel | TreeEnsemble
+
+
+def load_model(spark: SparkSession, path: str) -> TrainedModel:
+    """The model of either kind that was saved to `path`."""
+    return (TreeEnsemble if Files(spark, path).glob(f"{path}/{TREES_FILE}") else FittedModel).load(spark, path)
+
+
+def fit_without(learner: Learner, folded: DataFrame, folds: Sequence[int]) -> list[TrainedModel]:
+    """For each of the `folds`, a model of the rows of all others. The fits share their passes, or run side by side."""
+    if isinstance(learner, RegularizedBoosting):
+        return boost(learner, folded, held_out=folds)
+    return in_parallel(folded.sparkSession, lambda fold: fit(learner, folded.where(F.col("fold") != fold)), folds)
+
+
 def fit(
     learner: Learner, rows: DataFrame, features: Sequence[str] = FEATURES, profile: TrainingProfile | None = None
-) -> FittedModel:
+) -> TrainedModel:
     """Fit on labelled rows, with class weights and scaling from those rows alone.
 
     The vectors are dealt to the learner's tasks by user and checkpointed. So row sampling, and with it the model,
     depends neither on how the input was partitioned nor on the number of cores, and a lost executor rereads its
     rows instead of rebuilding the features.
     """
+    if isinstance(learner, RegularizedBoosting):
+        return boost(learner, rows, features)[0]
     profile = profile or TrainingProfile.of(rows, features if learner.standardizes else ())
     *transformers, estimator = learner.stages(features, profile)
     active_weight, dropout_weight = learner.class_weights(profile)

@@ -10,11 +10,18 @@ from lapsecast.dates import CUTOFF, LABEL_WINDOW_DAYS, NOW, days_before, run_sta
 from lapsecast.features.catalogue import FEATURES, LABEL
 from lapsecast.features.matrix import labels
 from lapsecast.features.queries import forward_label, training_matrix
-from lapsecast.features.store import write_features
+from lapsecast.features.store import read_features, write_features
 from lapsecast.models.backtests import TEST_OFFSET_DAYS, TRAIN_OFFSET_DAYS, backtest, matrices_for, walk_forward
 from lapsecast.models.experiments import CANDIDATES, ablate_feature_groups, compare_learners, sweep_label_windows
 from lapsecast.models.fitted import FittedModel, fit
-from lapsecast.models.learners import BoostedTrees, Learner, Logistic, RandomForest, TrainingProfile, class_weights_by
+from lapsecast.models.learners import (
+    Learner,
+    Logistic,
+    RandomForest,
+    RegularizedBoosting,
+    TrainingProfile,
+    class_weights_by,
+)
 from lapsecast.models.registry import Registry
 from lapsecast.models.training import importance_table, train
 from lapsecast.models.validation import FOLD_SEED, PREDICTS_ABOVE, held_out_scores, with_folds
@@ -62,13 +69,27 @@ def train_dropout_model(
     data_dir: str,
     now: datetime = NOW,
     cutoff: datetime | None = None,
-    learner: Learner = BoostedTrees(),
+    learner: Learner = RegularizedBoosting(),
 ) -> DataFrame:
     """Train and save the boosted model; returns its quality on each held-out fold and on its own rows."""
     workspace = _workspace_with_features(spark, data_dir, now, cutoff)
     return train(workspace.features.get(), learner, now, workspace.models, run_stamp(now), workspace.runs).splits(spark)
 
 
+def train_regularized_boosting(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = NOW,
+    cutoff: datetime | None = None,
+    learner: RegularizedBoosting = RegularizedBoosting(),
+) -> DataFrame:
+    """Cross-validate, fit and save the boosted model; returns every node of its trees, as loaded again."""
+    workspace = _workspace_with_features(spark, data_dir, now, cutoff)
+    features = workspace.features.get()
+    run = train(features, learner, now, workspace.models, run_stamp(now), workspace.runs)
+    return run.load_model(spark).nodes(read_features(spark, features))
+
+
 def compare_models(
     spark: SparkSession, data_dir: str, now: datetime = NOW, learners: Sequence[Learner] = CANDIDATES
 ) -> DataFrame:
@@ -77,14 +98,14 @@ def compare_models(
 
 
 def temporal_backtest(
-    spark: SparkSession, data_dir: str, now: datetime = NOW, learner: Learner = BoostedTrees()
+    spark: SparkSession, data_dir: str, now: datetime = NOW, learner: Learner = RegularizedBoosting()
 ) -> DataFrame:
     """Whether cross-validated quality holds for the following week, which the model never saw."""
     return backtest(extract_folder(spark, data_dir), learner, now, Workspace.scratch(spark))
 
 
 def label_window_sweep(
-    spark: SparkSession, data_dir: str, now: datetime = NOW, learner: Learner = BoostedTrees()
+    spark: SparkSession, data_dir: str, now: datetime = NOW, learner: Learner = RegularizedBoosting()
 ) -> DataFrame:
     """Dropout rates and cross-validated quality when a dropout means 3, 7 or 14 silent days."""
     raw, cutoff = extract_folder(spark, data_dir), days_before(now, SWEEP_OFFSET_DAYS)
@@ -143,7 +164,7 @@ def cross_validated_scores(spark: SparkSession, data_dir: str, cutoff: datetime
 
 
 def feature_importance(
-    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF, learner: Learner = BoostedTrees()
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF, learner: Learner = RegularizedBoosting()
 ) -> DataFrame:
     """The 32 features ranked by how much the boosted model relies on them."""
     matrix, profile = _profiled_matrix(spark, data_dir, cutoff)

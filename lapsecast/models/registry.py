@@ -1,25 +1,25 @@
 """The model registry: which versions exist, and which one serves."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapsecast.functions.times import instant
-from lapsecast.models.fitted import FittedModel
+from lapsecast.functions.times import instant, instants
+from lapsecast.models.fitted import TrainedModel, load_model
 from lapsecast.models.stumps import StumpModel
 from lapsecast.operators.reshape import union_all
 from lapsecast.operators.small import local_frame
 from lapsecast.sources.schemas import TABLE_SCHEMAS
 from lapsecast.storage.snapshots import SnapshotFolder
 
-Model = FittedModel | StumpModel
+Model = TrainedModel | StumpModel
 
 MODEL_NAME = "dropout"
 
-# A version holds its model inline as stumps, or names the folder of a saved pipeline. A rollback names its origin.
+# A version holds its model inline as stumps, or names the folder of a saved model. A rollback names its origin.
 VERSION_SCHEMA = f"{TABLE_SCHEMAS['model_versions']}, model_path string, restored_version bigint"
 REGISTRY_SCHEMA = f"{VERSION_SCHEMA}, incumbent_version bigint, incumbent_f1 double, promoted boolean, stage string"
 
@@ -69,10 +69,28 @@ def champion_version(versions: DataFrame) -> dict:
     return best.asDict(recursive=True)
 
 
+def production_at(versions: DataFrame, times: Sequence[datetime]) -> dict[datetime, int]:
+    """For each of the `times`, in order, the version that `with_promotions` leaves in production among those
+    registered by then: the first with the best F1 since the last rollback, or without any F1 the newest.
+
+    A time before the first registration is left out.
+    """
+    if not times:
+        return {}
+    known = (
+        union_all([local_frame(versions.sparkSession, [], VERSION_SCHEMA), versions])
+        .withColumn("at", F.explode(instants(times)))
+        .where("registered_at <= at")
+        .withColumn("rollbacks", F.count("restored_version").over(Window.partitionBy("at").orderBy("version")))
+    )
+    standing = F.expr("struct(rollbacks, cv_f1_mean, IF(cv_f1_mean IS NULL, version, ~version))")
+    return dict(sorted(known.groupBy("at").agg(F.max_by("version", standing)).collect()))
+
+
 def load_version(spark: SparkSession, version: Mapping) -> ServingModel:
     """The model of a registry row, ready to score."""
     path = version.get("model_path")
-    model = FittedModel.load(spark, path) if path else StumpModel.from_version(version)
+    model = load_model(spark, path) if path else StumpModel.from_version(version)
     return ServingModel(version["model_version"], model)
 
 

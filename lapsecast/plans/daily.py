@@ -4,9 +4,11 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+
 from lapsecast.dates import LABEL_WINDOW_DAYS, require_closed_window, run_stamp, training_cutoff
 from lapsecast.features.store import cutoff_of, write_features
-from lapsecast.models.learners import BoostedTrees, Learner
+from lapsecast.models.learners import Learner, RegularizedBoosting
 from lapsecast.models.registry import NoModelError, Registry, ServingModel, load_champion
 from lapsecast.models.training import TrainingRun, train
 from lapsecast.scoring.predictions import publish_predictions
@@ -36,14 +38,16 @@ def registry_of(workspace: Workspace) -> Registry:
     return Registry(workspace.spark, workspace.path("registry"))
 
 
-def serving_model(warehouse: Warehouse, workspace: Workspace) -> ServingModel:
-    """The champion, or without one the last trained model; an error if there is neither.
-
-    Until the workspace has a registry of its own, the warehouse's `model_versions` is the registry.
-    """
+def known_versions(warehouse: Warehouse, workspace: Workspace) -> DataFrame:
+    """The workspace's registry or, until it has one, the warehouse's `model_versions`."""
     registry = registry_of(workspace)
+    return registry.read() if registry.exists() else warehouse["model_versions"]
+
+
+def serving_model(warehouse: Warehouse, workspace: Workspace) -> ServingModel:
+    """The champion, or without one the last trained model; an error if there is neither."""
     try:
-        return load_champion(registry.read() if registry.exists() else warehouse["model_versions"])
+        return load_champion(known_versions(warehouse, workspace))
     except NoModelError:
         trained = workspace.models.find()
         if trained is None:
@@ -65,7 +69,7 @@ def run_daily(
     now: datetime,
     cutoff: datetime | None = None,
     window_days: int = LABEL_WINDOW_DAYS,
-    learner: Learner = BoostedTrees(),
+    learner: Learner = RegularizedBoosting(),
     skip_training: bool = False,
     skip_registration: bool = False,
 ) -> DailyRun:

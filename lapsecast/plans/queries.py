@@ -1,14 +1,14 @@
 """The end-to-end jobs as queries on the source tables in a folder of Parquet files, each in a fresh workspace."""
 
 from dataclasses import asdict, replace
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsecast.dates import LABEL_WINDOW_DAYS, NOW
-from lapsecast.models.learners import BoostedTrees, Learner
+from lapsecast.models.learners import Learner, RegularizedBoosting
 from lapsecast.models.registry import champion_version
 from lapsecast.models.training import TrainingRun
 from lapsecast.monitoring.accuracy import DECISION_THRESHOLD, accuracy_by
@@ -17,16 +17,20 @@ from lapsecast.monitoring.outcomes import OUTCOME, is_matured, outcomes
 from lapsecast.operators.classification import CELLS, METRICS
 from lapsecast.operators.small import local_frame
 from lapsecast.plans.daily import refresh, registry_of, run_daily
+from lapsecast.plans.replay import Replay
 from lapsecast.plans.rollback import roll_back
 from lapsecast.plans.serve import log_of, serve
 from lapsecast.plans.stages import StageParams, StageResult, rebuild
 from lapsecast.scoring.predictions import read_predictions
 from lapsecast.serving.published import PublishedRuns
-from lapsecast.session import materialized
+from lapsecast.session import materialized, scratch_folder
+from lapsecast.sources.datasets import extract
 from lapsecast.sources.warehouse import Warehouse
 from lapsecast.storage.files import Files
 from lapsecast.storage.workspace import Workspace
 
+REPLAYED_DAYS = 60
+
 
 def refresh_predictions(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The daily job without training: every student's ranked and explained record, as read back from its snapshot."""
@@ -36,7 +40,7 @@ def refresh_predictions(spark: SparkSession, data_dir: str, now: datetime = NOW)
 
 
 def retrain_and_score(
-    spark: SparkSession, data_dir: str, now: datetime = NOW, learner: Learner = BoostedTrees()
+    spark: SparkSession, data_dir: str, now: datetime = NOW, learner: Learner = RegularizedBoosting()
 ) -> DataFrame:
     """The whole daily job: every student's published score, with the outcome of the new model's challenge."""
     run = run_daily(Warehouse.in_folder(spark, data_dir), Workspace.scratch(spark), now, learner=learner)
@@ -95,6 +99,17 @@ def serve_and_measure(
     return measured.fillna(0, [name for name in (*CELLS, *METRICS) if name != "roc_auc"])
 
 
+def production_replay(
+    spark: SparkSession, data_dir: str, first_day: date | None = None, last_day: date | None = None, now: datetime = NOW
+) -> DataFrame:
+    """Score all students on each past day, by default of the last two months, with the model then in production;
+    returns each day's bands and, once its week has passed, how right the scores were."""
+    days = first_day or now.date() - timedelta(REPLAYED_DAYS), last_day or now.date() - timedelta(1)
+    warehouse, replay = Warehouse.in_folder(spark, data_dir), Replay(spark, scratch_folder(spark, "replay"))
+    replay.run(extract(warehouse), warehouse["model_versions"], *days, now)
+    return replay.report(warehouse["study_streaks"], *days, now)
+
+
 def _describe(result: StageResult) -> dict:
     stage, facts = result.output.name, result.output.manifest
     return {

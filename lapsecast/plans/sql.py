@@ -1,5 +1,6 @@
 """What the jobs that fit no model return, stated independently in DuckDB's SQL."""
 
+from lapsecast.features.sql import matrix_for
 from lapsecast.models.sql import PROMOTION_HISTORY
 from lapsecast.monitoring.sql import metrics_of, outcomes_of
 from lapsecast.scoring.sql import CURRENT_MATRIX, PREDICTION_RECORDS, factors_for, scores_for
@@ -42,3 +43,29 @@ SELECT volumes.*, coalesce(n_predictions, 0) AS n_matured,
 FROM volumes
 LEFT JOIN ({metrics_of(outcomes_of(3, "FROM whole_log"), "model_version, source")}) USING (model_version, source)
 """
+
+_DAILY_VERSIONS = """
+SELECT cutoff, version
+FROM generate_series(TIMESTAMP '2025-05-01 10:00', TIMESTAMP '2025-06-29 10:00', INTERVAL 1 DAY) days(cutoff)
+JOIN model_versions ON registered_at <= cutoff
+QUALIFY row_number() OVER (
+    PARTITION BY cutoff ORDER BY cv_f1_mean DESC NULLS LAST, if(cv_f1_mean IS NULL, -version, version)) = 1
+"""
+
+_DAILY_MATRICES = matrix_for(f"SELECT user_id, cutoff FROM dim_users, ({_DAILY_VERSIONS})")
+_SERVING_VERSIONS = f"FROM model_versions WHERE version IN (SELECT version FROM ({_DAILY_VERSIONS}))"
+
+REPLAYED_DAYS = f"""
+WITH scores AS MATERIALIZED (
+    SELECT cutoff::DATE AS run_date, version, model_version, dropout_probability, risk_level, (NOT EXISTS (
+        FROM study_streaks s WHERE s.user_id = r.user_id AND activity_date - cutoff::DATE BETWEEN 1 AND 7
+    ))::INT AS actual_dropout
+    FROM ({scores_for(_DAILY_MATRICES, _SERVING_VERSIONS)}) r JOIN ({_DAILY_VERSIONS}) USING (cutoff, version)
+)
+SELECT days.*, tp, fp, fn, tn, f1, roc_auc
+FROM (SELECT run_date, version, count(*) AS n_students, count(*) FILTER (risk_level = 'high') AS high_risk_count,
+             count(*) FILTER (risk_level = 'medium') AS medium_risk_count,
+             count(*) FILTER (risk_level = 'low') AS low_risk_count, avg(dropout_probability) AS mean_probability
+      FROM scores GROUP BY ALL) days
+LEFT JOIN ({metrics_of("FROM scores WHERE run_date <= '2025-06-22'", "run_date")}) USING (run_date)
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from lapsecast.dates import days_before, require_closed_window
 from lapsecast.features.store import write_features
-from lapsecast.models.learners import BoostedTrees
+from lapsecast.models.learners import BoostedTrees, RegularizedBoosting, boosted_learner
 from lapsecast.models.training import train
 from lapsecast.sources.datasets import extract
 from lapsecast.sources.raw_snapshots import read_raw, write_raw
@@ -28,13 +28,13 @@ class StageParams:
 
     cutoff_offset_days: int = 22
     window_days: int = 3
-    model: BoostedTrees = BoostedTrees()
+    model: RegularizedBoosting | BoostedTrees = RegularizedBoosting()
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "StageParams":
         """From a JSON file with these fields; those left out keep their defaults."""
         values = Files(spark, path).read_json(path)
-        return cls(**values | {"model": BoostedTrees(**values.get("model", {}))})
+        return cls(**values | {"model": boosted_learner(**values.get("model", {}))})
 
 
 class StageResult(NamedTuple):
@@ -59,7 +59,8 @@ def features_stage(workspace: Workspace, params: StageParams, now: datetime) ->
     extracted = outputs.get("extract")
     cutoff = days_before(now, params.cutoff_offset_days)
     require_closed_window(cutoff, params.window_days, now)
-    built_from = {"extract": extracted.manifest, "cutoff": cutoff.isoformat(), "window_days": params.window_days}
+    content = {name: extracted.manifest[name] for name in ("datasets", "content")}
+    built_from = {"extract": content, "cutoff": cutoff.isoformat(), "window_days": params.window_days}
     stored = outputs.find("features")
     if stored and stored.manifest["built_from"] == built_from:
         return StageResult(stored, executed=False)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lapsecast.features.catalogue import FEATURES
 from lapsecast.functions.literals import constant
-from lapsecast.models.fitted import FittedModel
+from lapsecast.models.fitted import load_model
 from lapsecast.models.registry import champion_version
 from lapsecast.models.stumps import StumpModel
 from lapsecast.operators.reshape import union_all
@@ -61,7 +61,7 @@ def _beside_champion(matrix: DataFrame, versions: Sequence[dict], champion: dict
 
     scored = matrix.withColumn("all", _stump_probabilities([StumpModel.from_version(version) for version in inline]))
     for version in saved:
-        scored = FittedModel.load(matrix.sparkSession, version["model_path"]).score(scored)
+        scored = load_model(matrix.sparkSession, version["model_path"]).score(scored)
         scored = scored.withColumn("all", F.array_append("all", F.col("probability"))).drop("probability")
 
     serving = f"all[{numbers.index(champion['version'])}] AS serving"
