@@ -15,7 +15,8 @@ def _countdown(start: int) -> Column:
     return F.expr(f"sequence({start}, 1)")
 
 
-def _as_p_value(tail: Column) -> Column:
+def as_p_value(tail: Column) -> Column:
+    """A computed tail probability, with what is too small to mean anything as 0 and rounding past 1 undone."""
     return F.when(tail < SMALLEST_P_VALUE, 0.0).when(tail > 1, 1.0).otherwise(tail)
 
 
@@ -37,7 +38,7 @@ def yates_chi_square(a: Column, b: Column, c: Column, d: Column) -> Column:
 
 def chi_square_p_value(statistic: Column) -> Column:
     """The upper tail of the chi-square distribution with one degree of freedom."""
-    return _as_p_value(erfc(F.sqrt(statistic / 2)))
+    return as_p_value(erfc(F.sqrt(statistic / 2)))
 
 
 def kolmogorov_p_value(distance: Column, n: Column, m: Column) -> Column:
@@ -45,4 +46,4 @@ def kolmogorov_p_value(distance: Column, n: Column, m: Column) -> Column:
     z_squared = distance * distance * ratio(n.cast("double") * m, n + m)
     alternating = F.aggregate(_countdown(100), F.lit(0.0), lambda rest, k: F.exp(-2 * k * k * z_squared) - rest)
     # The series converges too slowly near 0, where the tail differs from 1 by less than a double can show.
-    return F.when(z_squared < 0.025, 1.0).otherwise(_as_p_value(2 * alternating))
+    return F.when(z_squared < 0.025, 1.0).otherwise(as_p_value(2 * alternating))

@@ -1,4 +1,4 @@
-"""The two scheduled checks on a serving model. Each stores its report and records a run."""
+"""The scheduled checks on a serving model. Each stores its report and records a run."""
 
 from datetime import datetime
 from functools import partial
@@ -7,14 +7,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsecast.dates import LABEL_WINDOW_DAYS, run_stamp
+from lapsecast.dates import LABEL_WINDOW_DAYS, run_stamp, training_cutoff
 from lapsecast.features.matrix import feature_matrix
 from lapsecast.features.store import read_features
+from lapsecast.models.registry import champion_version
 from lapsecast.monitoring.accuracy import DECISION_THRESHOLD, RATES, accuracy_by, outcome_rates_by_band
-from lapsecast.monitoring.drift import P_VALUE_THRESHOLD, drift_summary, feature_drift
+from lapsecast.monitoring.drift import P_VALUE_THRESHOLD, drift_summary, exact_feature_drift, feature_drift
 from lapsecast.monitoring.outcomes import OUTCOME, outcomes
 from lapsecast.operators.classification import METRICS
-from lapsecast.session import materialized, side_by_side
+from lapsecast.session import in_parallel, materialized, side_by_side
 from lapsecast.sources.datasets import RawData
 from lapsecast.storage.runs import RunHistory
 from lapsecast.storage.workspace import Workspace
@@ -40,6 +41,22 @@ def _stored_as_json(report: DataFrame, path: str) -> DataFrame:
     return report.sparkSession.read.schema(report.schema).json(path)
 
 
+def _finish_drift(
+    tested: DataFrame, kind: str, workspace: Workspace, now: datetime, threshold: float, params: dict | None
+) -> DriftCheck:
+    """Store the report under its `kind` and, given `params`, record it as a run with each feature's figures."""
+    with workspace.reports(kind).publishing(run_stamp(now)) as draft:
+        report = _stored_as_json(tested, draft.path)
+    summary = drift_summary(report, [threshold]).first()
+    if params and summary:
+        sizes = {name: summary[name] for name in ("threshold", "n_ref_rows", "n_cur_rows")}
+        metrics = {name: summary[name] for name in ("n_drifted", "drift_rate", "min_p_value", "max_abs_delta_pct")}
+        for row in report.collect():
+            metrics |= {f"{row['feature']}.{name}": row[name] for name in ("statistic", "p_value")}
+        workspace.runs.record(f"{kind}_check", {"now": now, **params, **sizes}, metrics)
+    return DriftCheck(report, summary.asDict() if summary else None)
+
+
 def check_drift(
     raw: RawData,
     workspace: Workspace,
@@ -51,14 +68,31 @@ def check_drift(
     """Test today's features against the stored feature snapshot `baseline`, by default the latest."""
     snapshot = workspace.features.get(baseline)
     tested = feature_drift(read_features(workspace.spark, snapshot), feature_matrix(raw, now), threshold)
-    with workspace.reports("drift").publishing(run_stamp(now)) as draft:
-        report = _stored_as_json(tested, draft.path)
-    summary = drift_summary(report, [threshold]).first()
-    if record and summary:
-        sizes = {name: summary[name] for name in ("threshold", "n_ref_rows", "n_cur_rows")}
-        metrics = {name: summary[name] for name in ("n_drifted", "drift_rate", "min_p_value", "max_abs_delta_pct")}
-        workspace.runs.record("drift_check", {"now": now, "baseline": snapshot.name, **sizes}, metrics)
-    return DriftCheck(report, summary.asDict() if summary else None)
+    return _finish_drift(tested, "drift", workspace, now, threshold, {"baseline": snapshot.name} if record else None)
+
+
+def check_champion_drift(
+    raw: RawData,
+    versions: DataFrame,
+    workspace: Workspace,
+    now: datetime,
+    threshold: float = P_VALUE_THRESHOLD,
+    record: bool = True,
+) -> DriftCheck:
+    """Test today's features against those that the champion of `versions` was trained on; an error without one.
+
+    The latest snapshot moves on every day, and so hides a slow drift away from an old champion. The baseline here is
+    rebuilt at the training cut-off of the day on which the champion was registered, or before a rollback first was.
+    Small samples get exact p-values.
+    """
+    origin = champion = champion_version(versions)
+    while origin.get("restored_version") is not None:
+        origin = versions.where(F.col("version") == origin["restored_version"]).first().asDict()
+    cutoff = training_cutoff(origin["registered_at"])
+    matrices = in_parallel(workspace.spark, partial(feature_matrix, raw), [cutoff, now])
+    tested = exact_feature_drift(*matrices, threshold).withColumn("baseline_date", F.lit(cutoff.date()))
+    params = {"baseline": cutoff, "model_version": champion["model_version"]}
+    return _finish_drift(tested, "champion_drift", workspace, now, threshold, params if record else None)
 
 
 def record_accuracy(overall: DataFrame, runs: RunHistory, now: datetime, window_days: int, threshold: float) -> None:

@@ -14,7 +14,7 @@ from lapsecast.functions.significance import chi_square_p_value, yates_chi_squar
 from lapsecast.functions.times import instant, instants, week_start
 from lapsecast.operators.ordering import latest_per_key
 from lapsecast.operators.reshape import long_form, union_all
-from lapsecast.operators.two_sample import compare_samples, with_distance_test, with_fitting_test
+from lapsecast.operators.two_sample import compare_samples, with_distance_test, with_exact_p_values, with_fitting_test
 
 P_VALUE_THRESHOLD = 0.01
 
@@ -26,14 +26,25 @@ SUMMARY_POINTS = 100
 SUMMARY_ACCURACY = 500
 
 
+def _tested_features(baseline: DataFrame, current: DataFrame) -> DataFrame:
+    both = union_all([baseline.withColumn("is_current", F.lit(False)), current.withColumn("is_current", F.lit(True))])
+    values = long_form(both, ["is_current"], FEATURES, "feature")
+    return with_fitting_test(compare_samples(values, ["feature"], COMPARISON_PLACES))
+
+
 def feature_drift(baseline: DataFrame, current: DataFrame, threshold: float = P_VALUE_THRESHOLD) -> DataFrame:
     """One test per feature between two matrices, with the samples' sizes. No correction for multiple tests is made."""
-    both = union_all([baseline.withColumn("is_current", F.lit(False)), current.withColumn("is_current", F.lit(True))])
-    compared = compare_samples(long_form(both, ["is_current"], FEATURES, "feature"), ["feature"], COMPARISON_PLACES)
-    tested = with_fitting_test(compared).withColumn("drifted", F.col("p_value") < threshold)
+    tested = _tested_features(baseline, current).withColumn("drifted", F.col("p_value") < threshold)
     return tested.select(*REPORT_COLUMNS, "n_ref", "n_cur")
 
 
+def exact_feature_drift(baseline: DataFrame, current: DataFrame, threshold: float = P_VALUE_THRESHOLD) -> DataFrame:
+    """`feature_drift` with the exact p-value, marked `is_exact`, where both matrices are small; none if one is empty."""
+    tested = with_exact_p_values(_tested_features(baseline, current).where("n_ref > 0 AND n_cur > 0"))
+    judged = tested.withColumn("drifted", F.col("p_value") < threshold)
+    return judged.select(*REPORT_COLUMNS, "n_ref", "n_cur", "is_exact")
+
+
 def drift_summary(report: DataFrame, thresholds: Sequence[float]) -> DataFrame:
     """Per p-value `threshold`: the drifted features, strongest evidence first, and whether to `retrain`."""
     # P-values that differ only in their last bits are ties, and go by name.

@@ -19,7 +19,7 @@ from lapsecast.monitoring.accuracy import (
     with_promised_f1,
 )
 from lapsecast.monitoring.calibration import calibration_lines
-from lapsecast.monitoring.checks import check_accuracy, check_drift, record_accuracy
+from lapsecast.monitoring.checks import check_accuracy, check_champion_drift, check_drift, record_accuracy
 from lapsecast.monitoring.drift import (
     P_VALUE_THRESHOLD,
     REPORT_COLUMNS,
@@ -169,6 +169,16 @@ def drift_report(
     return _drift_since_training(spark, data_dir, now, threshold).select(*REPORT_COLUMNS)
 
 
+def champion_drift_exact(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, threshold: float = P_VALUE_THRESHOLD
+) -> DataFrame:
+    """Each feature tested for drift since the serving model was trained, with exact p-values for small samples."""
+    raw, versions = extract_folder(spark, data_dir), read_table(spark, data_dir, "model_versions")
+    return check_champion_drift(raw, versions, Workspace.scratch(spark), now, threshold).report.select(
+        "feature", "baseline_date", "n_ref", "n_cur", "test", "statistic", "is_exact", "p_value", "drifted"
+    )
+
+
 def drift_retrain_trigger(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The drift report summed up at the 1% and 5% levels, with the signal whether to retrain."""
     summary = drift_summary(_drift_since_training(spark, data_dir, now, P_VALUE_THRESHOLD), [0.01, 0.05])

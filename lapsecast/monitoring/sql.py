@@ -1,6 +1,7 @@
 """What the monitoring queries return, stated independently in DuckDB's SQL over views named after the tables."""
 
-from lapsecast.features.sql import feature_values, matrix_at
+from lapsecast.features.sql import feature_values, matrix_at, matrix_for
+from lapsecast.models.sql import CHAMPION
 
 
 def outcomes_of(window_days: int = 7, log: str = "FROM prediction_log") -> str:
@@ -194,10 +195,39 @@ def _feature_samples(baseline: str, current: str) -> str:
     return _compared(f"SELECT *, round(value, 9) AS level FROM ({values})", "feature")
 
 
-_TESTED_FEATURES = f"""
+def _tested(compared: str) -> str:
+    return f"""
 SELECT *, if(test = 'chi2', {_CHI_SQUARE_TAIL}, {_KOLMOGOROV_TAIL}) AS p_value
 FROM (SELECT *, if(a + b = n_ref, 'chi2', 'ks') AS test, if(test = 'chi2', {_yates(*"abcd")}, distance) AS statistic
-      FROM ({_feature_samples("2025-06-22", "2025-06-30")}))
+      FROM ({compared}))
+"""
+
+
+_TESTED_FEATURES = _tested(_feature_samples("2025-06-22", "2025-06-30"))
+
+_CHAMPION_CUTOFF = f"(SELECT registered_at::DATE - 8 FROM ({CHAMPION}))"
+_CHAMPION_SAMPLES = feature_values(
+    matrix_for(f"SELECT user_id, unnest([{_CHAMPION_CUTOFF}, DATE '2025-06-30'])::TIMESTAMP AS cutoff FROM dim_users"),
+    "cutoff = '2025-06-30' AS later",
+)
+
+# A walk is at (i, j) after i baseline and j current values, and ends when its gap reaches the observed one.
+CHAMPION_DRIFT = f"""
+WITH RECURSIVE tested AS MATERIALIZED (
+    SELECT *, test = 'ks' AND greatest(n_ref, n_cur) <= 10000 AS is_exact
+    FROM ({_tested(_compared(f"SELECT *, round(value, 9) AS level FROM ({_CHAMPION_SAMPLES})", "feature"))})
+), walks(feature, n, m, gap, i, j, share) AS (
+    SELECT feature, n_ref, n_cur, round(distance * n_ref * n_cur)::BIGINT, 0, 0, 1::DOUBLE FROM tested WHERE is_exact
+    UNION ALL
+    SELECT feature, n, m, gap, i + step, j + 1 - step, sum(share * if(step = 1, n - i, m - j) / (n + m - i - j))
+    FROM (SELECT *, unnest([0, 1]) AS step FROM walks WHERE abs(i * m - j * n) < gap)
+    WHERE i + step <= n AND j + 1 - step <= m
+    GROUP BY ALL
+)
+SELECT feature, {_CHAMPION_CUTOFF} AS baseline_date, n_ref, n_cur, test, statistic, is_exact,
+       if(is_exact, {_floored("tail")}, tested.p_value) AS p_value, if(is_exact, tail, tested.p_value) < 0.01 AS drifted
+FROM tested
+LEFT JOIN (SELECT feature, sum(share) AS tail FROM walks WHERE abs(i * m - j * n) >= gap GROUP BY ALL) USING (feature)
 """
 
 FEATURE_DRIFT = f"""

@@ -5,10 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsecast.functions.lattice import exact_kolmogorov_p_value
 from lapsecast.functions.numbers import percent_change, rounded
 from lapsecast.functions.significance import chi_square_p_value, kolmogorov_p_value, yates_chi_square
 from lapsecast.operators.ordering import running_sums, value_block
 from lapsecast.session import checkpointed
+from lapsecast.shipping import ship_library
+
+# Beyond this many values a side, the limiting distribution of the distance is used.
+MAX_EXACT_SAMPLE = 10_000
 
 
 def compare_samples(samples: DataFrame, keys: Sequence[str], places: int | None = None) -> DataFrame:
@@ -63,3 +68,16 @@ def with_fitting_test(comparison: DataFrame) -> DataFrame:
         .withColumn("statistic", F.when(binary, chi_square).otherwise(F.col("statistic")))
         .withColumn("p_value", F.when(binary, chi_square_p_value(F.col("statistic"))).otherwise(F.col("p_value")))
     )
+
+
+def with_exact_p_values(tested: DataFrame) -> DataFrame:
+    """Give the distance tests of `with_fitting_test` their exact `p_value` where both samples are small: `is_exact`.
+
+    Ties in the data count only through the distance. The tests are dealt to all cores, since each takes a while.
+    """
+    spark = tested.sparkSession
+    ship_library(spark)
+    is_small = F.expr(f"test = 'ks' AND least(n_ref, n_cur) > 0 AND greatest(n_ref, n_cur) <= {MAX_EXACT_SAMPLE}")
+    exact = exact_kolmogorov_p_value(F.when(is_small, F.col("distance")), F.col("n_ref"), F.col("n_cur"))
+    dealt = tested.repartition(spark.sparkContext.defaultParallelism)
+    return dealt.withColumns({"is_exact": is_small, "p_value": F.coalesce(exact, "p_value")})
