@@ -4,8 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import UTC, datetime
-from functools import partial
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,23 +12,23 @@ from lapsecast.dates import LABEL_WINDOW_DAYS, days_before, require_closed_windo
 from lapsecast.features.store import FeatureHistory, write_features
 from lapsecast.models.backtests import TEST_OFFSET_DAYS, TRAIN_OFFSET_DAYS, backtest
 from lapsecast.models.experiments import compare_learners, sweep_label_windows
-from lapsecast.models.learners import BoostedTrees, Logistic, RandomForest
+from lapsecast.models.learners import BoostedTrees, Learner, Logistic, RandomForest, RegularizedBoosting
 from lapsecast.models.training import train
 from lapsecast.monitoring.accuracy import DECISION_THRESHOLD
-from lapsecast.monitoring.checks import check_accuracy, check_drift
+from lapsecast.monitoring.checks import check_accuracy, check_champion_drift, check_drift
 from lapsecast.monitoring.drift import P_VALUE_THRESHOLD
 from lapsecast.operators.reshape import union_all
-from lapsecast.plans.daily import refresh, run_daily, serving_model
+from lapsecast.plans.daily import known_versions, refresh, run_daily, serving_model
+from lapsecast.plans.replay import Replay
 from lapsecast.plans.rollback import roll_back
-from lapsecast.plans.serve import KINDS, log_of, read_answers, serve
+from lapsecast.plans.serve import KINDS, log_of, read_answers, runs_of, serve
 from lapsecast.plans.stages import StageParams, extract_stage, features_stage, rebuild, train_stage
-from lapsecast.scoring.bands import band_counts
-from lapsecast.scoring.predictions import read_predictions
-from lapsecast.serving.published import PublishedRuns
+from lapsecast.serving.prepared import PreparedRuns, prepare_published
+from lapsecast.serving.requests import DEFAULT_PAGE_SIZE
 from lapsecast.session import get_spark, scratch_scope
 from lapsecast.sources.datasets import extract
 from lapsecast.sources.purge import purge_deleted_accounts
-from lapsecast.sources.raw_snapshots import describe_raw, read_raw, write_raw
+from lapsecast.sources.raw_snapshots import describe_raw, heavy_accounts, read_raw, write_raw
 from lapsecast.sources.validation import validate_sources
 from lapsecast.sources.warehouse import Warehouse
 from lapsecast.storage.snapshots import Snapshot
@@ -39,6 +38,8 @@ from lapsecast.streaming.scores import LiveScores
 from lapsecast.streaming.servings import LogLanding, LookupAnswering, OutcomeSettling
 from lapsecast.streaming.study_days import ActivityFeatures, DailyActiveUsers, SilenceAlerts
 
+_MODEL_SETTINGS = {field.name: field.type for kind in (RegularizedBoosting, BoostedTrees) for field in fields(kind)}
+
 # How to make each streaming job from its folder, the options, the warehouse and the workspace.
 _STREAM_JOBS = {
     "daily_active_users": lambda root, args, tables, work: DailyActiveUsers(work.spark, root),
@@ -52,23 +53,25 @@ _STREAM_JOBS = {
         tables, root, serving_model(tables, work), args.now, args.move_cutoff
     ),
     "student_lookups": lambda root, args, tables, work: LookupAnswering(
-        work.spark, root, partial(PublishedRuns.in_folder, work.predictions), log_of(work)
+        work.spark, root, runs_of(work), log_of(work)
     ),
 }
 
 
 def _show(report: DataFrame) -> None:
-    """Print all rows; every report is an aggregate."""
+    """Print all rows; every report is an aggregate or a page."""
     report.show(report.count(), truncate=False)
 
 
 def _show_published(workspace: Workspace, snapshot: Snapshot) -> None:
+    """Prepare a run for serving as soon as it is published, and print its summary."""
     print(f"Published {snapshot.path} with {snapshot.manifest['model_version']}")
-    _show(read_predictions(workspace.spark, snapshot).agg(*band_counts()))
+    _show(workspace.spark.read.parquet(f"{prepare_published(snapshot, workspace.prepared).path}/summary"))
 
 
-def _learner(args: argparse.Namespace) -> BoostedTrees:
-    return BoostedTrees(**{setting.name: getattr(args, setting.name) for setting in fields(BoostedTrees)})
+def _learner(args: argparse.Namespace) -> Learner:
+    given = {name: getattr(args, name) for name in _MODEL_SETTINGS if getattr(args, name) is not None}
+    return (BoostedTrees if args.spark_ml else RegularizedBoosting)(**given)
 
 
 def _daily(args: argparse.Namespace, warehouse: Warehouse, workspace: Workspace) -> None:
@@ -97,14 +100,41 @@ def _serve(args: argparse.Namespace, warehouse: Warehouse, workspace: Workspace)
         _show(union_all(answers).groupBy("kind", "source").count().orderBy("kind", "source"))
 
 
+def _predictions(args: argparse.Namespace, warehouse: Warehouse, workspace: Workspace) -> int:
+    """Show the fresh run's summary and its riskiest students, or the whole records of some students."""
+    current = PreparedRuns.fresh_at(workspace.prepared, args.now)
+    if current is None:
+        print(f"No run is fresh at {args.now}")
+    elif args.user_ids:
+        current.records(args.user_ids).show(len(args.user_ids), truncate=False, vertical=True)
+    else:
+        _show(current.summaries())
+        _show(current.page(args.level, args.limit, ["name", "recommendation"]))
+    return int(current is None)
+
+
+def _history(args: argparse.Namespace, warehouse: Warehouse, workspace: Workspace) -> None:
+    """Show the newest predictions that were served for a student, by a model version, or both."""
+    log_of(workspace).history(args.user_id, args.model_version).show(args.limit, truncate=False)
+
+
+def _replay(args: argparse.Namespace, warehouse: Warehouse, workspace: Workspace) -> None:
+    """Score everyone on past days with the model then in production, and measure those scores."""
+    replay, period = Replay(workspace.spark, workspace.path("replay")), (args.first_day, args.last_day, args.now)
+    print(f"Scored {len(replay.run(extract(warehouse), known_versions(warehouse, workspace), *period))} days")
+    _show(replay.report(warehouse["study_streaks"], *period).orderBy("run_date"))
+
+
 def _purge(args: argparse.Namespace, warehouse: Warehouse, workspace: Workspace) -> None:
     """Store copies of the source tables without the rows of deleted accounts."""
     _show(purge_deleted_accounts(warehouse, workspace.path(f"purged/{run_stamp(args.now)}")))
 
 
 def _extract(args: argparse.Namespace, warehouse: Warehouse, workspace: Workspace) -> None:
-    """Freeze the source data under the run stamp."""
-    _show(describe_raw(read_raw(workspace.spark, write_raw(extract(warehouse), workspace.raw, run_stamp(args.now)))))
+    """Freeze the source data under the run stamp, and name the accounts that hold an outsized share of it."""
+    snapshot = write_raw(extract(warehouse), workspace.raw, run_stamp(args.now))
+    _show(describe_raw(read_raw(workspace.spark, snapshot)))
+    _show(heavy_accounts(workspace.spark, snapshot))
 
 
 def _validate(args: argparse.Namespace, warehouse: Warehouse, workspace: Workspace) -> None:
@@ -172,8 +202,12 @@ def _sweep(args: argparse.Namespace, warehouse: Warehouse, workspace: Workspace)
 
 
 def _drift(args: argparse.Namespace, warehouse: Warehouse, workspace: Workspace) -> int:
-    """Test today's features against a stored feature snapshot."""
-    check = check_drift(extract(warehouse), workspace, args.now, args.threshold, args.stamp, not args.no_record)
+    """Test today's features against a stored feature snapshot, or against those the champion was trained on."""
+    raw, settings = extract(warehouse), {"now": args.now, "threshold": args.threshold, "record": not args.no_record}
+    if args.champion:
+        check = check_champion_drift(raw, known_versions(warehouse, workspace), workspace, **settings)
+    else:
+        check = check_drift(raw, workspace, baseline=args.stamp, **settings)
     _show(check.report.where("drifted").orderBy("p_value", "feature"))
     return int(args.fail_on_drift and bool(check.summary) and check.summary["retrain"])
 
@@ -219,7 +253,11 @@ def build_parser() -> argparse.ArgumentParser:
     stamp = _option("--stamp", help="run stamp to write (default: that of --now)")
     snapshot = _option("--stamp", help="feature snapshot to read (default: the latest)")
     unrecorded = _option("--no-record", action="store_true", help="leave the run history alone")
-    model = [_option(f"--{s.name.replace('_', '-')}", type=s.type, default=s.default) for s in fields(BoostedTrees)]
+    limit = _option("--limit", type=int, default=DEFAULT_PAGE_SIZE, help="rows to show")
+    model = [
+        _option("--spark-ml", action="store_true", help="use Spark ML's boosted trees, which have no penalties"),
+        *[_option(f"--{name.replace('_', '-')}", type=kind) for name, kind in _MODEL_SETTINGS.items()],
+    ]
     commands: dict[Callable, list[argparse.ArgumentParser]] = {
         _daily: [
             cutoff,
@@ -231,6 +269,13 @@ def build_parser() -> argparse.ArgumentParser:
         _refresh: [],
         _rollback: [_option("run_id", help="the training run whose model is to serve again")],
         _serve: [_option("--since", type=_utc, default=datetime.min, help="leave older requests and answers unread")],
+        _predictions: [
+            _option("--user-ids", type=int, nargs="+", help="students whose records to show"),
+            _option("--level", default="", help="risk level of the page (default: all)"),
+            limit,
+        ],
+        _history: [_option("--user-id", type=int), _option("--model-version"), limit],
+        _replay: [_option(f"--{end}-day", type=date.fromisoformat, required=True) for end in ("first", "last")],
         _purge: [],
         _extract: [],
         _validate: [],
@@ -256,6 +301,7 @@ def build_parser() -> argparse.ArgumentParser:
         _drift: [
             _option("--threshold", type=float, default=P_VALUE_THRESHOLD, help="p-value below which a feature drifted"),
             _option("--fail-on-drift", action="store_true", help="end with status 1 if any feature drifted"),
+            _option("--champion", action="store_true", help="compare with the champion's training data, exactly"),
             snapshot,
             unrecorded,
         ],

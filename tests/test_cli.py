@@ -38,6 +38,8 @@ def test_the_command_line_chains_features_drift_and_publication(spark, run, tmp_
     table(spark, "api_requests", [request]).write.parquet(f"{tmp_path}/inbox/api_requests")
     assert run("stream", "student_lookups", "--inbox", f"{tmp_path}/inbox") == 0
     assert "holds 1 rows" in capsys.readouterr().out
+    for shown in (["--limit", "1"], ["--user-ids", str(riskiest)]):
+        assert run("predictions", *shown) == 0 and str(riskiest) in capsys.readouterr().out
 
 
 def test_what_is_served_from_cache_and_live_is_measured_under_its_own_model(spark, tmp_path, capsys):
@@ -72,6 +74,10 @@ def test_what_is_served_from_cache_and_live_is_measured_under_its_own_model(spar
     ("command", "printed"),
     [
         (["extract"], "quizzes"),
+        (["replay", "--first-day", "2025-06-21", "--last-day", "2025-06-23"], "Scored 3 days"),
+        (["drift", "--champion"], "is_exact"),
+        (["history", "--user-id", "1"], "logged_at"),
+        (["train", "--spark-ml", "--min-leaf-rows", "5", *ONE_SMALL_TREE], "cv_mean"),
         (["purge"], "n_users_removed"),
         (["validate"], "unknown_content"),
         (["backfill", "--first-cutoff", "2025-06-02", "--weeks", "2"], "Built 2 of 2"),
