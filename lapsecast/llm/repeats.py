@@ -38,27 +38,31 @@ from lapsecast.llm.arrays import (
 )
 from lapsecast.llm.suffix_array import EnhancedSuffixArray
 from lapsecast.llm.tasks import map_batches, row_key, row_slices, whole_text, with_kernel_columns, with_text
-from lapsecast.operators.reshape import spare_name, union_all
+from lapsecast.operators.reshape import spare_name
 from lapsecast.operators.skew import lookup_join
 from lapsecast.operators.small import broadcast_if_few, has_few_rows
 from lapsecast.session import materialized
 
 # How many windows a piece keeps when its crowded anchor is lengthened, first and last.
 _FINER_CUTS = (8, 1)
+
+# An anchor with as many distinct pieces as a task may hold has about this many among those that are counted.
+_COUNTED_PIECES = 64
+
 _PIECES_PER_BATCH = 8192
 _SPANS = "array<struct<start long, end long>>"
 
 
 @dataclass(frozen=True)
 class TaskSize:
-    """About how many anchors and suffixes a task holds at once, and the most distinct pieces of one anchor.
+    """About how many anchors and suffixes a task holds at once, and distinct pieces of one anchor.
 
     These sizes bound memory and never change what is removed.
     """
 
-    anchors: int = 1_000_000
+    anchors: int = 500_000
     suffixes: int = 16_384
-    pieces: int = 4_096
+    pieces: int = 2_048
 
 
 def _post_anchors(batches: Iterator[pa.RecordBatch], length: int, buckets: int, size: int) -> Iterator[pa.RecordBatch]:
@@ -173,6 +177,10 @@ def _covered_spans(documents: pa.ListArray, length: int) -> pa.StructArray:
     return structs(spans=lists_by_owner(owners[opens], len(documents), spans))
 
 
+def _piece_id() -> Column:
+    return F.xxhash64("anchor", "content")
+
+
 def _with_lists(docs: DataFrame, entries: DataFrame, key: str, name: str, how: str) -> DataFrame:
     """Join the sorted list of each `key`'s entries, which are a few numbers each. If they are few, no text moves."""
     stored = materialized(entries)
@@ -206,7 +214,7 @@ class RepeatIndex:
         self._docs, self._length, self._task_size = docs, length, task_size
         self._texts = docs.select(row_key().alias("key"), whole_text().alias("text")).select("*", "key.text_hash")
         self._place_type = f"struct<key {self._texts.schema['key'].dataType.simpleString()}, start long>"
-        self._pieces = union_all(self._uncrowded(self._shared())).withColumn("piece", F.xxhash64("anchor", "content"))
+        self._pieces = self._uncrowded(self._shared()).withColumn("piece", _piece_id())
 
     def _shared(self) -> DataFrame:
         """The pieces whose `anchor` is not theirs alone: their `content`, `place`, and the anchor's offset `lead`."""
@@ -229,38 +237,37 @@ class RepeatIndex:
         schema = f"anchor long, content binary, lead int, place {self._place_type}"
         return materialized(map_batches(marked, partial(_cut_marked, length=self._length), schema))
 
-    def _uncrowded(self, pieces: DataFrame) -> Iterator[DataFrame]:
-        """The same windows, in tables in which no anchor has more distinct pieces than a task may hold."""
-        limit = self._task_size.pieces
+    def _uncrowded(self, pieces: DataFrame) -> DataFrame:
+        """The same windows, with no anchor that has many more distinct pieces than a task may hold.
+
+        That only steers the work, so it is judged from a share of the distinct pieces, drawn by their hashes.
+        """
+        one_in = max(self._task_size.pieces // _COUNTED_PIECES, 1)
         for stride in _FINER_CUTS:
-            frequent = materialized(pieces.groupBy("anchor").count().where(F.col("count") > limit).drop("count"))
-            kinds = pieces.join(broadcast_if_few(frequent), "anchor", "left_semi").groupBy("anchor")
-            crowded = materialized(kinds.agg(F.count_distinct("content").alias("kinds")).where(F.col("kinds") > limit))
+            counted = pieces.where(_piece_id() % one_in == 0).select("anchor", _piece_id()).distinct()
+            crowded = counted.groupBy("anchor").count().where(F.col("count") * one_in > self._task_size.pieces)
+            crowded = materialized(crowded.select("anchor", F.lit(True).alias("crowded")))
             if crowded.isEmpty():
                 break
-            crowded = broadcast_if_few(crowded)
-            yield pieces.join(crowded, "anchor", "left_anti")
-            pieces = materialized(self._cut_finer(pieces.join(crowded, "anchor", "left_semi"), stride))
-        yield pieces
+            pieces = self._cut_finer(pieces.join(broadcast_if_few(crowded), "anchor", "left"), stride)
+        return pieces
 
     def _cut_finer(self, pieces: DataFrame, stride: int) -> DataFrame:
-        """Part the windows by their distance from the anchor, `stride` distances to a band.
+        """Part the windows of `crowded` pieces by their distance from the anchor, `stride` distances to a band.
 
         All bytes that the windows of a band must have in common become its anchor, which again depends on nothing
         outside a window. With a stride of one that is the whole window, so an anchor has one kind of piece.
         """
-        nearest = f"lead - (length(content) - {self._length})"
-        bands = pieces.withColumn("band", F.expr(f"explode(sequence(({nearest}) div {stride}, lead div {stride}))"))
-        return bands.selectExpr(
-            "*",
-            f"int(lead - band * {stride}) AS shared_from",
-            f"greatest(shared_from - {stride - 1}, 0) AS first",
-            f"substring(content, shared_from + 1, {max(self._length - stride + 1, 0)}) AS shared",
-        ).select(
-            F.xxhash64("anchor", "band", "shared").alias("anchor"),
-            F.expr(f"substring(content, first + 1, shared_from - first + {self._length}) AS content"),
-            F.expr("lead - first AS lead"),
-            F.col("place").withField("start", F.expr("place.start + first")).alias("place"),
+        bands = f"sequence((lead - (length(content) - {self._length})) div {stride}, lead div {stride})"
+        shared_from = F.expr(f"int(lead - band * {stride})")
+        first = F.greatest(shared_from - (stride - 1), F.lit(0))
+        shared = F.substring("content", shared_from + 1, max(self._length - stride + 1, 0))
+        content = F.substring("content", first + 1, shared_from - first + self._length)
+        return pieces.withColumn("band", F.expr(f"explode_outer(IF(crowded, {bands}, NULL))")).select(
+            F.when(F.col("crowded"), F.xxhash64("anchor", "band", shared)).otherwise(F.col("anchor")).alias("anchor"),
+            F.coalesce(content, "content").alias("content"),
+            (F.col("lead") - first).alias("lead"),
+            F.col("place").withField("start", F.col("place.start") + first).alias("place"),
         )
 
     def _repeats(self) -> DataFrame:
@@ -271,7 +278,7 @@ class RepeatIndex:
         sorted_pieces = distinct.repartition("anchor").sortWithinPartitions("anchor", "first")
         scan = partial(_scan_anchors, length=self._length, suffixes=self._task_size.suffixes)
         schema = f"piece long, offset long, length long, n_occurrences long, origin {self._place_type}"
-        named = sorted_pieces.withColumn("piece", F.xxhash64("anchor", "content"))
+        named = sorted_pieces.withColumn("piece", _piece_id())
         return map_batches(named, scan, f"{schema}, holds_origin boolean")
 
     def groups(self) -> DataFrame:
