@@ -1,20 +1,25 @@
 """The self-join of a corpus on the Jaccard similarity of word n-grams, with Bayesian pruning of candidates.
 
 1. One scan sketches every text. Texts with the same set of shingles become one node, however many they are.
-2. Nodes that share a band of their MinHash signatures are candidates. Inside each bucket their values are compared
-   a few at a time, and a pair is dropped as soon as it is too unlikely to reach the threshold.
-3. Only the texts of surviving nodes are fetched, and their similarities are computed exactly. For that, neighbouring
-   nodes are gathered in blocks, so that a text travels once per block that it has survivors in, not once per pair.
+2. Nodes that share a band of their MinHash signatures are candidates, and neighbouring candidates form a crowd.
+3. A pair's MinHash values are compared a few at a time, and the pair is dropped as soon as it is too unlikely to
+   reach the threshold. The similarities of the surviving pairs, and of no others, are computed exactly.
 4. Tasks report each node's number of links and a spanning forest, from which the classes follow.
 
-Large buckets and blocks are cut into tiles, never capped. Jaccard distance is a metric, so in a crowd of near copies
-all texts within half the allowed distance of its most central one are linked with each other. Such a core is found in
-linear time, and its members are never compared. The looser members of a crowd do take a comparison per pair, as an
-exact count of their links must, but those are spread over tasks and none becomes a row.
+Step 3 is first taken between each node and the centre of its crowd, which settles most pairs in linear time, exactly:
+
+- Jaccard distance is a metric, so all nodes within half the allowed distance of the centre are linked with each
+  other. The members of such a core are never compared.
+- Each node's shingles beyond the centre's are counted across all candidates. Those that no other has bound its
+  overlap with anything, so pages that share a template and nothing else leave before they are paired.
+
+The other pairs meet in tiles: first by bucket with their signatures alone, and then, if they survive, by blocks of
+neighbours with their texts. Nothing is capped and no pair becomes a row. Loose members of a crowd that may well be
+linked do take a comparison per pair, as an exact count of their links must.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import pairwise
@@ -25,10 +30,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsecast.llm.arrays import offsets_of, opens_run
+from lapsecast.llm.arrays import GOLDEN, lists_by_owner, offsets_of, opens_run, owners_of
 from lapsecast.llm.components import connected_components, least_connected
-from lapsecast.llm.minhash import Similarity, jaccard_matrix
-from lapsecast.llm.tasks import SLICE_SIZE, slices, whole_text, with_kernel_columns
+from lapsecast.llm.minhash import Similarity, exact_jaccard
+from lapsecast.llm.tasks import SLICE_SIZE, row_key, slices, whole_text, with_kernel_columns
 from lapsecast.llm.tiles import Tiles, map_tiles
 from lapsecast.operators.reshape import spare_name, union_all
 from lapsecast.operators.small import broadcast_if_few, has_few_rows
@@ -37,23 +42,16 @@ from lapsecast.session import materialized
 # The session's shuffle partitions suit the texts. Tables of a few numbers per document need fewer tasks and files.
 _DOCUMENTS_PER_TASK = 20_000
 
+# What a tile needs to know of a node to drop its pairs.
+_EVIDENCE = ("core", "size", "shareable", "signature")
+
 
 @dataclass(frozen=True)
 class PartSize:
-    """About how many nodes, and shingles of theirs, make a block. These sizes bound memory and change no result.
-
-    A text travels once per block of its crowd. Looking for cores takes another scan, so it is done only for crowds
-    of more than `crowd_blocks`.
-    """
+    """About how many nodes, and shingles of theirs, make a block. These sizes bound memory and change no result."""
 
     nodes: int = 768
     shingles: int = 500_000
-    crowd_blocks: int = 8
-
-
-def _row_key() -> Column:
-    """Equal only for repeated rows, nulls included; ordered by id, with null ids last."""
-    return F.struct(F.isnull("doc_id").alias("anonymous"), "doc_id", F.xxhash64(whole_text()).alias("text_hash"))
 
 
 def _first_meetings(bands: np.ndarray, band: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -67,56 +65,90 @@ def _first_meetings(bands: np.ndarray, band: np.ndarray, left: np.ndarray, right
     return np.concatenate([*firsts, waiting], axis=1)
 
 
+def _signatures(tiles: Tiles) -> np.ndarray:
+    return tiles.rows["signature"].flatten().to_numpy().reshape(len(tiles.rows), -1)
+
+
+def _open_pairs(tiles: Tiles, similarity: Similarity) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs that are not in one core, and whose `shareable` shingles are enough for a link."""
+    core, size, shareable = map(tiles.column, ("core", "size", "shareable"))
+    for left, right in tiles.pairs():
+        overlap = np.minimum(shareable[left], shareable[right])
+        is_open = (core[left] != core[right]) & (overlap / (size[left] + size[right] - overlap) >= similarity.threshold)
+        yield left[is_open], right[is_open]
+
+
 def _prune_buckets(tiles: Tiles, similarity: Similarity) -> Iterator[pa.RecordBatch]:
     """Each `node` of a surviving pair with the block of the `other` one."""
-    signatures = tiles.rows["signature"].flatten().to_numpy().reshape(len(tiles.rows), -1)
+    signatures, band = _signatures(tiles), tiles.column("band")
     bands = np.ascontiguousarray(signatures.T)
     blocks, block_of = np.unique(tiles.column("block"), return_inverse=True)
-    band, core = tiles.column("band"), tiles.column("core")
-    for left, right in tiles.pairs():
-        undecided = core[left] != core[right]
-        left, right = similarity.plausible(signatures, *_first_meetings(bands, band, left[undecided], right[undecided]))
+    for pairs in _open_pairs(tiles, similarity):
+        left, right = similarity.plausible(signatures, *_first_meetings(bands, band, *pairs))
         visits = np.sort(np.concatenate([left * len(blocks) + block_of[right], right * len(blocks) + block_of[left]]))
         rows, others = np.divmod(visits[opens_run(visits)], len(blocks))
         yield pa.record_batch({"node": tiles.column("node")[rows], "other": blocks[others]})
 
 
-def _verified(tiles: Tiles, similarity: Similarity) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per tile: its rows, and the two positions among them and the exact similarity of each of its links."""
-    texts, bounds = tiles.rows["text"], tiles.offsets
-    bytes_before = offsets_of(pc.binary_length(texts))[bounds[:-1]]
-    for first, last in pairwise([*np.flatnonzero(opens_run(bytes_before // SLICE_SIZE)), len(bytes_before)]):
-        sets = [similarity.shingle_sets(part) for part in slices(texts[bounds[first] : bounds[last]])]
-        offsets = offsets_of(np.concatenate([np.diff(own) for own, _ in sets]))
-        shingles = np.concatenate([own for _, own in sets])
-        for start, stop in pairwise(bounds[first : last + 1].tolist()):
-            own = offsets[start - bounds[first] : stop - bounds[first] + 1]
-            exact = jaccard_matrix(own - own[0], shingles[own[0] : own[-1]])
-            meets = np.arange(start, stop) >= tiles.first_partners[start:stop, None]
-            left, right = np.nonzero(meets & (exact >= similarity.threshold))
-            yield slice(start, stop), left, right, exact[left, right]
+class _Comparison:
+    """Some tiles with the `shingles` of their texts, which begin at `offsets`."""
+
+    def __init__(self, tiles: Tiles, similarity: Similarity):
+        self.tiles, self._similarity = tiles, similarity
+        sets = [similarity.shingle_sets(part) for part in slices(tiles.rows["text"])]
+        self.offsets = offsets_of(np.concatenate([np.diff(own) for own, _ in sets]))
+        self.shingles = np.concatenate([own for _, own in sets])
+
+    @classmethod
+    def over(cls, tiles: Tiles, similarity: Similarity) -> Iterator["_Comparison"]:
+        return (cls(run, similarity) for run in tiles.split(pc.binary_length(tiles.rows["text"]), SLICE_SIZE))
+
+    def verified(self, pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Those of the pairs that the posterior keeps, and their exact similarities. Pairs come tile by tile."""
+        signatures, bounds = _signatures(self.tiles), self.tiles.offsets
+        left, right = np.concatenate([self._similarity.plausible(signatures, *some) for some in pairs], axis=1)
+        jaccard = np.empty(len(left))
+        for (start, stop), (first, last) in zip(pairwise(bounds), pairwise(np.searchsorted(left, bounds))):
+            if first < last:
+                own, places = self.offsets[start : stop + 1], (left[first:last] - start, right[first:last] - start)
+                jaccard[first:last] = exact_jaccard(own - own[0], self.shingles[own[0] : own[-1]], *places)
+        return left, right, jaccard
+
+    def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The open pairs that are linked. Pruning them once more is cheaper than shuffling the survivors here."""
+        left, right, jaccard = self.verified(_open_pairs(self.tiles, self._similarity))
+        linked = jaccard >= self._similarity.threshold
+        return left[linked], right[linked], jaccard[linked]
+
+
+def _meet_centres(tiles: Tiles, similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """Per `node`: whether it is `in_core`, within half the allowed distance of its tile's first row, and the `rest`
+    of its shingles, which that centre lacks. The centre's own rest is all of its shingles."""
+    for compared in _Comparison.over(tiles, similarity):
+        run = compared.tiles
+        _, member, jaccard = compared.verified(run.pairs())
+        nodes, tile_of, owners = run.column("node"), owners_of(run.offsets), owners_of(compared.offsets)
+        in_core = np.isin(np.arange(len(nodes)), member[jaccard > (1 + similarity.threshold) / 2])
+        of_centre = (nodes == nodes[run.offsets[tile_of]])[owners]
+        local = compared.shingles + tile_of[owners].view(np.uint64) * GOLDEN
+        in_rest = of_centre | ~np.isin(local, local[of_centre])
+        rest = lists_by_owner(owners[in_rest], len(nodes), compared.shingles[in_rest].view(np.int64))
+        yield pa.record_batch({"node": nodes, "in_core": in_core, "rest": rest}).filter(run.column("part") == 1)
 
 
 def _count_links(tiles: Tiles, similarity: Similarity) -> Iterator[pa.RecordBatch]:
     """Per tile and `node`: how many documents it `links` with there, and one `other` node that stands for them all."""
-    nodes, copies = tiles.rows["node"], tiles.column("copies")
-    links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for rows, left, right, _ in _verified(tiles, similarity):
-        size = rows.stop - rows.start
-        links[rows] = np.bincount(left, copies[rows][right], size) + np.bincount(right, copies[rows][left], size)
-        roots[rows] = rows.start + least_connected(size, left, right)
-    yield pa.record_batch({"node": nodes, "other": nodes.take(roots), "links": links}).filter(links > 0)
-
-
-def _near_centre(tiles: Tiles, similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """Each `node` within half the allowed distance of its tile's first node."""
-    for rows, _, member, jaccard in _verified(tiles, similarity):
-        yield tiles.rows[rows].select(["node"]).take(member[jaccard > (1 + similarity.threshold) / 2])
+    for compared in _Comparison.over(tiles, similarity):
+        nodes, copies = compared.tiles.rows["node"], compared.tiles.column("copies")
+        left, right, _ = compared.links()
+        links = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
+        others = nodes.take(least_connected(len(nodes), left, right))
+        yield pa.record_batch({"node": nodes, "other": others, "links": links.astype(np.int64)}).filter(links > 0)
 
 
 def _list_links(tiles: Tiles, similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    for rows, left, right, jaccard in _verified(tiles, similarity):
-        ids = tiles.rows["node"][rows].field("doc_id")
+    for compared in _Comparison.over(tiles, similarity):
+        ids, (left, right, jaccard) = compared.tiles.rows["node"].field("doc_id"), compared.links()
         yield pa.record_batch({"left_id": ids.take(left), "right_id": ids.take(right), "jaccard": jaccard})
 
 
@@ -130,7 +162,7 @@ class JaccardJoin:
 
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity(), part_size: PartSize = PartSize()):
         self._docs, self._similarity, self._part_size = docs, similarity, part_size
-        keyed = docs.select(_row_key().alias("key"), "text")
+        keyed = docs.select(row_key().alias("key"), "text")
         sketches = with_kernel_columns(keyed, similarity.sketch, "digest binary, size long, signature array<long>")
         self._sketches = materialized(sketches.drop("text"))
         self._key_type = self._sketches.schema["key"].dataType.simpleString()
@@ -139,7 +171,7 @@ class JaccardJoin:
         alike = [F.any_value(name).alias(name) for name in ("size", "signature")]
         nodes = self._sketches.groupBy("digest").agg(F.min("key").alias("key"), F.count("*").alias("copies"), *alike)
         self._nodes = self._stored(nodes.withColumn("node", F.monotonically_increasing_id()))
-        self._candidates = self._in_blocks(self._stored(self._in_buckets()).withColumn("in_core", F.lit(False)))
+        self._candidates = self._stored(self._screened(self._stored(self._in_buckets())))
 
     def _stored(self, table: DataFrame) -> DataFrame:
         return materialized(table.coalesce(self._tasks))
@@ -156,68 +188,74 @@ class JaccardJoin:
         )
         return per_node.join(self._nodes.drop("digest"), "node")
 
+    def _blocks_needed(self) -> Column:
+        return F.ceil(F.greatest(F.count("*") / self._part_size.nodes, F.sum("size") / self._part_size.shingles))
+
+    def _screened(self, candidates: DataFrame) -> DataFrame:
+        """The candidates that can have a link, with whether each is `in_core` and its most `shareable` shingles."""
+        crowds = candidates.groupBy("leader").agg(
+            self._blocks_needed().alias("heats"), F.max_by("node", "centrality").alias("centre")
+        )
+        placed = candidates.join(broadcast_if_few(self._stored(crowds)), "leader")
+        # Every node meets the centre in one of the crowd's heats, and the centre goes to all of them.
+        seats = """concat(array(named_struct('heat', pmod(xxhash64(node), heats), 'part', 1, 'other', 0)),
+                          transform(IF(node = centre, sequence(0, heats - 1), array()),
+                                    heat -> named_struct('heat', heat, 'part', 0, 'other', 1)))"""
+        members = self._with_texts(placed.select("key", "node", "signature", "leader", "heats", "centre"))
+        seated = members.select("node", "signature", "text", "leader", F.inline(F.expr(seats)))
+        schema = "node long, in_core boolean, rest array<long>"
+        met = materialized(self._map_tiles(seated, ["leader", "heat"], _meet_centres, schema))
+
+        holders = met.select("node", F.explode("rest").alias("shingle")).groupBy("shingle")
+        private = holders.agg(F.count("*").alias("private"), F.min("node").alias("node")).where("private = 1")
+        facts = union_all([met.drop("rest"), private]).groupBy("node")
+        known = placed.join(facts.agg(F.max("in_core").alias("in_core"), F.count("private").alias("private")), "node")
+        bounded = known.withColumn("shareable", F.expr("IF(node = centre, size, size - private)"))
+        return bounded.where(F.col("shareable") / F.col("size") >= self._similarity.threshold)
+
     def _in_blocks(self, candidates: DataFrame) -> DataFrame:
-        """Deal each leader's core, and its other nodes, into a `block` each, or into several if they are a `crowd`.
+        """Deal each leader's core, and its other nodes, into a `block` each, or into several if they are many.
 
-        Only the members of a core have equal values of `core`.
+        Only the members of a core have equal values of `core`. They also get its totals, as `crowd`.
         """
-        load = F.greatest(F.count("*") / self._part_size.nodes, F.sum("size") / self._part_size.shingles)
-        crowd = F.struct(
-            F.ceil(load).alias("blocks"),
-            F.max_by("node", "centrality").alias("centre"),
-            F.min("key").alias("least_key"),
-            F.sum("copies").alias("copies"),
-        )
+        totals = F.min("key").alias("least_key"), F.sum("copies").alias("copies")
+        crowd = F.struct(self._blocks_needed().alias("blocks"), *totals)
         groups = candidates.groupBy("leader", "in_core").agg(crowd.alias("crowd"))
         crowds = broadcast_if_few(self._stored(groups.where("crowd.blocks > 1 OR in_core")))
         block = F.xxhash64("leader", "in_core", F.pmod(F.xxhash64("node"), "crowd.blocks"))
-        core = F.when(F.col("in_core"), F.col("crowd.centre")).otherwise(F.col("node"))
+        core = F.expr("IF(in_core, centre, node)")
         return candidates.join(crowds, ["leader", "in_core"], "left").withColumns({"block": block, "core": core})
 
-    def _with_cores(self) -> DataFrame:
-        """The candidates, with those near the centre of their crowd marked as `in_core`."""
-        crowded = self._candidates.where(F.col("crowd.blocks") > self._part_size.crowd_blocks)
-        if crowded.isEmpty():
-            return self._candidates
-        # Every node meets the centre in one of the crowd's heats, and the centre goes to all of them.
-        seats = """concat(array(named_struct('heat', pmod(xxhash64(node), crowd.blocks), 'part', 1, 'other', 0)),
-                          transform(IF(node = crowd.centre, sequence(0, crowd.blocks - 1), array()),
-                                    heat -> named_struct('heat', heat, 'part', 0, 'other', 1)))"""
-        members = self._with_texts(crowded.select("key", "node", "leader", "crowd"))
-        seated = members.select("node", "text", "leader", F.inline(F.expr(seats)))
-        near = materialized(self._map_tiles(seated, ["leader", "heat"], _near_centre, "node long"))
-        marks = broadcast_if_few(near.withColumn("in_core", F.lit(True)))
-        marked = self._candidates.drop("in_core", "crowd").join(marks, "node", "left")
-        return self._in_blocks(marked.fillna({"in_core": False}))
-
     def _prune(self, candidates: DataFrame) -> DataFrame:
         """The nodes with surviving pairs: their own block as their `part`, and the blocks of their partners."""
-        postings = candidates.select("node", "block", "core", "in_core", "signature", F.inline("buckets"))
-        in_cores = postings.where(F.col("in_core") & (F.col("nodes") > self._part_size.nodes))
-        shares = in_cores.groupBy("band", "value", "core").count()
-        main_cores = self._stored(shares.groupBy("band", "value").agg(F.max(F.struct("count", "core")).alias("main")))
+        postings = candidates.select("node", "block", "in_core", *_EVIDENCE, F.inline("buckets"))
+        in_large = postings.where(F.col("nodes") > self._part_size.nodes)
+        shares = in_large.groupBy("band", "value", F.expr("IF(in_core, core, NULL) AS core")).count()
+        large = shares.groupBy("band", "value").agg(
+            F.sum("count").alias("left"), F.expr("max(struct(count, core)) FILTER (WHERE core IS NOT NULL) AS main")
+        )
 
         # A bucket's main core takes its last parts, and those meet only the parts before them.
-        is_main = F.col("core") == F.col("main.core")
-        main_nodes = F.coalesce("main.count", F.lit(0))
-        loose, main = (F.ceil(count / self._part_size.nodes) for count in (F.col("nodes") - main_nodes, main_nodes))
+        is_main, main_nodes = F.col("core") == F.col("main.core"), F.coalesce("main.count", F.lit(0))
+        loose_nodes = F.coalesce("left", "nodes") - main_nodes
+        loose, main = (F.ceil(count / self._part_size.nodes) for count in (loose_nodes, main_nodes))
         draw = F.xxhash64("node")
         members = (
-            postings.join(broadcast_if_few(main_cores), ["band", "value"], "left")
+            postings.join(broadcast_if_few(self._stored(large)), ["band", "value"], "left")
             .where(loose > 0)
             .select(
-                *("node", "block", "core", "signature", "band", "value"),
+                *("node", "block", *_EVIDENCE, "band", "value"),
                 F.when(is_main, loose + F.pmod(draw, main)).otherwise(F.pmod(draw, loose)).alias("part"),
                 F.explode(F.sequence(F.lit(0), loose + F.when(is_main, 0).otherwise(main) - 1)).alias("other"),
             )
         )
         visits = self._map_tiles(members, ["band", "value"], _prune_buckets, "node long, other long")
         partners = visits.groupBy("node").agg(F.collect_set("other").alias("others"))
-        return partners.join(candidates.select("node", "key", "copies", F.col("block").alias("part")), "node")
+        return partners.join(candidates.selectExpr("node", "key", "copies", *_EVIDENCE, "block AS part"), "node")
 
     def _with_texts(self, nodes: DataFrame) -> DataFrame:
         # With the stored key's very type, dropping the repeats and joining share one shuffle.
-        texts = self._docs.select(_row_key().cast(self._key_type).alias("key"), whole_text().alias("text"))
+        texts = self._docs.select(row_key().cast(self._key_type).alias("key"), whole_text().alias("text"))
         if has_few_rows(nodes):
             texts = texts.join(F.broadcast(nodes.select("key")), "key", "left_semi")
         return texts.dropDuplicates(["key"]).join(nodes, "key")
@@ -228,13 +266,13 @@ class JaccardJoin:
     def _verify(self, candidates: DataFrame, work: Callable, schema: str) -> DataFrame:
         """From here on a node goes by its key, so that the least node of a class is its least id."""
         survivors = self._with_texts(self._stored(self._prune(candidates)))
-        members = survivors.selectExpr("key AS node", "copies", "text", "part", "explode(others) AS other")
+        members = survivors.selectExpr("key AS node", "copies", "text", *_EVIDENCE, "part", "explode(others) AS other")
         return self._map_tiles(members, [], work, schema)
 
     @cached_property
     def _classified(self) -> DataFrame:
         """Per row: its `key`, the keys that are least among its copies and in its class, and `n_links`."""
-        candidates = self._with_cores()
+        candidates = self._in_blocks(self._candidates)
         verified = self._verify(candidates, _count_links, f"node {self._key_type}, other {self._key_type}, links long")
         implied = candidates.where("in_core").selectExpr("key", "crowd.least_key", "crowd.copies - copies")
         found = materialized(verified.union(implied))
@@ -264,7 +302,8 @@ class JaccardJoin:
         Unlike `classes`, this grows with the square of a group of near copies.
         """
         id_type = self._docs.schema["doc_id"].dataType.simpleString()
-        return self._verify(self._candidates, _list_links, f"left_id {id_type}, right_id {id_type}, jaccard double")
+        all_loose = self._in_blocks(self._candidates.withColumn("in_core", F.lit(False)))
+        return self._verify(all_loose, _list_links, f"left_id {id_type}, right_id {id_type}, jaccard double")
 
     def deduplicated(self) -> DataFrame:
         """One row of each class, unchanged: the one with the least id, and a null id only if there is no other."""
@@ -272,7 +311,7 @@ class JaccardJoin:
         linked = self._classified.where("n_links > 0")
         fates = linked.groupBy(F.col("key").alias(key), (F.col("key") == F.col("class_key")).alias("stays")).count()
         surplus = self._stored(fates.where("NOT stays OR count > 1"))
-        keyed = self._docs.withColumn(key, _row_key())
+        keyed = self._docs.withColumn(key, row_key())
         kept = keyed.join(broadcast_if_few(surplus.select(key)), key, "left_anti")
         repeated = surplus.where("stays").select(key)
         if not repeated.isEmpty():

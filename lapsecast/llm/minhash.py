@@ -19,7 +19,7 @@ from lapsecast.llm.words import NOT_BLANK, Words
 # Sixteen bits are kept of each MinHash value, so a band of four is one long: both a bucket's key and evidence.
 VALUES_PER_BAND = 4
 _VALUES_PER_STEP = 16
-_COLUMNS_PER_PRODUCT = 2048
+_BITS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -103,21 +103,19 @@ class Similarity:
         return left, right
 
 
-def jaccard_matrix(offsets: np.ndarray, shingles: np.ndarray) -> np.ndarray:
-    """The exact similarities among a bounded number of non-empty sets; the diagonal means nothing.
+def exact_jaccard(offsets: np.ndarray, shingles: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The similarities of the given pairs, and of no others, among a bounded number of non-empty sets.
 
-    Shingles that only one set has drop out, and the overlaps are products of the 0/1 matrix of the others.
+    Each shingle that two of the sets have becomes a bit, and a pair's overlap is the popcount of its common bits.
     """
     order = np.argsort(shingles)
     opens = opens_run(shingles[order])
     is_shared = ~(opens & np.roll(opens, -1))
     rows, columns = owners_of(offsets)[order[is_shared]], np.cumsum(opens[is_shared]) - 1
-    sizes = np.diff(offsets)
-    overlaps = np.zeros((len(sizes), len(sizes)))
-    for start, stop in pairwise([*np.flatnonzero(opens_run(columns // _COLUMNS_PER_PRODUCT)), len(columns)]):
-        members = np.zeros((len(sizes), columns[stop - 1] - columns[start] + 1), np.float32)
-        members[rows[start:stop], columns[start:stop] - columns[start]] = 1
-        overlaps += members @ members.T
-    unions = np.subtract(sizes[:, None], overlaps)
-    unions += sizes
-    return np.divide(overlaps, unions, out=overlaps)
+    sizes, overlaps = np.diff(offsets), np.zeros(len(left), np.int64)
+    for start, stop in pairwise([*np.flatnonzero(opens_run(columns // _BITS_AT_ONCE)), len(columns)]):
+        members = np.zeros((len(sizes), ((columns[stop - 1] - columns[start]) // 64 + 1) * 64), bool)
+        members[rows[start:stop], columns[start:stop] - columns[start]] = True
+        for word in np.packbits(members, axis=1).view(np.uint64).T:
+            overlaps += np.bitwise_count(word[left] & word[right])
+    return overlaps / (sizes[left] + sizes[right] - overlaps)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsecast.llm.arrays import opens_run, ranges
+from lapsecast.llm.arrays import offsets_of, opens_run, ranges
 from lapsecast.shipping import ship_library
 
 _PAIRS_AT_ONCE = 2**18
@@ -35,6 +35,13 @@ class Tiles:
     def column(self, name: str) -> np.ndarray:
         return self.rows[name].to_numpy()
 
+    def split(self, loads: np.ndarray, limit: int) -> Iterator["Tiles"]:
+        """The same tiles in runs whose rows' `loads` add up to at most `limit`, not counting their last tile."""
+        opens = np.isin(np.arange(len(self.rows)), self.offsets)
+        firsts = self.offsets[:-1][opens_run(offsets_of(loads)[self.offsets[:-1]] // limit)]
+        for start, stop in pairwise([*firsts, len(self.rows)]):
+            yield Tiles(self.rows[start:stop], opens[start:stop])
+
     def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The positions of the rows that meet in these tiles, some at a time."""
         counts = self._partner_counts

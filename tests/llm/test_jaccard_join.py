@@ -54,7 +54,7 @@ def texts():
     return random.Random(0).sample(mixed, len(mixed))
 
 
-@pytest.mark.parametrize("part_size", [PartSize(), PartSize(8, 900, crowd_blocks=1)], ids=["whole", "tiled"])
+@pytest.mark.parametrize("part_size", [PartSize(), PartSize(8, 900)], ids=["whole", "tiled"])
 def test_classes_links_and_pairs_equal_brute_force(spark, texts, part_size, request):
     if part_size.nodes < 60:
         request.getfixturevalue("as_if_huge")
@@ -71,14 +71,42 @@ def test_another_width_and_threshold(spark, texts):
     assert as_tuples(classes) == brute_force(texts, 2, 0.55)[1]
 
 
-def test_a_crowd_of_close_copies_is_counted_without_comparing_its_members(spark, monkeypatch):
-    template, size, tile_rows = prose("template", 120), 3_000, []
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """The rows that each comparing step is sent, as the steps are planned."""
+    counts = []
 
     def watched_map_tiles(members, *rest):
-        tile_rows.append(members.count())
+        counts.append(members.count())
         return map_tiles(members, *rest)
 
     monkeypatch.setattr("lapsecast.llm.jaccard_join.map_tiles", watched_map_tiles)
+    return counts
+
+
+def test_a_pair_that_the_posterior_drops_is_never_verified(spark):
+    texts, choosy = [edited(prose("crowd", 150), seed, 1) for seed in range(40)], Similarity()
+    vars(choosy)["_least_agreements"] = {108: 98}
+    signatures = choosy.sketch(pa.array(texts)).field("signature").flatten().to_numpy().reshape(len(texts), -1)
+    links = np.array(list(brute_force(texts)[0]))
+    survivors = set(zip(*choosy.plausible(signatures, *links.T)))
+    assert 0 < len(survivors) < len(links) / 2
+    pairs = JaccardJoin(documents(spark, *texts), choosy).pairs().collect()
+    assert {tuple(sorted(row[:2])) for row in pairs} == survivors
+
+
+@pytest.mark.parametrize("own_words", [14, 40])
+def test_pages_that_share_only_a_template_are_not_sent_to_verification(spark, tile_rows, own_words):
+    template, size = prose("template", 100), 400
+    texts = [f"{template} {' '.join(f'{page}x{word}' for word in range(own_words))}" for page in range(size)]
+    assert JaccardJoin(documents(spark, *texts), part_size=PartSize(nodes=50)).classes().where("n_links > 0").isEmpty()
+    to_centre, in_buckets, verified = tile_rows
+    # Only the few centres have no bound on their overlap, and may meet each other.
+    assert to_centre < 1.1 * size and verified < 10 and (own_words < 40 or in_buckets < size)
+
+
+def test_a_crowd_of_close_copies_is_counted_without_comparing_its_members(spark, tile_rows):
+    template, size = prose("template", 120), 3_000
     texts = [f"{template} {number % (size - 1)}" for number in range(size)] + [f"{template} {prose('tail', 20)}"]
     classes = JaccardJoin(documents(spark, *texts), part_size=PartSize(nodes=30)).classes()
     assert classes.groupBy("class_id", "n_links").count().collect() == [(0, size, size + 1)]
