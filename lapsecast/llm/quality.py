@@ -24,7 +24,10 @@ PASSAGE_WORDS = 64
 VOCABULARY_WORDS = 128
 
 _ENCODING_SIZE, _ATTENTION_SIZE = 32, 16
-_STEPS, _RATE, _WEIGHT_DECAY = 500, 0.02, 1e-4
+_RATE, _WEIGHT_DECAY = 0.02, 1e-4
+
+# Training passes over the whole sample this often, and over a small one until it has taken this many steps.
+_LEAST_EPOCHS, _LEAST_STEPS = 20, 500
 
 
 def _byte_class(byte: int) -> str:
@@ -184,12 +187,12 @@ def fit_quality(
         done += len(part)
 
     parameters = GatedAttention.initial_parameters(_SURFACE_FEATURES + VOCABULARY_WORDS, np.random.default_rng(seed))
-    optimiser = Adam(parameters)
-    for step, (features, offsets, rows) in zip(range(_STEPS), cycle(batches)):
+    optimiser, steps = Adam(parameters), max(_LEAST_EPOCHS * len(batches), _LEAST_STEPS)
+    for step, (features, offsets, rows) in zip(range(steps), cycle(batches)):
         shares = weights[rows] * len(batches) / weights.sum()
         gradients = GatedAttention(parameters, features, offsets).gradients(targets[rows], shares)
         decayed = {name: gradient + _WEIGHT_DECAY * parameters[name] for name, gradient in gradients.items()}
-        optimiser.step(decayed, _RATE * (1 - step / _STEPS))
+        optimiser.step(decayed, _RATE * (1 - step / steps))
     return QualityModel(vocabulary, parameters)
 
 
@@ -201,6 +204,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     weighed most, the first on a tie, in code points.
 
     A null, empty or blank text scores 0 and has a null focus. All rows and other columns stay; nothing is shuffled.
+    Passages are cut at ASCII white space, so a text without any is one passage however long it is.
     """
     return with_kernel_columns(docs, model, _SCHEMA)
 

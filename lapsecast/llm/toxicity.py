@@ -21,7 +21,6 @@ from lapsecast.llm.words import ALPHANUMERIC, Words
 from lapsecast.operators.reshape import spare_name
 
 SAMPLE = SampleBound(documents=8_000, text_bytes=24 * 2**20)
-MAX_CUES = 20_000
 
 _STEM_BYTES = range(3, 9)
 _ENDS_SENTENCE = bytes(byte in b".!?\n" for byte in range(256))
@@ -106,7 +105,7 @@ class NoisyOr:
 
 
 class ToxicityModel(TextModel):
-    """Its terms are the cues, of which there are at most `MAX_CUES`."""
+    """Its terms are the cues, whose number the bound on the sample limits."""
 
     def __call__(self, texts: pa.Array) -> pa.StructArray:
         words = Words(texts, ALPHANUMERIC)
@@ -124,22 +123,20 @@ class ToxicityModel(TextModel):
 
 
 def _promising_cues(sample: DataFrame, n_toxic: int, n_clean: int) -> tuple[HashSet, np.ndarray]:
-    """The cues whose documents are most surely more often toxic than others, and their log-likelihood ratios."""
+    """All the cues whose documents are much more often toxic than others, and their log-likelihood ratios."""
     listed = with_kernel_columns(sample, _distinct_cues, "cues array<long>")
     counts = listed.select("label", F.explode("cues").alias("cue")).groupBy("cue")
     toxic, total = F.col("toxic"), F.col("total")
     clean, prior = total - toxic, (n_toxic + 1) / (n_toxic + n_clean + 2)
     surprise = toxic * F.log(toxic / total / prior) + F.coalesce(clean * F.log(clean / total / (1 - prior)), F.lit(0))
-    best = (
+    eligible = (
         counts.agg(F.sum("label").alias("toxic"), F.count("*").alias("total"))
         .where((toxic >= _LEAST_TOXIC_DOCUMENTS) & (toxic * n_clean >= _LEAST_LIFT * clean * n_toxic))
         .select("cue", surprise.alias("surprise"))
-        .orderBy(F.desc("surprise"), "cue")
-        .limit(MAX_CUES)
         .toArrow()
     )
-    hashes, order = np.unique(best["cue"].to_numpy().view(np.uint64), return_index=True)
-    return HashSet(hashes), best["surprise"].to_numpy()[order]
+    hashes, order = np.unique(eligible["cue"].to_numpy().view(np.uint64), return_index=True)
+    return HashSet(hashes), eligible["surprise"].to_numpy()[order]
 
 
 def _sample_evidence(texts: pa.Array, cues: HashSet) -> Evidence:
@@ -187,6 +184,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Those are given from first word to last, in code points, with their own scores. A text that scores under a half
     has none; in any other they are the sentences with cues that reach a half, or failing that the highest. A null
     or empty text gets the least score there is. All rows and other columns stay, and nothing is shuffled.
+
+    Under a noisy-or every sentence adds a little, so the score never falls as a text grows, and some thousands of
+    harmless sentences can reach a half together. For books, judge by the sentences' own scores.
     """
     return with_kernel_columns(docs, model, _SCHEMA)
 

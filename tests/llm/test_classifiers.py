@@ -1,6 +1,10 @@
+import math
 import os
 import random
+import re
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -9,8 +13,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsecast.llm import queries
-from lapsecast.llm.quality import GatedAttention, drop_low_quality, fit_quality, score_quality
-from lapsecast.llm.toxicity import Evidence, NoisyOr, fit_toxicity, remove_offending, score_toxicity
+from lapsecast.llm.quality import GatedAttention, _byte_class, drop_low_quality, fit_quality, score_quality
+from lapsecast.llm.toxicity import (
+    Evidence,
+    NoisyOr,
+    _cues,
+    _promising_cues,
+    fit_toxicity,
+    remove_offending,
+    score_toxicity,
+)
+from lapsecast.llm.words import ALPHANUMERIC, NOT_BLANK, Words
 from tests.llm.support import documents, frame_of, prose
 from tests.support import by_key
 
@@ -67,6 +80,43 @@ def test_attention_finds_the_one_bad_passage_at_the_end_of_a_long_text(spark, qu
     assert drop_low_quality(docs, quality_model).collect() == docs.where("doc_id = 0").collect()
 
 
+def plain_passages(text, vocabulary):
+    """Each passage's span in bytes and its features."""
+    found = list(re.finditer(rb"\S+", text))
+    words, count = [word[0].lower() for word in found], math.ceil(len(found) / 64)
+    triples = [tuple(words[place : place + 3]) for place in range(len(words))]
+    for first, last in pairwise(number * len(words) // count for number in range(count + 1)):
+        start, end, places = found[first].start(), found[last - 1].end(), range(first, last)
+        classes = Counter(map(_byte_class, text[start:end]))
+        tallies = [
+            1,
+            sum(place > 0 and words[place] == words[place - 1] for place in places),
+            sum(len(words[place]) == 1 for place in places),
+            sum(len(words[place]) > 20 for place in places),
+            *[sum(own[at] in own[since:at] for at in places) for own in (words, triples) for since in (first, 0)],
+        ]
+        hashes = Counter(Words(pa.array(words[first:last]), NOT_BLANK).hashes.tolist())
+        yield (start, end), [
+            *[math.sqrt(classes[name] / (end - start)) for name in sorted(set(map(_byte_class, range(256))))],
+            *[tally / len(places) for tally in tallies],
+            *[hashes[term] / 64 for term in vocabulary.hashes.tolist()],
+        ]
+
+
+def test_quality_scores_and_focus_equal_a_plain_loop_over_passages(quality_model):
+    weights = quality_model.parameters
+    for text in [b"A a a", f"{prose(3, 200)}\n{MENU} {'x' * 30}".encode(), prose(4, 129).encode()]:
+        attended = []
+        for span, features in plain_passages(text, quality_model.terms):
+            encoded = np.tanh(features @ weights["encoder"] + weights["encoder_bias"])
+            gated = np.tanh(encoded @ weights["content"]) / (1 + np.exp(-encoded @ weights["gate"]))
+            attended.append((math.exp(gated @ weights["salience"]), span, encoded @ weights["output"]))
+        pooled = sum(odds * vote for odds, _, vote in attended) / sum(odds for odds, _, _ in attended)
+        found = quality_model(pa.array([text.decode()]))[0].as_py()
+        assert found["score"] == pytest.approx(1 / (1 + math.exp(-pooled - weights["output_bias"][0])), abs=1e-5)
+        assert list(found["focus"].values()) == [len(text[:edge].decode()) for edge in max(attended)[1]]
+
+
 def insulting(seed):
     words = prose(seed, 120).split()
     words.insert(random.Random(seed).randrange(120), INSULTS[seed // 4 % 4] if seed % 4 == 0 else "pux fy")
@@ -91,6 +141,34 @@ def test_document_labels_are_enough_to_locate_the_offending_sentence(spark, toxi
     assert (cleaned[2]["text"], cleaned[2]["n_chars"], cleaned[3]["text"]) == ("#. Pux fy ne.", 13, None)
 
 
+def test_toxicity_scores_and_spans_equal_a_plain_loop_over_sentences(toxicity_model):
+    parameters = toxicity_model.parameters
+    weight_of = dict(zip(toxicity_model.terms.hashes.tolist(), parameters["cues"]))
+
+    def support(word, following):
+        cues = _cues(Words(pa.array([f"{word} {following}"]), ALPHANUMERIC))
+        return sum(weight_of.get(cue, 0) for places, hashes in cues for cue in hashes[places == 0].tolist())
+
+    for text in ["", "?!", "Ne fy. pux\nGrumwix é!", *map(insulting, range(9))]:
+        words = list(re.finditer(r"[0-9A-Za-z\x80-\U0010ffff]+", text))
+        sentences = {}
+        for word, following in zip(words, [*[later[0] for later in words[1:]], ""]):
+            number = len(re.findall(r"[.!?\n]", text[: word.start()]))
+            start, _, log_odds = sentences.get(number, (word.start(), 0, parameters["bias"][0]))
+            sentences[number] = start, word.end(), log_odds + support(word[0], following)
+        clean = math.prod(1 / (1 + math.exp(odds)) for *_, odds in [*sentences.values(), parameters["leak"]])
+        found = toxicity_model(pa.array([text]))[0].as_py()
+        assert found["score"] == pytest.approx(1 - clean)
+        offending = [(start, end) for start, end, log_odds in sentences.values() if log_odds >= 0]
+        assert [(at["start"], at["end"]) for at in found["offending"]] == offending
+
+
+def test_every_eligible_cue_is_tried_however_many_there_are(spark):
+    text = " ".join(f"w{number}" for number in range(30_000))
+    cues, _ = _promising_cues(frame_of(spark, "text string, label int", (text, 1), (text, 1), ("calm", 0)), 2, 1)
+    assert len(cues.hashes) > 2 * 30_000
+
+
 def test_a_score_depends_on_its_text_alone(quality_model, toxicity_model):
     texts = pa.array(["", *map(insulting, range(20)), MENU, " x"])
     for model in (quality_model, toxicity_model):
