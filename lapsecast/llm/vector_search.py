@@ -1,7 +1,8 @@
 """Exact top-k search by inner product, with columnar branch-and-bound.
 
-Queries are cut into blocks and the corpus into slices, and a task streams one slice past one block. It turns each
-stripe of candidates on its side, one row per dimension, and adds up their scores a block of dimensions at a time.
+The corpus is cut into slices and moves once, however many queries there are. A task holds one slice and streams the
+queries past it in blocks. It turns each stripe of candidates on its side, one row per dimension, and adds up their
+scores a block of dimensions at a time.
 By Cauchy-Schwarz the dimensions still to come add at most the product of the two vectors' remaining norms, so
 candidates that can no longer reach a query's k-th best score are dropped and the survivors are compacted.
 """
@@ -21,8 +22,9 @@ from pyspark.sql.types import IntegralType
 from lapsecast.llm.arrays import opens_run
 from lapsecast.shipping import ship_library
 
+# What a task holds at once: a block of queries, and about this many components of the corpus.
 QUERIES_PER_TASK = 4096
-CANDIDATES_PER_TASK = 2**20
+COMPONENTS_PER_TASK = 2**24
 
 _QUERIES_PER_GROUP = 256
 _CANDIDATES_PER_STRIPE = 2048
@@ -83,9 +85,12 @@ def surviving_pairs(queries: Columns, candidates: Columns, needed: np.ndarray) -
     return query, candidate
 
 
-def _exact_scores(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    if left.dtype.kind == "i" and np.any(np.abs(np.einsum("pd,pd->p", left, right, dtype=np.float64)) >= 2.0**63):
-        raise OverflowError("An integer inner product does not fit 64 bits")
+def _exact_scores(queries: Columns, query: np.ndarray, candidates: Columns, candidate: np.ndarray) -> np.ndarray:
+    left, right = queries.rows[query], candidates.rows[candidate]
+    too_large = np.abs(np.einsum("pd,pd->p", left, right, dtype=np.float64)) >= 2.0**63
+    if left.dtype.kind == "i" and too_large.any():
+        ids = queries.ids[query[too_large][0]], candidates.ids[candidate[too_large][0]]
+        raise OverflowError(f"The inner product of vec_id {ids[0]} and vec_id {ids[1]} does not fit 64 bits")
     return (left * right).sum(axis=1)
 
 
@@ -102,7 +107,7 @@ class Leaders:
         if self.skip_own:
             pairs = pairs[:, self.queries.ids[pairs[0]] != candidates.ids[pairs[1]]]
         for query, candidate in np.array_split(pairs, 1 + pairs.size * candidates.rows.shape[1] // 2**21, axis=1):
-            scores = _exact_scores(self.queries.rows[query], candidates.rows[candidate])
+            scores = _exact_scores(self.queries, query, candidates, candidate)
             self._admit(query, candidates.ids[candidate], scores)
 
     def _admit(self, *entries: np.ndarray) -> None:
@@ -126,7 +131,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, pa.Rec
             yield tiles[start], roles[start], batch[start:stop]
 
 
-def _search(queries: pa.RecordBatch, corpus: Iterator[pa.RecordBatch], k: int, skip_own: bool) -> list[pa.RecordBatch]:
+def _search(queries: pa.RecordBatch, corpus: list[pa.RecordBatch], k: int, skip_own: bool) -> list[pa.RecordBatch]:
     ids, rows = queries["id"].to_numpy(), _matrix(queries["vector"])
     heaviest_first = np.argsort(-np.square(rows, dtype=np.float64).sum(axis=0))
     blocks = np.array_split(heaviest_first, _DIMENSION_BLOCKS)
@@ -144,14 +149,15 @@ def _search(queries: pa.RecordBatch, corpus: Iterator[pa.RecordBatch], k: int, s
     return [group.result() for group in groups]
 
 
-def _search_tiles(batches: Iterator[pa.RecordBatch], k: int, skip_own: bool) -> Iterator[pa.RecordBatch]:
-    held_tile, held_queries = None, None
-    for (tile, is_query), runs in groupby(_runs(batches), itemgetter(0, 1)):
-        rows = map(itemgetter(2), runs)
-        if is_query:
-            held_tile, held_queries = tile, pa.concat_batches(list(rows))
-        elif tile == held_tile:
-            yield from _search(held_queries, rows, k, skip_own)
+def _search_tiles(batches: Iterator[pa.RecordBatch], k: int, skip_own: bool, block: int) -> Iterator[pa.RecordBatch]:
+    for _, runs in groupby(_runs(batches), itemgetter(0)):
+        corpus = []
+        for _, is_query, rows in runs:
+            if not is_query:
+                corpus.append(rows)
+                continue
+            for start in range(0, len(rows), block):
+                yield from _search(rows.slice(start, block), corpus, k, skip_own)
 
 
 def top_k(
@@ -160,10 +166,10 @@ def top_k(
     """Each query's `k` highest inner products, or all if there are fewer: `query_id`, `rank`, `vec_id`, `score`.
 
     Both tables have an integer `vec_id` and an `embedding`; other columns are ignored. Scores are exact longs if
-    both hold integers, where an overflow is an error, and otherwise doubles. Ties go to the smaller id. With
-    `skip_own`, rows with the query's id are not its candidates. Rows with a null id, or a vector that is null or
-    has a null or non-finite component, take no part. A shorter vector counts as filled up with zeros. Repeated
-    corpus rows are candidates each time, and of several queries with one id the least vector is searched.
+    both hold integers, where an overflow is an error that names both ids, and otherwise doubles. Ties go to the
+    smaller id. With `skip_own`, rows with the query's id are not its candidates. Rows with a null id, or a vector
+    that is null or has a null or non-finite component, take no part. A shorter vector counts as filled up with zeros.
+    Repeated corpus rows are candidates each time, and of several queries with one id the least vector is searched.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -175,25 +181,21 @@ def top_k(
         rows = rows.where(F.col("vec_id").isNotNull() & is_finite_vector(F.col("embedding")))
         return rows.selectExpr("CAST(vec_id AS long) AS id", f"CAST(embedding AS array<{number}>) AS vector")
 
-    blocks = max(1, math.ceil(queries.count() / queries_per_task))
-    cores = spark.sparkContext.defaultParallelism
-    slices = math.ceil(max(corpus.count() / CANDIDATES_PER_TASK, cores / blocks))
-
-    first_tile = F.pmod(F.hash("id"), F.lit(blocks)) * slices
+    n_components = corpus.agg(F.sum(F.array_size("embedding") + 1)).first()[0] or 0
+    slices = max(math.ceil(n_components / COMPONENTS_PER_TASK), spark.sparkContext.defaultParallelism)
     distinct_queries = usable(queries).groupBy("id").agg(F.min("vector").alias("vector"))
-    asked = distinct_queries.withColumn("tile", F.explode(F.sequence(first_tile, first_tile + slices - 1)))
+    asked = distinct_queries.withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
     # The partition that a row comes from parts even its exact copies.
-    sliced = usable(corpus).withColumn("slice", F.pmod(F.hash("id", "vector", F.spark_partition_id()), F.lit(slices)))
-    tiles = F.sequence("slice", F.lit(blocks * slices - 1), F.lit(slices))
-    offered = sliced.select("id", "vector", F.explode(tiles).alias("tile"))
+    offered = usable(corpus).withColumn("tile", F.pmod(F.hash("id", "vector", F.spark_partition_id()), F.lit(slices)))
+    search = partial(_search_tiles, k=k, skip_own=skip_own, block=queries_per_task)
 
     ship_library(spark)
     finalists = (
         asked.withColumn("is_query", F.lit(True))
         .unionByName(offered.withColumn("is_query", F.lit(False)))
-        .repartitionById(blocks * slices, "tile")
-        .sortWithinPartitions("tile", F.desc("is_query"), "id")
-        .mapInArrow(partial(_search_tiles, k=k, skip_own=skip_own), f"query_id long, vec_id long, score {number}")
+        .repartitionById(slices, "tile")
+        .sortWithinPartitions("tile", "is_query", "id")
+        .mapInArrow(search, f"query_id long, vec_id long, score {number}")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return finalists.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from lapsecast.llm.vector_search import Columns, surviving_pairs, top_k
 from tests.llm.support import frame_of
@@ -52,3 +53,16 @@ def test_odd_vectors_take_no_part_and_short_ones_are_filled_up(spark):
     assert sorted(found.collect()) == [(0, 1, 6, 3), (0, 2, 6, 3), (0, 3, 7, 0), (0, 4, 8, -1)]
     assert top_k(corpus.where("vec_id = 8"), corpus, 1, skip_own=False).first()["vec_id"] == 8
     assert top_k(corpus.limit(0), corpus, 3).isEmpty() and top_k(corpus, corpus.limit(0), 3).isEmpty()
+
+
+def test_the_corpus_is_not_repeated_for_more_blocks_of_queries(spark):
+    corpus = spark.range(500).selectExpr("id AS vec_id", "array(id, 1L) AS embedding")
+    found = top_k(vectors(spark, [(number, [1, number]) for number in range(40)]), corpus, 1, queries_per_task=2)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan.partition("LocalRelation")[2] and {row["vec_id"] for row in found.collect()} == {499}
+
+
+def test_an_overflow_names_its_vectors(spark):
+    corpus = vectors(spark, [(1, [2**40]), (2, [1]), (3, [2**41])])
+    with pytest.raises(PythonException, match="vec_id 1 and vec_id 3"):
+        top_k(corpus.where("vec_id = 1"), corpus, 1).collect()
