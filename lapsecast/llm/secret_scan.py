@@ -57,10 +57,14 @@ _CANDIDATE = pa.struct(
 
 @dataclass(frozen=True)
 class Ownership:
-    """The columns that say whose a document is, and how widely a value must have spread to count as an example."""
+    """The columns that say whose a document is, and how widely a value must have spread to count as an example.
+
+    Without a `repository` column each distinct text is one, under the least of its owners. So the mirrors of a page
+    that leaks a key cannot make that key an example.
+    """
 
     owner: str = "source"
-    repository: str = "doc_id"
+    repository: str | None = None
     example_owners: int = 3
     example_repositories: int = 5
 
@@ -95,8 +99,9 @@ def _find_candidates(texts: pa.Array) -> pa.StructArray:
 
 
 def _scanned(docs: DataFrame, carried: Column, ownership: Ownership) -> DataFrame:
-    owner, repository = F.col(ownership.owner).alias("owner"), F.col(ownership.repository).alias("repository")
-    rows = docs.select(carried.alias("carried"), owner, repository, whole_text().alias("text"))
+    repository = F.col(ownership.repository) if ownership.repository else F.xxhash64(whole_text())
+    holder = F.col(ownership.owner).alias("owner"), repository.alias("repository")
+    rows = docs.select(carried.alias("carried"), *holder, whole_text().alias("text"))
     return with_kernel_columns(rows, _find_candidates, _CANDIDATES, F.col("text")).drop("text")
 
 
@@ -105,9 +110,12 @@ def _stored(scanned: DataFrame) -> DataFrame:
     return materialized(scanned.withColumn("row", F.monotonically_increasing_id()))
 
 
-def _spread(sightings: DataFrame) -> DataFrame:
+def _spread(sightings: DataFrame, ownership: Ownership) -> DataFrame:
     """Per `digest`, its distinct owners and repositories. Every step is reduced before its shuffle."""
-    holders = sightings.select("digest", "owner", "repository").distinct()
+    if ownership.repository:
+        holders = sightings.select("digest", "owner", "repository").distinct()
+    else:
+        holders = sightings.groupBy("digest", "repository").agg(F.min("owner").alias("owner"))
     per_owner = holders.groupBy("digest", "owner").count()
     return per_owner.groupBy("digest").agg(F.count("*").alias("n_owners"), F.sum("count").alias("n_repositories"))
 
@@ -116,7 +124,7 @@ def _judged(stored: DataFrame, ownership: Ownership) -> DataFrame:
     """The `carried` value and the `secrets` of the stored rows that have candidates."""
     suspects = stored.where(F.size("candidates") > 0)
     sightings = suspects.select("row", "owner", "repository", F.posexplode("candidates")).select("*", "col.*")
-    counted = lookup_join(sightings.drop("col"), materialized(_spread(sightings)), ["digest"])
+    counted = lookup_join(sightings.drop("col"), materialized(_spread(sightings, ownership)), ["digest"])
 
     owners, repositories = F.col("n_owners"), F.col("n_repositories")
     is_copied = (owners >= ownership.example_owners) & (repositories >= ownership.example_repositories)

@@ -48,8 +48,9 @@ def test_the_report_equals_plain_regular_expressions(spark, medium_dir, tmp_path
 
 def owned_corpus(spark):
     """One key that many owners copied, one that a single owner uses everywhere, and a weak password."""
-    copied = [{"text": f"use {ACCESS_KEY} or {OPAQUE_KEY}", "source": owner} for owner in ("a", "a", "b", "c", None)]
-    private = [{"text": f"é token: {HEX_KEY}, {OPAQUE_KEY[::-1]}!", "source": "a"}] * 6
+    owners = enumerate(("a", "a", "b", "c", None))
+    copied = [{"text": f"use {ACCESS_KEY} or {OPAQUE_KEY}{'!' * page}", "source": owner} for page, owner in owners]
+    private = [{"text": f"é token: {HEX_KEY}, {OPAQUE_KEY[::-1]}!{'!' * page}", "source": "a"} for page in range(6)]
     return documents(spark, *copied, *private, "password=changeme-please", "nothing here", None)
 
 
@@ -66,6 +67,13 @@ def test_ownership_tells_examples_from_live_credentials(spark, either_size):
     assert found[5]["secrets"][0]["digest"] == hashlib.sha256(HEX_KEY.encode()).hexdigest()
 
 
+def test_mirrors_of_one_page_make_no_example_unless_they_are_said_to_be_repositories(spark):
+    docs = documents(spark, *[{"text": f"token: {HEX_KEY}", "source": source} for source in "aabbc"])
+    for ownership, expected in ((Ownership(), (1, 1, LIVE)), (Ownership(repository="doc_id"), (3, 5, EXAMPLE))):
+        found = scan_secrets(docs, ownership).selectExpr("inline(secrets)")
+        assert found.select("n_owners", "n_repositories", "verdict").distinct().collect() == [expected]
+
+
 def test_repeated_rows_spread_nothing_and_other_columns_can_name_the_owners(spark):
     docs = documents(spark, *[{"doc_id": None, "text": ACCESS_KEY, "source": source} for source in "aaabbb"])
     rows = scan_secrets(docs, Ownership(owner="lang", repository="source")).collect()
