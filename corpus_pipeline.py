@@ -6,7 +6,7 @@ Each stage takes a session, the documents that the stage before it kept, and the
 Every stage works on whole texts of any length, returns no rows for none, and carries all columns along, nulls and
 extra ones included. Only the last adds columns, which replace any that have their names.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT [--work FOLDER]
 """
 
 import argparse
@@ -20,7 +20,8 @@ from lapsecast.llm.piece_model import tokenizer_file
 from lapsecast.llm.quality import drop_low_quality, fit_quality
 from lapsecast.llm.queries import PIECE_MODEL, read_table
 from lapsecast.llm.secret_scan import redact_secrets
-from lapsecast.session import get_spark, materialized, scratch_scope
+from lapsecast.session import get_spark, scratch_folder, scratch_scope
+from lapsecast.storage.snapshots import SnapshotFolder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +52,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret that is not a widely copied example, and mend `n_chars`.
 
-    Every row stays, a null text stays null, and all null sources count as one owner.
+    Every row stays, a null text stays null, and all null sources count as one owner. A value's spread is counted among
+    these documents, and not those dropped earlier, which can only make it look less like an example.
     """
     return redact_secrets(docs)
 
@@ -70,11 +72,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialized(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is published as Parquet in `work` and read again.
+
+    Started again with the same `work` folder, a stopped run repeats no stage that it had finished; so give changed
+    tables a new one. By default the results are scratch data in the shared folder.
+    """
+    results = SnapshotFolder(spark, work or scratch_folder(spark, "pipeline"), "stage")
+    docs, source = read_table(spark, sf_dir, "documents"), sf_dir
+    for name, stage in STAGES:
+        finished = results.find(name)
+        if finished is None or finished.manifest["source"] != source:
+            with scratch_scope(spark), results.publishing(name) as draft:
+                stage(spark, docs, sf_dir).write.parquet(draft.path)
+                draft.manifest = {"source": source}
+        source = results.get(name).path
+        docs = spark.read.parquet(source)
     return docs
 
 
@@ -82,7 +95,8 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder of the input tables")
     parser.add_argument("output", help="a new folder for the encoded documents")
+    parser.add_argument("--work", help="a folder that keeps each stage's result, so that a stopped run can resume")
     options = parser.parse_args()
     session = get_spark()
     with scratch_scope(session):
-        run(session, options.tables).write.parquet(options.output)
+        run(session, options.tables, options.work).write.parquet(options.output)
