@@ -31,12 +31,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     for report in REPORTS:
         command = commands.add_parser(report.__name__, help=report.__doc__, description=report.__doc__)
         command.add_argument("tables", help="the folder of the input tables")
-        command.add_argument("output", help="a new folder for the report")
+        command.add_argument("output", help="a new folder for the report; shards go to OUTPUT-shards")
         command.set_defaults(report=report)
     args = parser.parse_args(argv)
     spark = spark or get_spark()
+    places = {"path": f"{args.output.rstrip('/')}-shards"} if args.report is queries.document_shards else {}
     with scratch_scope(spark):
-        args.report(spark, args.tables).write.parquet(args.output)
+        args.report(spark, args.tables, **places).write.parquet(args.output)
 
 
 if __name__ == "__main__":

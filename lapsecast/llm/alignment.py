@@ -50,7 +50,9 @@ def _bitmaps(aligned: Alignment, first_slot: int) -> Bitmaps:
     return Bitmaps.of(*np.divmod(postings[order[firsts]], BLOCK_DOCUMENTS), np.add.reduceat(times[order], firsts))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], tokenizers: TokenizerPair, block_cells: int) -> Iterator[tuple[int, dict]]:
+def _blocks(
+    batches: Iterator[pa.RecordBatch], tokenizers: TokenizerPair, block_cells: int
+) -> Iterator[tuple[int, dict]]:
     """Block numbers, each with the columns of some of the block's documents or, at its end, of its postings."""
 
     def postings(bitmaps: Bitmaps) -> dict:

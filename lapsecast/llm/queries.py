@@ -145,7 +145,7 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_strings(spark: SparkSession, folder: str, length: int = 100) -> DataFrame:
-    """Per document: its bytes, those that repeat an earlier string of `length`, their runs, and a digest of the rest."""
+    """Per document: its bytes, those that repeat an earlier `length` of them, their runs, and the rest's digest."""
     annotated = RepeatIndex(read_table(spark, folder, "documents").select("doc_id", "text"), length).annotated()
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return annotated.select(

@@ -23,7 +23,8 @@ ID_BITS = 19
 _WORDS_PER_LINE = 32
 
 # The bytes in which white space or the space marker can end. After any other, a space begins a token in both models.
-_MAY_END_BLANK = np.isin(np.arange(256), [c.encode()[-1] for c in map(chr, range(0x3001)) if c.isspace() or c == MARKER])
+_BLANKS = [MARKER, *filter(str.isspace, map(chr, range(0x3001)))]
+_MAY_END_BLANK = np.isin(np.arange(256), [blank.encode()[-1] for blank in _BLANKS])
 
 
 class Tokens(NamedTuple):
@@ -84,8 +85,8 @@ class TokenizerPair:
         if second.rewrites_text or joins_words or not second.adds_prefix:
             raise ValueError(f"{piece_file} must add a leading space, keep texts as they are, and never join words")
 
-        vocabulary, alphabet = Tokenizer.from_str(self._description).get_vocab(), _byte_alphabet()
-        spelled = {number: entry.translate(alphabet).encode("latin-1", "replace") for entry, number in vocabulary.items()}
+        numbers, alphabet = Tokenizer.from_str(self._description).get_vocab(), _byte_alphabet()
+        spelled = {number: entry.translate(alphabet).encode("latin-1", "replace") for entry, number in numbers.items()}
         pieces = [
             bytes.fromhex(piece.text[3:-1]) if piece.kind == Kind.BYTE else piece.text.replace(MARKER, " ").encode()
             for piece in second.pieces

@@ -21,7 +21,8 @@ from tests.support import assert_same_rows, records
 
 ODD_TEXTS = [
     *(None, "", " ", "  ", "a", "a ", " a", "a  b   ", "x\n y\n\n z", "it's 'd <s> <|endoftext|> <0x41>"),
-    *("a ▁ marker", "\0", "日本語 の テキスト 😀", "1234567890" * 5, "b" + "a" * 3001, "=" * 999 + " " + "-" * 500),
+    *("a ▁ marker", "\0", "日本語 の テキスト 😀", "1234567890" * 5),
+    *("b" + "a" * 3001, "=" * 999 + " " + "-" * 500),
 ]
 
 
@@ -98,7 +99,8 @@ def test_bitmaps_count_and_score_like_their_postings(times):
     assert Bitmaps.load(bitmaps.stored()).scores(weights).tolist() == expected
 
 
-fragments = st.sampled_from([*" \n\t  　\x1c\x85▁'sé日1.", "  ", " the", "ing", "<s>"]) | st.text(max_size=3)
+BLANKS = " \n\t\x1c\x85\xa0\u2028\u3000▁"
+fragments = st.sampled_from([*BLANKS, *"'sé日1.", "  ", " the", "ing", "<s>"]) | st.text(max_size=3)
 
 
 @given(st.lists(st.lists(fragments, max_size=25).map("".join), max_size=12))
@@ -138,7 +140,8 @@ def test_scores_equal_brute_force_on_odd_rows(spark, request, fresh_tokenizers,
 
 
 def test_more_documents_than_a_block_holds(spark, fresh_tokenizers):
-    docs = spark.range(BLOCK_DOCUMENTS + 900, numPartitions=1).selectExpr("id AS doc_id", "repeat('a ', id % 3) AS text")
+    ids = spark.range(BLOCK_DOCUMENTS + 900, numPartitions=1)
+    docs = ids.selectExpr("id AS doc_id", "repeat('a ', id % 3) AS text")
     scores = AlignmentIndex(docs, fresh_tokenizers).scores().groupBy("n_links", "count_sum").count()
     assert sorted(map(tuple, scores.collect())) == [(0, 0, 3031), (2, 2 * 6061, 3031), (3, 3 * 6061, 3030)]
 

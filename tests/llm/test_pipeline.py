@@ -23,6 +23,7 @@ from tests.support import by_key
 # A credential made up for the tests.
 SECRET = "password=4be07a91c3d85f26e1"
 CLASHING = ["score", "label", "key", "node", "row", "shard", "items", "digest", "candidates", "n_tokens", "_metadata"]
+CLASHING += ["_salt", "_crowded"]
 
 
 def labels_of(docs):
@@ -89,3 +90,22 @@ def test_each_stage_catches_its_case_and_clean_documents_come_through(spark, med
     assert survivors == {0: clean, 5: f"{leaking} password=[REDACTED]"}
     assert len(rows) > 0.7 * len(given)
     assert all(row["parity"] and row["round_trip"] and row["n_chars"] == len(row["text"]) for row in rows.values())
+
+
+def test_a_restarted_pipeline_repeats_no_finished_stage(spark, small_dir, tmp_path, monkeypatch):
+    started = []
+
+    def stage(name):
+        def apply(_, docs, __):
+            started.append(name)
+            if started == list("abcd"):
+                raise InterruptedError
+            return docs.withColumn("lang", F.concat("lang", F.lit(name)))
+
+        return name, apply
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage, "abcde")))
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, small_dir, str(tmp_path))
+    assert corpus_pipeline.run(spark, small_dir, str(tmp_path)).first()["lang"].endswith("abcde")
+    assert started == list("abcdde")

@@ -21,3 +21,9 @@ def test_query_matches_its_sql(spark, medium_dir, query):
 def test_the_command_line_writes_a_report(spark, small_dir, tmp_path):
     main(["benchmark_overlap", small_dir, f"{tmp_path}/report"], spark)
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/report"), sql.BENCHMARK_OVERLAP, small_dir)
+
+
+def test_the_command_line_keeps_the_shards_beside_their_report(spark, small_dir, tmp_path):
+    main(["document_shards", small_dir, f"{tmp_path}/report"], spark)
+    files = [str(path) for path in (tmp_path / "report-shards").rglob("shard=*/*.parquet")]
+    assert spark.read.parquet(*files).count() == spark.read.parquet(f"{tmp_path}/report").count() > 0

@@ -68,9 +68,8 @@ def test_odd_rows_and_clashing_columns(spark):
     codebooks = quantizer.train()
     assert codebooks.tolist() == [[[0, 0], [-1, 0], [-1, 0], [4, 4]], [[0, 0], [0, 0], [0, 0], [4, 0]]]
     rows = records(quantizer.encode(codebooks).orderBy("vec_id"))
-    assert [(row["vec_id"], row["code"].hex(), row["error"]) for row in rows] == [
-        *[(None, "0303", 0), (5, "0000", 0), (6, "0100", 0), (6, "0100", 0)]
-    ]
+    coded = [(row["vec_id"], row["code"].hex(), row["error"]) for row in rows]
+    assert coded == [(None, "0303", 0), (5, "0000", 0), (6, "0100", 0), (6, "0100", 0)]
     assert {row[name] for row in rows for name in ("carried", "vector", "points")} == {"mine"}
 
 
