@@ -39,7 +39,7 @@ def feature_drift(baseline: DataFrame, current: DataFrame, threshold: float = P_
 
 
 def exact_feature_drift(baseline: DataFrame, current: DataFrame, threshold: float = P_VALUE_THRESHOLD) -> DataFrame:
-    """`feature_drift` with the exact p-value, marked `is_exact`, where both matrices are small; none if one is empty."""
+    """`feature_drift` with exact p-values, marked `is_exact`, where both matrices are small; none if one is empty."""
     tested = with_exact_p_values(_tested_features(baseline, current).where("n_ref > 0 AND n_cur > 0"))
     judged = tested.withColumn("drifted", F.col("p_value") < threshold)
     return judged.select(*REPORT_COLUMNS, "n_ref", "n_cur", "is_exact")

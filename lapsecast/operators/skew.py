@@ -87,7 +87,7 @@ def sketch_keys(frame: DataFrame, keys: Sequence[str]) -> FrequentKeys:
 
 
 def _suspects(frame: DataFrame, keys: Sequence[str], sketch: FrequentKeys, hot_rows: int) -> DataFrame | None:
-    """The rows of the keys that may be hot, unless none may. Where the sketch is too coarse to tell, all are counted."""
+    """The rows of the keys that may be hot, unless none may. If the sketch is too coarse to tell, all are counted."""
     number, name = _key_number(frame, keys), spare_name("suspect")
     if sketch.error > hot_rows:
         counted = frame.groupBy(number.alias(name)).count()

@@ -12,6 +12,7 @@ from lapsecast.models.learners import Learner, RegularizedBoosting
 from lapsecast.models.registry import NoModelError, Registry, ServingModel, load_champion
 from lapsecast.models.training import TrainingRun, train
 from lapsecast.scoring.predictions import publish_predictions
+from lapsecast.serving.prepared import prepare_published
 from lapsecast.session import side_by_side
 from lapsecast.sources.datasets import extract
 from lapsecast.sources.raw_snapshots import read_raw, write_raw
@@ -73,7 +74,8 @@ def run_daily(
     skip_training: bool = False,
     skip_registration: bool = False,
 ) -> DailyRun:
-    """Extract, build features, train, promote the better model, then score and publish, all under the stamp of `now`.
+    """Extract, build features, train, promote the better model, then score, publish and prepare the run for serving,
+    all under the stamp of `now`.
 
     To restart a stopped run, call this again with the same `now`. It keeps the extract, the matrix and the
     model that were finished, and neither records the run nor registers its model twice.
@@ -100,4 +102,5 @@ def run_daily(
         logger.info("Registered %s with F1 %.4f at stage %s", version["model_version"], cv_f1, version["stage"])
 
     predictions = publish_predictions(raw, serving_model(warehouse, workspace), now, workspace.predictions)
+    prepare_published(predictions, workspace.prepared)
     return DailyRun(extracted, features, training, version, predictions)

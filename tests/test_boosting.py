@@ -47,7 +47,8 @@ def plain_boosting(frame, training, learner):
             for split in (values[1:] + values[:-1]) / 2:
                 left, right = members & (x[:, feature] < split), members & ~(x[:, feature] < split)
                 gain = score(left) + score(right) - score(members)
-                allowed = gain >= learner.min_gain and min(hessian[left].sum(), hessian[right].sum()) >= learner.min_hessian
+                lighter = min(hessian[left].sum(), hessian[right].sum())
+                allowed = gain >= learner.min_gain and lighter >= learner.min_hessian
                 if allowed and (best is None or gain > best["gain"] + 1e-7):
                     best = {"feature": COLUMNS[feature], "split": split, "gain": gain}
         sums = {"gradient_sum": gradient[members].sum(), "hessian_sum": hessian[members].sum()}
@@ -110,7 +111,8 @@ def test_importances_are_mean_gains_as_shares(rows, models):
 
 def test_limits_that_no_split_meets_leave_single_leaves(rows):
     (model,) = boost(replace(SMALL, min_hessian=500.0), rows, COLUMNS)
-    assert [tree.nodes().tolist() for tree in model.trees] == [[1]] * SMALL.trees and not any(model.importances.values())
+    assert [tree.nodes().tolist() for tree in model.trees] == [[1]] * SMALL.trees
+    assert not any(model.importances.values())
 
 
 def test_many_values_are_cut_into_equal_shares(spark):

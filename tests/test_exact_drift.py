@@ -48,7 +48,7 @@ def test_only_small_samples_of_many_values_get_the_exact_p_value(spark, monkeypa
     compared = compare_samples(local_frame(spark, rows, "name string, is_current boolean, value double"), ["name"])
     limiting = with_fitting_test(compared)
     expected = {name: (False, row["p_value"]) for name, row in by_key(limiting, "name").items()}
-    found = {name: (row["is_exact"], row["p_value"]) for name, row in by_key(with_exact_p_values(limiting), "name").items()}
+    found = {row["name"]: (row["is_exact"], row["p_value"]) for row in with_exact_p_values(limiting).collect()}
     assert found == expected | {"apart": (True, pytest.approx(0.1)), "same": (True, 1)}
 
 

@@ -109,7 +109,7 @@ def test_without_a_champion_the_last_trained_model_serves(spark, small_dir):
     later = daily.run_daily(warehouse, workspace, NOW, skip_training=True)
     assert (earlier.version, later.training, daily.registry_of(workspace).exists()) == (None, None, False)
     assert later.predictions.manifest["model_version"] == "unregistered 20250629_000000"
-    for folder in (workspace.raw, workspace.features, workspace.predictions):
+    for folder in (workspace.raw, workspace.features, workspace.predictions, workspace.prepared):
         assert [snapshot.name for snapshot in folder.all()] == ["20250629_000000", "20250630_000000"]
 
 

@@ -57,7 +57,8 @@ def test_neither_preparing_again_nor_batching_changes_an_answer(spark, small_dir
 
     monkeypatch.setattr(prepared, "MAX_NAMED_STUDENTS", 5)
     early = F.col("requested_at") < "2025-06-28 15:00:00"
-    batches = [cached_answers(part, PreparedRuns.in_folder(folder, part)) for part in map(requests.where, (early, ~early))]
+    parts = requests.where(early), requests.where(~early)
+    batches = [cached_answers(part, PreparedRuns.in_folder(folder, part)) for part in parts]
     assert_matches_sql(batches[0].union(batches[1]), CACHED_ANSWERS, small_dir)
 
 

@@ -17,9 +17,7 @@ def day(offset):
 
 def test_the_version_of_a_time_is_what_promotion_leaves_of_those_registered_by_then(spark):
     scores = [None, None, 0.5, 0.5, None, 0.9, 0.2, 0.3, 0.1]
-    rows = [
-        model_version(number, cv_f1_mean=f1, registered_at=CUTOFF + timedelta(number)) for number, f1 in enumerate(scores)
-    ]
+    rows = [model_version(n, cv_f1_mean=f1, registered_at=CUTOFF + timedelta(n)) for n, f1 in enumerate(scores)]
     rows[6]["restored_version"] = 2
     rows[2]["registered_at"] += timedelta(2)
     versions, times = local_frame(spark, rows, VERSION_SCHEMA), [CUTOFF + timedelta(days) for days in range(-1, 9)]
@@ -33,7 +31,8 @@ def test_the_version_of_a_time_is_what_promotion_leaves_of_those_registered_by_t
 
 
 def test_a_restarted_replay_keeps_finished_days_and_measures_only_finished_weeks(spark, tmp_path, monkeypatch):
-    raw = raw_of(spark, dim_users=[student(1), student(2), student(3, age_days=-2)], study_streaks=study_days(1, -1, -9))
+    students = [student(1), student(2), student(3, age_days=-2)]
+    raw = raw_of(spark, dim_users=students, study_streaks=study_days(1, -1, -9))
     better = model_version(2, cv_f1_mean=0.9, intercept=2.0, registered_at=CUTOFF + timedelta(days=2, hours=10))
     versions = table(spark, "model_versions", [model_version(1, cv_f1_mean=0.5, intercept=-2.0), better])
     replay, period = Replay(spark, str(tmp_path)), (day(-1), day(3), CUTOFF + timedelta(10))
