@@ -109,7 +109,9 @@ def find_hot_keys(
     never what it returns.
     """
     hot_rows = int(frame.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    suspects = _suspects(frame, keys, sketch or sketch_keys(frame, keys), hot_rows)
+    sketch = sketch or sketch_keys(frame, keys)
+    # Without parts, a count that only picks the suspects would be the same as the one below.
+    suspects = frame if sketch.error > hot_rows and part is None else _suspects(frame, keys, sketch, hot_rows)
     if suspects is None:
         return None
     names, crowded = [spare_name(f"hot_{key}") for key in keys], spare_name("crowded")
