@@ -181,10 +181,9 @@ def _piece_id() -> Column:
     return F.xxhash64("anchor", "content")
 
 
-def _with_lists(docs: DataFrame, entries: DataFrame, key: str, name: str, how: str) -> DataFrame:
-    """Join the sorted list of each `key`'s entries, which are a few numbers each. If they are few, no text moves."""
-    stored = materialized(entries)
-    listed = stored.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(*entries.drop(key).columns))).alias(name))
+def _with_lists(docs: DataFrame, stored: DataFrame, key: str, name: str, how: str) -> DataFrame:
+    """Join the sorted list of each `key`'s stored rows, of a few numbers each. If they are few, no text moves."""
+    listed = stored.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(*stored.drop(key).columns))).alias(name))
     return docs.join(F.broadcast(listed), key, how) if has_few_rows(stored) else lookup_join(docs, listed, [key], how)
 
 
@@ -214,28 +213,31 @@ class RepeatIndex:
         self._docs, self._length, self._task_size = docs, length, task_size
         self._texts = docs.select(row_key().alias("key"), whole_text().alias("text")).select("*", "key.text_hash")
         self._place_type = f"struct<key {self._texts.schema['key'].dataType.simpleString()}, start long>"
+        n_bytes = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+        # Winnowing picks two positions in as many as a window has to choose from.
+        n_anchors = 2 * n_bytes / min(length / 2, MAX_WINDOWS)
+        self._tasks = max(math.ceil(n_anchors / task_size.anchors), docs.sparkSession.sparkContext.defaultParallelism)
         self._pieces = self._uncrowded(self._shared()).withColumn("piece", _piece_id())
 
+    def _stored(self, table: DataFrame) -> DataFrame:
+        """In as many files as the texts call for, however finely they or the session's shuffles are partitioned."""
+        return materialized(table.coalesce(self._tasks))
+
     def _shared(self) -> DataFrame:
         """The pieces whose `anchor` is not theirs alone: their `content`, `place`, and the anchor's offset `lead`."""
-        n_bytes = self._docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
-        # Winnowing picks two positions in as many as a window has to choose from.
-        n_anchors = 2 * n_bytes / min(self._length / 2, MAX_WINDOWS)
-        partitions = int(self._docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        buckets = max(math.ceil(n_anchors / self._task_size.anchors), partitions)
-        post = partial(_post_anchors, length=self._length, buckets=buckets, size=self._task_size.anchors)
+        post = partial(_post_anchors, length=self._length, buckets=self._tasks, size=self._task_size.anchors)
         schema = "bucket int, anchor array<long>, text_hash array<long>, number array<int>, settled array<boolean>"
         marks = (
             map_batches(self._texts.drop("key"), post, schema)
-            .repartitionById(buckets, "bucket")
+            .repartitionById(self._tasks, "bucket")
             .groupBy("bucket")
             .applyInArrow(_shared_pieces, "text_hash long, number int")
             .groupBy("text_hash", F.shiftright("number", 6).alias("word"))
             .agg(F.expr("bit_or(shiftleft(1L, number & 63)) AS bits"))
         )
-        marked = _with_lists(self._texts, marks, "text_hash", "marks", "inner")
+        marked = _with_lists(self._texts, self._stored(marks), "text_hash", "marks", "inner")
         schema = f"anchor long, content binary, lead int, place {self._place_type}"
-        return materialized(map_batches(marked, partial(_cut_marked, length=self._length), schema))
+        return self._stored(map_batches(marked, partial(_cut_marked, length=self._length), schema))
 
     def _uncrowded(self, pieces: DataFrame) -> DataFrame:
         """The same windows, with no anchor that has many more distinct pieces than a task may hold.
@@ -246,7 +248,7 @@ class RepeatIndex:
         for stride in _FINER_CUTS:
             counted = pieces.where(_piece_id() % one_in == 0).select("anchor", _piece_id()).distinct()
             crowded = counted.groupBy("anchor").count().where(F.col("count") * one_in > self._task_size.pieces)
-            crowded = materialized(crowded.select("anchor", F.lit(True).alias("crowded")))
+            crowded = self._stored(crowded.select("anchor", F.lit(True).alias("crowded")))
             if crowded.isEmpty():
                 break
             pieces = self._cut_finer(pieces.join(broadcast_if_few(crowded), "anchor", "left"), stride)
@@ -323,7 +325,7 @@ class RepeatIndex:
             F.max(F.when(F.col("holds_origin"), F.xxhash64(home))).alias("home"),
         )
         later = (
-            lookup_join(self._pieces.select("piece", "place"), materialized(per_piece), ["piece"], "inner")
+            lookup_join(self._pieces.select("piece", "place"), self._stored(per_piece), ["piece"], "inner")
             .selectExpr("place.*", "IF(xxhash64(place) = home, borrowed, repeated) AS windows")
             .where("windows != 0")
             .groupBy("key")
@@ -340,7 +342,7 @@ class RepeatIndex:
         """
         key, found = spare_name("key"), spare_name("spans")
         keyed = self._docs.withColumn(key, row_key())
-        joined = _with_lists(keyed, self._removed().withColumnRenamed("key", key), key, found, "left")
+        joined = _with_lists(keyed, self._stored(self._removed()).withColumnRenamed("key", key), key, found, "left")
         removed = F.coalesce(found, F.array().cast(_SPANS))
         added = {"removed": removed, "kept": _without_bytes(whole_text().cast("binary"), removed)}
         return joined.withColumns(added).drop(key, found)
