@@ -146,8 +146,10 @@ def test_more_documents_than_a_block_holds(spark, fresh_tokenizers):
     assert sorted(map(tuple, scores.collect())) == [(0, 0, 3031), (2, 2 * 6061, 3031), (3, 3 * 6061, 3030)]
 
 
-def test_no_documents_give_no_rows(spark, fresh_tokenizers):
-    assert AlignmentIndex(documents(spark), fresh_tokenizers).scores().count() == 0
+@pytest.mark.parametrize("texts", [[], [None, "", "▁"]], ids=["no_documents", "no_tokens"])
+def test_a_corpus_without_any_link(spark, fresh_tokenizers, texts):
+    scores = AlignmentIndex(documents(spark, *texts), fresh_tokenizers).scores()
+    assert scores.drop("doc_id").collect() == [(0, 0, 0, 0, "", 0, 0)] * len(texts)
 
 
 def test_tokenizers_that_rewrite_text_are_refused(piece_model):

@@ -16,8 +16,9 @@ from lapsecast.llm.secret_scan import scan_secrets
 from lapsecast.llm.sharding import ShardSet
 from lapsecast.llm.token_counts import count_tokens
 from lapsecast.llm.toxicity import fit_toxicity, score_toxicity
+from lapsecast.llm.url_filters import judge_urls
 from lapsecast.session import scratch_folder
-from tests.llm.support import documents, prose
+from tests.llm.support import documents, frame_of, prose
 from tests.support import by_key
 
 # A credential made up for the tests.
@@ -72,6 +73,18 @@ def test_a_stage_keeps_the_columns_of_odd_rows_and_of_no_rows(spark, small_dir,
         assert len(rows) == (6 if stage is corpus_pipeline.keep_one_per_class else 10), name
 
 
+def test_the_paths_for_large_data_keep_clashing_columns_of_hot_rows(spark, as_if_huge):
+    docs = documents(spark, *[f"{prose(1)} {SECRET}"] * 9, None).withColumns(dict.fromkeys(CLASHING, F.lit("kept")))
+    benchmark = documents(spark, prose(2, 12)).withColumnRenamed("doc_id", "item_id")
+    rules = frame_of(spark, "rule string, verdict string", ("net/", "block"))
+    for result in (
+        corpus_pipeline.redact_credentials(spark, docs, ""),
+        find_contamination(docs, benchmark, max_broadcast_bytes=150),
+        judge_urls(docs.withColumn("url", F.lit("http://a.net/")), rules, max_broadcast_bytes=0),
+    ):
+        assert [[row[name] for name in CLASHING[-2:]] for row in result.collect()] == [["kept"] * 2] * 10
+
+
 def test_each_stage_catches_its_case_and_clean_documents_come_through(spark, medium_dir, tmp_path):
     given = pq.read_table(f"{medium_dir}/documents.parquet").to_pandas()
     labels = pq.read_table(f"{medium_dir}/labels.parquet").to_pandas()
