@@ -53,18 +53,22 @@ class Tree:
         `histograms` holds, in `UNIT`s, the gradients and then the Hessians by node, one of the `features`, and bin.
         A split is the number of the first bin that goes right.
         """
-        first = 2**level
-        below = np.cumsum(histograms, axis=3)
-        left, right, total = below * UNIT, (below[..., -1:] - below) * UNIT, below[:, :, 0, -1] * UNIT
-        gains = learner.score(*left) + learner.score(*right) - learner.score(*total)[:, None, None]
-        lighter = np.minimum(left[1], right[1])
-        gains[(lighter <= 0) | (lighter < learner.min_hessian) | (gains < learner.min_gain)] = -np.inf
-
+        totals = histograms[:, :, 0].sum(axis=2)
         if level == 0:
-            self.sums[1] = total[:, 0]
-        splitting = np.flatnonzero(np.isfinite(gains).any(axis=(1, 2)))
-        feature, last_bin = np.divmod(gains.reshape(first, -1).argmax(axis=1)[splitting], gains.shape[2])
-        node, best = first + splitting, (splitting, feature, last_bin)
-        self.feature[node], self.split[node], self.gain[node] = features[feature], last_bin + 1, gains[best]
-        self.sums[2 * node], self.sums[2 * node + 1] = left[:, *best].T, right[:, *best].T
+            self.sums[1] = totals[:, 0] * UNIT
+        for place in np.flatnonzero(totals[1] * UNIT >= 2 * learner.min_hessian):
+            node, own = 2**level + place, histograms[:, place]
+            if level and self.feature[node // 2] < 0:
+                continue
+            # A cut after an empty bin parts the rows as the one before it does.
+            cells = np.flatnonzero(own[0] | own[1])
+            below = own.cumsum(axis=2).reshape(2, -1).take(cells, axis=1)
+            left, right = below * UNIT, (totals[:, place, None] - below) * UNIT
+            gains = learner.score(*left) + learner.score(*right) - learner.score(*self.sums[node])
+            gains[np.minimum(left[1], right[1]) < max(learner.min_hessian, UNIT)] = -np.inf
+            if gains.max(initial=-np.inf) >= learner.min_gain:
+                best = gains.argmax()
+                feature, last_bin = divmod(cells[best], learner.bins)
+                self.feature[node], self.split[node], self.gain[node] = features[feature], last_bin + 1, gains[best]
+                self.sums[2 * node], self.sums[2 * node + 1] = left[:, best], right[:, best]
         self.value[:] = learner.leaf_value(*self.sums.T)
