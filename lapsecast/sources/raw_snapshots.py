@@ -33,6 +33,9 @@ DEFAULT_BUCKET_ROWS = 4_000_000
 
 HEAVY_SHARE = 0.005
 
+# The datasets whose rows are put in order by time, for the trends of their scores.
+_ORDERED = ("quizzes", "writing")
+
 
 def _buckets_for(spark: SparkSession, n_rows: int) -> Buckets:
     needed = math.ceil(n_rows / int(spark.conf.get(BUCKET_ROWS_SETTING, str(DEFAULT_BUCKET_ROWS))))
@@ -42,8 +45,11 @@ def _buckets_for(spark: SparkSession, n_rows: int) -> Buckets:
 
 def _hot_users(raw: RawData, sketches: Mapping[str, FrequentKeys]) -> HotKeys | None:
     def hot_in(name: str) -> HotKeys | None:
-        # Study days have no time of day, and are never put in order.
-        minute = None if name == "streaks" else minute_number(F.col(TIME_COLUMNS[name]))
+        if name not in _ORDERED:
+            hot = find_hot_keys(raw.activity[name], ["user_id"], sketch=sketches[name])
+            return hot and replace(hot, crowded=False)
+        # Undated rows are never put in order, so they must not pass for one crowded minute.
+        minute = F.coalesce(minute_number(F.col(TIME_COLUMNS[name])), F.monotonically_increasing_id() % 2**16)
         return find_hot_keys(raw.activity[name], ["user_id"], minute, sketches[name])
 
     found = list(filter(None, in_parallel(raw.students.sparkSession, hot_in, ACTIVITY)))

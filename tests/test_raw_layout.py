@@ -21,7 +21,7 @@ from lapsecast.sources.queries import approx_heavy_accounts
 from lapsecast.sources.raw_snapshots import BUCKET_ROWS_SETTING, heavy_accounts, read_raw, write_raw
 from lapsecast.sources.sql import EXACT_ACCOUNT_ROWS
 from lapsecast.storage.workspace import Workspace
-from tests.support import CUTOFF, assert_matches_sql, by_key, jobs_started, run_sql, session_settings
+from tests.support import CUTOFF, assert_matches_sql, by_key, jobs_started, raw_of, run_sql, session_settings
 from tests.test_plan_shapes import plan_of
 
 
@@ -121,3 +121,14 @@ def test_heavy_accounts_come_from_the_manifest_alone(spark, snapshot, medium_dir
 
 def test_heavy_accounts_count_repeats_and_undated_rows(spark, awkward_dir):
     assert_heavy_within_bounds(by_key(approx_heavy_accounts(spark, awkward_dir), "dataset", "user_id"), awkward_dir)
+
+
+def test_only_dated_rows_that_are_put_in_order_make_a_minute_crowded(spark):
+    def load_with(completed_at):
+        row = {"user_id": 1, "loaded_at": CUTOFF, "last_seen": CUTOFF, "completed_at": completed_at}
+        rows = [row | {"attempt_id": number} for number in range(40)]
+        raw = raw_of(spark, quiz_attempts=rows, word_progress=rows)
+        return write_raw(raw, Workspace.scratch(spark).raw, "run").manifest["hot_load"]
+
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "39", "spark.sql.leafNodeDefaultParallelism": "2"}):
+        assert [load_with(None), load_with(CUTOFF)] == [KeyLoad.HOT, KeyLoad.CROWDED]
