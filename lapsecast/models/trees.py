@@ -4,6 +4,7 @@ Nodes are numbered like a heap: the root is 1, and the children of k are 2k, for
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -35,11 +36,11 @@ class Tree:
         """The numbers of the nodes that exist."""
         return np.append(1, np.flatnonzero(self.feature.repeat(2)[: len(self.feature)] >= 0))
 
-    def leaves_of(self, columns: np.ndarray) -> np.ndarray:
-        """The leaf that each row reaches, from an array with one line per feature."""
+    def leaves_of(self, columns: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
+        """The leaf that each of the `rows`, by default all, reaches, from an array with one line per feature."""
         n_rows = columns.shape[1]
-        rows, node = np.arange(n_rows), np.ones(n_rows, np.int64)
-        splits = self.feature >= 0
+        rows = np.arange(n_rows) if rows is None else rows
+        node, splits = np.ones(len(rows), np.int64), self.feature >= 0
         # No value is below a leaf's limit, so a row that has arrived stays where it is.
         right = np.where(splits, 2 * np.arange(len(splits)) + 1, np.arange(len(splits)))
         limit, line = np.where(splits, self.split, -np.inf), self.feature.clip(0) * n_rows
@@ -47,28 +48,63 @@ class Tree:
             node = right[node] - (columns.take(line[node] + rows) < limit[node])
         return node
 
-    def deepen(self, level: int, histograms: np.ndarray, features: np.ndarray, learner: RegularizedBoosting) -> None:
-        """Give each node of a level its best allowed split, if it has one; the first feature and bin win a tie.
 
-        `histograms` holds, in `UNIT`s, the gradients and then the Hessians by node, one of the `features`, and bin.
-        A split is the number of the first bin that goes right.
+class Cells(NamedTuple):
+    """The layout of a node's histogram: the bins of the `features` end to end, each feature's from its offset on."""
+
+    features: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, features: np.ndarray, n_bins: np.ndarray) -> "Cells":
+        """For some of the features, given every feature's number of bins."""
+        return cls(features, np.append(0, n_bins[features].cumsum()))
+
+
+class Growth:
+    """A `tree` in the making, and the nodes whose histograms are `wanted` for its next level; none once it is done.
+
+    Of two siblings only the lighter is wanted, since the other's histogram is their parent's less its own. Siblings
+    that are both too light to be split are not counted at all.
+    """
+
+    def __init__(self, learner: RegularizedBoosting, cells: Cells):
+        self._learner, self._cells, self._parents = learner, cells, None
+        self.tree, self.wanted = Tree.unsplit(learner.depth), np.array([1])
+
+    def _best_cuts(self, histograms: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Per node: the last cell that goes left, the gain, and the sums of either side. The first cell wins a tie."""
+        learner, offsets = self._learner, self._cells.offsets
+        running = histograms.cumsum(axis=2)
+        totals = running[:, :, offsets[1] - 1, None]
+        # The bins of each earlier feature add up to the node's total.
+        below = running - totals * np.arange(len(offsets) - 1).repeat(np.diff(offsets))
+        left, right = below * UNIT, (totals - below) * UNIT
+        gains = learner.score(*left) + learner.score(*right) - learner.score(*totals * UNIT)
+        gains[np.minimum(left[1], right[1]) < max(learner.min_hessian, UNIT)] = -np.inf
+        place, best = np.arange(len(gains)), gains.argmax(axis=1)
+        return best, gains[place, best], left[:, place, best].T, right[:, place, best].T
+
+    def deepen(self, counted: np.ndarray) -> None:
+        """Give the wanted nodes and their siblings their best allowed splits, if they have any.
+
+        `counted` holds, in `UNIT`s, the gradients and then the Hessians by wanted node and cell. A split is the number
+        of the first bin that goes right.
         """
-        totals = histograms[:, :, 0].sum(axis=2)
-        if level == 0:
-            self.sums[1] = totals[:, 0] * UNIT
-        for place in np.flatnonzero(totals[1] * UNIT >= 2 * learner.min_hessian):
-            node, own = 2**level + place, histograms[:, place]
-            if level and self.feature[node // 2] < 0:
-                continue
-            # A cut after an empty bin parts the rows as the one before it does.
-            cells = np.flatnonzero(own[0] | own[1])
-            below = own.cumsum(axis=2).reshape(2, -1).take(cells, axis=1)
-            left, right = below * UNIT, (totals[:, place, None] - below) * UNIT
-            gains = learner.score(*left) + learner.score(*right) - learner.score(*self.sums[node])
-            gains[np.minimum(left[1], right[1]) < max(learner.min_hessian, UNIT)] = -np.inf
-            if gains.max(initial=-np.inf) >= learner.min_gain:
-                best = gains.argmax()
-                feature, last_bin = divmod(cells[best], learner.bins)
-                self.feature[node], self.split[node], self.gain[node] = features[feature], last_bin + 1, gains[best]
-                self.sums[2 * node], self.sums[2 * node + 1] = left[:, best], right[:, best]
-        self.value[:] = learner.leaf_value(*self.sums.T)
+        tree, learner, (features, offsets) = self.tree, self._learner, self._cells
+        if self._parents is None:
+            nodes, histograms = self.wanted, counted
+            tree.sums[1] = counted[:, 0, : offsets[1]].sum(axis=1) * UNIT
+        else:
+            nodes, histograms = np.append(self.wanted, self.wanted ^ 1), np.hstack([counted, self._parents - counted])
+        cell, gain, left, right = self._best_cuts(histograms)
+        position, splits = np.searchsorted(offsets, cell, "right") - 1, gain >= learner.min_gain
+        parents = nodes[splits]
+        tree.feature[parents], tree.gain[parents] = features[position][splits], gain[splits]
+        tree.split[parents] = (cell - offsets[position] + 1)[splits]
+        tree.sums[2 * parents], tree.sums[2 * parents + 1] = left[splits], right[splits]
+        tree.value[:] = learner.leaf_value(*tree.sums.T)
+
+        heavy_enough = np.maximum(left[:, 1], right[:, 1]) >= 2 * learner.min_hessian
+        goes_on = splits & heavy_enough & (2 * nodes < 2**learner.depth)
+        self.wanted, self._parents = (2 * nodes + (right[:, 1] < left[:, 1]))[goes_on], histograms[:, goes_on]

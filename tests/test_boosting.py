@@ -5,8 +5,9 @@ import pytest
 
 from lapsecast.features.catalogue import FEATURES, LABEL
 from lapsecast.models import queries
-from lapsecast.models.boosting import NO_FOLD, boost, candidate_splits
+from lapsecast.models.boosting import NO_FOLD, boost, candidate_splits, grow
 from lapsecast.models.fitted import load_model
+from lapsecast.models.histograms import Block, Fit
 from lapsecast.models.learners import RegularizedBoosting
 from tests import brute_force
 from tests.support import CUTOFF, by_key, jobs_started
@@ -40,7 +41,7 @@ def plain_boosting(frame, training, learner):
     def score(members):
         return shrunk(members) ** 2 / (hessian[members].sum() + learner.l2)
 
-    def grow(node, reached):
+    def subtree(node, reached):
         members, best = reached & sampled, None
         for feature in learner.sampled_features(len(trees), len(COLUMNS)) if node < 2**learner.depth else ():
             values = np.unique(x[~np.isnan(x[:, feature]), feature])
@@ -58,13 +59,13 @@ def plain_boosting(frame, training, learner):
             log_odds[reached] += value
             return {node: own | {"leaf_value": value}}
         goes_left = frame[best["feature"]].to_numpy(float) < best["split"]
-        return {node: own | best} | grow(2 * node, reached & goes_left) | grow(2 * node + 1, reached & ~goes_left)
+        return {node: own | best} | subtree(2 * node, reached & goes_left) | subtree(2 * node + 1, reached & ~goes_left)
 
     while len(trees) < learner.trees:
         probability = 1 / (1 + np.exp(-log_odds))
         gradient, hessian = weights * (probability - y), weights * probability * (1 - probability)
         sampled = training & learner.sampled_rows(len(trees), frame["draw"].to_numpy().view(np.uint64))
-        trees.append(grow(1, np.ones(len(y), bool)))
+        trees.append(subtree(1, np.ones(len(y), bool)))
     return trees, 1 / (1 + np.exp(-log_odds))
 
 
@@ -98,6 +99,23 @@ def test_many_tasks_grow_the_very_same_trees_in_passes_that_the_folds_share(spar
     assert SMALL.trees * SMALL.depth <= len(jobs) < 2 * SMALL.trees * SMALL.depth
 
 
+def test_a_pass_counts_only_bins_that_exist_and_the_lighter_of_siblings_that_may_split(monkeypatch):
+    ids, passes, count = np.arange(400), [], Block.histograms
+    bins = np.array([ids >= 300, ids % 5], np.uint8)
+    block = Block(bins, ids >= 300, np.ones(400, np.int8), ids.astype(np.uint64), np.zeros((1, 400)))
+
+    def recorded(self, step):
+        counted = count(self, step)
+        passes.append((step.wanted[0].tolist(), counted.shape))
+        return counted
+
+    monkeypatch.setattr(Block, "histograms", recorded)
+    learner = RegularizedBoosting(trees=1, row_sampling=1.0, feature_sampling=1.0)
+    for min_hessian in (3.0, 30.0):
+        grow(block, replace(learner, min_hessian=min_hessian), [Fit(NO_FOLD, 1.0)], np.array([2, 5]))
+    assert passes == [([1], (2, 1, 7)), ([3], (2, 1, 7)), ([1], (2, 1, 7))]
+
+
 def test_a_saved_model_comes_back_unchanged(spark, models, tmp_path):
     models[0].save(spark, str(tmp_path))
     loaded = load_model(spark, str(tmp_path))
