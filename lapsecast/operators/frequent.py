@@ -1,7 +1,8 @@
 """A small, mergeable summary of how often each key occurs, from which the heavy keys can be read off.
 
 It is the summary of Misra and Gries, merged as Agarwal and others describe (2012). Tasks fill Spark's frequent-items
-sketch, so only sketches are shuffled, however many keys there are.
+sketch, so only sketches are shuffled, however many keys there are. Keys that are heavy for one task and yet a tiny
+share of their table are below any small summary's error; `screen_keys` finds those.
 """
 
 from collections import Counter
@@ -21,6 +22,10 @@ _TRACKED_KEYS = 6 * CAPACITY
 # The tasks' sketches are merged in this many groups, so that no task has to read them all.
 _MERGE_GROUPS = 64
 
+# Screening expects to meet a key that is right at the limit this often, and lists it if it meets it half as often.
+# By Chernoff's bound it meets it less often with a probability under exp(-39).
+SCREENED_ROWS = 256
+
 
 @dataclass(frozen=True)
 class FrequentKeys:
@@ -68,3 +73,13 @@ class FrequentKeys:
     def from_json(cls, stored: Mapping) -> "FrequentKeys":
         """The inverse of `to_json`."""
         return cls(stored["n_rows"], stored["error"], {int(key): count for key, count in stored["counts"].items()})
+
+
+def screen_keys(keys: DataFrame, rows: int) -> DataFrame:
+    """The distinct rows of `keys` that may occur more than `rows` times, which must be at least `SCREENED_ROWS`.
+
+    Only `SCREENED_ROWS` in every `rows` are shuffled, each drawn on its own, so neither the table's size nor its order
+    matters. A key above the limit is overlooked once in 10**17 times, and one with a quarter of it is hardly listed.
+    """
+    drawn = keys.sample(fraction=SCREENED_ROWS / rows, seed=0).select(F.struct("*").alias("key"))
+    return drawn.groupBy("key").count().where(F.col("count") >= SCREENED_ROWS // 2).select("key.*")

@@ -7,7 +7,7 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsecast.operators.frequent import FrequentKeys
+from lapsecast.operators.frequent import SCREENED_ROWS, FrequentKeys, screen_keys
 from lapsecast.operators.reshape import spare_name
 from lapsecast.operators.small import broadcast_if_few, local_frame
 from lapsecast.session import materialized
@@ -87,16 +87,17 @@ def sketch_keys(frame: DataFrame, keys: Sequence[str]) -> FrequentKeys:
 
 
 def _suspects(frame: DataFrame, keys: Sequence[str], sketch: FrequentKeys, hot_rows: int) -> DataFrame | None:
-    """The rows of the keys that may be hot, unless none may. If the sketch is too coarse to tell, all are counted."""
+    """The rows of the keys that may be hot, unless none may. Where the sketch is too coarse, keys are screened."""
     number, name = _key_number(frame, keys), spare_name("suspect")
-    if sketch.error > hot_rows:
-        counted = frame.groupBy(number.alias(name)).count()
-        listed = broadcast_if_few(materialized(counted.where(F.col("count") > hot_rows).select(name)))
-    elif numbers := sketch.may_exceed(hot_rows):
-        listed = F.broadcast(local_frame(frame.sparkSession, [{name: value} for value in numbers], f"{name} bigint"))
+    if sketch.error <= hot_rows:
+        numbers = [{name: value} for value in sketch.may_exceed(hot_rows)]
+        listed = F.broadcast(local_frame(frame.sparkSession, numbers, f"{name} bigint")) if numbers else None
+    elif hot_rows >= SCREENED_ROWS:
+        screened = materialized(screen_keys(frame.select(number.alias(name)), hot_rows))
+        listed = None if screened.isEmpty() else broadcast_if_few(screened)
     else:
-        return None
-    return frame.join(listed, number == F.col(name), "left_semi")
+        return frame
+    return None if listed is None else frame.join(listed, number == F.col(name), "left_semi")
 
 
 def find_hot_keys(
@@ -109,9 +110,7 @@ def find_hot_keys(
     never what it returns.
     """
     hot_rows = int(frame.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    sketch = sketch or sketch_keys(frame, keys)
-    # Without parts, a count that only picks the suspects would be the same as the one below.
-    suspects = frame if sketch.error > hot_rows and part is None else _suspects(frame, keys, sketch, hot_rows)
+    suspects = _suspects(frame, keys, sketch or sketch_keys(frame, keys), hot_rows)
     if suspects is None:
         return None
     names, crowded = [spare_name(f"hot_{key}") for key in keys], spare_name("crowded")

@@ -14,7 +14,7 @@ from lapsecast.features.matrix import feature_matrices, feature_matrix
 from lapsecast.features.sql import TRAINING_MATRIX
 from lapsecast.functions.times import instant
 from lapsecast.operators import frequent
-from lapsecast.operators.frequent import CAPACITY, FrequentKeys
+from lapsecast.operators.frequent import CAPACITY, FrequentKeys, screen_keys
 from lapsecast.operators.skew import HOT_KEY_ROWS_SETTING, KeyLoad, find_hot_keys, sketch_keys
 from lapsecast.sources.datasets import extract_folder
 from lapsecast.sources.queries import approx_heavy_accounts
@@ -24,6 +24,9 @@ from lapsecast.storage.workspace import Workspace
 from tests.support import CUTOFF, assert_matches_sql, by_key, jobs_started, raw_of, run_sql, session_settings
 from tests.test_plan_shapes import plan_of
 
+# The summary of a trillion rows, whose error is far above what one task may hold.
+TOO_COARSE = FrequentKeys(10**12, 10**12 // CAPACITY, {})
+
 
 @pytest.fixture
 def many_keys(spark):
@@ -56,9 +59,21 @@ def test_merging_again_and_again_keeps_the_size_and_the_error_bounded(batches):
 
 
 @pytest.mark.parametrize("hot_rows, hot", [(6_000, {-1}), (5_999, {-1, -2}), (1, {-1, -2})])
-def test_every_key_above_the_limit_is_found_whether_or_not_the_sketch_can_tell(spark, many_keys, hot_rows, hot):
+@pytest.mark.parametrize("sketch", [None, TOO_COARSE])
+def test_every_key_above_the_limit_is_found_whether_or_not_the_sketch_can_tell(spark, many_keys, sketch, hot_rows, hot):
     with session_settings(spark, {HOT_KEY_ROWS_SETTING: str(hot_rows)}):
-        assert {row[0] for row in find_hot_keys(many_keys, ["key"]).table.collect()} == hot
+        assert {row[0] for row in find_hot_keys(many_keys, ["key"], sketch=sketch).table.collect()} == hot
+
+
+@pytest.mark.parametrize("heavy_key", ["id div 5001", "id % 200"], ids=["in runs", "spread evenly"])
+def test_screening_lists_all_keys_just_above_the_limit_and_none_far_below(spark, heavy_key):
+    rows = spark.range(200 * 5001 + 300_000, numPartitions=7)
+    keys = rows.selectExpr(f"IF(id < 200 * 5001, nullif({heavy_key}, 0), -1 - id % 300) AS count")
+    assert {row[0] for row in screen_keys(keys, 5000).collect()} == {None, *range(1, 200)}
+
+
+def test_screening_can_rule_out_every_key(many_keys):
+    assert find_hot_keys(many_keys.where("key != -1"), ["key"], sketch=TOO_COARSE) is None
 
 
 def test_keys_that_a_sketch_rules_out_are_never_counted(spark, many_keys):
