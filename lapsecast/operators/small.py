@@ -6,10 +6,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 MAX_BROADCAST_ROWS = 500_000
 
+# For the strings, binaries and collections of a table together; the number of rows bounds the rest.
+MAX_BROADCAST_BYTES = 64 * 2**20
+
 
 def local_frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType | str) -> DataFrame:
     """A table from dicts. It travels as Arrow, so reading it needs no Python worker and Spark knows its size."""
@@ -26,9 +29,22 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[dict]:
     return [row.asDict(recursive=True) for row in rows]
 
 
+def _varies_in_size(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return any(_varies_in_size(field.dataType) for field in kind)
+    return isinstance(kind, StringType | BinaryType | ArrayType | MapType)
+
+
 def has_few_rows(table: DataFrame) -> bool:
-    """Count a stored table of short rows: whether it, or any table with no more rows, may be broadcast."""
-    return table.count() <= MAX_BROADCAST_ROWS
+    """Measure a stored table: whether its rows are few and short enough to broadcast it, or any table no larger."""
+    if table.count() > MAX_BROADCAST_ROWS:
+        return False
+    plain = table.toDF(*[f"column_{place}" for place in range(len(table.columns))])
+    varying = [field.name for field in plain.schema if _varies_in_size(field.dataType)]
+    if not varying:
+        return True
+    n_bytes = plain.agg(F.sum(F.octet_length(F.struct(*varying).cast("string")))).first()[0]
+    return (n_bytes or 0) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_few(table: DataFrame) -> DataFrame:
