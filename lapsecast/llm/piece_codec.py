@@ -156,9 +156,10 @@ def encode_texts(docs: DataFrame, model_file: str | Path, threads: int = 2) -> D
     """Add or replace `token_ids` and `n_tokens` for each whole `text`, without begin or end tokens.
 
     `parity` says that the rebuilt tokenizer agreed with the sentencepiece library; where it did not, the library's
-    ids are returned. `round_trip` says that decoding gives the text back, which it cannot for a text that holds
-    the marker U+2581 itself or that the model normalises. Null and empty texts have no tokens, and all rows and
-    other columns stay. Each task encodes on `threads` threads, so consider raising `spark.task.cpus` with them.
+    ids are returned. Both encode the words as this module has cut them, so it cannot see a fault in that cutting.
+    `round_trip` says that decoding gives the text back, which it cannot for a text that holds the marker U+2581
+    itself or that the model normalises. Null and empty texts have no tokens, and all rows and other columns stay.
+    Each task encodes on `threads` threads, so consider raising `spark.task.cpus` with them.
     """
     codec = PieceCodec(Path(model_file).read_bytes(), threads)
     schema = "token_ids array<int>, n_tokens long, parity boolean, round_trip boolean"

@@ -23,6 +23,9 @@ SAMPLE = SampleBound(documents=4_000, text_bytes=12 * 2**20)
 PASSAGE_WORDS = 64
 VOCABULARY_WORDS = 128
 
+# A longer run without white space, as in Chinese or in encoded data, counts as several words.
+WORD_BYTES = 64
+
 _ENCODING_SIZE, _ATTENTION_SIZE = 32, 16
 _RATE, _WEIGHT_DECAY = 0.02, 1e-4
 
@@ -52,6 +55,10 @@ class Bags(NamedTuple):
     word_offsets: np.ndarray
 
 
+def _words(texts: pa.Array) -> Words:
+    return Words(texts, NOT_BLANK, WORD_BYTES)
+
+
 def _repeats(hashes: np.ndarray, words: Words, passages: np.ndarray, count: int) -> list[np.ndarray]:
     """Per passage, how many of its hashes came earlier in the passage, and how many earlier in the text."""
     bits = count.bit_length()
@@ -147,7 +154,7 @@ class QualityModel(TextModel):
     """Its terms are the common words. Its size is fixed, at some tens of kilobytes."""
 
     def __call__(self, texts: pa.Array) -> pa.StructArray:
-        words = Words(texts, NOT_BLANK)
+        words = _words(texts)
         bags, filled = passage_bags(words, self.terms), words.counts > 0
         offsets = np.unique(bags.offsets)
         network = GatedAttention(self.parameters, bags.features.astype(np.float64), offsets)
@@ -164,7 +171,7 @@ def _common_words(texts: pa.Array) -> HashSet:
     """The words that the most texts have."""
     seen = [np.empty(0, np.uint64)]
     for part in slices(texts):
-        words = Words(part, NOT_BLANK)
+        words = _words(part)
         seen.append(words.hashes[np.unique(words.hashes + words.owners.view(np.uint64), return_index=True)[1]])
     hashes, counts = np.unique(np.concatenate(seen), return_counts=True)
     return HashSet(np.sort(hashes[np.argsort(-counts, kind="stable")[:VOCABULARY_WORDS]]))
@@ -181,7 +188,7 @@ def fit_quality(
     texts, targets, weights = fetch_sample(labelled_sample(docs, labels, label, bound))
     vocabulary, batches, done = _common_words(texts), [], 0
     for part in slices(texts):
-        bags = passage_bags(Words(part, NOT_BLANK), vocabulary)
+        bags = passage_bags(_words(part), vocabulary)
         rows = done + np.flatnonzero(np.diff(bags.offsets))
         batches.append((bags.features, np.unique(bags.offsets), rows))
         done += len(part)
@@ -204,7 +211,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     weighed most, the first on a tie, in code points.
 
     A null, empty or blank text scores 0 and has a null focus. All rows and other columns stay; nothing is shuffled.
-    Passages are cut at ASCII white space, so a text without any is one passage however long it is.
+    Words end at ASCII white space or after `WORD_BYTES`, so a passage holds about 4 KiB of them at most, in any script.
     """
     return with_kernel_columns(docs, model, _SCHEMA)
 

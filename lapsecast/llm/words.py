@@ -12,6 +12,7 @@ from lapsecast.llm.arrays import GOLDEN, bytes_of, mix, offsets_of, owners_of, r
 ALPHANUMERIC = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 NOT_BLANK = bytes(not bytes([byte]).isspace() for byte in range(256))
 
+_MOST_TRAILING_BYTES = 3
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -19,9 +20,10 @@ class Words:
     """The words of some texts with A-Z lower-cased, numbered through all the texts.
 
     `starts` and `ends` are byte positions in `data`, and text `i` owns the words `firsts[i]` to `firsts[i + 1]`.
+    With `longest`, a run of word bytes starts a new word at each character that holds a multiple of so many of them.
     """
 
-    def __init__(self, texts: pa.Array, word_bytes: bytes):
+    def __init__(self, texts: pa.Array, word_bytes: bytes, longest: int | None = None):
         self.text_starts, self.data = bytes_of(texts)
         self._lowered = self.data.tobytes().lower() + b" " * 8
         inside = np.frombuffer((b" " + self._lowered).translate(word_bytes), bool)
@@ -29,10 +31,21 @@ class Words:
         continues[self.text_starts] = False
         self.starts = np.flatnonzero(inside[1:] & ~continues)
         self.ends = np.flatnonzero(inside[:-1] & ~continues)
+        if longest:
+            self._cut_runs(longest)
         self.lengths = self.ends - self.starts
         self.firsts = np.searchsorted(self.starts, self.text_starts)
         self.counts = np.diff(self.firsts)
 
+    def _cut_runs(self, longest: int) -> None:
+        long = np.flatnonzero(self.ends - self.starts > longest)
+        n_cuts = (self.ends[long] - self.starts[long] - 1) // longest
+        run = np.repeat(long, n_cuts)
+        cuts = self.starts[run] + ranges(1, n_cuts) * longest
+        for _ in range(_MOST_TRAILING_BYTES):
+            cuts -= (self.data[cuts] & 0xC0) == 0x80
+        self.starts, self.ends = np.insert(self.starts, run + 1, cuts), np.insert(self.ends, run, cuts)
+
     def __len__(self) -> int:
         return len(self.starts)
 

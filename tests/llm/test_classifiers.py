@@ -80,9 +80,23 @@ def test_attention_finds_the_one_bad_passage_at_the_end_of_a_long_text(spark, qu
     assert drop_low_quality(docs, quality_model).collect() == docs.where("doc_id = 0").collect()
 
 
+def test_long_runs_are_cut_between_characters_and_nothing_is_lost():
+    texts = ["", "a" * 8, "b" * 9 + " c", "d" + "é語😀" * 7]
+    words = Words(pa.array(texts), NOT_BLANK, longest=8)
+    cut = [words.data[start:end].tobytes().decode() for start, end in zip(words.starts, words.ends)]
+    assert cut[:4] == ["a" * 8, "b" * 8, "b", "c"] and "".join(cut[4:]) == texts[3]
+    assert words.counts.tolist() == [0, 1, 3, 8] and words.lengths.max() <= 8 + 3
+
+
+def test_a_text_without_spaces_has_passages_of_bounded_length(quality_model):
+    text = "".join(random.Random(0).choices("天地玄黄宇宙洪荒", k=63_000))
+    focus = quality_model(pa.array([text]))[0].as_py()["focus"]
+    assert 0 < len(text[focus["start"] : focus["end"]].encode()) <= 4096 + 3
+
+
 def plain_passages(text, vocabulary):
     """Each passage's span in bytes and its features."""
-    found = list(re.finditer(rb"\S+", text))
+    found = list(re.finditer(rb"\S{1,64}", text))
     words, count = [word[0].lower() for word in found], math.ceil(len(found) / 64)
     triples = [tuple(words[place : place + 3]) for place in range(len(words))]
     for first, last in pairwise(number * len(words) // count for number in range(count + 1)):
@@ -105,7 +119,7 @@ def plain_passages(text, vocabulary):
 
 def test_quality_scores_and_focus_equal_a_plain_loop_over_passages(quality_model):
     weights = quality_model.parameters
-    for text in [b"A a a", f"{prose(3, 200)}\n{MENU} {'x' * 30}".encode(), prose(4, 129).encode()]:
+    for text in [b"A a a", f"{prose(3, 200)}\n{MENU} {'x' * 30} {'y-z' * 2000}".encode(), prose(4, 129).encode()]:
         attended = []
         for span, features in plain_passages(text, quality_model.terms):
             encoded = np.tanh(features @ weights["encoder"] + weights["encoder_bias"])
@@ -202,6 +216,17 @@ def test_both_labels_are_recognised_in_held_out_documents(spark, label, least_ac
     assert (tested["predicted"] == tested[label]).groupby(tested[label]).mean().min() >= least_accuracy
 
 
+def test_joined_clean_texts_score_higher_though_no_sentence_of_them_offends(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = (queries.read_table(spark, folder, name) for name in ("documents", "labels"))
+    model = fit_toxicity(docs, labels)
+    clean = docs.join(labels.where("toxic = 0"), "doc_id").dropna(subset="text").orderBy("doc_id").limit(400)
+    texts = [row["text"] for row in clean.collect() if model(pa.array([row["text"]]))[0].as_py()["score"] < 0.5]
+    joined = model(pa.array(["\n".join(texts[:count]) for count in (1, 20, 400)])).to_pylist()
+    assert joined[0]["score"] < joined[1]["score"] < joined[2]["score"]
+    assert all(sentence["score"] < 0.5 for sentence in joined[2]["offending"])
+
+
 @pytest.mark.parametrize("label", REPORTS)
 def test_held_out_labels_and_other_columns_change_no_score(spark, small_dir, tmp_path, label):
     query, folds, fold = REPORTS[label]
