@@ -37,7 +37,15 @@ from lapsecast.llm.arrays import (
     structs,
 )
 from lapsecast.llm.suffix_array import EnhancedSuffixArray
-from lapsecast.llm.tasks import map_batches, row_key, row_slices, whole_text, with_kernel_columns, with_text
+from lapsecast.llm.tasks import (
+    map_batches,
+    releasing_shuffles,
+    row_key,
+    row_slices,
+    whole_text,
+    with_kernel_columns,
+    with_text,
+)
 from lapsecast.operators.reshape import spare_name
 from lapsecast.operators.skew import lookup_join
 from lapsecast.operators.small import broadcast_if_few, has_few_rows
@@ -220,8 +228,12 @@ class RepeatIndex:
         self._pieces = self._uncrowded(self._shared()).withColumn("piece", _piece_id())
 
     def _stored(self, table: DataFrame) -> DataFrame:
-        """In as many files as the texts call for, however finely they or the session's shuffles are partitioned."""
-        return materialized(table.coalesce(self._tasks))
+        """In as many files as the texts call for, however finely they or the session's shuffles are partitioned.
+
+        The disks then hold the shuffles of one step at a time.
+        """
+        with releasing_shuffles(table.sparkSession):
+            return materialized(table.coalesce(self._tasks))
 
     def _shared(self) -> DataFrame:
         """The pieces whose `anchor` is not theirs alone: their `content`, `place`, and the anchor's offset `lead`."""

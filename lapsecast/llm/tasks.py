@@ -1,6 +1,7 @@
 """Running this package's Arrow kernels inside Spark tasks."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -20,6 +21,8 @@ SLICE_SIZE = 2**19
 # A batch is held several times over, by the JVM and by Python, and ten thousand documents make a large one.
 _BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 Kernel = Callable[[pa.Array], pa.StructArray]
 BatchWork = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -56,6 +59,23 @@ def _prepare_session(spark: SparkSession) -> None:
     spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, _BATCH_BYTES))
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of the block's queries as each ends, and not at some later garbage collection.
+
+    That suits queries whose result is stored, since nothing reads their shuffles again. A session that has chosen
+    for itself keeps its choice, and any other is left as it was found.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+
+
 def map_batches(frame: DataFrame, work: BatchWork, schema: str) -> DataFrame:
     """`mapInArrow` for this package's code. `work` is broadcast, so the caller must have bounded its size."""
     _prepare_session(frame.sparkSession)
