@@ -46,7 +46,7 @@ class TreeEnsemble:
         @F.arrow_udf("double")
         def probability(vectors: pa.Array) -> pa.Array:
             lines = feature_lines(vectors, len(self.features))
-            log_odds = sum(tree.value[tree.leaves_of(lines)] for tree in self.trees)
+            log_odds = sum(tree.value.take(tree.leaves_of(lines)) for tree in self.trees)
             return pa.array(1 / (1 + np.exp(-log_odds)))
 
         return matrix.withColumn("probability", probability(feature_vector(self.features)))

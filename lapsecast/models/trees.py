@@ -36,16 +36,16 @@ class Tree:
         """The numbers of the nodes that exist."""
         return np.append(1, np.flatnonzero(self.feature.repeat(2)[: len(self.feature)] >= 0))
 
-    def leaves_of(self, columns: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
-        """The leaf that each of the `rows`, by default all, reaches, from an array with one line per feature."""
-        n_rows = columns.shape[1]
-        rows = np.arange(n_rows) if rows is None else rows
-        node, splits = np.ones(len(rows), np.int64), self.feature >= 0
-        # No value is below a leaf's limit, so a row that has arrived stays where it is.
-        right = np.where(splits, 2 * np.arange(len(splits)) + 1, np.arange(len(splits)))
-        limit, line = np.where(splits, self.split, -np.inf), self.feature.clip(0) * n_rows
-        for _ in range(int(np.flatnonzero(splits).max(initial=0)).bit_length()):
-            node = right[node] - (columns.take(line[node] + rows) < limit[node])
+    def leaves_of(self, columns: np.ndarray) -> np.ndarray:
+        """The leaf that each row reaches, from an array with one line per feature.
+
+        Each split, parents first, compares a whole line and moves the rows that are at its node. The processor does
+        that for many rows at once, which beats looking up each row's own feature unless a tree is very deep.
+        """
+        node = np.ones(columns.shape[1], np.min_scalar_type(len(self.feature) - 1))
+        for parent in np.flatnonzero(self.feature >= 0).tolist():
+            goes_left = columns[self.feature[parent]] < columns.dtype.type(self.split[parent])
+            node += (node == parent).view(np.uint8) * (node.dtype.type(parent + 1) - goes_left.view(np.uint8))
         return node
 
 

@@ -9,6 +9,7 @@ from lapsecast.models.boosting import NO_FOLD, boost, candidate_splits, grow
 from lapsecast.models.fitted import load_model
 from lapsecast.models.histograms import Block, Fit
 from lapsecast.models.learners import RegularizedBoosting
+from lapsecast.models.trees import Tree
 from tests import brute_force
 from tests.support import CUTOFF, by_key, jobs_started
 from tests.test_models import matrix_by_sql, recency_auc
@@ -116,6 +117,43 @@ def test_a_pass_counts_only_bins_that_exist_and_the_lighter_of_siblings_that_may
     assert passes == [([1], (2, 1, 7)), ([3], (2, 1, 7)), ([1], (2, 1, 7))]
 
 
+@pytest.mark.parametrize("depth", [1, 5, 7, 8, 10])
+@pytest.mark.parametrize("binned", [True, False])
+def test_rows_reach_the_leaf_of_a_plain_walk_at_any_depth(depth, binned):
+    random, tree = np.random.default_rng(depth), Tree.unsplit(depth)
+    for node in range(1, 2**depth):
+        is_rightmost = node & (node + 1) == 0
+        if is_rightmost or (tree.feature[node // 2] >= 0 and random.random() < 0.85):
+            tree.feature[node], tree.split[node] = random.integers(12), random.integers(1, 256)
+    columns = random.integers(256, size=(12, 500), dtype=np.uint8)
+    columns[:, 0] = 255
+    if not binned:
+        columns = np.where(columns % 9 == 0, np.nan, columns)
+
+    def walk(values, node=1):
+        if tree.feature[node] < 0:
+            return node
+        return walk(values, 2 * node if values[tree.feature[node]] < tree.split[node] else 2 * node + 1)
+
+    assert tree.leaves_of(columns).tolist() == list(map(walk, columns.T))
+    assert walk(columns[:, 0]) == 2 ** (depth + 1) - 1
+
+
+def test_a_fit_that_stops_early_leaves_the_others_of_its_passes_alone():
+    random = np.random.default_rng(3)
+    bins, folds = random.integers(16, size=(4, 900), dtype=np.uint8), np.where(np.arange(900) < 12, 1, 2)
+    labels, draws = bins[0] + bins[1] + random.integers(8, size=900) > 19, np.arange(900, dtype=np.uint64)
+
+    def leaf_values(*held_out):
+        block = Block(bins, labels, folds, draws, np.zeros((len(held_out), 900)))
+        grown = grow(block, SMALL, [Fit(fold, 1.0) for fold in held_out], np.full(4, 16))
+        return [[tree.value[tree.nodes()].tolist() for tree in trees] for trees in grown]
+
+    few_rows, many_rows = leaf_values(2, 1)
+    assert [few_rows, many_rows] == leaf_values(2) + leaf_values(1)
+    assert max(map(len, few_rows)) == 1 < min(map(len, many_rows))
+
+
 def test_a_saved_model_comes_back_unchanged(spark, models, tmp_path):
     models[0].save(spark, str(tmp_path))
     loaded = load_model(spark, str(tmp_path))
