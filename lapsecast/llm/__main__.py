@@ -20,10 +20,14 @@ REPORTS = (
     queries.document_shards,
     queries.nearest_vectors,
     queries.repeated_strings,
+    queries.documents_without_repeats,
     queries.token_alignments,
     queries.vector_codes,
 )
 
+# What a report makes beside its rows is kept under the output's name with this ending.
+_KEPT_BESIDE = {queries.document_shards: "-shards", queries.vector_codes: "-codebooks.json"}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m lapsecast.llm", description=__doc__)
@@ -31,11 +35,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     for report in REPORTS:
         command = commands.add_parser(report.__name__, help=report.__doc__, description=report.__doc__)
         command.add_argument("tables", help="the folder of the input tables")
-        command.add_argument("output", help="a new folder for the report; shards go to OUTPUT-shards")
+        beside = f"; OUTPUT{_KEPT_BESIDE[report]} is written too" if report in _KEPT_BESIDE else ""
+        command.add_argument("output", help=f"a new folder for the report{beside}")
         command.set_defaults(report=report)
     args = parser.parse_args(argv)
     spark = spark or get_spark()
-    places = {"path": f"{args.output.rstrip('/')}-shards"} if args.report is queries.document_shards else {}
+    places = {"path": args.output.rstrip("/") + _KEPT_BESIDE[args.report]} if args.report in _KEPT_BESIDE else {}
     with scratch_scope(spark):
         args.report(spark, args.tables, **places).write.parquet(args.output)
 

@@ -11,14 +11,14 @@ from lapsecast.llm.jaccard_join import JaccardJoin
 from lapsecast.llm.piece_codec import encode_texts
 from lapsecast.llm.piece_model import tokenizer_file
 from lapsecast.llm.quality import fit_quality, score_quality
-from lapsecast.llm.repeats import RepeatIndex
+from lapsecast.llm.repeats import RepeatIndex, remove_repeats
 from lapsecast.llm.secret_scan import KNOWN_SHAPES, LIVE, scan_secrets
 from lapsecast.llm.sharding import ShardSet, with_shard
 from lapsecast.llm.token_counts import count_tokens
 from lapsecast.llm.token_groups import TokenizerPair
 from lapsecast.llm.toxicity import fit_toxicity, score_toxicity
 from lapsecast.llm.url_filters import ALLOW, BLOCK, judge_urls
-from lapsecast.llm.vector_codes import ProductQuantizer
+from lapsecast.llm.vector_codes import ProductQuantizer, save_codebooks
 from lapsecast.llm.vector_search import is_finite_vector, top_k
 from lapsecast.operators.skew import lookup_join, spread_over_cores
 from lapsecast.session import materialized, scratch_folder
@@ -157,6 +157,11 @@ def repeated_strings(spark: SparkSession, folder: str, length: int = 100) -> Dat
     )
 
 
+def documents_without_repeats(spark: SparkSession, folder: str, length: int = 100) -> DataFrame:
+    """The documents with all their columns, less every byte that repeats an earlier `length` of them."""
+    return remove_repeats(read_table(spark, folder, "documents"), length)
+
+
 def token_alignments(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: its tokens by a byte-level and a SentencePiece tokenizer, their groups and links, how usual those
     links are in the corpus, and a digest of the groups, which is empty without tokens."""
@@ -166,11 +171,13 @@ def token_alignments(spark: SparkSession, folder: str, tokenizer_dir: str | None
     return scores.select("doc_id", *COUNTS, "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
 
 
-def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+def vector_codes(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Every vector's code of 16 bytes, its squared error, that of all vectors with its label, and a digest of the
-    codebooks. Null labels count as one."""
+    codebooks. Null labels count as one. With a `path`, the codebooks are saved there."""
     quantizer = ProductQuantizer(read_table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
     codebooks = quantizer.train()
+    if path:
+        save_codebooks(spark, path, codebooks)
     coded = materialized(quantizer.encode(codebooks)).withColumn("label", F.array("label"))
     per_label = materialized(coded.groupBy("label").agg(F.sum("error").alias("label_error")))
     digest = hashlib.sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()

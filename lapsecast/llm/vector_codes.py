@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsecast.functions.literals import constant
@@ -26,6 +26,7 @@ from lapsecast.llm.hilbert import hilbert_order
 from lapsecast.llm.tasks import map_batches
 from lapsecast.llm.vector_search import is_finite_vector
 from lapsecast.session import checkpointed
+from lapsecast.storage.files import Files
 
 # How many differences between a component and an entry's are held at once.
 _DIFFERENCES_AT_ONCE = 2**20
@@ -152,18 +153,28 @@ class ProductQuantizer:
     """Codes for `vectors`, which have `vec_id` and `embedding`. Making one lays them out in the shared folder.
 
     A component x counts as floor(`scale` * x). Rows whose vector is null or has a null or non-finite component are
-    left out. Shorter vectors, empty ones too, are filled with zeros to the longest, and all to a multiple of `parts`.
-    Repeated rows each count. A component so large that squared distances could overflow is refused by its `vec_id`.
+    left out. Shorter vectors, empty ones too, are filled with zeros to the longest or to `min_length`, and all to a
+    multiple of `parts`. Repeated rows each count. A component so large that squared distances could overflow is
+    refused by its `vec_id`.
 
-    Codebooks are integer arrays of the shape (parts, entries, components of a part).
+    Codebooks are integer arrays of the shape (parts, entries, components of a part). Those made for other parts are
+    refused, and so are those without entries if there is a vector to assign.
     """
 
-    def __init__(self, vectors: DataFrame, parts: int = 16, scale: int = 256, page_size: PageSize = PageSize()):
+    def __init__(
+        self,
+        vectors: DataFrame,
+        parts: int = 16,
+        scale: int = 256,
+        page_size: PageSize = PageSize(),
+        min_length: int = 1,
+    ):
         self._parts, self._scale, self._block = parts, scale, page_size.block
         self._kept = vectors.where(is_finite_vector(F.col("embedding")))
         reach = F.greatest(F.array_max("embedding"), -F.array_min("embedding").cast("double"), F.lit(0.0)) * scale
         extent = self._kept.agg(F.max(F.size("embedding")), F.max(reach), F.max_by("vec_id", reach)).first()
-        self._width = max(math.ceil((extent[0] or 0) / parts), 1)
+        self._has_vectors = extent[0] is not None
+        self._width = math.ceil(max(extent[0] or 1, min_length) / parts)
         if 2 * ((extent[1] or 0) + 1) > math.sqrt(2**62 / (parts * self._width)):
             raise ValueError(f"The vector with vec_id {extent[2]} is too large for exact distances at scale {scale}")
 
@@ -174,6 +185,15 @@ class ProductQuantizer:
         paginate = partial(_paginate, parts=parts, width=self._width, size=page_size)
         self._pages = checkpointed(map_batches(rows, paginate, f"carried array<{self._carried_type}>, {flat}"))
 
+    def _fitting(self, codebooks: np.ndarray) -> np.ndarray:
+        parts, entries, width = codebooks.shape
+        if (parts, width) != (self._parts, self._width):
+            needed = f"{self._parts} parts of {self._width} components"
+            raise ValueError(f"The vectors need codebooks for {needed}, not for {parts} of {width}")
+        if self._has_vectors and not 1 <= entries <= 256:
+            raise ValueError(f"A codebook needs 1 to 256 entries, not {entries}")
+        return codebooks
+
     def initial_codebooks(self, entries: int = 64) -> np.ndarray:
         """The parts of the vectors with the least ids, or of all if they are fewer. Null ids come last, and equal
         ids go by their vectors."""
@@ -186,7 +206,7 @@ class ProductQuantizer:
 
     def refined(self, codebooks: np.ndarray) -> np.ndarray:
         """One round: each entry moves to the floored mean of the points nearest to it, and an unused one stays."""
-        assign = partial(_assigned_sums, codebooks=codebooks, size=self._block)
+        assign = partial(_assigned_sums, codebooks=self._fitting(codebooks), size=self._block)
         sums = map_batches(self._pages.drop("carried"), assign, "cell long, total long, count long")
         merged = sums.groupBy("cell").agg(F.sum("total").alias("total"), F.sum("count").alias("count")).toArrow()
         moved = codebooks.copy()
@@ -205,12 +225,31 @@ class ProductQuantizer:
 
         These two replace any columns of their names. Of equally near entries the lower is taken.
         """
-        encode = partial(_codes, codebooks=codebooks, size=self._block)
+        encode = partial(_codes, codebooks=self._fitting(codebooks), size=self._block)
         coded = map_batches(self._pages, encode, f"carried {self._carried_type}, code binary, error long")
         row = F.col("carried").withField("code", F.col("code")).withField("error", F.col("error"))
         return coded.select(row.alias("row")).select("row.*")
 
 
+def save_codebooks(spark: SparkSession, path: str, codebooks: np.ndarray, scale: int = 256) -> None:
+    """Write codebooks, and the scale that they were trained at, as a new JSON file."""
+    stored = {"scale": scale, "shape": codebooks.shape, "components": codebooks.ravel().tolist()}
+    Files(spark, path).write_json(path, stored)
+
+
+def load_codebooks(spark: SparkSession, path: str) -> tuple[np.ndarray, int]:
+    """The codebooks and the scale that `save_codebooks` wrote."""
+    stored = Files(spark, path).read_json(path)
+    return np.array(stored["components"], np.int64).reshape(stored["shape"]), stored["scale"]
+
+
+def encode_vectors(vectors: DataFrame, codebooks: np.ndarray, scale: int = 256) -> DataFrame:
+    """`ProductQuantizer.encode` for vectors that arrive after training. A vector's code does not depend on the others
+    that come with it, and one that is longer than the codebooks cover is an error."""
+    parts, _, width = codebooks.shape
+    return ProductQuantizer(vectors, parts, scale, min_length=parts * width).encode(codebooks)
+
+
 def decode_vectors(coded: DataFrame, codebooks: np.ndarray, scale: int = 256) -> DataFrame:
     """Add or replace `embedding`: the entries that each `code` names, one after another; null for a null code."""
     books = constant((codebooks / scale).tolist(), "array<array<array<double>>>")

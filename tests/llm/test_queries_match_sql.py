@@ -27,3 +27,12 @@ def test_the_command_line_keeps_the_shards_beside_their_report(spark, small_dir,
     main(["document_shards", small_dir, f"{tmp_path}/report"], spark)
     files = [str(path) for path in (tmp_path / "report-shards").rglob("shard=*/*.parquet")]
     assert spark.read.parquet(*files).count() == spark.read.parquet(f"{tmp_path}/report").count() > 0
+
+
+def test_the_command_line_writes_the_documents_without_their_repeats(spark, tmp_path):
+    passage = " ".join(map(str, range(60)))
+    rows = [(1, f"({passage})", "web"), (2, f"[{passage}]", "books"), (3, None, "web")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    main(["documents_without_repeats", str(tmp_path), f"{tmp_path}/cleaned"], spark)
+    assert sorted(spark.read.parquet(f"{tmp_path}/cleaned").collect()) == [rows[0], (2, "[]", "books"), rows[2]]

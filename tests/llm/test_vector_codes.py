@@ -5,8 +5,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lapsecast.llm.__main__ import main
 from lapsecast.llm.hilbert import hilbert_keys
-from lapsecast.llm.vector_codes import Blocks, PageSize, ProductQuantizer, decode_vectors
+from lapsecast.llm.vector_codes import (
+    Blocks,
+    PageSize,
+    ProductQuantizer,
+    decode_vectors,
+    encode_vectors,
+    load_codebooks,
+    save_codebooks,
+)
 from tests.llm.support import frame_of
 from tests.support import records
 
@@ -81,3 +90,34 @@ def test_no_vectors_give_no_rows(spark):
 def test_a_huge_component_is_refused_by_its_id(spark):
     with pytest.raises(ValueError, match="vec_id 8 "):
         ProductQuantizer(frame_of(spark, SCHEMA, (7, [1.0]), (8, [-1e30])))
+
+
+def test_later_vectors_get_the_same_codes_from_saved_codebooks_even_if_all_are_short(spark, tmp_path):
+    short = [(2, [0.5]), (3, [-1.0, 2.0]), (4, []), (5, None)]
+    quantizer = ProductQuantizer(frame_of(spark, SCHEMA, (1, [1.0, 2.0, 3.0, 4.0, 5.0]), *short), parts=2, scale=4)
+    codebooks, path = quantizer.train(entries=3, rounds=1), f"{tmp_path}/codebooks.json"
+    save_codebooks(spark, path, codebooks, scale=4)
+    later = encode_vectors(frame_of(spark, SCHEMA, *short), *load_codebooks(spark, path))
+    assert sorted(later.collect()) == sorted(quantizer.encode(codebooks).collect())[1:]
+
+
+def test_codebooks_that_do_not_fit_the_vectors_are_refused(spark):
+    vectors = frame_of(spark, SCHEMA, (1, [1.0, 2.0, 3.0, 4.0]))
+    quantizer = ProductQuantizer(vectors, parts=2)
+    for shape, use in product([(4, 3, 1), (2, 3, 1), (2, 0, 2), (2, 257, 2)], [quantizer.encode, quantizer.refined]):
+        with pytest.raises(ValueError, match="codebook"):
+            use(np.zeros(shape, np.int64))
+    with pytest.raises(ValueError, match="2 parts of 2 components"):
+        encode_vectors(vectors, np.zeros((2, 3, 1), np.int64))
+
+
+def test_the_command_line_keeps_the_codebooks_that_decode_its_report(spark, small_dir, tmp_path):
+    main(["vector_codes", small_dir, f"{tmp_path}/codes"], spark)
+    codebooks, scale = load_codebooks(spark, f"{tmp_path}/codes-codebooks.json")
+    coded = spark.read.parquet(f"{tmp_path}/codes").withColumn("code", F.unhex("code"))
+    given = dict(spark.read.parquet(f"{small_dir}/embeddings.parquet").select("vec_id", "embedding").collect())
+    rows = records(decode_vectors(coded, codebooks, scale))
+    assert len(rows) == len(given)
+    for row in rows:
+        missed = np.floor(np.array(given[row["vec_id"]]) * scale) - np.array(row["embedding"]) * scale
+        assert (missed**2).sum() == row["error"]
