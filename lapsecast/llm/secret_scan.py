@@ -49,9 +49,11 @@ _MIXED = re.compile("(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])")
 _STAND_IN = re.compile("example|sample|dummy|changeme|placeholder|your|xxxx|123456", re.IGNORECASE)
 _LEAST_BITS_PER_CHARACTER = 2.5
 
-_CANDIDATES = "candidates array<struct<start int, end int, kind string, digest string, looks_random boolean>>"
+_CANDIDATES = """candidates array<struct<
+    start int, end int, match_start int, kind string, digest string, looks_random boolean>>"""
 _CANDIDATE = pa.struct(
-    {"start": pa.int32(), "end": pa.int32(), "kind": pa.string(), "digest": pa.string(), "looks_random": pa.bool_()}
+    dict.fromkeys(("start", "end", "match_start"), pa.int32())
+    | {"kind": pa.string(), "digest": pa.string(), "looks_random": pa.bool_()}
 )
 
 
@@ -84,7 +86,8 @@ def _candidates_in(text: str) -> list[tuple]:
             if detector is OPAQUE and (claimed[start:end].any() or not _MIXED.match(value)):
                 continue
             claimed[start:end] = True
-            found.append((start, end, detector.kind, hashlib.sha256(value.encode()).hexdigest(), _looks_random(value)))
+            digest = hashlib.sha256(value.encode()).hexdigest()
+            found.append((start, end, match.start(), detector.kind, digest, _looks_random(value)))
     return sorted(found, key=lambda candidate: candidate[0])
 
 
@@ -129,7 +132,7 @@ def _judged(stored: DataFrame, ownership: Ownership) -> DataFrame:
     owners, repositories = F.col("n_owners"), F.col("n_repositories")
     is_copied = (owners >= ownership.example_owners) & (repositories >= ownership.example_repositories)
     verdict = F.when(is_copied, EXAMPLE).when(F.col("looks_random"), LIVE).otherwise(PLACEHOLDER)
-    secret = F.struct("kind", "start", "end", "digest", owners, repositories, verdict.alias("verdict"))
+    secret = F.struct("kind", "start", "end", "match_start", "digest", owners, repositories, verdict.alias("verdict"))
     reported = F.when((F.col("kind") != OPAQUE.kind) | (verdict == LIVE), F.struct("pos", secret.alias("secret")))
     per_row = counted.groupBy("row").agg(F.array_sort(F.collect_list(reported))["secret"].alias("secrets"))
     return suspects.join(per_row, "row").select("carried", "secrets")
@@ -141,6 +144,7 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     A secret has its `kind`, its `start` and exclusive `end` in code points, the SHA-256 `digest` of its value, the
     `n_owners` and `n_repositories` that hold the value anywhere in `docs`, and a `verdict`: example if it is widely
     copied, else live if it looks random, else placeholder. The texts are read once and never shuffled or stored.
+    `start` is where the value begins, and `match_start` where the whole match does: for an assignment, at its name.
 
     Null and empty texts have no secrets. All null owners are one owner, and so for an owner's repositories. Rows
     with null or repeated ids each get their own result, and a repeated row spreads no value further.

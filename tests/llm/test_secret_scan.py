@@ -22,7 +22,7 @@ def plain_spans(text):
         "hex": ("([0-9a-f]+)", 16),
     }
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, (pattern, least) in patterns.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -46,6 +46,14 @@ def test_the_report_equals_plain_regular_expressions(spark, medium_dir, tmp_path
         assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
 
 
+def test_an_assignment_is_reported_from_its_name_and_ahead_of_the_key_that_it_holds(spark, tmp_path):
+    docs = documents(spark, f'🦜 Token = "{HEX_KEY}" apikey:{ACCESS_KEY} password=short')
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    (row,) = secret_findings(spark, str(tmp_path)).collect()
+    assert row["spans"] == "assign:2:27,hex:11:27,assign:29:56,access:36:56"
+    assert row["base_sha256"] == hashlib.sha256(row["spans"].encode()).hexdigest()
+
+
 def owned_corpus(spark):
     """One key that many owners copied, one that a single owner uses everywhere, and a weak password."""
     owners = enumerate(("a", "a", "b", "c", None))
