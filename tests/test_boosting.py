@@ -1,7 +1,9 @@
+import pickle
 from dataclasses import asdict, replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from lapsecast.features.catalogue import FEATURES, LABEL
 from lapsecast.models import queries
@@ -11,7 +13,7 @@ from lapsecast.models.histograms import Block, Fit
 from lapsecast.models.learners import RegularizedBoosting
 from lapsecast.models.trees import Tree
 from tests import brute_force
-from tests.support import CUTOFF, by_key, jobs_started
+from tests.support import CUTOFF, by_key, jobs_started, session_settings
 from tests.test_models import matrix_by_sql, recency_auc
 
 COLUMNS = ["a", "b", "c", "flat", "gappy"]
@@ -100,6 +102,23 @@ def test_many_tasks_grow_the_very_same_trees_in_passes_that_the_folds_share(spar
     assert SMALL.trees * SMALL.depth <= len(jobs) < 2 * SMALL.trees * SMALL.depth
 
 
+def test_what_the_driver_receives_depends_neither_on_the_blocks_nor_on_the_bins(rows, monkeypatch):
+    received, collect = [], RDD.collect
+
+    def weighed(self):
+        result = collect(self)
+        received.append(len(pickle.dumps(result)))
+        return result
+
+    learner = replace(SMALL, trees=2)
+    (whole,) = boost(learner, rows, COLUMNS)
+    monkeypatch.setattr(RDD, "collect", weighed)
+    with session_settings(rows.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        (spread,) = boost(replace(learner, rows_per_task=10), rows, COLUMNS)
+    assert as_lists(spread) == as_lists(whole)
+    assert max(received) < 2 * len(pickle.dumps(whole.trees[0]))
+
+
 def test_a_pass_counts_only_bins_that_exist_and_the_lighter_of_siblings_that_may_split(monkeypatch):
     ids, passes, count = np.arange(400), [], Block.histograms
     bins = np.array([ids >= 300, ids % 5], np.uint8)
