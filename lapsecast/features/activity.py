@@ -16,15 +16,16 @@ from lapsecast.operators.calendars import calendars, days_until_active, with_run
 
 TRAILING_WINDOWS = (7, 14, 30)
 
-# In terms of `seen`, the days before the cut-off, their `runs`, the last day that can be among them, and the
-# cut-off's own day. The current streak is counted back from yesterday, since today is not over.
+# In terms of `seen`, the days before the cut-off, the last day that can be among them, the cut-off's own day and the
+# whole calendar's `study_runs`. The current streak is counted back from yesterday, since today is not over.
 _DEFINITIONS = {
     "days_since_last_activity": f"bigint(coalesce(today - try_element_at(seen, -1), {NEVER_ACTIVE}))",
     "total_active_days": "bigint(size(seen))",
     **{f"active_days_last_{n}": f"bigint(size(filter(lately, day -> day > last_day - {n})))" for n in TRAILING_WINDOWS},
-    "longest_streak": "aggregate(runs, 0L, (best, run) -> greatest(best, run.last_day - run.first_day + 1))",
-    "current_streak": """aggregate(runs, 0L, (streak, run) ->
-        IF(run.last_day >= today - 1 AND run.first_day < today, today - run.first_day, streak))""",
+    "longest_streak": """coalesce(aggregate(study_runs, 0L, (best, run) ->
+        greatest(best, least(run.last_day, last_day) - run.first_day + 1)), 0L)""",
+    "current_streak": """coalesce(aggregate(study_runs, 0L, (streak, run) ->
+        IF(run.last_day >= today - 1 AND run.first_day < today, today - run.first_day, streak)), 0L)""",
     "avg_gap_between_sessions": "IF(size(seen) > 1, (element_at(seen, -1) - seen[0]) / (size(seen) - 1), 0)",
 }
 
@@ -38,6 +39,11 @@ def study_calendars(streaks: DataFrame, since: datetime | None = None, until: da
     return calendars(streaks, "user_id", "activity_date")
 
 
+def with_study_runs(frame: DataFrame) -> DataFrame:
+    """Add the `study_runs` of a calendar `days`. Doing so before it is repeated for many cut-offs finds them once."""
+    return frame if "study_runs" in frame.columns else with_runs(frame).withColumnRenamed("runs", "study_runs")
+
+
 def with_activity_features(frame: DataFrame) -> DataFrame:
     """Add the nine activity features to rows with a `cutoff` and a calendar `days`, which may be null."""
     cutoff = F.col("cutoff")
@@ -48,10 +54,10 @@ def with_activity_features(frame: DataFrame) -> DataFrame:
         .withColumn("lately", F.expr(f"slice(seen, greatest(size(seen) - {widest - 1}, 1), {widest})"))
     )
     return (
-        with_runs(cut, "seen")
+        with_study_runs(cut)
         .selectExpr("*", *[f"{definition} AS {name}" for name, definition in _DEFINITIONS.items()])
         .withColumn("activity_trend", ratio("active_days_last_7", "active_days_last_30"))
-        .drop("today", "last_day", "seen", "lately", "runs")
+        .drop("today", "last_day", "seen", "lately", "study_runs")
     )
 
 

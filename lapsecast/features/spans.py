@@ -2,64 +2,137 @@
 
 A student's features stand still between a few instants a day: midnight, the times of day at which the account grows
 a day older and the subscription a day shorter, and those at which one of their rows comes into view or leaves a
-recent window. So they are computed only at the first cut-off after each such change, and hold until the next.
+recent window. So each group of features is computed only at the first cut-off after a change of its own, and holds
+until the next.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsecast.features.matrix import features_as_of
+from lapsecast.features.account import with_account_features
+from lapsecast.features.activity import study_calendars, with_activity_features, with_study_runs
+from lapsecast.features.catalogue import FEATURE_GROUPS, FEATURES
+from lapsecast.features.matrix import joined_to, practice_features
 from lapsecast.features.practice import PRACTICE_GROUPS
-from lapsecast.functions.times import instant, instants, midnight, minute_number
+from lapsecast.functions.times import day_number, instant, instants, last_day_before, midnight, minute_number
+from lapsecast.operators.intervals import BOUNDS
 from lapsecast.operators.ordering import running_sums
+from lapsecast.operators.point_in_time import totals_before_probes
 from lapsecast.operators.reshape import union_all
 from lapsecast.operators.skew import lookup_join
-from lapsecast.session import materialized
+from lapsecast.operators.small import local_frame
+from lapsecast.session import materialized, side_by_side
 from lapsecast.sources.datasets import RawData
 
+# The features that move by one every day, at a time of the student's own.
+DAY_COUNTERS = ("account_age_days", "days_until_sub_expires")
+
+Splits = Mapping[str, Sequence[float] | None]
+
 
 def _just_after(time: Column, days: int = 0) -> Column:
     return time + F.lit(timedelta(days=days, microseconds=1))
 
 
-def _changes(raw: RawData, days: Sequence[datetime]) -> Iterator[DataFrame]:
-    """(user_id, at) for every instant of the `days`, and some others, from which a student's features may differ."""
+def _periods(cutoffs: DataFrame) -> DataFrame:
+    """The stretches of cut-offs that see the same study days: at most two a day, its midnight and the rest."""
+    cutoff = F.col("cutoff")
+    return cutoffs.groupBy(midnight(cutoff).alias("day"), last_day_before(cutoff).alias("last_day")).agg(
+        F.min(cutoff).alias("cutoff"),
+        F.max(cutoff).alias("last_cutoff"),
+        F.min("cutoff_no").alias("period_first_no"),
+        (F.max("cutoff_no") + 1).alias("period_end_no"),
+    )
+
+
+def _crosses(upper: Column, splits: Sequence[float] | None) -> Column:
+    """Whether some split has `upper` - 1 below it but not `upper`. Any step may cross unknown splits."""
+    if splits is None:
+        return F.lit(True)
+    return upper.isin(sorted({math.ceil(split) for split in splits if abs(split) < 2**31}))
+
+
+def _changes(raw: RawData, days: Sequence[datetime], splits: Splits) -> Iterator[DataFrame]:
+    """(user_id, group, at) for every instant from which a group of a student's features may differ on the `days`."""
     created, expires, day = F.col("account_created"), F.col("subscription_expires"), F.col("day")
-    daily = day, _just_after(day), day + (created - midnight(created)), _just_after(day + (expires - midnight(expires)))
+    age_splits, expiry_splits = map(splits.get, DAY_COUNTERS)
+    age, days_left = day_number(day) - day_number(created), day_number(expires) - day_number(day)
+    older = F.when(_crosses(age, age_splits), day + (created - midnight(created)))
+    shorter = F.when(_crosses(days_left, expiry_splits), day + (expires - midnight(expires)))
+
+    def listed(rows: DataFrame, group: str, *moments: Column) -> DataFrame:
+        return rows.select("user_id", F.lit(group).alias("group"), F.explode(F.array(*moments)).alias("at"))
+
     each_day = raw.students.withColumn("day", F.explode(instants(days).cast("array<timestamp_ntz>")))
-    yield each_day.select("user_id", F.explode(F.array(*daily)).alias("at"))
-    once = _just_after(created), _just_after(F.col("trial_ends_at"))
-    yield raw.students.select("user_id", F.explode(F.array(*once)).alias("at"))
+    yield listed(each_day, "account", older, _just_after(shorter))
+    yield listed(raw.students, "account", _just_after(created), _just_after(F.col("trial_ends_at")))
 
-    for dataset, measures, _ in PRACTICE_GROUPS.values() if days else ():
+    for group, (dataset, measures, _) in PRACTICE_GROUPS.items() if days else ():
         time, ages = F.col(measures.time), (0, *measures.recent.values())
         in_reach = time.between(instant(min(days) - timedelta(max(ages))), instant(max(days) + timedelta(1)))
-        moments = F.array(*[_just_after(time, age) for age in ages])
-        yield raw.activity[dataset].where(in_reach).select("user_id", F.explode(moments).alias("at"))
+        yield listed(raw.activity[dataset].where(in_reach), group, *[_just_after(time, age) for age in ages])
+
 
+def _first_to_see(changes: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """The distinct (user_id, group, cutoff_no, cutoff) of the first cut-off that sees each of the stored changes."""
+    # That cut-off has the number of those strictly before the change.
+    moments = changes.selectExpr("at", "0 AS is_cutoff").distinct().union(cutoffs.selectExpr("cutoff", "1"))
+    counted = running_sums(moments, [], ["at", "is_cutoff"], {"cutoff_no": "is_cutoff"}, minute_number(F.col("at")))
+    next_cutoffs = materialized(counted.where("is_cutoff = 0").select("at", "cutoff_no"))
+    firsts = lookup_join(changes, next_cutoffs, ["at"]).select("user_id", "group", "cutoff_no").distinct()
+    return materialized(lookup_join(firsts, cutoffs.select("cutoff_no", "cutoff"), ["cutoff_no"], "inner"))
 
-def feature_spans(raw: RawData, cutoffs: DataFrame) -> DataFrame:
+
+def feature_spans(raw: RawData, cutoffs: DataFrame, splits: Splits | None = None) -> DataFrame:
     """user_id and the features that hold at the cut-offs from the number `first_no` to before `end_no`.
 
     `cutoffs` has each distinct `cutoff` with its `cutoff_no`, counted from 0 in order of time. A student's spans do
-    not overlap, and together hold every cut-off after their account was created.
+    not overlap, and together hold every cut-off after their account was created. Each lies within a period of at
+    most a day, from `period_first_no` to before `period_end_no`.
+
+    A caller that only asks whether one of the `DAY_COUNTERS` is less than some values can give them as its `splits`.
+    That counter then ends a span only where an answer changes, and has its value at the span's first cut-off.
     """
-    dated = cutoffs.withColumn("day", midnight(F.col("cutoff")))
-    day_ends = materialized(dated.groupBy("day").agg((F.max("cutoff_no") + 1).alias("day_end_no")))
-    days = [row["day"] for row in day_ends.collect()]
-    changes = materialized(union_all(_changes(raw, days)).where(midnight(F.col("at")).isin([*map(instant, days)])))
+    spark, periods = cutoffs.sparkSession, _periods(cutoffs)
+    listed = [period.asDict() for period in periods.collect()]
+    first = instant(min((period["cutoff"] for period in listed), default=datetime.max))
+    last = instant(max((period["last_cutoff"] for period in listed), default=datetime.max))
+    changes = union_all(_changes(raw, sorted({period["day"] for period in listed}), splits or {}))
+    seen = _first_to_see(materialized(changes.where((F.col("at") > first) & (F.col("at") <= last))), cutoffs)
+    everyone = raw.students.select("user_id").distinct()
 
-    # The first cut-off that sees a change has the number of those strictly before it.
-    moments = changes.selectExpr("at", "0 AS is_cutoff").distinct().union(cutoffs.selectExpr("cutoff", "1"))
-    counted = running_sums(moments, [], ["at", "is_cutoff"], {"cutoff_no": "is_cutoff"}, minute_number(F.col("at")))
-    next_cutoffs = materialized(counted.where("is_cutoff = 0").select("at", "cutoff_no"))
-    firsts = lookup_join(changes, next_cutoffs, ["at"]).select("user_id", "cutoff_no").distinct()
+    def activity() -> DataFrame:
+        bounds = "period_first_no", "period_end_no"
+        starts = F.broadcast(local_frame(spark, listed, periods.schema).select("cutoff", *bounds))
+        calendars = everyone.join(with_study_runs(study_calendars(raw.streaks)), "user_id", "left")
+        state = F.struct(*bounds, *FEATURE_GROUPS["activity"]).alias("activity")
+        described = with_activity_features(calendars.crossJoin(starts))
+        return described.select("user_id", "cutoff", F.col("period_first_no").alias("first_no"), state)
+
+    def practice(name: str) -> DataFrame:
+        group, later = PRACTICE_GROUPS[name], seen.where(F.col("group") == name).select("user_id", "cutoff")
+        probes = everyone.withColumn("cutoff", first).union(later)
+        totals = totals_before_probes(raw.activity[group.dataset], group.measures, probes)
+        state = F.struct(*group.features).alias(name)
+        return practice_features(group, totals, raw.content).select("user_id", "cutoff", state)
+
+    states = side_by_side(spark, activity, *[partial(practice, name) for name in PRACTICE_GROUPS])
+    timeline = union_all([*states, seen.selectExpr("user_id", "cutoff", "cutoff_no AS first_no")])
 
-    following = F.lead("cutoff_no").over(Window.partitionBy("user_id", "day").orderBy("cutoff_no"))
-    probes = lookup_join(firsts, materialized(dated.join(day_ends, "day")), ["cutoff_no"], "inner").select(
-        "user_id", "cutoff", F.col("cutoff_no").alias("first_no"), F.coalesce(following, "day_end_no").alias("end_no")
+    # Of the rows of one cut-off, those with its number come last, and only the very last has a span that is not empty.
+    groups, in_order = ["activity", *PRACTICE_GROUPS], Window.partitionBy("user_id").orderBy("cutoff", "first_no")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    spans = (
+        timeline.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in groups})
+        .where("first_no IS NOT NULL")
+        .select("user_id", "cutoff", "first_no", *[f"{name}.*" for name in groups])
+        .withColumn("end_no", F.coalesce(F.lead("first_no").over(in_order), "period_end_no"))
+        .where("first_no < end_no")
     )
-    return features_as_of(raw, materialized(probes), keep=["first_no", "end_no"]).drop("cutoff")
+    of_students = spans.join(raw.students, "user_id").where("account_created < cutoff")
+    return joined_to(with_account_features(of_students), [], ["user_id", *BOUNDS, *FEATURES])

@@ -51,6 +51,11 @@ class TreeEnsemble:
 
         return matrix.withColumn("probability", probability(feature_vector(self.features)))
 
+    def splits_of(self, feature: str) -> list[float]:
+        """The values of which the model asks whether `feature` is less; nothing else about it moves a score."""
+        places = [place for place, name in enumerate(self.features) if name == feature]
+        return [split for tree in self.trees for split in tree.split[np.isin(tree.feature, places)].tolist()]
+
     @property
     def importances(self) -> dict[str, float]:
         """Each feature's mean gain per split, as a share of all features'; 0 for one that no split uses."""

@@ -32,6 +32,10 @@ class FittedModel:
         probability = vector_to_array("class_probabilities")[1].alias("probability")
         return self.pipeline.transform(matrix).select(*matrix.columns, probability)
 
+    def splits_of(self, feature: str) -> None:
+        """Not known for a pipeline: any change of a feature may move its score."""
+        return None
+
     @property
     def classifier(self) -> ClassificationModel:
         """The pipeline's last stage."""

@@ -42,6 +42,10 @@ class StumpModel:
         importances = {entry["feature"]: entry["importance"] or 0.0 for entry in listed}
         return cls(version["intercept"], tuple(stump for stump in entries if stump.feature in FEATURES), importances)
 
+    def splits_of(self, feature: str) -> list[float]:
+        """The values of which the model asks whether `feature` is less; nothing else about it moves a score."""
+        return [stump.split for stump in self.stumps if stump.feature == feature]
+
     def score(self, matrix: DataFrame) -> DataFrame:
         """`matrix` with each row's unrounded dropout `probability`."""
         terms = [f"IF({feature} < {split!r}D, {below!r}D, {above!r}D)" for feature, split, below, above in self.stumps]

@@ -3,11 +3,25 @@
 Positions are the leaves of a binary tree. An interval is cut into at most two nodes per level, and a position lies
 under one node per level, so the two share exactly one node if the interval covers the position and none otherwise.
 Aggregate the intervals per node, and merge each position's few nodes.
+
+Sums need no tree, and for a top list only the few intervals that can reach it have to enter one.
 """
 
-from pyspark.sql import Column
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsecast.operators.ordering import running_sums
+from lapsecast.operators.small import broadcast_if_few
+from lapsecast.session import materialized
+
+# An interval holds the positions from its first to before its end, and lies within one of some disjoint periods.
+BOUNDS = ("first_no", "end_no", "period_first_no", "period_end_no")
+
+_BLOCKS_PER_PERIOD = 8
+_POSITIONS_PER_TASK = 2**14
+
 
 def _node(level: int, index: str) -> str:
     return f"({index}) * 64 + {level}"
@@ -27,3 +41,44 @@ def nodes_above(position: str, positions: int) -> Column:
     """The nodes that hold the column `position`."""
     levels = range(positions.bit_length() + 1)
     return F.expr(f"array({', '.join(_node(level, f'shiftright({position}, {level})') for level in levels)})")
+
+
+def covering_sums(intervals: DataFrame, amounts: Mapping[str, Column], positions: int, name: str) -> DataFrame:
+    """Each of so many positions, under `name`, with the sums of the whole `amounts` of the intervals that cover it.
+
+    An amount is added where its interval begins and taken off where it ends. A null one counts as 0.
+    """
+    edges = intervals.selectExpr("*", f"stack(2, first_no, 1L, end_no, -1L) AS ({name}, _sign)")
+    steps = edges.groupBy(name).agg(*[F.sum(F.col("_sign") * amount).alias(total) for total, amount in amounts.items()])
+    every = materialized(intervals.sparkSession.range(positions).toDF(name).join(steps, name, "left").fillna(0))
+    block = F.floor(F.col(name) / _POSITIONS_PER_TASK)
+    return running_sums(every, [], [name], {total: total for total in amounts}, block)
+
+
+def _block(position: str) -> Column:
+    return F.expr(f"({position} - period_first_no) * {_BLOCKS_PER_PERIOD} div (period_end_no - period_first_no)")
+
+
+def contenders(intervals: DataFrame, keys: Sequence[str], rank: Column, size: int) -> DataFrame:
+    """Of intervals with `BOUNDS`, all that are among the `size` of least `rank` of their `keys` at some position.
+
+    Periods are cut into blocks. An interval is left out if, in every block that it touches, `size` better ones cover
+    the whole block. So some others stay too, but no top list loses an entry. The intervals are read twice.
+    """
+    group, ranked = [*keys, "period_first_no"], intervals.withColumn("_rank", rank)
+
+    def best(rows: DataFrame, *by: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group, *by).orderBy("_rank"))
+        return rows.withColumn("_place", place).where(F.col("_place") <= size)
+
+    low = F.when(F.expr("first_no > period_first_no"), _block("first_no - 1") + 1).otherwise(0)
+    covering = ranked.select(*group, "_rank", low.alias("_low"), (_block("end_no") - 1).alias("_high"))
+    leaders = best(covering.where("_low <= _high"), "_low", "_high")
+    per_block = best(leaders.withColumn("_block", F.explode(F.sequence("_low", "_high"))), "_block")
+    names = [f"_bar_{block}" for block in range(_BLOCKS_PER_PERIOD)]
+    by_block = [F.max(F.when(F.col("_block") == block, F.col("_rank"))).alias(bar) for block, bar in enumerate(names)]
+    bars = materialized(per_block.where(F.col("_place") == size).groupBy(*group).agg(*by_block))
+
+    clears = [f"{block} BETWEEN _low AND _high AND coalesce(_rank <= {bar}, true)" for block, bar in enumerate(names)]
+    touching = ranked.withColumns({"_low": _block("first_no"), "_high": _block("end_no - 1")})
+    return touching.join(broadcast_if_few(bars), group, "left").where(" OR ".join(clears)).select(*intervals.columns)

@@ -24,8 +24,8 @@ def _latest_stamp(snapshots: DataFrame) -> str | None:
     return snapshots.select("run_stamp").distinct().agg(F.max("run_stamp")).first()[0]
 
 
-def _sums(*more: str) -> list[Column]:
-    return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*_RECORD_COUNTS, "probability_sum", *more)]
+def _sums() -> list[Column]:
+    return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*_RECORD_COUNTS, "probability_sum")]
 
 
 def factor_tallies(records: DataFrame, group: str) -> DataFrame:
@@ -44,11 +44,6 @@ def factor_tallies(records: DataFrame, group: str) -> DataFrame:
     )
 
 
-def merged_tallies(tallies: DataFrame, group: str) -> DataFrame:
-    """The `factor_tallies` of each `group`, from those of its disjoint parts."""
-    return tallies.groupBy(group, "feature").agg(*_sums("mentions"), F.min("first_met").alias("first_met"))
-
-
 def summaries_of(tallies: DataFrame, group: str, mean_probability: Column) -> DataFrame:
     """Per `group`: students per band, the mean probability, and the most common factors of high and medium risks.
 

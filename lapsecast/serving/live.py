@@ -1,5 +1,6 @@
 """Rescoring, for requests that no fresh run can answer."""
 
+import math
 from collections.abc import Callable
 from datetime import datetime
 
@@ -7,23 +8,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsecast.features.matrix import features_as_of
-from lapsecast.features.spans import feature_spans
+from lapsecast.features.spans import DAY_COUNTERS, feature_spans
+from lapsecast.functions.literals import constant
 from lapsecast.functions.times import instant
 from lapsecast.models.registry import Model
-from lapsecast.operators.intervals import nodes_above, nodes_within
+from lapsecast.operators.intervals import BOUNDS, contenders, covering_sums, nodes_above, nodes_within
 from lapsecast.operators.ordering import ranked
+from lapsecast.operators.reshape import union_all
 from lapsecast.operators.skew import lookup_join
-from lapsecast.scoring.bands import PROBABILITY_PLACES, with_risk
+from lapsecast.scoring.bands import PROBABILITY_PLACES, RISK_LEVELS, with_risk
 from lapsecast.scoring.explain import top_factors, with_risk_factors
 from lapsecast.scoring.predictions import CONTACT, with_explanation
-from lapsecast.serving.dashboard import factor_tallies, merged_tallies, summaries_of
+from lapsecast.scoring.rules import RULES
+from lapsecast.serving.dashboard import COMMON_FACTORS
 from lapsecast.serving.freshness import RunTimeline
 from lapsecast.serving.log import LOGGED_FIELDS
 from lapsecast.serving.records import RECORD_FIELDS, usable_records
-from lapsecast.serving.requests import longest_pages
+from lapsecast.serving.requests import MAX_PAGE_SIZE, longest_pages
 from lapsecast.session import materialized
 from lapsecast.sources.datasets import RawData
 
+# A request is a few bytes until it has gathered its nodes' lists, so tasks are sized by the number of requests.
+_REQUESTS_PER_TASK = 2_000
+
 
 def score_lookups(lookups: DataFrame, raw: RawData, model: Model) -> DataFrame:
     """Each (request_id, user_id, requested_at) with whether the student is `found`, and their whole record as of
@@ -39,44 +46,85 @@ def score_lookups(lookups: DataFrame, raw: RawData, model: Model) -> DataFrame:
 class Rescoring:
     """Every student's score at the instant of each of the `requests`, for pages and summaries.
 
-    A student is scored once per span of instants in which their features stand still. Spans are ranked and summed
-    per node of a tree over the instants, and a request merges the few nodes above it. So the work grows with the
-    students' changes plus the requests, times a logarithm, and not with students times requests.
+    A student is scored once per span of instants in which nothing that the model or the rules see of them changes.
+    Counts are running sums over the spans' ends. The few spans that can lead a list are ranked per node of a tree over
+    the instants, and a request merges the nodes above it. So the work grows with the students' changes plus the
+    requests, and not with students times requests.
     """
 
     def __init__(self, requests: DataFrame, raw: RawData, model: Model):
         instants = requests.select(F.col("requested_at").alias("cutoff")).distinct()
         numbered, self._count = ranked(instants, ["cutoff"], "cutoff_no", start=0)
-        self._cutoffs = materialized(numbered)
-        explained = with_risk_factors(with_risk(feature_spans(raw, self._cutoffs), model), model.importances)
-        shown = {"has_subscription": F.col("has_subscription") == 1, "factors": top_factors()["feature"]}
-        spans = explained.withColumns(shown).select("first_no", "end_no", "user_id", *LOGGED_FIELDS, "factors")
+        self._cutoffs, self._model = materialized(numbered), model
+        shown = dict.fromkeys([*LOGGED_FIELDS, *[rule.feature for rule in RULES]])
+        splits = {name: model.splits_of(name) for name in DAY_COUNTERS if name not in shown}
+        scored = with_risk(feature_spans(raw, self._cutoffs, splits), model)
+        self._spans = materialized(scored.select(*BOUNDS, "user_id", *shown))
+
+    def _in_nodes(self, spans: DataFrame) -> DataFrame:
         node = F.explode(nodes_within("first_no", "end_no", self._count))
-        self._scores = materialized(spans).withColumn("node", node).drop("first_no", "end_no")
+        return spans.hint("rebalance").withColumn("node", node).drop(*BOUNDS)
 
     def _under_nodes(self, requests: DataFrame) -> DataFrame:
         numbered = lookup_join(requests, self._cutoffs.withColumnRenamed("cutoff", "requested_at"), ["requested_at"])
-        return numbered.withColumn("node", F.explode(nodes_above("cutoff_no", self._count)))
+        cores = requests.sparkSession.sparkContext.defaultParallelism
+        dealt = numbered.repartition(max(math.ceil(requests.count() / _REQUESTS_PER_TASK), cores), "request_id")
+        return dealt.withColumn("node", F.explode(nodes_above("cutoff_no", self._count)))
 
     def pages(self, routed: DataFrame) -> DataFrame:
         """request_id, requested_at and the `page` of each routed page request."""
-        tops = materialized(longest_pages(self._scores.drop("factors"), "node"))
-        page = F.expr("slice(sort_array(flatten(collect_list(slice(entries, 1, size)))), 1, size) AS page")
-        parts = lookup_join(self._under_nodes(routed), tops, ["node", "level"])
-        return parts.groupBy("request_id", "requested_at", "size").agg(page).drop("size")
+        spans = self._spans.select(*BOUNDS, "user_id", *LOGGED_FIELDS)
+        # Whoever is on the page of all levels is on that of their own level too.
+        leading = contenders(spans, ["risk_level"], F.expr("struct(-dropout_probability, user_id)"), MAX_PAGE_SIZE)
+        records = self._in_nodes(leading.withColumn("has_subscription", F.col("has_subscription") == 1))
+        parts = lookup_join(self._under_nodes(routed), materialized(longest_pages(records, "node")), ["node", "level"])
+        heads = parts.selectExpr("request_id", "requested_at", "size", "slice(entries, 1, size) AS entries")
+        page = F.expr("slice(sort_array(flatten(collect_list(entries))), 1, size) AS page")
+        return heads.groupBy("request_id", "requested_at", "size").agg(page).drop("size")
 
-    def summaries(self, routed: DataFrame) -> DataFrame:
-        """request_id, requested_at and the summary of each routed overview request."""
+    def _totals(self, spans: DataFrame) -> DataFrame:
+        """Per cutoff_no: the students in all and per band, their mean probability, and the `mentions` of each rule."""
         # In whole units of the last decimal place the mean is exact, and an exact half goes to the even neighbour.
         unit = 10**PROBABILITY_PLACES
-        in_units = self._scores.withColumn("dropout_probability", F.expr(f"bigint(rint(dropout_probability * {unit}))"))
         whole, rest = (f"(probability_sum {operator} greatest(total_students, 1))" for operator in ("div", "%"))
-        mean = F.expr(f"({whole} + int(2 * {rest} + {whole} % 2 > total_students)) / {unit}")
+        mean = f"({whole} + int(2 * {rest} + {whole} % 2 > total_students)) / {unit} AS avg_dropout_probability"
+
+        bands = {f"{level}_risk_count": F.expr(f"int(risk_level = '{level}')") for level in RISK_LEVELS}
+        mentions = {f"mentions_{rule}": F.array_contains("rules", rule).cast("int") for rule in range(len(RULES))}
+        amounts = {"total_students": F.lit(1), "probability_sum": F.expr(f"bigint(rint(dropout_probability * {unit}))")}
+        return covering_sums(spans, amounts | bands | mentions, self._count, "cutoff_no").selectExpr(
+            "cutoff_no", "total_students", "0L AS n_unusable", *bands, mean, f"array({', '.join(mentions)}) AS mentions"
+        )
+
+    def _with_rules_met(self, routed: DataFrame, explained: DataFrame) -> DataFrame:
+        """Each request with its cutoff_no and the rules `met`, in the order of their first mention in the ranking."""
+        mentions = explained.selectExpr("*", "posexplode(rules) AS (place, rule)").selectExpr(
+            *BOUNDS, "rule", "struct(-dropout_probability, user_id, place, rule) AS mention"
+        )
+        leading = self._in_nodes(contenders(mentions, ["rule"], F.col("mention"), 1))
+        firsts = leading.groupBy("node", "rule").agg(F.min("mention").alias("mention"))
+        per_node = materialized(firsts.groupBy("node").agg(F.collect_list("mention").alias("firsts")))
+        met = F.expr("array_distinct(sort_array(flatten(collect_list(firsts))).rule) AS met")
+        parts = lookup_join(self._under_nodes(routed), per_node, ["node"])
+        return parts.groupBy("request_id", "requested_at", "cutoff_no").agg(met)
+
+    def summaries(self, routed: DataFrame) -> DataFrame:
+        """request_id, requested_at and the summary of each routed overview request."""
+        scores, at_risk = [*BOUNDS, "user_id", "dropout_probability", "risk_level"], F.col("risk_level") != "low"
+        with_factors = with_risk_factors(self._spans.where(at_risk), self._model.importances)
+        explained = materialized(with_factors.select(*scores, top_factors()["rule"].alias("rules")))
+        totals = materialized(self._totals(union_all([explained, self._spans.where(~at_risk).select(*scores)])))
 
-        per_node = materialized(factor_tallies(in_units.withColumn("usable", F.lit(True)), "node"))
-        asked = self._under_nodes(routed).select(F.struct("request_id", "requested_at").alias("request"), "node")
-        tallies = merged_tallies(lookup_join(asked, per_node, ["node"]), "request")
-        return summaries_of(tallies, "request", mean).select("request.*", "*").drop("request")
+        tallied = "transform(met, (rule, place) -> struct(-mentions[rule], place, rule, mentions[rule] AS count))"
+        features = constant([rule.feature for rule in RULES], "array<string>")
+        answered = lookup_join(self._with_rules_met(routed, explained), totals, ["cutoff_no"])
+        return answered.withColumn("top", F.slice(F.sort_array(F.expr(tallied)), 1, COMMON_FACTORS)).select(
+            "request_id",
+            "requested_at",
+            *totals.drop("cutoff_no", "mentions").columns,
+            F.transform("top.rule", lambda rule: features[rule]).alias("top_factors"),
+            F.col("top.count").alias("top_factor_counts"),
+        )
 
 
 def serve_everyone(

@@ -14,7 +14,7 @@ from lapsecast.operators.classification import (
     per_class_report,
 )
 from lapsecast.operators.folds import with_stratified_folds
-from lapsecast.operators.intervals import nodes_above, nodes_within
+from lapsecast.operators.intervals import BOUNDS, contenders, covering_sums, nodes_above, nodes_within
 from lapsecast.operators.ordering import latest_per_key, ranked, running_sums, top_per_group, value_block
 from lapsecast.operators.point_in_time import (
     Measures,
@@ -209,6 +209,24 @@ def test_an_interval_and_a_position_share_one_node_only_if_it_covers_it(spark):
         assert shared == [first <= position < end for position in range(positions)]
 
 
+def test_sums_and_top_lists_over_intervals_match_brute_force(spark):
+    draw, rows = random.Random(3), []
+    for rank in range(900):
+        period = draw.choice([(0, 1), (1, 4), (4, 41)])
+        bounds = *sorted(draw.sample(range(period[0], period[1] + 1), 2)), *period
+        rows.append(dict(zip(BOUNDS, bounds)) | {"key": rank % 2, "rank": rank // 3})
+    intervals = local_frame(spark, rows, ", ".join(f"{name} long" for name in rows[0]))
+    kept = records(contenders(intervals, ["key"], F.col("rank"), 4))
+    sums = dict(covering_sums(intervals, {"total": F.col("rank")}, 42, "position").collect())
+
+    def ranks_at(at, among, keys):
+        return sorted(row["rank"] for row in among if row["first_no"] <= at < row["end_no"] and row["key"] in keys)
+
+    assert sums == {position: sum(ranks_at(position, rows, (0, 1))) for position in range(42)}
+    assert all(ranks_at(at, kept, [key])[:4] == ranks_at(at, rows, [key])[:4] for at in range(42) for key in (0, 1))
+    assert len(kept) < len(rows) / 3
+
+
 def test_summaries_of_late_batches_match_brute_force(spark, events, as_if_large):
     draw, cutoff = random.Random(5), CUTOFF + timedelta(hours=80)
     arriving = sorted(events, key=lambda row: (row["time"] or cutoff) + timedelta(hours=draw.uniform(0, 30)))
