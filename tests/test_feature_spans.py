@@ -43,3 +43,18 @@ def test_a_few_spans_give_the_features_of_every_instant(spark):
     one_by_one = features_as_of(raw, everyone, keep=["cutoff_no"]).select("user_id", "cutoff_no", *FEATURES)
     assert_same_rows(spread, one_by_one.collect())
     assert len(spans) < len(spread) / 6
+
+
+def test_day_counters_end_a_span_only_at_a_given_split_and_rows_of_days_between_cutoffs_count(spark):
+    raw = raw_of(
+        spark,
+        dim_users=[student(1, created_at=at(4.5, -30))],
+        subscriptions=[{"subscription_id": 1, "user_id": 1, "status": "active", "current_period_end": at(7.5, 9)}],
+        audio_progress=[{"user_id": 1, "audio_id": 1, "listened": True, "listened_at": at(10, 1)}],
+    )
+    times = [at(hour, days) for days in (0, 2) for hour in range(1, 11)]
+    numbered = [{"cutoff": time, "cutoff_no": number} for number, time in enumerate(times)]
+    cutoffs = local_frame(spark, numbered, "cutoff timestamp_ntz, cutoff_no long")
+    splits = {"account_age_days": [7.0, 31.5], "days_until_sub_expires": [9.0]}
+    spans = feature_spans(raw, cutoffs, splits).select("first_no", "end_no", *splits, "audio_listened_count")
+    assert sorted(spans.collect()) == [(0, 7, 29, 9, 0), (7, 10, 30, 8, 0), (10, 14, 31, 7, 1), (14, 20, 32, 7, 1)]
