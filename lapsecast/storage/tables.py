@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from lapsecast.operators.ordering import latest_per_key
 from lapsecast.operators.skew import lookup_join
 from lapsecast.operators.small import local_frame
+from lapsecast.session import in_parallel, scratch_folder, scratch_scope
 from lapsecast.storage.snapshots import Draft, Snapshot, SnapshotFolder
 
 # Read when a bucketed table gets its first rows, and fixed from then on.
@@ -115,10 +116,12 @@ class AppendTable:
     def draft(self, rows: DataFrame, batch_id: str, measures: Mapping[str, Column]) -> Draft:
         """Write a batch that nobody sees until it is committed."""
         draft = self.batches.begin(batch_id)
-        rows = rows.select(*self.schema.names).to(self.schema)
-        draft.manifest = write_measured(rows, draft.path, measures, self.partition_by, self.clustering)
+        draft.manifest = self._write(rows.select(*self.schema.names).to(self.schema), draft.path, measures)
         return draft
 
+    def _write(self, rows: DataFrame, path: str, measures: Mapping[str, Column]) -> dict[str, object]:
+        return write_measured(rows, path, measures, self.partition_by, self.clustering)
+
     def read(self, batches: Sequence[Snapshot] | None = None, where: Column | None = None) -> DataFrame:
         """The rows of the given batches, by default of all that are complete now; later appends don't show.
 
@@ -193,6 +196,31 @@ class Journal(AppendTable):
         return list(takewhile(has_reached, self.batches.newest_first()))
 
 
+class DatasetJournal(Journal):
+    """A journal of a few large datasets, whose names in `partition_by` are plain words.
+
+    Spark's partitioned writer would sort each task's rows by that name, and hold much of a dataset in memory for it.
+    Here a batch is stored as it comes and each dataset is copied to its folder, with neither a shuffle nor a sort.
+    """
+
+    def _write(self, rows: DataFrame, path: str, measures: Mapping[str, Column]) -> dict[str, object]:
+        column, name = self.partition_by, F.col(self.partition_by)
+        plain_name = F.when(name.rlike(r"\A\w+\z"), name).otherwise(F.raise_error(f"A {column} must be a plain word"))
+        datasets = F.concat_ws(" ", F.collect_set(plain_name))
+        with scratch_scope(self.spark):
+            staged = scratch_folder(self.spark, "batch")
+            measured = write_measured(rows, staged, {**measures, "_datasets": datasets})
+            stored = self.spark.read.schema(self.schema).parquet(staged)
+
+            def copy(dataset: str) -> None:
+                stored.where(name == dataset).drop(column).write.parquet(f"{path}/{column}={dataset}")
+
+            in_parallel(self.spark, copy, measured.pop("_datasets").split())
+        # A batch without rows needs its folder too.
+        local_frame(self.spark, [], self.schema).write.parquet(path, mode="ignore", partitionBy=column)
+        return measured
+
+
 class KeyedTable:
     """A table with one row per key.
 

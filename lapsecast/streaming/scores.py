@@ -23,7 +23,7 @@ from lapsecast.sources.datasets import ACTIVITY, cohort, content_totals, roster
 from lapsecast.sources.schemas import TABLE_SCHEMAS
 from lapsecast.sources.warehouse import Warehouse
 from lapsecast.storage.snapshots import Snapshot, SnapshotFolder
-from lapsecast.storage.tables import Journal, KeyedTable
+from lapsecast.storage.tables import DatasetJournal, KeyedTable
 from lapsecast.streaming.jobs import StreamJob
 
 # The datasets with a score trend, in which a late row shifts the places of those that came before it.
@@ -58,7 +58,7 @@ class LiveScores(StreamJob):
         summary_schema = updated_summaries(no_rows.select("user_id", "dataset"), nothing, nothing, cutoff).schema
         summary_root = f"{self.root}/summaries/{run_stamp(cutoff)}"
         times = {name: F.col(time) for name, time in _ORDERED.items()}
-        self.history = Journal(spark, f"{self.root}/history", no_rows.schema.toNullable(), "dataset", times)
+        self.history = DatasetJournal(spark, f"{self.root}/history", no_rows.schema.toNullable(), "dataset", times)
         summary_keys = ["user_id", "dataset"]
         self.summaries = KeyedTable(spark, summary_root, summary_schema.toNullable(), summary_keys, bucket_by="user_id")
         self.scores = KeyedTable(spark, f"{self.root}/result", self.schema, ["user_id"], bucket_by="user_id")

@@ -170,6 +170,17 @@ def test_live_scores_cover_everyone_and_rewrite_only_the_touched(spark, root, de
     assert scores_at(CUTOFF + timedelta(1)) == [(1, 7, "high"), (2, 999, "high")]
 
 
+def test_live_scores_do_not_gather_a_dataset_in_one_task_to_land_it(spark, root):
+    job = LiveScores(warehouse_of(spark), root, ServingModel("v1", StumpModel(0.0, (), {})), CUTOFF)
+    rows = spark.range(40, numPartitions=4).selectExpr("id AS user_id", "IF(id % 2 = 0, 'words', 'audio') AS dataset")
+    batch = job.history.read().unionByName(rows, allowMissingColumns=True)
+    job.history.append(batch.limit(0))
+    assert job.history.read().isEmpty()
+    job.history.append(batch)
+    assert rows_of(job.history.read(), "user_id", "dataset") == rows_of(rows, "user_id", "dataset")
+    assert sum("dataset=words" in path for path in job.history.read().inputFiles()) > 1
+
+
 def test_live_scores_keep_their_cutoff_until_it_is_moved(spark, root):
     warehouse, serving = warehouse_of(spark), ServingModel("v1", StumpModel(0.0, (), {}))
     starts = [(0, False), (1, False), (2, True), (3, False)]
