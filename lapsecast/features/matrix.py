@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsecast.features.account import with_account_features
-from lapsecast.features.activity import study_calendars, with_activity_features, with_dropout_label
+from lapsecast.features.activity import study_calendars, with_activity_features, with_dropout_label, with_study_runs
 from lapsecast.features.catalogue import FEATURE_TYPES, FEATURES, LABEL
 from lapsecast.features.practice import PRACTICE_GROUPS, PracticeGroup
 from lapsecast.functions.times import instant, instants
@@ -100,7 +100,7 @@ def feature_matrices(raw: RawData, cutoffs: Sequence[datetime], window_days: int
     """The matrices of several cut-offs, told apart by `cutoff`, from one pass over each dataset."""
 
     def of_part(part: RawData) -> DataFrame:
-        spine = at_cutoffs(_with_calendars(part, max(cutoffs), window_days), cutoffs)
+        spine = at_cutoffs(with_study_runs(_with_calendars(part, max(cutoffs), window_days)), cutoffs)
         totals_of = partial(totals_before_each, cutoffs=cutoffs, load=part.load)
         return assemble(spine, ["cutoff", "user_id"], totals_of, part.activity, part.content, window_days)
 

@@ -28,7 +28,7 @@ def _sum_of(terms: list[str]) -> str:
 
 @dataclass(frozen=True)
 class StumpModel:
-    """A model that scores as one generated-code expression."""
+    """A model that scores as one column expression."""
 
     intercept: float
     stumps: tuple[Stump, ...]
@@ -49,4 +49,7 @@ class StumpModel:
     def score(self, matrix: DataFrame) -> DataFrame:
         """`matrix` with each row's unrounded dropout `probability`."""
         terms = [f"IF({feature} < {split!r}D, {below!r}D, {above!r}D)" for feature, split, below, above in self.stumps]
-        return matrix.withColumn("probability", sigmoid(F.expr(_sum_of([f"{self.intercept!r}D", *terms]))))
+        log_odds = F.expr(_sum_of([f"{self.intercept!r}D", *terms]))
+        # Generated into one method with the joins before it, the sum outgrows what the JVM will compile, and the
+        # whole stage crawls. As the argument of a higher-order function it stays out of that method.
+        return matrix.withColumn("probability", F.transform(F.array(log_odds), sigmoid)[0])

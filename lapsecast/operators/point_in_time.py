@@ -205,14 +205,19 @@ def totals_before_each(
 ) -> DataFrame:
     """One row per key and `cutoff` for a short list of cut-offs.
 
-    Each key's periods are summed first, and only those sums are repeated for the cut-offs that see them.
+    Each key's periods are summed first, and only those sums are repeated for the cut-offs that see them. Sets are not
+    repeated: a period carries the number of distinct values up to its end.
     """
-    distinct = [f"size(array_distinct(flatten(collect_list({name})))) AS {name}" for name in measures.distinct]
+    key, amounts = measures.key, _amounts_before(events, measures, cutoffs, load)
+    so_far = Window.partitionBy(key).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    met = {name: F.size(F.array_distinct(F.flatten(F.collect_list(name).over(so_far)))) for name in measures.distinct}
+    distinct = [f"max({name}) AS {name}" for name in measures.distinct]
     totals = (
-        _subtotals(_amounts_before(events, measures, cutoffs, load), measures, measures.key, _period(measures, cutoffs))
+        _subtotals(amounts, measures, key, _period(measures, cutoffs))
+        .withColumns(met)
         .withColumn("cutoff", F.explode(instants(sorted(set(cutoffs)))))
         .where("at < cutoff")
-        .groupBy(measures.key, "cutoff")
+        .groupBy(key, "cutoff")
         .agg(*map(F.expr, _sums(measures) + _recent_counts(measures) + distinct))
     )
     return _with_series_statistics(totals, measures)

@@ -2,6 +2,7 @@
 
 import re
 import time
+from datetime import timedelta
 
 import pytest
 
@@ -9,11 +10,15 @@ from lapsecast.engagement import queries as engagement
 from lapsecast.engagement.streaks import with_silences
 from lapsecast.features import queries as features
 from lapsecast.features.activity import study_calendars, with_activity_features
+from lapsecast.features.catalogue import FEATURES
+from lapsecast.features.matrix import feature_matrices
 from lapsecast.functions.times import instant
+from lapsecast.models.stumps import Stump, StumpModel
 from lapsecast.monitoring import queries as monitoring
 from lapsecast.operators.skew import HOT_KEY_ROWS_SETTING
 from lapsecast.scoring import queries as scoring
 from lapsecast.serving import queries as serving
+from lapsecast.sources.datasets import extract_folder
 from lapsecast.sources.validation import CHECKS, failing_rows
 from lapsecast.sources.warehouse import read_tables
 from tests.support import CUTOFF, session_settings, study_days, table
@@ -102,3 +107,12 @@ def test_filters_on_what_a_long_calendar_gives_stay_cheap(spark):
     assert described.where("longest_streak = 1 AND current_streak = 0").count() == 1
     assert with_silences(calendars, CUTOFF, 7).selectExpr("inline(silences)").count() == 1
     assert time.monotonic() - started < 60
+
+
+def test_scoring_many_days_repeats_no_sets_and_fits_methods_that_the_jvm_compiles(spark, small_dir, capsys):
+    model = StumpModel(0.0, tuple(Stump(name, split, -0.1, 0.1) for name in FEATURES for split in (0.5, 2.0, 9.0)), {})
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        scored = model.score(feature_matrices(extract_folder(spark, small_dir), [CUTOFF - timedelta(1), CUTOFF]))
+        scored.explain("codegen")
+        assert not re.search(r"ObjectHashAggregate\(keys=\[user_id#\d+L, cutoff", plan_of(scored))
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
