@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsecast.features.catalogue import FEATURES
+from lapsecast.functions.compiling import compiled_apart
 from lapsecast.functions.numbers import sigmoid
 
 
@@ -50,6 +51,4 @@ class StumpModel:
         """`matrix` with each row's unrounded dropout `probability`."""
         terms = [f"IF({feature} < {split!r}D, {below!r}D, {above!r}D)" for feature, split, below, above in self.stumps]
         log_odds = F.expr(_sum_of([f"{self.intercept!r}D", *terms]))
-        # Generated into one method with the joins before it, the sum outgrows what the JVM will compile, and the
-        # whole stage crawls. As the argument of a higher-order function it stays out of that method.
-        return matrix.withColumn("probability", F.transform(F.array(log_odds), sigmoid)[0])
+        return matrix.withColumn("probability", compiled_apart(sigmoid(log_odds)))

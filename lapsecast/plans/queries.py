@@ -22,7 +22,7 @@ from lapsecast.plans.rollback import roll_back
 from lapsecast.plans.serve import log_of, serve
 from lapsecast.plans.stages import StageParams, StageResult, rebuild
 from lapsecast.scoring.predictions import read_predictions
-from lapsecast.serving.published import PublishedRuns
+from lapsecast.serving.published import ParsedRuns
 from lapsecast.session import materialized, scratch_folder
 from lapsecast.sources.datasets import extract
 from lapsecast.sources.warehouse import Warehouse
@@ -83,7 +83,7 @@ def serve_and_measure(
     log.land(warehouse["prediction_log"])
     last_old_id = log.last_log_id()
     champion = champion_version(warehouse["model_versions"])["model_version"]
-    runs = partial(PublishedRuns.in_table, warehouse["prediction_snapshots"], model_version=champion)
+    runs = partial(ParsedRuns.in_table, warehouse["prediction_snapshots"], model_version=champion)
     serve(warehouse, workspace, runs)
 
     logged = log.read()

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsecast.functions.compiling import compiled_apart
 from lapsecast.functions.literals import constant
 from lapsecast.functions.numbers import COMPARISON_PLACES, comparable, rounded
 from lapsecast.scoring.rules import GENERAL_ADVICE, RULES, URGENT_PREFIX, Rule
@@ -13,6 +14,10 @@ TOP_FACTORS = 5
 SEVERITY_PLACES = 4
 
 
+def _severity(excess: Column, threshold: Column, importance: Column) -> Column:
+    return F.abs(excess) / F.greatest(threshold, F.lit(1.0)) * importance
+
+
 def with_risk_factors(matrix: DataFrame, importances: Mapping[str, float], rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add `risk_factors`: the broken rules as (rule, feature, value, threshold, severity), most severe first.
 
@@ -26,8 +31,7 @@ def with_risk_factors(matrix: DataFrame, importances: Mapping[str, float], rules
     def if_broken(value: Column, index: Column) -> Column:
         rule = table[index]
         excess = value - rule["threshold"]
-        severity = F.abs(excess) / F.greatest(rule["threshold"], F.lit(1.0)) * rule["importance"]
-        mildness = -rounded(severity, SEVERITY_PLACES)
+        mildness = -rounded(_severity(excess, rule["threshold"], rule["importance"]), SEVERITY_PLACES)
         factor = F.struct(mildness.alias("mildness"), index.alias("rule"), value.alias("value"))
         return F.when(F.when(rule["unhealthy"] == "above", excess > 0).otherwise(excess < 0), factor)
 
@@ -45,6 +49,32 @@ def with_risk_factors(matrix: DataFrame, importances: Mapping[str, float], rules
     return matrix.withColumn("risk_factors", F.transform(broken, described))
 
 
+def with_top_rules(matrix: DataFrame, importances: Mapping[str, float], rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Add `rules`: only the `rule` of each of the `top_factors` that `with_risk_factors` would give.
+
+    Each rule gets expressions of its own. They take longer to plan than a lambda over all rules, but are compiled
+    where a lambda is interpreted, which pays when each student is explained many times.
+    """
+    excesses, severities, factors = [], [], []
+    for place, rule in enumerate(rules):
+        excess, severity, threshold = F.col("_excess")[place], F.col("_severity")[place], F.lit(float(rule.threshold))
+        importance = F.lit(float(importances.get(rule.feature, 0.0)))
+        excesses.append(comparable(F.col(rule.feature).cast("double")) - threshold)
+        broken = excess > 0 if rule.unhealthy == "above" else excess < 0
+        severities.append(F.when(broken, _severity(excess, threshold, importance)))
+        factor = F.struct((-rounded(severity, SEVERITY_PLACES)).alias("mildness"), F.lit(place).alias("rule"))
+        factors.append(F.when(severity.isNotNull(), factor))
+    # The rules that are not broken are null, and sort first.
+    healthy = F.expr(" + ".join(f"int(_severity[{place}] IS NULL)" for place in range(len(rules))))
+    top = F.slice(F.sort_array(F.array(*factors))["rule"], healthy + 1, TOP_FACTORS)
+    return (
+        matrix.withColumn("_excess", compiled_apart(F.array(*excesses)))
+        .withColumn("_severity", compiled_apart(F.array(*severities)))
+        .withColumn("rules", compiled_apart(top))
+        .drop("_excess", "_severity")
+    )
+
+
 def shown_value(factor: Column, rules: Sequence[Rule] = RULES) -> Column:
     """A factor's value as text in its rule's style. Halves round to even, and no locale is involved."""
     style = constant([rule.style for rule in rules], "array<string>")[factor["rule"]]

@@ -12,6 +12,8 @@ from lapsecast.serving.records import is_usable, parse_records, usable_records
 
 COMMON_FACTORS = 10
 
+_AT_RISK = "risk_level IN ('high', 'medium')"
+
 # Each record is counted in the tally of its first factor, or in that of no factor.
 _RECORD_COUNTS = {
     "total_students": "count_if(leads AND usable)",
@@ -30,7 +32,7 @@ def _sums() -> list[Column]:
 
 def factor_tallies(records: DataFrame, group: str) -> DataFrame:
     """Per `group` and feature, what a summary needs of records that say if they are `usable` and list `factors`."""
-    counted_factors = "IF(usable AND risk_level IN ('high', 'medium'), factors, NULL)"
+    counted_factors = f"IF(usable AND {_AT_RISK}, factors, NULL)"
     entries = records.selectExpr("*", f"posexplode_outer({counted_factors}) AS (place, feature)")
     return (
         entries.withColumn("leads", F.expr("coalesce(place, 0) = 0"))
@@ -61,14 +63,26 @@ def summaries_of(tallies: DataFrame, group: str, mean_probability: Column) -> Da
     )
 
 
-def summaries_by_run(snapshots: DataFrame) -> DataFrame:
-    """The summary of each published run, from one parse of its records."""
-    parsed = parse_records(snapshots, ["dropout_probability", "risk_level", "top_risk_factors"], ["feature"])
-    records = parsed.withColumns({"usable": is_usable(), "factors": F.col("top_risk_factors.feature")})
+def judged_records(snapshots: DataFrame, *fields: str) -> DataFrame:
+    """Every record's probability, level and given fields, whether it is `usable`, and its `factors` if they count."""
+    fields = dict.fromkeys(["dropout_probability", "risk_level", *fields])
+    parsed = parse_records(snapshots, [*fields, "top_risk_factors"], ["feature"])
+    # Each factor takes a parse of its own, which is spared where it will not be counted.
+    factors = F.expr(f"IF({_AT_RISK}, top_risk_factors.feature, NULL) AS factors")
+    return parsed.select("run_stamp", "user_id", *fields, is_usable().alias("usable"), factors)
+
+
+def summaries_of_judged(records: DataFrame) -> DataFrame:
+    """The summary of each run, from its `judged_records`."""
     mean = rounded(ratio("probability_sum", "total_students"), PROBABILITY_PLACES)
     return summaries_of(factor_tallies(records, "run_stamp"), "run_stamp", mean)
 
 
+def summaries_by_run(snapshots: DataFrame) -> DataFrame:
+    """The summary of each published run, from one parse of its records."""
+    return summaries_of_judged(judged_records(snapshots))
+
+
 def run_summaries(snapshots: DataFrame) -> DataFrame:
     """`summaries_by_run`, with the latest run marked."""
     summaries = summaries_by_run(snapshots)

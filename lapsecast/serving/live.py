@@ -17,7 +17,7 @@ from lapsecast.operators.ordering import ranked
 from lapsecast.operators.reshape import union_all
 from lapsecast.operators.skew import lookup_join
 from lapsecast.scoring.bands import PROBABILITY_PLACES, RISK_LEVELS, with_risk
-from lapsecast.scoring.explain import top_factors, with_risk_factors
+from lapsecast.scoring.explain import with_top_rules
 from lapsecast.scoring.predictions import CONTACT, with_explanation
 from lapsecast.scoring.rules import RULES
 from lapsecast.serving.dashboard import COMMON_FACTORS
@@ -111,8 +111,8 @@ class Rescoring:
     def summaries(self, routed: DataFrame) -> DataFrame:
         """request_id, requested_at and the summary of each routed overview request."""
         scores, at_risk = [*BOUNDS, "user_id", "dropout_probability", "risk_level"], F.col("risk_level") != "low"
-        with_factors = with_risk_factors(self._spans.where(at_risk), self._model.importances)
-        explained = materialized(with_factors.select(*scores, top_factors()["rule"].alias("rules")))
+        with_rules = with_top_rules(self._spans.where(at_risk), self._model.importances)
+        explained = materialized(with_rules.select(*scores, "rules"))
         totals = materialized(self._totals(union_all([explained, self._spans.where(~at_risk).select(*scores)])))
 
         tallied = "transform(met, (rule, place) -> struct(-mentions[rule], place, rule, mentions[rule] AS count))"

@@ -4,16 +4,19 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsecast.functions.literals import constant
 from lapsecast.operators.small import local_frame
-from lapsecast.serving.dashboard import summaries_by_run
+from lapsecast.serving.dashboard import judged_records, summaries_by_run, summaries_of_judged
 from lapsecast.serving.freshness import MAX_AGE_MINUTES, Run, RunTimeline, published_runs
+from lapsecast.serving.log import LOGGED_FIELDS
 from lapsecast.serving.records import usable_records
-from lapsecast.serving.requests import longest_pages
+from lapsecast.serving.requests import longest_pages, route_lookups
+from lapsecast.session import materialized
 from lapsecast.storage.snapshots import Snapshot, SnapshotFolder
 
 _LINES_SCHEMA = "value string, run_stamp string, attempt string"
@@ -46,7 +49,7 @@ class Runs(ABC):
 
     @abstractmethod
     def records_for(self, requests: DataFrame, fields: Iterable[str]) -> DataFrame:
-        """run_stamp, user_id, probability, level and `fields` of the usable records of the students asked for."""
+        """run_stamp, user_id, probability, level and `fields` of at least the usable records that lookups ask for."""
 
     @abstractmethod
     def page_lists(self, fields: Iterable[str]) -> DataFrame:
@@ -99,12 +102,14 @@ class PublishedRuns(Runs):
         snapshots = lines.selectExpr("run_stamp", user_id, "value AS record_json")
         return cls(RunTimeline(seen, max_age_minutes), models, snapshots)
 
-    def of_users_in(self, requests: DataFrame) -> DataFrame:
-        """The snapshots of only the students whom the requests name, so that no other record need be parsed."""
-        return self.snapshots.join(requests.select("user_id").distinct(), "user_id", "left_semi")
+    def looked_up_by(self, requests: DataFrame) -> DataFrame:
+        """Only the snapshots that are to answer a lookup, so that no other student's or run's record need be parsed."""
+        keys = ["run_stamp", "user_id"]
+        asked = route_lookups(requests, self.timeline).where("outcome = 'cache'").select(*keys).distinct()
+        return self.snapshots.join(asked, keys, "left_semi")
 
     def records_for(self, requests: DataFrame, fields: Iterable[str]) -> DataFrame:
-        return usable_records(self.of_users_in(requests), *fields)
+        return usable_records(self.looked_up_by(requests), *fields)
 
     def page_lists(self, fields: Iterable[str]) -> DataFrame:
         return longest_pages(usable_records(self.snapshots, *fields), "run_stamp")
@@ -113,5 +118,22 @@ class PublishedRuns(Runs):
         return summaries_by_run(self.snapshots)
 
 
+class ParsedRuns(PublishedRuns):
+    """Published runs for a job that wants both summaries and pages of the logged fields. They share a stored parse."""
+
+    @cached_property
+    def _judged(self) -> DataFrame:
+        return materialized(judged_records(self.snapshots, *LOGGED_FIELDS))
+
+    def page_lists(self, fields: Iterable[str]) -> DataFrame:
+        fields = dict.fromkeys(["dropout_probability", "risk_level", *fields])
+        if not set(fields) <= set(LOGGED_FIELDS):
+            return super().page_lists(fields)
+        return longest_pages(self._judged.where("usable").select("run_stamp", "user_id", *fields), "run_stamp")
+
+    def summaries(self) -> DataFrame:
+        return summaries_of_judged(self._judged)
+
+
 # Opens the runs that the given requests can see.
 RunSource = Callable[[DataFrame], Runs]

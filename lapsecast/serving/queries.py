@@ -120,7 +120,7 @@ def summary_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def student_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every single-student request, answered from the run that was current."""
     requests, published = _asked(spark, data_dir, *LOOKUP_ENDPOINTS)
-    answered = answer_lookups(requests, usable_records(published.of_users_in(requests)), published.timeline)
+    answered = answer_lookups(requests, usable_records(published.looked_up_by(requests)), published.timeline)
     return answered.select("request_id", "user_id", "outcome", "run_stamp", "dropout_probability", "risk_level")
 
 
