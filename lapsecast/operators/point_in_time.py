@@ -223,8 +223,23 @@ def totals_before_each(
     return _with_series_statistics(totals, measures)
 
 
-def _totals_at_marks(rows: DataFrame, marks: DataFrame, measures: Measures, hot: HotKeys | None) -> DataFrame:
-    """Sort the `marks` in among the rows, ahead of rows at the same time, and give each the running totals there."""
+def _merged_before(rows: DataFrame, key: str, start: datetime | None) -> DataFrame:
+    """Rows of plain amounts, with each key's rows before `start` added up to one."""
+    if start is None:
+        return rows
+    is_early = F.col("at") < instant(start)
+    sums = [F.sum(F.col(name) * F.col("copies")).alias(name) for name in rows.drop(key, "at", "copies").columns]
+    merged = rows.where(is_early).groupBy(key).agg(F.min("at").alias("at"), F.lit(1).alias("copies"), *sums)
+    return union_all([rows.where(~is_early), merged])
+
+
+def _totals_at_marks(
+    rows: DataFrame, marks: DataFrame, measures: Measures, start: datetime | None, hot: HotKeys | None
+) -> DataFrame:
+    """Sort the `marks` in among the rows, ahead of rows at the same time, and give each the running totals there.
+
+    No mark is before `start`, so of the history up to there only a series has to be put in order.
+    """
     key = measures.key
     firsts = [
         rows.where(F.col(name).isNotNull())
@@ -233,7 +248,9 @@ def _totals_at_marks(rows: DataFrame, marks: DataFrame, measures: Measures, hot:
         .selectExpr(key, "at", f"1 AS {name}", "1L AS copies")
         for name in measures.distinct
     ]
-    timeline = union_all([marks, rows.drop(*measures.distinct).withColumn("n_rows", F.lit(1)), *firsts])
+    counted = rows.drop(*measures.distinct).withColumn("n_rows", F.lit(1))
+    in_series, plain = ([counted], firsts) if measures.series else ([], [counted, *firsts])
+    timeline = union_all([marks, *in_series, *([_merged_before(union_all(plain), key, start)] if plain else [])])
     order = ["at", F.asc_nulls_last("days_back"), *(["tie_break"] if measures.series else [])]
     timeline, block = _in_blocks(checkpointed(timeline), hot, order) if hot else (timeline, None)
     if measures.series:
@@ -257,7 +274,8 @@ def totals_before_probes(events: DataFrame, measures: Measures, probes: DataFram
     )
     hot = find_hot_keys(rows.select(key, "at").union(marks.select(key, "at")), [key], _minute())
     parts = zip(hot.split(rows), hot.split(marks), (None, hot)) if hot else [(rows, marks, None)]
-    totals = union_all(_totals_at_marks(own_rows, own_marks, measures, heat) for own_rows, own_marks, heat in parts)
+    start = marks.agg(F.min("at").cast("timestamp_ntz")).first()[0]
+    totals = union_all(_totals_at_marks(*own, measures, start, heat) for *own, heat in parts)
     cumulative = [*_amounts(measures), *measures.distinct]
     at_cutoff = [f"max(IF(days_back = 0, {name}, NULL)) AS {name}" for name in cumulative]
     differences = [

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from dataclasses import replace
 from datetime import timedelta
 
 import numpy as np
@@ -178,6 +179,36 @@ def test_point_in_time_totals_match_brute_force(spark, events, each_way_of_split
         assert [row.get(name) or 0 for name in OUTPUTS] == pytest.approx(brute_force_totals(events, **pair), abs=1e-9)
 
 
+@pytest.mark.parametrize("with_series", [False, True], ids=["plain", "series"])
+def test_totals_at_late_probes_match_brute_force(spark, events, each_way_of_splitting, with_series):
+    """The first recent window starts at the time of some rows, so there are rows before it, at it and after it."""
+    measures, outputs = (MEASURES, OUTPUTS) if with_series else (replace(MEASURES, series=None), OUTPUTS[:3])
+    times = [CUTOFF + timedelta(hours=hours) for hours in (66, 75, 400)]
+    pairs = [{"key": key, "cutoff": cutoff} for key in {-1, *[row["key"] for row in events]} for cutoff in times]
+    probes = local_frame(spark, pairs, "key int, cutoff timestamp_ntz")
+    actual = by_key(totals_before_probes(local_frame(spark, events, EVENT_SCHEMA), measures, probes), "key", "cutoff")
+    for pair in pairs:
+        expected = brute_force_totals(events, **pair)[: len(outputs)]
+        assert [actual[pair["key"], pair["cutoff"]][name] or 0 for name in outputs] == pytest.approx(expected, abs=1e-9)
+
+
+def test_history_before_every_probe_is_sorted_as_one_row_per_key(spark, monkeypatch):
+    sorted_rows = []
+
+    def watched_running_sums(frame, *rest):
+        sorted_rows.append(frame.where("days_back IS NULL").count())
+        return running_sums(frame, *rest)
+
+    monkeypatch.setattr(point_in_time, "running_sums", watched_running_sums)
+    history = spark.range(1000).selectExpr(
+        "id % 2 AS key", f"TIMESTAMP_NTZ '{CUTOFF}' - (id + 3) * INTERVAL 1 DAY AS time", "1 AS y", "id % 50 AS kind"
+    )
+    probes = local_frame(spark, [{"key": key, "cutoff": CUTOFF} for key in (0, 1)], "key bigint, cutoff timestamp_ntz")
+    totals = totals_before_probes(history, replace(MEASURES, series=None), probes)
+    assert totals.select("total", "recent", "kinds").collect() == [(500, 0, 25)] * 2
+    assert sorted_rows == [2]
+
+
 def test_millions_of_copies_and_a_crowded_instant_are_sorted_by_no_one_task(spark, tmp_path, monkeypatch):
     """With default settings, and a file that the copies compress to next to nothing."""
     distinct, total = 100_000, 3_000_000
