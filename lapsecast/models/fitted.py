@@ -1,10 +1,10 @@
 """Fitting a learner, and the fitted model: scoring with it, saving it and loading it."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import ClassificationModel
+from pyspark.ml.classification import ClassificationModel, RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lapsecast.features.catalogue import FEATURES, LABEL
 from lapsecast.models.boosting import boost
 from lapsecast.models.ensemble import TREES_FILE, TreeEnsemble
+from lapsecast.models.forest import ForestNodes
 from lapsecast.models.learners import Learner, RegularizedBoosting, TrainingProfile
 from lapsecast.session import checkpointed, in_parallel
 from lapsecast.storage.files import Files
@@ -22,15 +23,20 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 @dataclass(frozen=True)
 class FittedModel:
-    """A Spark ML pipeline with the ordered features it reads."""
+    """A Spark ML pipeline with the ordered features it reads. A loaded `forest` scores faster from its nodes."""
 
     pipeline: PipelineModel
     features: tuple[str, ...]
+    forest: ForestNodes | None = field(default=None, compare=False, repr=False)
 
     def score(self, matrix: DataFrame) -> DataFrame:
         """`matrix` with each row's unrounded dropout `probability`."""
-        probability = vector_to_array("class_probabilities")[1].alias("probability")
-        return self.pipeline.transform(matrix).select(*matrix.columns, probability)
+        if self.forest:
+            probability = self.forest.probability(matrix.sparkSession, self.classifier.getFeaturesCol())
+        else:
+            probability = vector_to_array("class_probabilities")[1]
+        stages = PipelineModel(self.pipeline.stages[:-1]) if self.forest else self.pipeline
+        return stages.transform(matrix).select(*matrix.columns, probability.alias("probability"))
 
     def splits_of(self, feature: str) -> None:
         """Not known for a pipeline: any change of a feature may move its score."""
@@ -57,7 +63,12 @@ class FittedModel:
     def load(cls, spark: SparkSession, path: str) -> "FittedModel":
         """The model that `save` wrote to `path`."""
         features = Files(spark, path).read_json(f"{path}/features.json")
-        return cls(PipelineModel.read().session(spark).load(f"{path}/pipeline"), tuple(features))
+        pipeline = PipelineModel.read().session(spark).load(f"{path}/pipeline")
+        classifier, forest = pipeline.stages[-1], None
+        if isinstance(classifier, RandomForestClassificationModel):
+            folder = f"{path}/pipeline/stages/{len(pipeline.stages) - 1}_{classifier.uid}"
+            forest = ForestNodes.read(spark, folder, classifier.getMaxDepth())
+        return cls(pipeline, tuple(features), forest)
 
 
 TrainedModel = FittedModel | TreeEnsemble

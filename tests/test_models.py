@@ -30,7 +30,7 @@ from lapsecast.storage.snapshots import NoSnapshotError
 from lapsecast.storage.workspace import Workspace
 from tests import brute_force
 from tests.seeded_fits import seeded_probabilities
-from tests.support import CUTOFF, by_key, model_version, raw_of, records, run_sql, student, table
+from tests.support import CUTOFF, by_key, model_version, raw_of, records, run_sql, session_settings, student, table
 
 FEW_TREES = BoostedTrees(trees=4, depth=3)
 
@@ -165,6 +165,37 @@ def test_the_reloaded_forest_ranks_at_least_as_well_as_recency(spark, medium_dir
     assert (scores["predicted"] == (scores["dropout_probability"] > 0.5)).all() and len(scores) == len(matrix)
 
 
+def fitted_and_reloaded_forest(spark, rows, folder):
+    model = fit(RandomForest(trees=12, depth=6), rows, ["x", "y", "rare"])
+    model.save(spark, str(folder))
+    return model, FittedModel.load(spark, str(folder))
+
+
+def noisy_rows(spark):
+    label = f"int(id % 97 + pmod(hash(id), 60) > 90) AS {LABEL}"
+    return spark.range(900).selectExpr("id AS user_id", "id % 97 AS x", "id % 4D AS y", "id % 9 div 8 AS rare", label)
+
+
+def test_a_reloaded_forest_scores_whole_batches_exactly_as_spark_ml_scores_rows(spark, tmp_path):
+    model, reloaded = fitted_and_reloaded_forest(spark, noisy_rows(spark), tmp_path)
+    # Halves lie exactly on thresholds, and rows of zeros become sparse vectors.
+    rows = spark.range(-4, 400).selectExpr("id AS user_id", "id div 2 / 2 AS x", "id % 8 / 2 AS y", "id % 2 AS rare")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        scores = reloaded.score(rows)
+        assert scores.collect() == model.score(rows).collect()
+    assert "ArrowEvalPython" in scores._jdf.queryExecution().executedPlan().toString()
+    assert reloaded.score(rows.where("x < -9")).collect() == []
+    with pytest.raises(Exception, match="Encountered null"):
+        reloaded.score(rows.selectExpr("nullif(x, 3) AS x", "y", "rare")).collect()
+
+
+def test_a_reloaded_forest_that_splits_on_categories_keeps_its_scores(spark, tmp_path):
+    rows = noisy_rows(spark).withMetadata("y", {"ml_attr": {"type": "nominal", "num_vals": 4}})
+    model, reloaded = fitted_and_reloaded_forest(spark, rows, tmp_path)
+    assert " in {" in model.classifier.toDebugString
+    assert reloaded.score(rows).collect() == model.score(rows).collect()
+
+
 def test_a_comparison_names_the_first_of_the_best_and_needs_a_snapshot(spark, workspace, matrix):
     rows = records(compare_learners(workspace, [RandomForest(trees=10, depth=4), FEW_TREES]))
     assert [row["is_best"] for row in rows] == [rows[0]["f1"] >= rows[1]["f1"], rows[0]["f1"] < rows[1]["f1"]]
