Scan each activity table fewer times for live scores

Symptom: serve_and_measure read the quiz, word and audio tables 7 to 9 times each to take features at the instants of its requests.
Evidence: totals_before_probes scanned its input again for each distinct column, for old and for recent rows, and for hot and for ordinary users. In the event log of the profiler at sf0.01: 713,936 rows read, 154 scans, 245 stages.
Fix: Plain measures are added up in one scan, and only the result is searched for hot users. A score series counts distinct values in the sort it already does, and the rows of hot users are picked out once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2484 -> 1980 s, shuffle 5.11 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 11.56 -> 5.66 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 604 -> 454 MB; at 6 GB of input CPU 11824 -> 7516 s, shuffle 54.98 -> 27.52 GB, spill 1.58 -> 1.57 GB, read 72.62 -> 36.26 GB, longest task 42 -> 46 s, peak JVM execution memory of a task 872 -> 940 MB; with hot keys, at 1 GB of input CPU 2445 -> 2258 s, shuffle 5.21 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 11.49 -> 5.73 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 587 -> 454 MB.

@@ -17,7 +17,13 @@ from lapsecast.features.activity import study_calendars, with_activity_features,
 from lapsecast.features.catalogue import FEATURE_TYPES, FEATURES, LABEL
 from lapsecast.features.practice import PRACTICE_GROUPS, PracticeGroup
 from lapsecast.functions.times import instant, instants
-from lapsecast.operators.point_in_time import Measures, totals_before, totals_before_each, totals_before_probes
+from lapsecast.operators.point_in_time import (
+    Measures,
+    first_cutoff,
+    totals_before,
+    totals_before_each,
+    totals_before_probes,
+)
 from lapsecast.operators.skew import lookup_join
 from lapsecast.session import side_by_side
 from lapsecast.sources.datasets import ContentTotals, RawData, cohort
@@ -114,7 +120,7 @@ def features_as_of(raw: RawData, probes: DataFrame, keep: Sequence[str] = ()) ->
     """
     profiles = raw.students.join(study_calendars(raw.streaks), "user_id", "left")
     spine = lookup_join(probes, profiles, ["user_id"], "inner").where("account_created < cutoff")
-    totals_of = partial(totals_before_probes, probes=probes)
+    totals_of = partial(totals_before_probes, probes=probes, earliest=first_cutoff(probes))
     return assemble(spine, ["cutoff", "user_id", *keep], totals_of, raw.activity, raw.content)
 
 

@@ -100,7 +100,8 @@ def feature_spans(raw: RawData, cutoffs: DataFrame, splits: Splits | None = None
     """
     spark, periods = cutoffs.sparkSession, _periods(cutoffs)
     listed = [period.asDict() for period in periods.collect()]
-    first = instant(min((period["cutoff"] for period in listed), default=datetime.max))
+    earliest = min((period["cutoff"] for period in listed), default=datetime.max)
+    first = instant(earliest)
     last = instant(max((period["last_cutoff"] for period in listed), default=datetime.max))
     changes = union_all(_changes(raw, sorted({period["day"] for period in listed}), splits or {}))
     seen = _first_to_see(materialized(changes.where((F.col("at") > first) & (F.col("at") <= last))), cutoffs)
@@ -117,7 +118,7 @@ def feature_spans(raw: RawData, cutoffs: DataFrame, splits: Splits | None = None
     def practice(name: str) -> DataFrame:
         group, later = PRACTICE_GROUPS[name], seen.where(F.col("group") == name).select("user_id", "cutoff")
         probes = everyone.withColumn("cutoff", first).union(later)
-        totals = totals_before_probes(raw.activity[group.dataset], group.measures, probes)
+        totals = totals_before_probes(raw.activity[group.dataset], group.measures, probes, earliest)
         state = F.struct(*group.features).alias(name)
         return practice_features(group, totals, raw.content).select("user_id", "cutoff", state)
 

@@ -5,7 +5,7 @@ each key's own cut-offs, as running totals; and batch by batch, as stored summar
 each other or with its cut-offs by a join, and the rows of a hot key are put in order by many tasks.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from lapsecast.functions.times import instant, instants, minute_number
 from lapsecast.operators.ordering import running_sums, with_range_blocks
 from lapsecast.operators.reshape import union_all
-from lapsecast.operators.skew import HotKeys, KeyLoad, find_hot_keys
-from lapsecast.session import checkpointed
+from lapsecast.operators.skew import HotKeys, KeyLoad, find_hot_keys, set_hot_rows_apart
+from lapsecast.session import checkpointed, materialized
 
 # A slope smaller than this is arithmetic noise on a flat series.
 FLAT_SLOPE = 1e-12
@@ -223,59 +223,85 @@ def totals_before_each(
     return _with_series_statistics(totals, measures)
 
 
-def _merged_before(rows: DataFrame, key: str, start: datetime | None) -> DataFrame:
-    """Rows of plain amounts, with each key's rows before `start` added up to one."""
-    if start is None:
-        return rows
-    is_early = F.col("at") < instant(start)
+def _merged_before(rows: DataFrame, key: str, start: datetime) -> DataFrame:
+    """Rows of plain amounts, added up per key and instant. All the time before `start` counts as one instant."""
+    at = F.greatest("at", instant(start) - F.lit(timedelta(microseconds=1))).alias("at")
     sums = [F.sum(F.col(name) * F.col("copies")).alias(name) for name in rows.drop(key, "at", "copies").columns]
-    merged = rows.where(is_early).groupBy(key).agg(F.min("at").alias("at"), F.lit(1).alias("copies"), *sums)
-    return union_all([rows.where(~is_early), merged])
+    return rows.groupBy(key, at).agg(F.lit(1).alias("copies"), *sums)
 
 
-def _totals_at_marks(
-    rows: DataFrame, marks: DataFrame, measures: Measures, start: datetime | None, hot: HotKeys | None
-) -> DataFrame:
-    """Sort the `marks` in among the rows, ahead of rows at the same time, and give each the running totals there.
-
-    No mark is before `start`, so of the history up to there only a series has to be put in order.
-    """
+def _with_firsts(rows: DataFrame, measures: Measures) -> DataFrame:
+    """Turn each distinct column into an amount, to which a value adds 1 at the time of its first row."""
     key = measures.key
     firsts = [
         rows.where(F.col(name).isNotNull())
         .groupBy(key, name)
         .agg(F.min("at").alias("at"))
-        .selectExpr(key, "at", f"1 AS {name}", "1L AS copies")
+        .selectExpr(key, "at", f"1 AS {name}", "0 AS n_rows", "1L AS copies")
         for name in measures.distinct
     ]
-    counted = rows.drop(*measures.distinct).withColumn("n_rows", F.lit(1))
-    in_series, plain = ([counted], firsts) if measures.series else ([], [counted, *firsts])
-    timeline = union_all([marks, *in_series, *([_merged_before(union_all(plain), key, start)] if plain else [])])
+    only_firsts = firsts and not (_amounts(measures) or measures.recent)
+    return union_all(firsts if only_firsts else [rows.drop(*measures.distinct), *firsts])
+
+
+def _totals_at_marks(
+    timeline: DataFrame, measures: Measures, hot: HotKeys | None = None, codes: Sequence[str] = ()
+) -> DataFrame:
+    """Sort a `timeline` of rows and marks, marks ahead of rows at the same time, and give each mark the totals there.
+
+    The distinct columns named in `codes` still hold their values; the others are amounts from `_with_firsts`.
+    """
+    key = measures.key
     order = ["at", F.asc_nulls_last("days_back"), *(["tie_break"] if measures.series else [])]
     timeline, block = _in_blocks(checkpointed(timeline), hot, order) if hot else (timeline, None)
     if measures.series:
         timeline = running_sums(timeline, [key], order, {"upto": F.expr(_PLACES["upto"])}, block)
     amounts = _amounts(measures) | {name: f"{name} * copies" for name in [*measures.distinct, "n_rows"]}
-    totals = running_sums(timeline, [key], order, {name: F.expr(amount) for name, amount in amounts.items()}, block)
-    return totals.where("days_back IS NOT NULL").selectExpr(key, "cutoff", "days_back", *amounts)
+    summed = {name: F.expr(amount) for name, amount in amounts.items() if name not in codes}
+    so_far = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    met = {name: F.size(F.collect_set(name).over(so_far)).cast("long") for name in codes}
+    totals = running_sums(timeline, [key], order, summed, block).withColumns(met).where("days_back IS NOT NULL")
+    return totals.withColumns({name: F.nullifzero(name) for name in codes}).select(key, "cutoff", "days_back", *amounts)
 
 
-def totals_before_probes(events: DataFrame, measures: Measures, probes: DataFrame) -> DataFrame:
+def _readings(rows: DataFrame, marks: DataFrame, measures: Measures, start: datetime) -> Iterator[DataFrame]:
+    """The totals at the marks of ordinary keys, and at those of hot keys if there are any.
+
+    No mark is before `start`. So without a series one scan adds up the history, and only what is left of it is searched
+    for hot keys and sorted. A series has all its rows sorted, and an ordinary key meets its distinct values on the way.
+    """
+    key = measures.key
+    if measures.series:
+        timeline, codes = union_all([marks, rows]), list(measures.distinct)
+    else:
+        merged = _merged_before(_with_firsts(rows, measures), key, start)
+        timeline, codes = materialized(union_all([marks, merged])), []
+    ordinary, heavy, hot = set_hot_rows_apart(timeline, [key], _minute())
+    yield _totals_at_marks(ordinary, measures, codes=codes)
+    if hot:
+        yield _totals_at_marks(_with_firsts(heavy, measures) if codes else heavy, measures, hot)
+
+
+def first_cutoff(probes: DataFrame) -> datetime:
+    """The earliest `cutoff` of the probes; without any, the end of time."""
+    return probes.agg(F.min("cutoff").cast("timestamp_ntz")).first()[0] or datetime.max
+
+
+def totals_before_probes(
+    events: DataFrame, measures: Measures, probes: DataFrame, earliest: datetime | None = None
+) -> DataFrame:
     """One row per row of `probes`, a table of distinct (key, cutoff) pairs of any size.
 
     Every measure is a running total: a distinct count grows at each value's first row, and a recent count is the
     difference between two readings of the row count. So the work is rows plus probes, not rows times probes.
+    An `earliest` instant, which no cut-off may precede, spares looking for the `first_cutoff`.
     """
-    key = measures.key
-    rows = _measured_rows(events.where(F.col(measures.time).isNotNull()), measures)
-    readings = ", ".join(map(str, {0, *measures.recent.values()}))
-    marks = probes.selectExpr(key, "cutoff", f"explode(array({readings})) AS days_back").selectExpr(
-        "*", "cutoff - days_back * INTERVAL 1 DAY AS at"
-    )
-    hot = find_hot_keys(rows.select(key, "at").union(marks.select(key, "at")), [key], _minute())
-    parts = zip(hot.split(rows), hot.split(marks), (None, hot)) if hot else [(rows, marks, None)]
-    start = marks.agg(F.min("at").cast("timestamp_ntz")).first()[0]
-    totals = union_all(_totals_at_marks(*own, measures, start, heat) for *own, heat in parts)
+    key, days_back = measures.key, {0, *measures.recent.values()}
+    rows = _measured_rows(events.where(F.col(measures.time).isNotNull()), measures, "1 AS n_rows")
+    marks = probes.selectExpr(key, "cutoff", f"explode(array({', '.join(map(str, days_back))})) AS days_back")
+    marks = marks.selectExpr("*", "cutoff - days_back * INTERVAL 1 DAY AS at")
+    start = (earliest or first_cutoff(probes)) - timedelta(max(days_back))
+    totals = union_all(_readings(rows, marks, measures, start))
     cumulative = [*_amounts(measures), *measures.distinct]
     at_cutoff = [f"max(IF(days_back = 0, {name}, NULL)) AS {name}" for name in cumulative]
     differences = [

@@ -133,6 +133,21 @@ def find_hot_keys(
     return HotKeys(keys, listed, any(row[crowded] for row in few))
 
 
+def set_hot_rows_apart(
+    frame: DataFrame, keys: Sequence[str], part: Column | None = None
+) -> tuple[DataFrame, DataFrame | None, HotKeys | None]:
+    """The rows of ordinary keys and, if `find_hot_keys` finds any, the rows of hot keys and those keys.
+
+    The rows that have to be counted are stored, so the scan that picks them is the last one for any use of hot rows.
+    """
+    hot_rows = int(frame.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    sketch = sketch_keys(frame, keys)
+    suspects = _suspects(frame, keys, sketch, hot_rows)
+    searched = frame if suspects is None else materialized(suspects)
+    hot = find_hot_keys(searched, keys, part, sketch)
+    return (hot.split(frame)[0], hot.split(searched)[1], hot) if hot else (frame, None, None)
+
+
 def lookup_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join `facts`, whose keys may be skewed, to a `table` with one row, or a few, per key.
 

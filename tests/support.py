@@ -60,6 +60,18 @@ def rows_decoded(frame):
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName())
 
 
+def with_read_counter(frame):
+    """`frame`, and an accumulator that counts each of its rows every time a job reads it."""
+    counter = frame.sparkSession.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return frame.coalesce(1).mapInArrow(counting, frame.schema), counter
+
+
 def table(spark, name, rows):
     """A source table from dicts; columns left out are null."""
     return local_frame(spark, rows, TABLE_SCHEMAS[name])

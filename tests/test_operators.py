@@ -32,7 +32,7 @@ from lapsecast.operators.small import collect_bounded, local_frame
 from lapsecast.operators.two_sample import compare_samples, with_fitting_test
 from lapsecast.session import checkpointed
 from tests import brute_force
-from tests.support import CUTOFF, assert_same_rows, by_key, records, session_settings
+from tests.support import CUTOFF, assert_same_rows, by_key, records, session_settings, with_read_counter
 
 
 def largest_partition_share(frame):
@@ -192,6 +192,37 @@ def test_totals_at_late_probes_match_brute_force(spark, events, each_way_of_spli
         assert [actual[pair["key"], pair["cutoff"]][name] or 0 for name in outputs] == pytest.approx(expected, abs=1e-9)
 
 
+@pytest.mark.parametrize(
+    "measures, outputs, scans",
+    [
+        (MEASURES, OUTPUTS, 3),
+        (replace(MEASURES, series=None, distinct={}), ("total", "recent"), 1),
+        (Measures("key", "time", distinct=MEASURES.distinct), ("kinds",), 1),
+    ],
+    ids=["series", "sums", "distinct"],
+)
+def test_totals_at_probes_take_few_scans_with_hot_and_null_keys(spark, events, measures, outputs, scans):
+    rows = [*events, {"id": 201, "key": None, "time": CUTOFF, "y": 4, "kind": None}]
+    frame, reads = with_read_counter(local_frame(spark, rows, EVENT_SCHEMA))
+    pairs = [{"key": key, "cutoff": cutoff} for key in (None, -1, 0, 1) for cutoff in PROBE_TIMES[3:]]
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "150"}):
+        probes = local_frame(spark, pairs, "key int, cutoff timestamp_ntz")
+        actual = by_key(totals_before_probes(frame, measures, probes), "key", "cutoff")
+    for pair in pairs:
+        row, expected = actual[pair["key"], pair["cutoff"]], dict(zip(OUTPUTS, brute_force_totals(rows, **pair)))
+        assert [row[name] or 0 for name in outputs] == pytest.approx([expected[name] for name in outputs], abs=1e-9)
+        assert row.get("kinds") != 0, "without any value a distinct count is null"
+    assert reads.value <= scans * len(rows)
+
+
+@pytest.mark.parametrize("measures", [MEASURES, replace(MEASURES, series=None)], ids=["series", "plain"])
+def test_totals_without_probes_are_empty_and_without_rows_null(spark, events, measures):
+    frame = local_frame(spark, events, EVENT_SCHEMA)
+    probes = local_frame(spark, [{"key": 0, "cutoff": CUTOFF}], "key int, cutoff timestamp_ntz")
+    assert totals_before_probes(frame, measures, probes.limit(0)).isEmpty()
+    assert totals_before_probes(frame.limit(0), measures, probes).select(*OUTPUTS[:3]).collect() == [(None,) * 3]
+
+
 def test_history_before_every_probe_is_sorted_as_one_row_per_key(spark, monkeypatch):
     sorted_rows = []
 
