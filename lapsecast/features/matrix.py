Read the activity once for all passes of a replay

Symptom: production_replay read, shuffled and sorted every activity table again for each of its five passes.
Evidence: Each pass rebuilt the roster and calendars, searched for hot users and summed the whole history. the profiler on the small input: 5,552,602 rows read, 55 scans, 127 stages, 69 MB shuffled, 121 MB in the largest task. On the large input it was stopped at 3,050 MB of executor memory, after 59,663,879 rows and 792 MB of shuffle.
Fix: The activity is reduced once to each student's running totals, which the passes share. totals_before_each reads a cut-off's totals from those rows and no longer aggregates for each cut-off. Passes are still stored one by one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2022 -> 1549 s, shuffle 9.69 -> 6.27 GB, spill 0.00 -> 0.00 GB, read 5.98 -> 1.47 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 419 -> 453 MB; at 6 GB of input CPU 7866 -> 6378 s, shuffle 49.59 -> 37.12 GB, spill 4.06 -> 0.00 GB, read 35.15 -> 8.93 GB, longest task 35 -> 42 s, peak JVM execution memory of a task 1644 -> 805 MB; with hot keys, at 1 GB of input CPU 2022 -> 1510 s, shuffle 9.61 -> 6.12 GB, spill 0.00 -> 0.00 GB, read 6.00 -> 1.47 GB, longest task 8 -> 16 s, peak JVM execution memory of a task 419 -> 453 MB.

@@ -8,6 +8,7 @@ alike, the matrix of the ordinary students takes no shuffle at all, and planning
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timedelta
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +20,15 @@ from lapsecast.features.practice import PRACTICE_GROUPS, PracticeGroup
 from lapsecast.functions.times import instant, instants
 from lapsecast.operators.point_in_time import (
     Measures,
+    PeriodTotals,
     first_cutoff,
+    period_totals,
     totals_before,
     totals_before_each,
     totals_before_probes,
 )
-from lapsecast.operators.skew import lookup_join
-from lapsecast.session import side_by_side
+from lapsecast.operators.skew import KeyLoad, lookup_join
+from lapsecast.session import checkpointed, side_by_side
 from lapsecast.sources.datasets import ContentTotals, RawData, cohort
 
 
@@ -102,15 +105,50 @@ def feature_matrix(
     return raw.per_part(of_part)
 
 
-def feature_matrices(raw: RawData, cutoffs: Sequence[datetime], window_days: int | None = None) -> DataFrame:
-    """The matrices of several cut-offs, told apart by `cutoff`, from one pass over each dataset."""
+class History(NamedTuple):
+    """The raw data reduced for some cut-offs: the roster with its calendars, and each practice dataset's totals."""
+
+    profiles: DataFrame
+    totals: Mapping[str, PeriodTotals]
+
+
+def stored_history(raw: RawData, cutoffs: Sequence[datetime]) -> History:
+    """Reduce each dataset once, for several unlabelled `feature_matrices` that each take some of the `cutoffs`.
+
+    The tables are checkpointed to keep their partitions. Packed into Parquet they would be read by a few tasks, each
+    with too many rows to repeat for every cut-off.
+    """
+
+    def profiles_of(part: RawData) -> DataFrame:
+        return with_study_runs(_with_calendars(part, max(cutoffs), None)).drop("name", "email", "stripe_price_id")
+
+    def totals_of(group: PracticeGroup) -> tuple[str, PeriodTotals]:
+        dataset, measures = group.dataset, group.measures
+        totals = raw.per_part(lambda part: period_totals(part.activity[dataset], measures, cutoffs, part.load))
+        # The planner does not see that these rows will be repeated, and would broadcast far more than its limit.
+        return dataset, PeriodTotals(checkpointed(totals).hint("merge"), frozenset(cutoffs))
+
+    jobs = [partial(totals_of, group) for group in PRACTICE_GROUPS.values()]
+    profiles, *totals = side_by_side(raw.students.sparkSession, lambda: checkpointed(raw.per_part(profiles_of)), *jobs)
+    return History(profiles, dict(totals))
+
+
+def feature_matrices(
+    raw: RawData, cutoffs: Sequence[datetime], window_days: int | None = None, history: History | None = None
+) -> DataFrame:
+    """The matrices of several cut-offs, told apart by `cutoff`, from one pass over each dataset or its `history`."""
+    if history and window_days is not None:
+        raise ValueError("A stored history ends at its last cut-off, so it cannot give labels")
+
+    def matrices(profiles: DataFrame, datasets: Mapping[str, DataFrame | PeriodTotals], load: KeyLoad) -> DataFrame:
+        spine = at_cutoffs(with_study_runs(profiles), cutoffs)
+        totals_of = partial(totals_before_each, cutoffs=cutoffs, load=load)
+        return assemble(spine, ["cutoff", "user_id"], totals_of, datasets, raw.content, window_days)
 
     def of_part(part: RawData) -> DataFrame:
-        spine = at_cutoffs(with_study_runs(_with_calendars(part, max(cutoffs), window_days)), cutoffs)
-        totals_of = partial(totals_before_each, cutoffs=cutoffs, load=part.load)
-        return assemble(spine, ["cutoff", "user_id"], totals_of, part.activity, part.content, window_days)
+        return matrices(_with_calendars(part, max(cutoffs), window_days), part.activity, part.load)
 
-    return raw.per_part(of_part)
+    return matrices(history.profiles, history.totals, raw.load) if history else raw.per_part(of_part)
 
 
 def features_as_of(raw: RawData, probes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

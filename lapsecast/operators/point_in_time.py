@@ -200,25 +200,56 @@ def totals_before(
     return _with_series_statistics(totals, measures)
 
 
-def totals_before_each(
+@dataclass(frozen=True)
+class PeriodTotals:
+    """A `table` of each key's totals. A row holds for those of the `cutoffs` after its `at` and up to its `until`."""
+
+    table: DataFrame
+    cutoffs: frozenset[datetime]
+
+
+def period_totals(
     events: DataFrame, measures: Measures, cutoffs: Sequence[datetime], load: KeyLoad = KeyLoad.UNKNOWN
 ) -> DataFrame:
-    """One row per key and `cutoff` for a short list of cut-offs.
+    """The table of `PeriodTotals`, with a row only where a key's totals change.
 
-    Each key's periods are summed first, and only those sums are repeated for the cut-offs that see them. Sets are not
-    repeated: a period carries the number of distinct values up to its end.
+    Each key's periods are summed first, so only a few rows per cut-off are put in order, however hot the key is.
+    A period's rows are taken off a recent count again where they leave its window.
     """
     key, amounts = measures.key, _amounts_before(events, measures, cutoffs, load)
-    so_far = Window.partitionBy(key).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    ages = F.array(*map(F.lit, {0, *measures.recent.values()}))
+    entering = [f"IF(age = 0, {name}, NULL) AS {name}" for name in [*_amounts(measures), *measures.distinct]]
+    passing = [f"IF(age = 0, copies, 0) - IF(age = {n:d}, copies, 0) AS {name}" for name, n in measures.recent.items()]
+    in_order = Window.partitionBy(key).orderBy("at")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    sums = {name: F.sum(name).over(so_far) for name in [*_amounts(measures), *measures.recent]}
     met = {name: F.size(F.array_distinct(F.flatten(F.collect_list(name).over(so_far)))) for name in measures.distinct}
-    distinct = [f"max({name}) AS {name}" for name in measures.distinct]
-    totals = (
+    first, last = instant(min(cutoffs)), instant(max(cutoffs))
+    return (
         _subtotals(amounts, measures, key, _period(measures, cutoffs))
-        .withColumns(met)
-        .withColumn("cutoff", F.explode(instants(sorted(set(cutoffs)))))
-        .where("at < cutoff")
-        .groupBy(key, "cutoff")
-        .agg(*map(F.expr, _sums(measures) + _recent_counts(measures) + distinct))
+        .withColumn("age", F.explode(ages))
+        .selectExpr(key, "at + age * INTERVAL 1 DAY AS at", *entering, *passing)
+        .where(F.col("at") < last)
+        .withColumns(sums | met | {"until": F.coalesce(F.lead("at").over(in_order), last)})
+        .where((F.col("at") < F.col("until")) & (F.col("until") >= first))
+    )
+
+
+def totals_before_each(
+    events: DataFrame | PeriodTotals, measures: Measures, cutoffs: Sequence[datetime], load: KeyLoad = KeyLoad.UNKNOWN
+) -> DataFrame:
+    """One row per key and `cutoff` for a short list of cut-offs.
+
+    Calls for several such lists can share the `PeriodTotals` of all their cut-offs, given in place of the events.
+    """
+    if not isinstance(events, PeriodTotals):
+        events = PeriodTotals(period_totals(events, measures, cutoffs, load), frozenset(cutoffs))
+    if missing := set(cutoffs) - events.cutoffs:
+        raise ValueError(f"The period totals were not taken for {min(missing)}")
+    totals = (
+        events.table.withColumn("cutoff", F.explode(instants(sorted(set(cutoffs)))))
+        .where("at < cutoff AND cutoff <= until")
+        .select(measures.key, "cutoff", *_amounts(measures), *measures.recent, *measures.distinct)
     )
     return _with_series_statistics(totals, measures)
 

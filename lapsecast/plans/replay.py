@@ -7,6 +7,7 @@ population that they are meant for.
 from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lapsecast.dates import LABEL_WINDOW_DAYS
 from lapsecast.features.activity import study_calendars
-from lapsecast.features.matrix import feature_matrices
+from lapsecast.features.matrix import History, feature_matrices, stored_history
 from lapsecast.functions.times import day_number
 from lapsecast.models.registry import load_version, production_at
 from lapsecast.monitoring.accuracy import DECISION_THRESHOLD
@@ -34,8 +35,10 @@ _SCORE_SCHEMA = "run_date date, version bigint, user_id bigint, dropout_probabil
 class Replay:
     """Every student's score on each replayed day, stored by day with the version that made it."""
 
-    # A pass reads the activity once and holds one row per student and day. It is also the most that a stop can lose.
+    # A pass holds one row per student and day, and is stored whole or not at all.
     DAYS_PER_PASS = 16
+    # So many passes share one reading of the activity. That bounds the days among which each of its rows is placed.
+    PASSES_PER_READ = 8
 
     def __init__(self, spark: SparkSession, root: str):
         self._table = AppendTable(spark, root, _SCORE_SCHEMA, "run_date")
@@ -56,17 +59,23 @@ class Replay:
         for cutoff, version in production_at(versions, [datetime.combine(day, RUN_TIME) for day in days]).items():
             terms[version].append(cutoff)
 
-        def store(job: tuple[int, Sequence[datetime]]) -> list[date]:
+        def store(history: History | None, job: tuple[int, Sequence[datetime]]) -> list[date]:
             version, cutoffs = job
             registered = versions.where(F.col("version") == version).first().asDict(recursive=True)
-            scored = with_risk(feature_matrices(raw, cutoffs), load_version(self._table.spark, registered).model)
+            matrices = feature_matrices(raw, cutoffs, history=history)
+            scored = with_risk(matrices, load_version(self._table.spark, registered).model)
             signed = scored.withColumns({"run_date": F.to_date("cutoff"), "version": F.lit(version)})
             stored = [cutoff.date() for cutoff in cutoffs]
             self._table.append(signed, notes={"days": stored})
             return stored
 
         passes = [(version, part) for version, term in terms.items() for part in batched(term, self.DAYS_PER_PASS)]
-        return sorted(day for stored in in_parallel(self._table.spark, store, passes) for day in stored)
+        done = []
+        for together in batched(passes, self.PASSES_PER_READ):
+            cutoffs = [cutoff for _, part in together for cutoff in part]
+            history = stored_history(raw, cutoffs) if len(together) > 1 else None
+            done += in_parallel(self._table.spark, partial(store, history), together)
+        return sorted(day for stored in done for day in stored)
 
     def scores(self) -> DataFrame:
         """All stored scores."""

@@ -1,14 +1,26 @@
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from lapsecast.features.matrix import feature_matrices, feature_matrix, stored_history
 from lapsecast.functions.times import instant
 from lapsecast.models.registry import VERSION_SCHEMA, production_at, with_promotions
 from lapsecast.operators.small import local_frame
 from lapsecast.plans import replay as replaying
 from lapsecast.plans.replay import Replay
-from tests.support import CUTOFF, by_key, model_version, raw_of, student, study_days, table
+from tests.support import (
+    CUTOFF,
+    assert_same_rows,
+    by_key,
+    model_version,
+    raw_of,
+    student,
+    study_days,
+    table,
+    with_read_counter,
+)
 
 
 def day(offset):
@@ -60,3 +72,42 @@ def test_a_restarted_replay_keeps_finished_days_and_measures_only_finished_weeks
     }
     with pytest.raises(ValueError, match="not happened"):
         replay.run(raw, versions, day(0), day(10), period[2])
+
+
+def test_the_passes_of_a_replay_share_one_reading_of_the_activity(spark, tmp_path):
+    seen = [{"user_id": 1, "vocabulary_id": days, "last_seen": CUTOFF + timedelta(days)} for days in (-1, 17)]
+    raw = raw_of(spark, dim_users=[student(1)], word_progress=seen, study_streaks=study_days(1, 3))
+    (words, word_reads), (streaks, streak_reads) = map(with_read_counter, (raw.words, raw.streaks))
+    stump = {"feature": "words_attempted", "split": 1.5, "below": 9.0, "above": -9.0}
+    versions = table(spark, "model_versions", [model_version(1, stumps=[stump])])
+    replay = Replay(spark, str(tmp_path))
+    replay.run(replace(raw, words=words, streaks=streaks), versions, day(0), day(19), CUTOFF + timedelta(30))
+    assert [row["risk_level"] for row in replay.scores().orderBy("run_date").collect()] == ["high"] * 17 + ["low"] * 3
+    assert (word_reads.value, streak_reads.value) == (2, 1)
+
+
+def test_a_stored_history_gives_the_matrix_of_each_cutoff_with_null_repeated_and_missing_rows(spark):
+    """Quizzes lie on and just before the cut-offs and the starts of their recent windows; nobody wrote a text."""
+    times = [None, *[CUTOFF + timedelta(days, microseconds=tick) for days in (-20, -14, -7, 0, 7) for tick in (-1, 0)]]
+    quizzes = [
+        {"attempt_id": n, "user_id": user, "score": n % 4 or None, "total_questions": 4, "completed_at": time}
+        | {"section_id": n % 3 or None}
+        for user in (1, 9, None)
+        for n, time in enumerate(times)
+    ]
+    raw = raw_of(
+        spark,
+        dim_users=[student(1), student(1), student(2), student(3, age_days=-2), student(None)],
+        quiz_attempts=quizzes + quizzes[:4],
+        word_progress=[{"user_id": 1, "last_seen": time} for time in times],
+        audio_progress=[{"user_id": 2, "audio_id": 1, "listened": True, "listened_at": time} for time in times],
+        study_streaks=study_days(1, 1, 1, 0, -1, -7, -8),
+    )
+    cutoffs = [CUTOFF + timedelta(days) for days in (-1, 0, 7, 30)]
+    history = stored_history(raw, cutoffs)
+    expected = [(cutoff, *row) for cutoff in cutoffs[1:3] for row in feature_matrix(raw, cutoff).collect()]
+    assert_same_rows(feature_matrices(raw, cutoffs[1:3], history=history).collect(), expected)
+    with pytest.raises(ValueError, match="not taken for"):
+        feature_matrices(raw, [CUTOFF + timedelta(1)], history=history)
+    with pytest.raises(ValueError, match="labels"):
+        feature_matrices(raw, cutoffs, 7, history)
