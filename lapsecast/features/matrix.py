Take the totals for live lookups and pages in one pass

Symptom: live_prediction_log_append scanned, shuffled and sorted the quiz, word, writing and audio rows once for its lookups and again for its pages.
Evidence: Lookups and the rescoring of all students each ran totals_before_probes on the same four tables. In the event log of the profiler on the large input: 47,089,343 rows read, 120 scans (7 of quiz_attempts), 206 stages, 430 MB shuffled, 122 MB in the largest task.
Fix: When both kinds of request wait, the rescoring also takes the totals at the lookups' instants and stores them, and the lookups read only their own. The serving job does the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1742 -> 1260 s, shuffle 4.33 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 9.90 -> 3.99 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 604 -> 445 MB; at 6 GB of input CPU 7834 -> 5097 s, shuffle 49.35 -> 21.95 GB, spill 1.05 -> 0.68 GB, read 61.83 -> 25.56 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 839 -> 825 MB; with hot keys, at 1 GB of input CPU 1811 -> 1386 s, shuffle 4.40 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 9.85 -> 4.08 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 587 -> 445 MB.

@@ -27,8 +27,9 @@ from lapsecast.operators.point_in_time import (
     totals_before_each,
     totals_before_probes,
 )
+from lapsecast.operators.reshape import union_all
 from lapsecast.operators.skew import KeyLoad, lookup_join
-from lapsecast.session import checkpointed, side_by_side
+from lapsecast.session import checkpointed, materialized, side_by_side
 from lapsecast.sources.datasets import ContentTotals, RawData, cohort
 
 
@@ -151,15 +152,37 @@ def feature_matrices(
     return matrices(history.profiles, history.totals, raw.load) if history else raw.per_part(of_part)
 
 
-def features_as_of(raw: RawData, probes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+class SharedTotals:
+    """Each practice dataset's `totals` at some `probes`, taken on the way by a job that reads the datasets anyway."""
+
+    def __init__(self, probes: DataFrame):
+        self.probes, self._earliest = probes, first_cutoff(probes)
+        self.totals: dict[str, DataFrame] = {}
+
+    def take_with(self, raw: RawData, group: PracticeGroup, own: DataFrame, earliest: datetime) -> DataFrame:
+        """Store a group's totals at the shared probes and at the job's `own`, from one pass, and return the latter."""
+        both = union_all([own.withColumn("shared", F.lit(False)), self.probes.withColumn("shared", F.lit(True))])
+        rows, start = raw.activity[group.dataset], min(earliest, self._earliest)
+        stored = materialized(totals_before_probes(rows, group.measures, both, start, keep=["shared"]))
+        self.totals[group.dataset] = stored.where("shared")
+        return stored.where("NOT shared")
+
+
+def features_as_of(
+    raw: RawData, probes: DataFrame, keep: Sequence[str] = (), totals: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
     """The features for distinct (user_id, cutoff) pairs; pairs whose user wasn't a student by then get no row.
 
     `keep` names columns of the pairs or of the roster to carry along. For few students, pass `raw.for_users`.
+    Given each practice dataset's `totals` at the pairs, those datasets are not read.
     """
     profiles = raw.students.join(study_calendars(raw.streaks), "user_id", "left")
     spine = lookup_join(probes, profiles, ["user_id"], "inner").where("account_created < cutoff")
+    keys = ["cutoff", "user_id", *keep]
+    if totals:
+        return assemble(spine, keys, lambda taken, _: taken, totals, raw.content)
     totals_of = partial(totals_before_probes, probes=probes, earliest=first_cutoff(probes))
-    return assemble(spine, ["cutoff", "user_id", *keep], totals_of, raw.activity, raw.content)
+    return assemble(spine, keys, totals_of, raw.activity, raw.content)
 
 
 def labels(students: DataFrame, streaks: DataFrame, cutoffs: Sequence[datetime], window_days: int) -> DataFrame:

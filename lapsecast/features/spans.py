@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lapsecast.features.account import with_account_features
 from lapsecast.features.activity import study_calendars, with_activity_features, with_study_runs
 from lapsecast.features.catalogue import FEATURE_GROUPS, FEATURES
-from lapsecast.features.matrix import joined_to, practice_features
+from lapsecast.features.matrix import SharedTotals, joined_to, practice_features
 from lapsecast.features.practice import PRACTICE_GROUPS
 from lapsecast.functions.times import day_number, instant, instants, last_day_before, midnight, minute_number
 from lapsecast.operators.intervals import BOUNDS
@@ -88,7 +88,9 @@ def _first_to_see(changes: DataFrame, cutoffs: DataFrame) -> DataFrame:
     return materialized(lookup_join(firsts, cutoffs.select("cutoff_no", "cutoff"), ["cutoff_no"], "inner"))
 
 
-def feature_spans(raw: RawData, cutoffs: DataFrame, splits: Splits | None = None) -> DataFrame:
+def feature_spans(
+    raw: RawData, cutoffs: DataFrame, splits: Splits | None = None, shared: SharedTotals | None = None
+) -> DataFrame:
     """user_id and the features that hold at the cut-offs from the number `first_no` to before `end_no`.
 
     `cutoffs` has each distinct `cutoff` with its `cutoff_no`, counted from 0 in order of time. A student's spans do
@@ -97,6 +99,8 @@ def feature_spans(raw: RawData, cutoffs: DataFrame, splits: Splits | None = None
 
     A caller that only asks whether one of the `DAY_COUNTERS` is less than some values can give them as its `splits`.
     That counter then ends a span only where an answer changes, and has its value at the span's first cut-off.
+
+    The `shared` totals, if any, are taken in the same pass over the practice datasets.
     """
     spark, periods = cutoffs.sparkSession, _periods(cutoffs)
     listed = [period.asDict() for period in periods.collect()]
@@ -118,7 +122,10 @@ def feature_spans(raw: RawData, cutoffs: DataFrame, splits: Splits | None = None
     def practice(name: str) -> DataFrame:
         group, later = PRACTICE_GROUPS[name], seen.where(F.col("group") == name).select("user_id", "cutoff")
         probes = everyone.withColumn("cutoff", first).union(later)
-        totals = totals_before_probes(raw.activity[group.dataset], group.measures, probes, earliest)
+        if shared:
+            totals = shared.take_with(raw, group, probes, earliest)
+        else:
+            totals = totals_before_probes(raw.activity[group.dataset], group.measures, probes, earliest)
         state = F.struct(*group.features).alias(name)
         return practice_features(group, totals, raw.content).select("user_id", "cutoff", state)
 

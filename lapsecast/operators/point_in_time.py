@@ -292,7 +292,7 @@ def _totals_at_marks(
     so_far = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     met = {name: F.size(F.collect_set(name).over(so_far)).cast("long") for name in codes}
     totals = running_sums(timeline, [key], order, summed, block).withColumns(met).where("days_back IS NOT NULL")
-    return totals.withColumns({name: F.nullifzero(name) for name in codes}).select(key, "cutoff", "days_back", *amounts)
+    return totals.withColumns({name: F.nullifzero(name) for name in codes})
 
 
 def _readings(rows: DataFrame, marks: DataFrame, measures: Measures, start: datetime) -> Iterator[DataFrame]:
@@ -319,17 +319,18 @@ def first_cutoff(probes: DataFrame) -> datetime:
 
 
 def totals_before_probes(
-    events: DataFrame, measures: Measures, probes: DataFrame, earliest: datetime | None = None
+    events: DataFrame, measures: Measures, probes: DataFrame, earliest: datetime | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row per row of `probes`, a table of distinct (key, cutoff) pairs of any size.
 
     Every measure is a running total: a distinct count grows at each value's first row, and a recent count is the
     difference between two readings of the row count. So the work is rows plus probes, not rows times probes.
     An `earliest` instant, which no cut-off may precede, spares looking for the `first_cutoff`.
+    `keep` names other columns of the probes to carry along; a pair may come again with other values in them.
     """
     key, days_back = measures.key, {0, *measures.recent.values()}
     rows = _measured_rows(events.where(F.col(measures.time).isNotNull()), measures, "1 AS n_rows")
-    marks = probes.selectExpr(key, "cutoff", f"explode(array({', '.join(map(str, days_back))})) AS days_back")
+    marks = probes.selectExpr(key, "cutoff", *keep, f"explode(array({', '.join(map(str, days_back))})) AS days_back")
     marks = marks.selectExpr("*", "cutoff - days_back * INTERVAL 1 DAY AS at")
     start = (earliest or first_cutoff(probes)) - timedelta(max(days_back))
     totals = union_all(_readings(rows, marks, measures, start))
@@ -339,7 +340,8 @@ def totals_before_probes(
         f"sum(CASE days_back WHEN 0 THEN n_rows WHEN {n} THEN -n_rows END) AS {name}"
         for name, n in measures.recent.items()
     ]
-    return _with_series_statistics(totals.groupBy(key, "cutoff").agg(*map(F.expr, at_cutoff + differences)), measures)
+    per_probe = totals.groupBy(key, "cutoff", *keep).agg(*map(F.expr, at_cutoff + differences))
+    return _with_series_statistics(per_probe, measures)
 
 
 def summary_changes(arrivals: DataFrame, earlier: DataFrame, measures: Measures, cutoff: datetime) -> DataFrame:

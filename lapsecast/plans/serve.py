@@ -54,7 +54,7 @@ def _unanswered(requests: DataFrame, workspace: Workspace, since: datetime) -> D
 
 def _answer(requests: DataFrame, published: Runs, warehouse: Warehouse, workspace: Workspace) -> Snapshot:
     cache = CacheDesk(requests, published)
-    live = LiveDesk(requests, published, extract(warehouse), serving_model(warehouse, workspace))
+    live = LiveDesk(requests, published, extract(warehouse), serving_model(warehouse, workspace)).rescored_jointly()
     last = workspace.answers.find()
     draft = workspace.answers.begin(f"{int(last.name) + 1 if last else 0:010d}")
 

@@ -1,15 +1,16 @@
 """Whole answers to a table of requests: from the published runs while those are fresh, and otherwise live."""
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsecast.features.matrix import SharedTotals
 from lapsecast.models.registry import ServingModel
 from lapsecast.operators.reshape import union_all
-from lapsecast.serving.live import Rescoring, score_lookups
+from lapsecast.serving.live import Rescoring, lookup_probes, score_lookups
 from lapsecast.serving.log import LOGGED_FIELDS
 from lapsecast.serving.published import Runs
 from lapsecast.serving.records import RECORD_FIELDS
@@ -83,6 +84,7 @@ class LiveDesk:
     published: Runs
     raw: RawData
     serving: ServingModel
+    joint_rescoring: Rescoring | None = None
 
     def waiting(self, route: Callable[..., DataFrame]) -> DataFrame:
         """Those of the requests that `route` picks which need a rescore."""
@@ -91,13 +93,25 @@ class LiveDesk:
     def _signed(self, answers: DataFrame) -> DataFrame:
         return answers.withColumns({"source": F.lit("live"), "model_version": F.lit(self.serving.model_version)})
 
+    def _waiting_for_everyone(self) -> DataFrame:
+        return union_all(map(self.waiting, (route_pages, route_summaries)))
+
     @cached_property
     def _rescoring(self) -> Rescoring:
-        return Rescoring(union_all(map(self.waiting, (route_pages, route_summaries))), self.raw, self.serving.model)
+        return self.joint_rescoring or Rescoring(self._waiting_for_everyone(), self.raw, self.serving.model)
+
+    def rescored_jointly(self) -> "LiveDesk":
+        """This desk for a caller that wants lookups and also pages or summaries: they share one pass over the rows."""
+        lookups, for_everyone = self.waiting(route_lookups), self._waiting_for_everyone()
+        if for_everyone.isEmpty() or lookups.isEmpty():
+            return self
+        shared = SharedTotals(lookup_probes(lookups))
+        return replace(self, joint_rescoring=Rescoring(for_everyone, self.raw, self.serving.model, shared))
 
     def lookups(self) -> DataFrame:
         """Single-student requests, with whether the student is `found` and their whole record."""
-        return self._signed(score_lookups(self.waiting(route_lookups), self.raw, self.serving.model))
+        shared = self.joint_rescoring and self.joint_rescoring.shared
+        return self._signed(score_lookups(self.waiting(route_lookups), self.raw, self.serving.model, shared))
 
     def pages(self) -> DataFrame:
         """Page requests, with their `page`."""

@@ -2,12 +2,13 @@
 
 import math
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsecast.features.matrix import features_as_of
+from lapsecast.features.matrix import SharedTotals, features_as_of
 from lapsecast.features.spans import DAY_COUNTERS, feature_spans
 from lapsecast.functions.literals import constant
 from lapsecast.functions.times import instant
@@ -32,12 +33,20 @@ from lapsecast.sources.datasets import RawData
 _REQUESTS_PER_TASK = 2_000
 
 
-def score_lookups(lookups: DataFrame, raw: RawData, model: Model) -> DataFrame:
+def lookup_probes(lookups: DataFrame) -> DataFrame:
+    """The distinct (user_id, cutoff) that lookups ask about, stored."""
+    return materialized(lookups.selectExpr("user_id", "requested_at AS cutoff").distinct())
+
+
+def score_lookups(lookups: DataFrame, raw: RawData, model: Model, shared: SharedTotals | None = None) -> DataFrame:
     """Each (request_id, user_id, requested_at) with whether the student is `found`, and their whole record as of
-    the instant of the request."""
+    the instant of the request. `shared` holds the totals that a `Rescoring` took for these lookups."""
     asked = lookups.selectExpr("request_id", "user_id", "requested_at", "requested_at AS cutoff")
-    probes = materialized(asked.select("user_id", "cutoff").distinct())
-    records = with_explanation(with_risk(features_as_of(raw.for_users(probes), probes, CONTACT), model), model)
+    probes, totals = (shared.probes, shared.totals) if shared else (lookup_probes(lookups), {})
+    # Picking users may search a dataset for hot keys, which is wasted on one whose totals are known.
+    unread = replace(raw, **{name: raw.activity[name].limit(0) for name in totals})
+    matrix = features_as_of(unread.for_users(probes), probes, CONTACT, totals)
+    records = with_explanation(with_risk(matrix, model), model)
     found = F.col("risk_level").isNotNull().alias("found")
     answered = lookup_join(asked, records, ["user_id", "cutoff"])
     return answered.select("request_id", "requested_at", "user_id", found, *RECORD_FIELDS)
@@ -49,16 +58,16 @@ class Rescoring:
     A student is scored once per span of instants in which nothing that the model or the rules see of them changes.
     Counts are running sums over the spans' ends. The few spans that can lead a list are ranked per node of a tree over
     the instants, and a request merges the nodes above it. So the work grows with the students' changes plus the
-    requests, and not with students times requests.
+    requests, and not with students times requests. The `shared` totals, if any, are taken on the way.
     """
 
-    def __init__(self, requests: DataFrame, raw: RawData, model: Model):
+    def __init__(self, requests: DataFrame, raw: RawData, model: Model, shared: SharedTotals | None = None):
         instants = requests.select(F.col("requested_at").alias("cutoff")).distinct()
         numbered, self._count = ranked(instants, ["cutoff"], "cutoff_no", start=0)
-        self._cutoffs, self._model = materialized(numbered), model
+        self._cutoffs, self._model, self.shared = materialized(numbered), model, shared
         shown = dict.fromkeys([*LOGGED_FIELDS, *[rule.feature for rule in RULES]])
         splits = {name: model.splits_of(name) for name in DAY_COUNTERS if name not in shown}
-        scored = with_risk(feature_spans(raw, self._cutoffs, splits), model)
+        scored = with_risk(feature_spans(raw, self._cutoffs, splits, shared), model)
         self._spans = materialized(scored.select(*BOUNDS, "user_id", *shown))
 
     def _in_nodes(self, spans: DataFrame) -> DataFrame:

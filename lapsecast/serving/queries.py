@@ -245,5 +245,6 @@ def prediction_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_prediction_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log everything that rescores served, after the existing log, and sum up per day, source, endpoint and model."""
     desk = _live_desk(spark, data_dir, PAGE_ENDPOINT, *LOOKUP_ENDPOINTS)
-    servings = servings_of(*side_by_side(spark, desk.lookups, desk.pages))
+    rescored = desk.rescored_jointly()
+    servings = servings_of(*side_by_side(spark, rescored.lookups, rescored.pages))
     return _logged(spark, data_dir, servings, "log_date", "source", "endpoint", "model_version")

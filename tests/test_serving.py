@@ -1,4 +1,5 @@
 import json
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
@@ -15,7 +16,7 @@ from lapsecast.serving.published import PublishedRuns
 from lapsecast.serving.records import store_validated, usable_records, validate_records
 from lapsecast.serving.requests import LOOKUP_ENDPOINT, answer_lookups, answer_pages, page_overviews
 from lapsecast.storage.snapshots import SnapshotFolder
-from tests.support import by_key, raw_of, records, student, table
+from tests.support import by_key, raw_of, records, student, table, with_read_counter
 
 WRITTEN = datetime(2025, 6, 26, 10)
 FACTOR = {"feature": "a", "value": 1, "threshold": 0.5, "severity": 1e-05, "message": "m"}
@@ -146,6 +147,41 @@ def test_live_pages_and_summaries_see_each_request_s_own_instant(spark):
     assert (summaries[4]["top_factor_counts"], summaries[8]["top_factors"], set(summaries)) == ([2] * 5, [], set(pages))
 
 
+def test_lookups_beside_pages_read_no_practice_rows_of_their_own(spark):
+    """Lookups come before, at and after the pages' instants, twice, and for an idle, an unknown and no user."""
+    noon, day = datetime(2025, 6, 27, 12), timedelta(1)
+    times = [None, *[noon + days * day for days in (-30, -20, -7, 0, 0, 1)]]
+    quiz = {"attempt_id": 1, "user_id": 1, "score": 3, "total_questions": 4, "section_id": 1}
+    raw = raw_of(
+        spark,
+        dim_users=[student(1), student(2)],
+        quiz_attempts=[quiz | {"completed_at": time} for time in times],
+        word_progress=[{"user_id": 1, "status": "mastered", "last_seen": time} for time in times],
+    )
+    (quizzes, quiz_reads), (words, word_reads) = map(with_read_counter, (raw.quizzes, raw.words))
+    pairs = [(1, -25), (1, 0), (1, 0), (1, 2), (2, 0), (9, 0), (None, 0)]
+    lookups = [{"user_id": user, "requested_at": noon + days * day} for user, days in pairs]
+    pages = requests(spark, "/predictions", {"requested_at": noon}, {"requested_at": noon + day})
+    asked = requests(spark, "/predictions/{user_id}", *lookups).union(pages)
+    serving = ServingModel("v1", StumpModel(0.0, (Stump("total_quizzes", 3.0, 2.0, -1.0),), {}))
+    runs = PublishedRuns.in_table(published(spark), asked)
+    desk = LiveDesk(asked, runs, replace(raw, quizzes=quizzes, words=words), serving).rescored_jointly()
+
+    answers = desk.lookups().select("request_id", "found", "total_quizzes", "words_mastered", "risk_level")
+    assert sorted(answers.collect()) == [
+        (0, True, 1, 1, "high"),
+        (1, True, 3, 3, "low"),
+        (2, True, 3, 3, "low"),
+        (3, True, 6, 6, "low"),
+        (4, True, 0, 0, "high"),
+        (5, False, None, None, None),
+    ]
+    assert desk.pages().select("page.user_id", "page.risk_level").collect() == [([2, 1], ["high", "low"])] * 2
+    # One scan finds the changes and one takes the totals; a series is also searched for hot keys.
+    assert (quiz_reads.value, word_reads.value) == (3 * len(times), 2 * len(times))
+    assert LiveDesk(pages, runs, raw, serving).rescored_jointly().joint_rescoring is None
+
+
 def test_live_answers_to_no_requests_are_empty(spark):
     asked, serving = requests(spark, "/summary"), ServingModel("v1", StumpModel(0.0, (), {}))
     runs = PublishedRuns.in_table(published(spark), asked)
